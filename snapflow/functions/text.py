@@ -1,0 +1,14 @@
+"""Text helpers."""
+
+SAMPLE_LENGTH = 500
+
+
+def literal(text: str) -> str:
+    """`text` as a quoted SQL string."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def diagnostic_sample(content: str) -> str:
+    """The start of rejected text or bytes, as kept in quarantine tables."""
+    return f"substring({content}, 1, {SAMPLE_LENGTH})"

@@ -1,0 +1,136 @@
+"""What service alerts meant for trips and routes."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.documents import list_length
+from snapflow.functions.times import DAY, LOCAL_ZONE, epoch_seconds, time_slice
+from snapflow.operators.entities import alert_entities, trip_entities, with_service_day
+from snapflow.operators.ordered import fold_preceding, label_runs
+from snapflow.operators.rows import SNAPSHOT_KEY, aggregate, drop_copies
+from snapflow.operators.time_joins import as_of_join
+from snapflow.sources.recordings import read_table
+from snapflow.sources.registry import with_agency
+
+
+def _bound(text: str, if_open: str) -> str:
+    """A period's bound in epoch seconds: `if_open` where it is missing, null where it is garbled."""
+    return f"if({text} IS NULL, {if_open}, {epoch_seconds(text)})"
+
+
+def affected_trips(
+    alert_snapshots: DataFrame,
+    trip_snapshots: DataFrame,
+    feeds: DataFrame,
+    max_age_s: int = 600,
+    zone: str = LOCAL_ZONE,
+) -> DataFrame:
+    """Per alert, trip and service day, the trip snapshots in which the alert affected the trip.
+
+    A trip snapshot is judged by its agency's latest alert snapshot, at most `max_age_s` older. A
+    target leaves route or stop open by omitting it. To keep this an equi-join, a target asks for
+    the narrowest thing that it names, and a trip offers its stops, its route and 'any'.
+    """
+    targets = _targets_in_force(alert_snapshots, trip_snapshots, feeds, max_age_s)
+    trips = trip_entities(with_service_day(trip_snapshots, zone), "trip_id", "route_id", "stops")
+    offers = (
+        trips.where("trip_id IS NOT NULL")
+        .selectExpr(
+            *SNAPSHOT_KEY,
+            "service_day",
+            "trip_id",
+            "route_id",
+            """explode(map('stop', stops.stopId, 'route', array(route_id), 'any', array('')))
+               AS (scope, ids)""",
+        )
+        .selectExpr("* EXCEPT (ids)", "explode(ids) AS scope_id")
+    )
+    matches = offers.join(targets, [*SNAPSHOT_KEY, "scope", "scope_id"]).where(
+        "target_route_id IS NULL OR target_route_id = route_id"
+    )
+    return aggregate(
+        matches,
+        ["agency_id", "alert_id", "trip_id", "service_day"],
+        "count(DISTINCT version) AS snapshots",
+        "min(version) AS first_version",
+        "max(version) AS last_version",
+    )
+
+
+def _targets_in_force(
+    alert_snapshots: DataFrame, trip_snapshots: DataFrame, feeds: DataFrame, max_age_s: int
+) -> DataFrame:
+    """For each trip snapshot, the distinct targets of the alerts that are in force at its version."""
+    alert_versions = aggregate(
+        with_agency(alert_snapshots, feeds), ["agency_id", "version"], "max(data_id) AS data_id"
+    )
+    trip_versions = with_agency(trip_snapshots.selectExpr(*SNAPSHOT_KEY).distinct(), feeds)
+    pairs = as_of_join(trip_versions, alert_versions, ["agency_id"], "version", max_age_s).selectExpr(
+        "agency_id", "data_id AS trip_feed", "version AS at", "latest.data_id", "latest.version"
+    )
+    paired = drop_copies(alert_snapshots).join(pairs, list(SNAPSHOT_KEY))
+    covers = f"{_bound('p.start', 'at')} <= at AND at < {_bound('p.end', 'at + 1')}"
+    return (
+        alert_entities(paired, "alert_id", "periods", "targets")
+        .where("alert_id IS NOT NULL")
+        .where(f"{list_length('periods')} = 0 OR exists(periods, p -> {covers})")
+        .selectExpr("agency_id", "trip_feed", "at", "alert_id", "explode(targets) AS target")
+        .selectExpr(
+            "trip_feed AS data_id",
+            "at AS version",
+            "agency_id",
+            "alert_id",
+            "nvl2(target.stopId, 'stop', nvl2(target.routeId, 'route', 'any')) AS scope",
+            "coalesce(target.stopId, target.routeId, '') AS scope_id",
+            "target.routeId AS target_route_id",
+        )
+        .distinct()
+    )
+
+
+def disruption_spans(snapshots: DataFrame) -> DataFrame:
+    """Per route, the spans that its alerts' periods cover, merged where they overlap or touch.
+
+    An alert counts as last listed. An open bound is the first or last version that listed it.
+    """
+    listings = alert_entities(snapshots, "alert_id", "periods", "targets")
+    alerts = aggregate(
+        listings.where("alert_id IS NOT NULL"),
+        ["alert_id", "data_id"],
+        "min(version) AS first_listed",
+        "max(struct(version, entity_index, periods, targets.routeId AS routes)) AS latest",
+    )
+    periods = (
+        alerts.selectExpr("*", "explode_outer(array_distinct(latest.periods)) AS period")
+        .selectExpr(
+            "data_id",
+            "alert_id",
+            f"{_bound('period.start', 'first_listed')} AS starts",
+            f"{_bound('period.end', 'latest.version')} AS ends",
+            "explode(array_distinct(latest.routes)) AS route_id",
+        )
+        .where("starts < ends AND route_id IS NOT NULL")
+    )
+    route = ["data_id", "route_id"]
+    covered = fold_preceding(
+        periods, route, ["starts"], time_slice("starts", DAY), covered_until=("max", "ends")
+    ).selectExpr("*", "nvl(covered_until < starts, true) AS opens_run")
+    return aggregate(
+        label_runs(covered, route, "starts"),
+        [*route, "timestamp_seconds(run_start) AS start_ts"],
+        "timestamp_seconds(max(ends)) AS end_ts",
+        "count(DISTINCT alert_id) AS alerts",
+    )
+
+
+def alerted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that each service alert affected while it was in force."""
+    return affected_trips(
+        read_table(spark, data_dir, "alert_snapshots"),
+        read_table(spark, data_dir, "trip_snapshots"),
+        read_table(spark, data_dir, "feeds"),
+    )
+
+
+def route_disruption_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of time during which each route was under at least one alert."""
+    return disruption_spans(read_table(spark, data_dir, "alert_snapshots"))

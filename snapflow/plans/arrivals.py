@@ -1,0 +1,226 @@
+"""What the trip feeds' predictions tell about the service that really ran.
+
+A *call* is one trip at one stop sequence on one service day. Its last predicted arrival is the best
+record of it, and the call is *observed* if that prediction was made close to the arrival itself. A
+*leg* leads from one observed call of a trip to its next.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.times import LOCAL_ZONE, local_hour
+from snapflow.operators.entities import stop_updates, trip_entities, with_service_day
+from snapflow.operators.quantiles import lower_medians
+from snapflow.operators.rows import SNAPSHOT_KEY, aggregate, drop_copies, keep_first
+from snapflow.sources.recordings import read_table
+
+# Trip id first: sorting compares a prefix of the first column before it looks at whole rows.
+TRIP_KEY = ("trip_id", "data_id", "service_day")
+CALL_KEY = (*TRIP_KEY, "stop_sequence")
+LAST_LISTED = ("version DESC", "entity_index DESC", "stop_index DESC")
+
+OBSERVED_WITHIN_S = 120
+MAX_LEG_S = 3_600
+MAX_HEADWAY_S = 3_600
+BUNCHED_UNDER_S = 120
+
+
+def arrival_listings(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Every listing of a call that has a valid `arrival`, in epoch seconds."""
+    return stop_updates(with_service_day(snapshots, zone), "trip_id", "route_id").where(
+        "trip_id IS NOT NULL AND stop_sequence IS NOT NULL AND arrival IS NOT NULL"
+    )
+
+
+def observed_calls(listings: DataFrame) -> DataFrame:
+    """The last listing of each observed call."""
+    last = keep_first(listings, CALL_KEY, LAST_LISTED)
+    return last.where(f"abs(arrival - version) <= {OBSERVED_WITHIN_S}")
+
+
+def predictions_with_outcome(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The listings of observed calls from before their last version, with the call's `outcome`.
+
+    A call lasts one service day, so its window holds one day's listings of one stop of one trip.
+    """
+    window = f"PARTITION BY {', '.join(CALL_KEY)} ORDER BY {', '.join(LAST_LISTED)}"
+    last = f"first(struct(version, arrival, route_id)) OVER ({window} ROWS UNBOUNDED PRECEDING)"
+    return (
+        arrival_listings(drop_copies(snapshots), zone)
+        .selectExpr(
+            "*",
+            f"{last} AS outcome",
+            f"lag(version) OVER ({window}) != version AS is_last_in_snapshot",
+        )
+        .where(f"abs(outcome.arrival - outcome.version) <= {OBSERVED_WITHIN_S}")
+        .where("version < outcome.version")
+    )
+
+
+def legs_between(calls: DataFrame, *carried: str) -> DataFrame:
+    """The legs between observed calls: both stops, the time `departs` and the `duration`."""
+    window = f"(PARTITION BY {', '.join(TRIP_KEY)} ORDER BY stop_sequence)"
+    return calls.selectExpr(
+        *CALL_KEY,
+        *carried,
+        "route_id",
+        "stop_id AS from_stop_id",
+        f"lead(stop_id) OVER {window} AS to_stop_id",
+        "arrival AS departs",
+        f"lead(arrival) OVER {window} - arrival AS duration",
+    ).where(
+        f"from_stop_id IS NOT NULL AND to_stop_id IS NOT NULL AND duration BETWEEN 1 AND {MAX_LEG_S}"
+    )
+
+
+def trip_legs(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The legs in trip snapshots."""
+    return legs_between(observed_calls(arrival_listings(snapshots, zone)))
+
+
+def arrival_records(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Each observed call, how often it was predicted and how far it drifted from the first time."""
+    calls = aggregate(
+        arrival_listings(snapshots, zone),
+        CALL_KEY,
+        "max(struct(version, entity_index, stop_index, arrival, route_id, stop_id)) AS latest",
+        "min(struct(version, entity_index, stop_index, arrival)) AS earliest",
+        # A service day has at most 90,000 versions, and the set saves a second shuffle.
+        "bigint(size(collect_set(version))) AS predictions",
+    )
+    return calls.where(f"abs(latest.arrival - latest.version) <= {OBSERVED_WITHIN_S}").selectExpr(
+        "data_id",
+        "service_day",
+        "trip_id",
+        "stop_sequence",
+        "latest.route_id",
+        "latest.stop_id",
+        "timestamp_seconds(latest.arrival) AS arrival_ts",
+        "predictions",
+        "latest.arrival - earliest.arrival AS drift_s",
+    )
+
+
+def accuracy_by_horizon(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Prediction errors per route and horizon: the time left until arrival, in five-minute steps."""
+    errors = (
+        predictions_with_outcome(snapshots, zone)
+        .where("version <= outcome.arrival")
+        .selectExpr(
+            "data_id",
+            "outcome.route_id",
+            "(outcome.arrival - version) DIV 300 * 5 AS horizon_min",
+            "arrival - outcome.arrival AS error_s",
+        )
+    )
+    return lower_medians(
+        errors,
+        ["data_id", "route_id", "horizon_min"],
+        {"median_error_s": "error_s", "median_abs_error_s": "abs(error_s)"},
+        bin_width=100_000,
+        counts={"predictions": "true", "within_60s": "abs(error_s) <= 60"},
+    )
+
+
+def headways(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The spacing of arrivals per route, stop and day, and the wait of a rider who comes at random.
+
+    Arrivals in the same second are counted first, so a window holds at most a day of seconds.
+    """
+    group = ["data_id", "service_day", "route_id", "stop_id"]
+    calls = observed_calls(arrival_listings(snapshots, zone)).dropna(subset=["route_id", "stop_id"])
+    gap = f"arrival - lag(arrival) OVER (PARTITION BY {', '.join(group)} ORDER BY arrival)"
+    spaced = aggregate(calls, [*group, "arrival"], "count(*) - 1 AS ties").selectExpr(
+        "*", f"if({gap} <= {MAX_HEADWAY_S}, {gap}, NULL) AS gap"
+    )
+    return aggregate(
+        spaced.where("gap IS NOT NULL OR ties > 0"),
+        group,
+        "count(gap) + sum(ties) AS headways",
+        f"count_if(gap < {BUNCHED_UNDER_S}) + sum(ties) AS bunched",
+        "nvl(sum(gap), 0) / (count(gap) + sum(ties)) AS mean_headway_s",
+        "nvl(max(gap), 0) AS max_headway_s",
+        "sum(gap * gap) / (2 * sum(gap)) AS expected_wait_s",
+    )
+
+
+def travel_times(legs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The median and 90th percentile of leg times per pair of stops and local hour.
+
+    The exact percentiles keep one count per distinct duration, of which there are `MAX_LEG_S`.
+    """
+    return aggregate(
+        legs,
+        ["data_id", "from_stop_id", "to_stop_id", f"{local_hour('departs', zone)} AS hour_of_day"],
+        "count(*) AS legs",
+        "bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY duration)) AS median_s",
+        "bigint(percentile_disc(0.9) WITHIN GROUP (ORDER BY duration)) AS p90_s",
+    )
+
+
+def schedule_deviations(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Canceled trips, added trips and skipped stops per route and day, as last published."""
+    dated = with_service_day(snapshots, zone)
+    trips = trip_entities(dated, "trip_id", "route_id", "trip_relationship")
+    trips = keep_first(trips.where("trip_id IS NOT NULL"), TRIP_KEY, LAST_LISTED[:2])
+    stops = stop_updates(dated, "trip_id").dropna(subset=["trip_id", "stop_sequence"])
+    skipped = keep_first(stops, CALL_KEY, LAST_LISTED).where("stop_relationship = 'SKIPPED'")
+    return aggregate(
+        trips.join(aggregate(skipped, TRIP_KEY, "count(*) AS skips"), list(TRIP_KEY), "left"),
+        ["data_id", "service_day", "route_id"],
+        "count(*) AS trips",
+        "count_if(trip_relationship = 'CANCELED') AS canceled_trips",
+        "count_if(trip_relationship = 'ADDED') AS added_trips",
+        "nvl(sum(skips), 0) AS skipped_stops",
+    )
+
+
+def next_departures(snapshots: DataFrame, board_size: int = 3) -> DataFrame:
+    """Per snapshot and stop, the next trips to leave. All ranking shares one shuffle by snapshot."""
+    candidates = stop_updates(drop_copies(snapshots), "trip_id", "route_id", "trip_relationship").where(
+        """stop_id IS NOT NULL AND trip_id IS NOT NULL AND departure >= version
+           AND NOT trip_relationship <=> 'CANCELED' AND NOT stop_relationship <=> 'SKIPPED'"""
+    )
+    board = ["version", "data_id", "stop_id"]
+    rank = f"row_number() OVER (PARTITION BY {', '.join(board)} ORDER BY departure, trip_id)"
+    return (
+        keep_first(candidates, [*board, "trip_id"], ["departure", "entity_index", "stop_index"])
+        .selectExpr(
+            *SNAPSHOT_KEY,
+            "stop_id",
+            f"{rank} AS board_rank",
+            "trip_id",
+            "route_id",
+            "departure - version AS wait_s",
+        )
+        .where(f"board_rank <= {board_size}")
+    )
+
+
+def observed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One best record of when each trip reached each stop."""
+    return arrival_records(read_table(spark, data_dir, "trip_snapshots"))
+
+
+def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How accurate the published arrivals are, by route and by how far ahead they were made."""
+    return accuracy_by_horizon(read_table(spark, data_dir, "trip_snapshots"))
+
+
+def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spacing, bunching and expected wait per route, stop and day."""
+    return headways(read_table(spark, data_dir, "trip_snapshots"))
+
+
+def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and bad-case travel times between stops by hour of day."""
+    return travel_times(trip_legs(read_table(spark, data_dir, "trip_snapshots")))
+
+
+def cancellations_and_skips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canceled trips, added trips and skipped stops per route and day."""
+    return schedule_deviations(read_table(spark, data_dir, "trip_snapshots"))
+
+
+def departure_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What riders saw: the next three departures at every stop in every snapshot."""
+    return next_departures(read_table(spark, data_dir, "trip_snapshots"))

@@ -1,0 +1,136 @@
+"""Binary downloads: decoding them into bronze envelopes, or straight into flat positions."""
+
+import json
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StringType, StructField, StructType
+
+from snapflow.functions.documents import list_length
+from snapflow.functions.protobuf import json_float, message_decoder
+from snapflow.functions.text import diagnostic_sample
+from snapflow.functions.times import epoch_instant
+from snapflow.operators.entities import VEHICLE_COLUMNS, vehicle_entities
+from snapflow.operators.rows import evaluate_once, keep_first
+from snapflow.plans.bronze import BLOB_KEY, append_envelopes, not_stored
+from snapflow.schemas import FEED_KINDS, VEHICLE_POSITIONS, document_layout, document_schema
+from snapflow.session import cached
+from snapflow.sources.recordings import read_table
+from snapflow.sources.store import Store, upsert
+
+DECODE_LOG = "decode_log"
+REJECTED_DOWNLOADS = "rejected_downloads"
+
+# Decoded documents take far more memory than their bytes, so only this many are held at a time.
+_DOCUMENTS_PER_BATCH = 256
+
+_TEXTS = "struct<translation:array<struct<text:string>>>"
+_LOGGED_FIELDS = f"""
+    header struct<timestamp:string>,
+    entity array<struct<
+        tripUpdate:struct<stopTimeUpdate:array<struct<stopSequence:bigint>>>,
+        alert:struct<headerText:{_TEXTS}, descriptionText:{_TEXTS}>>>"""
+
+
+def decode_to_json(downloads: DataFrame) -> DataFrame:
+    """Add `document`: `feed_bytes` in the standard JSON mapping, or null if they are malformed."""
+    decode = message_decoder(document_layout(*FEED_KINDS), json_float)
+
+    def to_json(data: bytes | None) -> str | None:
+        document = decode(data)
+        return None if document is None else json.dumps(document, separators=(",", ":"))
+
+    return _add_document(downloads, to_json, StringType())
+
+
+def decode_to_snapshots(downloads: DataFrame, kind: str) -> DataFrame:
+    """Put `header` and `entity`, typed for one kind of feed, in place of `feed_bytes`.
+
+    Bytes that are malformed anywhere, even in entities of another kind, give no row.
+    """
+    decode = message_decoder(document_layout(*FEED_KINDS))
+    decoded = _add_document(downloads, decode, document_schema(kind)).where("document IS NOT NULL")
+    return decoded.selectExpr("* EXCEPT (feed_bytes, document)", "document.*")
+
+
+def _add_document(downloads: DataFrame, convert: Callable, data_type: DataType) -> DataFrame:
+    arrow_type = to_arrow_type(data_type)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for few in pa.table(batch).to_batches(max_chunksize=_DOCUMENTS_PER_BATCH):
+                documents = [convert(data) for data in few["feed_bytes"].to_pylist()]
+                yield few.append_column("document", pa.array(documents, arrow_type))
+
+    schema = StructType([*downloads.schema, StructField("document", data_type)])
+    return downloads.mapInArrow(add, schema)
+
+
+def judge_downloads(downloads: DataFrame) -> DataFrame:
+    """Add `document`, the `outcome` of decoding and, where that is 'ok', time and sizes."""
+
+    def total(items: str, size: str) -> str:
+        return f"nvl(aggregate({items}, 0L, (total, item) -> total + nvl({size}, 0)), 0)"
+
+    characters = " + ".join(
+        total(f"item.alert.{text}.translation", "length(item.text)")
+        for text in ("headerText", "descriptionText")
+    )
+    sizes = {
+        "entity_count": list_length("fields.entity"),
+        "stop_update_count": total("fields.entity", "array_size(item.tripUpdate.stopTimeUpdate)"),
+        "alert_text_chars": total("fields.entity", characters),
+    }
+    return (
+        evaluate_once(decode_to_json(downloads), fields=f"from_json(document, '{_LOGGED_FIELDS}')")
+        .selectExpr("*", f"{epoch_instant('fields.header.timestamp')} AS update_ts")
+        .selectExpr(
+            "* EXCEPT (fields)",
+            """CASE WHEN document IS NULL THEN 'undecodable'
+                    WHEN fields.header.timestamp IS NULL THEN 'missing_header_ts'
+                    WHEN update_ts IS NULL THEN 'bad_header_ts'
+                    ELSE 'ok' END AS outcome""",
+            *(f"if(update_ts IS NULL, NULL, {size}) AS {name}" for name, size in sizes.items()),
+        )
+    )
+
+
+def load_downloads(downloads: DataFrame, store: Store) -> None:
+    """Store the first usable download of each new blob, quarantine the unusable and log all."""
+    download = ("download_id", "data_id", "blob_id")
+    with cached(judge_downloads(downloads)) as judged:
+        usable = keep_first(judged.where("outcome = 'ok'"), BLOB_KEY, ["fetched_at", "download_id"])
+        rejected = judged.where("outcome != 'ok'").selectExpr(
+            *download,
+            "fetched_at",
+            "outcome AS reason",
+            "length(feed_bytes) AS byte_count",
+            f"{diagnostic_sample('feed_bytes')} AS sample",
+        )
+        log = judged.select(
+            *download, "outcome", "update_ts", "entity_count", "stop_update_count", "alert_text_chars"
+        )
+        store.commit(
+            append_envelopes(not_stored(usable, store, BLOB_KEY), "parse_json(document)"),
+            upsert(REJECTED_DOWNLOADS, rejected, ["download_id"]),
+            upsert(DECODE_LOG, log, ["download_id"]),
+        )
+
+
+def decode_downloads_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the recorded downloads into a bronze table, and tell what became of each."""
+    store = Store.scratch(spark, "bronze")
+    load_downloads(read_table(spark, data_dir, "feed_downloads"), store)
+    return store.read(DECODE_LOG)
+
+
+def decode_vehicle_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per vehicle in every download that can be decoded, without a shuffle."""
+    downloads = read_table(spark, data_dir, "feed_downloads").drop("blob_id", "fetched_at")
+    snapshots = decode_to_snapshots(downloads, VEHICLE_POSITIONS).selectExpr(
+        "*", f"{epoch_instant('header.timestamp')} AS snapshot_ts"
+    )
+    vehicles = vehicle_entities(snapshots, *VEHICLE_COLUMNS, "report").where("report IS NOT NULL")
+    return vehicles.select("download_id", "entity_index", "data_id", "snapshot_ts", *VEHICLE_COLUMNS)

@@ -1,0 +1,83 @@
+"""Schema drift: the fields that payloads really carry, set against the declared schemas."""
+
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from snapflow.functions.text import literal
+from snapflow.operators.rows import aggregate, drop_copies
+from snapflow.plans.bronze import PUBLICATION_KEY
+from snapflow.schemas import FEED_KINDS, document_layout, json_leaves
+from snapflow.sources.recordings import read_table
+
+# Keys that an earlier collector added to each payload. They aren't part of the feed.
+_COLLECTOR_KEYS = ("blob_id", "data_id")
+_JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean"}
+_LEAVES = pa.list_(
+    pa.struct([("json_path", pa.string()), ("json_type", pa.string()), ("leaves", pa.int64())])
+)
+
+
+def field_inventory(envelopes: DataFrame) -> DataFrame:
+    """Per feed, JSON path and type: how often and when it occurred, and whether it is declared.
+
+    No SQL expression walks a document of unknown depth, so a small helper counts the leaves of
+    each payload, and Spark sums the counts.
+    """
+
+    @F.arrow_udf("array<struct<json_path:string,json_type:string,leaves:bigint>>")
+    def leaf_counts(payloads: pa.Array) -> pa.Array:
+        return pa.array([list(_count_leaves(payload.as_py())) for payload in payloads], _LEAVES)
+
+    counted = envelopes.select(*PUBLICATION_KEY, leaf_counts(F.expr("string(payload)")).alias("found"))
+    inventory = aggregate(
+        drop_copies(counted, PUBLICATION_KEY).selectExpr("data_id", "update_ts", "inline(found)"),
+        ["data_id", "json_path", "json_type"],
+        "sum(leaves) AS occurrences",
+        "count(*) AS envelopes",
+        "min(update_ts) AS first_seen",
+        "max(update_ts) AS last_seen",
+    )
+    declared = ", ".join(
+        literal(f"{json_type} {path}") for path, json_type in json_leaves(document_layout(*FEED_KINDS))
+    )
+    return inventory.selectExpr(
+        *inventory.columns[:3],
+        f"json_type || ' ' || json_path IN ({declared}) AS declared",
+        *inventory.columns[3:],
+    )
+
+
+def _count_leaves(payload: str) -> Iterator[tuple[str, str, int]]:
+    """Path, type and number of the scalars in a JSON object; nothing for any other text."""
+    try:
+        document = json.loads(payload, parse_constant=_refuse, parse_int=float)
+    except (ValueError, RecursionError):
+        return
+    if not isinstance(document, dict):
+        return
+    counts = Counter()
+    waiting = [item for item in document.items() if item[0] not in _COLLECTOR_KEYS]
+    while waiting:
+        path, value = waiting.pop()
+        if isinstance(value, dict):
+            waiting += [(f"{path}.{key}", member) for key, member in value.items()]
+        elif isinstance(value, list):
+            waiting += [(f"{path}[]", element) for element in value]
+        elif value is not None:
+            counts[path, _JSON_TYPES[type(value)]] += 1
+    for (path, json_type), count in counts.items():
+        yield path.encode(errors="replace").decode(), json_type, count
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields in the recorded payloads, showing what the declared schemas would lose."""
+    return field_inventory(read_table(spark, data_dir, "bronze_envelopes"))

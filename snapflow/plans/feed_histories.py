@@ -1,0 +1,89 @@
+"""Type 2 histories of the other two kinds of feed: predicted stop times and service alerts."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.documents import list_length
+from snapflow.functions.times import DAY, time_slice
+from snapflow.operators.entities import alert_entities, stop_updates
+from snapflow.operators.history import END, START, HistorySpec
+from snapflow.operators.ordered import fold_preceding
+from snapflow.operators.rows import keep_first
+from snapflow.plans.history_table import HistoryTable
+from snapflow.sources.recordings import read_table
+from snapflow.sources.store import Store
+
+_STOP_KEYS = ("trip_id", "stop_sequence", "stop_id")
+
+
+def kept_predictions(snapshots: DataFrame) -> DataFrame:
+    """One row per distinct snapshot, trip and stop: the last listed."""
+    kept = keep_first(
+        stop_updates(snapshots, "trip_id", "route_id"),
+        ["version", "data_id", *_STOP_KEYS],
+        ["entity_index DESC", "stop_index DESC"],
+    )
+    return kept.selectExpr(
+        "*",
+        "timestamp_seconds(arrival) AS arrival_ts",
+        "timestamp_seconds(departure) AS departure_ts",
+    )
+
+
+def kept_alerts(snapshots: DataFrame) -> DataFrame:
+    """One row per distinct snapshot and alert id: the last listed, with missing lists made empty."""
+    kept = keep_first(
+        alert_entities(snapshots), ["version", "data_id", "alert_id"], ["entity_index DESC"]
+    )
+    return kept.selectExpr(
+        "*",
+        """named_struct(
+            'activePeriod', nvl(periods, array()),
+            'informedEntity', nvl(targets, array()),
+            'headerText', named_struct('translation', nvl(headers, array())),
+            'descriptionText', named_struct('translation', nvl(descriptions, array()))) AS alert""",
+    )
+
+
+PREDICTIONS = HistorySpec(
+    (*_STOP_KEYS, "route_id", "stop_relationship", "arrival_ts", "departure_ts"),
+    keys=_STOP_KEYS,
+    extract=kept_predictions,
+)
+ALERTS = HistorySpec(("alert_id", "alert"), keys=("alert_id",), extract=kept_alerts)
+
+
+def alert_revisions(history: DataFrame) -> DataFrame:
+    """An alert history in brief, with each alert's rows numbered from 1."""
+    brief = history.selectExpr(
+        "data_id",
+        "alert_id",
+        "get(alert.headerText.translation.text, 0) AS header_text",
+        f"{list_length('alert.activePeriod')} AS period_count",
+        f"{list_length('alert.informedEntity')} AS target_count",
+        START,
+        END,
+    )
+    numbered = fold_preceding(
+        brief,
+        ALERTS.identity,
+        [START],
+        time_slice(f"unix_seconds({START})", DAY),
+        earlier=("sum", "1L"),
+    )
+    return numbered.selectExpr(
+        *ALERTS.identity, "nvl(earlier, 0) + 1 AS revision", "* EXCEPT (data_id, alert_id, earlier)"
+    )
+
+
+def stop_prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history of every stop's predicted times, and read it back."""
+    table = HistoryTable(Store.scratch(spark, "history"), PREDICTIONS)
+    table.rebuild(read_table(spark, data_dir, "trip_snapshots"))
+    return table.rows()
+
+
+def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history of the alerts, each revision in full, and list the revisions."""
+    table = HistoryTable(Store.scratch(spark, "history"), ALERTS)
+    table.rebuild(read_table(spark, data_dir, "alert_snapshots"))
+    return alert_revisions(table.rows())

@@ -1,0 +1,23 @@
+"""The histories of predictions and alerts, in DuckDB SQL."""
+
+from snapflow.plans.common_sql import ALERTS, history, instant, stops
+
+_STOP_KEYS = ["trip_id", "stop_sequence", "stop_id"]
+_PREDICTION = ["route_id", "stop_relationship", "arrival_ts", "departure_ts"]
+_CONTENT = ["periods", "targets", "headers", "descriptions"]
+
+STOP_PREDICTION_HISTORY = f"""
+WITH kept AS (
+    SELECT DISTINCT ON (data_id, version, trip_id, stop_sequence, stop_id) *,
+           {instant("arrival")} AS arrival_ts, {instant("departure")} AS departure_ts
+    FROM {stops()} ORDER BY entity_index DESC, stop_index DESC)
+FROM {history("kept", "trip_snapshots", _STOP_KEYS, _PREDICTION, ", ".join(_STOP_KEYS + _PREDICTION))}"""
+
+ALERT_HISTORY = f"""
+WITH kept AS (
+    SELECT DISTINCT ON (data_id, version, alert_id) * FROM {ALERTS} ORDER BY entity_index DESC)
+SELECT data_id, alert_id,
+       row_number() OVER (PARTITION BY data_id, alert_id ORDER BY __START_AT) AS revision,
+       headers[1].text AS header_text, len(periods) AS period_count, len(targets) AS target_count,
+       __START_AT, __END_AT
+FROM {history("kept", "alert_snapshots", ["alert_id"], _CONTENT, ", ".join(["alert_id", *_CONTENT]))}"""

@@ -1,0 +1,185 @@
+"""How complete, punctual and well-formed the feeds are."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.documents import list_length
+from snapflow.functions.geo import is_plausible
+from snapflow.functions.times import LOCAL_ZONE, local_day, utc_day
+from snapflow.operators.entities import POSITION, trip_entities, vehicle_entities, with_service_day
+from snapflow.operators.rows import SNAPSHOT_KEY, aggregate
+from snapflow.plans.vehicle_history import flag_late
+from snapflow.sources.recordings import SNAPSHOT_TABLES, read_table
+from snapflow.sources.registry import with_agency
+
+# A report may be this many seconds ahead of its snapshot before its clock counts as wrong.
+CLOCK_SLACK_S = 60
+
+
+def audit_registry(feeds: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Every feed that is registered or stored, and how far it is behind the freshest of all."""
+    stored = aggregate(
+        envelopes,
+        ["data_id"],
+        "count(DISTINCT blob_id) AS publications",
+        "max(update_ts) AS last_update_ts",
+    )
+    freshest = envelopes.selectExpr("max(unix_micros(update_ts))").scalar()
+    return (
+        feeds.join(stored, "data_id", "full")
+        .withColumn("freshest", freshest)
+        .selectExpr(
+            "data_id",
+            "agency_id",
+            "feed_kind",
+            """CASE WHEN feed_kind IS NULL THEN 'unregistered'
+                    WHEN publications IS NULL THEN 'silent'
+                    ELSE 'present' END AS status""",
+            "nvl(publications, 0) AS publications",
+            "last_update_ts",
+            "(freshest - unix_micros(last_update_ts)) DIV 1000000 AS behind_s",
+        )
+    )
+
+
+def daily_delivery(snapshots_by_kind: dict[str, DataFrame]) -> DataFrame:
+    """Per kind, feed and UTC day: repeated, empty and late snapshots, and the gaps between them.
+
+    A day has at most 86,400 versions and a few hundred distinct gaps, which bounds the window and
+    the exact median.
+    """
+    deliveries = [
+        snapshots.selectExpr(
+            f"'{kind}' AS feed_kind",
+            *SNAPSHOT_KEY,
+            "landed_at",
+            f"{list_length('entity.id')} = 0 AS is_empty",
+        )
+        for kind, snapshots in snapshots_by_kind.items()
+    ]
+    versions = aggregate(
+        reduce(DataFrame.union, deliveries),
+        ["feed_kind", *SNAPSHOT_KEY],
+        "count(*) AS copies",
+        "min(landed_at) AS landed_at",
+        "min(is_empty) AS is_empty",
+    )
+    feed_day = ["feed_kind", "data_id", "utc_day"]
+    previous = f"lag(version) OVER (PARTITION BY {', '.join(feed_day)} ORDER BY version)"
+    spaced = (
+        flag_late(versions, ["feed_kind", "data_id"])
+        .selectExpr("*", f"{utc_day('version')} AS utc_day")
+        .selectExpr("*", f"version - {previous} AS gap")
+    )
+    return aggregate(
+        spaced,
+        feed_day,
+        "sum(copies) AS deliveries",
+        "count(*) AS snapshots",
+        "count_if(is_empty) AS empty_snapshots",
+        "count_if(is_late) AS late_snapshots",
+        "bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY gap)) AS median_gap_s",
+        "max(gap) AS max_gap_s",
+    )
+
+
+def field_quality(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Per vehicle feed and service day, how many listed entities fail each test.
+
+    Repeated snapshots are counted along and divided out, so only counts are shuffled.
+    """
+    no_position = "vehicle_latitude IS NULL OR vehicle_longitude IS NULL"
+    tests = {
+        "entities": "true",
+        "no_trip": "trip_id IS NULL",
+        "no_vehicle": "vehicle_id IS NULL",
+        "id_differs": "entity_id != trip_id",
+        "bad_time": "report_time IS NULL",
+        "future_time": f"report_time - version > {CLOCK_SLACK_S}",
+        "no_position": no_position,
+        "bad_position": f"NOT ({no_position} OR {is_plausible()})",
+    }
+    per_snapshot = aggregate(
+        vehicle_entities(snapshots, "entity_id", "trip_id", "vehicle_id", "report_time", *POSITION),
+        SNAPSHOT_KEY,
+        "count_if(entity_index = 0) AS copies",
+        *(f"count_if({test}) AS {name}" for name, test in tests.items()),
+    )
+    return aggregate(
+        per_snapshot,
+        ["data_id", f"{local_day('version', zone)} AS service_day"],
+        *(f"sum({name} DIV copies) AS {name}" for name in tests),
+    )
+
+
+def stale_reports(snapshots: DataFrame, max_age_s: int = 90) -> DataFrame:
+    """The reports that a feed still listed more than `max_age_s` after the vehicle sent them."""
+    stale = vehicle_entities(snapshots, "vehicle_id", "report_time").where(
+        f"vehicle_id IS NOT NULL AND version - report_time > {max_age_s}"
+    )
+    return aggregate(
+        stale,
+        ["data_id", "vehicle_id", "timestamp_seconds(report_time) AS position_update_ts"],
+        "count(DISTINCT version) AS stale_snapshots",
+        "min(version) AS first_stale_version",
+        "max(version - report_time) AS max_age_s",
+    )
+
+
+def trip_coverage(
+    vehicle_snapshots: DataFrame, trip_snapshots: DataFrame, feeds: DataFrame, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """Per agency and service day, the trips that its vehicle feed, its trip feed or both know."""
+    located = vehicle_entities(with_service_day(vehicle_snapshots, zone), "trip_id")
+    predicted = trip_entities(with_service_day(trip_snapshots, zone), "trip_id")
+    mention = ("data_id", "service_day", "trip_id")
+    mentions = located.selectExpr(*mention, "true AS is_position").union(
+        predicted.selectExpr(*mention, "false")
+    )
+    trips = aggregate(
+        with_agency(mentions.where("trip_id IS NOT NULL"), feeds),
+        ["agency_id", "service_day", "trip_id"],
+        "any(is_position) AS located",
+        "any(NOT is_position) AS predicted",
+    )
+    return aggregate(
+        trips,
+        ["agency_id", "service_day"],
+        "count_if(located AND predicted) AS in_both",
+        "count_if(NOT predicted) AS positions_only",
+        "count_if(NOT located) AS updates_only",
+        "try_divide(count_if(located AND predicted), count_if(predicted)) AS tracked_share",
+    )
+
+
+def feed_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silent feeds, unregistered feeds and feeds that fell behind."""
+    feeds = read_table(spark, data_dir, "feeds")
+    return audit_registry(feeds, read_table(spark, data_dir, "bronze_envelopes"))
+
+
+def snapshot_delivery_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's daily cadence and its repeated, empty and out-of-order snapshots."""
+    return daily_delivery(
+        {kind: read_table(spark, data_dir, table) for kind, table in SNAPSHOT_TABLES.items()}
+    )
+
+
+def vehicle_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of missing ids, bad clocks and bad coordinates in each vehicle feed."""
+    return field_quality(read_table(spark, data_dir, "vehicle_snapshots"))
+
+
+def stale_vehicle_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frozen trackers: reports that a feed kept publishing long after they were sent."""
+    return stale_reports(read_table(spark, data_dir, "vehicle_snapshots"))
+
+
+def trip_coverage_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each agency's vehicle feed and trip feed know the same trips, day by day."""
+    return trip_coverage(
+        read_table(spark, data_dir, "vehicle_snapshots"),
+        read_table(spark, data_dir, "trip_snapshots"),
+        read_table(spark, data_dir, "feeds"),
+    )

@@ -1,0 +1,131 @@
+"""Snapshot files: what has landed, what is still to be processed, and exports in that layout."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.documents import is_object, list_length, parse_document, text_entity_count
+from snapflow.functions.times import DAY, time_slice
+from snapflow.operators.ordered import fold_preceding
+from snapflow.operators.rows import SNAPSHOT_KEY, aggregate, drop_copies, evaluate_once, keep_first
+from snapflow.plans.bronze import PUBLICATION_KEY
+from snapflow.schemas import FEED_KINDS
+from snapflow.session import cached, materialize
+from snapflow.sources.landing import Landing, LandingArchive, LandingFolder, catalogue
+from snapflow.sources.recordings import read_table
+
+
+def after_cursors(rows: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The rows whose `version` is beyond their feed's `latest_version`.
+
+    A missing or null cursor admits every version, while 0 is a cursor like any other.
+    """
+    return (
+        rows.join(cursors, "data_id", "left")
+        .where("version > latest_version OR (latest_version IS NULL AND version IS NOT NULL)")
+        .drop("latest_version")
+    )
+
+
+def backlog(files: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The versions that each feed has yet to process, numbered from 1 in numeric order."""
+    versions = aggregate(
+        after_cursors(catalogue(files).where("data_id IS NOT NULL"), cursors),
+        SNAPSHOT_KEY,
+        "count(*) AS file_count",
+        "min(modified_at) AS first_modified_at",
+    )
+    queued = fold_preceding(
+        versions, ["data_id"], ["version"], time_slice("version", DAY), ahead=("sum", "1L")
+    )
+    return queued.selectExpr(
+        *SNAPSHOT_KEY, "nvl(ahead, 0) + 1 AS queue_position", "file_count", "first_modified_at"
+    )
+
+
+def load_next_snapshots(landing: Landing, cursors: DataFrame, feeds: DataFrame) -> DataFrame:
+    """For every registered feed at once, the least pending version and its document.
+
+    The document is in the column named after the feed's kind, under that kind's declared schema.
+    `status` is 'loaded', 'unreadable' (a damaged file, or only a sibling such as `17.json.tmp`) or
+    'none'. One file per feed is loaded.
+    """
+    pending = after_cursors(catalogue(landing.files()), cursors).join(feeds, "data_id", "left_semi")
+    is_proper = "file_name = version || '.json'"
+    chosen = keep_first(pending, ["data_id"], ["version", f"{is_proper} DESC", "file_path DESC"])
+    texts = landing.load(chosen).selectExpr(
+        "data_id", "version AS next_version", f"if({is_proper}, file_text, NULL) AS file_text"
+    )
+    documents = {
+        kind: parse_document(f"if(feed_kind = '{kind}', file_text, NULL)", kind)
+        for kind in FEED_KINDS
+    }
+    return evaluate_once(feeds.join(texts, "data_id", "left"), **documents).selectExpr(
+        "data_id",
+        "next_version",
+        f"""CASE WHEN next_version IS NULL THEN 'none'
+                 WHEN {is_object("file_text")} THEN 'loaded'
+                 ELSE 'unreadable' END AS status""",
+        "file_text",
+        *FEED_KINDS,
+    )
+
+
+def export_envelopes(envelopes: DataFrame, folder: LandingFolder) -> DataFrame:
+    """Write envelopes as `DATA_ID/VERSION.json` files, and list the blobs that were written.
+
+    The version is the header time. Where blobs share one, the greatest blob id is written and
+    `superseded` counts the others. Payloads that aren't JSON objects are left out.
+    """
+    texts = envelopes.selectExpr(*PUBLICATION_KEY, "string(payload) AS payload")
+    winners = aggregate(
+        drop_copies(texts.where(is_object("payload")), PUBLICATION_KEY),
+        ["unix_seconds(update_ts) AS version", "data_id"],
+        "max(blob_id) AS blob_id",
+        "count(*) - 1 AS superseded",
+        "max_by(payload, blob_id) AS file_text",
+    ).selectExpr("*", "data_id AS folder", "version || '.json' AS file_name")
+    with cached(winners):
+        folder.write(winners)
+        written = winners.selectExpr(
+            *SNAPSHOT_KEY, "folder || '/' || file_name AS relative_path", "blob_id", "superseded"
+        )
+        return materialize(written, "exported")
+
+
+def list_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed, version and load path of every landed file, with strays marked."""
+    archive = LandingArchive(read_table(spark, data_dir, "snapshot_files"))
+    return catalogue(archive.files()).drop("modified_at")
+
+
+def pending_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's unprocessed versions, in processing order."""
+    archive = LandingArchive(read_table(spark, data_dir, "snapshot_files"))
+    return backlog(archive.files(), read_table(spark, data_dir, "feed_cursors"))
+
+
+def next_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot that each registered feed must process next, if there is one."""
+    loaded = load_next_snapshots(
+        LandingArchive(read_table(spark, data_dir, "snapshot_files")),
+        read_table(spark, data_dir, "feed_cursors"),
+        read_table(spark, data_dir, "feeds"),
+    )
+    timestamps = ", ".join(f"{kind}.header.timestamp" for kind in FEED_KINDS)
+    entities = " + ".join(list_length(f"{kind}.entity") for kind in FEED_KINDS)
+    return loaded.selectExpr(
+        "data_id",
+        "next_version",
+        "status",
+        f"coalesce({timestamps}) AS header_timestamp",
+        f"if(status = 'loaded', {entities}, NULL) AS entity_count",
+    )
+
+
+def export_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the recorded envelopes as snapshot files, and count the entities in each file."""
+    folder = LandingFolder.scratch(spark)
+    exported = export_envelopes(read_table(spark, data_dir, "bronze_envelopes"), folder)
+    read_back = folder.load(folder.files()).selectExpr(
+        "file_path AS relative_path", f"{text_entity_count('file_text')} AS entity_count"
+    )
+    return exported.join(read_back, "relative_path").select(*exported.columns, "entity_count")

@@ -1,0 +1,183 @@
+"""Nested snapshots as flat, typed rows."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from snapflow.functions.times import LOCAL_ZONE, epoch_instant, epoch_seconds, wall_clock
+from snapflow.operators.entities import alert_entities, stop_updates, vehicle_entities
+from snapflow.operators.rows import SNAPSHOT_KEY, aggregate, drop_copies
+from snapflow.sources.recordings import read_table
+
+POSITION_COMMENTS = {
+    "entity_id": "The feed's own id for the listed entity, usually the trip id.",
+    "trip_id": "The trip that the vehicle serves. Trip ids recur from day to day.",
+    "vehicle_id": "The vehicle, within its agency.",
+    "snapshot_ts": "The instant at which the feed published the snapshot.",
+    "position_update_ts": "The instant at which the vehicle reported.",
+    "snapshot_local": "snapshot_ts on the local wall clock. Ambiguous when clocks go back.",
+    "position_update_local": "position_update_ts on the local wall clock.",
+    "vehicle_latitude": "Degrees north, as reported.",
+    "vehicle_longitude": "Degrees east, as reported.",
+}
+
+
+def flat_positions(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One row per listed vehicle, with true instants and the wall-clock times of `zone`.
+
+    Nothing is filtered or merged, and there is no shuffle. Works on streams too.
+    """
+    published = epoch_seconds("header.timestamp")
+    vehicles = vehicle_entities(
+        snapshots.selectExpr(
+            "*",
+            f"timestamp_seconds({published}) AS snapshot_ts",
+            f"{wall_clock(published, zone)} AS snapshot_local",
+        )
+    ).selectExpr(
+        "*", f"{wall_clock('unix_seconds(position_update_ts)', zone)} AS position_update_local"
+    )
+    return vehicles.select(
+        *(column for column in vehicles.columns if column not in POSITION_COMMENTS),
+        *(
+            F.expr(column).alias(column, metadata={"comment": comment})
+            for column, comment in POSITION_COMMENTS.items()
+        ),
+    )
+
+
+def create_positions_view(
+    spark: SparkSession, table: str, view: str, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """Offer the nested vehicle snapshots of the named table as a flat temporary view."""
+    flat_positions(spark.read.table(table), zone).createOrReplaceTempView(view)
+    return spark.read.table(view)
+
+
+def flat_trip_updates(snapshots: DataFrame) -> DataFrame:
+    """One row per listed trip and stop. A trip without stops, such as a canceled one, gives one."""
+    trip = ("entity_id", "trip_id", "route_id", "trip_relationship")
+    return stop_updates(drop_copies(snapshots), *trip, keep_stopless=True).selectExpr(
+        *SNAPSHOT_KEY,
+        "entity_index",
+        "stop_index",
+        *trip,
+        "stop_id",
+        "stop_sequence",
+        "stop_relationship",
+        "timestamp_seconds(arrival) AS arrival_ts",
+        "timestamp_seconds(departure) AS departure_ts",
+    )
+
+
+def flat_alert_targets(snapshots: DataFrame) -> DataFrame:
+    """One row per listed alert and target, with its `scope`. An alert without targets gives one."""
+    return (
+        alert_entities(drop_copies(snapshots), "alert_id", "targets")
+        .selectExpr("*", "posexplode_outer(targets) AS (target_index, target)")
+        .selectExpr(
+            *SNAPSHOT_KEY,
+            "entity_index",
+            "target_index",
+            "alert_id",
+            "target.agencyId AS agency_id",
+            "target.routeId AS route_id",
+            "target.stopId AS stop_id",
+        )
+        .selectExpr(
+            "*",
+            """CASE WHEN stop_id IS NOT NULL THEN if(route_id IS NULL, 'stop', 'route_stop')
+                    WHEN route_id IS NOT NULL THEN 'route'
+                    WHEN agency_id IS NOT NULL THEN 'agency'
+                    ELSE 'none' END AS scope""",
+        )
+    )
+
+
+def flat_alert_texts(snapshots: DataFrame) -> DataFrame:
+    """One row per listed alert and language, with the first header and description in it.
+
+    Language tags are put in lower case, and a missing one is 'und' (undetermined).
+    """
+
+    def languages(translations: str) -> str:
+        tag = "if(tag IS NULL OR tag = '', 'und', lower(tag))"
+        return f"nvl(transform({translations}.language, tag -> {tag}), array())"
+
+    def first_text(translations: str, tags: str) -> str:
+        return f"get({translations}, int(array_position({tags}, language)) - 1).text"
+
+    return (
+        alert_entities(drop_copies(snapshots), "alert_id", "headers", "descriptions")
+        .selectExpr(
+            "*",
+            f"{languages('headers')} AS header_tags",
+            f"{languages('descriptions')} AS description_tags",
+        )
+        .selectExpr("*", "explode(array_union(header_tags, description_tags)) AS language")
+        .selectExpr(
+            *SNAPSHOT_KEY,
+            "entity_index",
+            "language",
+            "alert_id",
+            f"{first_text('headers', 'header_tags')} AS header_text",
+            f"{first_text('descriptions', 'description_tags')} AS description_text",
+        )
+    )
+
+
+def flat_alert_periods(snapshots: DataFrame) -> DataFrame:
+    """One row per listed alert and period, with the period's `state` at the snapshot's version.
+
+    A missing bound is open, so an alert without periods gives one active row.
+    """
+    return (
+        alert_entities(drop_copies(snapshots), "alert_id", "periods")
+        .selectExpr("*", "posexplode_outer(periods) AS (period_index, period)")
+        .selectExpr(
+            "*",
+            f"{epoch_instant('period.start')} AS start_ts",
+            f"{epoch_instant('period.end')} AS end_ts",
+        )
+        .selectExpr(
+            *SNAPSHOT_KEY,
+            "entity_index",
+            "period_index",
+            "alert_id",
+            "start_ts",
+            "end_ts",
+            """CASE WHEN (period.start IS NOT NULL AND start_ts IS NULL)
+                      OR (period.end IS NOT NULL AND end_ts IS NULL)
+                      OR end_ts < start_ts THEN 'invalid'
+                    WHEN version < unix_seconds(start_ts) THEN 'upcoming'
+                    WHEN version >= unix_seconds(end_ts) THEN 'expired'
+                    ELSE 'active' END AS state""",
+        )
+    )
+
+
+def flatten_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per vehicle report in the recorded snapshots, served as a named view."""
+    snapshots = read_table(spark, data_dir, "vehicle_snapshots")
+    snapshots.createOrReplaceTempView("bronze_vehicle_snapshots")
+    view = create_positions_view(spark, "bronze_vehicle_snapshots", "flat_vehicle_positions")
+    return view.drop("landed_at", "entity_index")
+
+
+def flatten_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per trip and predicted stop in the recorded snapshots."""
+    return flat_trip_updates(read_table(spark, data_dir, "trip_snapshots"))
+
+
+def flatten_alert_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per recorded alert and the agency, route or stop that it concerns."""
+    return flat_alert_targets(read_table(spark, data_dir, "alert_snapshots"))
+
+
+def alert_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recorded alert's header and description, paired by language."""
+    return flat_alert_texts(read_table(spark, data_dir, "alert_snapshots"))
+
+
+def alert_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recorded alert's periods, and whether they were in force when it was listed."""
+    return flat_alert_periods(read_table(spark, data_dir, "alert_snapshots"))

@@ -1,0 +1,135 @@
+"""The fleet in service: how many vehicles run, on which trips and routes."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.documents import list_length
+from snapflow.functions.times import HOUR, LOCAL_ZONE, time_slice, utc_offset, wall_clock
+from snapflow.operators.entities import trip_entities, vehicle_entities
+from snapflow.operators.ordered import with_previous
+from snapflow.operators.rows import SNAPSHOT_KEY, aggregate, drop_copies, keep_first
+from snapflow.operators.time_joins import as_of_join
+from snapflow.sources.recordings import read_table
+from snapflow.sources.registry import with_agency
+
+
+def fleet_listings(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot as its number of `entities` and its distinct `vehicle_ids` and `trip_ids`."""
+
+    def distinct(ids: str) -> str:
+        return f"array_compact(array_distinct({ids}))"
+
+    return snapshots.selectExpr(
+        "* EXCEPT (header, entity)",
+        f"{list_length('entity.vehicle.vehicle.id')} AS entities",
+        f"{distinct('entity.vehicle.vehicle.id')} AS vehicle_ids",
+        f"{distinct('entity.vehicle.trip.tripId')} AS trip_ids",
+    )
+
+
+def count_fleet(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact counts per key over `fleet_listings`, in which repeated snapshots count once.
+
+    Versions, vehicles and trips are made distinct together, in one pre-aggregated shuffle.
+    """
+    ids = "map('version', array(string(version)), 'vehicle', vehicle_ids, 'trip', trip_ids)"
+    members = listings.selectExpr(
+        *keys, "entities", f"{list_length('vehicle_ids')} AS vehicles", f"explode({ids}) AS (kind, ids)"
+    ).selectExpr(
+        *keys,
+        "kind",
+        "explode(ids) AS id",
+        "if(kind = 'version', entities, 0) AS entities",
+        "if(kind = 'version', vehicles, 0) AS vehicles",
+    )
+    return aggregate(
+        members.distinct(),
+        keys,
+        "count_if(kind = 'version') AS snapshots",
+        "sum(entities) AS entities",
+        "count_if(kind = 'vehicle') AS vehicles",
+        "count_if(kind = 'trip') AS trips",
+        "max(vehicles) AS peak_vehicles",
+    )
+
+
+def hourly_fleet(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Vehicles and trips per feed and local hour. The offset tells a repeated hour's two apart."""
+    hour_start = f"{time_slice('version + offset_s', HOUR)} * {HOUR}"
+    listings = (
+        fleet_listings(snapshots)
+        .selectExpr("*", f"{utc_offset('version', zone)} AS offset_s")
+        .selectExpr(
+            "*",
+            f"{wall_clock(hour_start, 'UTC')} AS local_hour",
+            "int(offset_s DIV 60) AS utc_offset_minutes",
+        )
+    )
+    return count_fleet(listings, ["data_id", "local_hour", "utc_offset_minutes"]).drop("entities")
+
+
+def vehicle_swaps(snapshots: DataFrame, max_gap_s: int = 600) -> DataFrame:
+    """Where a trip is listed with another vehicle than at most `max_gap_s` before.
+
+    A trip listed with several vehicles at once counts as having the least of them.
+    """
+    listed = vehicle_entities(snapshots, "trip_id", "vehicle_id").where(
+        "trip_id IS NOT NULL AND vehicle_id IS NOT NULL"
+    )
+    sightings = keep_first(listed, ["version", "data_id", "trip_id"], ["vehicle_id"])
+    return (
+        with_previous(sightings, ["trip_id", "data_id"], "version", max_gap_s, ["vehicle_id"])
+        .where("previous.vehicle_id != vehicle_id")
+        .selectExpr(
+            "data_id",
+            "trip_id",
+            "version",
+            "previous.version AS previous_version",
+            "previous.vehicle_id AS from_vehicle_id",
+            "vehicle_id AS to_vehicle_id",
+        )
+    )
+
+
+def add_routes(
+    vehicle_snapshots: DataFrame, trip_snapshots: DataFrame, feeds: DataFrame, max_age_s: int = 300
+) -> DataFrame:
+    """Every listed vehicle, with the route and next stop that its agency's trip feed last gave."""
+    vehicles = vehicle_entities(
+        with_agency(drop_copies(vehicle_snapshots), feeds, "left"), "trip_id", "vehicle_id"
+    )
+    trips = trip_entities(with_agency(trip_snapshots, feeds), "trip_id", "route_id", "stops")
+    trips = keep_first(
+        trips.selectExpr("* EXCEPT (stops)", "get(stops, 0).stopId AS next_stop_id"),
+        ["version", "agency_id", "trip_id"],
+        ["entity_index DESC", "data_id DESC"],
+    ).selectExpr("agency_id", "trip_id", "version", "route_id", "next_stop_id")
+    return as_of_join(vehicles, trips, ["trip_id", "agency_id"], "version", max_age_s).selectExpr(
+        *SNAPSHOT_KEY,
+        "entity_index",
+        "trip_id",
+        "vehicle_id",
+        "latest.version AS trip_version",
+        "latest.route_id",
+        "latest.next_stop_id",
+    )
+
+
+def fleet_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles and trips in service per local clock hour, right across clock changes."""
+    return hourly_fleet(read_table(spark, data_dir, "vehicle_snapshots"))
+
+
+def trip_vehicle_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that were handed from one vehicle to another while under way."""
+    return vehicle_swaps(read_table(spark, data_dir, "vehicle_snapshots"))
+
+
+def positions_with_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle listings, which carry no route, enriched from the trip feed as it was at the time."""
+    return add_routes(
+        read_table(spark, data_dir, "vehicle_snapshots"),
+        read_table(spark, data_dir, "trip_snapshots"),
+        read_table(spark, data_dir, "feeds"),
+    )

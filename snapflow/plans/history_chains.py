@@ -1,0 +1,122 @@
+"""The vehicle history straight from raw input: from landed files, or from the poll log."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.documents import parse_document
+from snapflow.functions.text import diagnostic_sample
+from snapflow.operators.history import HistorySpec, listing_history, timeline
+from snapflow.operators.rows import SNAPSHOT_KEY, evaluate_once, keep_first
+from snapflow.plans.bronze import BRONZE, merge_polls
+from snapflow.plans.flatten import flat_positions
+from snapflow.plans.history_table import HISTORY, HistoryTable
+from snapflow.plans.polls import POLL_ORDER
+from snapflow.plans.typed import parse_documents
+from snapflow.plans.vehicle_history import VEHICLES, quarantine_duplicates, resolve_duplicates
+from snapflow.schemas import VEHICLE_POSITIONS
+from snapflow.session import materialize
+from snapflow.sources.landing import (
+    IS_SNAPSHOT_PATH,
+    Landing,
+    LandingArchive,
+    LandingFolder,
+    catalogue,
+)
+from snapflow.sources.recordings import read_table
+from snapflow.sources.registry import rows_of_kind
+from snapflow.sources.store import Store, append, replace, upsert
+
+SEEN_FILES = "seen_files"
+REJECTED_FILES = "rejected_files"
+POSITIONS = "positions"
+
+
+def apply_landed_files(
+    landing: Landing, feeds: DataFrame, store: Store, spec: HistorySpec = VEHICLES
+) -> None:
+    """Bring the stored history up to date with the files in the vehicle feeds' folders.
+
+    Only files that are new or changed since the last run are opened, and a run without any commits
+    nothing. Versions beyond a feed's cursor advance the history, and missed older ones are spliced
+    in. Stray names, unreadable files and duplicate keys are quarantined and close no rows.
+    """
+    table = HistoryTable(store, spec)
+    files = rows_of_kind(catalogue(landing.files()), feeds, VEHICLE_POSITIONS)
+    if SEEN_FILES in store:
+        files = files.join(store.read(SEEN_FILES), ["file_path", "modified_at"], "left_anti")
+        if files.isEmpty():
+            return
+
+    texts = landing.load(files.where(IS_SNAPSHOT_PATH))
+    parsed = evaluate_once(texts, document=parse_document("file_text", VEHICLE_POSITIONS))
+    sample = f"if(document IS NULL, {diagnostic_sample('file_text')}, NULL) AS sample"
+    loaded = materialize(
+        parsed.selectExpr("file_path", *SNAPSHOT_KEY, "document.entity", sample), "loaded-files"
+    )
+    snapshots = keep_first(loaded.where("sample IS NULL"), SNAPSHOT_KEY, ["file_path DESC"])
+    strays = files.where(f"NOT {IS_SNAPSHOT_PATH}").selectExpr(
+        "file_path", "data_id", "'bad_file_name' AS reason", "string(NULL) AS sample"
+    )
+    unreadable = loaded.where("sample IS NOT NULL").selectExpr(
+        "file_path", "data_id", "'bad_json'", "sample"
+    )
+
+    if HISTORY in store and not table.missed(snapshots).isEmpty():
+        table.repair(snapshots)
+    table.advance(
+        snapshots,
+        append(SEEN_FILES, files.select("file_path", "modified_at")),
+        upsert(REJECTED_FILES, strays.union(unreadable), ["file_path"]),
+        quarantine_duplicates(snapshots),
+    )
+
+
+def flatten_bronze(feeds: DataFrame, store: Store) -> None:
+    """Replace the flat `positions` by those of the vehicle feeds' envelopes in the bronze table.
+
+    The header time is the version, and its first poll supplies the snapshot. Each row carries the
+    feed's `next_version`, so that snapshots without entities still end what came before them.
+    """
+    envelopes = rows_of_kind(store.read(BRONZE), feeds, VEHICLE_POSITIONS).selectExpr(
+        "data_id", "unix_seconds(update_ts) AS version", "payload", *POLL_ORDER
+    )
+    firsts = keep_first(envelopes, SNAPSHOT_KEY, POLL_ORDER).selectExpr(
+        *SNAPSHOT_KEY, "string(payload) AS text"
+    )
+    dated = firsts.join(timeline(envelopes), list(SNAPSHOT_KEY))
+    store.commit(
+        replace(POSITIONS, flat_positions(parse_documents(dated, "text", VEHICLE_POSITIONS)))
+    )
+
+
+def version_positions(store: Store, spec: HistorySpec = VEHICLES) -> None:
+    """Replace the history by that of the store's flat `positions`."""
+    store.commit(replace(HISTORY, listing_history(resolve_duplicates(store.read(POSITIONS)), spec)))
+
+
+def run_poll_chain(
+    polls: DataFrame, feeds: DataFrame, store: Store, spec: HistorySpec = VEHICLES
+) -> None:
+    """Write the bronze, flat and history tables, each from the one before.
+
+    Every stage is one commit and can be repeated, so after a stop the chain is simply run again.
+    """
+    merge_polls(polls, store)
+    flatten_bronze(feeds, store)
+    version_positions(store, spec)
+
+
+def vehicle_history_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack the recorded landing folder, and turn its vehicle files into a stored history."""
+    folder = LandingFolder.scratch(spark)
+    LandingArchive(read_table(spark, data_dir, "snapshot_files")).unpack(folder)
+    store = Store.scratch(spark, "history")
+    apply_landed_files(folder, read_table(spark, data_dir, "feeds"), store)
+    return store.read(HISTORY)
+
+
+def polls_to_vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle history at the end of the chain from recorded polls over bronze and flat rows."""
+    store = Store.scratch(spark, "chain")
+    polls = read_table(spark, data_dir, "feed_polls")
+    run_poll_chain(polls, read_table(spark, data_dir, "feeds"), store)
+    return store.read(HISTORY)

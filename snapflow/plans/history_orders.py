@@ -1,0 +1,77 @@
+"""Versioning whole snapshots and flattening afterwards, compared with flattening first.
+
+A whole snapshot changes as soon as one vehicle does, so that order stores unchanged vehicles again
+and again. The comparison shows per feed how much this costs.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.documents import list_length
+from snapflow.functions.times import epoch_seconds
+from snapflow.operators.entities import VEHICLE_COLUMNS, vehicle_entities
+from snapflow.operators.history import END, START, HistorySpec, snapshot_history
+from snapflow.operators.rows import SNAPSHOT_KEY, aggregate, drop_copies
+from snapflow.plans.vehicle_history import VEHICLES
+from snapflow.sources.recordings import read_table
+
+_WHOLE_STATES = HistorySpec(("state_digest", "state_size"), keys=(), extract=lambda states: states)
+
+
+def snapshot_states(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot's number of vehicles and a SHA-256 of their values, whatever their order.
+
+    Comparing digests keeps the entities themselves out of the shuffles.
+    """
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    values = f"""named_struct(
+        'e', e.id, 't', e.vehicle.trip.tripId, 'v', e.vehicle.vehicle.id,
+        's', {epoch_seconds("e.vehicle.timestamp")},
+        'y', e.vehicle.position.latitude + 0D, 'x', e.vehicle.position.longitude + 0D)"""
+    state = f"nvl(to_json(sort_array(transform(entity, e -> {values}))), '[]')"
+    return snapshots.selectExpr(
+        *SNAPSHOT_KEY,
+        f"unhex(sha2({state}, 256)) AS state_digest",
+        f"{list_length('entity')} AS state_size",
+    )
+
+
+def state_history(snapshots: DataFrame) -> DataFrame:
+    """One row per run of a feed's consecutive snapshots with the same state, empty ones too."""
+    return snapshot_history(snapshot_states(snapshots), _WHOLE_STATES)
+
+
+def flattened_state_history(snapshots: DataFrame) -> DataFrame:
+    """The entities of every run of equal snapshots, with the bounds of the run."""
+    runs = state_history(snapshots).selectExpr(
+        "data_id", f"unix_seconds({START}) AS version", START, END
+    )
+    first_snapshots = drop_copies(snapshots).join(runs, list(SNAPSHOT_KEY))
+    return vehicle_entities(first_snapshots).select("data_id", *VEHICLE_COLUMNS, START, END)
+
+
+def compare_orders(snapshots: DataFrame) -> DataFrame:
+    """Per feed, the rows stored flat, versioned by key, and versioned whole before flattening."""
+    flat = aggregate(
+        snapshot_states(snapshots).drop("state_digest").distinct(),
+        ["data_id"],
+        "count(*) AS snapshots",
+        "sum(state_size) AS flat_rows",
+    )
+    keyed = aggregate(snapshot_history(snapshots, VEHICLES), ["data_id"], "count(*) AS keyed_rows")
+    whole = aggregate(
+        state_history(snapshots),
+        ["data_id"],
+        "count(*) AS whole_versions",
+        "sum(state_size) AS whole_rows",
+    )
+    return flat.join(keyed, "data_id", "left").fillna(0, ["keyed_rows"]).join(whole, "data_id")
+
+
+def history_then_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle history that results from versioning whole snapshots before flattening."""
+    return flattened_state_history(read_table(spark, data_dir, "vehicle_snapshots"))
+
+
+def history_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each order of versioning and flattening stores for each recorded feed."""
+    return compare_orders(read_table(spark, data_dir, "vehicle_snapshots"))

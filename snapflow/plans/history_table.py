@@ -1,0 +1,114 @@
+"""A stored type 2 history that can be rebuilt, advanced and repaired."""
+
+from pyspark.sql import DataFrame
+
+from snapflow.operators.history import (
+    END,
+    START,
+    HistorySpec,
+    merge_intervals,
+    snapshot_intervals,
+    splice_changes,
+    timeline,
+)
+from snapflow.operators.rows import SNAPSHOT_KEY, aggregate, keep_first
+from snapflow.plans.files import after_cursors
+from snapflow.session import cached, materialize
+from snapflow.sources.store import IS_DELETED, IS_OPEN, Store, Write, append, replace, upsert
+
+HISTORY = "history"
+VERSIONS = "applied_versions"
+CURSORS = "cursors"
+
+_FLAG_OPEN = f"{END} IS NULL AS {IS_OPEN}"
+
+
+class HistoryTable:
+    """Three tables of a store that only change together, in one commit per method call.
+
+    `history` holds the rows, `applied_versions` the snapshots that they came from and `cursors`
+    each feed's `latest_version`. Open rows lie apart from closed ones, so advancing reads and
+    rewrites only the open rows, however long the history is. The methods take further writes to
+    commit along with their own.
+    """
+
+    def __init__(self, store: Store, spec: HistorySpec) -> None:
+        self.store = store
+        self.spec = spec
+
+    def rows(self) -> DataFrame:
+        """The whole history."""
+        return self.store.read(HISTORY)
+
+    def current(self) -> DataFrame:
+        """The open rows."""
+        return self.store.read(HISTORY, is_open=True)
+
+    def cursors(self) -> DataFrame:
+        """Each feed's last applied version."""
+        return self.store.read(CURSORS)
+
+    def pending(self, snapshots: DataFrame) -> DataFrame:
+        """The snapshots that are newer than their feed's cursor."""
+        return after_cursors(snapshots, self.cursors()) if CURSORS in self.store else snapshots
+
+    def rebuild(self, snapshots: DataFrame, *also: Write, versions: DataFrame | None = None) -> None:
+        """Replace whatever is stored by the history of `snapshots`, or of only these `versions`."""
+        with cached(timeline(snapshots if versions is None else versions)) as applied:
+            rows = merge_intervals(snapshot_intervals(snapshots, applied, self.spec), self.spec)
+            self.store.commit(
+                replace(HISTORY, rows.selectExpr("*", _FLAG_OPEN)),
+                replace(VERSIONS, applied.drop("next_version")),
+                replace(CURSORS, _latest(applied)),
+                *also,
+            )
+
+    def advance(self, snapshots: DataFrame, *also: Write, versions: DataFrame | None = None) -> None:
+        """Merge in, in one pass, all snapshots newer than their feed's cursor, or these `versions`.
+
+        Older snapshots are ignored, so repeating a call doubles nothing.
+        """
+        if HISTORY not in self.store:
+            self.rebuild(snapshots, *also, versions=versions)
+            return
+        newer = self.pending(snapshots)
+        with cached(timeline(newer if versions is None else versions)) as applied:
+            resumed = aggregate(applied, ["data_id"], f"timestamp_seconds(min(version)) AS {END}")
+            carried = self.current().drop(END).join(resumed, "data_id", "left")
+            intervals = snapshot_intervals(newer, applied, self.spec).unionByName(carried)
+            added = applied.drop("next_version")
+            self.store.commit(
+                append(HISTORY, merge_intervals(intervals, self.spec).selectExpr("*", _FLAG_OPEN)),
+                append(VERSIONS, added),
+                replace(CURSORS, _latest(added.union(self.cursors()))),
+                *also,
+            )
+
+    def missed(self, snapshots: DataFrame) -> DataFrame:
+        """The snapshots that are behind their feed's cursor but were never applied."""
+        unapplied = snapshots.join(self.store.read(VERSIONS), list(SNAPSHOT_KEY), "left_anti")
+        behind = unapplied.join(self.cursors(), "data_id").where("version < latest_version")
+        return behind.drop("latest_version")
+
+    def repair(self, snapshots: DataFrame, *also: Write) -> DataFrame:
+        """Splice in the missed snapshots, and return the rows removed and added, with `action`.
+
+        Only those rows are written. Repeating a call changes nothing.
+        """
+        late = materialize(self.missed(snapshots), "late-snapshots")
+        changes = splice_changes(self.rows(), self.store.read(VERSIONS), late, self.spec)
+        changes = materialize(changes, "repairs")
+        row_key = [START, *self.spec.identity]
+        patches = keep_first(changes, row_key, ["action = 'removed'"]).selectExpr(
+            *self.spec.output, _FLAG_OPEN, f"action = 'removed' AS {IS_DELETED}"
+        )
+        self.store.commit(
+            upsert(HISTORY, patches, row_key),
+            append(VERSIONS, late.selectExpr(*SNAPSHOT_KEY).distinct()),
+            *also,
+        )
+        return changes
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return aggregate(versions, ["data_id"], "max(version) AS latest_version")

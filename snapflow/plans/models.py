@@ -1,0 +1,193 @@
+"""Small models learned from the feeds. Each is a table of aggregates, applied by joins.
+
+Whole trips are held out from training, so that a model is judged on trips it has never seen.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.documents import list_length
+from snapflow.functions.geo import grid_cell, is_plausible
+from snapflow.functions.times import LOCAL_ZONE, local_hour
+from snapflow.operators.entities import POSITION, trip_entities, vehicle_entities, with_service_day
+from snapflow.operators.estimates import ShrunkenMedians
+from snapflow.operators.rows import SNAPSHOT_KEY, aggregate, keep_first
+from snapflow.plans.arrivals import predictions_with_outcome, trip_legs
+from snapflow.session import materialize
+from snapflow.sources.recordings import read_table
+from snapflow.sources.registry import with_agency
+
+HELD_OUT = "right(trip_id, 1) IN ('0', '5')"
+
+# Cells of about 200 metres tell streets apart; coarser ones still help where few trips were seen.
+_ROUTE_GRIDS = (512, 128, 32)
+# The chance, in the route classifier, that a trip strays into a cell which its route never uses.
+_STRAY_CHANCE = 0.01
+
+
+def corrected_arrivals(
+    snapshots: DataFrame, held_out: str = HELD_OUT, max_horizon_s: int = 1_800, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """For the held-out trips' predictions: the published, actual and corrected seconds to arrival.
+
+    Feeds pass on the delay so far but not the delay still to come, which grows with the time left.
+    The model learns that growth per second by hour of day, feed and route. It reads nothing from a
+    held-out trip but the listing that it corrects.
+    """
+    examples = (
+        predictions_with_outcome(snapshots, zone)
+        .where(f"is_last_in_snapshot AND arrival - version BETWEEN 0 AND {max_horizon_s}")
+        .selectExpr(
+            "data_id",
+            "trip_id",
+            "stop_sequence",
+            "version",
+            "arrival - version AS published_s",
+            "outcome.arrival - version AS actual_s",
+            "route_id",
+            f"{local_hour('version', zone)} AS hour_of_day",
+        )
+    )
+    examples = materialize(examples, "arrival-examples")
+    model = ShrunkenMedians(
+        examples.where(f"NOT ({held_out}) AND published_s >= 60"),
+        "round(actual_s / published_s, 2)",
+        ["hour_of_day", "data_id", "route_id"],
+        prior=200,
+    )
+    return model.predict(examples.where(held_out), "stretch", default=1).selectExpr(
+        "* EXCEPT (route_id, hour_of_day, stretch)", "published_s * stretch AS predicted_s"
+    )
+
+
+def predicted_leg_times(legs: DataFrame, held_out: str = HELD_OUT, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The actual and predicted seconds of the held-out trips' legs.
+
+    A prediction is the usual leg time at that hour of day, times the usual share of it that this
+    pair of stops takes. A pair that was never seen borrows from its first stop, then its feed.
+    """
+    legs = materialize(legs.selectExpr("*", f"{local_hour('departs', zone)} AS hour_of_day"), "legs")
+    by_hour = ShrunkenMedians(legs.where(f"NOT ({held_out})"), "duration", ["hour_of_day"], prior=200)
+    timed = by_hour.predict(legs, "usual_s", default=1)
+    by_place = ShrunkenMedians(
+        timed.where(f"NOT ({held_out})"),
+        "round(duration / usual_s, 2)",
+        ["data_id", "from_stop_id", "to_stop_id"],
+        prior=1,
+    )
+    return by_place.predict(timed.where(held_out), "share", default=1).selectExpr(
+        "data_id",
+        "service_day",
+        "trip_id",
+        "stop_sequence",
+        "from_stop_id",
+        "to_stop_id",
+        "duration AS actual_s",
+        "usual_s * share AS predicted_s",
+    )
+
+
+def classify_routes(
+    vehicle_snapshots: DataFrame,
+    trip_snapshots: DataFrame,
+    feeds: DataFrame,
+    held_out: str = HELD_OUT,
+    zone: str = LOCAL_ZONE,
+) -> DataFrame:
+    """A route for every positioned trip that is held out or that the trip feed gives no route.
+
+    This is naive Bayes over the grid cells that a trip visits: each cell votes for the routes whose
+    training trips pass it, by the share of them that do. So a trip only meets routes that it
+    touches. A trip that touches none gets its agency's most common route.
+    """
+    trip = ["trip_id", "agency_id", "service_day"]
+    cell = ["agency_id", "grid", "cell_y", "cell_x"]
+    grids = ", ".join(
+        f"{grid}, {grid_cell('vehicle_latitude', grid)}, {grid_cell('vehicle_longitude', grid)}"
+        for grid in _ROUTE_GRIDS
+    )
+    positions = vehicle_entities(
+        with_agency(with_service_day(vehicle_snapshots, zone), feeds), "trip_id", *POSITION
+    )
+    visits = positions.where(f"trip_id IS NOT NULL AND {is_plausible()}").selectExpr(
+        *trip, f"stack({len(_ROUTE_GRIDS)}, {grids}) AS (grid, cell_y, cell_x)"
+    )
+    listed = trip_entities(
+        with_agency(with_service_day(trip_snapshots, zone), feeds), "trip_id", "route_id"
+    ).dropna(subset=["trip_id", "route_id"])
+    known = keep_first(listed, trip, ["version DESC", "entity_index DESC", "data_id DESC"])
+    visits = materialize(
+        visits.distinct().join(known.selectExpr(*trip, "route_id AS known_route_id"), trip, "left"),
+        "trip-cells",
+    )
+
+    is_training = f"known_route_id IS NOT NULL AND NOT ({held_out})"
+    training = visits.where(is_training).withColumnRenamed("known_route_id", "route_id")
+    routes = aggregate(
+        training, ["agency_id", "route_id"], "count(DISTINCT trip_id, service_day) AS trips"
+    )
+    votes = (
+        aggregate(training, [*cell, "route_id"], "count(*) AS passes")
+        .join(routes, ["agency_id", "route_id"])
+        .selectExpr(*cell, "route_id", f"log1p(passes / trips / {_STRAY_CHANCE}) AS vote")
+    )
+    scores = aggregate(
+        visits.where(f"NOT ({is_training})").join(votes, cell, "left"),
+        [*trip, "known_route_id", "route_id"],
+        "round(sum(vote), 6) AS score",
+    )
+    usual = keep_first(routes, ["agency_id"], ["trips DESC", "route_id"])
+    return (
+        keep_first(scores, trip, ["score DESC", "route_id"])
+        .join(usual.selectExpr("agency_id", "route_id AS usual_route_id"), "agency_id", "left")
+        .selectExpr(
+            "agency_id",
+            "service_day",
+            "trip_id",
+            "known_route_id",
+            "nvl(route_id, usual_route_id) AS predicted_route_id",
+        )
+    )
+
+
+def size_anomalies(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Each snapshot's size beside its feed's median for that hour, and whether it is under half.
+
+    The median is not pulled down by the very dropouts that it is meant to find. Its state is one
+    count per distinct size, which the size of a single snapshot bounds.
+    """
+    sizes = snapshots.selectExpr(
+        *SNAPSHOT_KEY,
+        f"{list_length('entity.id')} AS entity_count",
+        f"{local_hour('version', zone)} AS hour_of_day",
+    ).distinct()
+    usual = aggregate(sizes, ["data_id", "hour_of_day"], "median(entity_count) AS expected_count")
+    return sizes.join(usual, ["data_id", "hour_of_day"]).selectExpr(
+        *SNAPSHOT_KEY,
+        "entity_count",
+        "expected_count",
+        "entity_count < expected_count / 2 AS anomalous",
+    )
+
+
+def arrival_correction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the bias in published arrivals, and correct those of the held-out trips."""
+    return corrected_arrivals(read_table(spark, data_dir, "trip_snapshots"))
+
+
+def segment_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn stop-to-stop times from place and time of day, and predict the held-out trips' legs."""
+    return predicted_leg_times(trip_legs(read_table(spark, data_dir, "trip_snapshots")))
+
+
+def trip_route_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn to tell a route from positions, and give one to trips that the trip feed lacks."""
+    return classify_routes(
+        read_table(spark, data_dir, "vehicle_snapshots"),
+        read_table(spark, data_dir, "trip_snapshots"),
+        read_table(spark, data_dir, "feeds"),
+    )
+
+
+def fleet_size_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag snapshots that list far too few vehicles and would wrongly close history rows."""
+    return size_anomalies(read_table(spark, data_dir, "vehicle_snapshots"))

@@ -1,0 +1,175 @@
+"""How vehicles move: speeds, runs, standstills and thinned tracks.
+
+A *fix* is a report with a vehicle id, a valid time and a plausible position. Feeds publish a report
+again until the next one comes, so only its first listing counts. A *step* leads from one fix of a
+vehicle to its next.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.geo import distance_m, grid_cell, is_plausible
+from snapflow.functions.thinning import kept_positions
+from snapflow.functions.times import DAY, LOCAL_ZONE, local_hour
+from snapflow.operators.entities import POSITION, vehicle_entities
+from snapflow.operators.ordered import label_runs, summarize_runs, with_previous
+from snapflow.operators.rows import aggregate, keep_first
+from snapflow.sources.recordings import read_table
+
+VEHICLE_KEY = ("vehicle_id", "data_id")
+# Fixes further apart than this say nothing about the movement between them.
+MAX_STEP_S = 300
+# A longer silence ends a vehicle's run on a trip.
+MAX_RUN_GAP_S = 600
+# A faster step is a jump of the tracker, not a movement of the vehicle.
+MAX_SPEED_MPS = 40
+
+_OPENS_TRIP_RUN = "previous IS NULL OR NOT previous.trip_id <=> trip_id AS opens_run"
+_RUN_BOUNDS = (
+    "data_id",
+    "vehicle_id",
+    "timestamp_seconds(run_start) AS start_ts",
+    "timestamp_seconds(run_end) AS end_ts",
+)
+
+
+def vehicle_fixes(snapshots: DataFrame) -> DataFrame:
+    """Each vehicle's fixes, one per `report_time` (epoch seconds), with trip and position."""
+    fields = ("trip_id", "report_time", *POSITION)
+    reports = vehicle_entities(snapshots, "vehicle_id", *fields).where(
+        f"vehicle_id IS NOT NULL AND report_time IS NOT NULL AND {is_plausible()}"
+    )
+    firsts = keep_first(reports, ["report_time", *VEHICLE_KEY], ["version", "entity_index"])
+    return firsts.selectExpr("data_id", "vehicle_id", *fields)
+
+
+def vehicle_steps(snapshots: DataFrame, max_gap_s: int = MAX_STEP_S) -> DataFrame:
+    """Fixes with the `previous` one, `elapsed_s` and `distance_m`; null after a longer gap."""
+    fixes = with_previous(
+        vehicle_fixes(snapshots), VEHICLE_KEY, "report_time", max_gap_s, ["trip_id", *POSITION]
+    )
+    before = [f"previous.{coordinate}" for coordinate in POSITION]
+    return fixes.selectExpr(
+        "*",
+        "report_time - previous.report_time AS elapsed_s",
+        f"{distance_m(*before, *POSITION)} AS distance_m",
+    )
+
+
+def step_speeds(snapshots: DataFrame) -> DataFrame:
+    """Distance and speed of every step, and whether it is too fast to be real."""
+    return (
+        vehicle_steps(snapshots)
+        .where("previous IS NOT NULL")
+        .selectExpr(
+            "data_id",
+            "vehicle_id",
+            "timestamp_seconds(report_time) AS position_update_ts",
+            "trip_id",
+            "elapsed_s",
+            "distance_m",
+            "distance_m / elapsed_s AS speed_mps",
+            f"distance_m / elapsed_s > {MAX_SPEED_MPS} AS is_jump",
+        )
+    )
+
+
+def summarize_trip_runs(snapshots: DataFrame) -> DataFrame:
+    """Each unbroken run of a vehicle on one trip. Jumps don't add to its distance."""
+    runs = summarize_runs(
+        vehicle_steps(snapshots, MAX_RUN_GAP_S).selectExpr("*", _OPENS_TRIP_RUN),
+        VEHICLE_KEY,
+        "report_time",
+        trip_id=("max", "trip_id"),
+        fixes=("sum", "1L"),
+        distance_m=(
+            "sum",
+            f"if(NOT opens_run AND distance_m / elapsed_s <= {MAX_SPEED_MPS}, distance_m, 0)",
+        ),
+    )
+    return runs.selectExpr(
+        *_RUN_BOUNDS, "trip_id", "fixes", "distance_m", "next_run_start - run_end AS next_run_after_s"
+    )
+
+
+def standstills(snapshots: DataFrame, within_m: float = 25, min_duration_s: int = 120) -> DataFrame:
+    """The runs of short steps that last at least `min_duration_s`, placed at their first fix."""
+    runs = summarize_runs(
+        vehicle_steps(snapshots).selectExpr("*", f"nvl(distance_m > {within_m}, true) AS opens_run"),
+        VEHICLE_KEY,
+        "report_time",
+        fixes=("sum", "1L"),
+        **{coordinate: ("max", f"if(opens_run, {coordinate}, NULL)") for coordinate in POSITION},
+    )
+    return runs.where(f"run_end - run_start >= {min_duration_s}").selectExpr(
+        *_RUN_BOUNDS, "fixes", *POSITION
+    )
+
+
+def speeds_by_cell(
+    snapshots: DataFrame, cells_per_degree: int = 256, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """The mean speed per feed, grid cell and local hour, over the steps that end there."""
+    return aggregate(
+        vehicle_steps(snapshots).where(f"distance_m / elapsed_s <= {MAX_SPEED_MPS}"),
+        [
+            "data_id",
+            f"{grid_cell('vehicle_latitude', cells_per_degree)} AS cell_y",
+            f"{grid_cell('vehicle_longitude', cells_per_degree)} AS cell_x",
+            f"{local_hour('report_time', zone)} AS hour_of_day",
+        ],
+        "count(*) AS steps",
+        "count(DISTINCT vehicle_id) AS vehicles",
+        "sum(distance_m) / sum(elapsed_s) AS mean_speed_mps",
+    )
+
+
+def thin_tracks(snapshots: DataFrame, tolerance_m: float = 50) -> DataFrame:
+    """The fixes that it takes to draw each trip run within `tolerance_m` of all its fixes.
+
+    A run is thinned one day of its length at a time, which bounds a list at 86,400 fixes.
+    """
+    steps = vehicle_steps(snapshots, MAX_RUN_GAP_S)
+    fixes = steps.selectExpr(*VEHICLE_KEY, "trip_id", "report_time", *POSITION, _OPENS_TRIP_RUN)
+    tracks = aggregate(
+        label_runs(fixes, VEHICLE_KEY, "report_time"),
+        ["run_start", *VEHICLE_KEY, "trip_id", f"(report_time - run_start) DIV {DAY}"],
+        f"sort_array(collect_list(struct(report_time, {', '.join(POSITION)}))) AS track",
+    )
+    kept = kept_positions("track.vehicle_latitude", "track.vehicle_longitude", tolerance_m)
+    return (
+        tracks.withColumn("kept", kept)
+        .selectExpr("*", "inline(transform(kept, index -> track[index]))")
+        .selectExpr(
+            "data_id",
+            "vehicle_id",
+            "timestamp_seconds(report_time) AS position_update_ts",
+            "trip_id",
+            *POSITION,
+            "timestamp_seconds(run_start) AS track_start_ts",
+        )
+    )
+
+
+def vehicle_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance and speed between each vehicle's successive reports, with impossible jumps marked."""
+    return step_speeds(read_table(spark, data_dir, "vehicle_snapshots"))
+
+
+def trip_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end, distance and following pause of each run of a vehicle on a trip."""
+    return summarize_trip_runs(read_table(spark, data_dir, "vehicle_snapshots"))
+
+
+def vehicle_standstills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and for how long vehicles stood still while they kept reporting."""
+    return standstills(read_table(spark, data_dir, "vehicle_snapshots"))
+
+
+def speed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where, and at what time of day, vehicles move slowly."""
+    return speeds_by_cell(read_table(spark, data_dir, "vehicle_snapshots"))
+
+
+def simplified_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle tracks thinned for maps and storage, within 50 metres of every report."""
+    return thin_tracks(read_table(spark, data_dir, "vehicle_snapshots"))

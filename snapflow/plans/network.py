@@ -1,0 +1,81 @@
+"""Each feed's stops as a network: what is connected, and how fast it is reached from the hub."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.operators.entities import trip_entities
+from snapflow.operators.graphs import TASK_EDGE_LIMIT, connected_components, shortest_paths
+from snapflow.operators.rows import aggregate, keep_first
+from snapflow.plans.arrivals import trip_legs
+from snapflow.session import materialize
+from snapflow.sources.recordings import read_table
+
+_ENDS = ("from_stop_id AS source", "to_stop_id AS target")
+
+
+def stop_components(snapshots: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+    """Every stop with the least stop that trips connect it to, and the number of such stops.
+
+    Linking a trip's stops to its least one connects them as well as linking every pair would.
+    """
+    links = (
+        trip_entities(snapshots, "stops")
+        .selectExpr("data_id", "stops.stopId AS stop_ids")
+        .selectExpr("data_id", "array_min(stop_ids) AS source", "stop_ids")
+        .selectExpr("data_id", "source", "explode(stop_ids) AS target")
+        .where("target IS NOT NULL")
+    )
+    stops = connected_components(links.distinct(), ["data_id"], task_limit)
+    sizes = aggregate(stops, ["data_id", "component"], "count(*) AS component_size")
+    return stops.join(sizes, ["data_id", "component"]).selectExpr(
+        "data_id", "node AS stop_id", "component AS component_id", "component_size"
+    )
+
+
+def riding_times(legs: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+    """The least sum of median leg times from each feed's hub to every stop that it leads to."""
+    edges = aggregate(
+        legs,
+        ["data_id", *_ENDS],
+        "count(*) AS legs",
+        "bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY duration)) AS duration",
+        "bigint(NULL) AS departs",
+    )
+    return _from_hubs(edges, ["data_id"], task_limit).selectExpr(
+        "data_id", "node AS stop_id", "origin AS hub_stop_id", "time AS travel_s", "hops"
+    )
+
+
+def earliest_arrivals(legs: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+    """How early a rider who waits for a day's first leg from the hub can be at each stop."""
+    day = ["data_id", "service_day"]
+    edges = aggregate(legs, [*day, *_ENDS, "departs"], "count(*) AS legs", "min(duration) AS duration")
+    return _from_hubs(edges, day, task_limit).selectExpr(
+        *day, "node AS stop_id", "origin AS hub_stop_id", "timestamp_seconds(time) AS earliest_ts"
+    )
+
+
+def _from_hubs(edges: DataFrame, keys: Sequence[str], task_limit: int) -> DataFrame:
+    """Shortest paths from each graph's hub: the stop that most legs leave, or the least of those."""
+    edges = materialize(edges, "network")
+    stops = aggregate(
+        edges, [*keys, "source AS origin"], "sum(legs) AS legs", "nvl(min(departs), 0) AS start"
+    )
+    hubs = keep_first(stops, keys, ["legs DESC", "origin"]).drop("legs")
+    return shortest_paths(edges, hubs, keys, task_limit)
+
+
+def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stops are connected by published trips, showing isolated parts of each network."""
+    return stop_components(read_table(spark, data_dir, "trip_snapshots"))
+
+
+def fastest_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical riding time from each network's busiest stop to every stop that it leads to."""
+    return riding_times(trip_legs(read_table(spark, data_dir, "trip_snapshots")))
+
+
+def earliest_arrivals_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early each stop could be reached from the hub on each day, as the trips really ran."""
+    return earliest_arrivals(trip_legs(read_table(spark, data_dir, "trip_snapshots")))

@@ -1,0 +1,221 @@
+"""Geography that no feed publishes: stops, waiting places, route shapes and bunches of vehicles."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.geo import grid_cell, is_plausible
+from snapflow.functions.proximity import proximity_groups
+from snapflow.functions.times import LOCAL_ZONE
+from snapflow.operators.entities import POSITION, stop_updates, vehicle_entities, with_service_day
+from snapflow.operators.graphs import TASK_EDGE_LIMIT, connected_components
+from snapflow.operators.quantiles import lower_medians
+from snapflow.operators.rows import SNAPSHOT_KEY, aggregate, drop_copies, keep_first
+from snapflow.operators.time_joins import band_join, interval_join
+from snapflow.plans.arrivals import (
+    CALL_KEY,
+    LAST_LISTED,
+    OBSERVED_WITHIN_S,
+    TRIP_KEY,
+    arrival_listings,
+    legs_between,
+    observed_calls,
+)
+from snapflow.plans.movements import vehicle_steps
+from snapflow.session import materialize
+from snapflow.sources.recordings import read_table
+from snapflow.sources.registry import with_agency
+
+_MEDIAN_POSITION = {"latitude": "vehicle_latitude", "longitude": "vehicle_longitude"}
+# Bins of about a metre for the exact medians of coordinates.
+_COORDINATE_BIN = 2**-17
+# Reports meet legs in cells of this many seconds, a few times the length of a usual leg.
+_LEG_CELL_S = 600
+
+
+def trip_reports(snapshots: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The distinct times and plausible positions reported for each agency's trips."""
+    fields = ("trip_id", "report_time", *POSITION)
+    reports = vehicle_entities(with_agency(snapshots, feeds), *fields)
+    usable = reports.where(f"trip_id IS NOT NULL AND report_time IS NOT NULL AND {is_plausible()}")
+    return usable.selectExpr("agency_id", *fields).distinct()
+
+
+def locate_stops(
+    trip_snapshots: DataFrame,
+    vehicle_snapshots: DataFrame,
+    feeds: DataFrame,
+    dwell_s: int = 20,
+    zone: str = LOCAL_ZONE,
+) -> DataFrame:
+    """Each stop at the median of the positions sent within `dwell_s` after a trip arrived there."""
+    calls = observed_calls(arrival_listings(trip_snapshots, zone)).where("stop_id IS NOT NULL")
+    matches = band_join(
+        with_agency(calls, feeds),
+        trip_reports(vehicle_snapshots, feeds),
+        ["trip_id", "agency_id"],
+        "arrival",
+        "report_time",
+        band=(0, dwell_s),
+    )
+    return lower_medians(
+        matches, ["agency_id", "stop_id"], _MEDIAN_POSITION, _COORDINATE_BIN, {"matches": "true"}
+    )
+
+
+def infer_shapes(
+    trip_snapshots: DataFrame,
+    vehicle_snapshots: DataFrame,
+    feeds: DataFrame,
+    points_per_leg: int = 4,
+    zone: str = LOCAL_ZONE,
+) -> DataFrame:
+    """Each route's path in each direction, as points numbered from 1 by `point_index`.
+
+    A direction is named by `last_stop_id`, the stop where its trips end. A report is placed along
+    the path by the leg that its trip was on and by the share of the leg's time that had passed. A
+    point is the median of all reports in the same place along the path, so that trackers which are
+    off by kilometres don't bend the line. `reports` tells how well a point is supported.
+    """
+    placed = interval_join(
+        trip_reports(vehicle_snapshots, feeds),
+        with_agency(_directed_legs(trip_snapshots, zone), feeds),
+        ["trip_id", "agency_id"],
+        "report_time",
+        "departs",
+        "(departs + duration)",
+        widths=[_LEG_CELL_S],
+    ).selectExpr("*", f"(report_time - departs) * {points_per_leg} DIV duration AS leg_part")
+    direction = ["agency_id", "route_id", "last_stop_id"]
+    points = lower_medians(
+        placed,
+        [*direction, "stop_sequence", "leg_part"],
+        _MEDIAN_POSITION,
+        _COORDINATE_BIN,
+        {"reports": "true"},
+    )
+    along = f"PARTITION BY {', '.join(direction)} ORDER BY stop_sequence, leg_part"
+    return points.selectExpr(
+        *direction,
+        f"row_number() OVER ({along}) AS point_index",
+        "stop_sequence",
+        *_MEDIAN_POSITION,
+        "reports",
+    )
+
+
+def _directed_legs(snapshots: DataFrame, zone: str) -> DataFrame:
+    """Legs with their trip's `last_stop_id`. First stops have no arrival, so departures stand in."""
+    listings = (
+        stop_updates(with_service_day(snapshots, zone), "trip_id", "route_id")
+        .selectExpr("* EXCEPT (arrival)", "nvl(arrival, departure) AS arrival")
+        .dropna(subset=["trip_id", "route_id", "stop_sequence", "stop_id", "arrival"])
+    )
+    trip = f"PARTITION BY {', '.join(TRIP_KEY)}"
+    calls = (
+        keep_first(listings, CALL_KEY, LAST_LISTED)
+        .selectExpr("*", f"max_by(stop_id, stop_sequence) OVER ({trip}) AS last_stop_id")
+        .where(f"abs(arrival - version) <= {OBSERVED_WITHIN_S}")
+    )
+    return legs_between(calls, "last_stop_id")
+
+
+def waiting_places(
+    snapshots: DataFrame,
+    cells_per_degree: int = 8_192,
+    min_fixes: int = 3,
+    task_limit: int = TASK_EDGE_LIMIT,
+) -> DataFrame:
+    """Sites of touching grid cells in which vehicles often report the same position again.
+
+    A site is named by its least cell and placed at the mean of its standing fixes.
+    """
+    standing = vehicle_steps(snapshots).where(
+        " AND ".join(f"previous.{coordinate} = {coordinate}" for coordinate in POSITION)
+    )
+    cells = aggregate(
+        standing,
+        [
+            "data_id",
+            f"{grid_cell('vehicle_latitude', cells_per_degree)} AS cell_y",
+            f"{grid_cell('vehicle_longitude', cells_per_degree)} AS cell_x",
+        ],
+        "count(*) AS fixes",
+        "sum(vehicle_latitude) AS latitudes",
+        "sum(vehicle_longitude) AS longitudes",
+    )
+    # Cells are numbered row by row, with rows long enough that their ends never touch.
+    row = 2**32
+    dense = cells.where(f"fixes >= {min_fixes}").selectExpr("*", f"cell_y * {row} + cell_x AS node")
+    dense = materialize(dense, "dense-cells")
+    itself_and_ahead = ", ".join(f"node + {step}" for step in (0, 1, row - 1, row, row + 1))
+    links = dense.selectExpr("data_id", "node AS source", f"explode(array({itself_and_ahead})) AS target")
+    links = links.join(dense.selectExpr("data_id", "node AS target"), ["data_id", "target"])
+    sites = connected_components(links, ["data_id"], task_limit)
+    return aggregate(
+        dense.join(sites, ["data_id", "node"]),
+        ["data_id", "component"],
+        "min_by(cell_y, node) AS cell_y",
+        "min_by(cell_x, node) AS cell_x",
+        "count(*) AS cells",
+        "sum(fixes) AS fixes",
+        "sum(latitudes) / sum(fixes) AS latitude",
+        "sum(longitudes) / sum(fixes) AS longitude",
+    ).drop("component")
+
+
+def bunches(snapshots: DataFrame, within_m: float = 150) -> DataFrame:
+    """The groups of two or more vehicles in a snapshot that are chained by short distances.
+
+    A list here never holds more than the snapshot row that it came from, and all steps share one
+    shuffle by snapshot.
+    """
+    located = vehicle_entities(drop_copies(snapshots), "vehicle_id", *POSITION).where(
+        f"vehicle_id IS NOT NULL AND {is_plausible()}"
+    )
+    fleets = aggregate(
+        keep_first(located, ["version", "data_id", "vehicle_id"], ["entity_index DESC"]),
+        ["version", "data_id"],
+        f"collect_list(struct(vehicle_id, {', '.join(POSITION)})) AS fleet",
+    )
+    groups = proximity_groups("fleet.vehicle_latitude", "fleet.vehicle_longitude", within_m)
+    members = (
+        fleets.withColumn("bunch", groups)
+        .selectExpr(*SNAPSHOT_KEY, "bunch", "fleet.vehicle_id")
+        .selectExpr(*SNAPSHOT_KEY, "inline(arrays_zip(bunch, vehicle_id))")
+    )
+    found = aggregate(
+        members, ["version", "data_id", "bunch"], "sort_array(collect_list(vehicle_id)) AS vehicle_ids"
+    )
+    return found.where("size(vehicle_ids) > 1").selectExpr(
+        *SNAPSHOT_KEY,
+        "vehicle_ids[0] AS first_vehicle_id",
+        "bigint(size(vehicle_ids)) AS vehicles",
+        "vehicle_ids",
+    )
+
+
+def stop_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinates of stops, estimated from where vehicles were as they arrived."""
+    return locate_stops(
+        read_table(spark, data_dir, "trip_snapshots"),
+        read_table(spark, data_dir, "vehicle_snapshots"),
+        read_table(spark, data_dir, "feeds"),
+    )
+
+
+def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's path in both directions, reconstructed from many noisy vehicle tracks."""
+    return infer_shapes(
+        read_table(spark, data_dir, "trip_snapshots"),
+        read_table(spark, data_dir, "vehicle_snapshots"),
+        read_table(spark, data_dir, "feeds"),
+    )
+
+
+def layover_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminals and other waiting places, found by clustering the spots where vehicles stand."""
+    return waiting_places(read_table(spark, data_dir, "vehicle_snapshots"))
+
+
+def vehicle_bunches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vehicles that are within 150 metres of one another in a snapshot."""
+    return bunches(read_table(spark, data_dir, "vehicle_snapshots"))

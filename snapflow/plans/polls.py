@@ -1,0 +1,145 @@
+"""The poll log: what went wrong with a poll, and how healthy each feed is."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.documents import parse_object
+from snapflow.functions.text import diagnostic_sample
+from snapflow.functions.times import HOUR, epoch_instant, time_slice
+from snapflow.operators.ordered import fold_following, fold_preceding
+from snapflow.operators.rows import aggregate, drop_copies, evaluate_once
+from snapflow.session import materialize
+from snapflow.sources.recordings import read_table
+from snapflow.sources.store import Store, Write, upsert
+
+REJECTED_POLLS = "rejected_polls"
+POLL_ORDER = ("polled_at", "poll_id")
+_POLL_HOUR = time_slice("unix_seconds(polled_at)", HOUR)
+
+
+def judge_polls(polls: DataFrame) -> DataFrame:
+    """Add `blob_id`, `update_ts` (the header time) and `reason`, the poll's first fault.
+
+    A poll without a reason is good. A document without entities is good too: it says that the feed
+    lists nothing.
+    """
+    parsed = evaluate_once(
+        polls,
+        meta=parse_object("meta_body", "struct<blobId:variant>"),
+        document=parse_object("feed_body", "struct<header:struct<timestamp:string>>"),
+    )
+    return parsed.selectExpr(
+        "*",
+        """if(schema_of_variant(meta.blobId) = 'STRING', nullif(string(meta.blobId), ''), NULL)
+           AS blob_id""",
+        f"{epoch_instant('document.header.timestamp')} AS update_ts",
+    ).selectExpr(
+        "* EXCEPT (meta, document)",
+        """CASE WHEN (meta_status < 400) IS NOT TRUE THEN 'meta_fetch_failed'
+                WHEN blob_id IS NULL THEN 'missing_blob_id'
+                WHEN (feed_status < 400) IS NOT TRUE THEN 'feed_fetch_failed'
+                WHEN document IS NULL THEN 'bad_json'
+                WHEN document.header.timestamp IS NULL THEN 'missing_header_ts'
+                WHEN update_ts IS NULL THEN 'bad_header_ts' END AS reason""",
+    )
+
+
+def verdicts(judged: DataFrame) -> DataFrame:
+    """Judged polls without their bodies. A faulty poll keeps a `sample` of the answer at fault."""
+    answer = """CASE WHEN reason IN ('meta_fetch_failed', 'missing_blob_id') THEN meta_body
+                     WHEN reason IS NOT NULL THEN feed_body END"""
+    return judged.selectExpr(
+        "poll_id",
+        "data_id",
+        "polled_at",
+        "blob_id",
+        "update_ts",
+        "reason",
+        f"{diagnostic_sample(answer)} AS sample",
+    )
+
+
+def quarantine_polls(poll_verdicts: DataFrame) -> Write:
+    """The write that files each faulty poll once, however often it is delivered."""
+    rejected = poll_verdicts.where("reason IS NOT NULL").drop("blob_id", "update_ts")
+    return upsert(REJECTED_POLLS, drop_copies(rejected, ["poll_id"]), ["poll_id"])
+
+
+def changed_polls(poll_verdicts: DataFrame) -> DataFrame:
+    """Of distinct polls, the good ones whose blob differs from the last that the feed delivered.
+
+    So blobs A A B A give A B A. A document without a header time counts as delivered although it
+    is not kept, since fetching it again would not help. Other failures leave the blob to be tried
+    again by the next poll.
+    """
+    delivered = fold_preceding(
+        poll_verdicts.where("reason IS NULL OR reason = 'missing_header_ts'").drop("sample"),
+        ["data_id"],
+        POLL_ORDER,
+        _POLL_HOUR,
+        previous=("max", "struct(polled_at, poll_id, blob_id)"),
+    )
+    changed = delivered.where("reason IS NULL AND NOT blob_id <=> previous.blob_id")
+    return changed.drop("previous", "reason")
+
+
+def hourly_health(judged: DataFrame) -> DataFrame:
+    """Per feed and UTC hour: polls, good polls, publications and the age of what was served."""
+    polls = judged.selectExpr(
+        "poll_id",
+        "data_id",
+        f"timestamp_seconds({_POLL_HOUR} * {HOUR}) AS hour_start",
+        "if(reason IS NULL, blob_id, NULL) AS blob_id",
+        "if(reason IS NULL, unix_micros(polled_at) - unix_micros(update_ts), NULL) / 1e6 AS age_s",
+    ).distinct()
+    return aggregate(
+        polls,
+        ["data_id", "hour_start"],
+        "count(*) AS polls",
+        "count(age_s) AS good_polls",
+        "count(DISTINCT blob_id) AS publications",
+        "avg(age_s) AS mean_age_s",
+        "max(age_s) AS max_age_s",
+    )
+
+
+def outages(judged: DataFrame, min_failures: int = 2) -> DataFrame:
+    """Each run of consecutive failed polls of a feed, and when the next good poll came.
+
+    The failures of one run are those that wait for the same good poll.
+    """
+    polls = judged.selectExpr("poll_id", "data_id", "polled_at", "reason IS NULL AS is_good")
+    waiting = fold_following(
+        materialize(polls.distinct(), "poll-outcomes"),
+        ["data_id"],
+        POLL_ORDER,
+        _POLL_HOUR,
+        recovery=("min", "if(is_good, struct(polled_at, poll_id), NULL)"),
+    ).where("NOT is_good")
+    runs = aggregate(
+        waiting,
+        ["data_id", "recovery"],
+        "min_by(poll_id, struct(polled_at, poll_id)) AS first_poll_id",
+        "min(polled_at) AS started_at",
+        "max(polled_at) AS last_failed_at",
+        "count(*) AS failed_polls",
+    )
+    return runs.where(f"failed_polls >= {min_failures}").selectExpr(
+        "* EXCEPT (recovery)", "recovery.polled_at AS recovered_at"
+    )
+
+
+def poll_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed poll with its first fault and a sample, read back from the quarantine table."""
+    store = Store.scratch(spark, "poll-quarantine")
+    store.commit(quarantine_polls(verdicts(judge_polls(read_table(spark, data_dir, "feed_polls")))))
+    return store.read(REJECTED_POLLS)
+
+
+def poll_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's availability and freshness per hour."""
+    return hourly_health(judge_polls(read_table(spark, data_dir, "feed_polls")))
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which a feed failed at least twice in a row, and when it recovered."""
+    return outages(judge_polls(read_table(spark, data_dir, "feed_polls")))

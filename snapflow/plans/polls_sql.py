@@ -1,0 +1,30 @@
+"""The reports on the poll log, in DuckDB SQL."""
+
+from snapflow.plans.common_sql import POLLS, instant
+
+POLL_QUARANTINE = f"""
+WITH {POLLS}
+SELECT poll_id, data_id, polled_at, reason,
+       left(CASE WHEN reason IN ('meta_fetch_failed', 'missing_blob_id') THEN meta_body
+                 ELSE feed_body END, 500) AS "sample"
+FROM polls WHERE reason IS NOT NULL"""
+
+POLL_HEALTH_HOURLY = f"""
+WITH {POLLS},
+aged AS (SELECT *, (epoch_us(polled_at) - version * 1000000) / 1e6 AS age FROM polls)
+SELECT data_id, {instant("floor(epoch(polled_at) / 3600) * 3600")} AS hour_start, count(*) AS polls,
+       count(*) FILTER (reason IS NULL) AS good_polls,
+       count(DISTINCT blob_id) FILTER (reason IS NULL) AS publications,
+       avg(age) FILTER (reason IS NULL) AS mean_age_s, max(age) FILTER (reason IS NULL) AS max_age_s
+FROM aged GROUP BY ALL"""
+
+FEED_OUTAGES = f"""
+WITH {POLLS},
+counted AS (
+    SELECT *, count(*) FILTER (reason IS NULL) OVER feed AS good_so_far,
+           lead(polled_at) OVER feed AS next_at
+    FROM polls WINDOW feed AS (PARTITION BY data_id ORDER BY polled_at, poll_id))
+SELECT data_id, first(poll_id ORDER BY polled_at, poll_id) AS first_poll_id,
+       min(polled_at) AS started_at, max(polled_at) AS last_failed_at, count(*) AS failed_polls,
+       last(next_at ORDER BY polled_at, poll_id) AS recovered_at
+FROM counted WHERE reason IS NOT NULL GROUP BY data_id, good_so_far HAVING count(*) >= 2"""

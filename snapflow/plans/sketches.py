@@ -1,0 +1,76 @@
+"""Approximate figures from small, mergeable summaries."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.times import LOCAL_ZONE
+from snapflow.operators.entities import vehicle_entities, with_service_day
+from snapflow.operators.rows import aggregate, drop_copies
+from snapflow.sources.recordings import read_table
+from snapflow.sources.store import Store, replace
+
+DAILY_FLEET = "daily_fleet_summaries"
+
+# HyperLogLog with 2**14 registers has a standard error of about 0.8 percent.
+_REGISTER_BITS = 14
+# Quantiles are off by at most one part in this many ranks.
+_QUANTILE_ACCURACY = 2_000
+
+# Sketches skip empty texts and hashes skip nulls, so ids are hashed and a pair marks its nulls.
+_COUNTED = {
+    "vehicles": "nvl2(vehicle_id, xxhash64(vehicle_id), NULL)",
+    "trips": "nvl2(trip_id, xxhash64(trip_id), NULL)",
+    "history_keys": "xxhash64(trip_id, trip_id IS NULL, vehicle_id)",
+}
+
+
+def daily_fleet_summaries(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Per feed and service day, the exact number of entities and a sketch of each kind of id.
+
+    Repeats don't change a sketch, so only the sizes of the snapshots are made distinct.
+    """
+    feed_day = ["data_id", "service_day"]
+    dated = with_service_day(snapshots, zone)
+    sizes = dated.selectExpr(*feed_day, "version", "array_size(entity.id) AS entities").distinct()
+    sketches = aggregate(
+        vehicle_entities(dated, "trip_id", "vehicle_id"),
+        feed_day,
+        *(f"hll_sketch_agg({value}, {_REGISTER_BITS}) AS {name}" for name, value in _COUNTED.items()),
+    )
+    return aggregate(sizes, feed_day, "sum(entities) AS entities").join(sketches, feed_day)
+
+
+def distinct_by_period(summaries: DataFrame) -> DataFrame:
+    """Estimates per feed for each day, each month and 'all', from the daily summaries alone."""
+    periods = "array(string(service_day), substring_index(string(service_day), '-', 2), 'all')"
+    return aggregate(
+        summaries.selectExpr("*", f"explode({periods}) AS period"),
+        ["data_id", "period"],
+        "sum(entities) AS entities",
+        *(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in _COUNTED),
+    )
+
+
+def report_age_quantiles(snapshots: DataFrame) -> DataFrame:
+    """Per feed, the exact range and estimated quantiles of the age of reports when published."""
+    ages = vehicle_entities(drop_copies(snapshots), "report_time").where("report_time IS NOT NULL")
+    return aggregate(
+        ages.selectExpr("data_id", "version - report_time AS age"),
+        ["data_id"],
+        "count(*) AS reports",
+        "min(age) AS min_age_s",
+        "max(age) AS max_age_s",
+        f"percentile_approx(age, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY}) AS ages",
+    ).selectExpr("* EXCEPT (ages)", "ages[0] AS p50_s", "ages[1] AS p95_s", "ages[2] AS p99_s")
+
+
+def approx_distinct_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily summaries, and estimate distinct vehicles, trips and keys per period from them."""
+    store = Store.scratch(spark, "summaries")
+    summaries = daily_fleet_summaries(read_table(spark, data_dir, "vehicle_snapshots"))
+    store.commit(replace(DAILY_FLEET, summaries))
+    return distinct_by_period(store.read(DAILY_FLEET))
+
+
+def approx_report_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of how old vehicle reports are when a feed publishes them."""
+    return report_age_quantiles(read_table(spark, data_dir, "vehicle_snapshots"))

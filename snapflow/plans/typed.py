@@ -1,0 +1,98 @@
+"""From JSON documents of mixed feeds to one typed, nested table per kind of feed."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.documents import is_object, list_length, parse_document
+from snapflow.functions.text import diagnostic_sample
+from snapflow.operators.rows import drop_copies, evaluate_once
+from snapflow.plans.bronze import BLOB_KEY
+from snapflow.schemas import FEED_KINDS, SERVICE_ALERTS, TRIP_UPDATES, VEHICLE_POSITIONS
+from snapflow.session import cached
+from snapflow.sources.recordings import read_table
+from snapflow.sources.registry import feeds_of_kind
+from snapflow.sources.store import Store, replace
+
+REJECTED_DOCUMENTS = "rejected_documents"
+
+# What one entity, `e`, contributes to the count of usable details in a document of each kind.
+_DETAILS = {
+    VEHICLE_POSITIONS: "int(e.vehicle.position.latitude IS NOT NULL)",
+    TRIP_UPDATES: list_length("filter(e.tripUpdate.stopTimeUpdate.stopSequence, s -> s IS NOT NULL)"),
+    SERVICE_ALERTS: list_length("e.alert.informedEntity"),
+}
+
+
+def parse_documents(rows: DataFrame, text: str, kind: str) -> DataFrame:
+    """Put `header` and `entity` in place of the column `text`. Unreadable texts give no row."""
+    parsed = evaluate_once(rows, document=parse_document(text, kind)).where("document IS NOT NULL")
+    return parsed.selectExpr(f"* EXCEPT ({text}, document)", "document.*")
+
+
+def split_by_kind(
+    documents: DataFrame, text: str, kinds: Sequence[str] = FEED_KINDS
+) -> dict[str, DataFrame]:
+    """The rows for each kind's table and for the quarantine. Every document goes to exactly one.
+
+    `documents` have the column `text` and a `feed_kind`, which is null for unknown feeds.
+    """
+    tables = {
+        kind: parse_documents(documents.where(f"feed_kind = '{kind}'").drop("feed_kind"), text, kind)
+        for kind in kinds
+    }
+    rejected = documents.where(f"feed_kind IS NULL OR NOT {is_object(text)}").selectExpr(
+        f"* EXCEPT ({text}, feed_kind)",
+        "if(feed_kind IS NULL, 'unknown_feed', 'bad_json') AS reason",
+        f"{diagnostic_sample(text)} AS sample",
+    )
+    return tables | {REJECTED_DOCUMENTS: rejected}
+
+
+def build_typed_tables(envelopes: DataFrame, feeds: DataFrame, store: Store) -> None:
+    """Route envelopes by the registry and replace the typed tables and their quarantine."""
+    texts = envelopes.selectExpr("data_id", "blob_id", "update_ts", "string(payload) AS payload")
+    routed = drop_copies(texts, [*BLOB_KEY, "update_ts"]).join(
+        feeds_of_kind(feeds, *FEED_KINDS), "data_id", "left"
+    )
+    with cached(routed):
+        tables = split_by_kind(routed, "payload")
+        store.commit(*(replace(table, rows) for table, rows in tables.items()))
+
+
+def describe_documents(store: Store) -> DataFrame:
+    """The rows of all typed tables, with `feed_kind` and two counts in place of `entity`.
+
+    `detail_count` counts what makes a document of its kind useful: positioned vehicles, numbered
+    stops or alert targets.
+    """
+    described = [
+        store.read(kind).selectExpr(
+            "* EXCEPT (entity)",
+            f"'{kind}' AS feed_kind",
+            f"{list_length('entity')} AS entity_count",
+            f"nvl(aggregate(entity, 0L, (total, e) -> total + {details}), 0) AS detail_count",
+        )
+        for kind, details in _DETAILS.items()
+        if kind in store
+    ]
+    return reduce(DataFrame.unionByName, described)
+
+
+def bronze_to_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the recorded envelopes into three typed tables, and tell where each envelope went."""
+    store = Store.scratch(spark, "typed")
+    envelopes = read_table(spark, data_dir, "bronze_envelopes")
+    build_typed_tables(envelopes, read_table(spark, data_dir, "feeds"), store)
+    envelope = ("data_id", "blob_id", "update_ts")
+    typed = describe_documents(store).selectExpr(
+        *envelope,
+        "feed_kind AS target",
+        "header.gtfsRealtimeVersion AS gtfs_version",
+        "header.incrementality",
+        "entity_count",
+        "detail_count",
+    )
+    rejected = store.read(REJECTED_DOCUMENTS).selectExpr(*envelope, "reason AS target")
+    return typed.unionByName(rejected, allowMissingColumns=True)

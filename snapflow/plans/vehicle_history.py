@@ -1,0 +1,175 @@
+"""The type 2 history of vehicle positions, keyed by trip and vehicle, and ways to read it."""
+
+import dataclasses
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapflow.functions.times import DAY, time_slice
+from snapflow.operators.entities import POSITION, VEHICLE_COLUMNS, vehicle_entities
+from snapflow.operators.history import (
+    END,
+    START,
+    HistorySpec,
+    change_feed,
+    change_history,
+    snapshot_history,
+    valid_at,
+)
+from snapflow.operators.ordered import fold_following
+from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies, keep_first
+from snapflow.plans.history_table import HISTORY, HistoryTable
+from snapflow.sources.recordings import read_table
+from snapflow.sources.store import Store, Write, replace, upsert
+
+DUPLICATE_ENTITIES = "duplicate_entities"
+
+_ENTITY_KEY = ("version", "data_id", "trip_id", "vehicle_id")
+# Where a snapshot lists a key several times, the first in this order is kept.
+_PREFERENCE = ("position_update_ts DESC", "entity_id DESC", "entity_index DESC")
+
+
+def kept_vehicles(snapshots: DataFrame) -> DataFrame:
+    """One row per distinct snapshot, trip and vehicle: the one with the newest report."""
+    return resolve_duplicates(vehicle_entities(snapshots))
+
+
+def resolve_duplicates(positions: DataFrame) -> DataFrame:
+    """Of flat positions, the preferred one per snapshot, trip and vehicle."""
+    return keep_first(positions, _ENTITY_KEY, _PREFERENCE)
+
+
+VEHICLES = HistorySpec(VEHICLE_COLUMNS, keys=("trip_id", "vehicle_id"), extract=kept_vehicles)
+
+
+def vehicle_spec(untracked: Sequence[str] = ()) -> HistorySpec:
+    """The vehicle history in which changes of the `untracked` attributes open no new row."""
+    return dataclasses.replace(VEHICLES, untracked=tuple(untracked))
+
+
+def quarantine_duplicates(snapshots: DataFrame) -> Write:
+    """The write that files the entities which `kept_vehicles` drops from distinct snapshots.
+
+    `conflicting` tells an entity that disagrees with the kept one from a harmless copy.
+    """
+    window = (
+        f"(PARTITION BY {', '.join(_ENTITY_KEY)} ORDER BY {', '.join(_PREFERENCE)}"
+        " ROWS UNBOUNDED PRECEDING)"
+    )
+    attributes = f"struct({', '.join(VEHICLES.tracked)})"
+    dropped = (
+        vehicle_entities(snapshots)
+        .selectExpr(
+            *SNAPSHOT_KEY,
+            "entity_index",
+            *VEHICLES.keys,
+            f"first(entity_index) OVER {window} AS kept_index",
+            f"NOT first({attributes}) OVER {window} <=> {attributes} AS conflicting",
+            "'duplicate_key' AS reason",
+        )
+        .where("entity_index != kept_index")
+    )
+    return upsert(DUPLICATE_ENTITIES, dropped, [*SNAPSHOT_KEY, "entity_index"])
+
+
+def flag_late(deliveries: DataFrame, keys: Sequence[str] = ("data_id",)) -> DataFrame:
+    """Add `is_late` to distinct versions: whether a greater version of the feed landed earlier."""
+    overtaken = fold_following(
+        deliveries, keys, ["version"], time_slice("version", DAY), overtaken_at=("min", "landed_at")
+    )
+    return overtaken.selectExpr(
+        "* EXCEPT (overtaken_at)", "(overtaken_at < landed_at) IS TRUE AS is_late"
+    )
+
+
+def answer_lookups(lookups: DataFrame, history: DataFrame) -> DataFrame:
+    """Where the history places each lookup's vehicle at `asked_at`: one row per trip it was on.
+
+    A lookup without an answer gives one row in which `found` is false.
+    """
+    asked = lookups.dropna(subset=["vehicle_id", "asked_at"])
+    values = ("trip_id", "position_update_ts", *POSITION, START, END)
+    answers = valid_at(asked, history, ["data_id", "vehicle_id"], "asked_at")
+    return (
+        lookups.select("lookup_id")
+        .join(answers.selectExpr("lookup_id", *values), "lookup_id", "left")
+        .selectExpr("lookup_id", f"{START} IS NOT NULL AS found", *values)
+    )
+
+
+def _recorded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "vehicle_snapshots")
+
+
+def vehicle_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the complete history of the recorded vehicle snapshots, and read it back."""
+    table = HistoryTable(Store.scratch(spark, "history"), VEHICLES)
+    table.rebuild(_recorded(spark, data_dir))
+    return table.rows()
+
+
+def vehicle_history_tracked(
+    spark: SparkSession,
+    data_dir: str,
+    untracked: Sequence[str] = ("entity_id", "position_update_ts"),
+) -> DataFrame:
+    """A smaller vehicle history in which, by default, only movement opens a new row."""
+    return snapshot_history(_recorded(spark, data_dir), vehicle_spec(untracked))
+
+
+def vehicle_history_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history up to the recorded cursors, catch up, and list the rows this touched."""
+    snapshots = _recorded(spark, data_dir)
+    cursors = read_table(spark, data_dir, "feed_cursors")
+    table = HistoryTable(Store.scratch(spark, "history"), VEHICLES)
+    table.rebuild(
+        snapshots.join(cursors, "data_id").where("version <= latest_version").drop("latest_version")
+    )
+    table.advance(snapshots)
+    action = f"""CASE WHEN (unix_seconds({START}) <= latest_version) IS NOT TRUE THEN 'inserted'
+                      WHEN {END} IS NOT NULL THEN 'closed' END AS action"""
+    written = table.store.last_written(HISTORY).join(cursors, "data_id", "left")
+    return written.selectExpr(*VEHICLES.output, action).where("action IS NOT NULL")
+
+
+def history_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history without its late snapshots, splice them in, and list what that changed."""
+    snapshots = _recorded(spark, data_dir)
+    deliveries = flag_late(snapshots.select(*SNAPSHOT_KEY, "landed_at").distinct())
+    table = HistoryTable(Store.scratch(spark, "history"), VEHICLES)
+    table.rebuild(snapshots, versions=deliveries.where("NOT is_late"))
+    return table.repair(snapshots)
+
+
+def apply_changes_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the vehicle history that the upstream change records tell, and read it back."""
+    store = Store.scratch(spark, "history")
+    changes = read_table(spark, data_dir, "vehicle_changes")
+    store.commit(replace(HISTORY, change_history(changes, VEHICLES)))
+    return store.read(HISTORY)
+
+
+def vehicle_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the inserts, updates and deletes between consecutive snapshots, and read them back."""
+    store = Store.scratch(spark, "changes")
+    history = snapshot_history(_recorded(spark, data_dir), VEHICLES)
+    store.commit(replace("changes", change_feed(history, VEHICLES)))
+    return store.read("changes")
+
+
+def current_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each vehicle of a feed's last snapshot is, and since when that has held."""
+    return snapshot_history(_recorded(spark, data_dir), VEHICLES).where(f"{END} IS NULL").drop(END)
+
+
+def positions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the history places a vehicle at a moment, for every recorded lookup."""
+    history = snapshot_history(_recorded(spark, data_dir), VEHICLES)
+    return answer_lookups(read_table(spark, data_dir, "position_lookups"), history)
+
+
+def duplicate_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the entities that repeat a trip and vehicle in one snapshot, and list them."""
+    store = Store.scratch(spark, "duplicates")
+    store.commit(quarantine_duplicates(drop_copies(_recorded(spark, data_dir))))
+    return store.read(DUPLICATE_ENTITIES).drop("reason")

@@ -1,0 +1,52 @@
+"""Deciding when a stretch of versions is complete.
+
+Snapshots that land more than `MAX_LATENESS_S` after their version are left out. So once a stream,
+which arrives in order of `landed_at`, has reached some moment, no version more than that much older
+can still come. That version is the *horizon*.
+
+Spark's watermark would follow the versions themselves, and one feed with its clock set years ahead
+would make it drop the data of all others. The horizon follows the collector's clock instead.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from snapflow.sources.store import Store
+
+MAX_LATENESS_S = 600
+
+_MICROS = 1_000_000
+_BEFORE_ALL = -(2**62)
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """The snapshots of a batch that count, and the least version that may follow them."""
+
+    snapshots: DataFrame
+    horizon: int
+
+
+def admit(batch: DataFrame, store: Store, streams: Sequence[str] = ("true",)) -> Arrivals:
+    """Leave out a batch's overdue snapshots, and note in the store how far the stream has come.
+
+    Where a batch mixes several streams, `streams` holds an SQL condition for each, and the slowest
+    sets the horizon.
+    """
+    before = store.notes.get("horizons", [_BEFORE_ALL] * len(streams))
+    reached = batch.selectExpr(
+        *(
+            f"greatest(max(unix_seconds(landed_at)) FILTER (WHERE {stream}) - {MAX_LATENESS_S}, {least})"
+            for stream, least in zip(streams, before)
+        )
+    ).first()
+    store.notes["horizons"] = list(reached)
+    in_time = f"unix_micros(landed_at) <= (version + {MAX_LATENESS_S}) * {_MICROS}"
+    return Arrivals(batch.where(f"{in_time} AND version >= {min(before)}"), min(reached))
+
+
+def with_carried(rows: DataFrame, store: Store, table: str) -> DataFrame:
+    """`rows` and those that the last batch left in `table`."""
+    return rows.unionByName(store.read(table)) if table in store else rows
