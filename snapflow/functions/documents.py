@@ -25,12 +25,13 @@ def is_object(text: str) -> str:
     return f"({parse_object(text, 'struct<header:boolean>')} IS NOT NULL)"
 
 
-def parse_document(text: str, kind: str) -> str:
-    """`text` read under the declared schema of a feed kind; null unless it is one JSON object.
+def parse_document(text: str, *kinds: str) -> str:
+    """`text` read under the declared schema of feed kinds; null unless it is one JSON object.
 
     A declared number that is not a JSON number, such as "n/a", "51.0" or true, becomes null.
+    Without a kind, only the header and the entity ids are read.
     """
-    layout = document_layout(kind)
+    layout = document_layout(*kinds)
     loose = parse_object(text, spark_schema(layout, numbers_as=VariantType()).simpleString())
     return _bind("loose", loose, _strict_message("loose", layout))
 

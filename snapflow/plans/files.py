@@ -12,6 +12,8 @@ from snapflow.session import cached, materialize
 from snapflow.sources.landing import Landing, LandingArchive, LandingFolder, catalogue
 from snapflow.sources.recordings import read_table
 
+_OTHER_KIND = "other_kind"
+
 
 def after_cursors(rows: DataFrame, cursors: DataFrame) -> DataFrame:
     """The rows whose `version` is beyond their feed's `latest_version`.
@@ -44,9 +46,9 @@ def backlog(files: DataFrame, cursors: DataFrame) -> DataFrame:
 def load_next_snapshots(landing: Landing, cursors: DataFrame, feeds: DataFrame) -> DataFrame:
     """For every registered feed at once, the least pending version and its document.
 
-    The document is in the column named after the feed's kind, under that kind's declared schema.
-    `status` is 'loaded', 'unreadable' (a damaged file, or only a sibling such as `17.json.tmp`) or
-    'none'. One file per feed is loaded.
+    The document is in the column named after the feed's kind, under that kind's declared schema,
+    or in `other_kind`. `status` is 'loaded', 'unreadable' (a damaged file, or only a sibling such
+    as `17.json.tmp`) or 'none'. One file per feed is loaded.
     """
     pending = after_cursors(catalogue(landing.files()), cursors).join(feeds, "data_id", "left_semi")
     is_proper = "file_name = version || '.json'"
@@ -58,14 +60,15 @@ def load_next_snapshots(landing: Landing, cursors: DataFrame, feeds: DataFrame)
         kind: parse_document(f"if(feed_kind = '{kind}', file_text, NULL)", kind)
         for kind in FEED_KINDS
     }
+    documents[_OTHER_KIND] = parse_document(f"if(feed_kind IN {FEED_KINDS}, NULL, file_text)")
+    is_loaded = " OR ".join(f"{column} IS NOT NULL" for column in documents)
     return evaluate_once(feeds.join(texts, "data_id", "left"), **documents).selectExpr(
         "data_id",
         "next_version",
         f"""CASE WHEN next_version IS NULL THEN 'none'
-                 WHEN {is_object("file_text")} THEN 'loaded'
+                 WHEN {is_loaded} THEN 'loaded'
                  ELSE 'unreadable' END AS status""",
-        "file_text",
-        *FEED_KINDS,
+        *documents,
     )
 
 
@@ -110,8 +113,9 @@ def next_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "feed_cursors"),
         read_table(spark, data_dir, "feeds"),
     )
-    timestamps = ", ".join(f"{kind}.header.timestamp" for kind in FEED_KINDS)
-    entities = " + ".join(list_length(f"{kind}.entity") for kind in FEED_KINDS)
+    documents = (*FEED_KINDS, _OTHER_KIND)
+    timestamps = ", ".join(f"{document}.header.timestamp" for document in documents)
+    entities = " + ".join(list_length(f"{document}.entity") for document in documents)
     return loaded.selectExpr(
         "data_id",
         "next_version",

@@ -26,7 +26,8 @@ def run_into_store(
     """Apply each batch to the store at `target`, and return when the stream ends.
 
     `apply_batch` makes one commit, which also records the batch's number. After a crash between
-    that commit and Spark's own, Spark delivers the batch again, and it is not applied twice.
+    that commit and Spark's own, Spark delivers the batch again, and it is not applied twice. A
+    stream that ends without any input leaves empty tables.
     """
     spark = stream.sparkSession
 
@@ -46,3 +47,5 @@ def run_into_store(
         query.awaitTermination()
     finally:
         query.stop()
+    if not (store := Store(spark, target)).tables:
+        apply_batch(spark.createDataFrame([], stream.schema), store)
