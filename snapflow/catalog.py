@@ -16,7 +16,7 @@ def recorded_jobs() -> dict[str, RecordedJob]:
     """Every public function of `(spark, data_dir)` in `plans` and `streaming`, by name."""
     jobs = {}
     for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 parameters = inspect.signature(function).parameters.values()

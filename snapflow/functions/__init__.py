@@ -1,5 +1 @@
-"""Row-level building blocks.
-
-The helpers take and return Spark SQL expressions, so that they nest freely and fit `selectExpr`,
-`where`, `F.expr` and `spark.sql` alike.
-"""
+"""Row-level building blocks: functions that take and return columns."""

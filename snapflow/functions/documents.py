@@ -1,87 +1,113 @@
-"""Strict reading of JSON documents."""
+"""Strict reading of JSON documents.
 
-from pyspark.sql.types import VariantType
+Spark's JSON readers stop at the end of the first value and ignore what follows it. A text is
+therefore read inside a wrapper, and it is complete only if the wrapper's end marker comes out too.
+"""
 
-from snapflow.schemas import NUMBER_TYPES, Field, Message, document_layout, spark_schema
+from collections.abc import Callable
 
-# Spark's JSON readers stop at the end of the first value and ignore what follows it. A text is
-# therefore parsed inside a list, where this marker must come out as the second element.
-_END_MARKER = "snapflow: end of document"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from snapflow.schemas import document_schema
 
-def parse_object(text: str, struct_type: str) -> str:
-    """`text` read as `struct_type`; null unless it is exactly one complete JSON object.
+SAMPLE_LENGTH = 500
 
-    Undeclared fields are dropped, and a field of the wrong shape is null without spoiling others.
+_END = "snapflow_end_of_document"
+_FLAW = "snapflow_flaw"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FLAW,
+}
+
+
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """`text` read under `schema`; null unless it is exactly one complete JSON object.
+
+    Undeclared fields are dropped. A field of the wrong shape, or a declared number that is not a
+    JSON number, is null and spoils nothing else. Most texts fit the schema and take one pass. Only
+    the others go through VARIANT, which can tell a misfit from a syntax error.
     """
-    wrapped = f"""try_parse_json(concat('[', {text}, ',"{_END_MARKER}"]'))"""
-    complete = f"try_variant_get(parsed, '$[1]', 'string') = '{_END_MARKER}'"
-    value = f"try_variant_get(parsed, '$[0]', '{struct_type}')"
-    return _bind("parsed", wrapped, f"if({complete}, {value}, NULL)")
+    shaped = F.try_variant_get(_whole_object(text), "$", _any_numbers(schema).simpleString())
+    return F.coalesce(_if_flawless(text, schema), F.from_json(F.to_json(shaped), schema, _STRICT))
 
 
-def is_object(text: str) -> str:
-    """Whether `text` is exactly one complete JSON object."""
-    return f"({parse_object(text, 'struct<header:boolean>')} IS NOT NULL)"
+def parse_document(text: Column, *kinds: str) -> Column:
+    """`text` under the declared schema of feed kinds. Without any, only header and entity ids."""
+    return parse_object(text, document_schema(*kinds))
 
 
-def parse_document(text: str, *kinds: str) -> str:
-    """`text` read under the declared schema of feed kinds; null unless it is one JSON object.
+def parse_header(text: Column) -> Column:
+    """A document with nothing but its `header`. The rest is only checked for being JSON."""
+    return parse_object(text, T.StructType([document_schema()["header"]]))
 
-    A declared number that is not a JSON number, such as "n/a", "51.0" or true, becomes null.
-    Without a kind, only the header and the entity ids are read.
-    """
-    layout = document_layout(*kinds)
-    loose = parse_object(text, spark_schema(layout, numbers_as=VariantType()).simpleString())
-    return _bind("loose", loose, _strict_message("loose", layout))
 
+def is_object(text: Column) -> Column:
+    """Whether `text` is exactly one complete JSON object."""
+    return parse_header(text).isNotNull()
 
-def to_payload(text: str) -> str:
+
+def to_payload(text: Column) -> Column:
     """`text` as a VARIANT: an object if it is one, else a string, so that nothing is lost."""
-    return f"if({is_object(text)}, try_parse_json({text}), cast({text} AS VARIANT))"
+    return F.coalesce(_whole_object(text), text.cast("variant"))
 
 
-def list_length(array: str) -> str:
+def list_length(array: Column | str) -> Column:
     """The length of a list as BIGINT. Documents omit empty lists, so a missing one has length 0."""
-    return f"cast(coalesce(array_size({array}), 0) AS BIGINT)"
+    return F.coalesce(F.array_size(array), F.lit(0)).cast("bigint")
 
 
-def payload_entity_count(payload: str) -> str:
-    """The length of the entity list in a VARIANT payload; 0 without one."""
-    return list_length(f"try_variant_get({payload}, '$.entity', 'array<boolean>')")
+def sum_over(array: Column, measure: Callable[[Column], Column]) -> Column:
+    """The sum of a whole-numbered measure over a list, in which anything missing counts as 0."""
+    zero = F.lit(0).cast("bigint")
+    total = F.aggregate(array, zero, lambda so_far, item: so_far + F.coalesce(measure(item), zero))
+    return F.coalesce(total, zero)
 
 
-def text_entity_count(text: str) -> str:
-    """The length of the entity list in a JSON text; 0 without a readable one."""
-    return list_length(parse_object(text, "struct<entity:array<boolean>>") + ".entity")
+def payload_entity_count(payload: Column | str) -> Column:
+    """The length of the entity list in a VARIANT payload; 0 without one."""
+    # Entities become null booleans, so none of them is copied.
+    return list_length(F.try_variant_get(payload, "$.entity", "array<boolean>"))
 
 
-def _bind(name: str, value: str, body: str) -> str:
-    """`body`, in which `name` stands for `value`, evaluated only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def diagnostic_sample(content: Column | str) -> Column:
+    """The start of rejected text or bytes, as kept in quarantine tables."""
+    return F.substring(content, 1, SAMPLE_LENGTH)
 
 
-def _holds_number(field: Field) -> bool:
-    if isinstance(field.type, tuple):
-        return any(_holds_number(child) for child in field.type)
-    return field.type in NUMBER_TYPES
+def _if_flawless(text: Column, schema: T.StructType) -> Column:
+    wrapper = (
+        T.StructType()
+        .add("values", T.ArrayType(schema))
+        .add(_END, T.BooleanType())
+        .add(_FLAW, T.StringType())
+    )
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f',null],"{_END}":true}}'))
+    flawless = F.filter(
+        F.array(F.from_json(wrapped, wrapper, _STRICT)),
+        lambda read: read[_END] & F.isnull(read[_FLAW]) & (F.array_size(read["values"]) == 2),
+    )
+    return F.get(F.get(flawless, 0)["values"], 0)
 
 
-def _strict_message(value: str, layout: Message) -> str:
-    """Rebuild a struct whose numbers are still VARIANT, keeping only real JSON numbers."""
-    members = ", ".join(
-        f"'{field.name}', {_strict_field(f'{value}.{field.name}', field)}" for field in layout
+def _whole_object(text: Column) -> Column:
+    opened = F.when(text.rlike(r"\A\s*\{"), text)
+    complete = F.filter(
+        F.array(F.try_parse_json(F.concat(F.lit("["), opened, F.lit(f',"{_END}"]')))),
+        lambda read: F.try_variant_get(read, "$[1]", "string") == _END,
     )
-    return f"if({value} IS NULL, NULL, named_struct({members}))"
-
-
-def _strict_field(value: str, field: Field) -> str:
-    if not _holds_number(field):
-        return value
-    if field.repeated:
-        item = f"{field.name}_item"
-        return f"transform({value}, {item} -> {_strict_message(item, field.type)})"
-    if isinstance(field.type, tuple):
-        return _strict_message(value, field.type)
-    number = f"try_cast({value} AS {NUMBER_TYPES[field.type].simpleString()})"
-    return f"if(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, {number})"
+    return F.try_variant_get(F.get(complete, 0), "$[0]", "variant")
+
+
+def _any_numbers(data_type: T.DataType) -> T.DataType:
+    """`data_type` with VARIANT for numbers, so that a cast cannot make one out of "2" or true."""
+    match data_type:
+        case T.StructType():
+            return T.StructType([T.StructField(f.name, _any_numbers(f.dataType)) for f in data_type])
+        case T.ArrayType():
+            return T.ArrayType(_any_numbers(data_type.elementType))
+        case T.NumericType():
+            return T.VariantType()
+    return data_type

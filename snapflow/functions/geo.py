@@ -1,27 +1,35 @@
-"""Positions and distances on a spherical earth."""
+"""Positions and distances on a spherical earth. A position is a pair of column names."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
 
+Position = tuple[str, str]
+
 
-def is_plausible(latitude: str = "vehicle_latitude", longitude: str = "vehicle_longitude") -> str:
+def is_plausible(position: Position) -> Column:
     """Whether a position is on the globe and not the 0/0 of a tracker without a signal."""
-    return (
-        f"(abs({latitude}) <= 90 AND abs({longitude}) <= 180"
-        f" AND NOT ({latitude} = 0 AND {longitude} = 0))"
-    )
+    latitude, longitude = map(F.abs, position)
+    return (latitude <= 90) & (longitude <= 180) & (latitude + longitude > 0)
 
 
-def distance_m(from_latitude: str, from_longitude: str, latitude: str, longitude: str) -> str:
+def distance_m(origin: Position, position: Position) -> Column:
     """Great-circle metres by the haversine formula, which gives exactly 0 for equal positions."""
-    haversine = (
-        f"pow(sin(radians({latitude} - {from_latitude}) / 2), 2)"
-        f" + cos(radians({from_latitude})) * cos(radians({latitude}))"
-        f" * pow(sin(radians({longitude} - {from_longitude}) / 2), 2)"
-    )
-    known = f"({from_latitude} + {from_longitude} + {latitude} + {longitude}) IS NOT NULL"
-    return f"if({known}, {2 * EARTH_RADIUS_M} * asin(sqrt(least({haversine}, 1))), NULL)"
-
-
-def grid_cell(degrees: str, cells_per_degree: int) -> str:
-    """The row or column of a coordinate in a regular grid."""
-    return f"cast(floor({degrees} * {cells_per_degree}) AS INT)"
+    from_north, from_east, north, east = map(F.radians, (*origin, *position))
+    across = F.cos(from_north) * F.cos(north) * _haversine(east - from_east)
+    haversine = _haversine(north - from_north) + across
+    # Rounding can push antipodes past 1. Unlike `least`, `when` keeps an unknown distance null.
+    return F.asin(F.sqrt(F.when(haversine > 1, 1).otherwise(haversine))) * (2 * EARTH_RADIUS_M)
+
+
+def grid_cell(position: Position, cells_per_degree: int) -> list[Column]:
+    """The row `cell_y` and the column `cell_x` of a position in a regular grid."""
+    return [
+        F.floor(F.col(degrees) * cells_per_degree).cast("int").alias(name)
+        for degrees, name in zip(position, ("cell_y", "cell_x"))
+    ]
+
+
+def _haversine(angle: Column) -> Column:
+    return F.pow(F.sin(angle / 2), 2)

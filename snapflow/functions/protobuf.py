@@ -1,114 +1,181 @@
-"""Protocol Buffers bytes as JSON-shaped values, for the declared fields of a layout.
+"""Protocol Buffers bytes as structs, for the declared fields of a layout.
 
-Spark's own `from_protobuf` needs a package that is not part of a plain PySpark installation.
+Spark's own `from_protobuf` needs a package that is not part of a plain PySpark installation. Here
+the messages of an Arrow batch are read side by side, the first field of all of them, then the
+second and so on, so that the work is done by numpy and not by a Python loop per value.
 """
 
-import json
-import math
-import struct
-from collections.abc import Callable
+from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from snapflow.schemas import Field, Message
+from snapflow.schemas import NUMBER_TYPES, Field, Message, spark_schema
 
 _VARINT, _FIXED_64, _DELIMITED, _GROUP_START, _GROUP_END, _FIXED_32 = range(6)
-_FIXED_SIZES = {_FIXED_64: 8, _FIXED_32: 4}
+_WIRE_TYPES = {"uint64": _VARINT, "uint32": _VARINT, "enum": _VARINT, "float": _FIXED_32}
+# Reading takes several times the memory of the bytes, so only this many are read at a time.
+_MESSAGES_AT_A_TIME = 2_048
 
 
-def json_float(value: float) -> float | str:
-    """A 32-bit float as JSON carries it: its shortest decimal form, or a name such as "NaN"."""
-    return float(str(np.float32(value))) if math.isfinite(value) else json.dumps(value)
+def decode_message(data: Column, layout: Message) -> Column:
+    """`data` as a struct; null if it is null or malformed at any declared level.
 
-
-def message_decoder(
-    layout: Message, convert_float: Callable = float
-) -> Callable[[bytes | None], dict | None]:
-    """A function from bytes to a document, or to None if they are null or malformed.
-
-    As in the standard JSON mapping, 64-bit integers become strings, enums become names and unset
-    fields are left out. Undeclared fields and enum values are skipped.
+    As in the standard JSON mapping, 64-bit integers become strings and enums become names. Unset
+    fields and empty lists are null. Undeclared fields and enum values are skipped.
     """
 
-    def reader(field: Field) -> tuple[int, Callable | dict]:
-        """The wire type of a field, and its converter or the readers of its own fields."""
+    @F.arrow_udf(spark_schema(layout, NUMBER_TYPES | {"float": FloatType()}))
+    def decode(messages: pa.Array) -> pa.Array:
+        starts = range(0, max(len(messages), 1), _MESSAGES_AT_A_TIME)
+        parts = [decode_array(messages.slice(at, _MESSAGES_AT_A_TIME), layout) for at in starts]
+        return pa.concat_arrays(parts)
+
+    return decode(data)
+
+
+def decode_array(messages: pa.Array, layout: Message) -> pa.StructArray:
+    """What `decode_message` does, for an Arrow array of bytes."""
+    contents = messages.fill_null(b"").to_pylist()
+    bounds = np.cumsum([0, *map(len, contents)])
+    reader = _Reader(b"".join(contents))
+    rows = np.arange(len(messages))
+    members = reader.members(layout, _Spans(rows, bounds[:-1], bounds[1:]), len(rows))
+    unusable = messages.is_null().to_numpy(zero_copy_only=False, writable=True)
+    unusable[np.searchsorted(bounds, reader.faults, side="right") - 1] = True
+    return _struct(layout, members, unusable)
+
+
+class _Spans(NamedTuple):
+    """Ranges of bytes in ascending order, each with the row of the result that it belongs to."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+class _Reader:
+    """Reads fields from the joined bytes of many messages, and notes where they are malformed."""
+
+    def __init__(self, data: bytes) -> None:
+        self.data = np.frombuffer(data + b"\0", np.uint8)
+        self.faults: list[int] = []
+
+    def members(self, layout: Message, messages: _Spans, length: int) -> list[pa.Array]:
+        """An array of `length` rows per declared field. Messages of one row are merged."""
+        rows, tags, numbers, starts, ends = self._fields(messages)
+        arrays = []
+        for field in layout:
+            found = np.flatnonzero(tags == field.number * 8 + _WIRE_TYPES.get(field.type, _DELIMITED))
+            spans = _Spans(rows[found], starts[found], ends[found])
+            if isinstance(field.type, tuple):
+                arrays.append(self._nested(field, spans, length))
+            else:
+                arrays.append(self._scalars(field, spans, numbers[found], length))
+        return arrays
+
+    def _nested(self, field: Field, spans: _Spans, length: int) -> pa.Array:
+        counts = np.bincount(spans.rows, minlength=length)
+        if not field.repeated:
+            return _struct(field.type, self.members(field.type, spans, length), counts == 0)
+        elements = spans._replace(rows=np.arange(len(spans.rows)))
+        values = _struct(field.type, self.members(field.type, elements, len(spans.rows)))
+        offsets = np.append(0, counts.cumsum())
+        return pa.ListArray.from_arrays(offsets, values, mask=pa.array(counts == 0))
+
+    def _scalars(self, field: Field, spans: _Spans, numbers: np.ndarray, length: int) -> pa.Array:
+        """Each row's last value of a field."""
+        rows, narrow = spans.rows, numbers % 2**32
         match field.type:
             case "string":
-                return _DELIMITED, bytes.decode
+                values = self._texts(spans)
+            case "float":
+                values = pa.array(self.data[spans.starts[:, None] + np.arange(4)].view("<f4")[:, 0])
             case "uint64":
-                return _VARINT, str
+                values = pa.array(numbers.view(np.uint64)).cast(pa.string())
             case "uint32":
-                return _VARINT, lambda value: value % 2**32
+                values = pa.array(narrow)
             case "enum":
-                return _VARINT, dict(enumerate(field.symbols)).get
-            case "float":
-                return _FIXED_32, lambda value: convert_float(*struct.unpack("<f", value))
-        return _DELIMITED, by_tag(field.type)
-
-    def by_tag(message: Message) -> dict[int, tuple]:
-        described = ((field, *reader(field)) for field in message)
-        return {f.number << 3 | wire: (f.name, f.repeated, read) for f, wire, read in described}
-
-    readers = by_tag(layout)
-
-    def decode(data: bytes | None) -> dict | None:
-        if data is None:
-            return None
-        document = {}
+                declared = narrow < len(field.symbols)
+                rows, values = rows[declared], pa.array(field.symbols).take(narrow[declared])
+        last = np.full(length, -1)
+        np.maximum.at(last, rows, np.arange(len(rows)))
+        return values.take(pa.array(last, mask=last < 0))
+
+    def _texts(self, spans: _Spans) -> pa.Array:
+        """Cut the bytes at every start and end, and take every other piece."""
+        cuts = np.append(0, np.column_stack([spans.starts, spans.ends]))
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(self.data)]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)[1::2]
         try:
-            _read_fields(data, 0, readers, document)
-        except (ValueError, IndexError, RecursionError):
-            return None
-        return document
-
-    return decode
-
-
-def _read_varint(data: bytes, at: int) -> tuple[int, int]:
-    value = data[at]
-    if value < 0x80:
-        return value, at + 1
-    value &= 0x7F
-    for length in range(1, 10):
-        byte = data[at + length]
-        value |= (byte & 0x7F) << 7 * length
-        if byte < 0x80:
-            return value % 2**64, at + length + 1
-    raise ValueError("varint of more than ten bytes")
-
-
-def _read_fields(data: bytes, at: int, readers: dict, into: dict, group: int = 0) -> int:
-    """Read to the end of `data`, or of the group with that number, and return the position."""
-    end = len(data)
-    while at < end:
-        tag, at = _read_varint(data, at)
-        wire_type = tag & 7
-        if not 8 <= tag < 2**32:
-            raise ValueError("invalid field number")
-        if wire_type == _VARINT:
-            value, at = _read_varint(data, at)
-        elif wire_type == _DELIMITED:
-            size, start = _read_varint(data, at)
-            value = data[start : (at := start + size)]
-        elif wire_type in _FIXED_SIZES:
-            value = data[at : (at := at + _FIXED_SIZES[wire_type])]
-        elif wire_type == _GROUP_START:
-            at = _read_fields(data, at, {}, {}, tag >> 3)
-        elif wire_type == _GROUP_END and tag >> 3 == group:
-            return at
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            mended = pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
+            is_changed = np.asarray(mended.cast(pa.large_binary())) != np.asarray(texts)
+            self.faults.extend(spans.starts[is_changed])
+            return mended
+
+    def _fields(self, messages: _Spans) -> np.ndarray:
+        """Row, tag, number, start and end of all fields of the messages, in the order of bytes."""
+        found = [np.empty((5, 0), np.int64)]
+        open_groups = defaultdict(list)
+        reading = np.flatnonzero(messages.starts < messages.ends)
+        at = messages.starts[reading]
+        while len(reading):
+            tags, numbers, starts, ends = self._next_fields(at)
+            nested = _follow_groups(open_groups, reading, tags)
+            # A group that is still open needs at least one more byte to end.
+            is_valid = ends + nested <= messages.ends[reading]
+            self.faults.extend(at[~is_valid])
+            fields = np.stack([messages.rows[reading], tags, numbers, starts, ends])
+            found.append(fields[:, is_valid & ~nested])
+            goes_on = is_valid & (ends < messages.ends[reading])
+            reading, at = reading[goes_on], ends[goes_on]
+        fields = np.concatenate(found, axis=1)
+        return fields[:, np.argsort(fields[3], kind="stable")]
+
+    def _next_fields(self, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Tag, number, start and end of the fields at `at`. A malformed one ends past the data."""
+        tags, after_tag = self._varints(at)
+        numbers, after_number = self._varints(after_tag)
+        wire, too_long = tags & 7, len(self.data)
+        starts = np.where((wire == _VARINT) | (wire == _DELIMITED), after_number, after_tag)
+        stated_size = np.minimum(numbers.view(np.uint64), too_long).view(np.int64)
+        fixed_size = np.array([0, 8, 0, 0, 0, 4, too_long, too_long])[wire]
+        sizes = np.where(wire == _DELIMITED, stated_size, fixed_size)
+        return tags, numbers, starts, np.where((tags >= 8) & (tags < 2**32), starts + sizes, too_long)
+
+    def _varints(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers at `at` and the positions after them, which are past the data if endless."""
+        first = self.data.take(at, mode="clip").astype(np.int64)
+        numbers, after, unfinished = first & 0x7F, at + 1, np.flatnonzero(first >= 0x80)
+        for shift in range(7, 64, 7):
+            if not len(unfinished):
+                break
+            byte = self.data.take(after[unfinished], mode="clip").astype(np.int64)
+            numbers[unfinished] |= (byte & 0x7F) << shift
+            after[unfinished] += 1
+            unfinished = unfinished[byte >= 0x80]
+        after[unfinished] = len(self.data)
+        return numbers, after
+
+
+def _follow_groups(open_groups: dict, reading: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """Whether each message is inside a group, an old form of nesting that no layout declares."""
+    for at in np.flatnonzero((tags & 7 == _GROUP_START) | (tags & 7 == _GROUP_END)):
+        opened = open_groups[reading[at]]
+        if opened[-1:] == [tags[at] - 1]:
+            opened.pop()
         else:
-            raise ValueError("invalid wire type")
-        if at > end:
-            raise ValueError("field runs past the end of its message")
-        if tag in readers:
-            name, repeated, read = readers[tag]
-            if repeated:
-                into.setdefault(name, []).append(element := {})
-                _read_fields(value, 0, read, element)
-            elif isinstance(read, dict):
-                _read_fields(value, 0, read, into.setdefault(name, {}))
-            elif (value := read(value)) is not None:
-                into[name] = value
-    if group:
-        raise ValueError("group without an end")
-    return at
+            # Nothing can match an end without a start, so its message stays open and is refused.
+            opened.append(tags[at])
+    return np.isin(reading, [message for message, opened in open_groups.items() if opened])
+
+
+def _struct(layout: Message, members: list[pa.Array], nulls: np.ndarray | None = None) -> pa.Array:
+    mask = None if nulls is None else pa.array(nulls)
+    return pa.StructArray.from_arrays(members, [field.name for field in layout], mask=mask)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from snapflow.functions.geo import EARTH_RADIUS_M
 
 
-def proximity_groups(latitudes: str, longitudes: str, within_m: float) -> Column:
+def proximity_groups(latitudes: Column, longitudes: Column, within_m: float) -> Column:
     """For two lists of coordinates, the index of the first position in each position's group.
 
     Positions at most `within_m` metres apart are linked, and links chain.
@@ -24,9 +24,10 @@ def proximity_groups(latitudes: str, longitudes: str, within_m: float) -> Column
         )
         links = _spanning_links(rows, points, 2 * np.sin(within_m / EARTH_RADIUS_M / 2))
         offsets = latitude.offsets.to_numpy() - latitude.offsets[0].as_py()
-        return pa.ListArray.from_arrays(offsets, component_labels(len(rows), *links) - offsets[rows])
+        labels = component_labels(len(rows), *links)
+        return pa.ListArray.from_arrays(offsets, labels - offsets[rows])
 
-    return groups(F.expr(latitudes), F.expr(longitudes))
+    return groups(latitudes, longitudes)
 
 
 def component_labels(node_count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:

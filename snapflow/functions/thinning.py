@@ -13,7 +13,7 @@ _BLOCK = 128
 _SAME_PLACE = 1e-10
 
 
-def kept_positions(latitudes: str, longitudes: str, tolerance_m: float) -> Column:
+def kept_positions(latitudes: Column, longitudes: Column, tolerance_m: float) -> Column:
     """For a track as two lists of coordinates, the indexes of the positions to keep.
 
     The first and last stay, and every dropped position is within `tolerance_m` of the great-circle
@@ -28,7 +28,7 @@ def kept_positions(latitudes: str, longitudes: str, tolerance_m: float) -> Colum
         angle = tolerance_m / EARTH_RADIUS_M
         return pa.array([_thin(north[at], east[at], angle) for at in tracks], pa.list_(pa.int32()))
 
-    return kept(F.expr(latitudes), F.expr(longitudes))
+    return kept(latitudes, longitudes)
 
 
 def _thin(north: np.ndarray, east: np.ndarray, tolerance: float) -> list[int]:

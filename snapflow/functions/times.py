@@ -3,50 +3,56 @@
 Order by epochs or instants only: when clocks go back, two instants show the same wall clock.
 """
 
-from snapflow.functions.text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 LOCAL_ZONE = "America/Edmonton"
 HOUR = 3_600
 DAY = 86_400
+MICROS = 1_000_000
 
 
-def epoch_seconds(text: str) -> str:
+def epoch_seconds(text: Column) -> Column:
     """The number in a text of 1 to 10 ASCII digits; null for any other text."""
-    return rf"if({text} RLIKE r'\A[0-9]{{1,10}}\z', try_cast({text} AS BIGINT), NULL)"
+    return F.when(text.rlike(r"\A[0-9]{1,10}\z"), text.try_cast("bigint"))
 
 
-def epoch_instant(text: str) -> str:
+def epoch_instant(text: Column) -> Column:
     """The instant that a text of epoch seconds names; null for any other text."""
-    return f"timestamp_seconds({epoch_seconds(text)})"
+    return F.timestamp_seconds(epoch_seconds(text))
 
 
-def wall_clock(seconds: str, zone: str = LOCAL_ZONE) -> str:
-    """What the clocks of `zone` show at an epoch, as TIMESTAMP_NTZ."""
-    utc_clock = f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ'1970-01-01 00:00:00')"
-    return f"convert_timezone('UTC', {literal(zone)}, {utc_clock})"
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """The time from one instant to another, in seconds with fractions."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS
 
 
-def local_day(seconds: str, zone: str = LOCAL_ZONE) -> str:
-    """The date in `zone` at an epoch."""
-    return f"cast({wall_clock(seconds, zone)} AS DATE)"
+def time_slice(seconds: Column, width: int) -> Column:
+    """The number of the `width`-second slice, counted from 1970, that holds an epoch."""
+    return F.floor(seconds / width)
 
 
-def local_hour(seconds: str, zone: str = LOCAL_ZONE) -> str:
-    """The hour of the day, 0 to 23, in `zone` at an epoch."""
-    return f"hour({wall_clock(seconds, zone)})"
+def utc_day(seconds: Column) -> Column:
+    """The UTC date at an epoch."""
+    return F.date_from_unix_date(time_slice(seconds, DAY).cast("int"))
 
 
-def utc_offset(seconds: str, zone: str = LOCAL_ZONE) -> str:
-    """The seconds by which the clocks of `zone` are ahead of UTC at an epoch."""
-    clock = wall_clock(seconds, zone)
-    return f"(timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {clock}) - ({seconds}))"
+def local_seconds(seconds: Column, zone: str = LOCAL_ZONE) -> Column:
+    """An epoch plus the offset from UTC that is then in force in `zone`."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
 
 
-def time_slice(seconds: str, width: int) -> str:
-    """The number of the `width`-second slice, counted from 1970, that holds an epoch."""
-    return f"floor(({seconds}) / {width})"
+def wall_clock(seconds: Column, zone: str = LOCAL_ZONE) -> Column:
+    """What the clocks of `zone` show at an epoch, as TIMESTAMP_NTZ."""
+    origin = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return F.timestamp_add("SECOND", local_seconds(seconds, zone), origin)
 
 
-def utc_day(seconds: str) -> str:
-    """The UTC date at an epoch."""
-    return f"date_from_unix_date(cast({time_slice(seconds, DAY)} AS INT))"
+def local_day(seconds: Column, zone: str = LOCAL_ZONE) -> Column:
+    """The date in `zone` at an epoch."""
+    return utc_day(local_seconds(seconds, zone))
+
+
+def local_hour(seconds: Column, zone: str = LOCAL_ZONE) -> Column:
+    """The hour of the day, 0 to 23, in `zone` at an epoch."""
+    return F.hour(wall_clock(seconds, zone))

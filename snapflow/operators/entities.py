@@ -7,6 +7,7 @@ that a job needs keeps the others out of the Parquet scan and out of every shuff
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snapflow.functions.times import LOCAL_ZONE, epoch_instant, epoch_seconds, local_day
 
@@ -42,7 +43,7 @@ VEHICLE_COLUMNS = ("entity_id", "trip_id", "vehicle_id", "position_update_ts", *
 
 def with_service_day(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Add `service_day`, the version's date in `zone`. Cheapest before entities are unnested."""
-    return snapshots.selectExpr("*", f"{local_day('version', zone)} AS service_day")
+    return snapshots.withColumn("service_day", local_day(F.col("version"), zone))
 
 
 def vehicle_entities(snapshots: DataFrame, *fields: str) -> DataFrame:
@@ -66,28 +67,37 @@ def alert_entities(snapshots: DataFrame, *fields: str) -> DataFrame:
 
 def stop_updates(snapshots: DataFrame, *trip_fields: str, keep_stopless: bool = False) -> DataFrame:
     """One row per listed trip and stop, with `arrival` and `departure` in epoch seconds."""
-    trips = trip_entities(snapshots, *trip_fields, "stops")
-    carried = [column for column in trips.columns if column != "stops"]
-    generator = "posexplode_outer" if keep_stopless else "posexplode"
-    return trips.selectExpr(*carried, f"{generator}(stops) AS (stop_index, stop)").selectExpr(
-        *carried,
-        "stop_index",
-        "stop.stopId AS stop_id",
-        "stop.stopSequence AS stop_sequence",
-        "stop.scheduleRelationship AS stop_relationship",
-        f"{epoch_seconds('stop.arrival.time')} AS arrival",
-        f"{epoch_seconds('stop.departure.time')} AS departure",
+    unnest = F.posexplode_outer if keep_stopless else F.posexplode
+    return (
+        trip_entities(snapshots, *trip_fields, "stops")
+        .select("*", unnest("stops").alias("stop_index", "stop"))
+        .withColumns(
+            {
+                "stop_id": F.col("stop.stopId"),
+                "stop_sequence": F.col("stop.stopSequence"),
+                "stop_relationship": F.col("stop.scheduleRelationship"),
+                "arrival": epoch_seconds(F.col("stop.arrival.time")),
+                "departure": epoch_seconds(F.col("stop.departure.time")),
+            }
+        )
+        .drop("stops", "stop")
     )
 
 
+def with_stop_instants(stops: DataFrame) -> DataFrame:
+    """Turn the `arrival` and `departure` of `stop_updates` into `arrival_ts` and `departure_ts`."""
+    times = ("arrival", "departure")
+    return stops.withColumns({f"{name}_ts": F.timestamp_seconds(name) for name in times}).drop(*times)
+
+
 def _unnest(snapshots: DataFrame, paths: Mapping[str, str], fields: Sequence[str]) -> DataFrame:
     """Zip the lists of single fields: exploding `entity` itself would read all of its fields."""
-    carried = [column for column in snapshots.columns if column not in ("header", "entity")]
-    values = [f"{_CONVERSIONS.get(field, str)(f'listed.{field}')} AS {field}" for field in fields]
+    converted = {name: _CONVERSIONS[name](F.col(name)) for name in fields if name in _CONVERSIONS}
     return (
-        snapshots.selectExpr(*carried, *(f"entity.{paths[field]} AS {field}" for field in fields))
-        .selectExpr(
-            *carried, f"posexplode(arrays_zip({', '.join(fields)})) AS (entity_index, listed)"
-        )
-        .selectExpr(*carried, "entity_index", *values)
+        snapshots.withColumns({name: F.col(f"entity.{paths[name]}") for name in fields})
+        .select("*", F.posexplode(F.arrays_zip(*fields)).alias("entity_index", "listed"))
+        .drop("header", "entity", *fields)
+        .select("*", "listed.*")
+        .drop("listed")
+        .withColumns(converted)
     )

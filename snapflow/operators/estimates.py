@@ -1,46 +1,59 @@
 """A robust estimate by group that falls back on wider groups where data is thin."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapflow.operators.rows import aggregate, join_null_safe
+from snapflow.operators.rows import join_null_safe
 from snapflow.session import materialize
 
-# Targets are counted in steps of one percent, so even wild values give a few thousand steps at most.
+# Targets are counted in steps of one percent, so even wild values give only a few thousand steps.
 _STEPS_PER_LOG_UNIT = 100
+_LEAST_TARGET = 1e-3
 
 
+@dataclass(frozen=True)
 class ShrunkenMedians:
     """Medians of a positive target in nested groups, each pulled toward the group around it.
 
-    The groups are the prefixes of `levels`, from all rows down to all levels. A group of `n` rows
-    gets the weight `n / (n + prior)`, so a large group speaks for itself and an unseen one takes
-    its parent's estimate. Medians suit an absolute error and ignore wild values. Fitting is one
-    pre-aggregated pass, and the model is a table in shared scratch space.
+    The groups are the prefixes of `levels`, from all rows down to all levels. Medians suit an
+    absolute error and ignore wild values. The model is the table `groups`, applied by joins.
     """
 
-    def __init__(self, examples: DataFrame, target: str, levels: Sequence[str], prior: float):
-        self.levels = list(levels)
-        step = f"rint(ln(greatest({target}, 1e-3)) * {_STEPS_PER_LOG_UNIT})"
-        histogram = aggregate(examples, [*levels, f"{step} AS step"], "count(*) AS examples")
-        medians = histogram.rollup(*levels).agg(
-            F.expr(f"{len(levels)} - bit_count(grouping_id()) AS _depth"),
-            F.expr(f"exp(percentile(step, 0.5, examples) / {_STEPS_PER_LOG_UNIT}) AS _median"),
-            F.expr(f"sum(examples) / (sum(examples) + {float(prior)}D) AS _weight"),
+    levels: Sequence[str]
+    groups: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame, target: Column, levels: Sequence[str], prior: float) -> Self:
+        """Learn in one pre-aggregated pass.
+
+        A group of `n` examples gets the weight `n / (n + prior)`, so a large group speaks for
+        itself and an unseen one takes its parent's estimate.
+        """
+        step = F.rint(F.ln(F.greatest(target, F.lit(_LEAST_TARGET))) * _STEPS_PER_LOG_UNIT)
+        histogram = examples.groupBy(*levels, step.alias("step")).count()
+        middle_step = F.percentile("step", 0.5, frequency=F.col("count"))
+        groups = histogram.rollup(*levels).agg(
+            (len(levels) - F.bit_count(F.grouping_id())).alias("_depth"),
+            F.exp(middle_step / _STEPS_PER_LOG_UNIT).alias("_median"),
+            (F.sum("count") / (F.sum("count") + prior)).alias("_weight"),
         )
-        self.groups = materialize(medians, "medians")
+        return cls(levels, materialize(groups, "medians"))
 
     def predict(self, rows: DataFrame, name: str, default: float) -> DataFrame:
         """Add the estimate as the column `name`. Without any examples it is `default`."""
-        overall = self.groups.where("_depth = 0").selectExpr(f"nvl(max(_median), {float(default)}D)")
-        rows = rows.withColumn(name, overall.scalar())
+        overall = self.groups.where("_depth = 0").agg(F.max("_median")).scalar()
+        rows = rows.withColumn(name, F.coalesce(overall, F.lit(default)))
+        pulled = F.col(name) + F.col("_weight") * (F.col("_median") - F.col(name))
         for depth in range(1, len(self.levels) + 1):
             keys = self.levels[:depth]
-            groups = self.groups.where(f"_depth = {depth}").selectExpr(*keys, "_median", "_weight")
-            rows = join_null_safe(rows, groups, keys, "left").selectExpr(
-                f"* EXCEPT ({name}, _median, _weight)",
-                f"{name} * nvl(1 - _weight, 1) + nvl(_weight * _median, 0) AS {name}",
+            groups = self.groups.where(F.col("_depth") == depth).select(*keys, "_median", "_weight")
+            rows = (
+                join_null_safe(rows, groups, keys, "left")
+                .withColumn(name, F.coalesce(pulled, name))
+                .drop("_median", "_weight")
             )
         return rows

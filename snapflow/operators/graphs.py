@@ -4,6 +4,8 @@ Most transit networks are small, and walking them edge by edge would cost a Spar
 the edges of each graph are counted first. A graph within `task_limit` is solved in one task, side
 by side with the others. A larger one is solved by repeated joins, with the same result. Every pass
 is written to shared scratch space, so a lost executor costs one pass at most.
+
+Edges are read several times, so callers should materialize costly ones.
 """
 
 import heapq
@@ -12,14 +14,16 @@ from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from snapflow.functions.proximity import component_labels
-from snapflow.operators.rows import aggregate, keep_first
+from snapflow.operators.rows import keep_first
 from snapflow.session import materialize
 
 TASK_EDGE_LIMIT = 250_000
 
+Solver = Callable[[DataFrame], DataFrame]
+
 
 def connected_components(
     links: DataFrame, keys: Sequence[str], task_limit: int = TASK_EDGE_LIMIT
@@ -29,38 +33,43 @@ def connected_components(
     `links` has the keys, `source` and `target`, none of them null. Direction doesn't matter, and a
     link to itself makes a lone node known.
     """
-    schema = links.selectExpr(*keys, "source AS node", "source AS component").schema
+    schema = links.select(*keys, "source", "target").toDF(*keys, "node", "component").schema
 
-    def in_one_task(graph: pd.DataFrame) -> pd.DataFrame:
+    def label(graph: pd.DataFrame) -> pd.DataFrame:
         ends, nodes = pd.factorize(pd.concat([graph["source"], graph["target"]]), sort=True)
         labels = component_labels(len(nodes), *ends.reshape(2, -1))
         return _with_keys(graph, keys, node=nodes, component=nodes[labels])
 
-    return _solve(links, keys, task_limit, in_one_task, schema, _contract_to_stars)
+    return _solve_by_size(
+        links,
+        keys,
+        task_limit,
+        in_one_task=lambda small: small.groupBy(*keys).applyInPandas(label, schema),
+        by_joins=lambda large: _contract_to_stars(large, keys),
+    )
 
 
 def _contract_to_stars(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Large-star and small-star steps (Kiveris et al., 2014), which need few passes on any graph."""
+    """Large-star and small-star steps (Kiveris et al., 2014), which settle in few passes."""
 
-    def with_least(pairs: DataFrame) -> DataFrame:
-        least = aggregate(pairs, [*keys, "node"], "least(node, min(other)) AS lowest")
-        return pairs.join(least, [*keys, "node"])
+    def pairs(rows: DataFrame, *ends) -> DataFrame:
+        return rows.select(*keys, *ends).toDF(*keys, "node", "other").where("node != other")
 
-    nodes = links.selectExpr(*keys, "explode(array(source, target)) AS node").distinct()
-    edges = links.where("source != target").selectExpr(
-        *keys, "greatest(source, target) AS node", "least(source, target) AS other"
-    )
+    def with_lowest(edges: DataFrame) -> DataFrame:
+        lowest = edges.groupBy("node", *keys).agg(F.least("node", F.min("other")).alias("lowest"))
+        return edges.join(lowest, ["node", *keys])
+
+    edges = pairs(links, F.greatest("source", "target"), F.least("source", "target"))
     while True:
-        both_ways = edges.selectExpr(*keys, "stack(2, node, other, other, node) AS (node, other)")
-        large = with_least(both_ways).where("other > node")
-        small = with_least(large.selectExpr(*keys, "other AS node", "lowest AS other").distinct())
-        moved = small.selectExpr(*keys, "explode(array(node, other)) AS member", "lowest")
-        moved = moved.where("member != lowest").toDF(*keys, "node", "other")
-        before, edges = edges, materialize(moved.distinct(), "stars")
+        neighbours = with_lowest(edges.union(pairs(edges, "other", "node")))
+        large_stars = pairs(neighbours.where("other > node"), "other", "lowest").distinct()
+        small_stars = pairs(with_lowest(large_stars), F.explode(F.array("node", "other")), "lowest")
+        before, edges = edges, materialize(small_stars.distinct(), "stars")
         if edges.subtract(before).union(before.subtract(edges)).isEmpty():
             break
-    return nodes.join(edges, [*keys, "node"], "left").selectExpr(
-        *keys, "node", "nvl(other, node) AS component"
+    nodes = links.select(*keys, F.explode(F.array("source", "target")).alias("node")).distinct()
+    return nodes.join(edges, ["node", *keys], "left").select(
+        *keys, "node", F.coalesce("other", "node").alias("component")
     )
 
 
@@ -74,73 +83,76 @@ def shortest_paths(
     has one row per key, with `origin` and the time `start`. Where no edge has a departure time,
     `hops` is the fewest edges that achieve the least time. Times are BIGINT.
     """
-    starts = origins.selectExpr(*keys, "origin", "origin AS node", "start AS time", "0L AS hops")
-    timed = edges.selectExpr(
-        *keys, "source", "target", "duration", "departs IS NULL AS anytime", "nvl(departs, 0) AS departs"
-    )
 
-    def in_one_task(graph: pd.DataFrame) -> pd.DataFrame:
+    def search(graph: pd.DataFrame) -> pd.DataFrame:
         origin = graph["origin"].iat[0]
         reached = _dijkstra(graph, origin, int(graph["start"].iat[0]))
         times, hops = zip(*reached.values())
         return _with_keys(graph, keys, origin=origin, node=list(reached), time=times, hops=hops)
 
-    graphs = timed.join(origins, list(keys))
-    return _solve(graphs, keys, task_limit, in_one_task, starts.schema, _relax_until_settled)
+    def in_one_task(small: DataFrame) -> DataFrame:
+        graphs = small.join(origins, list(keys)).groupBy(*keys)
+        return graphs.applyInPandas(search, _at_origins(origins, keys).schema)
+
+    def by_joins(large: DataFrame) -> DataFrame:
+        starts = _at_origins(origins.join(large.select(*keys).distinct(), list(keys)), keys)
+        return _relax_until_settled(large, starts, keys)
+
+    return _solve_by_size(edges, keys, task_limit, in_one_task, by_joins)
+
+
+def _at_origins(origins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    no_hops = F.lit(0).cast("bigint").alias("hops")
+    return origins.select(
+        *keys, "origin", F.col("origin").alias("node"), F.col("start").alias("time"), no_hops
+    )
 
 
 def _dijkstra(graph: pd.DataFrame, origin: object, start: int) -> dict[object, tuple[int, int]]:
     leaving = defaultdict(list)
-    columns = ("source", "target", "duration", "anytime", "departs")
-    for source, *edge in zip(*(graph[column].tolist() for column in columns)):
-        leaving[source].append(edge)
+    columns = ("source", "target", "duration", "departs")
+    for source, target, duration, departs in zip(*(graph[name].tolist() for name in columns)):
+        leaving[source].append((target, duration, None if pd.isna(departs) else int(departs)))
     reached, queue = {}, [(start, 0, origin)]
     while queue:
         time, hops, node = heapq.heappop(queue)
         if node in reached:
             continue
         reached[node] = (time, hops)
-        for target, duration, anytime, departs in leaving[node]:
-            if target not in reached and (anytime or time <= departs):
-                heapq.heappush(queue, ((time if anytime else departs) + duration, hops + 1, target))
+        for target, duration, departs in leaving[node]:
+            leaves = time if departs is None else departs
+            if target not in reached and time <= leaves:
+                heapq.heappush(queue, (leaves + duration, hops + 1, target))
     return reached
 
 
-def _relax_until_settled(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _relax_until_settled(edges: DataFrame, starts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bellman-Ford in which only the nodes improved by the last pass make new offers."""
-    reached = edges.selectExpr(
-        *keys, "origin", "origin AS node", "start AS time", "0L AS hops", "true AS improved"
-    ).distinct()
-    leaving = edges.drop("origin", "start").withColumnRenamed("source", "node")
+    leaving = edges.withColumnRenamed("source", "node")
+    one_edge_on = {
+        "node": F.col("target"),
+        "time": F.coalesce("departs", "time") + F.col("duration"),
+        "hops": F.col("hops") + 1,
+    }
+    reached = starts.withColumn("improved", F.lit(True))
     while not (frontier := reached.where("improved")).isEmpty():
-        offers = (
-            frontier.join(leaving, [*keys, "node"])
-            .where("anytime OR time <= departs")
-            .selectExpr(
-                *keys, "origin", "target", "if(anytime, time, departs) + duration", "hops + 1", "true"
-            )
-        )
-        best = keep_first(reached.union(offers), ["node", *keys], ["time", "hops", "improved"])
+        usable = frontier.join(leaving, ["node", *keys]).where("departs IS NULL OR time <= departs")
+        offers = usable.withColumns(one_edge_on).select(reached.columns)
+        best = keep_first(reached.union(offers), ["node", *keys], "time", "hops", "improved")
         reached = materialize(best, "paths")
     return reached.drop("improved")
 
 
-def _solve(
-    edges: DataFrame,
-    keys: Sequence[str],
-    task_limit: int,
-    in_one_task: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: StructType,
-    by_joins: Callable[[DataFrame, Sequence[str]], DataFrame],
+def _solve_by_size(
+    edges: DataFrame, keys: Sequence[str], task_limit: int, in_one_task: Solver, by_joins: Solver
 ) -> DataFrame:
     """Send each graph to the method that suits its number of edges."""
-    edges = materialize(edges, "edges")
-    large = aggregate(edges, keys, "count(*) AS edge_count").where(f"edge_count > {task_limit}")
+    large = edges.groupBy(*keys).count().where(F.col("count") > task_limit)
     if large.isEmpty():
-        return edges.groupBy(*keys).applyInPandas(in_one_task, schema)
-    small_graphs = edges.join(large, list(keys), "left_anti").groupBy(*keys)
+        return in_one_task(edges)
+    small_graphs = edges.join(large, list(keys), "left_anti")
     large_graphs = materialize(edges.join(large, list(keys), "left_semi"), "large-graphs")
-    return small_graphs.applyInPandas(in_one_task, schema).unionByName(by_joins(large_graphs, keys))
+    return in_one_task(small_graphs).unionByName(by_joins(large_graphs))
 
 
 def _with_keys(graph: pd.DataFrame, keys: Sequence[str], **columns: object) -> pd.DataFrame:

@@ -8,17 +8,20 @@ and repair differ only in the intervals that they put into this one merge.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from snapflow.functions.times import DAY, time_slice
-from snapflow.operators.ordered import SLICE, fold_following
-from snapflow.operators.rows import SNAPSHOT_KEY, aggregate, drop_copies, keep_first
+from snapflow.functions.times import DAY, HOUR, time_slice
+from snapflow.operators.ordered import SLICE, fold_following, so_far
+from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies, join_null_safe, keep_last
 from snapflow.operators.time_joins import interval_join
 from snapflow.session import materialize
 
 START = "__START_AT"
 END = "__END_AT"
 
+_HASH = "_hash"
+
 
 @dataclass(frozen=True)
 class HistorySpec:
@@ -27,14 +30,19 @@ class HistorySpec:
     Attributes:
         columns: Keys and attributes in output order, without `data_id` and the validity bounds.
         keys: The columns that identify an entity within its feed. Null is an ordinary value.
-        extract: Turns distinct snapshots into one row per snapshot and key, keeping other columns.
+        unnest: Turns snapshots into one row per listed entity, keeping their other columns.
+        preference: Where a snapshot lists a key several times, the entity that is greatest in
+            these columns counts.
         untracked: Attributes whose change opens no new row. A row shows their latest values.
+        slice_s: The stretch of one feed that a task works on. It never changes the result.
     """
 
     columns: tuple[str, ...]
     keys: tuple[str, ...]
-    extract: Callable[[DataFrame], DataFrame]
+    unnest: Callable[[DataFrame], DataFrame]
+    preference: tuple[str, ...] = ("entity_index",)
     untracked: tuple[str, ...] = ()
+    slice_s: int = HOUR
 
     def __post_init__(self) -> None:
         attributes = [column for column in self.columns if column not in self.keys]
@@ -42,67 +50,68 @@ class HistorySpec:
             raise ValueError(f"Cannot leave {unknown} untracked. The attributes are {attributes}.")
 
     @property
-    def identity(self) -> tuple[str, ...]:
+    def identity(self) -> list[str]:
         """The columns that identify an entity among all feeds."""
-        return ("data_id", *self.keys)
+        return [*self.keys, "data_id"]
 
     @property
-    def tracked(self) -> tuple[str, ...]:
+    def tracked(self) -> list[str]:
         """The attributes whose change opens a new row."""
-        return tuple(name for name in self.columns if name not in self.keys + self.untracked)
+        return [name for name in self.columns if name not in self.keys + self.untracked]
 
     @property
-    def output(self) -> tuple[str, ...]:
+    def output(self) -> list[str]:
         """The columns of the history."""
-        return ("data_id", *self.columns, START, END)
-
-
-def timeline(snapshots: DataFrame) -> DataFrame:
-    """Each feed's distinct versions, with `next_version`. Empty snapshots count like any other."""
-    return fold_following(
-        snapshots.selectExpr(*SNAPSHOT_KEY).distinct(),
-        ["data_id"],
-        ["version"],
-        time_slice("version", DAY),
-        next_version=("min", "version"),
-    )
+        return ["data_id", *self.columns, START, END]
 
 
-def snapshot_intervals(snapshots: DataFrame, versions: DataFrame, spec: HistorySpec) -> DataFrame:
-    """One interval per snapshot in the timeline `versions` and key that the snapshot lists."""
-    dated = drop_copies(snapshots).join(versions, list(SNAPSHOT_KEY))
-    return _as_intervals(spec.extract(dated), spec)
+def kept_entities(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
+    """One row per distinct snapshot and key: the entity that the history goes by."""
+    entities = spec.unnest(drop_copies(snapshots))
+    return keep_last(entities, [*SNAPSHOT_KEY, *spec.keys], *spec.preference)
 
 
-def snapshot_history(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
+def snapshot_history(
+    snapshots: DataFrame, spec: HistorySpec, earlier: DataFrame | None = None
+) -> DataFrame:
     """The history that snapshots tell, whatever their order of arrival and however often repeated.
 
     Rows are valid in the half-open interval from `__START_AT` to `__END_AT`, which is null for
-    current rows. The rows valid at a version are exactly the entities of that snapshot.
+    current rows. The rows valid at a version are exactly the kept entities of that snapshot.
+    `earlier` history rows are passed on, and extended where the snapshots continue them.
+
+    Snapshots are shuffled while they are still nested and compact. Unnesting, choosing among
+    duplicate keys and merging within a slice then share one sort.
     """
-    return merge_intervals(snapshot_intervals(snapshots, timeline(snapshots), spec), spec)
+    dated = with_validity(with_next_version(drop_copies(snapshots), ["data_id"], spec.slice_s))
+    listed = _hashed(spec.unnest(dated), spec)
+    kept = keep_last(listed, [_HASH, SLICE, *spec.identity, START], *spec.preference)
+    return _merge(kept, spec, earlier)
 
 
-def listing_history(listings: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The history of flat rows, one per key and `version`, that hold until their `next_version`."""
-    return merge_intervals(_as_intervals(listings, spec), spec)
+def current_rows(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The open rows of `snapshot_history`, found from the keys of each feed's last snapshot alone.
+
+    Those keys are written out first. Spark then knows their size, and while it is small the
+    listings of all other keys are dropped in the scan, before any shuffle.
+    """
+    last_versions = snapshots.groupBy("data_id").agg(F.max("version").alias("version"))
+    last = snapshots.join(materialize(last_versions, "last-versions"), SNAPSHOT_KEY, "left_semi")
+    keys = materialize(spec.unnest(last).select(spec.identity).distinct(), "current-keys")
+    listed = join_null_safe(spec.unnest(snapshots), keys, spec.identity, "left_semi")
+    kept = keep_last(listed, [*SNAPSHOT_KEY, *spec.keys], *spec.preference)
+    timeline = with_next_version(snapshots.select(SNAPSHOT_KEY).distinct(), ["data_id"])
+    intervals = with_validity(kept.join(timeline, SNAPSHOT_KEY, "left"))
+    return merge_intervals(intervals, spec).where(F.isnull(END))
 
 
 def change_history(changes: DataFrame, spec: HistorySpec) -> DataFrame:
     """The history that insert, update and delete records tell, taken in order of `version`.
 
-    Inserts and updates act alike, so lost records do no lasting harm. Of a key's records in one
-    version, the one with the greatest `change_id` counts.
+    Inserts and updates act alike, so lost records do no lasting harm.
     """
-    deciding = keep_first(valid_changes(changes), ["version", *spec.identity], ["change_id DESC"])
-    dated = fold_following(
-        deciding,
-        spec.identity,
-        ["version"],
-        time_slice("version", DAY),
-        next_version=("min", "version"),
-    )
-    return listing_history(dated.where("change_type != 'delete'"), spec)
+    dated = with_next_version(deciding_changes(changes, spec), spec.identity, spec.slice_s)
+    return _merge(_hashed(with_validity(dated.where("change_type != 'delete'")), spec), spec)
 
 
 def valid_changes(changes: DataFrame) -> DataFrame:
@@ -110,43 +119,9 @@ def valid_changes(changes: DataFrame) -> DataFrame:
     return changes.where("change_type IN ('insert', 'update', 'delete')")
 
 
-def merge_intervals(intervals: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Merge a key's touching intervals where the tracked values are equal.
-
-    Intervals are merged within each day first, so a window holds one day of one key. Only a day's
-    first row and a row that outlasts the day can merge further, so the pass across days sees at
-    most two rows per key and day.
-    """
-    sliced = intervals.selectExpr("*", f"{_day(START)} AS {SLICE}")
-    by_day = _merge_within(sliced, [SLICE, *spec.identity], spec)
-    at_border = f"_leads OR coalesce({_day(END)} > {SLICE}, false)"
-    across_days = _merge_within(by_day.where(at_border).drop("_leads"), spec.identity, spec)
-    settled = by_day.where(f"NOT ({at_border})")
-    return settled.selectExpr(*spec.output).union(across_days.selectExpr(*spec.output))
-
-
-def _merge_within(intervals: DataFrame, partition: Sequence[str], spec: HistorySpec) -> DataFrame:
-    """Keep the last interval of each run, with the run's start. `_leads` marks the first run."""
-    window = f"PARTITION BY {', '.join(partition)} ORDER BY {START}"
-    so_far = f"{window} ROWS UNBOUNDED PRECEDING"
-    continues = " AND ".join(
-        [
-            f"lag({END}) OVER ({window}) <=> {START}",
-            *(f"lag({column}) OVER ({window}) <=> {column}" for column in spec.tracked),
-        ]
-    )
-    return (
-        intervals.selectExpr("*", f"NOT ({continues}) AS _opens")
-        .selectExpr(
-            "*",
-            f"max(if(_opens, {START}, NULL)) OVER ({so_far}) AS _run_start",
-            f"sum(int(_opens)) OVER ({so_far}) = 1 AS _leads",
-            f"lead(_opens, 1, true) OVER ({window}) AS _closes",
-        )
-        .where("_closes")
-        .drop(START, "_opens", "_closes")
-        .withColumnRenamed("_run_start", START)
-    )
+def deciding_changes(changes: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Of a key's valid change records in each version, the one with the greatest `change_id`."""
+    return keep_last(valid_changes(changes), ["version", *spec.identity], "change_id")
 
 
 def change_feed(history: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -154,97 +129,103 @@ def change_feed(history: DataFrame, spec: HistorySpec) -> DataFrame:
 
     Where a key's row ends just as its next one starts, the two bounds are an update.
     """
-    bounds = history.selectExpr(
-        "data_id",
-        *spec.columns,
-        f"stack(2, unix_seconds({START}), true, unix_seconds({END}), false) AS (version, starts)",
-    ).where("version IS NOT NULL")
-    is_update = f"count(*) OVER (PARTITION BY version, {', '.join(spec.identity)}) = 2"
-    return bounds.selectExpr(
-        "data_id",
-        "version",
-        f"""CASE WHEN {is_update} THEN if(starts, 'update_postimage', 'update_preimage')
-                 ELSE if(starts, 'insert', 'delete') END AS change_type""",
-        *spec.columns,
+    versions = F.array(F.unix_seconds(START), F.unix_seconds(END))
+    bounds = history.select("*", F.posexplode(versions).alias("bound", "version"))
+    starts = F.col("bound") == 0
+    is_update = F.count("*").over(Window.partitionBy("version", *spec.identity)) == 2
+    change_type = (
+        F.when(is_update & starts, "update_postimage")
+        .when(is_update, "update_preimage")
+        .when(starts, "insert")
+        .otherwise("delete")
+    )
+    return bounds.where("version IS NOT NULL").select(
+        "data_id", "version", change_type.alias("change_type"), *spec.columns
     )
 
 
 def valid_at(questions: DataFrame, history: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
     """Pair each question with the history rows of its keys that were valid at the instant `at`."""
-    seconds = [f"unix_seconds({instant})" for instant in (at, START, END)]
-    return interval_join(questions, history, keys, *seconds)
+    return interval_join(questions, history, keys, *map(F.unix_seconds, (at, START, END)))
 
 
-def splice_changes(
-    history: DataFrame, applied: DataFrame, late: DataFrame, spec: HistorySpec
-) -> DataFrame:
-    """The rows to remove from and add to a history so that it includes `late` snapshots too.
+def flag_late(deliveries: DataFrame, keys: Sequence[str] = ("data_id",)) -> DataFrame:
+    """Add `is_late` to distinct versions: whether a greater version of the feed landed earlier."""
+    landed_at, day = F.col("landed_at"), time_slice(F.col("version"), DAY)
+    overtaken = fold_following(deliveries, keys, ["version"], day, overtaken_at=(F.min, landed_at))
+    is_late = F.coalesce("overtaken_at", landed_at) < landed_at
+    return overtaken.withColumn("is_late", is_late).drop("overtaken_at")
+
+
+def without_late(snapshots: DataFrame) -> DataFrame:
+    """The snapshots that no greater version overtook.
 
-    `applied` lists the versions that the history was built from. Every late snapshot is missing
-    from them and older than the last of its feed. Late snapshots fill *gaps*, each of which lasts
-    until the next applied version. Only rows that touch a gap are looked at: they are cut open
-    there and merged with the late entities. The result has the history's columns and `action`.
+    The late versions are written out first, so that Spark knows whether they are few enough to be
+    left out in the scan.
     """
-    if spec.untracked:
-        raise ValueError("A history with untracked columns cannot be spliced; rebuild it instead.")
-    versions = applied.selectExpr(*SNAPSHOT_KEY, "true AS is_applied").union(
-        late.selectExpr(*SNAPSHOT_KEY, "false").distinct()
-    )
-    late_versions = fold_following(
-        versions,
-        ["data_id"],
-        ["version"],
-        time_slice("version", DAY),
-        next_version=("min", "version"),
-        next_applied=("min", "if(is_applied, version, NULL)"),
-    ).where("NOT is_applied")
-    late_versions = materialize(late_versions, "late-versions")
-    gaps = aggregate(
-        late_versions,
-        ["data_id", "timestamp_seconds(next_applied) AS gap_end"],
-        "timestamp_seconds(min(version)) AS gap_start",
-    )
-    bounds = ("unix_seconds(gap_end)", f"unix_seconds({START})", f"(unix_seconds({END}) + 1)")
-    touching = materialize(interval_join(gaps, history, ["data_id"], *bounds), "touched-rows")
+    deliveries = flag_late(snapshots.select(*SNAPSHOT_KEY, "landed_at").distinct())
+    late = materialize(deliveries.where("is_late").select(SNAPSHOT_KEY), "late-versions")
+    return snapshots.join(late, SNAPSHOT_KEY, "left_anti")
 
-    pieces = _cut_out_gaps(touching, spec).union(snapshot_intervals(late, late_versions, spec))
-    before_and_after = touching.selectExpr(*spec.output, "true AS is_old").union(
-        merge_intervals(pieces, spec).selectExpr("*", "false")
-    )
-    return (
-        aggregate(before_and_after, spec.output, "min(is_old) AS removed", "max(is_old) AS known")
-        .where("removed OR NOT known")
-        .selectExpr(*spec.output, "if(removed, 'removed', 'added') AS action")
+
+def with_next_version(rows: DataFrame, keys: Sequence[str], slice_s: int = HOUR) -> DataFrame:
+    """Add each key's `next_version` to rows that are distinct by key and `version`."""
+    version = F.col("version")
+    return fold_following(
+        rows, keys, ["version"], time_slice(version, slice_s), next_version=(F.min, version)
     )
 
 
-def _cut_out_gaps(touching: DataFrame, spec: HistorySpec) -> DataFrame:
-    """What is left of history rows, each paired with the gaps it touches, outside those gaps."""
-    cuts = touching.selectExpr(
-        *spec.output,
-        f"""stack(2, {START}, timestamp(NULL), gap_end, if(gap_end > {START}, gap_start, NULL))
-            AS (piece_start, cut_at)""",
-    ).distinct()
-    pieces = fold_following(
-        cuts,
-        [*spec.identity, START],
-        ["piece_start"],
-        _day("piece_start"),
-        next_cut=("min", "cut_at"),
-    )
-    return pieces.where(f"coalesce(piece_start < {END}, true)").selectExpr(
-        "data_id", *spec.columns, f"piece_start AS {START}", f"coalesce(next_cut, {END}) AS {END}"
+def with_validity(rows: DataFrame) -> DataFrame:
+    """Add the validity bounds of rows that hold from their `version` until their `next_version`."""
+    return rows.withColumns(
+        {START: F.timestamp_seconds("version"), END: F.timestamp_seconds("next_version")}
     )
 
 
-def _as_intervals(rows: DataFrame, spec: HistorySpec) -> DataFrame:
-    return rows.selectExpr(
-        "data_id",
-        *spec.columns,
-        f"timestamp_seconds(version) AS {START}",
-        f"timestamp_seconds(next_version) AS {END}",
+def merge_intervals(intervals: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Merge a key's touching intervals where the tracked values are equal."""
+    return _merge(_hashed(intervals.withColumn(SLICE, _slice_of(START, spec)), spec), spec)
+
+
+def _merge(intervals: DataFrame, spec: HistorySpec, earlier: DataFrame | None = None) -> DataFrame:
+    """Merge within each slice, then across slices.
+
+    Only a key's first row of a slice and one that outlasts the slice can merge further. These meet
+    in a slice of their own, null, which so holds at most two rows per key and slice. The others
+    keep their slice and pass through, which costs less than computing the first step twice.
+    """
+    is_settled = ~F.col("_leads") & (_slice_of(END, spec) == F.col(SLICE))
+    runs = _merge_in_slices(intervals, spec).withColumn(SLICE, F.when(is_settled, F.col(SLICE)))
+    if earlier is not None:
+        runs = runs.unionByName(earlier, allowMissingColumns=True)
+    return _merge_in_slices(_hashed(runs, spec), spec).select(spec.output)
+
+
+def _merge_in_slices(intervals: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Keep the last interval of each run, with the run's start. `_leads` marks the first run."""
+    in_order = Window.partitionBy(_HASH, SLICE, *spec.identity).orderBy(START)
+    next_start = F.lead(START).over(in_order)
+    goes_on = F.isnotnull(END) & F.equal_null(next_start, END)
+    for column in spec.tracked:
+        goes_on &= F.equal_null(F.lead(column).over(in_order), column)
+    run_ends = intervals.withColumns(
+        {
+            "_goes_on": goes_on,
+            "_next_start": next_start,
+            "_first_start": F.first(START).over(so_far(in_order)),
+        }
+    ).where("NOT _goes_on")
+    after_run_before = F.lag("_next_start").over(in_order)
+    return run_ends.withColumns(
+        {START: F.coalesce(after_run_before, "_first_start"), "_leads": F.isnull(after_run_before)}
     )
 
 
-def _day(instant: str) -> str:
-    return time_slice(f"unix_seconds({instant})", DAY)
+def _hashed(intervals: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Add a hash of key and slice. As the first column of a sort, it settles most comparisons."""
+    return intervals.withColumn(_HASH, F.xxhash64(SLICE, *spec.identity))
+
+
+def _slice_of(instant: str, spec: HistorySpec) -> Column:
+    return time_slice(F.unix_seconds(instant), spec.slice_s)

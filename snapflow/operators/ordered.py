@@ -2,15 +2,16 @@
 
 A window partitioned by feed or by vehicle gives one task all the rows that the key ever had. The
 operators here partition by key and *slice*, a range of the ordering, and pass between slices only
-what the result needs. Results are exactly those of the plain window.
+what the result needs. Results are exactly those of the plain window. They keep the column `SLICE`
+and stay partitioned by it, so that further work on the same slices needs no shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from snapflow.functions.times import DAY, time_slice
-from snapflow.operators.rows import aggregate
 from snapflow.session import materialize
 
 SLICE = "_slice"
@@ -18,76 +19,76 @@ SLICE = "_slice"
 # A slice is this many times as long as the look-back, so that one row in twelve is sent twice.
 _SLICE_PER_REACH = 12
 
-# A function that can be applied to its own results (min, max or sum) and its SQL argument.
-Fold = tuple[str, str]
+# An aggregate that can be applied to its own results, such as `F.min` or `F.sum`, and its argument.
+Fold = tuple[Callable[[Column | str], Column], Column]
+
+
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The rows of a window up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def fold_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str, **folds: Fold
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, **folds: Fold
 ) -> DataFrame:
     """Add aggregates over all earlier rows of the key; null for its first row.
 
-    `slice_by` is an SQL expression that never decreases along `order`, such as the day of a time.
-    The greatest earlier `struct(order, value)` is a lag, and the sum of 1 is a rank.
+    `slice_by` must never decrease along `order`, like the day of a time. The greatest earlier
+    `struct(order, value)` is a lag, and the sum of 1 is a rank. `rows` are read twice, once only
+    for the columns that the aggregates need.
     """
-    return _fold(rows, keys, order, slice_by, folds, "ASC")
+    return _fold(rows, keys, order, slice_by, folds, F.asc)
 
 
 def fold_following(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str, **folds: Fold
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, **folds: Fold
 ) -> DataFrame:
     """Add aggregates over all later rows of the key: the mirror image of `fold_preceding`."""
-    return _fold(rows, keys, order, slice_by, folds, "DESC")
+    return _fold(rows, keys, order, slice_by, folds, F.desc)
 
 
 def _fold(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slice_by: str,
+    slice_by: Column,
     folds: Mapping[str, Fold],
-    direction: str,
+    direction: Callable[[str], Column],
 ) -> DataFrame:
     """Fold the totals of the slices, then start each slice from a seed row with its carry."""
 
-    def running(name: str, partition: Sequence[str], ordering: Sequence[str]) -> str:
-        return (
-            f"{folds[name][0]}(_{name}) OVER (PARTITION BY {', '.join(partition)}"
-            f" ORDER BY {', '.join(ordering)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        )
+    def over_earlier_rows(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: combine(name).over(earlier) for name, (combine, _) in folds.items()}
 
-    sliced = rows.selectExpr(
-        "*", f"{slice_by} AS {SLICE}", *(f"{term} AS _{name}" for name, (_, term) in folds.items())
-    )
-    totals = aggregate(
-        sliced,
-        [*keys, SLICE],
-        *(f"{function}(_{name}) AS _{name}" for name, (function, _) in folds.items()),
-    )
-    seeds = totals.selectExpr(
-        *keys,
-        SLICE,
-        "true AS _seed",
-        *(f"{running(name, keys, [f'{SLICE} {direction}'])} AS _{name}" for name in folds),
+    sliced = rows.withColumns({SLICE: slice_by} | {name: term for name, (_, term) in folds.items()})
+    across_slices = Window.partitionBy(*keys).orderBy(direction(SLICE))
+    seeds = (
+        sliced.groupBy(SLICE, *keys)
+        .agg(*_combined(folds))
+        .withColumns(over_earlier_rows(across_slices) | {"_seed": F.lit(True)})
     )
-    seed_first = ["_seed NULLS LAST", *(f"{column} {direction}" for column in order)]
-    results = [f"{running(name, [SLICE, *keys], seed_first)} AS {name}" for name in folds]
+    seed_first = Window.partitionBy(SLICE, *keys).orderBy(F.desc("_seed"), *map(direction, order))
     return (
         sliced.unionByName(seeds, allowMissingColumns=True)
-        .selectExpr("*", *results)
+        .withColumns(over_earlier_rows(seed_first))
         .where("_seed IS NULL")
-        .drop(SLICE, "_seed", *(f"_{name}" for name in folds))
+        .drop("_seed")
     )
 
 
-def own_slice(time: str, reach: int) -> str:
+def _combined(folds: Mapping[str, Fold]) -> list[Column]:
+    return [combine(name).alias(name) for name, (combine, _) in folds.items()]
+
+
+def own_slice(time: Column, reach: int) -> Column:
     """The slice of a row, for work that looks back `reach` seconds at most."""
     return time_slice(time, max(reach, 1) * _SLICE_PER_REACH)
 
 
-def visible_slices(time: str, reach: int) -> str:
+def visible_slices(time: Column, reach: int) -> Column:
     """A generator of the one or two slices with rows that may look back to this one."""
-    return f"explode(sequence({own_slice(time, reach)}, {own_slice(f'{time} + {reach}', reach)}))"
+    return F.explode(F.sequence(own_slice(time, reach), own_slice(time + reach, reach)))
 
 
 def with_previous(
@@ -95,30 +96,30 @@ def with_previous(
 ) -> DataFrame:
     """Add `previous`: `time` and `columns` of the key's row before, if at most `reach` older.
 
-    `time` is a column of epoch seconds, unique within a key, which bounds the size of a slice. The
-    result stays partitioned by key and its `SLICE` column, for `summarize_runs` to build on.
+    `time` is a column of epoch seconds, unique within a key, which bounds the size of a slice.
     """
-    window = f"(PARTITION BY {', '.join([SLICE, *keys])} ORDER BY {time})"
-    previous = f"lag(struct({', '.join([time, *columns])})) OVER {window}"
-    in_reach = f"{time} - lag({time}) OVER {window} <= {reach}"
+    now, previous = F.col(time), F.col("previous")
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(time)
     return (
-        rows.selectExpr("*", f"{visible_slices(time, reach)} AS {SLICE}")
-        .selectExpr("*", f"if({in_reach}, {previous}, NULL) AS previous")
-        .where(f"{SLICE} = {own_slice(time, reach)}")
+        rows.withColumn(SLICE, visible_slices(now, reach))
+        .withColumn("previous", F.lag(F.struct(time, *columns)).over(in_slice))
+        .where(F.col(SLICE) == own_slice(now, reach))
+        .withColumn("previous", F.when(now - previous[time] <= reach, previous))
     )
 
 
 def label_runs(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add `run_start`: the `time`, in epoch seconds, of the key's latest row with `opens_run`."""
-    opened = f"if(opens_run, {time}, NULL)"
+    opens = F.col("opens_run")
+    opened = F.when(opens, F.col(time))
     labelled = fold_preceding(
-        materialize(rows, "run-members"),
+        materialize(rows, "run-members").withColumn("_follows", ~opens),
         keys,
-        [time, "NOT opens_run"],
-        time_slice(time, DAY),
-        opened_before=("max", opened),
+        [time, "_follows"],
+        time_slice(F.col(time), DAY),
+        run_start=(F.max, opened),
     )
-    return labelled.selectExpr(*rows.columns, f"nvl({opened}, opened_before) AS run_start")
+    return labelled.withColumn("run_start", F.coalesce(opened, "run_start")).drop("_follows")
 
 
 def summarize_runs(rows: DataFrame, keys: Sequence[str], time: str, **folds: Fold) -> DataFrame:
@@ -128,22 +129,19 @@ def summarize_runs(rows: DataFrame, keys: Sequence[str], time: str, **folds: Fol
     Runs are summarized slice by slice, without a shuffle. The pieces of a run then find each other
     by what they have in common: the start of the next run.
     """
-    window = f"(PARTITION BY {', '.join([SLICE, *keys])} ORDER BY {time} ROWS UNBOUNDED PRECEDING)"
-    folds = {"run_start": ("min", time), "run_end": ("max", time), **folds}
-    pieces = aggregate(
-        rows.selectExpr("*", f"max(if(opens_run, {time}, NULL)) OVER {window} AS _opened"),
-        [*keys, SLICE, "_opened"],
-        *(f"{function}({term}) AS {name}" for name, (function, term) in folds.items()),
-    ).withColumnRenamed(SLICE, "_piece_slice")
+    now = F.col(time)
+    folds = {"run_start": (F.min, now), "run_end": (F.max, now), **folds}
+    in_slice = so_far(Window.partitionBy(*keys, SLICE).orderBy(time))
+    pieces = (
+        rows.withColumn("_opened", F.max(F.when(F.col("opens_run"), now)).over(in_slice))
+        .groupBy(*keys, SLICE, "_opened")
+        .agg(*(combine(term).alias(name) for name, (combine, term) in folds.items()))
+    )
     linked = fold_following(
         materialize(pieces, "run-pieces"),
         keys,
         ["run_start"],
-        "_piece_slice",
-        next_run_start=("min", "_opened"),
-    )
-    return aggregate(
-        linked,
-        [*keys, "next_run_start"],
-        *(f"{function}({name}) AS {name}" for name, (function, _) in folds.items()),
+        time_slice(F.col("run_start"), DAY),
+        next_run_start=(F.min, F.col("_opened")),
     )
+    return linked.groupBy("next_run_start", *keys).agg(*_combined(folds))

@@ -1,61 +1,69 @@
-"""Exact medians of groups of any size."""
+"""Exact quantiles. Where two values qualify, the lower is taken."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from snapflow.operators.rows import aggregate, join_null_safe
+from snapflow.operators.rows import join_null_safe
 from snapflow.session import materialize
 
 
+def whole_quantile(column: str, share: float) -> Column:
+    """An aggregate: the least of some whole numbers that at least `share` of them don't exceed.
+
+    It keeps a count per distinct value in memory, so it is for columns with a bounded range.
+    """
+    return F.expr(f"percentile_disc({share:f}) WITHIN GROUP (ORDER BY `{column}`)").cast("bigint")
+
+
 def lower_medians(
     rows: DataFrame,
     keys: Sequence[str],
-    measures: Mapping[str, str],
+    measures: Mapping[str, Column],
     bin_width: float,
-    counts: Mapping[str, str],
+    counts: Mapping[str, Column],
 ) -> DataFrame:
-    """Per key, the rows that meet each condition in `counts`, and each measure's exact median.
+    """Per key, the number of rows that meet each condition in `counts`, and each measure's median.
 
-    Of two middle values the lower is taken. Measures are SQL expressions of one numeric type and
-    never null. Spark's exact percentiles hold a group's distinct values in the memory of one task.
-    Here values are counted, the counts are summed into bins of `bin_width` to find the bin with
-    the middle rank, and only that bin is searched.
+    Measures have one numeric type, any range and no nulls. Values are counted, the counts are
+    summed into bins of `bin_width` to find the bin with the middle rank, and only that bin is
+    searched. So no task holds all the distinct values of a group.
     """
     group = [*keys, "_measure"]
-    partition = f"PARTITION BY {', '.join(group)}"
-    values = rows.selectExpr(
-        "*", f"posexplode(array({', '.join(measures.values())})) AS (_measure, _value)"
-    )
-    histogram = aggregate(
-        values,
-        [*group, "_value"],
-        "count(*) AS _count",
-        *(f"count_if({condition}) AS {name}" for name, condition in counts.items()),
-    )
-    histogram = materialize(histogram, "histogram").selectExpr(
-        "*", f"floor(_value / {float(bin_width)}D) AS _bin"
+    whole_group = Window.partitionBy(*group)
+    histogram = (
+        rows.select("*", F.posexplode(F.array(*measures.values())).alias("_measure", "_value"))
+        .groupBy(*group, "_value")
+        .agg(
+            F.count("*").alias("_count"),
+            *(F.count_if(condition).alias(name) for name, condition in counts.items()),
+        )
+        .withColumn("_bin", F.floor(F.col("_value") / bin_width))
     )
-    bins = aggregate(
-        histogram,
-        [*group, "_bin"],
-        "sum(_count) AS _in_bin",
-        *(f"sum({name}) AS _{name}" for name in counts),
+    histogram = materialize(histogram, "histogram")
+    middle_bins = (
+        histogram.groupBy(*group, "_bin")
+        .agg(*(F.sum(name).alias(name) for name in ("_count", *counts)))
+        .withColumns(
+            {
+                "_below": F.sum("_count").over(whole_group.orderBy("_bin")) - F.col("_count"),
+                "_total": F.sum("_count").over(whole_group),
+                **{name: F.sum(name).over(whole_group) for name in counts},
+            }
+        )
+        .where("2 * _below < _total AND 2 * (_below + _count) >= _total")
+        .drop("_count")
     )
-    middle_bins = bins.selectExpr(
-        "*",
-        f"sum(_in_bin) OVER ({partition} ORDER BY _bin) - _in_bin AS _below",
-        f"sum(_in_bin) OVER ({partition}) AS _total",
-        *(f"sum(_{name}) OVER ({partition}) AS {name}" for name in counts),
-    ).where("2 * _below < _total AND 2 * (_below + _in_bin) >= _total")
     upper_half = (
         join_null_safe(histogram.drop(*counts), middle_bins, [*group, "_bin"])
-        .selectExpr("*", f"_below + sum(_count) OVER ({partition} ORDER BY _value) AS _up_to")
-        .where("2 * _up_to >= _total")
+        .withColumn("_in_bin", F.sum("_count").over(whole_group.orderBy("_value")))
+        .where("2 * (_below + _in_bin) >= _total")
     )
-    return aggregate(
-        upper_half,
-        keys,
-        *(f"max({name}) AS {name}" for name in counts),
-        *(f"min(if(_measure = {at}, _value, NULL)) AS {name}" for at, name in enumerate(measures)),
+    return upper_half.groupBy(*keys).agg(
+        *(F.max(name).alias(name) for name in counts),
+        *(
+            F.min(F.when(F.col("_measure") == position, F.col("_value"))).alias(name)
+            for position, name in enumerate(measures)
+        ),
     )

@@ -2,26 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SNAPSHOT_KEY = ("data_id", "version")
+# Sorts settle most comparisons on the first bytes of their first column. So here, as in all other
+# keys, the column with the most distinct values leads.
+SNAPSHOT_KEY = ["version", "data_id"]
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
-    """Group by SQL expressions and compute SQL aggregates."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
-
-
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key in the given SQL order. Null is an ordinary key value.
+def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The first row of each key in the given order. Null is an ordinary key value.
 
     Spark plans this as a group limit on both sides of the shuffle: every input partition sends at
     most one row per key, however many rows the key has.
     """
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-    ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS _rank")
-    return ranked.where("_rank = 1").drop("_rank")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The row of each key that is greatest in the `order` columns, with nulls lowest."""
+    return keep_first(rows, keys, *map(F.desc, order))
 
 
 def drop_copies(rows: DataFrame, keys: Sequence[str] = SNAPSHOT_KEY) -> DataFrame:
@@ -29,29 +30,38 @@ def drop_copies(rows: DataFrame, keys: Sequence[str] = SNAPSHOT_KEY) -> DataFram
 
     Unlike `dropDuplicates`, this lets Spark prune nested fields all the way down to the scan.
     """
-    return keep_first(rows, keys, keys[-1:])
+    return keep_first(rows, keys, keys[-1])
 
 
-def evaluate_once(rows: DataFrame, **columns: str) -> DataFrame:
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns behind a one-row generator.
 
     Spark copies a projected expression into every filter that it pushes below the projection. It
     cannot push them below a generator, so each document is parsed once.
     """
-    members = ", ".join(f"'{name}', {value}" for name, value in columns.items())
-    return rows.selectExpr("*", f"inline(array(named_struct({members})))")
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *also: Column
 ) -> DataFrame:
-    """Equi-join in which null equals null, with an optional further SQL condition."""
+    """Equi-join in which null equals null, with any further conditions."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join([*(f"{key} <=> {other}" for key, other in renamed.items()), also])
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
+    matches = [F.equal_null(key, other) for key, other in renamed.items()]
+    joined = left.join(right.withColumnsRenamed(renamed), [*matches, *also], how)
     return joined.drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make a join with these rows shuffle both of its sides.
+
+    Spark goes by compressed file sizes and takes every list to have one element, so it would
+    broadcast documents and unnested entities that are far too large for it.
+    """
+    return rows.hint("merge")
+
+
 def on_days_of(rows: DataFrame, days: DataFrame) -> DataFrame:
     """The rows whose date column is among `days`, a DataFrame with just that column.
 
@@ -59,5 +69,4 @@ def on_days_of(rows: DataFrame, days: DataFrame) -> DataFrame:
     matters. They are few: epochs of ten digits span under 116,000 days.
     """
     (column,) = days.columns
-    dates = [f"DATE'{day}'" for (day,) in days.distinct().collect() if day]
-    return rows.where(f"{column} IN ({', '.join(dates)})" if dates else "false")
+    return rows.where(F.col(column).isin([day for (day,) in days.distinct().collect() if day]))

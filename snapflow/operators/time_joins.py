@@ -1,18 +1,20 @@
-"""Joins on time. Each is an equi-join on key and time cell, so a busy key spreads over many tasks
-and no row meets more than its neighbours in time. Times are SQL expressions of epoch seconds, and
-null keys match nothing.
+"""Joins on time.
+
+Each is an equi-join on key and time cell, so a busy key spreads over many tasks and no row meets
+more than its neighbours in time. Times are epoch seconds, and null keys match nothing.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapflow.functions.times import time_slice
-from snapflow.operators.ordered import SLICE, own_slice, visible_slices
+from snapflow.operators.ordered import SLICE, own_slice, so_far, visible_slices
+from snapflow.operators.rows import never_broadcast
 
 # Cell widths in seconds, from about a minute to about 34 years, and then all time.
-ANY_LENGTH = (*(64 * 16**level for level in range(7)), 0)
+ANY_LENGTH = (*(64 * 16**level for level in range(7)), 2**62)
 
 
 def as_of_join(
@@ -23,23 +25,21 @@ def as_of_join(
     Both sides have the column `time`, and the right side has one row per key and time. `latest` is
     a struct of the right columns other than the keys, or null.
     """
-    values = [time, *(column for column in right.columns if column not in (*keys, time))]
-    offers = right.dropna(subset=list(keys)).selectExpr(
+    now, latest = F.col(time), F.col("latest")
+    offers = right.dropna(subset=list(keys)).select(
         *keys,
         time,
-        f"struct({', '.join(values)}) AS _offer",
-        f"{visible_slices(time, reach)} AS {SLICE}",
-    )
-    window = (
-        f"(PARTITION BY {', '.join([SLICE, *keys])} ORDER BY {time}, _offer IS NULL"
-        " ROWS UNBOUNDED PRECEDING)"
+        F.struct(*(column for column in right.columns if column not in keys)).alias("_offer"),
+        visible_slices(now, reach).alias(SLICE),
     )
+    offers_first = Window.partitionBy(*keys, SLICE).orderBy(time, F.isnull("_offer"))
     return (
-        left.selectExpr("*", f"{own_slice(time, reach)} AS {SLICE}")
+        left.withColumn(SLICE, own_slice(now, reach))
         .unionByName(offers, allowMissingColumns=True)
-        .selectExpr("*", f"last(_offer, true) OVER {window} AS _last")
+        .withColumn("latest", F.last("_offer", ignorenulls=True).over(so_far(offers_first)))
         .where("_offer IS NULL")
-        .selectExpr(*left.columns, f"if({time} - _last.{time} <= {reach}, _last, NULL) AS latest")
+        .withColumn("latest", F.when(now - latest[time] <= reach, latest))
+        .drop(SLICE, "_offer")
     )
 
 
@@ -59,51 +59,44 @@ def band_join(
     """
     low, high = band
     width = 4 * (high - low + 1)
-    first_cell = time_slice(f"{right_time} - ({high})", width)
-    last_cell = time_slice(f"{right_time} - ({low})", width)
+    asked, offered = F.col(left_time), F.col(right_time)
+    cells = F.sequence(time_slice(offered - high, width), time_slice(offered - low, width))
     renamed = {key: f"_right_{key}" for key in keys}
-    offers = right.withColumnsRenamed(renamed).selectExpr(
-        "*", f"explode(sequence({first_cell}, {last_cell})) AS _cell"
-    )
+    offers = right.withColumnsRenamed(renamed).withColumn("_cell", F.explode(cells))
     conditions = [
-        *(f"{key} = {other}" for key, other in renamed.items()),
-        f"{time_slice(left_time, width)} = _cell",
-        f"{right_time} - {left_time} BETWEEN {low} AND {high}",
+        *(F.col(key) == F.col(other) for key, other in renamed.items()),
+        time_slice(asked, width) == F.col("_cell"),
+        (offered - asked).between(low, high),
     ]
-    # Spark sizes exploded rows as if they were not exploded, and would broadcast too readily.
-    joined = left.join(offers.hint("merge"), F.expr(" AND ".join(conditions)), how)
-    return joined.drop("_cell", *renamed.values())
+    return left.join(never_broadcast(offers), conditions, how).drop("_cell", *renamed.values())
 
 
 def interval_join(
     points: DataFrame,
     intervals: DataFrame,
     keys: Sequence[str],
-    at: str,
-    start: str,
-    end: str,
+    at: Column,
+    start: Column,
+    end: Column,
     widths: Sequence[int] = ANY_LENGTH,
 ) -> DataFrame:
-    """Pair each point with the intervals of its key where `start <= at < end`; a null end is open.
+    """Pair each point with the intervals of its key where `start <= at < end`.
 
     Intervals may last seconds or years, so no single cell width fits. An interval is filed under
     the first of `widths` that holds it in two cells at most, or else under the last, and a point
-    probes one cell per width. Width 0 is one cell for all time, which open intervals need.
+    probes one cell per width. With the default widths, an interval with a null end is open.
     """
-    fits = " ".join(f"WHEN {end} - {start} <= {width} THEN {width}L" for width in widths)
-
-    def cell(time: str) -> str:
-        return f"if(_width = 0, 0, floor(({time}) / _width))"
-
-    filed = intervals.selectExpr("*", f"CASE {fits} ELSE {widths[-1]}L END AS _width").selectExpr(
-        "*", f"explode(sequence({cell(start)}, {cell(f'{end} - 1')})) AS _cell"
-    )
-    all_widths = ", ".join(f"{width}L" for width in widths)
-    probes = points.selectExpr("*", f"explode(array({all_widths})) AS _width").selectExpr(
-        "*", f"{cell(at)} AS _cell"
+    width, all_widths = F.col("_width"), F.lit(list(widths)).cast("array<bigint>")
+    fitting = F.array_min(F.filter(all_widths, lambda candidate: end - start <= candidate))
+    first_cell = F.floor(start / width)
+    last_cell = F.coalesce(F.floor((end - 1) / width), F.lit(0))
+    filed = intervals.withColumn("_width", F.coalesce(fitting, F.lit(widths[-1]))).withColumn(
+        "_cell", F.explode(F.sequence(first_cell, last_cell))
     )
+    probes = points.withColumn("_width", F.explode(all_widths))
     return (
-        probes.join(filed.hint("merge"), ["_cell", "_width", *keys])
-        .where(f"{start} <= {at} AND coalesce({at} < {end}, true)")
+        probes.withColumn("_cell", F.floor(at / width))
+        .join(filed, ["_cell", "_width", *keys])
+        .where((start <= at) & (end.isNull() | (at < end)))
         .drop("_width", "_cell")
     )

@@ -1,6 +1,6 @@
 """Batch jobs and reports.
 
-A module holds the work itself, as functions of DataFrames or of source and target locations, and
-ends with functions of `(spark, data_dir)` that run it on a folder of recorded tables. The module
-of the same name ending in `_sql` states the same results in DuckDB SQL, as a cross-check.
+A module holds the work itself, as functions of DataFrames and stores, and ends with functions of
+`(spark, data_dir)` that run it on a folder of recorded tables. The module of the same name ending
+in `_sql` states the same results in DuckDB SQL, as a cross-check.
 """

@@ -191,13 +191,15 @@ legs AS (
       AND b.arrival - a.arrival BETWEEN 1 AND 3600)"""
 
 
-def history(listed: str, versions: str, keys: list[str], tracked: list[str], output: str) -> str:
+def history(listed: str, versions: str, keys: list[str], tracked: list[str], output: str = "") -> str:
     """The type 2 history of rows that are unique by feed, version and keys.
 
     Within a run, the feed's version number and the row number of the equal rows grow in step, so
-    their difference names the run. `output` selects from the run's last row.
+    their difference names the run. `output` selects from the run's last row, by default the keys
+    and the tracked columns.
     """
     alike = ", ".join(["data_id", *keys, *tracked])
+    output = output or ", ".join([*keys, *tracked])
     return f"""(
     WITH numbered_versions AS (
         SELECT data_id, version, row_number() OVER feed AS n, lead(version) OVER feed AS next_version

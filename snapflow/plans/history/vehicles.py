@@ -3,9 +3,9 @@
 import dataclasses
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from snapflow.functions.times import DAY, time_slice
 from snapflow.operators.entities import POSITION, VEHICLE_COLUMNS, vehicle_entities
 from snapflow.operators.history import (
     END,
@@ -13,73 +13,48 @@ from snapflow.operators.history import (
     HistorySpec,
     change_feed,
     change_history,
+    current_rows,
     snapshot_history,
     valid_at,
+    without_late,
 )
-from snapflow.operators.ordered import fold_following
-from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies, keep_first
-from snapflow.plans.history_table import HISTORY, HistoryTable
+from snapflow.operators.ordered import so_far
+from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies, never_broadcast
+from snapflow.plans.history.table import HISTORY, HistoryTable
 from snapflow.sources.recordings import read_table
 from snapflow.sources.store import Store, Write, replace, upsert
 
 DUPLICATE_ENTITIES = "duplicate_entities"
-
-_ENTITY_KEY = ("version", "data_id", "trip_id", "vehicle_id")
-# Where a snapshot lists a key several times, the first in this order is kept.
-_PREFERENCE = ("position_update_ts DESC", "entity_id DESC", "entity_index DESC")
-
-
-def kept_vehicles(snapshots: DataFrame) -> DataFrame:
-    """One row per distinct snapshot, trip and vehicle: the one with the newest report."""
-    return resolve_duplicates(vehicle_entities(snapshots))
-
-
-def resolve_duplicates(positions: DataFrame) -> DataFrame:
-    """Of flat positions, the preferred one per snapshot, trip and vehicle."""
-    return keep_first(positions, _ENTITY_KEY, _PREFERENCE)
-
-
-VEHICLES = HistorySpec(VEHICLE_COLUMNS, keys=("trip_id", "vehicle_id"), extract=kept_vehicles)
-
-
-def vehicle_spec(untracked: Sequence[str] = ()) -> HistorySpec:
-    """The vehicle history in which changes of the `untracked` attributes open no new row."""
-    return dataclasses.replace(VEHICLES, untracked=tuple(untracked))
+CHANGES = "changes"
+
+# Where a snapshot lists a trip and vehicle several times, the newest report counts.
+VEHICLES = HistorySpec(
+    VEHICLE_COLUMNS,
+    keys=("trip_id", "vehicle_id"),
+    unnest=vehicle_entities,
+    preference=("position_update_ts", "entity_id", "entity_index"),
+)
 
 
 def quarantine_duplicates(snapshots: DataFrame) -> Write:
-    """The write that files the entities which `kept_vehicles` drops from distinct snapshots.
+    """The write that files the entities of distinct snapshots which the vehicle history ignores.
 
     `conflicting` tells an entity that disagrees with the kept one from a harmless copy.
     """
-    window = (
-        f"(PARTITION BY {', '.join(_ENTITY_KEY)} ORDER BY {', '.join(_PREFERENCE)}"
-        " ROWS UNBOUNDED PRECEDING)"
-    )
-    attributes = f"struct({', '.join(VEHICLES.tracked)})"
-    dropped = (
-        vehicle_entities(snapshots)
-        .selectExpr(
-            *SNAPSHOT_KEY,
-            "entity_index",
-            *VEHICLES.keys,
-            f"first(entity_index) OVER {window} AS kept_index",
-            f"NOT first({attributes}) OVER {window} <=> {attributes} AS conflicting",
-            "'duplicate_key' AS reason",
-        )
-        .where("entity_index != kept_index")
-    )
-    return upsert(DUPLICATE_ENTITIES, dropped, [*SNAPSHOT_KEY, "entity_index"])
-
-
-def flag_late(deliveries: DataFrame, keys: Sequence[str] = ("data_id",)) -> DataFrame:
-    """Add `is_late` to distinct versions: whether a greater version of the feed landed earlier."""
-    overtaken = fold_following(
-        deliveries, keys, ["version"], time_slice("version", DAY), overtaken_at=("min", "landed_at")
-    )
-    return overtaken.selectExpr(
-        "* EXCEPT (overtaken_at)", "(overtaken_at < landed_at) IS TRUE AS is_late"
+    same_key = Window.partitionBy(*SNAPSHOT_KEY, *VEHICLES.keys)
+    kept_first = so_far(same_key.orderBy(*map(F.desc, VEHICLES.preference)))
+    attributes = F.struct(*VEHICLES.tracked)
+    entities = vehicle_entities(snapshots).select(
+        "data_id",
+        "version",
+        "entity_index",
+        *VEHICLES.keys,
+        F.first("entity_index").over(kept_first).alias("kept_index"),
+        (F.first(attributes).over(kept_first) != attributes).alias("conflicting"),
+        F.lit("duplicate_key").alias("reason"),
     )
+    ignored = entities.where("entity_index != kept_index")
+    return upsert(DUPLICATE_ENTITIES, ignored, [*SNAPSHOT_KEY, "entity_index"])
 
 
 def answer_lookups(lookups: DataFrame, history: DataFrame) -> DataFrame:
@@ -89,11 +64,11 @@ def answer_lookups(lookups: DataFrame, history: DataFrame) -> DataFrame:
     """
     asked = lookups.dropna(subset=["vehicle_id", "asked_at"])
     values = ("trip_id", "position_update_ts", *POSITION, START, END)
-    answers = valid_at(asked, history, ["data_id", "vehicle_id"], "asked_at")
+    answers = valid_at(never_broadcast(asked), history, ["data_id", "vehicle_id"], "asked_at")
     return (
         lookups.select("lookup_id")
-        .join(answers.selectExpr("lookup_id", *values), "lookup_id", "left")
-        .selectExpr("lookup_id", f"{START} IS NOT NULL AS found", *values)
+        .join(answers, "lookup_id", "left")
+        .select("lookup_id", F.isnotnull(START).alias("found"), *values)
     )
 
 
@@ -114,30 +89,35 @@ def vehicle_history_tracked(
     untracked: Sequence[str] = ("entity_id", "position_update_ts"),
 ) -> DataFrame:
     """A smaller vehicle history in which, by default, only movement opens a new row."""
-    return snapshot_history(_recorded(spark, data_dir), vehicle_spec(untracked))
+    spec = dataclasses.replace(VEHICLES, untracked=tuple(untracked))
+    return snapshot_history(_recorded(spark, data_dir), spec)
 
 
 def vehicle_history_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history up to the recorded cursors, catch up, and list the rows this touched."""
     snapshots = _recorded(spark, data_dir)
     cursors = read_table(spark, data_dir, "feed_cursors")
-    table = HistoryTable(Store.scratch(spark, "history"), VEHICLES)
-    table.rebuild(
-        snapshots.join(cursors, "data_id").where("version <= latest_version").drop("latest_version")
-    )
+    store = Store.scratch(spark, "history")
+    table = HistoryTable(store, VEHICLES)
+    table.rebuild(snapshots.join(cursors, "data_id").where("version <= latest_version"))
+    stopped_at = store.commits
     table.advance(snapshots)
-    action = f"""CASE WHEN (unix_seconds({START}) <= latest_version) IS NOT TRUE THEN 'inserted'
-                      WHEN {END} IS NOT NULL THEN 'closed' END AS action"""
-    written = table.store.last_written(HISTORY).join(cursors, "data_id", "left")
-    return written.selectExpr(*VEHICLES.output, action).where("action IS NOT NULL")
+
+    was_open = F.unix_seconds(START) <= F.col("latest_version")
+    return (
+        store.read(HISTORY, after=stopped_at)
+        .join(cursors, "data_id", "left")
+        .withColumn("action", F.when(was_open, "closed").otherwise("inserted"))
+        .where((F.col("action") == "inserted") | F.isnotnull(END))
+        .drop("latest_version")
+    )
 
 
 def history_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history without its late snapshots, splice them in, and list what that changed."""
     snapshots = _recorded(spark, data_dir)
-    deliveries = flag_late(snapshots.select(*SNAPSHOT_KEY, "landed_at").distinct())
     table = HistoryTable(Store.scratch(spark, "history"), VEHICLES)
-    table.rebuild(snapshots, versions=deliveries.where("NOT is_late"))
+    table.rebuild(without_late(snapshots))
     return table.repair(snapshots)
 
 
@@ -153,13 +133,13 @@ def vehicle_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the inserts, updates and deletes between consecutive snapshots, and read them back."""
     store = Store.scratch(spark, "changes")
     history = snapshot_history(_recorded(spark, data_dir), VEHICLES)
-    store.commit(replace("changes", change_feed(history, VEHICLES)))
-    return store.read("changes")
+    store.commit(replace(CHANGES, change_feed(history, VEHICLES)))
+    return store.read(CHANGES)
 
 
 def current_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each vehicle of a feed's last snapshot is, and since when that has held."""
-    return snapshot_history(_recorded(spark, data_dir), VEHICLES).where(f"{END} IS NULL").drop(END)
+    return current_rows(_recorded(spark, data_dir), VEHICLES).drop(END)
 
 
 def positions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

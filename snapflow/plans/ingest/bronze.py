@@ -6,33 +6,44 @@ from it, so any load can be interrupted and repeated.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapflow.functions.documents import payload_entity_count, to_payload
 from snapflow.functions.times import utc_day
-from snapflow.operators.rows import aggregate, drop_copies, keep_first, on_days_of
-from snapflow.plans.polls import POLL_ORDER, changed_polls, judge_polls, quarantine_polls, verdicts
-from snapflow.session import cached, materialize
+from snapflow.operators.rows import drop_copies, keep_first, never_broadcast, on_days_of
+from snapflow.plans.ingest.polls import (
+    POLL_ORDER,
+    changed_polls,
+    judge_polls,
+    quarantine_polls,
+    verdicts,
+)
+from snapflow.session import cached, materialize, use_all_cores
 from snapflow.sources.recordings import read_table
 from snapflow.sources.store import Store, Write, append, replace
 
 BRONZE = "bronze"
 BLOB_KEY = ("blob_id", "data_id")
 PUBLICATION_KEY = (*BLOB_KEY, "update_ts")
-UPDATE_DAY = f"{utc_day('unix_seconds(update_ts)')} AS update_day"
-ENTITY_COUNT = f"{payload_entity_count('payload')} AS entity_count"
+
+
+def update_day() -> Column:
+    """`update_day`, the UTC date of `update_ts`, by which the bronze table is partitioned."""
+    return utc_day(F.unix_seconds("update_ts")).alias("update_day")
 
 
 def load_changed_polls(polls: DataFrame, store: Store) -> None:
     """Append an envelope for every poll that saw its feed change, and quarantine faulty polls.
 
-    Changes are found on the verdicts alone. Only the bodies of the polls that are kept become
-    payloads.
+    Changes are found on the verdicts alone, so no body is sorted by time. Only the bodies of the
+    polls that are kept become payloads.
     """
     checked = materialize(drop_copies(verdicts(judge_polls(polls)), ["poll_id"]), "verdicts")
     changed = not_stored(changed_polls(checked), store, ["poll_id"], days_of=checked)
-    kept = drop_copies(polls.select("poll_id", "feed_body").join(changed, "poll_id"), ["poll_id"])
-    store.commit(append_envelopes(kept, "parse_json(feed_body)"), quarantine_polls(checked))
+    bodies = drop_copies(polls.select("poll_id", "feed_body"), ["poll_id"])
+    kept = never_broadcast(bodies).join(changed, "poll_id")
+    store.commit(append_envelopes(kept, "feed_body"), quarantine_polls(checked))
 
 
 def merge_polls(polls: DataFrame, store: Store, key: Sequence[str] = PUBLICATION_KEY) -> None:
@@ -42,17 +53,15 @@ def merge_polls(polls: DataFrame, store: Store, key: Sequence[str] = PUBLICATION
     With `BLOB_KEY` it is not, at the price of checking the stored keys of all days.
     """
     with cached(judge_polls(polls)) as judged:
-        firsts = keep_first(judged.where("reason IS NULL"), key, POLL_ORDER)
+        firsts = keep_first(judged.where("reason IS NULL"), key, *POLL_ORDER)
         missing = not_stored(firsts, store, key, days_of=judged if "update_ts" in key else None)
-        store.commit(
-            append_envelopes(missing, "parse_json(feed_body)"), quarantine_polls(verdicts(judged))
-        )
+        store.commit(append_envelopes(missing, "feed_body"), quarantine_polls(verdicts(judged)))
 
 
 def adopt_envelopes(envelopes: DataFrame, store: Store) -> None:
     """Take over the envelopes of another collector, whose payloads are text, once each."""
     missing = not_stored(drop_copies(envelopes, BLOB_KEY), store, BLOB_KEY)
-    store.commit(append_envelopes(missing, to_payload("payload")))
+    store.commit(append_envelopes(missing, "payload"))
 
 
 def compact_envelopes(envelopes: DataFrame, store: Store) -> None:
@@ -60,11 +69,9 @@ def compact_envelopes(envelopes: DataFrame, store: Store) -> None:
 
     `envelopes` may be the store's own table, which stays readable until the new one is complete.
     """
-    order = ["update_ts", *(column for column in POLL_ORDER if column in envelopes.columns)]
-    payload = to_payload("payload") if ("payload", "string") in envelopes.dtypes else "payload"
     layout = ["data_id", "update_day"]
-    rows = _laid_out(keep_first(envelopes, BLOB_KEY, order), payload, layout)
-    store.commit(replace(BRONZE, rows, layout))
+    firsts = keep_first(_with_source(envelopes), BLOB_KEY, "update_ts", *POLL_ORDER)
+    store.commit(replace(BRONZE, _laid_out(firsts, "payload", layout), layout))
 
 
 def not_stored(
@@ -78,23 +85,37 @@ def not_stored(
         return rows
     stored = store.read(BRONZE)
     if days_of is not None:
-        stored = on_days_of(stored, days_of.selectExpr(UPDATE_DAY))
+        stored = on_days_of(stored, days_of.select(update_day()))
     return rows.join(stored, list(key), "left_anti")
 
 
-def append_envelopes(rows: DataFrame, payload: str) -> Write:
-    """The write that appends rows as envelopes. `payload` is an SQL expression of type VARIANT."""
-    return append(BRONZE, _laid_out(rows, payload, ["update_day"]), ["update_day"])
+def append_envelopes(rows: DataFrame, document: str) -> Write:
+    """The write that appends rows as envelopes, with the column `document` as their payload."""
+    return append(BRONZE, _laid_out(_with_source(rows), document, ["update_day"]), ["update_day"])
 
 
-def _laid_out(rows: DataFrame, payload: str, layout: Sequence[str]) -> DataFrame:
+def list_envelopes(store: Store) -> DataFrame:
+    """The bronze table with `entity_count` in place of each payload."""
+    counted = store.read(BRONZE).withColumn("entity_count", payload_entity_count("payload"))
+    return counted.drop("payload")
+
+
+def _with_source(rows: DataFrame) -> DataFrame:
+    """Give envelopes that came from no poll a null `poll_id` and `polled_at`."""
+    if "poll_id" in rows.columns:
+        return rows
+    unknown = F.lit(None)
+    return rows.withColumns(
+        {"polled_at": unknown.cast("timestamp"), "poll_id": unknown.cast("bigint")}
+    )
+
+
+def _laid_out(rows: DataFrame, document: str, layout: Sequence[str]) -> DataFrame:
     """Envelopes, rebalanced so that a small folder gets one file and a large one many tasks."""
-    polled = "poll_id" in rows.columns
-    source = POLL_ORDER if polled else ("timestamp(NULL) AS polled_at", "bigint(NULL) AS poll_id")
+    is_text = (document, "string") in rows.dtypes
+    payload = (to_payload(F.col(document)) if is_text else F.col(document)).alias("payload")
     return (
-        rows.selectExpr(
-            "update_ts", "data_id", "blob_id", f"{payload} AS payload", *source, UPDATE_DAY
-        )
+        rows.select("update_ts", "data_id", "blob_id", payload, *POLL_ORDER, update_day())
         .hint("rebalance", *layout)
         .sortWithinPartitions(*dict.fromkeys([*layout, "data_id", "update_ts"]))
     )
@@ -103,37 +124,35 @@ def _laid_out(rows: DataFrame, payload: str, layout: Sequence[str]) -> DataFrame
 def ingest_polls_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the poll log into a new bronze table, skipping unchanged publications, and list it."""
     store = Store.scratch(spark, "bronze")
-    load_changed_polls(read_table(spark, data_dir, "feed_polls"), store)
-    return store.read(BRONZE).selectExpr("poll_id", "data_id", "blob_id", "update_ts", ENTITY_COUNT)
+    load_changed_polls(use_all_cores(read_table(spark, data_dir, "feed_polls")), store)
+    return list_envelopes(store).select("poll_id", "data_id", "blob_id", "update_ts", "entity_count")
 
 
 def ingest_resume_into_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the poll log into the envelopes of an earlier collector, and list old and new ones."""
     store = Store.scratch(spark, "bronze")
     adopt_envelopes(read_table(spark, data_dir, "bronze_envelopes"), store)
-    merge_polls(read_table(spark, data_dir, "feed_polls"), store, BLOB_KEY)
-    return store.read(BRONZE).selectExpr(
-        "data_id",
-        "blob_id",
-        "if(poll_id IS NULL, 'stored', 'added') AS origin",
-        "poll_id",
-        "update_ts",
-        ENTITY_COUNT,
+    merge_polls(use_all_cores(read_table(spark, data_dir, "feed_polls")), store, BLOB_KEY)
+    origin = F.when(F.isnull("poll_id"), "stored").otherwise("added").alias("origin")
+    return list_envelopes(store).select(
+        "data_id", "blob_id", origin, "poll_id", "update_ts", "entity_count"
     )
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the recorded envelopes without repeats, and compare each feed-day with the original."""
+    """Rewrite the recorded envelopes without repeats, and compare each feed-day before and after."""
     envelopes = read_table(spark, data_dir, "bronze_envelopes")
     store = Store.scratch(spark, "bronze")
     compact_envelopes(envelopes, store)
-    before = aggregate(envelopes, ["data_id", UPDATE_DAY], "count(*) AS rows_before")
-    after = aggregate(
-        store.read(BRONZE).selectExpr("*", ENTITY_COUNT),
-        ["data_id", "update_day"],
-        "count(*) AS rows_after",
-        "min(update_ts) AS first_update_ts",
-        "max(update_ts) AS last_update_ts",
-        "sum(entity_count) AS entities",
+    before = envelopes.groupBy("data_id", update_day()).agg(F.count("*").alias("rows_before"))
+    after = (
+        list_envelopes(store)
+        .groupBy("data_id", "update_day")
+        .agg(
+            F.count("*").alias("rows_after"),
+            F.min("update_ts").alias("first_update_ts"),
+            F.max("update_ts").alias("last_update_ts"),
+            F.sum("entity_count").alias("entities"),
+        )
     )
     return before.join(after, ["data_id", "update_day"])

@@ -1,11 +1,16 @@
 """Nested snapshots as flat, typed rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.functions.times import LOCAL_ZONE, epoch_instant, epoch_seconds, wall_clock
-from snapflow.operators.entities import alert_entities, stop_updates, vehicle_entities
-from snapflow.operators.rows import SNAPSHOT_KEY, aggregate, drop_copies
+from snapflow.operators.entities import (
+    alert_entities,
+    stop_updates,
+    vehicle_entities,
+    with_stop_instants,
+)
+from snapflow.operators.rows import drop_copies
 from snapflow.sources.recordings import read_table
 
 POSITION_COMMENTS = {
@@ -20,26 +25,24 @@ POSITION_COMMENTS = {
     "vehicle_longitude": "Degrees east, as reported.",
 }
 
+_ENTITY = ("data_id", "version", "entity_index")
+
 
 def flat_positions(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per listed vehicle, with true instants and the wall-clock times of `zone`.
 
     Nothing is filtered or merged, and there is no shuffle. Works on streams too.
     """
-    published = epoch_seconds("header.timestamp")
-    vehicles = vehicle_entities(
-        snapshots.selectExpr(
-            "*",
-            f"timestamp_seconds({published}) AS snapshot_ts",
-            f"{wall_clock(published, zone)} AS snapshot_local",
-        )
-    ).selectExpr(
-        "*", f"{wall_clock('unix_seconds(position_update_ts)', zone)} AS position_update_local"
+    published = epoch_seconds(F.col("header.timestamp"))
+    dated = snapshots.withColumns(
+        {"snapshot_ts": F.timestamp_seconds(published), "snapshot_local": wall_clock(published, zone)}
     )
+    reported_local = wall_clock(F.unix_seconds("position_update_ts"), zone)
+    vehicles = vehicle_entities(dated).withColumn("position_update_local", reported_local)
     return vehicles.select(
         *(column for column in vehicles.columns if column not in POSITION_COMMENTS),
         *(
-            F.expr(column).alias(column, metadata={"comment": comment})
+            F.col(column).alias(column, metadata={"comment": comment})
             for column, comment in POSITION_COMMENTS.items()
         ),
     )
@@ -56,40 +59,33 @@ def create_positions_view(
 def flat_trip_updates(snapshots: DataFrame) -> DataFrame:
     """One row per listed trip and stop. A trip without stops, such as a canceled one, gives one."""
     trip = ("entity_id", "trip_id", "route_id", "trip_relationship")
-    return stop_updates(drop_copies(snapshots), *trip, keep_stopless=True).selectExpr(
-        *SNAPSHOT_KEY,
-        "entity_index",
-        "stop_index",
-        *trip,
-        "stop_id",
-        "stop_sequence",
-        "stop_relationship",
-        "timestamp_seconds(arrival) AS arrival_ts",
-        "timestamp_seconds(departure) AS departure_ts",
-    )
+    stop = ("stop_id", "stop_sequence", "stop_relationship", "arrival_ts", "departure_ts")
+    stops = stop_updates(drop_copies(snapshots), *trip, keep_stopless=True)
+    return with_stop_instants(stops).select(*_ENTITY, "stop_index", *trip, *stop)
 
 
 def flat_alert_targets(snapshots: DataFrame) -> DataFrame:
     """One row per listed alert and target, with its `scope`. An alert without targets gives one."""
+    has_agency, has_route, has_stop = map(F.isnotnull, ("agency_id", "route_id", "stop_id"))
+    scope = (
+        F.when(has_route & has_stop, "route_stop")
+        .when(has_stop, "stop")
+        .when(has_route, "route")
+        .when(has_agency, "agency")
+        .otherwise("none")
+    )
     return (
         alert_entities(drop_copies(snapshots), "alert_id", "targets")
-        .selectExpr("*", "posexplode_outer(targets) AS (target_index, target)")
-        .selectExpr(
-            *SNAPSHOT_KEY,
-            "entity_index",
+        .select("*", F.posexplode_outer("targets").alias("target_index", "target"))
+        .select(
+            *_ENTITY,
             "target_index",
             "alert_id",
-            "target.agencyId AS agency_id",
-            "target.routeId AS route_id",
-            "target.stopId AS stop_id",
-        )
-        .selectExpr(
-            "*",
-            """CASE WHEN stop_id IS NOT NULL THEN if(route_id IS NULL, 'stop', 'route_stop')
-                    WHEN route_id IS NOT NULL THEN 'route'
-                    WHEN agency_id IS NOT NULL THEN 'agency'
-                    ELSE 'none' END AS scope""",
+            F.col("target.agencyId").alias("agency_id"),
+            F.col("target.routeId").alias("route_id"),
+            F.col("target.stopId").alias("stop_id"),
         )
+        .withColumn("scope", scope)
     )
 
 
@@ -99,28 +95,27 @@ def flat_alert_texts(snapshots: DataFrame) -> DataFrame:
     Language tags are put in lower case, and a missing one is 'und' (undetermined).
     """
 
-    def languages(translations: str) -> str:
-        tag = "if(tag IS NULL OR tag = '', 'und', lower(tag))"
-        return f"nvl(transform({translations}.language, tag -> {tag}), array())"
+    def languages(translations: Column) -> Column:
+        tags = translations.language
+        known = F.transform(tags, lambda tag: F.when(tag != "", F.lower(tag)).otherwise("und"))
+        return F.coalesce(known, F.array())
 
-    def first_text(translations: str, tags: str) -> str:
-        return f"get({translations}, int(array_position({tags}, language)) - 1).text"
+    def first_text(translations: Column, tags: str) -> Column:
+        position = F.array_position(tags, F.col("language")).cast("int")
+        return F.get(translations, position - 1).text
 
+    headers, descriptions = F.col("headers"), F.col("descriptions")
     return (
         alert_entities(drop_copies(snapshots), "alert_id", "headers", "descriptions")
-        .selectExpr(
-            "*",
-            f"{languages('headers')} AS header_tags",
-            f"{languages('descriptions')} AS description_tags",
-        )
-        .selectExpr("*", "explode(array_union(header_tags, description_tags)) AS language")
-        .selectExpr(
-            *SNAPSHOT_KEY,
-            "entity_index",
+        .withColumn("header_tags", languages(headers))
+        .withColumn("description_tags", languages(descriptions))
+        .withColumn("language", F.explode(F.array_union("header_tags", "description_tags")))
+        .select(
+            *_ENTITY,
             "language",
             "alert_id",
-            f"{first_text('headers', 'header_tags')} AS header_text",
-            f"{first_text('descriptions', 'description_tags')} AS description_text",
+            first_text(headers, "header_tags").alias("header_text"),
+            first_text(descriptions, "description_tags").alias("description_text"),
         )
     )
 
@@ -130,28 +125,21 @@ def flat_alert_periods(snapshots: DataFrame) -> DataFrame:
 
     A missing bound is open, so an alert without periods gives one active row.
     """
+    period, start, end = F.col("period"), F.col("start_ts"), F.col("end_ts")
+    published = F.timestamp_seconds("version")
+    state = (
+        F.when(period.start.isNotNull() & start.isNull(), "invalid")
+        .when(period.end.isNotNull() & end.isNull(), "invalid")
+        .when(end < start, "invalid")
+        .when(published < start, "upcoming")
+        .when(published >= end, "expired")
+        .otherwise("active")
+    )
     return (
         alert_entities(drop_copies(snapshots), "alert_id", "periods")
-        .selectExpr("*", "posexplode_outer(periods) AS (period_index, period)")
-        .selectExpr(
-            "*",
-            f"{epoch_instant('period.start')} AS start_ts",
-            f"{epoch_instant('period.end')} AS end_ts",
-        )
-        .selectExpr(
-            *SNAPSHOT_KEY,
-            "entity_index",
-            "period_index",
-            "alert_id",
-            "start_ts",
-            "end_ts",
-            """CASE WHEN (period.start IS NOT NULL AND start_ts IS NULL)
-                      OR (period.end IS NOT NULL AND end_ts IS NULL)
-                      OR end_ts < start_ts THEN 'invalid'
-                    WHEN version < unix_seconds(start_ts) THEN 'upcoming'
-                    WHEN version >= unix_seconds(end_ts) THEN 'expired'
-                    ELSE 'active' END AS state""",
-        )
+        .select("*", F.posexplode_outer("periods").alias("period_index", "period"))
+        .withColumns({"start_ts": epoch_instant(period.start), "end_ts": epoch_instant(period.end)})
+        .select(*_ENTITY, "period_index", "alert_id", start, end, state.alias("state"))
     )
 
 

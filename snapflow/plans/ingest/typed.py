@@ -4,11 +4,17 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-
-from snapflow.functions.documents import is_object, list_length, parse_document
-from snapflow.functions.text import diagnostic_sample
+from pyspark.sql import functions as F
+
+from snapflow.functions.documents import (
+    diagnostic_sample,
+    is_object,
+    list_length,
+    parse_document,
+    sum_over,
+)
 from snapflow.operators.rows import drop_copies, evaluate_once
-from snapflow.plans.bronze import BLOB_KEY
+from snapflow.plans.ingest.bronze import PUBLICATION_KEY
 from snapflow.schemas import FEED_KINDS, SERVICE_ALERTS, TRIP_UPDATES, VEHICLE_POSITIONS
 from snapflow.session import cached
 from snapflow.sources.recordings import read_table
@@ -17,18 +23,21 @@ from snapflow.sources.store import Store, replace
 
 REJECTED_DOCUMENTS = "rejected_documents"
 
-# What one entity, `e`, contributes to the count of usable details in a document of each kind.
+# What one entity contributes to the count of usable details in a document of each kind.
 _DETAILS = {
-    VEHICLE_POSITIONS: "int(e.vehicle.position.latitude IS NOT NULL)",
-    TRIP_UPDATES: list_length("filter(e.tripUpdate.stopTimeUpdate.stopSequence, s -> s IS NOT NULL)"),
-    SERVICE_ALERTS: list_length("e.alert.informedEntity"),
+    VEHICLE_POSITIONS: lambda e: e.vehicle.position.latitude.isNotNull().cast("int"),
+    TRIP_UPDATES: lambda e: F.array_size(F.array_compact(e.tripUpdate.stopTimeUpdate.stopSequence)),
+    SERVICE_ALERTS: lambda e: F.array_size(e.alert.informedEntity),
 }
 
 
 def parse_documents(rows: DataFrame, text: str, kind: str) -> DataFrame:
-    """Put `header` and `entity` in place of the column `text`. Unreadable texts give no row."""
-    parsed = evaluate_once(rows, document=parse_document(text, kind)).where("document IS NOT NULL")
-    return parsed.selectExpr(f"* EXCEPT ({text}, document)", "document.*")
+    """Put `header` and `entity` in place of the column `text`, which holds JSON or a VARIANT.
+
+    Unreadable documents give no row.
+    """
+    parsed = evaluate_once(rows, document=parse_document(F.col(text).cast("string"), kind))
+    return parsed.where("document IS NOT NULL").select("*", "document.*").drop(text, "document")
 
 
 def split_by_kind(
@@ -38,25 +47,25 @@ def split_by_kind(
 
     `documents` have the column `text` and a `feed_kind`, which is null for unknown feeds.
     """
+    feed_kind = F.col("feed_kind")
     tables = {
-        kind: parse_documents(documents.where(f"feed_kind = '{kind}'").drop("feed_kind"), text, kind)
+        kind: parse_documents(documents.where(feed_kind == kind).drop("feed_kind"), text, kind)
         for kind in kinds
     }
-    rejected = documents.where(f"feed_kind IS NULL OR NOT {is_object(text)}").selectExpr(
-        f"* EXCEPT ({text}, feed_kind)",
-        "if(feed_kind IS NULL, 'unknown_feed', 'bad_json') AS reason",
-        f"{diagnostic_sample(text)} AS sample",
+    tables[REJECTED_DOCUMENTS] = (
+        documents.where(feed_kind.isNull() | ~is_object(F.col(text)))
+        .withColumn("reason", F.when(feed_kind.isNull(), "unknown_feed").otherwise("bad_json"))
+        .withColumn("sample", diagnostic_sample(text))
+        .drop(text, "feed_kind")
     )
-    return tables | {REJECTED_DOCUMENTS: rejected}
+    return tables
 
 
 def build_typed_tables(envelopes: DataFrame, feeds: DataFrame, store: Store) -> None:
     """Route envelopes by the registry and replace the typed tables and their quarantine."""
-    texts = envelopes.selectExpr("data_id", "blob_id", "update_ts", "string(payload) AS payload")
-    routed = drop_copies(texts, [*BLOB_KEY, "update_ts"]).join(
-        feeds_of_kind(feeds, *FEED_KINDS), "data_id", "left"
-    )
-    with cached(routed):
+    texts = envelopes.select(*PUBLICATION_KEY, F.col("payload").cast("string"))
+    kinds = feeds_of_kind(feeds, *FEED_KINDS)
+    with cached(drop_copies(texts, PUBLICATION_KEY).join(kinds, "data_id", "left")) as routed:
         tables = split_by_kind(routed, "payload")
         store.commit(*(replace(table, rows) for table, rows in tables.items()))
 
@@ -67,17 +76,16 @@ def describe_documents(store: Store) -> DataFrame:
     `detail_count` counts what makes a document of its kind useful: positioned vehicles, numbered
     stops or alert targets.
     """
-    described = [
-        store.read(kind).selectExpr(
-            "* EXCEPT (entity)",
-            f"'{kind}' AS feed_kind",
-            f"{list_length('entity')} AS entity_count",
-            f"nvl(aggregate(entity, 0L, (total, e) -> total + {details}), 0) AS detail_count",
-        )
-        for kind, details in _DETAILS.items()
-        if kind in store
-    ]
-    return reduce(DataFrame.unionByName, described)
+
+    def describe(kind: str) -> DataFrame:
+        described = {
+            "feed_kind": F.lit(kind),
+            "entity_count": list_length("entity"),
+            "detail_count": sum_over(F.col("entity"), _DETAILS[kind]),
+        }
+        return store.read(kind).withColumns(described).drop("entity")
+
+    return reduce(DataFrame.unionByName, (describe(kind) for kind in FEED_KINDS if kind in store))
 
 
 def bronze_to_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +94,13 @@ def bronze_to_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     envelopes = read_table(spark, data_dir, "bronze_envelopes")
     build_typed_tables(envelopes, read_table(spark, data_dir, "feeds"), store)
     envelope = ("data_id", "blob_id", "update_ts")
-    typed = describe_documents(store).selectExpr(
+    typed = describe_documents(store).select(
         *envelope,
-        "feed_kind AS target",
-        "header.gtfsRealtimeVersion AS gtfs_version",
+        F.col("feed_kind").alias("target"),
+        F.col("header.gtfsRealtimeVersion").alias("gtfs_version"),
         "header.incrementality",
         "entity_count",
         "detail_count",
     )
-    rejected = store.read(REJECTED_DOCUMENTS).selectExpr(*envelope, "reason AS target")
+    rejected = store.read(REJECTED_DOCUMENTS).select(*envelope, F.col("reason").alias("target"))
     return typed.unionByName(rejected, allowMissingColumns=True)

@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapflow.functions.text import literal
-from snapflow.operators.rows import aggregate, drop_copies
-from snapflow.plans.bronze import PUBLICATION_KEY
+from snapflow.operators.rows import drop_copies
+from snapflow.plans.ingest.bronze import PUBLICATION_KEY
 from snapflow.schemas import FEED_KINDS, document_layout, json_leaves
+from snapflow.session import use_all_cores
 from snapflow.sources.recordings import read_table
 
 # Keys that an earlier collector added to each payload. They aren't part of the feed.
@@ -33,22 +33,21 @@ def field_inventory(envelopes: DataFrame) -> DataFrame:
     def leaf_counts(payloads: pa.Array) -> pa.Array:
         return pa.array([list(_count_leaves(payload.as_py())) for payload in payloads], _LEAVES)
 
-    counted = envelopes.select(*PUBLICATION_KEY, leaf_counts(F.expr("string(payload)")).alias("found"))
-    inventory = aggregate(
-        drop_copies(counted, PUBLICATION_KEY).selectExpr("data_id", "update_ts", "inline(found)"),
-        ["data_id", "json_path", "json_type"],
-        "sum(leaves) AS occurrences",
-        "count(*) AS envelopes",
-        "min(update_ts) AS first_seen",
-        "max(update_ts) AS last_seen",
+    counted = envelopes.select(
+        *PUBLICATION_KEY, leaf_counts(F.col("payload").cast("string")).alias("found")
     )
-    declared = ", ".join(
-        literal(f"{json_type} {path}") for path, json_type in json_leaves(document_layout(*FEED_KINDS))
-    )
-    return inventory.selectExpr(
-        *inventory.columns[:3],
-        f"json_type || ' ' || json_path IN ({declared}) AS declared",
-        *inventory.columns[3:],
+    declared = [" ".join(leaf) for leaf in json_leaves(document_layout(*FEED_KINDS))]
+    return (
+        drop_copies(counted, PUBLICATION_KEY)
+        .select("data_id", "update_ts", F.inline("found"))
+        .groupBy("data_id", "json_path", "json_type")
+        .agg(
+            F.concat_ws(" ", "json_path", "json_type").isin(declared).alias("declared"),
+            F.sum("leaves").alias("occurrences"),
+            F.count("*").alias("envelopes"),
+            F.min("update_ts").alias("first_seen"),
+            F.max("update_ts").alias("last_seen"),
+        )
     )
 
 
@@ -80,4 +79,4 @@ def _refuse(constant: str) -> None:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields in the recorded payloads, showing what the declared schemas would lose."""
-    return field_inventory(read_table(spark, data_dir, "bronze_envelopes"))
+    return field_inventory(use_all_cores(read_table(spark, data_dir, "bronze_envelopes")))

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapflow.functions.documents import list_length
-from snapflow.functions.times import HOUR, LOCAL_ZONE, time_slice, utc_offset, wall_clock
+from snapflow.functions.times import HOUR, LOCAL_ZONE, local_seconds, time_slice, wall_clock
 from snapflow.operators.entities import trip_entities, vehicle_entities
 from snapflow.operators.ordered import with_previous
-from snapflow.operators.rows import SNAPSHOT_KEY, aggregate, drop_copies, keep_first
+from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies, keep_first, keep_last
 from snapflow.operators.time_joins import as_of_join
 from snapflow.sources.recordings import read_table
 from snapflow.sources.registry import with_agency
@@ -16,16 +17,12 @@ from snapflow.sources.registry import with_agency
 
 def fleet_listings(snapshots: DataFrame) -> DataFrame:
     """Each snapshot as its number of `entities` and its distinct `vehicle_ids` and `trip_ids`."""
-
-    def distinct(ids: str) -> str:
-        return f"array_compact(array_distinct({ids}))"
-
-    return snapshots.selectExpr(
-        "* EXCEPT (header, entity)",
-        f"{list_length('entity.vehicle.vehicle.id')} AS entities",
-        f"{distinct('entity.vehicle.vehicle.id')} AS vehicle_ids",
-        f"{distinct('entity.vehicle.trip.tripId')} AS trip_ids",
-    )
+    listing = {
+        "entities": list_length("entity.vehicle.vehicle.id"),
+        "vehicle_ids": F.array_compact(F.array_distinct("entity.vehicle.vehicle.id")),
+        "trip_ids": F.array_compact(F.array_distinct("entity.vehicle.trip.tripId")),
+    }
+    return snapshots.withColumns(listing).drop("header", "entity")
 
 
 def count_fleet(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,40 +30,35 @@ def count_fleet(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Versions, vehicles and trips are made distinct together, in one pre-aggregated shuffle.
     """
-    ids = "map('version', array(string(version)), 'vehicle', vehicle_ids, 'trip', trip_ids)"
-    members = listings.selectExpr(
-        *keys, "entities", f"{list_length('vehicle_ids')} AS vehicles", f"explode({ids}) AS (kind, ids)"
-    ).selectExpr(
+    ids_by_kind = {
+        "snapshots": F.array(F.col("version").cast("string")),
+        "vehicles": F.col("vehicle_ids"),
+        "trips": F.col("trip_ids"),
+    }
+    all_ids = F.map_from_arrays(F.lit(list(ids_by_kind)), F.array(*ids_by_kind.values()))
+    kind = F.col("kind")
+    sizes = {"entities": F.col("entities"), "vehicles": list_length("vehicle_ids")}
+    members = listings.select("*", F.explode(all_ids).alias("kind", "ids")).select(
         *keys,
-        "kind",
-        "explode(ids) AS id",
-        "if(kind = 'version', entities, 0) AS entities",
-        "if(kind = 'version', vehicles, 0) AS vehicles",
-    )
-    return aggregate(
-        members.distinct(),
-        keys,
-        "count_if(kind = 'version') AS snapshots",
-        "sum(entities) AS entities",
-        "count_if(kind = 'vehicle') AS vehicles",
-        "count_if(kind = 'trip') AS trips",
-        "max(vehicles) AS peak_vehicles",
+        kind,
+        F.explode("ids").alias("id"),
+        *(F.when(kind == "snapshots", size).alias(name) for name, size in sizes.items()),
     )
+    snapshots, vehicles, trips = (F.count_if(kind == name).alias(name) for name in ids_by_kind)
+    entities, peak = F.sum("entities").alias("entities"), F.max("vehicles").alias("peak_vehicles")
+    return members.distinct().groupBy(*keys).agg(snapshots, entities, vehicles, trips, peak)
 
 
 def hourly_fleet(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Vehicles and trips per feed and local hour. The offset tells a repeated hour's two apart."""
-    hour_start = f"{time_slice('version + offset_s', HOUR)} * {HOUR}"
-    listings = (
-        fleet_listings(snapshots)
-        .selectExpr("*", f"{utc_offset('version', zone)} AS offset_s")
-        .selectExpr(
-            "*",
-            f"{wall_clock(hour_start, 'UTC')} AS local_hour",
-            "int(offset_s DIV 60) AS utc_offset_minutes",
-        )
-    )
-    return count_fleet(listings, ["data_id", "local_hour", "utc_offset_minutes"]).drop("entities")
+    version = F.col("version")
+    local = local_seconds(version, zone)
+    hour = {
+        "local_hour": wall_clock(time_slice(local, HOUR) * HOUR, "UTC"),
+        "utc_offset_minutes": ((local - version) / 60).cast("int"),
+    }
+    listings = fleet_listings(snapshots).withColumns(hour)
+    return count_fleet(listings, ["data_id", *hour]).drop("entities")
 
 
 def vehicle_swaps(snapshots: DataFrame, max_gap_s: int = 600) -> DataFrame:
@@ -74,20 +66,19 @@ def vehicle_swaps(snapshots: DataFrame, max_gap_s: int = 600) -> DataFrame:
 
     A trip listed with several vehicles at once counts as having the least of them.
     """
-    listed = vehicle_entities(snapshots, "trip_id", "vehicle_id").where(
-        "trip_id IS NOT NULL AND vehicle_id IS NOT NULL"
-    )
-    sightings = keep_first(listed, ["version", "data_id", "trip_id"], ["vehicle_id"])
+    ids = ["trip_id", "vehicle_id"]
+    listed = vehicle_entities(snapshots, *ids).dropna(subset=ids)
+    sightings = keep_first(listed, [*SNAPSHOT_KEY, "trip_id"], "vehicle_id")
     return (
         with_previous(sightings, ["trip_id", "data_id"], "version", max_gap_s, ["vehicle_id"])
         .where("previous.vehicle_id != vehicle_id")
-        .selectExpr(
+        .select(
             "data_id",
             "trip_id",
             "version",
-            "previous.version AS previous_version",
-            "previous.vehicle_id AS from_vehicle_id",
-            "vehicle_id AS to_vehicle_id",
+            F.col("previous.version").alias("previous_version"),
+            F.col("previous.vehicle_id").alias("from_vehicle_id"),
+            F.col("vehicle_id").alias("to_vehicle_id"),
         )
     )
 
@@ -96,21 +87,22 @@ def add_routes(
     vehicle_snapshots: DataFrame, trip_snapshots: DataFrame, feeds: DataFrame, max_age_s: int = 300
 ) -> DataFrame:
     """Every listed vehicle, with the route and next stop that its agency's trip feed last gave."""
+    trip = ["trip_id", "agency_id"]
     vehicles = vehicle_entities(
         with_agency(drop_copies(vehicle_snapshots), feeds, "left"), "trip_id", "vehicle_id"
     )
-    trips = trip_entities(with_agency(trip_snapshots, feeds), "trip_id", "route_id", "stops")
-    trips = keep_first(
-        trips.selectExpr("* EXCEPT (stops)", "get(stops, 0).stopId AS next_stop_id"),
-        ["version", "agency_id", "trip_id"],
-        ["entity_index DESC", "data_id DESC"],
-    ).selectExpr("agency_id", "trip_id", "version", "route_id", "next_stop_id")
-    return as_of_join(vehicles, trips, ["trip_id", "agency_id"], "version", max_age_s).selectExpr(
-        *SNAPSHOT_KEY,
+    listed = trip_entities(with_agency(trip_snapshots, feeds), "trip_id", "route_id", "stops")
+    listed = listed.withColumn("next_stop_id", F.get("stops", 0).stopId)
+    updates = keep_last(listed, ["version", *trip], "entity_index", "data_id").select(
+        "version", *trip, "route_id", "next_stop_id"
+    )
+    return as_of_join(vehicles, updates, trip, "version", max_age_s).select(
+        "data_id",
+        "version",
         "entity_index",
         "trip_id",
         "vehicle_id",
-        "latest.version AS trip_version",
+        F.col("latest.version").alias("trip_version"),
         "latest.route_id",
         "latest.next_stop_id",
     )

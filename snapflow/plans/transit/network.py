@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapflow.operators.entities import trip_entities
 from snapflow.operators.graphs import TASK_EDGE_LIMIT, connected_components, shortest_paths
-from snapflow.operators.rows import aggregate, keep_first
-from snapflow.plans.arrivals import trip_legs
+from snapflow.operators.quantiles import whole_quantile
+from snapflow.operators.rows import keep_first
+from snapflow.plans.transit.arrivals import trip_legs
 from snapflow.session import materialize
 from snapflow.sources.recordings import read_table
 
-_ENDS = ("from_stop_id AS source", "to_stop_id AS target")
+_LEG_ENDS = {"from_stop_id": "source", "to_stop_id": "target"}
 
 
 def stop_components(snapshots: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
@@ -21,49 +23,52 @@ def stop_components(snapshots: DataFrame, task_limit: int = TASK_EDGE_LIMIT) ->
     """
     links = (
         trip_entities(snapshots, "stops")
-        .selectExpr("data_id", "stops.stopId AS stop_ids")
-        .selectExpr("data_id", "array_min(stop_ids) AS source", "stop_ids")
-        .selectExpr("data_id", "source", "explode(stop_ids) AS target")
+        .withColumn("source", F.array_min("stops.stopId"))
+        .select("data_id", "source", F.explode("stops.stopId").alias("target"))
         .where("target IS NOT NULL")
+        .distinct()
     )
-    stops = connected_components(links.distinct(), ["data_id"], task_limit)
-    sizes = aggregate(stops, ["data_id", "component"], "count(*) AS component_size")
-    return stops.join(sizes, ["data_id", "component"]).selectExpr(
-        "data_id", "node AS stop_id", "component AS component_id", "component_size"
+    stops = connected_components(materialize(links, "stop-links"), ["data_id"], task_limit)
+    sizes = stops.groupBy("data_id", "component").agg(F.count("*").alias("component_size"))
+    return (
+        stops.join(sizes, ["data_id", "component"])
+        .withColumnsRenamed({"node": "stop_id", "component": "component_id"})
+        .select("data_id", "stop_id", "component_id", "component_size")
     )
 
 
 def riding_times(legs: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
     """The least sum of median leg times from each feed's hub to every stop that it leads to."""
-    edges = aggregate(
-        legs,
-        ["data_id", *_ENDS],
-        "count(*) AS legs",
-        "bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY duration)) AS duration",
-        "bigint(NULL) AS departs",
-    )
-    return _from_hubs(edges, ["data_id"], task_limit).selectExpr(
-        "data_id", "node AS stop_id", "origin AS hub_stop_id", "time AS travel_s", "hops"
+    edges = legs.groupBy("data_id", *_LEG_ENDS).agg(
+        F.count("*").alias("legs"),
+        whole_quantile("duration", 0.5).alias("duration"),
+        F.lit(None).cast("bigint").alias("departs"),
     )
+    return _from_hubs(edges, ["data_id"], task_limit).withColumnRenamed("time", "travel_s")
 
 
 def earliest_arrivals(legs: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
     """How early a rider who waits for a day's first leg from the hub can be at each stop."""
     day = ["data_id", "service_day"]
-    edges = aggregate(legs, [*day, *_ENDS, "departs"], "count(*) AS legs", "min(duration) AS duration")
-    return _from_hubs(edges, day, task_limit).selectExpr(
-        *day, "node AS stop_id", "origin AS hub_stop_id", "timestamp_seconds(time) AS earliest_ts"
+    edges = legs.groupBy(*day, *_LEG_ENDS, "departs").agg(
+        F.count("*").alias("legs"), F.min("duration").alias("duration")
     )
+    reached = _from_hubs(edges, day, task_limit)
+    return reached.withColumn("earliest_ts", F.timestamp_seconds("time")).drop("time", "hops")
 
 
 def _from_hubs(edges: DataFrame, keys: Sequence[str], task_limit: int) -> DataFrame:
-    """Shortest paths from each graph's hub: the stop that most legs leave, or the least of those."""
-    edges = materialize(edges, "network")
-    stops = aggregate(
-        edges, [*keys, "source AS origin"], "sum(legs) AS legs", "nvl(min(departs), 0) AS start"
+    """Shortest paths from each graph's hub: the least of the stops that most legs leave."""
+    edges = materialize(edges.withColumnsRenamed(_LEG_ENDS), "network")
+    stops = edges.groupBy(*keys, F.col("source").alias("origin")).agg(
+        F.sum("legs").alias("leaving"), F.zeroifnull(F.min("departs")).alias("start")
+    )
+    hubs = keep_first(stops, keys, F.desc("leaving"), "origin")
+    return (
+        shortest_paths(edges, hubs, keys, task_limit)
+        .withColumnsRenamed({"node": "stop_id", "origin": "hub_stop_id"})
+        .select(*keys, "stop_id", "hub_stop_id", "time", "hops")
     )
-    hubs = keep_first(stops, keys, ["legs DESC", "origin"]).drop("legs")
-    return shortest_paths(edges, hubs, keys, task_limit)
 
 
 def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:

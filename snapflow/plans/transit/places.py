@@ -1,6 +1,7 @@
 """Geography that no feed publishes: stops, waiting places, route shapes and bunches of vehicles."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from snapflow.functions.geo import grid_cell, is_plausible
 from snapflow.functions.proximity import proximity_groups
@@ -8,35 +9,35 @@ from snapflow.functions.times import LOCAL_ZONE
 from snapflow.operators.entities import POSITION, stop_updates, vehicle_entities, with_service_day
 from snapflow.operators.graphs import TASK_EDGE_LIMIT, connected_components
 from snapflow.operators.quantiles import lower_medians
-from snapflow.operators.rows import SNAPSHOT_KEY, aggregate, drop_copies, keep_first
+from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies, keep_last, never_broadcast
 from snapflow.operators.time_joins import band_join, interval_join
-from snapflow.plans.arrivals import (
+from snapflow.plans.transit.arrivals import (
     CALL_KEY,
-    LAST_LISTED,
-    OBSERVED_WITHIN_S,
+    LISTING_ORDER,
     TRIP_KEY,
     arrival_listings,
+    is_observed,
     legs_between,
     observed_calls,
 )
-from snapflow.plans.movements import vehicle_steps
+from snapflow.plans.transit.movements import PREVIOUS_POSITION, located_vehicles, vehicle_steps
 from snapflow.session import materialize
 from snapflow.sources.recordings import read_table
 from snapflow.sources.registry import with_agency
 
-_MEDIAN_POSITION = {"latitude": "vehicle_latitude", "longitude": "vehicle_longitude"}
 # Bins of about a metre for the exact medians of coordinates.
 _COORDINATE_BIN = 2**-17
 # Reports meet legs in cells of this many seconds, a few times the length of a usual leg.
 _LEG_CELL_S = 600
+# Grid cells are numbered row by row, with rows long enough that their ends never touch.
+_ROW_LENGTH = 2**32
 
 
 def trip_reports(snapshots: DataFrame, feeds: DataFrame) -> DataFrame:
     """The distinct times and plausible positions reported for each agency's trips."""
-    fields = ("trip_id", "report_time", *POSITION)
-    reports = vehicle_entities(with_agency(snapshots, feeds), *fields)
-    usable = reports.where(f"trip_id IS NOT NULL AND report_time IS NOT NULL AND {is_plausible()}")
-    return usable.selectExpr("agency_id", *fields).distinct()
+    fields = ["trip_id", "report_time", *POSITION]
+    reports = vehicle_entities(with_agency(snapshots, feeds), *fields).dropna(subset=fields)
+    return reports.where(is_plausible(POSITION)).select("agency_id", *fields).distinct()
 
 
 def locate_stops(
@@ -56,9 +57,7 @@ def locate_stops(
         "report_time",
         band=(0, dwell_s),
     )
-    return lower_medians(
-        matches, ["agency_id", "stop_id"], _MEDIAN_POSITION, _COORDINATE_BIN, {"matches": "true"}
-    )
+    return _median_positions(matches, ["agency_id", "stop_id"], count_as="matches")
 
 
 def infer_shapes(
@@ -75,47 +74,38 @@ def infer_shapes(
     point is the median of all reports in the same place along the path, so that trackers which are
     off by kilometres don't bend the line. `reports` tells how well a point is supported.
     """
+    sent, departs, duration = F.col("report_time"), F.col("departs"), F.col("duration")
     placed = interval_join(
-        trip_reports(vehicle_snapshots, feeds),
+        never_broadcast(trip_reports(vehicle_snapshots, feeds)),
         with_agency(_directed_legs(trip_snapshots, zone), feeds),
         ["trip_id", "agency_id"],
-        "report_time",
-        "departs",
-        "(departs + duration)",
+        at=sent,
+        start=departs,
+        end=departs + duration,
         widths=[_LEG_CELL_S],
-    ).selectExpr("*", f"(report_time - departs) * {points_per_leg} DIV duration AS leg_part")
-    direction = ["agency_id", "route_id", "last_stop_id"]
-    points = lower_medians(
-        placed,
-        [*direction, "stop_sequence", "leg_part"],
-        _MEDIAN_POSITION,
-        _COORDINATE_BIN,
-        {"reports": "true"},
-    )
-    along = f"PARTITION BY {', '.join(direction)} ORDER BY stop_sequence, leg_part"
-    return points.selectExpr(
-        *direction,
-        f"row_number() OVER ({along}) AS point_index",
-        "stop_sequence",
-        *_MEDIAN_POSITION,
-        "reports",
+    ).withColumn("leg_part", F.floor((sent - departs) * points_per_leg / duration))
+    direction, place = ["agency_id", "route_id", "last_stop_id"], ["stop_sequence", "leg_part"]
+    point_index = F.row_number().over(Window.partitionBy(direction).orderBy(place))
+    return _median_positions(placed, [*direction, *place], count_as="reports").select(
+        *direction, point_index.alias("point_index"), "stop_sequence", "latitude", "longitude", "reports"
     )
 
 
 def _directed_legs(snapshots: DataFrame, zone: str) -> DataFrame:
-    """Legs with their trip's `last_stop_id`. First stops have no arrival, so departures stand in."""
+    """Legs with their trip's `last_stop_id`. At first stops the departure stands for the arrival."""
     listings = (
         stop_updates(with_service_day(snapshots, zone), "trip_id", "route_id")
-        .selectExpr("* EXCEPT (arrival)", "nvl(arrival, departure) AS arrival")
+        .withColumn("arrival", F.coalesce("arrival", "departure"))
         .dropna(subset=["trip_id", "route_id", "stop_sequence", "stop_id", "arrival"])
     )
-    trip = f"PARTITION BY {', '.join(TRIP_KEY)}"
-    calls = (
-        keep_first(listings, CALL_KEY, LAST_LISTED)
-        .selectExpr("*", f"max_by(stop_id, stop_sequence) OVER ({trip}) AS last_stop_id")
-        .where(f"abs(arrival - version) <= {OBSERVED_WITHIN_S}")
-    )
-    return legs_between(calls, "last_stop_id")
+    last_stop = F.max_by("stop_id", "stop_sequence").over(Window.partitionBy(*TRIP_KEY))
+    calls = keep_last(listings, CALL_KEY, *LISTING_ORDER).withColumn("last_stop_id", last_stop)
+    return legs_between(calls.where(is_observed()), "last_stop_id")
+
+
+def _median_positions(reports: DataFrame, keys: list[str], count_as: str) -> DataFrame:
+    medians = dict(zip(("latitude", "longitude"), map(F.col, POSITION)))
+    return lower_medians(reports, keys, medians, _COORDINATE_BIN, counts={count_as: F.lit(True)})
 
 
 def waiting_places(
@@ -128,68 +118,61 @@ def waiting_places(
 
     A site is named by its least cell and placed at the mean of its standing fixes.
     """
-    standing = vehicle_steps(snapshots).where(
-        " AND ".join(f"previous.{coordinate} = {coordinate}" for coordinate in POSITION)
+    cells = (
+        vehicle_steps(snapshots)
+        .where(F.struct(*PREVIOUS_POSITION) == F.struct(*POSITION))
+        .groupBy("data_id", *grid_cell(POSITION, cells_per_degree))
+        .agg(
+            F.count("*").alias("fixes"),
+            F.sum("vehicle_latitude").alias("latitudes"),
+            F.sum("vehicle_longitude").alias("longitudes"),
+        )
+        .withColumn("node", F.col("cell_y") * _ROW_LENGTH + F.col("cell_x"))
+    )
+    dense = materialize(cells.where(F.col("fixes") >= min_fixes), "dense-cells")
+    node = F.col("node")
+    steps_ahead = (0, 1, _ROW_LENGTH - 1, _ROW_LENGTH, _ROW_LENGTH + 1)
+    touching = F.explode(F.array(*(node + step for step in steps_ahead)))
+    links = dense.select("data_id", node.alias("source"), touching.alias("target")).join(
+        dense.select("data_id", node.alias("target")), ["data_id", "target"]
     )
-    cells = aggregate(
-        standing,
-        [
-            "data_id",
-            f"{grid_cell('vehicle_latitude', cells_per_degree)} AS cell_y",
-            f"{grid_cell('vehicle_longitude', cells_per_degree)} AS cell_x",
-        ],
-        "count(*) AS fixes",
-        "sum(vehicle_latitude) AS latitudes",
-        "sum(vehicle_longitude) AS longitudes",
+    return (
+        dense.join(connected_components(links, ["data_id"], task_limit), ["data_id", "node"])
+        .groupBy("data_id", "component")
+        .agg(
+            F.min_by("cell_y", node).alias("cell_y"),
+            F.min_by("cell_x", node).alias("cell_x"),
+            F.count("*").alias("cells"),
+            F.sum("fixes").alias("fixes"),
+            (F.sum("latitudes") / F.sum("fixes")).alias("latitude"),
+            (F.sum("longitudes") / F.sum("fixes")).alias("longitude"),
+        )
+        .drop("component")
     )
-    # Cells are numbered row by row, with rows long enough that their ends never touch.
-    row = 2**32
-    dense = cells.where(f"fixes >= {min_fixes}").selectExpr("*", f"cell_y * {row} + cell_x AS node")
-    dense = materialize(dense, "dense-cells")
-    itself_and_ahead = ", ".join(f"node + {step}" for step in (0, 1, row - 1, row, row + 1))
-    links = dense.selectExpr("data_id", "node AS source", f"explode(array({itself_and_ahead})) AS target")
-    links = links.join(dense.selectExpr("data_id", "node AS target"), ["data_id", "target"])
-    sites = connected_components(links, ["data_id"], task_limit)
-    return aggregate(
-        dense.join(sites, ["data_id", "node"]),
-        ["data_id", "component"],
-        "min_by(cell_y, node) AS cell_y",
-        "min_by(cell_x, node) AS cell_x",
-        "count(*) AS cells",
-        "sum(fixes) AS fixes",
-        "sum(latitudes) / sum(fixes) AS latitude",
-        "sum(longitudes) / sum(fixes) AS longitude",
-    ).drop("component")
 
 
 def bunches(snapshots: DataFrame, within_m: float = 150) -> DataFrame:
     """The groups of two or more vehicles in a snapshot that are chained by short distances.
 
-    A list here never holds more than the snapshot row that it came from, and all steps share one
-    shuffle by snapshot.
+    A list here never holds more than the snapshot row that it came from.
     """
-    located = vehicle_entities(drop_copies(snapshots), "vehicle_id", *POSITION).where(
-        f"vehicle_id IS NOT NULL AND {is_plausible()}"
-    )
-    fleets = aggregate(
-        keep_first(located, ["version", "data_id", "vehicle_id"], ["entity_index DESC"]),
-        ["version", "data_id"],
-        f"collect_list(struct(vehicle_id, {', '.join(POSITION)})) AS fleet",
-    )
-    groups = proximity_groups("fleet.vehicle_latitude", "fleet.vehicle_longitude", within_m)
-    members = (
-        fleets.withColumn("bunch", groups)
-        .selectExpr(*SNAPSHOT_KEY, "bunch", "fleet.vehicle_id")
-        .selectExpr(*SNAPSHOT_KEY, "inline(arrays_zip(bunch, vehicle_id))")
-    )
-    found = aggregate(
-        members, ["version", "data_id", "bunch"], "sort_array(collect_list(vehicle_id)) AS vehicle_ids"
-    )
-    return found.where("size(vehicle_ids) > 1").selectExpr(
-        *SNAPSHOT_KEY,
-        "vehicle_ids[0] AS first_vehicle_id",
-        "bigint(size(vehicle_ids)) AS vehicles",
-        "vehicle_ids",
+    located = located_vehicles(drop_copies(snapshots))
+    fleet = F.col("fleet")
+    groups = proximity_groups(fleet.vehicle_latitude, fleet.vehicle_longitude, within_m)
+    return (
+        keep_last(located, [*SNAPSHOT_KEY, "vehicle_id"], "entity_index")
+        .groupBy(SNAPSHOT_KEY)
+        .agg(F.collect_list(F.struct("vehicle_id", *POSITION)).alias("fleet"))
+        .withColumns({"bunch": groups, "vehicle_id": fleet.vehicle_id})
+        .select(*SNAPSHOT_KEY, F.inline(F.arrays_zip("bunch", "vehicle_id")))
+        .groupBy(*SNAPSHOT_KEY, "bunch")
+        .agg(
+            F.min("vehicle_id").alias("first_vehicle_id"),
+            F.count("*").alias("vehicles"),
+            F.sort_array(F.collect_list("vehicle_id")).alias("vehicle_ids"),
+        )
+        .where("vehicles > 1")
+        .select("data_id", "version", "first_vehicle_id", "vehicles", "vehicle_ids")
     )
 
 

@@ -4,7 +4,7 @@ One declaration yields the Spark schemas, the layout of binary downloads and the
 JSON paths. Names, field numbers and enum values are those of the public GTFS Realtime standard.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import types as T
@@ -96,24 +96,21 @@ def document_layout(*kinds: str) -> Message:
     return (Field("header", 1, HEADER), Field("entity", 2, entity, repeated=True))
 
 
-def spark_schema(layout: Message, numbers_as: T.DataType | None = None) -> T.StructType:
-    """A new Spark schema for `layout`, optionally with another type in place of its numbers."""
-    fields = []
+def spark_schema(layout: Message, numbers: Mapping[str, T.DataType] = NUMBER_TYPES) -> T.StructType:
+    """A new Spark schema for `layout`, in which scalars other than `numbers` are strings."""
+    schema = T.StructType()
     for field in layout:
         if isinstance(field.type, tuple):
-            element = spark_schema(field.type, numbers_as)
-        elif field.type in NUMBER_TYPES:
-            element = numbers_as or NUMBER_TYPES[field.type]
+            element = spark_schema(field.type, numbers)
         else:
-            element = T.StringType()
-        data_type = T.ArrayType(element) if field.repeated else element
-        fields.append(T.StructField(field.name, data_type))
-    return T.StructType(fields)
+            element = numbers.get(field.type, T.StringType())
+        schema.add(field.name, T.ArrayType(element) if field.repeated else element)
+    return schema
 
 
-def document_schema(kind: str) -> T.StructType:
-    """The declared schema, `header` and `entity`, of one kind of feed."""
-    return spark_schema(document_layout(kind))
+def document_schema(*kinds: str) -> T.StructType:
+    """The declared schema, `header` and `entity`, of documents of the given kinds of feed."""
+    return spark_schema(document_layout(*kinds))
 
 
 def json_leaves(layout: Message, prefix: str = "") -> Iterator[tuple[str, str]]:

@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Noting the call site of every column expression makes plans three times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -30,11 +31,14 @@ def create_session(
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under `spark.checkpoint.dir`, which every executor can reach."""
+    """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.
+
+    Only a session on a single machine may leave that setting out, and gets a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="snapflow-"))
         root = context.getCheckpointDir()
@@ -49,13 +53,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Run a Spark action for each item concurrently, in the job group of the calling thread."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in running]
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while several writes share them. Lost blocks are recomputed from lineage."""
@@ -65,6 +62,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a file scan that would leave most cores idle; leave a larger one alone.
+
+    Feed documents compress fifty-fold, so a file too small to be split can be slow to parse.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Run a Spark action for each item concurrently, in the job group of the calling thread."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

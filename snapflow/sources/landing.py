@@ -10,19 +10,19 @@ Folder and file names are percent-encoded on disk, so that no feed id can point
 
 import uuid
 from collections.abc import Iterator
-from typing import Protocol
+from typing import Protocol, Self
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapflow.functions.text import literal
 from snapflow.functions.times import epoch_seconds
 from snapflow.session import materialize, scratch_folder
 
 _LISTING = pa.schema(
-    [("file_path", pa.string()), ("modified_at", pa.timestamp("us", "UTC")), ("location", pa.string())]
+    {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "location": pa.string()}
 )
 _EMPTY_NAME = "%00"
 
@@ -34,31 +34,34 @@ def catalogue(files: DataFrame) -> DataFrame:
     of that version belongs. `status` is 'snapshot' for that very file, 'sibling' for others with a
     version, such as `17.json.bak`, and 'bad_file_name' for the rest.
     """
+    path, version = F.col("clean_path"), F.col("version")
+    status = (
+        F.when(version.isNull(), "bad_file_name")
+        .when(F.col("load_path") == path, "snapshot")
+        .otherwise("sibling")
+    )
     return (
-        files.selectExpr("*", r"regexp_replace(file_path, r'\Adbfs:', '') AS clean_path")
-        .selectExpr(
-            "*",
-            "try_element_at(split(clean_path, '/'), -2) AS data_id",
-            "substring_index(clean_path, '/', -1) AS file_name",
-        )
-        .selectExpr("*", "substring_index(file_name, '.', 1) AS stem")
-        .selectExpr("*", f"{epoch_seconds('stem')} AS version")
-        .selectExpr(
-            "*",
-            """left(clean_path, length(clean_path) - length(file_name)) || version || '.json'
-               AS load_path""",
-        )
-        .selectExpr(
-            "*",
-            """CASE WHEN version IS NULL THEN 'bad_file_name'
-                    WHEN load_path = clean_path THEN 'snapshot'
-                    ELSE 'sibling' END AS status""",
-        )
+        files.withColumn("clean_path", F.regexp_replace("file_path", r"\Adbfs:", ""))
+        .withColumn("data_id", F.try_element_at(F.split(path, "/"), F.lit(-2)))
+        .withColumn("file_name", _last_segment(path))
+        .withColumn("stem", F.substring_index("file_name", ".", 1))
+        .withColumn("version", epoch_seconds(F.col("stem")))
+        .withColumn("load_path", F.concat(_up_to_last_slash(path), version, F.lit(".json")))
+        .withColumn("status", status)
     )
 
 
-# Whether a path is loaded as a snapshot. Unlike the status 'snapshot', this allows leading zeros.
-IS_SNAPSHOT_PATH = r"file_path RLIKE r'/[^/]*/[0-9]{1,10}\.json\z'"
+def is_snapshot_file() -> Column:
+    """Whether `file_path` is loaded as a snapshot. Unlike that status, it allows leading zeros."""
+    return F.col("file_path").rlike(r"/[^/]*/[0-9]{1,10}\.json\z")
+
+
+def _last_segment(path: Column) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
+def _up_to_last_slash(path: Column) -> Column:
+    return F.left(path, F.length(path) - F.length(_last_segment(path)))
 
 
 class Landing(Protocol):
@@ -87,14 +90,9 @@ class LandingArchive:
 
     def unpack(self, folder: "LandingFolder") -> None:
         """Write the files into a folder. With an empty `prefix`, it reports the archived paths."""
-        name = "substring_index(file_path, '/', -1)"
-        folder.write(
-            self._archive.selectExpr(
-                f"left(file_path, length(file_path) - length({name}) - 1) AS folder",
-                f"{name} AS file_name",
-                "file_text",
-            )
-        )
+        path = F.col("file_path")
+        parent = F.regexp_replace(_up_to_last_slash(path), r"/\z", "")
+        folder.write(self._archive.withColumns({"folder": parent, "file_name": _last_segment(path)}))
 
 
 class LandingFolder:
@@ -110,7 +108,7 @@ class LandingFolder:
         self.prefix = f"{self.root}/" if prefix is None else prefix
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "LandingFolder":
+    def scratch(cls, spark: SparkSession) -> Self:
         """A new folder in the session's shared scratch space that reports paths without a prefix."""
         return cls(spark, scratch_folder(spark, "landing"), prefix="")
 
@@ -158,7 +156,7 @@ class LandingFolder:
                     texts = [read(location) for location in few["location"].to_pylist()]
                     yield few.append_column("file_text", pa.array(texts, pa.string()))
 
-        schema = chosen.selectExpr("*", "string(NULL) AS file_text").schema
+        schema = chosen.withColumn("file_text", F.lit(None).cast("string")).schema
         return self._spread(chosen, "location").mapInArrow(add_texts, schema)
 
     def write(self, files: DataFrame) -> None:
@@ -182,19 +180,21 @@ class LandingFolder:
 
     def stream(self) -> DataFrame:
         """`file_path` and `file_text` of the JSON files as they land, apart from empty ones."""
-        texts = self.spark.readStream.text(
-            f"{self.root}/*", wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+        files = self.spark.readStream.load(
+            f"{self.root}/*",
+            format="binaryFile",
+            schema="path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
+            pathGlobFilter="*.json",
+            recursiveFileLookup=True,
+            # By default Spark skips files whose time is a week behind that of the newest.
+            maxFileAge="36500d",
         )
-
-        def segment(position: int) -> str:
-            in_uri = f"split_part(_metadata.file_path, '/', {position})"
-            on_disk = f"url_decode(replace({in_uri}, '+', '%2B'))"
-            decoded = f"coalesce(try_url_decode(replace({on_disk}, '+', '%2B')), {on_disk})"
-            return f"if({on_disk} = '{_EMPTY_NAME}', '', {decoded})"
-
-        return texts.selectExpr(
-            f"{literal(self.prefix)} || {segment(-2)} || '/' || {segment(-1)} AS file_path",
-            "value AS file_text",
+        folder, name = (
+            _decoded(F.element_at(F.split("path", "/"), position)) for position in (-2, -1)
+        )
+        return files.select(
+            F.concat(F.lit(self.prefix), folder, F.lit("/"), name).alias("file_path"),
+            F.col("content").cast("string").alias("file_text"),
         )
 
     def _open(self) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -206,8 +206,9 @@ class LandingFolder:
 
     def _spread(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Spread file operations over all cores: their cost is not in the size of the rows."""
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartition(min(tasks, 4 * self.spark.sparkContext.defaultParallelism), *columns)
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(min(partitions, 4 * cores), *columns)
 
 
 def _encode(name: str) -> str:
@@ -220,6 +221,12 @@ def _decode(name: str) -> str:
     return "" if name == _EMPTY_NAME else unquote(name)
 
 
+def _decoded(name: Column) -> Column:
+    """`_decode` for a column."""
+    unquoted = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name == _EMPTY_NAME, "").otherwise(F.coalesce(unquoted, name))
+
+
 def _publish(filesystem: pyarrow.fs.FileSystem, folder: str, name: str, content: pa.Buffer) -> None:
     target = f"{folder}/{name}"
     if filesystem.get_file_info(target).size == content.size:

@@ -1,20 +1,19 @@
-"""Look-ups in the feed registry, a table of `data_id`, `agency_id` and `feed_kind`.
+"""Look-ups in the tables with one row per feed: the registry and the cursors.
 
-The joins carry no hint: Spark broadcasts the registry while its size is under the session's
+The joins carry no hint: Spark broadcasts such a table while its size is under the session's
 threshold and shuffles beyond it.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from snapflow.functions.text import literal
 from snapflow.schemas import check_kinds
 
 
 def feeds_of_kind(feeds: DataFrame, *kinds: str) -> DataFrame:
     """`data_id` and `feed_kind` of the feeds of the given kinds. Unknown kinds are an error."""
     check_kinds(kinds)
-    wanted = ", ".join(map(literal, kinds))
-    return feeds.where(f"feed_kind IN ({wanted})").selectExpr("data_id", "feed_kind")
+    return feeds.where(F.col("feed_kind").isin(*kinds)).select("data_id", "feed_kind")
 
 
 def rows_of_kind(rows: DataFrame, feeds: DataFrame, kind: str) -> DataFrame:
@@ -24,4 +23,16 @@ def rows_of_kind(rows: DataFrame, feeds: DataFrame, kind: str) -> DataFrame:
 
 def with_agency(rows: DataFrame, feeds: DataFrame, how: str = "inner") -> DataFrame:
     """Add `agency_id`. Unless `how` is "left", rows of unregistered feeds are left out."""
-    return rows.join(feeds.selectExpr("data_id", "agency_id"), "data_id", how)
+    return rows.join(feeds.select("data_id", "agency_id"), "data_id", how)
+
+
+def after_cursors(rows: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The rows whose `version` is beyond their feed's `latest_version`.
+
+    A missing or null cursor admits every version, while 0 is a cursor like any other.
+    """
+    return (
+        rows.join(cursors, "data_id", "left")
+        .where("version > latest_version OR (latest_version IS NULL AND version IS NOT NULL)")
+        .drop("latest_version")
+    )

@@ -1,20 +1,23 @@
 """Parquet tables that change together.
 
 Plain Parquet folders have no transactions, yet a history must move with its cursors and a stream
-must not apply a batch twice. So every write goes to a new folder, `TABLE/load_id=ID`, and becomes
-visible when a manifest in `_commits` names it. Nothing is overwritten or deleted: an interrupted
-job leaves folders that no manifest names, and readers keep seeing the last commit. A store has one
-writer at a time.
+must not apply a batch twice. So every write is a *load*: a new folder, `TABLE/load_id=ID`, that
+becomes visible when a manifest in `_commits` names it. Nothing is overwritten or deleted. An
+interrupted job leaves folders that no manifest names, and readers keep seeing the last commit. A
+store has one writer at a time.
 """
 
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from snapflow.operators.rows import aggregate, join_null_safe
+from snapflow.operators.rows import join_null_safe
 from snapflow.session import scratch_folder, side_by_side
 from snapflow.sources.manifests import Manifests
 
@@ -24,6 +27,8 @@ IS_OPEN = "is_open"
 IS_DELETED = "is_deleted"
 
 _LOAD = "load_id"
+# Payloads are read whole, and splitting them into columns makes writing them many times slower.
+_WRITE_OPTIONS = {"spark.sql.variant.inferShreddingSchema": "false"}
 
 
 @dataclass(frozen=True)
@@ -55,10 +60,29 @@ def upsert(table: str, rows: DataFrame, key: Sequence[str]) -> Write:
     return Write(table, rows, key=key)
 
 
+class _Load(NamedTuple):
+    """A folder of a table, and the kinds and number of writes that it holds. Ids sort by age."""
+
+    id: str
+    appends: bool
+    upserts: bool
+    writes: int = 1
+
+
+class _Table(NamedTuple):
+    """What a manifest says about a table."""
+
+    schema: dict
+    partition_by: list[str]
+    key: list[str]
+    loads: list[_Load]
+
+
 class Store:
     """The tables under `root`, as of the last commit before opening or made through this object.
 
     Attributes:
+        commits: The number of that commit; 0 for a new store.
         notes: Small JSON values, such as the last applied batch, saved with the next commit.
     """
 
@@ -69,10 +93,13 @@ class Store:
         manifest = self._manifests.latest() or {"commits": 0, "tables": {}, "notes": {}}
         self.commits: int = manifest["commits"]
         self.notes: dict = manifest["notes"]
-        self._tables: dict[str, dict] = manifest["tables"]
+        self._tables = {
+            name: _Table(**table | {"loads": [_Load(*load) for load in table["loads"]]})
+            for name, table in manifest["tables"].items()
+        }
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "Store":
+    def scratch(cls, spark: SparkSession, label: str) -> Self:
         """A new, empty store in the session's shared scratch space."""
         return cls(spark, scratch_folder(spark, label))
 
@@ -84,87 +111,117 @@ class Store:
         """The names of the tables."""
         return sorted(self._tables)
 
-    def read(self, table: str, is_open: bool | None = None) -> DataFrame:
-        """A table's rows, or only its provisional or final ones. Later commits don't change them."""
-        rows = self._current(table)
-        if is_open is not None:
-            rows = rows.where(f"{IS_OPEN} = {is_open}")
-        return rows.drop(IS_OPEN)
+    def folders(self, table: str) -> list[str]:
+        """The folders that a table now consists of. Others under its name are no longer read."""
+        return [self._folder(table, load.id) for load in self._table(table).loads]
 
-    def last_written(self, table: str) -> DataFrame:
-        """The rows that the latest append or replacement wrote to a table."""
-        return self._scan(table, self._entry(table)["loads"][-1:]).drop(_LOAD, IS_DELETED, IS_OPEN)
+    def read(self, table: str, after: int = 0) -> DataFrame:
+        """A table's rows, which later commits don't change.
+
+        With `after`, only what was written since the commit of that number is read. Compaction
+        counts as writing, so this may include older rows.
+        """
+        loads = [load for load in self._table(table).loads if int(load.id.split("-")[0]) > after]
+        return self._visible(table, loads).drop(IS_OPEN)
+
+    def read_open(self, table: str) -> DataFrame:
+        """A table's provisional rows. Nothing from before its last append is listed or read."""
+        loads = self._table(table).loads
+        last_append = max(load.id for load in loads if load.appends)
+        rows = self._visible(table, [load for load in loads if load.id >= last_append])
+        return rows.where(IS_OPEN).drop(IS_OPEN)
 
     def commit(self, *writes: Write) -> None:
         """Run the writes side by side, then make all of them and the notes visible at once."""
         if len({write.table for write in writes}) < len(writes):
             raise ValueError("A commit can write to each table only once.")
-        number = self.commits + 1
-        load = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        tables = self._tables | {write.table: self._entry_after(write, load) for write in writes}
-
-        def save(write: Write) -> None:
-            folder = self._folder(write.table, load)
-            write.rows.write.parquet(folder, partitionBy=tables[write.table]["partition_by"])
-
-        side_by_side(self.spark, save, writes)
-        self._manifests.publish(number, {"commits": number, "tables": tables, "notes": self.notes})
-        self.commits, self._tables = number, tables
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table as one load of well-sized files, without its superseded rows."""
-        partition_by = self._entry(table)["partition_by"]
-        rows = self._current(table).hint("rebalance", *partition_by)
-        self.commit(replace(table, rows, partition_by))
-
-    def _entry(self, table: str) -> dict:
-        if table not in self:
-            raise KeyError(f"No table {table!r} in {self.root}. It holds {self.tables}.")
-        return self._tables[table]
-
-    def _entry_after(self, write: Write, load: str) -> dict:
-        schema = StructType([field for field in write.rows.schema if field.name != IS_DELETED])
+        self._publish({write.table: (self._table_after(write), write.rows) for write in writes})
+
+    def compact(self, table: str, newest: int = 0) -> None:
+        """Rewrite a table, or only its `newest` loads, as one load without superseded rows."""
+        described = self._table(table)
+        kept, merged = described.loads[:-newest], described.loads[-newest:]
+        # Deletions must stay on record while there are older loads for them to apply to.
+        rows = self._newest_rows(table, merged) if kept else self._visible(table, merged)
+        load = _Load(
+            self._new_load_id(),
+            appends=any(load.appends for load in merged),
+            upserts=bool(kept) and any(load.upserts for load in merged),
+            writes=sum(load.writes for load in merged),
+        )
+        rebalanced = rows.hint("rebalance", *described.partition_by)
+        self._publish({table: (described._replace(loads=[*kept, load]), rebalanced)})
+
+    def tidy(self, at_most: int = 32) -> None:
+        """Compact a table's newest loads once more than `at_most` of the same size have piled up.
+
+        Called after every batch, this keeps the folders of a stream logarithmic in its batches.
+        """
+        for name, table in list(self._tables.items()):
+            _, newest_alike = next(groupby(load.writes for load in reversed(table.loads)))
+            if (piled_up := len(list(newest_alike))) > at_most:
+                self.compact(name, piled_up)
+
+    def _table(self, name: str) -> _Table:
+        if name not in self:
+            raise KeyError(f"No table {name!r} in {self.root}. It holds {self.tables}.")
+        return self._tables[name]
+
+    def _table_after(self, write: Write) -> _Table:
+        schema = write.rows.drop(IS_DELETED).schema
         if write.replaces or write.table not in self:
             flags = [IS_OPEN] if IS_OPEN in schema.names else []
-            entry = {
-                "schema": schema.jsonValue(),
-                "partition_by": list(dict.fromkeys([*flags, *write.partition_by])),
-                "loads": [],
-                "upserts": [],
-            }
+            table = _Table(schema.jsonValue(), [*flags, *write.partition_by], key=[], loads=[])
         else:
-            entry = self._tables[write.table]
-            expected = {field.simpleString() for field in StructType.fromJson(entry["schema"])}
+            table = self._tables[write.table]
+            expected = {field.simpleString() for field in StructType.fromJson(table.schema)}
             if differing := expected ^ {field.simpleString() for field in schema}:
                 raise ValueError(f"Rows don't fit table {write.table!r}: {sorted(differing)}.")
-        if write.key:
-            return entry | {"key": list(write.key), "upserts": [*entry["upserts"], load]}
-        return entry | {"loads": [*entry["loads"], load]}
-
-    def _current(self, table: str) -> DataFrame:
-        entry = self._entry(table)
-        loads = entry["loads"] + entry["upserts"]
-        rows = self._scan(table, loads)
-        if IS_OPEN in entry["partition_by"] and entry["loads"]:
-            rows = rows.where(f"NOT {IS_OPEN} OR {_LOAD} >= '{entry['loads'][-1]}'")
-        if entry["upserts"] and len(loads) > 1:
-            upserted = self._scan(table, entry["upserts"])
-            latest = aggregate(upserted, entry["key"], f"max({_LOAD}) AS _latest")
-            rows = join_null_safe(rows, latest, entry["key"], "left_anti", f"{_LOAD} < _latest")
-        if entry["upserts"]:
-            rows = rows.where(f"{IS_DELETED} IS NOT TRUE")
-        return rows.drop(_LOAD, IS_DELETED)
-
-    def _scan(self, table: str, loads: Sequence[str]) -> DataFrame:
-        entry = self._entry(table)
-        schema = StructType.fromJson(entry["schema"]).add(IS_DELETED, "boolean").add(_LOAD, "string")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        rows = reader.parquet(*(self._folder(table, load) for load in loads))
+        load = _Load(self._new_load_id(), appends=not write.key, upserts=bool(write.key))
+        return table._replace(key=list(write.key or table.key), loads=[*table.loads, load])
+
+    def _publish(self, changes: dict[str, tuple[_Table, DataFrame]]) -> None:
+        """Write each changed table's last load, and then the manifest."""
+
+        def save(name: str) -> None:
+            table, rows = changes[name]
+            writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(table.partition_by)
+            writer.parquet(self._folder(name, table.loads[-1].id))
+
+        side_by_side(self.spark, save, changes)
+        number = self.commits + 1
+        tables = self._tables | {name: table for name, (table, _) in changes.items()}
+        described = {name: table._asdict() for name, table in tables.items()}
+        self._manifests.publish(number, {"commits": number, "tables": described, "notes": self.notes})
+        self.commits, self._tables = number, tables
+
+    def _visible(self, name: str, loads: Sequence[_Load]) -> DataFrame:
+        rows = self._newest_rows(name, loads)
+        return rows.where(~F.col(IS_DELETED).eqNullSafe(True)).drop(IS_DELETED)
+
+    def _newest_rows(self, name: str, loads: Sequence[_Load]) -> DataFrame:
+        """The rows and deletions in `loads` that no later one of them has ended or superseded."""
+        table, rows = self._table(name), self._scan(name, loads)
+        appends = [load.id for load in loads[1:] if load.appends]
+        if appends and IS_OPEN in table.partition_by:
+            rows = rows.where(~F.col(IS_OPEN) | (F.col(_LOAD) >= appends[-1]))
+        if upserts := [load for load in loads[1:] if load.upserts]:
+            latest = self._scan(name, upserts).groupBy(table.key).agg(F.max(_LOAD).alias("_latest"))
+            is_older = F.col(_LOAD) < F.col("_latest")
+            rows = join_null_safe(rows, latest, table.key, "left_anti", is_older)
+        return rows.drop(_LOAD)
+
+    def _scan(self, name: str, loads: Sequence[_Load]) -> DataFrame:
+        table = self._table(name)
+        schema = StructType.fromJson(table.schema).add(IS_DELETED, "boolean").add(_LOAD, "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        rows = reader.parquet(*(self._folder(name, load.id) for load in loads)).select(schema.names)
         # Spark reads an empty text back from a folder name as null.
-        texts = [name for name in entry["partition_by"] if schema[name].dataType == StringType()]
-        return rows.selectExpr(
-            *(f"nvl({name}, '') AS {name}" if name in texts else name for name in schema.names)
-        )
+        texts = [column for column in table.partition_by if schema[column].dataType == StringType()]
+        return rows.fillna("", texts) if texts else rows
+
+    def _new_load_id(self) -> str:
+        return f"{self.commits + 1:010d}-{uuid.uuid4().hex[:12]}"
 
-    def _folder(self, table: str, load: str) -> str:
-        return f"{self.root}/{table}/{_LOAD}={load}"
+    def _folder(self, table: str, load_id: str) -> str:
+        return f"{self.root}/{table}/{_LOAD}={load_id}"

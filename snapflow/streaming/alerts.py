@@ -1,6 +1,7 @@
 """Notices for riders: one per alert and headline, however often the feed repeats it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapflow.operators.entities import alert_entities
 from snapflow.operators.rows import join_null_safe, keep_first
@@ -19,9 +20,8 @@ _ARRIVAL_ORDER = ["landed_at", "version", "entity_index"]
 def send_notices(spark: SparkSession, source: str, target: str, until_drained: bool = False) -> None:
     """Append a row to `notices` when an alert first appears and when it gets a new headline."""
     alerts = alert_entities(stream_rows(spark, source, "alert_snapshots"), "alert_id", "headers")
-    listings = alerts.where("alert_id IS NOT NULL").selectExpr(
-        "* EXCEPT (headers)", "get(headers, 0).text AS headline"
-    )
+    headline = F.get("headers", 0).text
+    listings = alerts.where("alert_id IS NOT NULL").withColumn("headline", headline).drop("headers")
     run_into_store(listings, target, append_notices, until_drained)
 
 
@@ -30,17 +30,17 @@ def append_notices(listings: DataFrame, store: Store) -> None:
 
     Spark's streaming deduplication would keep any listing of a batch, not the first to land.
     """
-    headlines = keep_first(listings, _HEADLINE_KEY, _ARRIVAL_ORDER)
-    debuts = keep_first(listings, _ALERT_KEY, _ARRIVAL_ORDER)
+    headlines = keep_first(listings, _HEADLINE_KEY, *_ARRIVAL_ORDER)
+    debuts = keep_first(listings, _ALERT_KEY, *_ARRIVAL_ORDER)
     if NOTICES in store:
         sent = store.read(NOTICES)
         headlines = join_null_safe(headlines, sent, _HEADLINE_KEY, "left_anti")
         debuts = debuts.join(sent.where("notice = 'new'"), _ALERT_KEY, "left_anti")
-    marked = join_null_safe(
-        headlines, debuts.selectExpr(*_HEADLINE_KEY, "'new' AS notice"), _HEADLINE_KEY, "left"
-    )
-    notices = marked.selectExpr(
-        "data_id", "alert_id", "headline", "nvl(notice, 'reworded') AS notice", "version", "landed_at"
+    new = debuts.select(*_HEADLINE_KEY, F.lit("new").alias("notice"))
+    notices = (
+        join_null_safe(headlines, new, _HEADLINE_KEY, "left")
+        .fillna("reworded", ["notice"])
+        .select("data_id", "alert_id", "headline", "notice", "version", "landed_at")
     )
     store.commit(append(NOTICES, notices))
 

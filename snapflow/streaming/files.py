@@ -1,20 +1,22 @@
 """Live jobs on the landing folder: snapshot files into nested, typed bronze tables."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapflow.plans.flatten import create_positions_view
-from snapflow.plans.typed import describe_documents, parse_documents, split_by_kind
+from snapflow.plans.ingest.flatten import POSITION_COMMENTS, create_positions_view
+from snapflow.plans.ingest.typed import describe_documents, parse_documents, split_by_kind
 from snapflow.schemas import FEED_KINDS, VEHICLE_POSITIONS
 from snapflow.session import cached, scratch_folder, session_settings
-from snapflow.sources.landing import IS_SNAPSHOT_PATH, LandingArchive, LandingFolder, catalogue
+from snapflow.sources.landing import LandingFolder, catalogue, is_snapshot_file
 from snapflow.sources.recordings import read_table
 from snapflow.sources.registry import feeds_of_kind
 from snapflow.sources.store import Store, append
-from snapflow.streaming.replay import arrival_ranges
+from snapflow.streaming.replay import replay_files
 from snapflow.streaming.runner import run_into_store, triggered
 
 
@@ -23,8 +25,8 @@ def snapshot_file_stream(
 ) -> DataFrame:
     """The snapshot files of the registered feeds of these kinds, as they land, still as text."""
     wanted = feeds_of_kind(feeds, *kinds)
-    files = catalogue(folder.stream().where(IS_SNAPSHOT_PATH)).join(wanted, "data_id")
-    return files.selectExpr("file_path", "data_id", "feed_kind", "version", "file_text")
+    files = catalogue(folder.stream().where(is_snapshot_file())).join(wanted, "data_id")
+    return files.select("file_path", "data_id", "feed_kind", "version", "file_text")
 
 
 def load_snapshot_files(
@@ -87,28 +89,17 @@ def _many_small_files(spark: SparkSession) -> AbstractContextManager:
     )
 
 
-def _replay_files(spark: SparkSession, data_dir: str, job: Callable[[LandingFolder], None]) -> None:
-    """Let the recorded files land in order of time, and run the job after each delivery."""
-    archive = read_table(spark, data_dir, "snapshot_files")
-    folder = LandingFolder.scratch(spark)
-    for landed in arrival_ranges([archive], "modified_at", deliveries=2):
-        LandingArchive(archive.where(landed)).unpack(folder)
-        job(folder)
-
-
 def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per recorded file that the stream loaded into the typed bronze tables."""
     feeds = read_table(spark, data_dir, "feeds")
     target = scratch_folder(spark, "typed")
-    _replay_files(
-        spark, data_dir, lambda folder: load_snapshot_files(folder, feeds, target, until_drained=True)
-    )
-    return describe_documents(Store(spark, target)).selectExpr(
+    replay_files(spark, data_dir, partial(load_snapshot_files, feeds=feeds, target=target))
+    return describe_documents(Store(spark, target)).select(
         "file_path",
         "data_id",
         "feed_kind",
         "version",
-        "header.timestamp AS header_timestamp",
+        F.col("header.timestamp").alias("header_timestamp"),
         "entity_count",
         "detail_count",
     )
@@ -116,14 +107,13 @@ def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_files_to_flat_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat view of positions after the recorded vehicle files have been streamed in."""
-    feeds = read_table(spark, data_dir, "feeds")
-    target = scratch_folder(spark, "vehicles")
-    table, view = f"bronze_vehicle_files_{uuid.uuid4().hex}", "streamed_vehicle_positions"
-    _replay_files(
-        spark,
-        data_dir,
-        lambda folder: serve_vehicle_files(folder, feeds, target, table, view, until_drained=True),
-    )
-    return spark.read.table(view).selectExpr(
-        "file_path", "entity_index", "* EXCEPT (file_path, entity_index, version)"
+    view = "streamed_vehicle_positions"
+    job = partial(
+        serve_vehicle_files,
+        feeds=read_table(spark, data_dir, "feeds"),
+        target=scratch_folder(spark, "vehicles"),
+        table=f"bronze_vehicle_files_{uuid.uuid4().hex}",
+        view=view,
     )
+    replay_files(spark, data_dir, job)
+    return spark.read.table(view).select("file_path", "entity_index", "data_id", *POSITION_COMMENTS)

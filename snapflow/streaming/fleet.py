@@ -7,25 +7,26 @@ provisional, so a table is complete whenever its stream stops.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapflow.functions.times import epoch_seconds, time_slice
 from snapflow.operators.entities import vehicle_entities
-from snapflow.operators.rows import SNAPSHOT_KEY, aggregate, drop_copies
+from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies
 from snapflow.operators.time_joins import band_join
-from snapflow.plans.fleet import count_fleet, fleet_listings
+from snapflow.plans.transit.fleet import count_fleet, fleet_listings
+from snapflow.plans.transit.movements import VEHICLE_KEY
 from snapflow.session import cached
 from snapflow.sources.recordings import read_table, stream_rows
 from snapflow.sources.registry import with_agency
 from snapflow.sources.store import IS_OPEN, Store, append, replace
-from snapflow.streaming.horizon import admit, with_carried
+from snapflow.streaming.horizon import CARRIED, admit, with_carried
 from snapflow.streaming.replay import replay
 from snapflow.streaming.runner import run_into_store
 
 WINDOWS = "fleet_windows"
 SESSIONS = "vehicle_sessions"
 UNTRACKED_TRIPS = "untracked_trips"
-_CARRIED = "carried"
 
 WINDOW_S = 300
 # A vehicle that is unseen for longer has ended its session.
@@ -47,72 +48,71 @@ def count_fleet_windows(
 def update_windows(listings: DataFrame, store: Store) -> None:
     """Count the windows that are still open or that this batch of `fleet_listings` touches."""
     arrivals = admit(listings, store)
-    start = f"{time_slice('version', WINDOW_S)} * {WINDOW_S}"
-    is_open = f"{start} + {WINDOW_S} > {arrivals.horizon}"
-    listings = with_carried(arrivals.snapshots, store, _CARRIED)
-    windowed = listings.selectExpr(
-        "*", f"timestamp_seconds({start}) AS window_start", f"{is_open} AS {IS_OPEN}"
-    )
-    counts = count_fleet(windowed, ["data_id", "window_start", IS_OPEN]).drop("peak_vehicles")
-    store.commit(append(WINDOWS, counts), replace(_CARRIED, drop_copies(listings.where(is_open))))
+    start = time_slice(F.col("version"), WINDOW_S) * WINDOW_S
+    is_open = start + WINDOW_S > arrivals.horizon
+    window = {"window_start": F.timestamp_seconds(start), IS_OPEN: is_open}
+    listings = with_carried(arrivals.snapshots, store)
+    counts = count_fleet(listings.withColumns(window), ["data_id", *window]).drop("peak_vehicles")
+    store.commit(append(WINDOWS, counts), replace(CARRIED, drop_copies(listings.where(is_open))))
 
 
-def track_sessions(spark: SparkSession, source: str, target: str, until_drained: bool = False) -> None:
+def track_sessions(
+    spark: SparkSession, source: str, target: str, until_drained: bool = False
+) -> None:
     """Keep each vehicle's spells in service in `vehicle_sessions`."""
     snapshots = stream_rows(spark, source, "vehicle_snapshots")
-    run_into_store(snapshots, target, update_sessions, until_drained)
+    listed = vehicle_entities(snapshots, "vehicle_id", "trip_id")
+    run_into_store(listed.where("vehicle_id IS NOT NULL"), target, update_sessions, until_drained)
 
 
-def update_sessions(snapshots: DataFrame, store: Store) -> None:
-    """Merge a batch's sightings with the pieces of the sessions that are still open.
+def update_sessions(listed: DataFrame, store: Store) -> None:
+    """Merge a batch of listed vehicles with the pieces of the sessions that are still open.
 
     Sightings ahead of the horizon are carried one by one, because they may come again. Those behind
     it are carried as one piece per session, however long the session lasts.
     """
-    arrivals = admit(snapshots, store)
-    sightings = aggregate(
-        vehicle_entities(arrivals.snapshots, "vehicle_id", "trip_id").where("vehicle_id IS NOT NULL"),
-        ["data_id", "vehicle_id", "version AS starts"],
-        "max(version) AS ends",
-        "1L AS sightings",
-        "sort_array(collect_set(trip_id)) AS trip_ids",
+    arrivals = admit(listed, store)
+    sightings = arrivals.snapshots.groupBy(F.col("version").alias("starts"), *VEHICLE_KEY).agg(
+        F.max("version").alias("ends"),
+        F.lit(1).alias("sightings"),
+        F.sort_array(F.collect_set("trip_id")).alias("trip_ids"),
     )
-    pieces = with_carried(sightings, store, _CARRIED).distinct()
-    unsettled = f"if(ends >= {arrivals.horizon}, starts, NULL)"
-    is_open = f"ends + {SESSION_GAP_S} >= {arrivals.horizon}"
+    starts, ends = F.col("starts"), F.col("ends")
+    unsettled = F.when(ends >= arrivals.horizon, starts)
+    is_open = ends + SESSION_GAP_S >= arrivals.horizon
+    # The half second lets a piece reach one that starts exactly the allowed gap after its end.
+    reach = F.make_interval(secs=ends - starts + SESSION_GAP_S + 0.5)
+    session = F.session_window(F.timestamp_seconds(starts), reach)
     # Pieces that start in one gap-long cell are of one session. Joining them first leaves a busy
     # vehicle one row per cell for the session window, which sorts all rows of a vehicle.
-    cell = time_slice("starts", SESSION_GAP_S)
-    session = f"""session_window(timestamp_seconds(starts),
-                                 make_interval(0, 0, 0, 0, 0, 0, ends - starts + {SESSION_GAP_S}.5))"""
-    with cached(_join_pieces(pieces, unsettled, cell)) as cells:
-        sessions = _join_pieces(cells, session).selectExpr(
+    cell = time_slice(starts, SESSION_GAP_S)
+    with cached(_join_pieces(with_carried(sightings, store).distinct(), cell, unsettled)) as cells:
+        sessions = _join_pieces(cells, session).select(
             "data_id",
             "vehicle_id",
-            "timestamp_seconds(starts) AS start_ts",
-            "timestamp_seconds(ends) AS end_ts",
+            F.timestamp_seconds(starts).alias("start_ts"),
+            F.timestamp_seconds(ends).alias("end_ts"),
             "sightings",
-            "bigint(size(trip_ids)) AS trips",
-            f"{is_open} AS {IS_OPEN}",
+            F.size("trip_ids").cast("bigint").alias("trips"),
+            is_open.alias(IS_OPEN),
         )
         carried = _join_pieces(cells, unsettled, session).where(is_open)
-        store.commit(append(SESSIONS, sessions), replace(_CARRIED, carried))
+        store.commit(append(SESSIONS, sessions), replace(CARRIED, carried))
 
 
-def _join_pieces(pieces: DataFrame, *groups: str) -> DataFrame:
-    """One piece for each vehicle's pieces that agree in the given SQL expressions."""
+def _join_pieces(pieces: DataFrame, *groups: Column) -> DataFrame:
+    """One piece for each vehicle's pieces that agree in the `groups`."""
     totals = {
-        "starts": "min(starts)",
-        "ends": "max(ends)",
-        "sightings": "sum(sightings)",
-        "trip_ids": "sort_array(array_distinct(flatten(collect_set(trip_ids))))",
+        "starts": F.min("starts"),
+        "ends": F.max("ends"),
+        "sightings": F.sum("sightings"),
+        "trip_ids": F.sort_array(F.array_distinct(F.flatten(F.collect_set("trip_ids")))),
     }
-    joined = aggregate(
-        pieces,
-        ["vehicle_id", "data_id", *groups],
-        *(f"{total} AS {name}" for name, total in totals.items()),
+    return (
+        pieces.groupBy(*VEHICLE_KEY, *groups)
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .select(*VEHICLE_KEY, *totals)
     )
-    return joined.selectExpr("data_id", "vehicle_id", *totals)
 
 
 def find_untracked_trips(
@@ -123,42 +123,48 @@ def find_untracked_trips(
     feeds: DataFrame,
     until_drained: bool = False,
 ) -> None:
-    """Append to `untracked_trips` the trips that are due at a stop while no vehicle reports them."""
-    is_near = f"abs({epoch_seconds('stop.arrival.time')} - version) <= {DUE_WITHIN_S}"
-    is_due = f"""NOT t.trip.scheduleRelationship <=> 'CANCELED'
-                 AND exists(t.stopTimeUpdate, stop -> {is_near})"""
-    due = stream_rows(spark, trip_source, "trip_snapshots").selectExpr(
-        *SNAPSHOT_KEY,
-        "landed_at",
-        "true AS is_due",
-        f"filter(entity.tripUpdate, t -> {is_due}).trip.tripId AS trip_ids",
+    """Append to `untracked_trips` the trips that are due at a stop but that no vehicle reports."""
+
+    def is_near(stop: Column) -> Column:
+        return F.abs(epoch_seconds(stop.arrival.time) - F.col("version")) <= DUE_WITHIN_S
+
+    def is_due(update: Column) -> Column:
+        is_canceled = update.trip.scheduleRelationship.eqNullSafe("CANCELED")
+        return ~is_canceled & F.exists(update.stopTimeUpdate, is_near)
+
+    due = stream_rows(spark, trip_source, "trip_snapshots").withColumns(
+        {"is_due": F.lit(True), "trip_ids": F.filter("entity.tripUpdate", is_due).trip.tripId}
     )
-    seen = stream_rows(spark, vehicle_source, "vehicle_snapshots").selectExpr(
-        *SNAPSHOT_KEY, "landed_at", "false", "entity.vehicle.trip.tripId"
+    seen = stream_rows(spark, vehicle_source, "vehicle_snapshots").withColumns(
+        {"is_due": F.lit(False), "trip_ids": F.col("entity.vehicle.trip.tripId")}
     )
-    run_into_store(with_agency(due.union(seen), feeds), target, update_untracked, until_drained)
+    mentions = due.drop("header", "entity").union(seen.drop("header", "entity"))
+    run_into_store(with_agency(mentions, feeds), target, update_untracked, until_drained)
 
 
-def update_untracked(mentions: DataFrame, store: Store) -> None:
+def update_untracked(batch: DataFrame, store: Store) -> None:
     """Decide the due trips. A finding is final once both streams have passed it by."""
-    arrivals = admit(mentions, store, streams=["is_due", "NOT is_due"])
-    with cached(with_carried(arrivals.snapshots, store, _CARRIED)) as mentions:
-        trips = mentions.selectExpr("*", "explode(array_compact(trip_ids)) AS trip_id")
-        due = trips.where("is_due").selectExpr(*SNAPSHOT_KEY, "trip_id", "agency_id")
-        seen = trips.where("NOT is_due").selectExpr("trip_id", "agency_id", "version AS seen_at")
+    is_due, version = F.col("is_due"), F.col("version")
+    with cached(batch):
+        arrivals = admit(batch, store, is_due, ~is_due)
+        mentions = with_carried(arrivals.snapshots, store)
+        trips = mentions.withColumn("trip_id", F.explode(F.array_compact("trip_ids")))
         untracked = band_join(
-            due.distinct(),
-            seen.distinct(),
+            trips.where(is_due).select("data_id", version, "trip_id", "agency_id").distinct(),
+            trips.where(~is_due).select(version.alias("seen_at"), "trip_id", "agency_id").distinct(),
             ["trip_id", "agency_id"],
             "version",
             "seen_at",
             band=(-SEEN_WITHIN_S, SEEN_WITHIN_S),
             how="left_anti",
-        ).selectExpr("*", f"version + {SEEN_WITHIN_S} >= {arrivals.horizon} AS {IS_OPEN}")
-        needed = mentions.where(f"version + if(is_due, 1, 2) * {SEEN_WITHIN_S} >= {arrivals.horizon}")
+        )
+        undecided_from = arrivals.horizon - SEEN_WITHIN_S
+        # A sighting is needed for as long as it is in reach of a trip that is not decided.
+        needed_from = F.when(is_due, undecided_from).otherwise(undecided_from - SEEN_WITHIN_S)
+        needed = mentions.where(version >= needed_from)
         store.commit(
-            append(UNTRACKED_TRIPS, untracked),
-            replace(_CARRIED, drop_copies(needed, ["is_due", *SNAPSHOT_KEY])),
+            append(UNTRACKED_TRIPS, untracked.withColumn(IS_OPEN, version >= undecided_from)),
+            replace(CARRIED, drop_copies(needed, [*SNAPSHOT_KEY, "is_due"])),
         )
 
 

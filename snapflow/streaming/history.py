@@ -3,11 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapflow.operators.history import HistorySpec
-from snapflow.operators.rows import SNAPSHOT_KEY, aggregate
-from snapflow.plans.history_table import HISTORY, HistoryTable
-from snapflow.plans.vehicle_history import VEHICLES, flag_late
+from snapflow.operators.history import HistorySpec, flag_late
+from snapflow.operators.rows import SNAPSHOT_KEY
+from snapflow.plans.history.table import HISTORY, HistoryTable
+from snapflow.plans.history.vehicles import VEHICLES
 from snapflow.session import cached
 from snapflow.sources.recordings import stream_rows
 from snapflow.sources.store import Store, append
@@ -37,14 +38,13 @@ def apply_snapshots(snapshots: DataFrame, store: Store, spec: HistorySpec = VEHI
     `HistoryTable.repair` can splice them in. History, cursors and quarantine share one commit.
     """
     history = HistoryTable(store, spec)
-    deliveries = aggregate(snapshots, SNAPSHOT_KEY, "min(landed_at) AS landed_at")
+    deliveries = snapshots.groupBy(SNAPSHOT_KEY).agg(F.min("landed_at").alias("landed_at"))
     in_order = flag_late(history.pending(deliveries)).where("NOT is_late")
-    with cached(in_order.selectExpr(*SNAPSHOT_KEY)) as accepted:
-        late = snapshots.join(accepted, list(SNAPSHOT_KEY), "left_anti")
+    with cached(in_order.select(SNAPSHOT_KEY)) as accepted:
+        late = snapshots.join(accepted, SNAPSHOT_KEY, "left_anti")
         history.advance(
-            snapshots,
-            append(LATE_SNAPSHOTS, late.selectExpr("*", "'late_snapshot' AS reason")),
-            versions=accepted,
+            snapshots.join(accepted, SNAPSHOT_KEY, "left_semi"),
+            append(LATE_SNAPSHOTS, late.withColumn("reason", F.lit("late_snapshot"))),
         )
 
 

@@ -8,16 +8,18 @@ Spark's watermark would follow the versions themselves, and one feed with its cl
 would make it drop the data of all others. The horizon follows the collector's clock instead.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from snapflow.functions.times import MICROS
 from snapflow.sources.store import Store
 
 MAX_LATENESS_S = 600
+# The table in which a batch leaves what the next one needs.
+CARRIED = "carried"
 
-_MICROS = 1_000_000
 _BEFORE_ALL = -(2**62)
 
 
@@ -29,24 +31,25 @@ class Arrivals:
     horizon: int
 
 
-def admit(batch: DataFrame, store: Store, streams: Sequence[str] = ("true",)) -> Arrivals:
+def admit(batch: DataFrame, store: Store, *streams: Column) -> Arrivals:
     """Leave out a batch's overdue snapshots, and note in the store how far the stream has come.
 
-    Where a batch mixes several streams, `streams` holds an SQL condition for each, and the slowest
-    sets the horizon.
+    Where a batch mixes several streams, `streams` holds a condition for each, and the slowest sets
+    the horizon.
     """
+    streams = streams or (F.lit(True),)
     before = store.notes.get("horizons", [_BEFORE_ALL] * len(streams))
-    reached = batch.selectExpr(
-        *(
-            f"greatest(max(unix_seconds(landed_at)) FILTER (WHERE {stream}) - {MAX_LATENESS_S}, {least})"
-            for stream, least in zip(streams, before)
-        )
-    ).first()
-    store.notes["horizons"] = list(reached)
-    in_time = f"unix_micros(landed_at) <= (version + {MAX_LATENESS_S}) * {_MICROS}"
-    return Arrivals(batch.where(f"{in_time} AND version >= {min(before)}"), min(reached))
-
-
-def with_carried(rows: DataFrame, store: Store, table: str) -> DataFrame:
-    """`rows` and those that the last batch left in `table`."""
-    return rows.unionByName(store.read(table)) if table in store else rows
+    oldest_allowed = F.unix_seconds("landed_at") - MAX_LATENESS_S
+    horizons = (
+        F.greatest(F.max(F.when(stream, oldest_allowed)), F.lit(least))
+        for stream, least in zip(streams, before)
+    )
+    store.notes["horizons"] = list(batch.agg(*horizons).first())
+    version = F.col("version")
+    in_time = F.unix_micros("landed_at") <= (version + MAX_LATENESS_S) * MICROS
+    return Arrivals(batch.where(in_time & (version >= min(before))), min(store.notes["horizons"]))
+
+
+def with_carried(rows: DataFrame, store: Store) -> DataFrame:
+    """`rows` and those that the last batch left in `CARRIED`."""
+    return rows.unionByName(store.read(CARRIED)) if CARRIED in store else rows

@@ -1,10 +1,12 @@
 """Live jobs on the poll log: the collector and the watch for stalled feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapflow.operators.rows import aggregate, on_days_of
-from snapflow.plans.bronze import BRONZE, ENTITY_COUNT, UPDATE_DAY, merge_polls
-from snapflow.plans.polls import judge_polls
+from snapflow.functions.times import seconds_between
+from snapflow.operators.rows import on_days_of
+from snapflow.plans.ingest.bronze import list_envelopes, merge_polls, update_day
+from snapflow.plans.ingest.polls import judge_polls
 from snapflow.session import cached
 from snapflow.sources.recordings import stream_rows
 from snapflow.sources.store import Store, append, upsert
@@ -17,7 +19,9 @@ STALLS = "stalls"
 STALL_AFTER_S = 60
 
 
-def collect_polls(spark: SparkSession, source: str, target: str, until_drained: bool = False) -> None:
+def collect_polls(
+    spark: SparkSession, source: str, target: str, until_drained: bool = False
+) -> None:
     """Stream the polls at `source` into the bronze table at `target`, each publication once.
 
     The table itself is the memory of what was seen. So a publication is remembered exactly when it
@@ -26,10 +30,12 @@ def collect_polls(spark: SparkSession, source: str, target: str, until_drained:
     run_into_store(stream_rows(spark, source, "feed_polls"), target, merge_polls, until_drained)
 
 
-def watch_stalls(spark: SparkSession, source: str, target: str, until_drained: bool = False) -> None:
+def watch_stalls(
+    spark: SparkSession, source: str, target: str, until_drained: bool = False
+) -> None:
     """Keep the table `stalls` current: header times that a feed served for too long."""
     good = judge_polls(stream_rows(spark, source, "feed_polls")).where("reason IS NULL")
-    polls = good.selectExpr("poll_id", "data_id", "polled_at", "blob_id", "update_ts", UPDATE_DAY)
+    polls = good.select("poll_id", "data_id", "polled_at", "blob_id", "update_ts", update_day())
     run_into_store(polls, target, update_stalls, until_drained)
 
 
@@ -44,17 +50,14 @@ def update_stalls(good_polls: DataFrame, store: Store) -> None:
         polls = new
         if GOOD_POLLS in store:
             earlier = on_days_of(store.read(GOOD_POLLS), new.select("update_day"))
-            polls = new.unionByName(earlier.join(new.select(*group).distinct(), group, "left_semi"))
-        stalls = aggregate(
-            polls,
-            group,
-            "min(polled_at) AS first_polled_at",
-            "max(polled_at) AS last_polled_at",
-            "count(DISTINCT poll_id) AS polls",
-            "count(DISTINCT blob_id) AS blobs",
-        ).where(
-            f"unix_micros(last_polled_at) - unix_micros(first_polled_at) > {STALL_AFTER_S}000000"
+            polls = new.unionByName(earlier.join(new.select(group).distinct(), group, "left_semi"))
+        served = polls.groupBy(group).agg(
+            F.min("polled_at").alias("first_polled_at"),
+            F.max("polled_at").alias("last_polled_at"),
+            F.count_distinct("poll_id").alias("polls"),
+            F.count_distinct("blob_id").alias("blobs"),
         )
+        stalls = served.where(seconds_between("first_polled_at", "last_polled_at") > STALL_AFTER_S)
         store.commit(
             append(GOOD_POLLS, new.hint("rebalance", "update_day"), ["update_day"]),
             upsert(STALLS, stalls, group),
@@ -63,10 +66,10 @@ def update_stalls(good_polls: DataFrame, store: Store) -> None:
 
 def ingest_poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after the recorded polls have passed through the live collector."""
-    store = replay(spark, data_dir, ["feed_polls"], collect_polls)
-    return store.read(BRONZE).selectExpr("data_id", "blob_id", "update_ts", ENTITY_COUNT)
+    store = replay(spark, data_dir, ["feed_polls"], collect_polls, arrival="polled_at")
+    return list_envelopes(store).select("data_id", "blob_id", "update_ts", "entity_count")
 
 
 def stream_feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a recorded feed still answered but had stopped refreshing."""
-    return replay(spark, data_dir, ["feed_polls"], watch_stalls).read(STALLS)
+    return replay(spark, data_dir, ["feed_polls"], watch_stalls, arrival="polled_at").read(STALLS)

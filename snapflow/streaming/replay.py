@@ -1,51 +1,60 @@
-"""Replaying recorded tables through a live job, to rebuild its tables or to try out a change."""
+"""Replaying recorded tables through a live job, to rebuild its tables or to try out a change.
 
-from collections.abc import Callable
+Every recorded row is delivered once, unchanged and in its order of arrival. The job is stopped
+after each delivery, so it resumes from its saved progress every time.
+"""
+
+from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapflow.session import scratch_folder, side_by_side
+from snapflow.session import scratch_folder
+from snapflow.sources.landing import LandingArchive, LandingFolder
 from snapflow.sources.recordings import read_table
 from snapflow.sources.store import Store
 
-DELIVERIES = 3
-
-_ARRIVAL_COLUMNS = {"feed_polls": "polled_at", "snapshot_files": "modified_at"}
-
-
-def arrival_ranges(tables: list[DataFrame], arrival: str, deliveries: int = DELIVERIES) -> list[str]:
-    """SQL conditions that cut tables into consecutive, about equal ranges of the `arrival` time."""
-    moment = f"unix_micros({arrival})"
-    moments = reduce(DataFrame.union, (table.selectExpr(f"{moment} AS moment") for table in tables))
-    shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = [int(cut) for cut in moments.approxQuantile("moment", shares, 0.01)]
-    bounds = [-(2**63), *cuts, 2**63 - 1]
-    return [f"{moment} > {after} AND {moment} <= {until}" for after, until in pairwise(bounds)]
-
 
 def replay(
     spark: SparkSession,
     data_dir: str,
-    tables: list[str],
+    tables: Sequence[str],
     job: Callable[..., None],
-    deliveries: int = DELIVERIES,
+    arrival: str = "landed_at",
+    deliveries: int = 3,
 ) -> Store:
-    """Feed recorded tables to a job in order of arrival, and return the store that it wrote.
+    """Feed recorded tables to a job, and return the store that it wrote.
 
-    The job is called as `job(spark, *sources, target, until_drained=True)` after each delivery, so
-    it stops and resumes from its saved progress every time.
+    The job is called as `job(spark, *sources, target, until_drained=True)`.
     """
     folder = scratch_folder(spark, "replay")
     recorded = {f"{folder}/{table}": read_table(spark, data_dir, table) for table in tables}
-    arrival = _ARRIVAL_COLUMNS.get(tables[0], "landed_at")
-
-    def deliver(delivery: tuple[str, DataFrame]) -> None:
-        inbox, rows = delivery
-        rows.write.mode("append").parquet(inbox)
-
     for arrived in arrival_ranges(list(recorded.values()), arrival, deliveries):
-        side_by_side(spark, deliver, [(inbox, rows.where(arrived)) for inbox, rows in recorded.items()])
+        for inbox, rows in recorded.items():
+            rows.where(arrived).write.mode("append").parquet(inbox)
         job(spark, *recorded, f"{folder}/target", until_drained=True)
     return Store(spark, f"{folder}/target")
+
+
+def replay_files(
+    spark: SparkSession, data_dir: str, job: Callable[..., None], deliveries: int = 2
+) -> None:
+    """Let the recorded files land in a new folder, for a job called as `job(folder, ...)`."""
+    archive = read_table(spark, data_dir, "snapshot_files")
+    folder = LandingFolder.scratch(spark)
+    for landed in arrival_ranges([archive], "modified_at", deliveries):
+        LandingArchive(archive.where(landed)).unpack(folder)
+        job(folder, until_drained=True)
+
+
+def arrival_ranges(tables: Sequence[DataFrame], arrival: str, deliveries: int) -> list[Column]:
+    """Conditions that cut tables into consecutive, about equal ranges of the `arrival` time."""
+    moment = F.unix_micros(arrival)
+    moments = reduce(DataFrame.union, (table.select(moment.alias("moment")) for table in tables))
+    shares = [part / deliveries for part in range(1, deliveries)]
+    cuts = [int(cut) for cut in moments.approxQuantile("moment", shares, 0.01)]
+    return [
+        (moment > after) & (moment <= until)
+        for after, until in zip([-(2**63), *cuts], [*cuts, 2**63 - 1])
+    ]

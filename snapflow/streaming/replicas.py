@@ -1,16 +1,19 @@
 """Live tables with one row per key, kept by streaming aggregation and upserts.
 
 Records may come in any order, so each aggregate is a minimum or maximum. Spark pre-aggregates them
-before the shuffle and keeps one small row of state per key. A batch writes only the keys it touched.
+before the shuffle and keeps one small row of state per key. A batch writes only the keys that it
+touched.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapflow.functions.geo import is_plausible
-from snapflow.operators.entities import POSITION, VEHICLE_COLUMNS, vehicle_entities
+from snapflow.operators.entities import POSITION, VEHICLE_COLUMNS
 from snapflow.operators.history import valid_changes
-from snapflow.operators.rows import aggregate
-from snapflow.plans.vehicle_history import VEHICLES
+from snapflow.plans.history.vehicles import VEHICLES
+from snapflow.plans.transit.movements import VEHICLE_KEY, located_vehicles
 from snapflow.sources.recordings import stream_rows
 from snapflow.sources.store import IS_DELETED, Store, upsert
 from snapflow.streaming.replay import replay
@@ -28,14 +31,13 @@ def replicate_changes(
     The greatest version, then change id, decides. The state remembers deletes, so a late, older
     record never revives a key.
     """
-    record = ", ".join(["version", "change_id", "change_type", *VEHICLES.tracked])
-    deciding = aggregate(
-        valid_changes(stream_rows(spark, source, "vehicle_changes")),
-        VEHICLES.identity,
-        f"max(struct({record})) AS record",
-    )
-    rows = deciding.selectExpr(*VEHICLES.identity, "record.*").selectExpr(
-        "data_id", "version", "change_id", *VEHICLE_COLUMNS, f"change_type = 'delete' AS {IS_DELETED}"
+    is_deleted = (F.col("change_type") == "delete").alias(IS_DELETED)
+    rows = (
+        valid_changes(stream_rows(spark, source, "vehicle_changes"))
+        .groupBy(VEHICLES.identity)
+        .agg(F.max(F.struct("version", "change_id", is_deleted, *VEHICLES.tracked)).alias("record"))
+        .select("*", "record.*")
+        .select("data_id", "version", "change_id", *VEHICLE_COLUMNS, IS_DELETED)
     )
     _keep_upserting(rows, target, REPLICA, VEHICLES.identity, until_drained)
 
@@ -44,22 +46,20 @@ def track_last_positions(
     spark: SparkSession, source: str, target: str, until_drained: bool = False
 ) -> None:
     """Keep each vehicle's last plausible position in `last_positions`, also after it has left."""
-    key = ("data_id", "vehicle_id")
-    values = ("trip_id", "position_update_ts", *POSITION)
-    reports = vehicle_entities(stream_rows(spark, source, "vehicle_snapshots"), "vehicle_id", *values)
-    rows = aggregate(
-        reports.where(f"vehicle_id IS NOT NULL AND {is_plausible()}"),
-        key[::-1],
-        "min(version) AS first_version",
-        f"max(struct(version, entity_index, {', '.join(values)})) AS latest",
-    ).selectExpr(
-        *key, "first_version", "latest.version AS last_version", *(f"latest.{name}" for name in values)
+    fields = ("trip_id", "position_update_ts")
+    listing = F.struct(F.col("version").alias("last_version"), "entity_index", *fields, *POSITION)
+    rows = (
+        located_vehicles(stream_rows(spark, source, "vehicle_snapshots"), *fields)
+        .groupBy(*VEHICLE_KEY)
+        .agg(F.min("version").alias("first_version"), F.max(listing).alias("latest"))
+        .select("data_id", "vehicle_id", "first_version", "latest.*")
+        .drop("entity_index")
     )
-    _keep_upserting(rows, target, LAST_POSITIONS, key, until_drained)
+    _keep_upserting(rows, target, LAST_POSITIONS, VEHICLE_KEY, until_drained)
 
 
 def _keep_upserting(
-    rows: DataFrame, target: str, table: str, key: tuple[str, ...], until_drained: bool
+    rows: DataFrame, target: str, table: str, key: Sequence[str], until_drained: bool
 ) -> None:
     def apply_batch(changed: DataFrame, store: Store) -> None:
         store.commit(upsert(table, changed, key))

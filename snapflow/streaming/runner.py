@@ -13,7 +13,9 @@ CYCLE = "10 seconds"
 def triggered(writer: DataStreamWriter, target: str, until_drained: bool) -> DataStreamWriter:
     """Keep the stream's progress under `target`, and run every `CYCLE` or until nothing is left."""
     writer = writer.option("checkpointLocation", f"{target}/_progress")
-    return writer.trigger(availableNow=True) if until_drained else writer.trigger(processingTime=CYCLE)
+    if until_drained:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=CYCLE)
 
 
 def run_into_store(
@@ -40,6 +42,7 @@ def run_into_store(
             return
         store.notes[marker] = number
         apply_batch(batch, store)
+        store.tidy()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     query = triggered(writer, target, until_drained).start()
