@@ -70,12 +70,19 @@ class _Reader:
         rows, tags, numbers, starts, ends = self._fields(messages)
         arrays = []
         for field in layout:
-            found = np.flatnonzero(tags == field.number * 8 + _WIRE_TYPES.get(field.type, _DELIMITED))
-            spans = _Spans(rows[found], starts[found], ends[found])
+            tag = field.number * 8 + _WIRE_TYPES.get(field.type, _DELIMITED)
+            found = np.flatnonzero(tags == tag)
             if isinstance(field.type, tuple):
+                spans = _Spans(rows[found], starts[found], ends[found])
                 arrays.append(self._nested(field, spans, length))
-            else:
-                arrays.append(self._scalars(field, spans, numbers[found], length))
+                continue
+            if field.symbols:
+                found = found[numbers[found] % 2**32 < len(field.symbols)]
+            last_of_row = found[np.diff(rows[found], append=-1) != 0]
+            values = self._scalars(field, *(part[last_of_row] for part in (numbers, starts, ends)))
+            place = np.full(length, -1)
+            place[rows[last_of_row]] = np.arange(len(values))
+            arrays.append(values.take(pa.array(place, mask=place < 0)))
         return arrays
 
     def _nested(self, field: Field, spans: _Spans, length: int) -> pa.Array:
@@ -87,28 +94,23 @@ class _Reader:
         offsets = np.append(0, counts.cumsum())
         return pa.ListArray.from_arrays(offsets, values, mask=pa.array(counts == 0))
 
-    def _scalars(self, field: Field, spans: _Spans, numbers: np.ndarray, length: int) -> pa.Array:
-        """Each row's last value of a field."""
-        rows, narrow = spans.rows, numbers % 2**32
+    def _scalars(
+        self, field: Field, numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> pa.Array:
         match field.type:
-            case "string":
-                values = self._texts(spans)
             case "float":
-                values = pa.array(self.data[spans.starts[:, None] + np.arange(4)].view("<f4")[:, 0])
+                return pa.array(self.data[starts[:, None] + np.arange(4)].view("<f4")[:, 0])
             case "uint64":
-                values = pa.array(numbers.view(np.uint64)).cast(pa.string())
+                return pa.array(numbers.view(np.uint64)).cast(pa.string())
             case "uint32":
-                values = pa.array(narrow)
+                return pa.array(numbers % 2**32)
             case "enum":
-                declared = narrow < len(field.symbols)
-                rows, values = rows[declared], pa.array(field.symbols).take(narrow[declared])
-        last = np.full(length, -1)
-        np.maximum.at(last, rows, np.arange(len(rows)))
-        return values.take(pa.array(last, mask=last < 0))
+                return pa.array(field.symbols).take(numbers % 2**32)
+        return self._texts(starts, ends)
 
-    def _texts(self, spans: _Spans) -> pa.Array:
+    def _texts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Cut the bytes at every start and end, and take every other piece."""
-        cuts = np.append(0, np.column_stack([spans.starts, spans.ends]))
+        cuts = np.append(0, np.column_stack([starts, ends]))
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(self.data)]
         texts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)[1::2]
         try:
@@ -116,7 +118,7 @@ class _Reader:
         except pa.ArrowInvalid:
             mended = pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
             is_changed = np.asarray(mended.cast(pa.large_binary())) != np.asarray(texts)
-            self.faults.extend(spans.starts[is_changed])
+            self.faults.extend(starts[is_changed])
             return mended
 
     def _fields(self, messages: _Spans) -> np.ndarray:
@@ -147,7 +149,8 @@ class _Reader:
         stated_size = np.minimum(numbers.view(np.uint64), too_long).view(np.int64)
         fixed_size = np.array([0, 8, 0, 0, 0, 4, too_long, too_long])[wire]
         sizes = np.where(wire == _DELIMITED, stated_size, fixed_size)
-        return tags, numbers, starts, np.where((tags >= 8) & (tags < 2**32), starts + sizes, too_long)
+        has_field_number = (tags >= 8) & (tags < 2**32)
+        return tags, numbers, starts, np.where(has_field_number, starts + sizes, too_long)
 
     def _varints(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers at `at` and the positions after them, which are past the data if endless."""

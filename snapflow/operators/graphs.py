@@ -138,7 +138,8 @@ def _relax_until_settled(edges: DataFrame, starts: DataFrame, keys: Sequence[str
     while not (frontier := reached.where("improved")).isEmpty():
         usable = frontier.join(leaving, ["node", *keys]).where("departs IS NULL OR time <= departs")
         offers = usable.withColumns(one_edge_on).select(reached.columns)
-        best = keep_first(reached.union(offers), ["node", *keys], "time", "hops", "improved")
+        known = reached.withColumn("improved", F.lit(False))
+        best = keep_first(known.union(offers), ["node", *keys], "time", "hops", "improved")
         reached = materialize(best, "paths")
     return reached.drop("improved")
 

@@ -7,6 +7,7 @@ interrupted job leaves folders that no manifest names, and readers keep seeing t
 store has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from snapflow.operators.rows import join_null_safe
 from snapflow.session import scratch_folder, side_by_side
 from snapflow.sources.manifests import Manifests
 
+logger = logging.getLogger(__name__)
+
 # An optional flag on written rows. Such rows are provisional: the table's next append ends them.
 IS_OPEN = "is_open"
 # An optional flag on upserted rows. Such a row deletes its key.
@@ -77,6 +80,11 @@ class _Table(NamedTuple):
     key: list[str]
     loads: list[_Load]
 
+    def newest_alike(self) -> int:
+        """How many of the newest loads hold the same number of writes."""
+        _, alike = next(groupby(load.writes for load in reversed(self.loads)))
+        return len(list(alike))
+
 
 class Store:
     """The tables under `root`, as of the last commit before opening or made through this object.
@@ -157,9 +165,8 @@ class Store:
 
         Called after every batch, this keeps the folders of a stream logarithmic in its batches.
         """
-        for name, table in list(self._tables.items()):
-            _, newest_alike = next(groupby(load.writes for load in reversed(table.loads)))
-            if (piled_up := len(list(newest_alike))) > at_most:
+        for name in self.tables:
+            while (piled_up := self._table(name).newest_alike()) > at_most:
                 self.compact(name, piled_up)
 
     def _table(self, name: str) -> _Table:
@@ -191,9 +198,10 @@ class Store:
         side_by_side(self.spark, save, changes)
         number = self.commits + 1
         tables = self._tables | {name: table for name, (table, _) in changes.items()}
-        described = {name: table._asdict() for name, table in tables.items()}
-        self._manifests.publish(number, {"commits": number, "tables": described, "notes": self.notes})
+        listed = {name: table._asdict() for name, table in tables.items()}
+        self._manifests.publish(number, {"commits": number, "tables": listed, "notes": self.notes})
         self.commits, self._tables = number, tables
+        logger.info("Commit %d of %s wrote %s.", number, self.root, ", ".join(changes))
 
     def _visible(self, name: str, loads: Sequence[_Load]) -> DataFrame:
         rows = self._newest_rows(name, loads)
@@ -204,7 +212,11 @@ class Store:
         table, rows = self._table(name), self._scan(name, loads)
         appends = [load.id for load in loads[1:] if load.appends]
         if appends and IS_OPEN in table.partition_by:
-            rows = rows.where(~F.col(IS_OPEN) | (F.col(_LOAD) >= appends[-1]))
+            has_ended = F.col(IS_OPEN) & (F.col(_LOAD) < appends[-1])
+            # An ended row that took the place of another stays as a deletion, or that would return.
+            was_upserted = F.col(_LOAD).isin([load.id for load in loads if load.upserts])
+            rows = rows.where(~has_ended | was_upserted)
+            rows = rows.withColumn(IS_DELETED, F.col(IS_DELETED) | has_ended)
         if upserts := [load for load in loads[1:] if load.upserts]:
             latest = self._scan(name, upserts).groupBy(table.key).agg(F.max(_LOAD).alias("_latest"))
             is_older = F.col(_LOAD) < F.col("_latest")

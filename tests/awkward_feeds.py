@@ -11,7 +11,9 @@ from pathlib import Path
 from tests.builders import (
     at,
     document,
+    download,
     encode,
+    envelope,
     feed,
     poll,
     snapshot,
@@ -202,7 +204,7 @@ class _Recorder:
             for row in snapshots[::2]
         }
         return [
-            {"update_ts": at(moment), "data_id": data_id, "blob_id": blob, "payload": self.text(row)}
+            envelope(blob, moment, self.text(row), data_id)
             for (data_id, blob), (moment, row) in stored.items()
         ]
 
@@ -220,10 +222,8 @@ class _Recorder:
 
     def downloads(self):
         whole = encode(document(60, [vehicle("1", sent=50), trip("t", [stop(1, "s", 70)])]))
-        return [
-            {"download_id": n, "data_id": "007", "blob_id": "b", "fetched_at": at(n), "feed_bytes": data}
-            for n, data in enumerate([None, b"", whole[:-2], whole, whole])
-        ]
+        contents = [None, b"", whole[:-2], whole, whole]
+        return [download(number, content, "b", "007") for number, content in enumerate(contents)]
 
     def changes(self, snapshots):
         ids = self.chance.sample(range(3 * len(snapshots)), 3 * len(snapshots))

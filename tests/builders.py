@@ -2,6 +2,7 @@
 
 import json
 import struct
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -71,6 +72,29 @@ def poll(poll_id, blob_id, body, data_id="f", polled_at=None, **changes) -> dict
     } | changes
 
 
+def download(download_id, content, blob_id=None, data_id="f") -> dict:
+    """A row of the downloads. `content` is a document, bytes or None."""
+    return {
+        "download_id": download_id,
+        "data_id": data_id,
+        "blob_id": blob_id or f"b{download_id}",
+        "fetched_at": at(download_id),
+        "feed_bytes": encode(content) if isinstance(content, dict) else content,
+    }
+
+
+def envelope(blob_id, version, payload, data_id="f") -> dict:
+    """A row of an earlier collector's table. `payload` is a document or a text."""
+    text = json.dumps(payload) if isinstance(payload, dict) else payload
+    return {"update_ts": at(version), "data_id": data_id, "blob_id": blob_id, "payload": text}
+
+
+def land(folder, path: str, content) -> None:
+    """Put a file into a landing folder. `content` is a document or a text."""
+    (folder / path).parent.mkdir(parents=True, exist_ok=True)
+    (folder / path).write_text(content if isinstance(content, str) else json.dumps(content, indent=1))
+
+
 def feed(data_id="f", kind="vehicle_positions", agency_id="a") -> dict:
     """A row of the registry."""
     return {"data_id": data_id, "agency_id": agency_id, "feed_kind": kind}
@@ -92,10 +116,21 @@ def write_table(path, table: str, rows: list[dict]) -> None:
     pq.write_table(arrow_table(table, rows), path)
 
 
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Tuples sorted with nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def values(rows: DataFrame, *expressions: str) -> list[tuple]:
-    """SQL expressions over all rows, as sorted tuples with nulls first."""
-    found = [tuple(row) for row in rows.selectExpr(*expressions).collect()]
-    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+    """SQL expressions, or else all columns, over all rows, as sorted tuples."""
+    return in_order(tuple(row) for row in rows.selectExpr(*expressions or "*").collect())
+
+
+def applied(spark: SparkSession, function: Callable, inputs: Iterable, data_type="string") -> list:
+    """What a function of a column gives for each of the inputs."""
+    rows = spark.createDataFrame([(value,) for value in inputs], f"value {data_type}")
+    results = rows.select(function(rows.value).alias("result")).collect()
+    return [row.asDict(recursive=True)["result"] for row in results]
 
 
 def without_unset(value):

@@ -1,12 +1,14 @@
 """Comparing Spark results with DuckDB's, as unordered rows."""
 
 import math
+import re
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from snapflow.sources.recordings import TABLE_SCHEMAS, table_path
+from tests.builders import in_order
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -17,6 +19,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_values(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement, as sorted tuples."""
+    return in_order(zip(*(column.to_pylist() for column in run_sql(statement, data_dir).columns)))
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     """Check a result against a DuckDB statement, and return its number of rows."""
     return assert_same_table(result.toArrow(), run_sql(statement, data_dir))
@@ -28,8 +35,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> int:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> int:
-    """Check names and rows. Doubles may differ by what the order of summing explains."""
-    assert actual.column_names == expected.column_names
+    """Check names, types and rows. Doubles may differ by what the order of summing explains."""
+    assert _columns(actual) == _columns(expected)
     rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for row, expected_row in zip(rows, expected_rows):
         assert row == expected_row or all(map(_alike, row, expected_row)), (
@@ -39,6 +46,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> int:
     return len(rows)
 
 
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    """Names and types, apart from what zone an instant is shown in or a list's items are called."""
+    return [(field.name, re.sub(r"tz=.*|\w+: | not null", "", str(field.type))) for field in table.schema]
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [
         (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
