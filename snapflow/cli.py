@@ -49,11 +49,6 @@ def run_job(spark: SparkSession, job: str, data: str, output: str | None = None)
     _deliver(recorded_jobs()[job](spark, data), output)
 
 
-def load_polls(spark: SparkSession, source: str, target: str) -> None:
-    """Load a poll log into the bronze table, skipping unchanged publications."""
-    bronze.load_changed_polls(read_rows(spark, source, "feed_polls"), Store(spark, target))
-
-
 def adopt_envelopes(spark: SparkSession, source: str, target: str) -> None:
     """Take the envelopes of an earlier collector into the bronze table."""
     bronze.adopt_envelopes(read_rows(spark, source, "bronze_envelopes"), Store(spark, target))
@@ -114,11 +109,6 @@ def history_from_files(spark: SparkSession, landing: str, target: str, feeds: Da
     chains.apply_landed_files(LandingFolder(spark, landing), feeds, Store(spark, target))
 
 
-def history_from_polls(spark: SparkSession, source: str, target: str, feeds: DataFrame) -> None:
-    """Take a poll log through the bronze and flat tables into the vehicle history."""
-    chains.run_poll_chain(read_rows(spark, source, "feed_polls"), feeds, Store(spark, target))
-
-
 def stream_files(
     spark: SparkSession,
     landing: str,
@@ -163,7 +153,7 @@ def list_folders(spark: SparkSession, store: str) -> None:
 COMMANDS: dict[str, Callable[..., None]] = {
     "jobs": list_jobs,
     "run": run_job,
-    "load-polls": load_polls,
+    "load-polls": bronze.load_poll_log,
     "adopt-envelopes": adopt_envelopes,
     "merge-polls": merge_polls,
     "load-downloads": load_downloads,
@@ -172,7 +162,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "export-bronze": export_bronze,
     "history": update_history,
     "history-from-files": history_from_files,
-    "history-from-polls": history_from_polls,
+    "history-from-polls": chains.run_poll_chain,
     "stream-polls": collect_polls,
     "stream-files": stream_files,
     "stream-history": stream_history,

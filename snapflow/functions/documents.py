@@ -105,7 +105,8 @@ def _any_numbers(data_type: T.DataType) -> T.DataType:
     """`data_type` with VARIANT for numbers, so that a cast cannot make one out of "2" or true."""
     match data_type:
         case T.StructType():
-            return T.StructType([T.StructField(f.name, _any_numbers(f.dataType)) for f in data_type])
+            fields = [T.StructField(each.name, _any_numbers(each.dataType)) for each in data_type]
+            return T.StructType(fields)
         case T.ArrayType():
             return T.ArrayType(_any_numbers(data_type.elementType))
         case T.NumericType():

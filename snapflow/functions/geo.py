@@ -16,8 +16,8 @@ def is_plausible(position: Position) -> Column:
 
 def distance_m(origin: Position, position: Position) -> Column:
     """Great-circle metres by the haversine formula, which gives exactly 0 for equal positions."""
-    from_north, from_east, north, east = map(F.radians, (*origin, *position))
-    across = F.cos(from_north) * F.cos(north) * _haversine(east - from_east)
+    from_north, from_east, north, east = map(F.col, (*origin, *position))
+    across = F.cos(F.radians(from_north)) * F.cos(F.radians(north)) * _haversine(east - from_east)
     haversine = _haversine(north - from_north) + across
     # Rounding can push antipodes past 1. Unlike `least`, `when` keeps an unknown distance null.
     return F.asin(F.sqrt(F.when(haversine > 1, 1).otherwise(haversine))) * (2 * EARTH_RADIUS_M)
@@ -31,5 +31,5 @@ def grid_cell(position: Position, cells_per_degree: int) -> list[Column]:
     ]
 
 
-def _haversine(angle: Column) -> Column:
-    return F.pow(F.sin(angle / 2), 2)
+def _haversine(degrees: Column) -> Column:
+    return F.pow(F.sin(F.radians(degrees) / 2), 2)

@@ -72,7 +72,7 @@ class _Reader:
         for field in layout:
             tag = field.number * 8 + _WIRE_TYPES.get(field.type, _DELIMITED)
             found = np.flatnonzero(tags == tag)
-            if isinstance(field.type, tuple):
+            if field.is_nested:
                 spans = _Spans(rows[found], starts[found], ends[found])
                 arrays.append(self._nested(field, spans, length))
                 continue

@@ -9,6 +9,8 @@ from snapflow.functions.geo import EARTH_RADIUS_M
 
 # The exact search is quadratic, so a longer track is searched in blocks of this many steps.
 _BLOCK = 128
+# Blocks of one length are searched together, up to this many pairs of positions at a time.
+_PAIRS_AT_A_TIME = 20_000
 # Below this angle, about a millimetre, two positions have no bearing to each other.
 _SAME_PLACE = 1e-10
 
@@ -22,68 +24,77 @@ def kept_positions(latitudes: Column, longitudes: Column, tolerance_m: float) ->
 
     @F.arrow_udf("array<int>")
     def kept(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
-        north, east = (np.radians(lists.values.to_numpy()) for lists in (latitude, longitude))
-        offsets = latitude.offsets.to_numpy()
-        tracks = map(slice, offsets, offsets[1:])
-        angle = tolerance_m / EARTH_RADIUS_M
-        return pa.array([_thin(north[at], east[at], angle) for at in tracks], pa.list_(pa.int32()))
+        places = np.radians([latitude.flatten(), longitude.flatten()])
+        lengths = latitude.value_lengths().to_numpy()
+        bounds = np.append(0, lengths.cumsum())
+        indexes = np.arange(bounds[-1]) - bounds[:-1].repeat(lengths)
+        steps_left = lengths.repeat(lengths) - indexes - 1
+        chosen = np.flatnonzero(_thin(places, indexes, steps_left, tolerance_m / EARTH_RADIUS_M))
+        return pa.ListArray.from_arrays(chosen.searchsorted(bounds), indexes[chosen].astype("i4"))
 
     return kept(latitudes, longitudes)
 
 
-def _thin(north: np.ndarray, east: np.ndarray, tolerance: float) -> list[int]:
-    """The fewest positions of each block. A block's border goes too where the track allows it."""
-    kept = [0]
-    for start in range(0, len(north) - 1, _BLOCK):
-        block = slice(start, start + _BLOCK + 1)
-        path = [start + index for index in _fewest(north[block], east[block], tolerance)]
-        if start:
-            span = np.arange(kept[-2], path[0] + 1)
-            both_ways = (span, span[::-1])
-            if all(_clear_rays(north[at], east[at], tolerance, 1)[0, -1] for at in both_ways):
-                kept.pop()
-        kept += path
-    return kept
-
-
-def _fewest(north: np.ndarray, east: np.ndarray, tolerance: float) -> list[int]:
-    """The shortest path over all allowed shortcuts (Imai and Iri, 1988), without its start."""
-    count = len(north)
-    forward = _clear_rays(north, east, tolerance, count)
-    backward = _clear_rays(north[::-1], east[::-1], tolerance, count)[::-1, ::-1]
-    allowed = forward & backward.T
-    layers = [np.arange(count) == 0]
-    while not layers[-1][-1]:
-        layers.append(allowed[layers[-1]].any(axis=0))
-    path = [count - 1]
-    for layer in layers[-2:0:-1]:
-        path.append(int(np.argmax(layer & allowed[:, path[-1]])))
-    return path[::-1]
+def _thin(
+    places: np.ndarray, indexes: np.ndarray, steps_left: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Whether to keep each position of many tracks: the fewest of each block, less its borders."""
+    starts = np.flatnonzero(indexes % _BLOCK == 0)
+    sizes = np.minimum(steps_left[starts], _BLOCK) + 1
+    keep = np.zeros(len(indexes), bool)
+    for size in np.unique(sizes):
+        alike = starts[sizes == size, None] + np.arange(size)
+        for blocks in np.array_split(alike, 1 + len(alike) * size**2 // _PAIRS_AT_A_TIME):
+            keep[blocks[_fewest(*places[:, blocks], tolerance)]] = True
+
+    kept, before = np.flatnonzero(keep), 0
+    for at in kept.searchsorted(starts[(indexes[starts] > 0) & (sizes > 1)]):
+        before = kept[at - 1] if keep[kept[at - 1]] else before
+        span = np.arange(before, kept[at + 1] + 1)
+        both_ways = _clear_rays(*places[:, [span, span[::-1]]], tolerance, origins=1)
+        keep[kept[at]] = not both_ways[:, 0, -1].all()
+    return keep
+
+
+def _fewest(north: np.ndarray, east: np.ndarray, tolerance: float) -> np.ndarray:
+    """Mark in each row the shortest path over all allowed shortcuts (Imai and Iri, 1988)."""
+    count, size = north.shape
+    forward = _clear_rays(north, east, tolerance, size)
+    backward = _clear_rays(north[:, ::-1], east[:, ::-1], tolerance, size)[:, ::-1, ::-1]
+    allowed = forward & backward.swapaxes(1, 2)
+    steps, came_from = np.zeros((2, count, size), int)
+    for last in range(1, size):
+        offers = np.where(allowed[:, :last, last], steps[:, :last] + 1, size)
+        steps[:, last], came_from[:, last] = offers.min(axis=1), offers.argmin(axis=1)
+    on_path, rows, at = np.zeros((count, size), bool), np.arange(count), size - 1
+    for _ in range(steps[:, -1].max() + 1):
+        on_path[rows, at] = True
+        at = came_from[rows, at]
+    return on_path
 
 
 def _clear_rays(north: np.ndarray, east: np.ndarray, tolerance: float, origins: int) -> np.ndarray:
-    """Whether the ray from position i through a later j passes close to all positions between.
+    """Per row, whether the ray from position i through a later j passes close to all between.
 
     Each position between allows a cone of bearings from i, and the ray must lie in all of them
-    (Chan and Chin, 1996). The result has a row for each of the first `origins` positions.
+    (Chan and Chin, 1996). Only the first `origins` positions are tried as i.
     """
-    sin_from, cos_from = np.sin(north[:origins, None]), np.cos(north[:origins, None])
-    turn = east - east[:origins, None]
-    along = np.cos(north) * np.cos(turn)
-    eastward = np.cos(north) * np.sin(turn)
-    northward = cos_from * np.sin(north) - sin_from * along
-    near_side = sin_from * np.sin(north) + cos_from * along > 0
+    from_north, to_north = north[:, :origins, None], north[:, None, :]
+    turn = east[:, None, :] - east[:, :origins, None]
+    along, eastward = np.cos(to_north) * np.cos(turn), np.cos(to_north) * np.sin(turn)
+    northward = np.cos(from_north) * np.sin(to_north) - np.sin(from_north) * along
+    near_side = np.sin(from_north) * np.sin(to_north) + np.cos(from_north) * along > 0
     reach = np.where(near_side, np.hypot(eastward, northward), 1)
 
-    later = np.arange(len(north)) > np.arange(origins)[:, None]
+    later = np.triu(np.ones(turn.shape, bool), 1)
     binding = later & (reach > tolerance)
     bearing = np.arctan2(eastward, northward)
-    bearing -= np.take_along_axis(bearing, binding.argmax(axis=1)[:, None], axis=1)
+    bearing -= np.take_along_axis(bearing, binding.argmax(axis=2, keepdims=True), axis=2)
     bearing = (bearing + np.pi) % (2 * np.pi) - np.pi
     spread = np.where(binding, np.arcsin(tolerance / np.maximum(reach, tolerance)), np.inf)
-    lowest = np.maximum.accumulate(bearing - spread, axis=1)[:, :-1]
-    highest = np.minimum.accumulate(bearing + spread, axis=1)[:, :-1]
+    lowest = np.maximum.accumulate(bearing - spread, axis=2)[..., :-1]
+    highest = np.minimum.accumulate(bearing + spread, axis=2)[..., :-1]
 
-    in_cones = (lowest <= bearing[:, 1:]) & (bearing[:, 1:] <= highest)
-    later[:, 1:] &= np.isinf(highest) | (in_cones & (reach[:, 1:] > _SAME_PLACE))
+    in_cones = (lowest <= bearing[..., 1:]) & (bearing[..., 1:] <= highest)
+    later[..., 1:] &= np.isinf(highest) | (in_cones & (reach[..., 1:] > _SAME_PLACE))
     return later

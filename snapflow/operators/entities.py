@@ -6,7 +6,7 @@ that a job needs keeps the others out of the Parquet scan and out of every shuff
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.functions.times import LOCAL_ZONE, epoch_instant, epoch_seconds, local_day
@@ -35,7 +35,19 @@ _ALERT_PATHS = {
     "headers": "alert.headerText.translation",
     "descriptions": "alert.descriptionText.translation",
 }
-_CONVERSIONS = {"position_update_ts": epoch_instant, "report_time": epoch_seconds}
+_STOP_PATHS = {
+    "stop_id": "stopId",
+    "stop_sequence": "stopSequence",
+    "stop_relationship": "scheduleRelationship",
+    "arrival_ts": "arrival.time",
+    "arrival": "arrival.time",
+    "departure_ts": "departure.time",
+    "departure": "departure.time",
+}
+_CONVERSIONS = {
+    **dict.fromkeys(("position_update_ts", "arrival_ts", "departure_ts"), epoch_instant),
+    **dict.fromkeys(("report_time", "arrival", "departure"), epoch_seconds),
+}
 
 POSITION = ("vehicle_latitude", "vehicle_longitude")
 VEHICLE_COLUMNS = ("entity_id", "trip_id", "vehicle_id", "position_update_ts", *POSITION)
@@ -65,39 +77,34 @@ def alert_entities(snapshots: DataFrame, *fields: str) -> DataFrame:
     return _unnest(snapshots, _ALERT_PATHS, fields or tuple(_ALERT_PATHS))
 
 
-def stop_updates(snapshots: DataFrame, *trip_fields: str, keep_stopless: bool = False) -> DataFrame:
-    """One row per listed trip and stop, with `arrival` and `departure` in epoch seconds."""
+def stop_updates(snapshots: DataFrame, *fields: str, keep_stopless: bool = False) -> DataFrame:
+    """One row per listed trip and stop, with `entity_index`, `stop_index` and `fields` of either.
+
+    `arrival_ts` and `departure_ts` are instants, and `arrival` and `departure` epoch seconds.
+    """
+    of_stop = {name: F.col(f"stop.{_STOP_PATHS[name]}") for name in fields if name in _STOP_PATHS}
     unnest = F.posexplode_outer if keep_stopless else F.posexplode
     return (
-        trip_entities(snapshots, *trip_fields, "stops")
+        trip_entities(snapshots, *(name for name in fields if name not in of_stop), "stops")
         .select("*", unnest("stops").alias("stop_index", "stop"))
-        .withColumns(
-            {
-                "stop_id": F.col("stop.stopId"),
-                "stop_sequence": F.col("stop.stopSequence"),
-                "stop_relationship": F.col("stop.scheduleRelationship"),
-                "arrival": epoch_seconds(F.col("stop.arrival.time")),
-                "departure": epoch_seconds(F.col("stop.departure.time")),
-            }
-        )
+        .withColumns(_converted(of_stop))
         .drop("stops", "stop")
     )
 
 
-def with_stop_instants(stops: DataFrame) -> DataFrame:
-    """Turn the `arrival` and `departure` of `stop_updates` into `arrival_ts` and `departure_ts`."""
-    times = ("arrival", "departure")
-    return stops.withColumns({f"{name}_ts": F.timestamp_seconds(name) for name in times}).drop(*times)
-
-
 def _unnest(snapshots: DataFrame, paths: Mapping[str, str], fields: Sequence[str]) -> DataFrame:
     """Zip the lists of single fields: exploding `entity` itself would read all of its fields."""
-    converted = {name: _CONVERSIONS[name](F.col(name)) for name in fields if name in _CONVERSIONS}
     return (
         snapshots.withColumns({name: F.col(f"entity.{paths[name]}") for name in fields})
         .select("*", F.posexplode(F.arrays_zip(*fields)).alias("entity_index", "listed"))
         .drop("header", "entity", *fields)
-        .select("*", "listed.*")
+        .withColumns(_converted({name: F.col(f"listed.{name}") for name in fields}))
         .drop("listed")
-        .withColumns(converted)
     )
+
+
+def _converted(values: Mapping[str, Column]) -> dict[str, Column]:
+    return {
+        name: _CONVERSIONS[name](value) if name in _CONVERSIONS else value
+        for name, value in values.items()
+    }

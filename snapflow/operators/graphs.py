@@ -12,8 +12,9 @@ import heapq
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.functions.proximity import component_labels
@@ -35,16 +36,16 @@ def connected_components(
     """
     schema = links.select(*keys, "source", "target").toDF(*keys, "node", "component").schema
 
-    def label(graph: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([graph["source"], graph["target"]]), sort=True)
-        labels = component_labels(len(nodes), *ends.reshape(2, -1))
+    def label(graph: pa.Table) -> pa.Table:
+        nodes, ends = np.unique([graph["source"], graph["target"]], return_inverse=True)
+        labels = component_labels(len(nodes), *ends)
         return _with_keys(graph, keys, node=nodes, component=nodes[labels])
 
     return _solve_by_size(
         links,
         keys,
         task_limit,
-        in_one_task=lambda small: small.groupBy(*keys).applyInPandas(label, schema),
+        in_one_task=lambda small: small.groupBy(*keys).applyInArrow(label, schema),
         by_joins=lambda large: _contract_to_stars(large, keys),
     )
 
@@ -52,7 +53,7 @@ def connected_components(
 def _contract_to_stars(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Large-star and small-star steps (Kiveris et al., 2014), which settle in few passes."""
 
-    def pairs(rows: DataFrame, *ends) -> DataFrame:
+    def pairs(rows: DataFrame, *ends: Column | str) -> DataFrame:
         return rows.select(*keys, *ends).toDF(*keys, "node", "other").where("node != other")
 
     def with_lowest(edges: DataFrame) -> DataFrame:
@@ -84,15 +85,14 @@ def shortest_paths(
     `hops` is the fewest edges that achieve the least time. Times are BIGINT.
     """
 
-    def search(graph: pd.DataFrame) -> pd.DataFrame:
-        origin = graph["origin"].iat[0]
-        reached = _dijkstra(graph, origin, int(graph["start"].iat[0]))
+    def search(graph: pa.Table) -> pa.Table:
+        reached = _dijkstra(graph, graph["origin"][0].as_py(), graph["start"][0].as_py())
         times, hops = zip(*reached.values())
-        return _with_keys(graph, keys, origin=origin, node=list(reached), time=times, hops=hops)
+        return _with_keys(graph, [*keys, "origin"], node=list(reached), time=times, hops=hops)
 
     def in_one_task(small: DataFrame) -> DataFrame:
         graphs = small.join(origins, list(keys)).groupBy(*keys)
-        return graphs.applyInPandas(search, _at_origins(origins, keys).schema)
+        return graphs.applyInArrow(search, _at_origins(origins, keys).schema)
 
     def by_joins(large: DataFrame) -> DataFrame:
         starts = _at_origins(origins.join(large.select(*keys).distinct(), list(keys)), keys)
@@ -108,11 +108,11 @@ def _at_origins(origins: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _dijkstra(graph: pd.DataFrame, origin: object, start: int) -> dict[object, tuple[int, int]]:
+def _dijkstra(graph: pa.Table, origin: object, start: int) -> dict[object, tuple[int, int]]:
     leaving = defaultdict(list)
     columns = ("source", "target", "duration", "departs")
-    for source, target, duration, departs in zip(*(graph[name].tolist() for name in columns)):
-        leaving[source].append((target, duration, None if pd.isna(departs) else int(departs)))
+    for source, *edge in zip(*(graph[name].to_pylist() for name in columns)):
+        leaving[source].append(edge)
     reached, queue = {}, [(start, 0, origin)]
     while queue:
         time, hops, node = heapq.heappop(queue)
@@ -156,5 +156,6 @@ def _solve_by_size(
     return in_one_task(small_graphs).unionByName(by_joins(large_graphs))
 
 
-def _with_keys(graph: pd.DataFrame, keys: Sequence[str], **columns: object) -> pd.DataFrame:
-    return pd.DataFrame({key: graph[key].iat[0] for key in keys} | columns)
+def _with_keys(graph: pa.Table, keys: Sequence[str], node: Sequence, **more: Sequence) -> pa.Table:
+    repeated = {key: pa.repeat(graph[key][0], len(node)) for key in keys}
+    return pa.table({**repeated, "node": node, **more})

@@ -158,14 +158,10 @@ def flag_late(deliveries: DataFrame, keys: Sequence[str] = ("data_id",)) -> Data
 
 
 def without_late(snapshots: DataFrame) -> DataFrame:
-    """The snapshots that no greater version overtook.
-
-    The late versions are written out first, so that Spark knows whether they are few enough to be
-    left out in the scan.
-    """
+    """The snapshots that no greater version overtook, once each."""
     deliveries = flag_late(snapshots.select(*SNAPSHOT_KEY, "landed_at").distinct())
     late = materialize(deliveries.where("is_late").select(SNAPSHOT_KEY), "late-versions")
-    return snapshots.join(late, SNAPSHOT_KEY, "left_anti")
+    return drop_copies(snapshots).join(late, SNAPSHOT_KEY, "left_anti")
 
 
 def with_next_version(rows: DataFrame, keys: Sequence[str], slice_s: int = HOUR) -> DataFrame:

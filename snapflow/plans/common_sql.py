@@ -7,7 +7,7 @@ them a check on the sliced and pre-aggregated Spark plans rather than a second c
 
 def epoch(text: str) -> str:
     """The number in a text of 1 to 10 digits, else null."""
-    return f"(CASE WHEN regexp_full_match({text}, '[0-9]{{1,10}}') THEN try_cast({text} AS BIGINT) END)"
+    return f"if(regexp_full_match({text}, '[0-9]{{1,10}}'), try_cast({text} AS BIGINT), NULL)"
 
 
 def instant(seconds: str) -> str:
@@ -22,7 +22,7 @@ def local(seconds: str) -> str:
 
 def json_object(text: str) -> str:
     """A text as JSON if it is one object, else null."""
-    return f"(CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN try_cast({text} AS JSON) END)"
+    return f"if(json_type(try_cast({text} AS JSON)) = 'OBJECT', try_cast({text} AS JSON), NULL)"
 
 
 def json_number(document: str, path: str) -> str:
@@ -191,7 +191,9 @@ legs AS (
       AND b.arrival - a.arrival BETWEEN 1 AND 3600)"""
 
 
-def history(listed: str, versions: str, keys: list[str], tracked: list[str], output: str = "") -> str:
+def history(
+    listed: str, versions: str, keys: list[str], tracked: list[str], output: str = ""
+) -> str:
     """The type 2 history of rows that are unique by feed, version and keys.
 
     Within a run, the feed's version number and the row number of the equal rows grow in step, so
@@ -202,7 +204,7 @@ def history(listed: str, versions: str, keys: list[str], tracked: list[str], out
     output = output or ", ".join([*keys, *tracked])
     return f"""(
     WITH numbered_versions AS (
-        SELECT data_id, version, row_number() OVER feed AS n, lead(version) OVER feed AS next_version
+        SELECT *, row_number() OVER feed AS n, lead(version) OVER feed AS next_version
         FROM (SELECT DISTINCT data_id, version FROM {versions})
         WINDOW feed AS (PARTITION BY data_id ORDER BY version)),
     runs AS (
@@ -215,7 +217,9 @@ def history(listed: str, versions: str, keys: list[str], tracked: list[str], out
 
 
 VEHICLE_ATTRIBUTES = ["entity_id", "position_update_ts", "vehicle_latitude", "vehicle_longitude"]
-VEHICLE_VALUES = "entity_id, trip_id, vehicle_id, position_update_ts, vehicle_latitude, vehicle_longitude"
+VEHICLE_VALUES = (
+    "entity_id, trip_id, vehicle_id, position_update_ts, vehicle_latitude, vehicle_longitude"
+)
 
 
 def kept(listed: str) -> str:

@@ -16,12 +16,13 @@ listed AS (SELECT data_id, version, {VEHICLE_VALUES} FROM {kept(vehicles())}),
 read_back AS (
     SELECT data_id, version, {VEHICLE_VALUES}
     FROM versions JOIN {vehicle_history(vehicles("in_order"), "in_order")} USING (data_id)
-    WHERE __START_AT <= {instant("version")} AND {instant("version")} < coalesce(__END_AT, 'infinity')),
+    WHERE epoch(__START_AT) <= version AND coalesce(version < epoch(__END_AT), true)),
 compared AS (
     SELECT data_id, version, sum(is_listed) AS listed, sum(1 - is_listed) AS read_back
     FROM (SELECT *, 1 AS is_listed FROM listed UNION ALL SELECT *, 0 FROM read_back)
     GROUP BY data_id, version, {VEHICLE_VALUES})
-SELECT data_id, version, sum(listed)::BIGINT AS snapshot_rows, sum(read_back)::BIGINT AS history_rows
+SELECT data_id, version,
+       sum(listed)::BIGINT AS snapshot_rows, sum(read_back)::BIGINT AS history_rows
 FROM compared GROUP BY ALL HAVING bool_or(listed != read_back)"""
 
 UPSTREAM_CHANGE_GAPS = f"""

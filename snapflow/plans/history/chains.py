@@ -18,7 +18,7 @@ from snapflow.plans.ingest.flatten import flat_positions
 from snapflow.plans.ingest.polls import POLL_ORDER
 from snapflow.plans.ingest.typed import parse_documents
 from snapflow.schemas import VEHICLE_POSITIONS
-from snapflow.session import materialize, use_all_cores
+from snapflow.session import materialize, scratch_folder
 from snapflow.sources.landing import (
     Landing,
     LandingArchive,
@@ -26,7 +26,7 @@ from snapflow.sources.landing import (
     catalogue,
     is_snapshot_file,
 )
-from snapflow.sources.recordings import read_table
+from snapflow.sources.recordings import read_rows, read_table, table_path
 from snapflow.sources.registry import rows_of_kind
 from snapflow.sources.store import Store, append, upsert
 
@@ -92,7 +92,7 @@ def flatten_bronze(feeds: DataFrame, store: Store) -> None:
     )
     if FLATTENED_VERSIONS in store:
         envelopes = envelopes.join(store.read(FLATTENED_VERSIONS), SNAPSHOT_KEY, "left_anti")
-    firsts = keep_first(envelopes, SNAPSHOT_KEY, *POLL_ORDER).select("data_id", "version", "payload")
+    firsts = keep_first(envelopes, SNAPSHOT_KEY, *POLL_ORDER).select(*SNAPSHOT_KEY, "payload")
     store.notes[_FLATTENED_UP_TO] = store.commits
     store.commit(
         append(POSITIONS, flat_positions(parse_documents(firsts, "payload", VEHICLE_POSITIONS))),
@@ -118,12 +118,14 @@ def version_positions(store: Store) -> None:
     history.advance(snapshots)
 
 
-def run_poll_chain(polls: DataFrame, feeds: DataFrame, store: Store) -> None:
-    """Add polls to the bronze, flat and history tables, each from the one before.
+def run_poll_chain(spark: SparkSession, source: str, target: str, feeds: DataFrame) -> None:
+    """Take the polls at `source` through the bronze, flat and history tables at `target`.
 
-    Every stage commits its progress with its rows, so after a stop the chain is simply run again.
+    Each table is written from the one before. Every stage commits its progress with its rows, so
+    after a stop the chain is simply run again.
     """
-    merge_polls(polls, store)
+    store = Store(spark, target)
+    merge_polls(read_rows(spark, source, "feed_polls"), store)
     flatten_bronze(feeds, store)
     version_positions(store)
 
@@ -139,7 +141,6 @@ def vehicle_history_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polls_to_vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle history at the end of the chain from recorded polls over bronze and flat rows."""
-    store = Store.scratch(spark, "chain")
-    polls = use_all_cores(read_table(spark, data_dir, "feed_polls"))
-    run_poll_chain(polls, read_table(spark, data_dir, "feeds"), store)
-    return store.read(HISTORY)
+    source, target = table_path(data_dir, "feed_polls"), scratch_folder(spark, "chain")
+    run_poll_chain(spark, source, target, read_table(spark, data_dir, "feeds"))
+    return Store(spark, target).read(HISTORY)

@@ -65,7 +65,9 @@ def compare_orders(snapshots: DataFrame) -> DataFrame:
     flat = sizes.groupBy("data_id").agg(rows.alias("snapshots"), entities.alias("flat_rows"))
     keyed = snapshot_history(snapshots, VEHICLES).groupBy("data_id").agg(rows.alias("keyed_rows"))
     states = state_history(snapshots)
-    whole = states.groupBy("data_id").agg(rows.alias("whole_versions"), entities.alias("whole_rows"))
+    whole = states.groupBy("data_id").agg(
+        rows.alias("whole_versions"), entities.alias("whole_rows")
+    )
     return flat.join(keyed, "data_id", "left").fillna(0, ["keyed_rows"]).join(whole, "data_id")
 
 

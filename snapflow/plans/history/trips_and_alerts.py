@@ -5,23 +5,19 @@ from pyspark.sql import functions as F
 
 from snapflow.functions.documents import list_length
 from snapflow.functions.times import DAY, time_slice
-from snapflow.operators.entities import (
-    alert_entities,
-    stop_updates,
-    trip_entities,
-    with_stop_instants,
-)
+from snapflow.operators.entities import alert_entities, stop_updates, trip_entities
 from snapflow.operators.history import END, START, HistorySpec
 from snapflow.operators.ordered import fold_preceding
 from snapflow.plans.history.table import HistoryTable
-from snapflow.sources.recordings import read_table
+from snapflow.sources.recordings import read_table, read_trips
 from snapflow.sources.store import Store
 
 _STOP_KEYS = ("trip_id", "stop_sequence", "stop_id")
+_PREDICTION = ("route_id", "stop_relationship", "arrival_ts", "departure_ts")
 
 
 def _listed_predictions(snapshots: DataFrame) -> DataFrame:
-    return with_stop_instants(stop_updates(snapshots, "trip_id", "route_id"))
+    return stop_updates(snapshots, *_STOP_KEYS, *_PREDICTION)
 
 
 def _listed_trips(snapshots: DataFrame) -> DataFrame:
@@ -47,7 +43,7 @@ def _listed_alerts(snapshots: DataFrame) -> DataFrame:
 
 
 PREDICTIONS = HistorySpec(
-    (*_STOP_KEYS, "route_id", "stop_relationship", "arrival_ts", "departure_ts"),
+    (*_STOP_KEYS, *_PREDICTION),
     keys=_STOP_KEYS,
     unnest=_listed_predictions,
     preference=("entity_index", "stop_index"),
@@ -90,8 +86,8 @@ def stop_prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_progress_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store when each trip appeared, moved on to its next stop or was canceled, and read it back."""
-    return _backfill(read_table(spark, data_dir, "trip_snapshots"), TRIPS)
+    """Store when each trip appeared, passed a stop or was canceled, and read it back."""
+    return _backfill(read_trips(spark, data_dir, "stopId"), TRIPS)
 
 
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:

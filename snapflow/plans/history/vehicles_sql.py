@@ -14,7 +14,8 @@ _HISTORY = vehicle_history(vehicles(), "vehicle_snapshots")
 
 
 def _differ(one: str, other: str) -> str:
-    return " OR ".join(f"{one}.{name} IS DISTINCT FROM {other}.{name}" for name in VEHICLE_ATTRIBUTES)
+    differences = (f"{one}.{name} IS DISTINCT FROM {other}.{name}" for name in VEHICLE_ATTRIBUTES)
+    return " OR ".join(differences)
 
 
 VEHICLE_HISTORY_BACKFILL = f"SELECT * FROM {_HISTORY}"
@@ -25,7 +26,7 @@ SELECT * FROM {vehicle_history(vehicles(), "vehicle_snapshots", VEHICLE_ATTRIBUT
 CURRENT_VEHICLE_POSITIONS = f"SELECT * EXCLUDE (__END_AT) FROM {_HISTORY} WHERE __END_AT IS NULL"
 
 VEHICLE_HISTORY_CATCH_UP = f"""
-SELECT h.*, CASE WHEN epoch(__START_AT) <= latest_version THEN 'closed' ELSE 'inserted' END AS action
+SELECT h.*, if(epoch(__START_AT) <= latest_version, 'closed', 'inserted') AS action
 FROM {_HISTORY} h LEFT JOIN feed_cursors USING (data_id)
 WHERE action = 'inserted' OR epoch(__END_AT) > latest_version"""
 
@@ -73,7 +74,8 @@ WITH records AS (
     SELECT DISTINCT ON (data_id, trip_id, vehicle_id, version) *,
            CASE WHEN change_type != 'delete' THEN struct_pack({", ".join(VEHICLE_ATTRIBUTES)})
            END AS state
-    FROM vehicle_changes WHERE change_type IN ('insert', 'update', 'delete') ORDER BY change_id DESC),
+    FROM vehicle_changes WHERE change_type IN ('insert', 'update', 'delete')
+    ORDER BY change_id DESC),
 effective AS (
     SELECT * FROM records QUALIFY state IS DISTINCT FROM
         lag(state) OVER (PARTITION BY data_id, trip_id, vehicle_id ORDER BY version))

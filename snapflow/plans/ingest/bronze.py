@@ -12,15 +12,9 @@ from pyspark.sql import functions as F
 from snapflow.functions.documents import payload_entity_count, to_payload
 from snapflow.functions.times import utc_day
 from snapflow.operators.rows import drop_copies, keep_first, never_broadcast, on_days_of
-from snapflow.plans.ingest.polls import (
-    POLL_ORDER,
-    changed_polls,
-    judge_polls,
-    quarantine_polls,
-    verdicts,
-)
-from snapflow.session import cached, materialize, use_all_cores
-from snapflow.sources.recordings import read_table
+from snapflow.plans.ingest.polls import POLL_ORDER, changed_polls, judge_polls, quarantine_polls
+from snapflow.session import cached, materialize, scratch_folder
+from snapflow.sources.recordings import read_rows, read_table, table_path
 from snapflow.sources.store import Store, Write, append, replace
 
 BRONZE = "bronze"
@@ -33,17 +27,24 @@ def update_day() -> Column:
     return utc_day(F.unix_seconds("update_ts")).alias("update_day")
 
 
+def load_poll_log(spark: SparkSession, source: str, target: str) -> None:
+    """Load the poll log at `source` into the bronze table at `target`, skipping unchanged blobs."""
+    load_changed_polls(read_rows(spark, source, "feed_polls"), Store(spark, target))
+
+
 def load_changed_polls(polls: DataFrame, store: Store) -> None:
     """Append an envelope for every poll that saw its feed change, and quarantine faulty polls.
 
-    Changes are found on the verdicts alone, so no body is sorted by time. Only the bodies of the
-    polls that are kept become payloads.
+    Changes are found on the verdicts alone. Most polls fetch the same body again, so bodies are
+    joined back by their SHA-256, and each distinct one is shuffled once.
     """
-    checked = materialize(drop_copies(verdicts(judge_polls(polls)), ["poll_id"]), "verdicts")
-    changed = not_stored(changed_polls(checked), store, ["poll_id"], days_of=checked)
-    bodies = drop_copies(polls.select("poll_id", "feed_body"), ["poll_id"])
-    kept = never_broadcast(bodies).join(changed, "poll_id")
-    store.commit(append_envelopes(kept, "feed_body"), quarantine_polls(checked))
+    polls = polls.withColumn("digest", F.unhex(F.sha2("feed_body", 256)))
+    verdicts = drop_copies(judge_polls(polls).drop("meta_body", "feed_body"), ["poll_id"])
+    verdicts = materialize(verdicts, "verdicts")
+    changed = not_stored(changed_polls(verdicts), store, ["poll_id"], days_of=verdicts)
+    bodies = drop_copies(polls.select("digest", "feed_body"), ["digest"])
+    kept = changed.join(never_broadcast(bodies), "digest")
+    store.commit(append_envelopes(kept, "feed_body"), quarantine_polls(verdicts))
 
 
 def merge_polls(polls: DataFrame, store: Store, key: Sequence[str] = PUBLICATION_KEY) -> None:
@@ -52,10 +53,12 @@ def merge_polls(polls: DataFrame, store: Store, key: Sequence[str] = PUBLICATION
     With `PUBLICATION_KEY`, a blob id that is reused under another header time is stored again.
     With `BLOB_KEY` it is not, at the price of checking the stored keys of all days.
     """
-    with cached(judge_polls(polls)) as judged:
-        firsts = keep_first(judged.where("reason IS NULL"), key, *POLL_ORDER)
-        missing = not_stored(firsts, store, key, days_of=judged if "update_ts" in key else None)
-        store.commit(append_envelopes(missing, "feed_body"), quarantine_polls(verdicts(judged)))
+    # Each faulty poll is a group of its own, so that one pass thins out the good and keeps these.
+    judged = judge_polls(polls).withColumn("fault", F.when(F.isnotnull("reason"), F.col("poll_id")))
+    with cached(keep_first(judged, [*key, "fault"], *POLL_ORDER)) as firsts:
+        good = firsts.where("reason IS NULL")
+        missing = not_stored(good, store, key, days_of=good if "update_ts" in key else None)
+        store.commit(append_envelopes(missing, "feed_body"), quarantine_polls(firsts))
 
 
 def adopt_envelopes(envelopes: DataFrame, store: Store) -> None:
@@ -123,16 +126,17 @@ def _laid_out(rows: DataFrame, document: str, layout: Sequence[str]) -> DataFram
 
 def ingest_polls_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the poll log into a new bronze table, skipping unchanged publications, and list it."""
-    store = Store.scratch(spark, "bronze")
-    load_changed_polls(use_all_cores(read_table(spark, data_dir, "feed_polls")), store)
-    return list_envelopes(store).select("poll_id", "data_id", "blob_id", "update_ts", "entity_count")
+    target = scratch_folder(spark, "bronze")
+    load_poll_log(spark, table_path(data_dir, "feed_polls"), target)
+    stored = list_envelopes(Store(spark, target))
+    return stored.select("poll_id", "data_id", "blob_id", "update_ts", "entity_count")
 
 
 def ingest_resume_into_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the poll log into the envelopes of an earlier collector, and list old and new ones."""
     store = Store.scratch(spark, "bronze")
     adopt_envelopes(read_table(spark, data_dir, "bronze_envelopes"), store)
-    merge_polls(use_all_cores(read_table(spark, data_dir, "feed_polls")), store, BLOB_KEY)
+    merge_polls(read_table(spark, data_dir, "feed_polls"), store, BLOB_KEY)
     origin = F.when(F.isnull("poll_id"), "stored").otherwise("added").alias("origin")
     return list_envelopes(store).select(
         "data_id", "blob_id", origin, "poll_id", "update_ts", "entity_count"
@@ -140,7 +144,7 @@ def ingest_resume_into_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the recorded envelopes without repeats, and compare each feed-day before and after."""
+    """Rewrite the recorded envelopes without repeats, and report on each feed and day."""
     envelopes = read_table(spark, data_dir, "bronze_envelopes")
     store = Store.scratch(spark, "bronze")
     compact_envelopes(envelopes, store)

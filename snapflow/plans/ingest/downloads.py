@@ -39,7 +39,7 @@ def judge_downloads(downloads: DataFrame) -> DataFrame:
     content = {
         "update_ts": update_ts,
         "entity_count": list_length(entities),
-        "stop_update_count": sum_over(entities, lambda e: F.array_size(e.tripUpdate.stopTimeUpdate)),
+        "stop_update_count": sum_over(entities.tripUpdate.stopTimeUpdate, F.array_size),
         "alert_text_chars": sum_over(entities, _alert_characters),
         "text": F.to_json("document", {"ignoreNullFields": "true"}),
     }

@@ -42,7 +42,9 @@ def load_next_snapshots(landing: Landing, cursors: DataFrame, feeds: DataFrame)
     pending = after_cursors(catalogue(landing.files()), cursors).join(feeds, "data_id", "left_semi")
     chosen = keep_first(pending, ["data_id"], "version", F.desc(is_proper), F.desc("file_path"))
     texts = landing.load(chosen).select(
-        "data_id", F.col("version").alias("next_version"), F.when(is_proper, text).alias("file_text")
+        "data_id",
+        F.col("version").alias("next_version"),
+        F.when(is_proper, text).alias("file_text"),
     )
 
     documents = {name: parse_document(F.when(kind == name, text), name) for name in FEED_KINDS}
@@ -109,7 +111,7 @@ def next_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         "data_id",
         "next_version",
         "status",
-        F.coalesce(*(document.header.timestamp for document in documents)).alias("header_timestamp"),
+        F.coalesce(*(each.header.timestamp for each in documents)).alias("header_timestamp"),
         F.when(F.col("status") == "loaded", entities).alias("entity_count"),
     )
 

@@ -23,7 +23,8 @@ FROM files"""
 
 PENDING_VERSIONS = f"""
 WITH {_FILES}
-SELECT data_id, version, row_number() OVER (PARTITION BY data_id ORDER BY version) AS queue_position,
+SELECT data_id, version,
+       row_number() OVER (PARTITION BY data_id ORDER BY version) AS queue_position,
        count(*) AS file_count, min(modified_at) AS first_modified_at
 FROM pending WHERE data_id IS NOT NULL GROUP BY data_id, version"""
 

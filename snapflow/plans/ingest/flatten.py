@@ -4,12 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.functions.times import LOCAL_ZONE, epoch_instant, epoch_seconds, wall_clock
-from snapflow.operators.entities import (
-    alert_entities,
-    stop_updates,
-    vehicle_entities,
-    with_stop_instants,
-)
+from snapflow.operators.entities import alert_entities, stop_updates, vehicle_entities
 from snapflow.operators.rows import drop_copies
 from snapflow.sources.recordings import read_table
 
@@ -35,7 +30,10 @@ def flat_positions(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """
     published = epoch_seconds(F.col("header.timestamp"))
     dated = snapshots.withColumns(
-        {"snapshot_ts": F.timestamp_seconds(published), "snapshot_local": wall_clock(published, zone)}
+        {
+            "snapshot_ts": F.timestamp_seconds(published),
+            "snapshot_local": wall_clock(published, zone),
+        }
     )
     reported_local = wall_clock(F.unix_seconds("position_update_ts"), zone)
     vehicles = vehicle_entities(dated).withColumn("position_update_local", reported_local)
@@ -60,8 +58,8 @@ def flat_trip_updates(snapshots: DataFrame) -> DataFrame:
     """One row per listed trip and stop. A trip without stops, such as a canceled one, gives one."""
     trip = ("entity_id", "trip_id", "route_id", "trip_relationship")
     stop = ("stop_id", "stop_sequence", "stop_relationship", "arrival_ts", "departure_ts")
-    stops = stop_updates(drop_copies(snapshots), *trip, keep_stopless=True)
-    return with_stop_instants(stops).select(*_ENTITY, "stop_index", *trip, *stop)
+    stops = stop_updates(drop_copies(snapshots), *trip, *stop, keep_stopless=True)
+    return stops.select(*_ENTITY, "stop_index", *trip, *stop)
 
 
 def flat_alert_targets(snapshots: DataFrame) -> DataFrame:

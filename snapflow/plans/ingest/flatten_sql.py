@@ -30,7 +30,8 @@ FROM listed"""
 ALERT_TEXTS = f"""
 WITH translations AS (
     SELECT data_id, version, entity_index, alert_id, len(headers) AS header_count,
-           unnest(headers || descriptions) AS t, generate_subscripts(headers || descriptions, 1) AS j
+           unnest(headers || descriptions) AS t,
+           generate_subscripts(headers || descriptions, 1) AS j
     FROM {ALERTS})
 SELECT data_id, version, entity_index, coalesce(nullif(lower(t.language), ''), 'und') AS language,
        alert_id, first(t.text ORDER BY j) FILTER (j <= header_count) AS header_text,

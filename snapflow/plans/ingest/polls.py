@@ -8,7 +8,6 @@ from snapflow.functions.documents import diagnostic_sample, parse_header, parse_
 from snapflow.functions.times import HOUR, epoch_instant, time_slice
 from snapflow.operators.ordered import SLICE, fold_preceding
 from snapflow.operators.rows import drop_copies, evaluate_once
-from snapflow.session import use_all_cores
 from snapflow.sources.recordings import read_table
 from snapflow.sources.store import Store, Write, upsert
 
@@ -25,10 +24,10 @@ def poll_hour() -> Column:
 
 
 def judge_polls(polls: DataFrame) -> DataFrame:
-    """Add `blob_id`, `update_ts` (the header time) and `reason`, the poll's first fault.
+    """Add `blob_id`, `update_ts` (the header time), `reason` (the first fault) and `sample`.
 
-    A poll without a reason is good. A document without entities is good too: it says that the feed
-    lists nothing. There is no shuffle, and streams work too.
+    A poll without a reason is good, even if its document has no entities: that says that the feed
+    lists nothing. The sample is the start of the answer at fault. Works on streams too.
     """
     blob, header_time = F.col("meta.blobId"), F.col("document.header.timestamp")
     is_named = (F.schema_of_variant(blob) == "STRING") & (blob.cast("string") != "")
@@ -40,6 +39,8 @@ def judge_polls(polls: DataFrame) -> DataFrame:
         .when(F.isnull(header_time), "missing_header_ts")
         .when(F.isnull("update_ts"), "bad_header_ts")
     )
+    metadata_at_fault = F.col("reason").isin("meta_fetch_failed", "missing_blob_id")
+    answer = F.when(metadata_at_fault, F.col("meta_body")).otherwise(F.col("feed_body"))
     parsed = evaluate_once(
         polls,
         meta=parse_object(F.col("meta_body"), _METADATA),
@@ -49,6 +50,7 @@ def judge_polls(polls: DataFrame) -> DataFrame:
         parsed.withColumn("blob_id", F.when(is_named, blob.cast("string")))
         .withColumn("update_ts", epoch_instant(header_time))
         .withColumn("reason", reason)
+        .withColumn("sample", F.when(F.isnotnull("reason"), diagnostic_sample(answer)))
         .drop("meta", "document")
     )
 
@@ -57,22 +59,15 @@ def _failed(status: Column) -> Column:
     return status.isNull() | (status >= 400)
 
 
-def verdicts(judged: DataFrame) -> DataFrame:
-    """Judged polls without their bodies. A faulty poll keeps a `sample` of the answer at fault."""
-    reason = F.col("reason")
-    metadata_at_fault = reason.isin("meta_fetch_failed", "missing_blob_id")
-    answer = F.when(metadata_at_fault, F.col("meta_body")).otherwise(F.col("feed_body"))
-    sample = F.when(reason.isNotNull(), diagnostic_sample(answer)).alias("sample")
-    return judged.select("poll_id", "data_id", "polled_at", "blob_id", "update_ts", "reason", sample)
-
-
-def quarantine_polls(poll_verdicts: DataFrame) -> Write:
+def quarantine_polls(judged: DataFrame) -> Write:
     """The write that files each faulty poll once, however often it is delivered."""
-    rejected = poll_verdicts.where("reason IS NOT NULL").drop("blob_id", "update_ts")
+    rejected = judged.where("reason IS NOT NULL").select(
+        "poll_id", "data_id", "polled_at", "reason", "sample"
+    )
     return upsert(REJECTED_POLLS, drop_copies(rejected, ["poll_id"]), ["poll_id"])
 
 
-def changed_polls(poll_verdicts: DataFrame) -> DataFrame:
+def changed_polls(judged: DataFrame) -> DataFrame:
     """The good polls whose blob differs from the last that the feed delivered.
 
     So blobs A A B A give A B A, and a repeated row is skipped like any unchanged poll. A document
@@ -80,7 +75,7 @@ def changed_polls(poll_verdicts: DataFrame) -> DataFrame:
     would not help. Other failures leave the blob to be tried again by the next poll.
     """
     delivered = fold_preceding(
-        poll_verdicts.where("reason IS NULL OR reason = 'missing_header_ts'").drop("sample"),
+        judged.where("reason IS NULL OR reason = 'missing_header_ts'").drop("sample"),
         ["data_id"],
         POLL_ORDER,
         poll_hour(),
@@ -92,7 +87,7 @@ def changed_polls(poll_verdicts: DataFrame) -> DataFrame:
 
 def poll_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed poll with its first fault and a sample, read back from the quarantine table."""
-    polls = use_all_cores(read_table(spark, data_dir, "feed_polls"))
+    polls = read_table(spark, data_dir, "feed_polls")
     store = Store.scratch(spark, "poll-quarantine")
-    store.commit(quarantine_polls(verdicts(judge_polls(polls))))
+    store.commit(quarantine_polls(judge_polls(polls)))
     return store.read(REJECTED_POLLS)

@@ -52,13 +52,15 @@ def split_by_kind(
         kind: parse_documents(documents.where(feed_kind == kind).drop("feed_kind"), text, kind)
         for kind in kinds
     }
-    tables[REJECTED_DOCUMENTS] = (
-        documents.where(feed_kind.isNull() | ~is_object(F.col(text)))
-        .withColumn("reason", F.when(feed_kind.isNull(), "unknown_feed").otherwise("bad_json"))
-        .withColumn("sample", diagnostic_sample(text))
-        .drop(text, "feed_kind")
-    )
-    return tables
+    unusable = documents.where(feed_kind.isNull() | ~is_object(F.col(text)))
+    return tables | {REJECTED_DOCUMENTS: as_rejected(unusable, text)}
+
+
+def as_rejected(documents: DataFrame, text: str) -> DataFrame:
+    """Unusable documents with a `reason` and a `sample` in place of their kind and text."""
+    reason = F.when(F.isnull("feed_kind"), "unknown_feed").otherwise("bad_json")
+    described = documents.withColumns({"reason": reason, "sample": diagnostic_sample(text)})
+    return described.drop(text, "feed_kind")
 
 
 def build_typed_tables(envelopes: DataFrame, feeds: DataFrame, store: Store) -> None:

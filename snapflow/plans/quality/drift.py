@@ -1,7 +1,7 @@
 """Schema drift: the fields that payloads really carry, set against the declared schemas."""
 
 import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -59,16 +59,23 @@ def _count_leaves(payload: str) -> Iterator[tuple[str, str, int]]:
         return
     if not isinstance(document, dict):
         return
-    counts = Counter()
-    waiting = [item for item in document.items() if item[0] not in _COLLECTOR_KEYS]
+    counts = defaultdict(int)
+    # All values at one path are taken together, so a path is spelled out once and not per entity.
+    waiting = [(key, [value]) for key, value in document.items() if key not in _COLLECTOR_KEYS]
     while waiting:
-        path, value = waiting.pop()
-        if isinstance(value, dict):
-            waiting += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif isinstance(value, list):
-            waiting += [(f"{path}[]", element) for element in value]
-        elif value is not None:
-            counts[path, _JSON_TYPES[type(value)]] += 1
+        path, values = waiting.pop()
+        members, elements = defaultdict(list), []
+        for value in values:
+            if type(value) is dict:
+                for key, member in value.items():
+                    members[key].append(member)
+            elif type(value) is list:
+                elements += value
+            elif value is not None:
+                counts[path, _JSON_TYPES[type(value)]] += 1
+        waiting += [(f"{path}.{key}", found) for key, found in members.items()]
+        if elements:
+            waiting.append((f"{path}[]", elements))
     for (path, json_type), count in counts.items():
         yield path.encode(errors="replace").decode(), json_type, count
 

@@ -7,7 +7,7 @@ from snapflow.functions.times import HOUR, seconds_between
 from snapflow.operators.ordered import fold_following
 from snapflow.plans.ingest.bronze import PUBLICATION_KEY, update_day
 from snapflow.plans.ingest.polls import POLL_ORDER, judge_polls, poll_hour
-from snapflow.session import materialize, use_all_cores
+from snapflow.session import materialize
 from snapflow.sources.recordings import read_table
 
 
@@ -103,7 +103,7 @@ def conflicting_blobs(downloads: DataFrame) -> DataFrame:
 
 
 def _recorded_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judge_polls(use_all_cores(read_table(spark, data_dir, "feed_polls")))
+    return judge_polls(read_table(spark, data_dir, "feed_polls"))
 
 
 def poll_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon each feed's publications were picked up, and how many polls were spent on repeats."""
+    """How soon each feed's publications were picked up, and how many polls were repeats."""
     return daily_delay(_recorded_polls(spark, data_dir))
 
 

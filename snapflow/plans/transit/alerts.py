@@ -9,7 +9,7 @@ from snapflow.operators.entities import alert_entities, trip_entities, with_serv
 from snapflow.operators.ordered import fold_preceding, label_runs
 from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies, never_broadcast
 from snapflow.operators.time_joins import as_of_join
-from snapflow.sources.recordings import read_table
+from snapflow.sources.recordings import read_table, read_trips
 from snapflow.sources.registry import with_agency
 
 # What a target can name, from the narrowest to the widest.
@@ -131,7 +131,7 @@ def alerted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that each service alert affected while it was in force."""
     return affected_trips(
         read_table(spark, data_dir, "alert_snapshots"),
-        read_table(spark, data_dir, "trip_snapshots"),
+        read_trips(spark, data_dir, "stopId"),
         read_table(spark, data_dir, "feeds"),
     )
 

@@ -9,15 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapflow.functions.times import LOCAL_ZONE, local_hour, time_slice
-from snapflow.operators.entities import stop_updates, trip_entities, with_service_day
+from snapflow.operators.entities import stop_updates, with_service_day
 from snapflow.operators.ordered import so_far
 from snapflow.operators.quantiles import lower_medians, whole_quantile
 from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies, keep_first, keep_last
-from snapflow.sources.recordings import read_table
+from snapflow.sources.recordings import read_trips
 
 TRIP_KEY = ("trip_id", "data_id", "service_day")
 CALL_KEY = (*TRIP_KEY, "stop_sequence")
 LISTING_ORDER = ("version", "entity_index", "stop_index")
+# The fields of a stop that it takes to find calls and legs.
+CALL_FIELDS = ("stopId", "stopSequence", "arrival")
 
 OBSERVED_WITHIN_S = 120
 MAX_LEG_S = 3_600
@@ -28,8 +30,9 @@ HORIZON_STEP_MIN = 5
 
 def arrival_listings(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Every listing of a call that has a valid `arrival`, in epoch seconds."""
-    stops = stop_updates(with_service_day(snapshots, zone), "trip_id", "route_id")
-    return stops.dropna(subset=["trip_id", "stop_sequence", "arrival"])
+    required = ["trip_id", "stop_sequence", "arrival"]
+    stops = stop_updates(with_service_day(snapshots, zone), *required, "route_id", "stop_id")
+    return stops.dropna(subset=required)
 
 
 def is_observed(arrival: str = "arrival", version: str = "version") -> Column:
@@ -171,7 +174,8 @@ def schedule_deviations(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFra
     A trip's last listing is among the last listings of its calls, so one scan serves both.
     """
     trip_fields = ("route_id", "trip_relationship")
-    stops = stop_updates(with_service_day(snapshots, zone), "trip_id", *trip_fields, keep_stopless=True)
+    fields = ("trip_id", *trip_fields, "stop_sequence", "stop_relationship")
+    stops = stop_updates(with_service_day(snapshots, zone), *fields, keep_stopless=True)
     is_skipped = F.isnotnull("stop_sequence") & (F.col("stop_relationship") == "SKIPPED")
     relationship = F.col("latest.trip_relationship")
     return (
@@ -193,8 +197,9 @@ def schedule_deviations(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFra
 
 def next_departures(snapshots: DataFrame, board_size: int = 3) -> DataFrame:
     """Per snapshot and stop, the next trips to leave. All ranking shares one shuffle."""
+    marks = ("trip_relationship", "stop_relationship")
     candidates = (
-        stop_updates(drop_copies(snapshots), "trip_id", "route_id", "trip_relationship")
+        stop_updates(drop_copies(snapshots), "trip_id", "route_id", "stop_id", "departure", *marks)
         .where("stop_id IS NOT NULL AND trip_id IS NOT NULL AND departure >= version")
         .where("NOT trip_relationship <=> 'CANCELED' AND NOT stop_relationship <=> 'SKIPPED'")
     )
@@ -210,29 +215,30 @@ def next_departures(snapshots: DataFrame, board_size: int = 3) -> DataFrame:
 
 def observed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One best record of when each trip reached each stop."""
-    return arrival_records(read_table(spark, data_dir, "trip_snapshots"))
+    return arrival_records(read_trips(spark, data_dir, *CALL_FIELDS))
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How accurate the published arrivals are, by route and by how far ahead they were made."""
-    return accuracy_by_horizon(read_table(spark, data_dir, "trip_snapshots"))
+    return accuracy_by_horizon(read_trips(spark, data_dir, *CALL_FIELDS))
 
 
 def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spacing, bunching and expected wait per route, stop and day."""
-    return headways(read_table(spark, data_dir, "trip_snapshots"))
+    return headways(read_trips(spark, data_dir, *CALL_FIELDS))
 
 
 def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and bad-case travel times between stops by hour of day."""
-    return travel_times(trip_legs(read_table(spark, data_dir, "trip_snapshots")))
+    return travel_times(trip_legs(read_trips(spark, data_dir, *CALL_FIELDS)))
 
 
 def cancellations_and_skips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canceled trips, added trips and skipped stops per route and day."""
-    return schedule_deviations(read_table(spark, data_dir, "trip_snapshots"))
+    return schedule_deviations(read_trips(spark, data_dir, "stopSequence", "scheduleRelationship"))
 
 
 def departure_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """What riders saw: the next three departures at every stop in every snapshot."""
-    return next_departures(read_table(spark, data_dir, "trip_snapshots"))
+    snapshots = read_trips(spark, data_dir, "stopId", "departure", "scheduleRelationship")
+    return next_departures(snapshots)

@@ -31,7 +31,8 @@ gaps AS (
                                            ORDER BY arrival) AS gap
     FROM calls WHERE route_id IS NOT NULL AND stop_id IS NOT NULL)
 SELECT data_id, service_day, route_id, stop_id, count(*) AS headways,
-       count(*) FILTER (gap < 120) AS bunched, avg(gap) AS mean_headway_s, max(gap) AS max_headway_s,
+       count(*) FILTER (gap < 120) AS bunched,
+       avg(gap) AS mean_headway_s, max(gap) AS max_headway_s,
        sum(gap * gap) / nullif(2 * sum(gap), 0) AS expected_wait_s
 FROM gaps WHERE gap <= 3600 GROUP BY ALL"""
 

@@ -11,7 +11,7 @@ from snapflow.operators.entities import trip_entities, vehicle_entities
 from snapflow.operators.ordered import with_previous
 from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies, keep_first, keep_last
 from snapflow.operators.time_joins import as_of_join
-from snapflow.sources.recordings import read_table
+from snapflow.sources.recordings import read_table, read_trips
 from snapflow.sources.registry import with_agency
 
 
@@ -122,6 +122,6 @@ def positions_with_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle listings, which carry no route, enriched from the trip feed as it was at the time."""
     return add_routes(
         read_table(spark, data_dir, "vehicle_snapshots"),
-        read_table(spark, data_dir, "trip_snapshots"),
+        read_trips(spark, data_dir, "stopId"),
         read_table(spark, data_dir, "feeds"),
     )

@@ -12,9 +12,9 @@ from snapflow.functions.times import LOCAL_ZONE, local_hour
 from snapflow.operators.entities import POSITION, trip_entities, vehicle_entities, with_service_day
 from snapflow.operators.estimates import ShrunkenMedians
 from snapflow.operators.rows import SNAPSHOT_KEY, keep_first, keep_last, never_broadcast
-from snapflow.plans.transit.arrivals import predictions_with_outcome, trip_legs
+from snapflow.plans.transit.arrivals import CALL_FIELDS, predictions_with_outcome, trip_legs
 from snapflow.session import materialize
-from snapflow.sources.recordings import read_table
+from snapflow.sources.recordings import read_table, read_trips
 from snapflow.sources.registry import with_agency
 
 # Closer to an arrival than this, the ratio of actual to published time is mostly noise.
@@ -115,7 +115,8 @@ def classify_routes(
         with_agency(with_service_day(snapshots, zone), feeds)
         for snapshots in (vehicle_snapshots, trip_snapshots)
     )
-    visits = _visited_cells(vehicles).join(never_broadcast(_known_routes(trips)), _AGENCY_TRIP, "left")
+    known = never_broadcast(_known_routes(trips))
+    visits = _visited_cells(vehicles).join(known, _AGENCY_TRIP, "left")
     visits = materialize(visits, "trip-cells")
 
     route = ["agency_id", "route_id"]
@@ -145,7 +146,9 @@ def classify_routes(
 
 
 def _visited_cells(vehicle_snapshots: DataFrame) -> DataFrame:
-    cells = (F.struct(F.lit(grid).alias("grid"), *grid_cell(POSITION, grid)) for grid in _ROUTE_GRIDS)
+    cells = (
+        F.struct(F.lit(grid).alias("grid"), *grid_cell(POSITION, grid)) for grid in _ROUTE_GRIDS
+    )
     return (
         vehicle_entities(vehicle_snapshots, "trip_id", *POSITION)
         .where(F.isnotnull("trip_id") & is_plausible(POSITION))
@@ -182,12 +185,12 @@ def size_anomalies(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def arrival_correction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the bias in published arrivals, and correct those of the held-out trips."""
-    return corrected_arrivals(read_table(spark, data_dir, "trip_snapshots"))
+    return corrected_arrivals(read_trips(spark, data_dir, *CALL_FIELDS))
 
 
 def segment_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn stop-to-stop times from place and time of day, and predict the held-out trips' legs."""
-    return predicted_leg_times(trip_legs(read_table(spark, data_dir, "trip_snapshots")))
+    return predicted_leg_times(trip_legs(read_trips(spark, data_dir, *CALL_FIELDS)))
 
 
 def trip_route_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,7 +155,7 @@ def _vehicle_runs(steps: DataFrame, **folds: Fold) -> DataFrame:
 
 
 def vehicle_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance and speed between each vehicle's successive reports, with impossible jumps marked."""
+    """Distance and speed between each vehicle's successive reports, with jumps marked."""
     return step_speeds(read_table(spark, data_dir, "vehicle_snapshots"))
 
 

@@ -20,7 +20,8 @@ TRIP_RUNS = f"""
 WITH {TRACKS}
 SELECT data_id, vehicle_id, {instant("min(report_time)")} AS start_ts,
        {instant("max(report_time)")} AS end_ts, trip_id, count(*) AS fixes,
-       coalesce(sum(distance_m) FILTER (continues AND distance_m / elapsed_s <= 40), 0) AS distance_m,
+       coalesce(sum(distance_m) FILTER (continues AND distance_m / elapsed_s <= 40), 0)
+           AS distance_m,
        lead(min(report_time)) OVER (PARTITION BY data_id, vehicle_id ORDER BY run)
            - max(report_time) AS next_run_after_s
 FROM tracks GROUP BY data_id, vehicle_id, trip_id, run"""

@@ -9,9 +9,9 @@ from snapflow.operators.entities import trip_entities
 from snapflow.operators.graphs import TASK_EDGE_LIMIT, connected_components, shortest_paths
 from snapflow.operators.quantiles import whole_quantile
 from snapflow.operators.rows import keep_first
-from snapflow.plans.transit.arrivals import trip_legs
+from snapflow.plans.transit.arrivals import CALL_FIELDS, trip_legs
 from snapflow.session import materialize
-from snapflow.sources.recordings import read_table
+from snapflow.sources.recordings import read_trips
 
 _LEG_ENDS = {"from_stop_id": "source", "to_stop_id": "target"}
 
@@ -73,14 +73,14 @@ def _from_hubs(edges: DataFrame, keys: Sequence[str], task_limit: int) -> DataFr
 
 def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stops are connected by published trips, showing isolated parts of each network."""
-    return stop_components(read_table(spark, data_dir, "trip_snapshots"))
+    return stop_components(read_trips(spark, data_dir, "stopId"))
 
 
 def fastest_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical riding time from each network's busiest stop to every stop that it leads to."""
-    return riding_times(trip_legs(read_table(spark, data_dir, "trip_snapshots")))
+    return riding_times(trip_legs(read_trips(spark, data_dir, *CALL_FIELDS)))
 
 
 def earliest_arrivals_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early each stop could be reached from the hub on each day, as the trips really ran."""
-    return earliest_arrivals(trip_legs(read_table(spark, data_dir, "trip_snapshots")))
+    return earliest_arrivals(trip_legs(read_trips(spark, data_dir, *CALL_FIELDS)))

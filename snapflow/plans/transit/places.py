@@ -12,6 +12,7 @@ from snapflow.operators.quantiles import lower_medians
 from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies, keep_last, never_broadcast
 from snapflow.operators.time_joins import band_join, interval_join
 from snapflow.plans.transit.arrivals import (
+    CALL_FIELDS,
     CALL_KEY,
     LISTING_ORDER,
     TRIP_KEY,
@@ -22,7 +23,7 @@ from snapflow.plans.transit.arrivals import (
 )
 from snapflow.plans.transit.movements import PREVIOUS_POSITION, located_vehicles, vehicle_steps
 from snapflow.session import materialize
-from snapflow.sources.recordings import read_table
+from snapflow.sources.recordings import read_table, read_trips
 from snapflow.sources.registry import with_agency
 
 # Bins of about a metre for the exact medians of coordinates.
@@ -87,16 +88,22 @@ def infer_shapes(
     direction, place = ["agency_id", "route_id", "last_stop_id"], ["stop_sequence", "leg_part"]
     point_index = F.row_number().over(Window.partitionBy(direction).orderBy(place))
     return _median_positions(placed, [*direction, *place], count_as="reports").select(
-        *direction, point_index.alias("point_index"), "stop_sequence", "latitude", "longitude", "reports"
+        *direction,
+        point_index.alias("point_index"),
+        "stop_sequence",
+        "latitude",
+        "longitude",
+        "reports",
     )
 
 
 def _directed_legs(snapshots: DataFrame, zone: str) -> DataFrame:
-    """Legs with their trip's `last_stop_id`. At first stops the departure stands for the arrival."""
+    """Legs with their trip's `last_stop_id`. First stops have no arrival, so departures count."""
+    required = ["trip_id", "route_id", "stop_sequence", "stop_id", "arrival"]
     listings = (
-        stop_updates(with_service_day(snapshots, zone), "trip_id", "route_id")
+        stop_updates(with_service_day(snapshots, zone), *required, "departure")
         .withColumn("arrival", F.coalesce("arrival", "departure"))
-        .dropna(subset=["trip_id", "route_id", "stop_sequence", "stop_id", "arrival"])
+        .dropna(subset=required)
     )
     last_stop = F.max_by("stop_id", "stop_sequence").over(Window.partitionBy(*TRIP_KEY))
     calls = keep_last(listings, CALL_KEY, *LISTING_ORDER).withColumn("last_stop_id", last_stop)
@@ -179,7 +186,7 @@ def bunches(snapshots: DataFrame, within_m: float = 150) -> DataFrame:
 def stop_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinates of stops, estimated from where vehicles were as they arrived."""
     return locate_stops(
-        read_table(spark, data_dir, "trip_snapshots"),
+        read_trips(spark, data_dir, *CALL_FIELDS),
         read_table(spark, data_dir, "vehicle_snapshots"),
         read_table(spark, data_dir, "feeds"),
     )
@@ -188,7 +195,7 @@ def stop_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's path in both directions, reconstructed from many noisy vehicle tracks."""
     return infer_shapes(
-        read_table(spark, data_dir, "trip_snapshots"),
+        read_trips(spark, data_dir, *CALL_FIELDS, "departure"),
         read_table(spark, data_dir, "vehicle_snapshots"),
         read_table(spark, data_dir, "feeds"),
     )

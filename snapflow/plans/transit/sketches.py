@@ -77,7 +77,7 @@ def report_age_quantiles(snapshots: DataFrame) -> DataFrame:
 
 
 def approx_distinct_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily summaries, and estimate distinct vehicles, trips and keys per period from them."""
+    """Store daily summaries, and from them estimate distinct vehicles and trips per period."""
     store = Store.scratch(spark, "summaries")
     summaries = daily_fleet_summaries(read_table(spark, data_dir, "vehicle_snapshots"))
     store.commit(replace(DAILY_FLEET, summaries))

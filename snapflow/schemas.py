@@ -4,7 +4,7 @@ One declaration yields the Spark schemas, the layout of binary downloads and the
 JSON paths. Names, field numbers and enum values are those of the public GTFS Realtime standard.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import types as T
@@ -19,6 +19,11 @@ class Field(NamedTuple):
     repeated: bool = False
     symbols: tuple[str, ...] = ()
 
+    @property
+    def is_nested(self) -> bool:
+        """Whether the field holds messages and not scalars."""
+        return isinstance(self.type, tuple)
+
 
 Message = tuple[Field, ...]
 
@@ -96,11 +101,20 @@ def document_layout(*kinds: str) -> Message:
     return (Field("header", 1, HEADER), Field("entity", 2, entity, repeated=True))
 
 
+def without_fields(layout: Message, unwanted: Collection[Field]) -> Message:
+    """A layout from which some fields are left out, at whatever depth they lie."""
+    return tuple(
+        field._replace(type=without_fields(field.type, unwanted)) if field.is_nested else field
+        for field in layout
+        if field not in unwanted
+    )
+
+
 def spark_schema(layout: Message, numbers: Mapping[str, T.DataType] = NUMBER_TYPES) -> T.StructType:
     """A new Spark schema for `layout`, in which scalars other than `numbers` are strings."""
     schema = T.StructType()
     for field in layout:
-        if isinstance(field.type, tuple):
+        if field.is_nested:
             element = spark_schema(field.type, numbers)
         else:
             element = numbers.get(field.type, T.StringType())
@@ -117,7 +131,7 @@ def json_leaves(layout: Message, prefix: str = "") -> Iterator[tuple[str, str]]:
     """The path, such as `entity[].id`, and the JSON type of every scalar in `layout`."""
     for field in layout:
         path = prefix + field.name + ("[]" if field.repeated else "")
-        if isinstance(field.type, tuple):
+        if field.is_nested:
             yield from json_leaves(field.type, path + ".")
         else:
             yield path, "number" if field.type in NUMBER_TYPES else "string"

@@ -17,6 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Noting the call site of every column expression makes plans three times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let the batches of a stream share their generated code instead of compiling it anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -53,11 +56,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute all of `rows` for the effects that this has, and keep none."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` while several writes share them. Lost blocks are recomputed from lineage."""
+    """Cache `rows` while several writes share them. Lost blocks are recomputed from lineage.
+
+    The cache is filled at once, so that the writes neither race for it nor guess its size.
+    """
     try:
-        yield rows.persist()
+        compute(rows.persist())
+        yield rows
     finally:
         rows.unpersist()
 
@@ -65,7 +77,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a file scan that would leave most cores idle; leave a larger one alone.
 
-    Feed documents compress fifty-fold, so a file too small to be split can be slow to parse.
+    Feed documents compress fifty-fold, so a file too small to be split can keep Python busy.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -19,11 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.functions.times import epoch_seconds
-from snapflow.session import materialize, scratch_folder
+from snapflow.session import compute, materialize, scratch_folder
 
-_LISTING = pa.schema(
-    {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "location": pa.string()}
-)
+_LISTING = "file_path STRING, modified_at TIMESTAMP, size BIGINT, location STRING"
 _EMPTY_NAME = "%00"
 
 
@@ -86,13 +84,15 @@ class LandingArchive:
 
     def load(self, chosen: DataFrame) -> DataFrame:
         """Add `file_text` to rows that came from `files`."""
-        return chosen.join(self._archive.drop("modified_at"), "file_path")
+        # With its true size known, `chosen` is the side that Spark broadcasts, if any.
+        return materialize(chosen, "chosen").join(self._archive.drop("modified_at"), "file_path")
 
     def unpack(self, folder: "LandingFolder") -> None:
         """Write the files into a folder. With an empty `prefix`, it reports the archived paths."""
         path = F.col("file_path")
         parent = F.regexp_replace(_up_to_last_slash(path), r"/\z", "")
-        folder.write(self._archive.withColumns({"folder": parent, "file_name": _last_segment(path)}))
+        placed = self._archive.withColumns({"folder": parent, "file_name": _last_segment(path)})
+        folder.write(placed)
 
 
 class LandingFolder:
@@ -109,11 +109,11 @@ class LandingFolder:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """A new folder in the session's shared scratch space that reports paths without a prefix."""
+        """A new folder in the shared scratch space that reports paths without a prefix."""
         return cls(spark, scratch_folder(spark, "landing"), prefix="")
 
     def files(self) -> DataFrame:
-        """`file_path`, `modified_at` and `location` of every file, hidden and empty ones too.
+        """`file_path`, `modified_at`, `size` and `location` of every file, hidden ones too.
 
         The listing is taken once, so files that land later don't slip into half of a job.
         """
@@ -132,14 +132,18 @@ class LandingFolder:
             for batch in batches:
                 for folder in batch["folder"].to_pylist():
                     found = [entry for entry in entries(f"{root}/{folder}") if entry.is_file]
-                    paths = [f"{prefix}{_decode(folder)}/{_decode(e.base_name)}" for e in found]
-                    columns = [paths, [e.mtime for e in found], [e.path for e in found]]
-                    yield from pa.table(columns, schema=_LISTING).to_batches(max_chunksize=10_000)
+                    parent = f"{prefix}{_decode(folder)}/"
+                    listed = {
+                        "file_path": [parent + _decode(entry.base_name) for entry in found],
+                        "modified_at": [entry.mtime for entry in found],
+                        "size": [entry.size for entry in found],
+                        "location": [entry.path for entry in found],
+                    }
+                    if found:
+                        yield from pa.table(listed).to_batches(max_chunksize=10_000)
 
         feeds = self.spark.range(1, numPartitions=1).mapInArrow(list_feeds, "folder STRING")
-        listing = self._spread(feeds, "folder").mapInArrow(
-            list_files, "file_path STRING, modified_at TIMESTAMP, location STRING"
-        )
+        listing = self._spread(feeds, "folder").mapInArrow(list_files, _LISTING)
         return materialize(listing, "listing")
 
     def load(self, chosen: DataFrame) -> DataFrame:
@@ -176,7 +180,7 @@ class LandingFolder:
 
         filesystem.create_dir(root)
         rows = self._spread(files.select("folder", "file_name", "file_text"), "folder", "file_name")
-        rows.mapInArrow(write_files, "files BIGINT").write.format("noop").mode("append").save()
+        compute(rows.mapInArrow(write_files, "files BIGINT"))
 
     def stream(self) -> DataFrame:
         """`file_path` and `file_text` of the JSON files as they land, apart from empty ones."""

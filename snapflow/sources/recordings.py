@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapflow.schemas import SERVICE_ALERTS, TRIP_UPDATES, VEHICLE_POSITIONS, document_schema
+from snapflow.schemas import (
+    SERVICE_ALERTS,
+    STOP_UPDATE,
+    TRIP_UPDATES,
+    VEHICLE_POSITIONS,
+    Message,
+    document_layout,
+    spark_schema,
+    without_fields,
+)
 
 SNAPSHOT_TABLES = {
     VEHICLE_POSITIONS: "vehicle_snapshots",
@@ -11,9 +20,9 @@ SNAPSHOT_TABLES = {
 }
 
 
-def _snapshot_schema(kind: str) -> str:
+def _snapshot_schema(layout: Message) -> str:
     document = ", ".join(
-        f"{field.name} {field.dataType.simpleString()}" for field in document_schema(kind)
+        f"{field.name} {field.dataType.simpleString()}" for field in spark_schema(layout)
     )
     return f"data_id STRING, version BIGINT, landed_at TIMESTAMP, {document}"
 
@@ -34,7 +43,7 @@ TABLE_SCHEMAS = {
         entity_id STRING, trip_id STRING, vehicle_id STRING, position_update_ts TIMESTAMP,
         vehicle_latitude DOUBLE, vehicle_longitude DOUBLE""",
     "position_lookups": "lookup_id BIGINT, data_id STRING, vehicle_id STRING, asked_at TIMESTAMP",
-    **{table: _snapshot_schema(kind) for kind, table in SNAPSHOT_TABLES.items()},
+    **{table: _snapshot_schema(document_layout(kind)) for kind, table in SNAPSHOT_TABLES.items()},
 }
 
 
@@ -53,6 +62,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_rows(spark, table_path(data_dir, table), table)
 
 
+def read_trips(spark: SparkSession, data_dir: str, *stop_fields: str) -> DataFrame:
+    """The recorded trip snapshots, with only the named fields of each stop.
+
+    Spark prunes fields inside one list by itself, but not those of a list within a list.
+    """
+    unread = [field for field in STOP_UPDATE if field.name not in stop_fields]
+    schema = _snapshot_schema(without_fields(document_layout(TRIP_UPDATES), unread))
+    return spark.read.schema(schema).parquet(table_path(data_dir, "trip_snapshots"))
+
+
 def stream_rows(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Parquet files as they arrive at `location`, under the declared schema of `table`."""
     return spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(location)

@@ -17,7 +17,9 @@ _HEADLINE_KEY = [*_ALERT_KEY, "headline"]
 _ARRIVAL_ORDER = ["landed_at", "version", "entity_index"]
 
 
-def send_notices(spark: SparkSession, source: str, target: str, until_drained: bool = False) -> None:
+def send_notices(
+    spark: SparkSession, source: str, target: str, until_drained: bool = False
+) -> None:
     """Append a row to `notices` when an alert first appears and when it gets a new headline."""
     alerts = alert_entities(stream_rows(spark, source, "alert_snapshots"), "alert_id", "headers")
     headline = F.get("headers", 0).text

@@ -9,24 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.plans.ingest.flatten import POSITION_COMMENTS, create_positions_view
-from snapflow.plans.ingest.typed import describe_documents, parse_documents, split_by_kind
-from snapflow.schemas import FEED_KINDS, VEHICLE_POSITIONS
+from snapflow.plans.ingest.typed import (
+    REJECTED_DOCUMENTS,
+    as_rejected,
+    describe_documents,
+    parse_documents,
+    split_by_kind,
+)
+from snapflow.schemas import FEED_KINDS, VEHICLE_POSITIONS, check_kinds
 from snapflow.session import cached, scratch_folder, session_settings
 from snapflow.sources.landing import LandingFolder, catalogue, is_snapshot_file
 from snapflow.sources.recordings import read_table
 from snapflow.sources.registry import feeds_of_kind
-from snapflow.sources.store import Store, append
+from snapflow.sources.store import Store, append, upsert
 from snapflow.streaming.replay import replay_files
 from snapflow.streaming.runner import run_into_store, triggered
 
 
-def snapshot_file_stream(
-    folder: LandingFolder, feeds: DataFrame, kinds: Sequence[str] = FEED_KINDS
-) -> DataFrame:
-    """The snapshot files of the registered feeds of these kinds, as they land, still as text."""
+def snapshot_files(files: DataFrame, feeds: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Of files with their text, the snapshots of the registered feeds of these kinds."""
     wanted = feeds_of_kind(feeds, *kinds)
-    files = catalogue(folder.stream().where(is_snapshot_file())).join(wanted, "data_id")
-    return files.select("file_path", "data_id", "feed_kind", "version", "file_text")
+    snapshots = catalogue(files.where(is_snapshot_file())).join(wanted, "data_id")
+    return snapshots.select("file_path", "data_id", "feed_kind", "version", "file_text")
 
 
 def load_snapshot_files(
@@ -36,7 +40,11 @@ def load_snapshot_files(
     kinds: Sequence[str] = FEED_KINDS,
     until_drained: bool = False,
 ) -> None:
-    """Append each new file to the table of its feed's kind at `target`, or to the quarantine."""
+    """Append each new file to the table of its feed's kind at `target`, or to the quarantine.
+
+    Spark's file source passes over empty files. They are quarantined when the stream ends.
+    """
+    check_kinds(kinds)
 
     def append_documents(files: DataFrame, store: Store) -> None:
         with cached(files):
@@ -44,8 +52,11 @@ def load_snapshot_files(
             store.commit(*(append(table, rows.hint("rebalance")) for table, rows in tables.items()))
 
     with _many_small_files(folder.spark):
-        files = snapshot_file_stream(folder, feeds, kinds)
+        files = snapshot_files(folder.stream(), feeds, kinds)
         run_into_store(files, target, append_documents, until_drained)
+    empty = folder.files().where("size = 0").withColumn("file_text", F.lit(""))
+    rejected = as_rejected(snapshot_files(empty, feeds, kinds), "file_text")
+    Store(folder.spark, target).commit(upsert(REJECTED_DOCUMENTS, rejected, ["file_path"]))
 
 
 def serve_vehicle_files(
@@ -62,7 +73,7 @@ def serve_vehicle_files(
     every file's snapshot exactly once.
     """
     with _many_small_files(folder.spark):
-        files = snapshot_file_stream(folder, feeds, [VEHICLE_POSITIONS]).drop("feed_kind")
+        files = snapshot_files(folder.stream(), feeds, [VEHICLE_POSITIONS]).drop("feed_kind")
         writer = parse_documents(files, "file_text", VEHICLE_POSITIONS).writeStream
         query = triggered(writer, target, until_drained).toTable(
             table, format="parquet", path=f"{target}/{VEHICLE_POSITIONS}"

@@ -145,13 +145,16 @@ def find_untracked_trips(
 def update_untracked(batch: DataFrame, store: Store) -> None:
     """Decide the due trips. A finding is final once both streams have passed it by."""
     is_due, version = F.col("is_due"), F.col("version")
-    with cached(batch):
-        arrivals = admit(batch, store, is_due, ~is_due)
+    mention_key = [*SNAPSHOT_KEY, "is_due"]
+    with cached(drop_copies(batch, mention_key)) as distinct:
+        arrivals = admit(distinct, store, is_due, ~is_due)
         mentions = with_carried(arrivals.snapshots, store)
         trips = mentions.withColumn("trip_id", F.explode(F.array_compact("trip_ids")))
+        due = trips.where(is_due).select("data_id", version, "trip_id", "agency_id")
+        seen = trips.where(~is_due).select(version.alias("seen_at"), "trip_id", "agency_id")
         untracked = band_join(
-            trips.where(is_due).select("data_id", version, "trip_id", "agency_id").distinct(),
-            trips.where(~is_due).select(version.alias("seen_at"), "trip_id", "agency_id").distinct(),
+            due.distinct(),
+            seen.distinct(),
             ["trip_id", "agency_id"],
             "version",
             "seen_at",
@@ -164,7 +167,7 @@ def update_untracked(batch: DataFrame, store: Store) -> None:
         needed = mentions.where(version >= needed_from)
         store.commit(
             append(UNTRACKED_TRIPS, untracked.withColumn(IS_OPEN, version >= undecided_from)),
-            replace(CARRIED, drop_copies(needed, [*SNAPSHOT_KEY, "is_due"])),
+            replace(CARRIED, drop_copies(needed, mention_key)),
         )
 
 
@@ -181,4 +184,5 @@ def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_untracked_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ghost trips, predicted but with no vehicle in sight, after both recordings were streamed."""
     job = partial(find_untracked_trips, feeds=read_table(spark, data_dir, "feeds"))
-    return replay(spark, data_dir, ["trip_snapshots", "vehicle_snapshots"], job).read(UNTRACKED_TRIPS)
+    store = replay(spark, data_dir, ["trip_snapshots", "vehicle_snapshots"], job)
+    return store.read(UNTRACKED_TRIPS)

@@ -20,7 +20,8 @@ WITH listed AS (FROM {vehicles(_COUNTED)} WHERE vehicle_id IS NOT NULL),
 openings AS (
     SELECT * FROM (SELECT DISTINCT data_id, vehicle_id, version FROM listed)
     QUALIFY coalesce(
-        version - lag(version) OVER (PARTITION BY data_id, vehicle_id ORDER BY version) > 300, true))
+        version - lag(version) OVER (PARTITION BY data_id, vehicle_id ORDER BY version) > 300,
+        true))
 SELECT l.data_id, l.vehicle_id, {instant("o.version")} AS start_ts,
        {instant("max(l.version)")} AS end_ts, count(DISTINCT l.version) AS sightings,
        count(DISTINCT trip_id) AS trips

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.operators.history import HistorySpec, flag_late
-from snapflow.operators.rows import SNAPSHOT_KEY
+from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies
 from snapflow.plans.history.table import HISTORY, HistoryTable
 from snapflow.plans.history.vehicles import VEHICLES
 from snapflow.session import cached
@@ -39,11 +39,11 @@ def apply_snapshots(snapshots: DataFrame, store: Store, spec: HistorySpec = VEHI
     """
     history = HistoryTable(store, spec)
     deliveries = snapshots.groupBy(SNAPSHOT_KEY).agg(F.min("landed_at").alias("landed_at"))
-    in_order = flag_late(history.pending(deliveries)).where("NOT is_late")
-    with cached(in_order.select(SNAPSHOT_KEY)) as accepted:
-        late = snapshots.join(accepted, SNAPSHOT_KEY, "left_anti")
+    verdicts = flag_late(history.pending(deliveries)).select(*SNAPSHOT_KEY, "is_late")
+    with cached(drop_copies(snapshots).join(verdicts, SNAPSHOT_KEY, "left")) as judged:
+        late = judged.where("is_late IS NOT FALSE").drop("is_late")
         history.advance(
-            snapshots.join(accepted, SNAPSHOT_KEY, "left_semi"),
+            judged.where("NOT is_late"),
             append(LATE_SNAPSHOTS, late.withColumn("reason", F.lit("late_snapshot"))),
         )
 

@@ -15,6 +15,9 @@ from snapflow.sources.landing import LandingArchive, LandingFolder
 from snapflow.sources.recordings import read_table
 from snapflow.sources.store import Store
 
+# A row holds a whole document, and a file of this many makes a good task for the stream.
+_ROWS_PER_FILE = 5_000
+
 
 def replay(
     spark: SparkSession,
@@ -32,7 +35,8 @@ def replay(
     recorded = {f"{folder}/{table}": read_table(spark, data_dir, table) for table in tables}
     for arrived in arrival_ranges(list(recorded.values()), arrival, deliveries):
         for inbox, rows in recorded.items():
-            rows.where(arrived).write.mode("append").parquet(inbox)
+            writer = rows.where(arrived).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+            writer.parquet(inbox, mode="append")
         job(spark, *recorded, f"{folder}/target", until_drained=True)
     return Store(spark, f"{folder}/target")
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from snapflow.session import compute
 from snapflow.sources.store import Store
 
 CYCLE = "10 seconds"
@@ -38,7 +39,7 @@ def run_into_store(
         marker = f"last batch of {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         if number <= store.notes.get(marker, -1):
             # Stateful operators save their state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+            compute(batch)
             return
         store.notes[marker] = number
         apply_batch(batch, store)

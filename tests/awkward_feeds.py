@@ -73,6 +73,7 @@ class _Recorder:
             [row for feeds in AGENCIES.values() for row in self.snapshots(feeds[kind], make)]
             for kind, make in enumerate(makers)
         )
+        vehicles += self.reports_near_arrivals(trips)
         everything = vehicles + trips + alerts
         registry = [
             feed(data_id, kind, agency)
@@ -119,6 +120,17 @@ class _Recorder:
                 yield row | self.rarely([{"header": None}, {"header": header}], {})
                 version += self.pick(STEPS)
 
+    def reports_near_arrivals(self, trips):
+        """One more vehicle snapshot per agency, with reports sent around its trips' arrivals."""
+        for vehicle_feed, trip_feed, _ in AGENCIES.values():
+            reports = [
+                vehicle(None, trip_id, *self.pick(PLACES), sent=row["version"] + lag)
+                for row in trips[::3]
+                if row["data_id"] == trip_feed
+                for trip_id, lag in zip(IDS, self.chance.choices([-1, 0, 20, 21], k=len(IDS)))
+            ]
+            yield snapshot(STRETCHES[1] - 10**6, reports, vehicle_feed)
+
     def vehicle(self, version, old=None):
         was = (old or vehicle(self.pick(IDS)))["vehicle"]
         place = self.rarely(PLACES, tuple(was["position"].values()), 0.4)
@@ -152,7 +164,8 @@ class _Recorder:
             return self.rarely(BAD_EPOCHS[:-2], self.rarely([None], str(moment), 0.2))
 
         def target():
-            route, stop_id = self.pick(["r1", "r2", "r3", "", None]), self.pick(["s1", "", None, None])
+            route = self.pick(["r1", "r2", "r3", "", None])
+            stop_id = self.pick(["s1", "", None, None])
             return {"agencyId": self.pick(["north", None]), "routeId": route, "stopId": stop_id}
 
         def translation():
@@ -175,11 +188,13 @@ class _Recorder:
             text.replace("51.0001", wrong).replace('Sequence": 2', f'Sequence": {wrong}')
             for wrong in ('"n/a"', '"2"', "true", "[2]")
         ]
-        damaged = [text[:-1], text + "}", text + text, f"{text},{text}", f"[{text}]", "", "null", "{}"]
+        doubled = [text + text, f"{text},{text}"]
+        damaged = [text[:-1], text + "}", *doubled, f"[{text}]", "", "null", "{}"]
         return self.rarely([*damaged, *mistyped, f" \n{text}\n", "<p>é" * 200], text, 0.25)
 
     def polls(self, snapshots):
-        attempts = [(row, lag) for row in snapshots for lag in self.chance.sample([0, 1, 60, 61], 2)]
+        lags = [0, 1, 60, 61]
+        attempts = [(row, lag) for row in snapshots for lag in self.chance.sample(lags, 2)]
         faults = [
             *({status: code} for status in ("meta_status", "feed_status") for code in (None, 400)),
             *({"meta_body": body} for body in (None, "{}", '{"blobId":7}', '{"blobId":"b"} x')),
@@ -199,9 +214,11 @@ class _Recorder:
         return self.rarely(["a", "A", "b"], f"blob {row['version']}", 0.4)
 
     def envelopes(self, snapshots):
+        def header_time(row):
+            return row["version"] // 50 * 50 + self.pick([0, 0.75])
+
         stored = {
-            (row["data_id"], self.blob(row)): (row["version"] // 50 * 50 + self.pick([0, 0.75]), row)
-            for row in snapshots[::2]
+            (row["data_id"], self.blob(row)): (header_time(row), row) for row in snapshots[::2]
         }
         return [
             envelope(blob, moment, self.text(row), data_id)

@@ -92,7 +92,8 @@ def envelope(blob_id, version, payload, data_id="f") -> dict:
 def land(folder, path: str, content) -> None:
     """Put a file into a landing folder. `content` is a document or a text."""
     (folder / path).parent.mkdir(parents=True, exist_ok=True)
-    (folder / path).write_text(content if isinstance(content, str) else json.dumps(content, indent=1))
+    text = content if isinstance(content, str) else json.dumps(content, indent=1)
+    (folder / path).write_text(text)
 
 
 def feed(data_id="f", kind="vehicle_positions", agency_id="a") -> dict:

@@ -48,7 +48,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> int:
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     """Names and types, apart from what zone an instant is shown in or a list's items are called."""
-    return [(field.name, re.sub(r"tz=.*|\w+: | not null", "", str(field.type))) for field in table.schema]
+    ignored = re.compile(r"tz=.*|\w+: | not null")
+    return [(field.name, ignored.sub("", str(field.type))) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -10,16 +10,17 @@ from tests.awkward_feeds import write_awkward_feeds
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone that no feed uses, so that any dependence on it shows."""
+    """A session that refuses cross joins, in a zone that shows any dependence on it."""
     session = create_session(
         "local[4]",
         {
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "3g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("OFF")

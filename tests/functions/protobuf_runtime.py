@@ -31,7 +31,7 @@ def _describe(layout: Message, message: descriptor_pb2.DescriptorProto) -> None:
     for field in layout:
         label = _Described.LABEL_REPEATED if field.repeated else _Described.LABEL_OPTIONAL
         described = message.field.add(name=field.name, number=field.number, label=label)
-        if isinstance(field.type, tuple):
+        if field.is_nested:
             described.type, described.type_name = _Described.TYPE_MESSAGE, f"Of_{field.name}"
             _describe(field.type, message.nested_type.add(name=described.type_name))
         elif field.symbols:
@@ -53,7 +53,7 @@ def _document(message, layout: Message) -> dict:
 
 
 def _value(value, field: Field):
-    if isinstance(field.type, tuple):
+    if field.is_nested:
         return _document(value, field.type)
     if field.symbols:
         return field.symbols[value]

@@ -57,7 +57,8 @@ def test_a_payload_loses_nothing(spark):
 
 def test_entities_are_counted_only_in_a_readable_list(spark):
     texts = ['{"entity": [{}, null, 3]}', '{"entity": {}}', "{}", '{"entity": [{}]']
-    assert applied(spark, lambda text: payload_entity_count(to_payload(text)), texts) == [3, 0, 0, 0]
+    counts = applied(spark, lambda text: payload_entity_count(to_payload(text)), texts)
+    assert counts == [3, 0, 0, 0]
 
 
 def test_a_sample_counts_code_points(spark):

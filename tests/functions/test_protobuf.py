@@ -14,9 +14,8 @@ from tests.builders import document, encode, stop, trip, varint, vehicle, withou
 
 LAYOUT = document_layout(*FEED_KINDS)
 ALERT = {"alert": {"activePeriod": [{"end": "9"}], "headerText": {"translation": [{"text": "é"}]}}}
-SAMPLE = without_unset(
-    document(1_700_000_000, [vehicle("1", sent=0), trip("t", [stop(1, "s", 7, 8, "SKIPPED")]), ALERT])
-)
+TRIP = trip("t", [stop(1, "s", 7, 8, "SKIPPED")])
+SAMPLE = without_unset(document(1_700_000_000, [vehicle("1", sent=0), TRIP, ALERT]))
 
 
 def decode(*messages: bytes | None) -> list[dict | None]:
@@ -32,7 +31,7 @@ def documents(layout: Message) -> st.SearchStrategy:
     }
     members = {}
     for field in layout:
-        if isinstance(field.type, tuple):
+        if field.is_nested:
             value = documents(field.type)
         else:
             value = st.sampled_from(field.symbols) if field.symbols else scalars[field.type]

@@ -24,7 +24,8 @@ def test_groups_equal_those_of_all_pairs(spark):
     fleets = [[place() for _ in range(size)] for place in scatters for size in (0, 1, 2, 25, 70)]
     for fleet, found in zip(fleets, groups_of(spark, fleets), strict=True):
         members = range(len(fleet))
-        links = [(a, b) for a, b in combinations(members, 2) if metres_apart(fleet[a], fleet[b]) <= 150]
+        pairs = combinations(members, 2)
+        links = [(a, b) for a, b in pairs if metres_apart(fleet[a], fleet[b]) <= 150]
         assert dict(enumerate(found)) == least_connected(members, links)
 
 

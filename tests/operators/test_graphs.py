@@ -56,7 +56,9 @@ def test_the_least_time_with_the_fewest_hops(spark, task_limit):
         "small": [(0, 1, 1, None), (1, 2, 1, None), (0, 2, 2, None), (3, 0, 1, None)],
     }
     assert values(paths(spark, graphs, 0, task_limit), "key", "node", "time", "hops") == in_order(
-        (key, node, *best) for key, edges in graphs.items() for node, best in relaxed(edges, 0).items()
+        (key, node, *best)
+        for key, edges in graphs.items()
+        for node, best in relaxed(edges, 0).items()
     )
 
 

@@ -55,7 +55,7 @@ def test_reading_as_of_each_version_gives_back_its_snapshot(spark):
         "data_id", "version", "timestamp_seconds(version) AS moment"
     )
     valid = valid_at(moments, history_of(spark, rows), ["data_id"], "moment")
-    assert values(valid, "data_id", "version", "trip_id", "vehicle_id", "vehicle_latitude") == in_order(
+    assert values(valid, "data_id", "version", *VEHICLES.keys, "vehicle_latitude") == in_order(
         (row["data_id"], row["version"], *key, latitude)
         for row in rows
         for key, (_, latitude) in kept_state(row).items()
@@ -72,7 +72,8 @@ def test_a_history_survives_the_round_trip_through_its_change_feed(spark):
 def test_with_nothing_tracked_only_presence_counts(spark):
     presence = dataclasses.replace(VEHICLES, untracked=tuple(VEHICLES.tracked))
     rows = [snapshot(hour * 3_600, [vehicle("v", latitude=float(hour))]) for hour in range(5)]
-    assert history_values(history_of(spark, rows, presence)) == [("f", "t", "v", None, 4.0, 0, None)]
+    history = history_of(spark, rows, presence)
+    assert history_values(history) == [("f", "t", "v", None, 4.0, 0, None)]
 
 
 @pytest.mark.parametrize("column", ["trip_id", "speed"])

@@ -71,7 +71,10 @@ def test_the_previous_row_is_found_exactly_within_reach(rows, series):
 def test_runs_are_labelled_across_slices(rows, series):
     labelled = label_runs(with_run_openers(rows), ["key"], "time")
     assert values(labelled, "key", "time", "run_start") == in_order(
-        (key, time, run[0]) for key, times in series.items() for run in runs_of(times) for time in run
+        (key, time, run[0])
+        for key, times in series.items()
+        for run in runs_of(times)
+        for time in run
     )
 
 

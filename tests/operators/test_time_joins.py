@@ -11,7 +11,8 @@ from tests.builders import in_order, values
 
 def moments(seed: int, count: int) -> list[tuple]:
     chance = random.Random(seed)
-    return in_order({(chance.choice(["a", "b", None]), chance.randint(-200, 200)) for _ in range(count)})
+    keys = chance.choices(["a", "b", None], k=count)
+    return in_order({(key, chance.randint(-200, 200)) for key in keys})
 
 
 LEFT, RIGHT = moments(1, 400), moments(2, 150)
@@ -43,8 +44,8 @@ def test_interval_join_handles_any_length_and_open_ends(spark):
     spans = [(start, length and start + length) for start in (-70, 63) for length in lengths]
     spans.append((5, 5))
     times = {bound + step for span in spans for bound in span if bound for step in (-1, 0, 1)}
-    points = spark.createDataFrame([("a", at) for at in times] + [("b", 64)], "key string, at bigint")
-    intervals = spark.createDataFrame([("a", *span) for span in spans], "key string, s long, e long")
+    points = spark.createDataFrame([("a", at) for at in times] + [("b", 64)], ["key", "at"])
+    intervals = spark.createDataFrame([("a", *span) for span in spans], ["key", "s", "e"])
     joined = interval_join(points, intervals, ["key"], F.col("at"), F.col("s"), F.col("e"))
     assert values(joined, "at", "s", "e") == in_order(
         (at, start, end)

@@ -47,7 +47,8 @@ def test_the_first_good_poll_supplies_the_whole_payload(spark, store):
     polls = [poll(1, "A", document(5, []), polled_at=99), poll(2, "A", first, polled_at=98)]
     merge_polls(frame(spark, "feed_polls", polls), store)
     assert ("payload", "variant") in store.read(BRONZE).dtypes
-    assert [json.loads(text) for (text,) in values(store.read(BRONZE), "string(payload)")] == [first]
+    payloads = values(store.read(BRONZE), "string(payload)")
+    assert [json.loads(text) for (text,) in payloads] == [first]
 
 
 def test_an_interrupted_merge_leaves_the_table_readable_and_can_be_rerun(spark, store):
@@ -63,7 +64,7 @@ def test_an_interrupted_merge_leaves_the_table_readable_and_can_be_rerun(spark,
 
 
 def test_compaction_keeps_every_payload_in_a_folder_per_feed_and_day(spark, store):
-    rows = [envelope("A", 1, '{"a":1}'), envelope("B", 1, '{"cut'), envelope("A", 86_400, "{}", "g")]
+    rows = [envelope("A", 1, '{"a":1}'), envelope("B", 1, "{x"), envelope("A", 86_400, "{}", "g")]
     expected = sorted((row["data_id"], row["blob_id"], row["payload"]) for row in rows)
     compact_envelopes(frame(spark, "bronze_envelopes", rows * 3), store)
     with crash_at_commit(2):

@@ -13,7 +13,7 @@ from snapflow.plans.history.vehicles import DUPLICATE_ENTITIES
 from snapflow.plans.ingest.bronze import BRONZE
 from snapflow.sources.landing import LandingFolder
 from snapflow.sources.store import Store
-from tests.builders import document, feed, frame, land, poll, snapshot, values, vehicle
+from tests.builders import document, feed, frame, land, poll, snapshot, values, vehicle, write_table
 from tests.by_hand import history_by_hand, history_values
 from tests.failures import crash_at_commit
 
@@ -29,9 +29,18 @@ def history_of(*versions: int) -> list[tuple]:
     return history_by_hand([snapshot(version, STATES[version]) for version in versions])
 
 
-def polls_of(spark, *versions: int):
-    rows = [poll(version, f"b{version}", document(version, STATES[version])) for version in versions]
-    return frame(spark, "feed_polls", rows)
+@pytest.fixture
+def run_chain(spark, store, tmp_path):
+    """A function that takes polls of the given versions through the chain, and opens its store."""
+
+    def run(*versions: int) -> Store:
+        source = tmp_path / f"polls-{sum(versions)}.parquet"
+        rows = [poll(at, f"blob {at}", document(at, STATES[at])) for at in versions]
+        write_table(source, "feed_polls", rows)
+        run_poll_chain(spark, str(source), store.root, frame(spark, "feeds", [feed()]))
+        return Store(spark, store.root)
+
+    return run
 
 
 def test_landed_files_are_applied_once_even_if_mended_later(spark, store, tmp_path):
@@ -61,21 +70,18 @@ def test_landed_files_are_applied_once_even_if_mended_later(spark, store, tmp_pa
 
 
 @pytest.mark.parametrize("stage", [2, 3], ids=["before flat", "before history"])
-def test_the_poll_chain_gives_the_same_tables_after_a_stop(spark, store, stage):
-    polls, feeds = polls_of(spark, *STATES), frame(spark, "feeds", [feed()])
+def test_the_poll_chain_gives_the_same_tables_after_a_stop(run_chain, stage):
     with crash_at_commit(stage):
-        run_poll_chain(polls, feeds, store)
-    reopened = Store(spark, store.root)
-    run_poll_chain(polls, feeds, reopened)
-    assert (reopened.read(BRONZE).count(), reopened.read(POSITIONS).count()) == (4, 4)
-    assert history_values(reopened.read(HISTORY)) == history_of(*STATES)
+        run_chain(*STATES)
+    store = run_chain(*STATES)
+    assert (store.read(BRONZE).count(), store.read(POSITIONS).count()) == (4, 4)
+    assert history_values(store.read(HISTORY)) == history_of(*STATES)
 
 
-def test_the_poll_chain_takes_in_late_new_and_repeated_polls(spark, store):
-    feeds = frame(spark, "feeds", [feed()])
-    run_poll_chain(polls_of(spark, 30, 100), feeds, store)
+def test_the_poll_chain_takes_in_late_new_and_repeated_polls(run_chain):
+    store = run_chain(30, 100)
     store.compact(BRONZE)
     store.compact(POSITIONS)
-    run_poll_chain(polls_of(spark, 30, 60, 130), feeds, store)
+    store = run_chain(30, 60, 130)
     assert store.read(POSITIONS).count() == 4
     assert history_values(store.read(HISTORY)) == history_of(*STATES)

@@ -64,7 +64,7 @@ def test_each_download_is_logged_and_each_blob_is_stored_once(spark, store):
 
 
 def test_positions_keep_their_32_bit_values_and_tell_zero_from_unset(spark):
-    headerless = {"entity": [{"id": "no vehicle"}, {"vehicle": {}}, {"vehicle": {"timestamp": "0"}}]}
+    headerless = {"entity": [{"id": "other"}, {"vehicle": {}}, {"vehicle": {"timestamp": "0"}}]}
     rows = [download(1, MIXED), download(2, encode(MIXED)[:-1]), download(3, headerless)]
     positions = downloaded_positions(frame(spark, "feed_downloads", rows))
     times = ("unix_seconds(snapshot_ts)", "unix_seconds(position_update_ts)")
@@ -96,7 +96,7 @@ def found_at(value, path: str) -> list:
 
 
 def test_recorded_sizes_match_the_standard_runtime(spark, recorded_feeds, recorded_documents):
-    texts = ("entity.alert.headerText.translation.text", "entity.alert.descriptionText.translation.text")
+    texts = [f"entity.alert.{part}.translation.text" for part in ("headerText", "descriptionText")]
     usable = decode_downloads_to_bronze(spark, recorded_feeds).where("outcome = 'ok'")
     assert values(usable, "download_id", "unix_seconds(update_ts)", *SIZES) == in_order(
         (
@@ -121,7 +121,7 @@ def test_recorded_positions_match_the_standard_runtime(spark, recorded_feeds, re
     }
     positions = decode_vehicle_downloads(spark, recorded_feeds)
     assert values(positions, "download_id", "entity_index", *paths) == in_order(
-        (download_id, index, *(min(found_at(report, path), default=None) for path in paths.values()))
+        (download_id, index, *(min(found_at(report, at), default=None) for at in paths.values()))
         for download_id, content in recorded_documents.items()
         for index, entity in enumerate(found_at(content, "entity"))
         for report in found_at(entity, "vehicle")

@@ -33,7 +33,8 @@ def test_thinned_tracks_stay_close_with_the_fewest_fixes(spark, request, folder)
     data_dir = request.getfixturevalue(folder)
     kept = {}
     instants = ("unix_seconds(track_start_ts)", "unix_seconds(position_update_ts)")
-    for *track, time in values(simplified_tracks(spark, data_dir), "data_id", "vehicle_id", *instants):
+    thinned = simplified_tracks(spark, data_dir)
+    for *track, time in values(thinned, "data_id", "vehicle_id", *instants):
         kept.setdefault(tuple(track), []).append(time)
 
     tracks = sql_values(TRACKS, data_dir)
@@ -65,7 +66,7 @@ def test_both_directions_of_a_route_are_recovered_from_noisy_tracks(spark):
     runs = [drive(chance, str(n), "abcd" if n % 2 else "dcba", n * 1_000) for n in range(16)]
     shapes = infer_shapes(
         frame(spark, "trip_snapshots", [row for trip_rows, _ in runs for row in trip_rows]),
-        frame(spark, "vehicle_snapshots", [row for _, vehicle_rows in runs for row in vehicle_rows]),
+        frame(spark, "vehicle_snapshots", [row for _, reports in runs for row in reports]),
         frame(spark, "feeds", [feed("v"), feed("t", "trip_updates")]),
     )
     points = values(shapes, "last_stop_id", "point_index", "latitude", "longitude")
@@ -73,7 +74,8 @@ def test_both_directions_of_a_route_are_recovered_from_noisy_tracks(spark):
         path = [point[2:] for point in points if point[0] == last]
         for place in path:
             assert min(metres_off_segment(place, *leg) for leg in pairwise(STOPS.values())) < 25
-        assert all(metres_apart(*step) < 450 for step in pairwise([STOPS[first], *path, STOPS[last]]))
+        steps = pairwise([STOPS[first], *path, STOPS[last]])
+        assert all(metres_apart(*step) < 450 for step in steps)
 
 
 def test_recorded_shapes_are_numbered_paths_without_long_jumps(spark, recordings):

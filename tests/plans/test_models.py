@@ -34,7 +34,8 @@ UNTRAINED_TRIPS = f"""
         SELECT DISTINCT agency_id, {local("version")}::DATE AS service_day, trip_id
         FROM {vehicles()} JOIN feeds USING (data_id) WHERE trip_id IS NOT NULL AND {PLAUSIBLE}),
     known AS (
-        SELECT agency_id, service_day, trip_id, last(route_id ORDER BY version, entity_index) AS route
+        SELECT agency_id, service_day, trip_id,
+               last(route_id ORDER BY version, entity_index) AS route
         FROM {trips()} JOIN feeds USING (data_id) WHERE route_id IS NOT NULL GROUP BY ALL)
     FROM positioned LEFT JOIN known USING (agency_id, service_day, trip_id)
     WHERE route IS NULL OR {HELD_OUT}"""
@@ -109,7 +110,8 @@ def test_a_trip_only_gets_a_route_of_its_own_agency(spark):
 
 def test_hourly_sizes_beat_the_mean_of_each_feed(spark, data_dir):
     rows = fleet_size_anomalies(spark, data_dir).toPandas()
-    mean_only_error = mean_error(rows.groupby("data_id").entity_count.transform("mean"), rows.entity_count)
+    feed_means = rows.groupby("data_id").entity_count.transform("mean")
+    mean_only_error = mean_error(feed_means, rows.entity_count)
     assert mean_error(rows.expected_count, rows.entity_count) <= 0.95 * mean_only_error
 
 

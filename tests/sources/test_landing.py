@@ -31,13 +31,15 @@ def test_only_chosen_files_are_opened(spark, tmp_path):
     folder = LandingFolder(spark, tmp_path, prefix="")
     files = folder.files()
     (tmp_path / "f/2.json").unlink()
-    assert values(folder.load(files.where("file_path = 'f/1.json'")), "file_text") == [("wanted é",)]
+    chosen = files.where("file_path = 'f/1.json'")
+    assert values(folder.load(chosen), "file_text") == [("wanted é",)]
 
 
 def test_any_feed_id_stays_inside_the_root_and_is_read_back(spark, tmp_path):
     root, target = tmp_path / "outer" / "landing", str(tmp_path / "store")
     folder = LandingFolder(spark, root, prefix="")
-    folder.write(spark.createDataFrame([(feed, "1.json", f"of {feed}") for feed in ODD_FEEDS], FILES))
+    files = [(feed, "1.json", f"of {feed}") for feed in ODD_FEEDS]
+    folder.write(spark.createDataFrame(files, FILES))
     assert {path.parent.parent for path in tmp_path.rglob("*") if path.is_file()} == {root}
 
     expected = sorted((f"{feed}/1.json", f"of {feed}") for feed in ODD_FEEDS)

@@ -1,4 +1,4 @@
-"""The files here, the damaged one too, are made up for the tests."""
+"""The files here, the damaged ones too, are made up for the tests."""
 
 import os
 
@@ -22,6 +22,7 @@ def test_a_restart_loads_only_new_files_however_old_their_time(spark, tmp_path,
     land(root, "v/1.json", document(1, [vehicle("a")]))
     land(root, "t/1.json", document(1, [trip("x", [])]))
     land(root, "t/2.json", '{"header": {')
+    land(root, "t/3.json", "")
     land(root, "v/latest.json", document(9, []))
     load_snapshot_files(LandingFolder(spark, root), feeds, target, until_drained=True)
     land(root, "v/0.json", document(0, []))
@@ -31,7 +32,8 @@ def test_a_restart_loads_only_new_files_however_old_their_time(spark, tmp_path,
     store = Store(spark, target)
     assert values(store.read(VEHICLE_POSITIONS), "version") == [(0,), (1,)]
     assert values(store.read(TRIP_UPDATES), "entity.id") == [(["x"],)]
-    assert values(store.read(REJECTED_DOCUMENTS), "reason", "sample") == [("bad_json", '{"header": {')]
+    rejected = values(store.read(REJECTED_DOCUMENTS), "version", "reason", "sample")
+    assert rejected == [(2, "bad_json", '{"header": {'), (3, "bad_json", "")]
 
 
 def test_an_unknown_kind_is_refused_with_the_valid_ones(spark, tmp_path, target, feeds):

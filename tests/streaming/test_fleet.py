@@ -51,7 +51,8 @@ def test_a_finding_is_withdrawn_while_the_vehicle_stream_may_still_answer(spark,
         return Store(spark, target)
 
     due = [trip(name, [stop(1, "s", 1_060)]) for name in ("ghost", "slow")]
-    store = run([snapshot(1_000, due, "t"), snapshot(9_000, [], "t")], [sighting(909, 910, "ghost")])
+    too_early = sighting(909, 910, "ghost")
+    store = run([snapshot(1_000, due, "t"), snapshot(9_000, [], "t")], [too_early])
     assert values(store.read_open(UNTRACKED_TRIPS), "trip_id") == [("ghost",), ("slow",)]
 
     store = run([], [sighting(1_090, 1_690, "slow"), sighting(9_000, 9_001)])

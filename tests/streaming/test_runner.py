@@ -64,7 +64,8 @@ def test_the_collector_keeps_running_on_its_cycle(spark, deliver, target, monkey
         running = pool.submit(collect_polls, spark, source, target)
         try:
             wait_for_commit(1)
-            deliver("feed_polls", [poll(3, "A", document(10**9, [])), poll(4, "B", document(0, []), "g")])
+            again, long_ago = document(10**9, []), document(0, [])
+            deliver("feed_polls", [poll(3, "A", again), poll(4, "B", long_ago, "g")])
             wait_for_commit(2)
         finally:
             for query in spark.streams.active:

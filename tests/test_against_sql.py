@@ -16,7 +16,9 @@ def statement_for(job) -> str | None:
     return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-CHECKED = [pytest.param(job, id=name) for name, job in recorded_jobs().items() if statement_for(job)]
+CHECKED = [
+    pytest.param(job, id=name) for name, job in recorded_jobs().items() if statement_for(job)
+]
 
 
 @pytest.mark.parametrize("folder", ["recorded_feeds", "awkward_feeds"])
