@@ -71,11 +71,6 @@ def compact_bronze(spark: SparkSession, store: str) -> None:
     bronze.compact_envelopes(tables.read(bronze.BRONZE), tables)
 
 
-def type_bronze(spark: SparkSession, store: str, target: str, feeds: DataFrame) -> None:
-    """Parse the bronze table into one typed table per kind of feed."""
-    typed.build_typed_tables(Store(spark, store).read(bronze.BRONZE), feeds, Store(spark, target))
-
-
 def export_bronze(spark: SparkSession, store: str, landing: str) -> None:
     """Write the bronze table as one JSON file per feed and version."""
     files.export_envelopes(Store(spark, store).read(bronze.BRONZE), LandingFolder(spark, landing))
@@ -144,7 +139,7 @@ def compact_stored(spark: SparkSession, store: str, table: str) -> None:
 
 
 def list_folders(spark: SparkSession, store: str) -> None:
-    """List the folders that a store's tables consist of. Others are no longer read."""
+    """List the `load_id` folders that a store still reads."""
     tables = Store(spark, store)
     for table in tables.tables:
         print(*tables.folders(table), sep="\n")
@@ -158,7 +153,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "merge-polls": merge_polls,
     "load-downloads": load_downloads,
     "compact-bronze": compact_bronze,
-    "type-bronze": type_bronze,
+    "type-bronze": typed.type_new_envelopes,
     "export-bronze": export_bronze,
     "history": update_history,
     "history-from-files": history_from_files,

@@ -8,7 +8,7 @@ and repair differ only in the intervals that they put into this one merge.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snapflow.functions.times import DAY, HOUR, time_slice
@@ -84,9 +84,10 @@ def snapshot_history(
     duplicate keys and merging within a slice then share one sort.
     """
     dated = with_validity(with_next_version(drop_copies(snapshots), ["data_id"], spec.slice_s))
-    listed = _hashed(spec.unnest(dated), spec)
-    kept = keep_last(listed, [_HASH, SLICE, *spec.identity, START], *spec.preference)
-    return _merge(kept, spec, earlier)
+    preferred_last = _key_in_slice(spec).orderBy(START, *spec.preference)
+    is_outranked = F.equal_null(F.lead(START).over(preferred_last), START)
+    listed = _hashed(spec.unnest(dated), spec).withColumn("_is_outranked", is_outranked)
+    return _merge(listed.where("NOT _is_outranked"), spec, earlier)
 
 
 def current_rows(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -200,7 +201,7 @@ def _merge(intervals: DataFrame, spec: HistorySpec, earlier: DataFrame | None =
 
 def _merge_in_slices(intervals: DataFrame, spec: HistorySpec) -> DataFrame:
     """Keep the last interval of each run, with the run's start. `_leads` marks the first run."""
-    in_order = Window.partitionBy(_HASH, SLICE, *spec.identity).orderBy(START)
+    in_order = _key_in_slice(spec).orderBy(START)
     next_start = F.lead(START).over(in_order)
     goes_on = F.isnotnull(END) & F.equal_null(next_start, END)
     for column in spec.tracked:
@@ -223,5 +224,9 @@ def _hashed(intervals: DataFrame, spec: HistorySpec) -> DataFrame:
     return intervals.withColumn(_HASH, F.xxhash64(SLICE, *spec.identity))
 
 
+def _key_in_slice(spec: HistorySpec) -> WindowSpec:
+    return Window.partitionBy(_HASH, SLICE, *spec.identity)
+
+
 def _slice_of(instant: str, spec: HistorySpec) -> Column:
     return time_slice(F.unix_seconds(instant), spec.slice_s)

@@ -14,15 +14,17 @@ from snapflow.functions.documents import (
     sum_over,
 )
 from snapflow.operators.rows import drop_copies, evaluate_once
-from snapflow.plans.ingest.bronze import PUBLICATION_KEY
+from snapflow.plans.ingest.bronze import BRONZE, PUBLICATION_KEY
 from snapflow.schemas import FEED_KINDS, SERVICE_ALERTS, TRIP_UPDATES, VEHICLE_POSITIONS
 from snapflow.session import cached
 from snapflow.sources.recordings import read_table
 from snapflow.sources.registry import feeds_of_kind
-from snapflow.sources.store import Store, replace
+from snapflow.sources.store import Store, append
 
 REJECTED_DOCUMENTS = "rejected_documents"
 
+_TABLES = (*FEED_KINDS, REJECTED_DOCUMENTS)
+
 # What one entity contributes to the count of usable details in a document of each kind.
 _DETAILS = {
     VEHICLE_POSITIONS: lambda e: e.vehicle.position.latitude.isNotNull().cast("int"),
@@ -63,13 +65,28 @@ def as_rejected(documents: DataFrame, text: str) -> DataFrame:
     return described.drop(text, "feed_kind")
 
 
-def build_typed_tables(envelopes: DataFrame, feeds: DataFrame, store: Store) -> None:
-    """Route envelopes by the registry and replace the typed tables and their quarantine."""
+def load_typed_tables(envelopes: DataFrame, feeds: DataFrame, store: Store) -> None:
+    """Route envelopes by the registry, and append those that no table of the store holds yet.
+
+    The header time becomes the `version`, so the tables can serve wherever snapshots are needed.
+    """
     texts = envelopes.select(*PUBLICATION_KEY, F.col("payload").cast("string"))
-    kinds = feeds_of_kind(feeds, *FEED_KINDS)
-    with cached(drop_copies(texts, PUBLICATION_KEY).join(kinds, "data_id", "left")) as routed:
+    new = drop_copies(texts, PUBLICATION_KEY).withColumn("version", F.unix_seconds("update_ts"))
+    if REJECTED_DOCUMENTS in store:
+        keys = (store.read(table).select(*PUBLICATION_KEY) for table in _TABLES)
+        new = new.join(reduce(DataFrame.union, keys), list(PUBLICATION_KEY), "left_anti")
+    with cached(new.join(feeds_of_kind(feeds, *FEED_KINDS), "data_id", "left")) as routed:
         tables = split_by_kind(routed, "payload")
-        store.commit(*(replace(table, rows) for table, rows in tables.items()))
+        store.commit(*(append(table, rows) for table, rows in tables.items()))
+
+
+def type_new_envelopes(spark: SparkSession, store: str, target: str, feeds: DataFrame) -> None:
+    """Parse what the bronze table of `store` has gained into the typed tables at `target`."""
+    bronze, typed = Store(spark, store), Store(spark, target)
+    progress = f"last commit read from {bronze.root}"
+    envelopes = bronze.read(BRONZE, after=typed.notes.get(progress, 0))
+    typed.notes[progress] = bronze.commits
+    load_typed_tables(envelopes, feeds, typed)
 
 
 def describe_documents(store: Store) -> DataFrame:
@@ -94,7 +111,7 @@ def bronze_to_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the recorded envelopes into three typed tables, and tell where each envelope went."""
     store = Store.scratch(spark, "typed")
     envelopes = read_table(spark, data_dir, "bronze_envelopes")
-    build_typed_tables(envelopes, read_table(spark, data_dir, "feeds"), store)
+    load_typed_tables(envelopes, read_table(spark, data_dir, "feeds"), store)
     envelope = ("data_id", "blob_id", "update_ts")
     typed = describe_documents(store).select(
         *envelope,

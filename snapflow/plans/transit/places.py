@@ -1,26 +1,17 @@
-"""Geography that no feed publishes: stops, waiting places, route shapes and bunches of vehicles."""
+"""Geography that no feed publishes: stops, waiting places and bunches of vehicles."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.functions.geo import grid_cell, is_plausible
 from snapflow.functions.proximity import proximity_groups
 from snapflow.functions.times import LOCAL_ZONE
-from snapflow.operators.entities import POSITION, stop_updates, vehicle_entities, with_service_day
+from snapflow.operators.entities import POSITION, vehicle_entities
 from snapflow.operators.graphs import TASK_EDGE_LIMIT, connected_components
 from snapflow.operators.quantiles import lower_medians
-from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies, keep_last, never_broadcast
-from snapflow.operators.time_joins import band_join, interval_join
-from snapflow.plans.transit.arrivals import (
-    CALL_FIELDS,
-    CALL_KEY,
-    LISTING_ORDER,
-    TRIP_KEY,
-    arrival_listings,
-    is_observed,
-    legs_between,
-    observed_calls,
-)
+from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies, keep_last
+from snapflow.operators.time_joins import band_join
+from snapflow.plans.transit.arrivals import CALL_FIELDS, arrival_listings, observed_calls
 from snapflow.plans.transit.movements import PREVIOUS_POSITION, located_vehicles, vehicle_steps
 from snapflow.session import materialize
 from snapflow.sources.recordings import read_table, read_trips
@@ -28,8 +19,6 @@ from snapflow.sources.registry import with_agency
 
 # Bins of about a metre for the exact medians of coordinates.
 _COORDINATE_BIN = 2**-17
-# Reports meet legs in cells of this many seconds, a few times the length of a usual leg.
-_LEG_CELL_S = 600
 # Grid cells are numbered row by row, with rows long enough that their ends never touch.
 _ROW_LENGTH = 2**32
 
@@ -58,59 +47,11 @@ def locate_stops(
         "report_time",
         band=(0, dwell_s),
     )
-    return _median_positions(matches, ["agency_id", "stop_id"], count_as="matches")
+    return median_positions(matches, ["agency_id", "stop_id"], count_as="matches")
 
 
-def infer_shapes(
-    trip_snapshots: DataFrame,
-    vehicle_snapshots: DataFrame,
-    feeds: DataFrame,
-    points_per_leg: int = 4,
-    zone: str = LOCAL_ZONE,
-) -> DataFrame:
-    """Each route's path in each direction, as points numbered from 1 by `point_index`.
-
-    A direction is named by `last_stop_id`, the stop where its trips end. A report is placed along
-    the path by the leg that its trip was on and by the share of the leg's time that had passed. A
-    point is the median of all reports in the same place along the path, so that trackers which are
-    off by kilometres don't bend the line. `reports` tells how well a point is supported.
-    """
-    sent, departs, duration = F.col("report_time"), F.col("departs"), F.col("duration")
-    placed = interval_join(
-        never_broadcast(trip_reports(vehicle_snapshots, feeds)),
-        with_agency(_directed_legs(trip_snapshots, zone), feeds),
-        ["trip_id", "agency_id"],
-        at=sent,
-        start=departs,
-        end=departs + duration,
-        widths=[_LEG_CELL_S],
-    ).withColumn("leg_part", F.floor((sent - departs) * points_per_leg / duration))
-    direction, place = ["agency_id", "route_id", "last_stop_id"], ["stop_sequence", "leg_part"]
-    point_index = F.row_number().over(Window.partitionBy(direction).orderBy(place))
-    return _median_positions(placed, [*direction, *place], count_as="reports").select(
-        *direction,
-        point_index.alias("point_index"),
-        "stop_sequence",
-        "latitude",
-        "longitude",
-        "reports",
-    )
-
-
-def _directed_legs(snapshots: DataFrame, zone: str) -> DataFrame:
-    """Legs with their trip's `last_stop_id`. First stops have no arrival, so departures count."""
-    required = ["trip_id", "route_id", "stop_sequence", "stop_id", "arrival"]
-    listings = (
-        stop_updates(with_service_day(snapshots, zone), *required, "departure")
-        .withColumn("arrival", F.coalesce("arrival", "departure"))
-        .dropna(subset=required)
-    )
-    last_stop = F.max_by("stop_id", "stop_sequence").over(Window.partitionBy(*TRIP_KEY))
-    calls = keep_last(listings, CALL_KEY, *LISTING_ORDER).withColumn("last_stop_id", last_stop)
-    return legs_between(calls.where(is_observed()), "last_stop_id")
-
-
-def _median_positions(reports: DataFrame, keys: list[str], count_as: str) -> DataFrame:
+def median_positions(reports: DataFrame, keys: list[str], count_as: str) -> DataFrame:
+    """Per key, the number of reports and their separate median `latitude` and `longitude`."""
     medians = dict(zip(("latitude", "longitude"), map(F.col, POSITION)))
     return lower_medians(reports, keys, medians, _COORDINATE_BIN, counts={count_as: F.lit(True)})
 
@@ -192,15 +133,6 @@ def stop_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's path in both directions, reconstructed from many noisy vehicle tracks."""
-    return infer_shapes(
-        read_trips(spark, data_dir, *CALL_FIELDS, "departure"),
-        read_table(spark, data_dir, "vehicle_snapshots"),
-        read_table(spark, data_dir, "feeds"),
-    )
-
-
 def layover_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terminals and other waiting places, found by clustering the spots where vehicles stand."""
     return waiting_places(read_table(spark, data_dir, "vehicle_snapshots"))

@@ -182,7 +182,7 @@ class LandingFolder:
         rows = self._spread(files.select("folder", "file_name", "file_text"), "folder", "file_name")
         compute(rows.mapInArrow(write_files, "files BIGINT"))
 
-    def stream(self) -> DataFrame:
+    def stream(self, files_per_batch: int = 100_000) -> DataFrame:
         """`file_path` and `file_text` of the JSON files as they land, apart from empty ones."""
         files = self.spark.readStream.load(
             f"{self.root}/*",
@@ -190,6 +190,7 @@ class LandingFolder:
             schema="path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
             pathGlobFilter="*.json",
             recursiveFileLookup=True,
+            maxFilesPerTrigger=files_per_batch,
             # By default Spark skips files whose time is a week behind that of the newest.
             maxFileAge="36500d",
         )

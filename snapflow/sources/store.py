@@ -30,6 +30,8 @@ IS_OPEN = "is_open"
 IS_DELETED = "is_deleted"
 
 _LOAD = "load_id"
+# A day of ten-second batches. Tidying leaves such loads alone, so it never stalls a stream long.
+_WRITES_IN_FULL_LOAD = 8_640
 # Payloads are read whole, and splitting them into columns makes writing them many times slower.
 _WRITE_OPTIONS = {"spark.sql.variant.inferShreddingSchema": "false"}
 
@@ -80,10 +82,10 @@ class _Table(NamedTuple):
     key: list[str]
     loads: list[_Load]
 
-    def newest_alike(self) -> int:
-        """How many of the newest loads hold the same number of writes."""
-        _, alike = next(groupby(load.writes for load in reversed(self.loads)))
-        return len(list(alike))
+    def piled_up(self) -> int:
+        """How many of the newest loads are still small and hold the same number of writes."""
+        writes, alike = next(groupby(load.writes for load in reversed(self.loads)))
+        return len(list(alike)) if writes < _WRITES_IN_FULL_LOAD else 0
 
 
 class Store:
@@ -163,10 +165,10 @@ class Store:
     def tidy(self, at_most: int = 32) -> None:
         """Compact a table's newest loads once more than `at_most` of the same size have piled up.
 
-        Called after every batch, this keeps the folders of a stream logarithmic in its batches.
+        Called after every batch, this leaves a stream one folder for every few days.
         """
         for name in self.tables:
-            while (piled_up := self._table(name).newest_alike()) > at_most:
+            while (piled_up := self._table(name).piled_up()) > at_most:
                 self.compact(name, piled_up)
 
     def _table(self, name: str) -> _Table:

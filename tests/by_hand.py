@@ -4,7 +4,6 @@ import math
 import random
 from itertools import combinations
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from tests.builders import in_order, snapshot, values, vehicle
@@ -89,15 +88,15 @@ def least_connected(nodes, links) -> dict:
 
 def metres_apart(one: tuple, other: tuple) -> float:
     """The great-circle distance between two pairs of latitude and longitude."""
-    return RADIUS_M * 2 * math.asin(min(1, np.linalg.norm(_unit(one) - _unit(other)) / 2))
+    return RADIUS_M * 2 * math.asin(min(1, math.dist(_unit(one), _unit(other)) / 2))
 
 
 def metres_off_segment(place: tuple, start: tuple, end: tuple) -> float:
     """The distance from a place to the nearest point of a great-circle segment."""
     point, first, last = map(_unit, (place, start, end))
-    pole = np.cross(first, last)
-    if np.cross(first, point) @ pole > 0 and np.cross(point, last) @ pole > 0:
-        return RADIUS_M * abs(math.asin(point @ pole / np.linalg.norm(pole)))
+    pole = _cross(first, last)
+    if _dot(_cross(first, point), pole) > 0 and _dot(_cross(point, last), pole) > 0:
+        return RADIUS_M * abs(math.asin(_dot(point, pole) / math.hypot(*pole)))
     return min(metres_apart(place, start), metres_apart(place, end))
 
 
@@ -116,7 +115,14 @@ def fewest_places(track: list[tuple], tolerance_m: float) -> int:
     return needed[-1]
 
 
-def _unit(place: tuple) -> np.ndarray:
+def _unit(place: tuple) -> tuple:
     north, east = map(math.radians, place)
-    from_axis = math.cos(north)
-    return np.array([from_axis * math.cos(east), from_axis * math.sin(east), math.sin(north)])
+    return math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
+
+
+def _cross(a: tuple, b: tuple) -> tuple:
+    return a[1] * b[2] - a[2] * b[1], a[2] * b[0] - a[0] * b[2], a[0] * b[1] - a[1] * b[0]
+
+
+def _dot(a: tuple, b: tuple) -> float:
+    return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]

@@ -24,11 +24,6 @@ def sql_values(statement: str, data_dir: str) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in run_sql(statement, data_dir).columns)))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
-    """Check a result against a DuckDB statement, and return its number of rows."""
-    return assert_same_table(result.toArrow(), run_sql(statement, data_dir))
-
-
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> int:
     """Check that two DataFrames hold the same rows, and return their number."""
     return assert_same_table(actual.toArrow(), expected.toArrow())

@@ -11,7 +11,7 @@ from snapflow.plans.ingest.bronze import (
     merge_polls,
 )
 from snapflow.plans.ingest.polls import REJECTED_POLLS
-from snapflow.plans.ingest.typed import REJECTED_DOCUMENTS, build_typed_tables
+from snapflow.plans.ingest.typed import REJECTED_DOCUMENTS, type_new_envelopes
 from snapflow.schemas import FEED_KINDS, VEHICLE_POSITIONS, document_schema
 from snapflow.sources.store import Store
 from tests.builders import document, envelope, feed, frame, poll, values, vehicle
@@ -75,14 +75,17 @@ def test_compaction_keeps_every_payload_in_a_folder_per_feed_and_day(spark, stor
     assert spark.read.parquet(f"{folder}/data_id=g/update_day=1970-01-02").count() == 1
 
 
-def test_stored_envelopes_go_to_exactly_one_typed_table(spark, store):
+def test_stored_envelopes_go_to_exactly_one_typed_table_once(spark, store, tmp_path):
     content = document(5, [vehicle("v", latitude="n/a", longitude=-114.5)])
     rows = [envelope("A", 5, content), envelope("B", 5, "[]"), envelope("C", 5, content, "other")]
-    adopt_envelopes(frame(spark, "bronze_envelopes", rows), store)
-    build_typed_tables(store.read(BRONZE), frame(spark, "feeds", [feed()]), store)
-    positions = values(store.read(VEHICLE_POSITIONS), "inline(entity.vehicle.position)")
-    assert positions == [(None, -114.5)]
-    rejected = values(store.read(REJECTED_DOCUMENTS), "blob_id", "reason")
+    target = str(tmp_path / "typed")
+    for arrived in (rows[:2], rows):
+        compact_envelopes(frame(spark, "bronze_envelopes", arrived), store)
+        type_new_envelopes(spark, store.root, target, frame(spark, "feeds", [feed()]))
+    typed = Store(spark, target)
+    positions = values(typed.read(VEHICLE_POSITIONS), "version", "inline(entity.vehicle.position)")
+    assert positions == [(5, None, -114.5)]
+    rejected = values(typed.read(REJECTED_DOCUMENTS), "blob_id", "reason")
     assert rejected == [("B", "bad_json"), ("C", "unknown_feed")]
     for kind in FEED_KINDS:
-        assert store.read(kind).select("header", "entity").schema == document_schema(kind)
+        assert typed.read(kind).select("header", "entity").schema == document_schema(kind)

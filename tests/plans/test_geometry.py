@@ -1,13 +1,14 @@
 """Thinned tracks and inferred route shapes, whose exact points are open."""
 
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
 
 from snapflow.plans.common_sql import FIXES
 from snapflow.plans.transit.movements import simplified_tracks
-from snapflow.plans.transit.places import infer_shapes, route_shape_inference
+from snapflow.plans.transit.shapes import infer_shapes, route_shape_inference
 from tests.builders import feed, frame, snapshot, stop, trip, values, vehicle
 from tests.by_hand import can_skip, fewest_places, metres_apart, metres_off_segment
 from tests.comparison import sql_values
@@ -78,9 +79,15 @@ def test_both_directions_of_a_route_are_recovered_from_noisy_tracks(spark):
         assert all(metres_apart(*step) < 450 for step in steps)
 
 
-def test_recorded_shapes_are_numbered_paths_without_long_jumps(spark, recordings):
+def test_recorded_shapes_are_two_paths_per_route_without_spikes(spark, recordings):
     shapes = values(route_shape_inference(spark, str(recordings / "sf0.1")))
     steps = [(one, other) for one, other in pairwise(shapes) if one[:3] == other[:3]]
     assert all(other[3] == one[3] + 1 for one, other in steps)
     jumps = sum(metres_apart(one[5:7], other[5:7]) > 1_000 for one, other in steps)
     assert jumps < 0.01 * len(steps)
+    for before, point, after in zip(shapes, shapes[1:], shapes[2:]):
+        if before[:3] == after[:3]:
+            to_nearer = min(metres_apart(point[5:7], other[5:7]) for other in (before, after))
+            assert to_nearer < metres_apart(before[5:7], after[5:7]) + 1_000
+    directions = Counter(shape[:2] for shape in shapes if shape[3] == 1)
+    assert max(directions.values()) == 2

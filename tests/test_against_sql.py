@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from snapflow.catalog import recorded_jobs
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, run_sql
 
 
 def statement_for(job) -> str | None:
@@ -21,8 +22,22 @@ CHECKED = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["recorded_feeds", "awkward_feeds"])
+@pytest.fixture(scope="module", params=["recorded_feeds", "awkward_feeds"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs' results, computed a few at a time, since one leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", CHECKED)
-def test_job_matches_its_statement(spark, request, job, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert assert_matches_sql(job(spark, data_dir), statement_for(job), data_dir) > 0
+def test_job_matches_its_statement(results, data_dir, job):
+    expected = run_sql(statement_for(job), data_dir)
+    assert assert_same_table(results[job].result(), expected) > 0

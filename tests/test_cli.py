@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from snapflow.catalog import recorded_jobs
@@ -22,6 +25,11 @@ def test_every_job_is_listed_with_what_it_does(capsys):
     assert listed.keys() == recorded_jobs().keys()
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == set(recorded_jobs())
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -1,7 +1,11 @@
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
+from snapflow.functions.protobuf import decode_array
 from snapflow.session import materialize, scratch_folder, session_settings, use_all_cores
 
 
@@ -16,6 +20,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "numbers")
 
 
+def test_task_helpers_load_where_the_package_is_not_installed():
+    program = "import pickle, sys; sys.modules['snapflow'] = None; pickle.load(sys.stdin.buffer)"
+    helper = cloudpickle.dumps(decode_array)
+    subprocess.run([sys.executable, "-c", program], input=helper, check=True)
+
+
 def test_only_scans_with_few_splits_are_dealt_out(spark):
     narrow, wide = spark.range(100, numPartitions=1), spark.range(100, numPartitions=50)
     assert use_all_cores(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
