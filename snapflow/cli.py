@@ -133,9 +133,17 @@ def read_stored(spark: SparkSession, store: str, table: str, output: str | None
     _deliver(Store(spark, store).read(table), output)
 
 
-def compact_stored(spark: SparkSession, store: str, table: str) -> None:
+def query_stored(spark: SparkSession, store: str, query: str, output: str | None = None) -> None:
+    """Run Spark SQL over the tables of a store."""
+    Store(spark, store).create_views()
+    _deliver(spark.sql(query), output)
+
+
+def compact_stored(
+    spark: SparkSession, store: str, table: str, sort_by: Sequence[str] = ()
+) -> None:
     """Rewrite a table of a store as one folder of well-sized files."""
-    Store(spark, store).compact(table)
+    Store(spark, store).compact(table, sort_by=sort_by)
 
 
 def list_folders(spark: SparkSession, store: str) -> None:
@@ -169,6 +177,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "stream-notices": send_notices,
     "stream-stalls": watch_stalls,
     "read": read_stored,
+    "sql": query_stored,
     "compact": compact_stored,
     "folders": list_folders,
 }
@@ -186,6 +195,8 @@ OPTIONS = {
     "target": {"help": "the store to write to; created if it is absent"},
     "store": {"help": "an existing store"},
     "table": {"help": "a table of the store"},
+    "query": {"help": "a SELECT statement that names tables of the store"},
+    "sort_by": {"help": "columns that readers filter on, such as __START_AT", "nargs": "+"},
     "action": {"help": "what to do", "choices": ("rebuild", "advance", "repair", "verify")},
     "subject": {"help": "what the history is about (default: %(default)s)", "choices": SUBJECTS},
     "untracked": {"help": "attributes whose change opens no new row", "nargs": "+"},

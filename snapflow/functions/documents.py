@@ -50,7 +50,10 @@ def is_object(text: Column) -> Column:
 
 
 def to_payload(text: Column) -> Column:
-    """`text` as a VARIANT: an object if it is one, else a string, so that nothing is lost."""
+    """`text` as a VARIANT: an object if it is one, else a string, so that nothing is lost.
+
+    An object that repeats a key also stays a string, because a VARIANT cannot hold both values.
+    """
     return F.coalesce(_whole_object(text), text.cast("variant"))
 
 

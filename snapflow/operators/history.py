@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from snapflow.functions.times import DAY, HOUR, time_slice
 from snapflow.operators.ordered import SLICE, fold_following, so_far
-from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies, join_null_safe, keep_last
+from snapflow.operators.rows import (
+    SNAPSHOT_KEY,
+    commented,
+    drop_copies,
+    join_null_safe,
+    keep_last,
+    never_broadcast,
+)
 from snapflow.operators.time_joins import interval_join
 from snapflow.session import materialize
 
@@ -21,6 +28,10 @@ START = "__START_AT"
 END = "__END_AT"
 
 _HASH = "_hash"
+_BOUND_COMMENTS = {
+    START: "The first instant at which the row holds.",
+    END: "The first instant at which the row no longer holds; null while it does.",
+}
 
 
 @dataclass(frozen=True)
@@ -102,7 +113,7 @@ def current_rows(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
     listed = join_null_safe(spec.unnest(snapshots), keys, spec.identity, "left_semi")
     kept = keep_last(listed, [*SNAPSHOT_KEY, *spec.keys], *spec.preference)
     timeline = with_next_version(snapshots.select(SNAPSHOT_KEY).distinct(), ["data_id"])
-    intervals = with_validity(kept.join(timeline, SNAPSHOT_KEY, "left"))
+    intervals = with_validity(kept.join(never_broadcast(timeline), SNAPSHOT_KEY, "left"))
     return merge_intervals(intervals, spec).where(F.isnull(END))
 
 
@@ -196,7 +207,8 @@ def _merge(intervals: DataFrame, spec: HistorySpec, earlier: DataFrame | None =
     runs = _merge_in_slices(intervals, spec).withColumn(SLICE, F.when(is_settled, F.col(SLICE)))
     if earlier is not None:
         runs = runs.unionByName(earlier, allowMissingColumns=True)
-    return _merge_in_slices(_hashed(runs, spec), spec).select(spec.output)
+    merged = _merge_in_slices(_hashed(runs, spec), spec)
+    return merged.select("data_id", *spec.columns, *commented(_BOUND_COMMENTS))
 
 
 def _merge_in_slices(intervals: DataFrame, spec: HistorySpec) -> DataFrame:

@@ -1,6 +1,6 @@
 """Small relational steps that most jobs share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def commented(comments: Mapping[str, str]) -> list[Column]:
+    """The named columns, each with a comment that `DESCRIBE` shows and Parquet keeps."""
+    return [F.col(name).alias(name, metadata={"comment": text}) for name, text in comments.items()]
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *also: Column
 ) -> DataFrame:
@@ -62,6 +67,11 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def not_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys a stored table lacks. That table grows, so it is never broadcast."""
+    return rows.join(never_broadcast(stored), list(keys), "left_anti")
+
+
 def on_days_of(rows: DataFrame, days: DataFrame) -> DataFrame:
     """The rows whose date column is among `days`, a DataFrame with just that column.
 

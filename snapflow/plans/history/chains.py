@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapflow.functions.documents import diagnostic_sample, parse_document
 from snapflow.operators.entities import VEHICLE_COLUMNS
-from snapflow.operators.rows import SNAPSHOT_KEY, evaluate_once, keep_first, keep_last
+from snapflow.operators.rows import SNAPSHOT_KEY, evaluate_once, keep_first, keep_last, not_among
 from snapflow.plans.history.table import HISTORY, HistoryTable
 from snapflow.plans.history.vehicles import VEHICLES, quarantine_duplicates
 from snapflow.plans.ingest.bronze import BRONZE, merge_polls
@@ -52,7 +52,7 @@ def apply_landed_files(landing: Landing, feeds: DataFrame, store: Store) -> None
     """
     files = rows_of_kind(catalogue(landing.files()), feeds, VEHICLE_POSITIONS)
     if SEEN_FILES in store:
-        files = files.join(store.read(SEEN_FILES), ["file_path", "modified_at"], "left_anti")
+        files = not_among(files, store.read(SEEN_FILES), ["file_path", "modified_at"])
         if files.isEmpty():
             return
 
@@ -90,9 +90,9 @@ def flatten_bronze(feeds: DataFrame, store: Store) -> None:
     envelopes = rows_of_kind(envelopes, feeds, VEHICLE_POSITIONS).withColumn(
         "version", F.unix_seconds("update_ts")
     )
-    if FLATTENED_VERSIONS in store:
-        envelopes = envelopes.join(store.read(FLATTENED_VERSIONS), SNAPSHOT_KEY, "left_anti")
     firsts = keep_first(envelopes, SNAPSHOT_KEY, *POLL_ORDER).select(*SNAPSHOT_KEY, "payload")
+    if FLATTENED_VERSIONS in store:
+        firsts = not_among(firsts, store.read(FLATTENED_VERSIONS), SNAPSHOT_KEY)
     store.notes[_FLATTENED_UP_TO] = store.commits
     store.commit(
         append(POSITIONS, flat_positions(parse_documents(firsts, "payload", VEHICLE_POSITIONS))),

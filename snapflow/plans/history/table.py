@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.operators.history import END, START, HistorySpec, snapshot_history
-from snapflow.operators.rows import SNAPSHOT_KEY, keep_first
+from snapflow.operators.rows import SNAPSHOT_KEY, keep_first, not_among
 from snapflow.operators.splicing import splice_changes
 from snapflow.session import materialize
 from snapflow.sources.registry import after_cursors
@@ -51,12 +51,9 @@ class HistoryTable:
 
         They are found by their versions alone, so the entities of all others are not shuffled.
         """
-        versions = (
-            snapshots.join(self.cursors(), "data_id")
-            .where("version < latest_version")
-            .select(SNAPSHOT_KEY)
-            .subtract(self.store.read(VERSIONS).select(SNAPSHOT_KEY))
-        )
+        offered = _versions(snapshots).distinct()
+        behind = offered.join(self.cursors(), "data_id").where("version < latest_version")
+        versions = not_among(behind, self.store.read(VERSIONS), ["data_id", "version"])
         return snapshots.join(materialize(versions, "missed-versions"), SNAPSHOT_KEY, "left_semi")
 
     def rebuild(self, snapshots: DataFrame, *also: Write) -> None:
@@ -92,14 +89,18 @@ class HistoryTable:
     def repair(self, snapshots: DataFrame) -> DataFrame:
         """Splice in the missed snapshots, and return the rows removed and added, with `action`.
 
-        Only those rows are written. Without missed snapshots nothing is committed.
+        Rows that ended before the oldest missed snapshot are skipped in the scan, and only the
+        changed ones are written. Without missed snapshots nothing is committed.
         """
         self._check_tracking()
         late = self.missed(snapshots)
-        if late.isEmpty():
+        (oldest,) = late.agg(F.min("version")).first()
+        if oldest is None:
             return self.rows().limit(0).withColumn("action", F.lit(None).cast("string"))
-        changes = splice_changes(self.rows(), self.store.read(VERSIONS), late, self.spec)
-        changes = materialize(changes, "repairs")
+        since = F.timestamp_seconds(F.lit(oldest))
+        exposed = self.rows().where(F.isnull(END) | (F.col(END) > since))
+        applied = self.store.read(VERSIONS).where(F.col("version") > oldest)
+        changes = materialize(splice_changes(exposed, applied, late, self.spec), "repairs")
         row_key = [START, *self.spec.identity]
         flagged = _flag_open(changes).withColumn(IS_DELETED, F.col("action") == "removed")
         self.store.commit(

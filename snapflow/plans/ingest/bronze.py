@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapflow.functions.documents import payload_entity_count, to_payload
 from snapflow.functions.times import utc_day
-from snapflow.operators.rows import drop_copies, keep_first, never_broadcast, on_days_of
+from snapflow.operators.rows import drop_copies, keep_first, never_broadcast, not_among, on_days_of
 from snapflow.plans.ingest.polls import POLL_ORDER, changed_polls, judge_polls, quarantine_polls
 from snapflow.session import cached, materialize, scratch_folder
 from snapflow.sources.recordings import read_rows, read_table, table_path
@@ -89,7 +89,7 @@ def not_stored(
     stored = store.read(BRONZE)
     if days_of is not None:
         stored = on_days_of(stored, days_of.select(update_day()))
-    return rows.join(stored, list(key), "left_anti")
+    return not_among(rows, stored, key)
 
 
 def append_envelopes(rows: DataFrame, document: str) -> Write:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapflow.functions.times import LOCAL_ZONE, epoch_instant, epoch_seconds, wall_clock
 from snapflow.operators.entities import alert_entities, stop_updates, vehicle_entities
-from snapflow.operators.rows import drop_copies
+from snapflow.operators.rows import commented, drop_copies
 from snapflow.sources.recordings import read_table
 
 POSITION_COMMENTS = {
@@ -37,13 +37,8 @@ def flat_positions(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
     reported_local = wall_clock(F.unix_seconds("position_update_ts"), zone)
     vehicles = vehicle_entities(dated).withColumn("position_update_local", reported_local)
-    return vehicles.select(
-        *(column for column in vehicles.columns if column not in POSITION_COMMENTS),
-        *(
-            F.col(column).alias(column, metadata={"comment": comment})
-            for column, comment in POSITION_COMMENTS.items()
-        ),
-    )
+    carried = [column for column in vehicles.columns if column not in POSITION_COMMENTS]
+    return vehicles.select(*carried, *commented(POSITION_COMMENTS))
 
 
 def create_positions_view(

@@ -13,7 +13,7 @@ from snapflow.functions.documents import (
     parse_document,
     sum_over,
 )
-from snapflow.operators.rows import drop_copies, evaluate_once
+from snapflow.operators.rows import drop_copies, evaluate_once, not_among
 from snapflow.plans.ingest.bronze import BRONZE, PUBLICATION_KEY
 from snapflow.schemas import FEED_KINDS, SERVICE_ALERTS, TRIP_UPDATES, VEHICLE_POSITIONS
 from snapflow.session import cached
@@ -74,7 +74,7 @@ def load_typed_tables(envelopes: DataFrame, feeds: DataFrame, store: Store) -> N
     new = drop_copies(texts, PUBLICATION_KEY).withColumn("version", F.unix_seconds("update_ts"))
     if REJECTED_DOCUMENTS in store:
         keys = (store.read(table).select(*PUBLICATION_KEY) for table in _TABLES)
-        new = new.join(reduce(DataFrame.union, keys), list(PUBLICATION_KEY), "left_anti")
+        new = not_among(new, reduce(DataFrame.union, keys), PUBLICATION_KEY)
     with cached(new.join(feeds_of_kind(feeds, *FEED_KINDS), "data_id", "left")) as routed:
         tables = split_by_kind(routed, "payload")
         store.commit(*(append(table, rows) for table, rows in tables.items()))

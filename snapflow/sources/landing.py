@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from snapflow.functions.times import epoch_seconds
 from snapflow.session import compute, materialize, scratch_folder
+from snapflow.sources.paths import SharedPath
 
 _LISTING = "file_path STRING, modified_at TIMESTAMP, size BIGINT, location STRING"
 _EMPTY_NAME = "%00"
@@ -204,9 +205,7 @@ class LandingFolder:
 
     def _open(self) -> tuple[pyarrow.fs.FileSystem, str]:
         """The file system and path of the root, which is resolved as Spark would resolve it."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.root)
-        resolved = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).makeQualified(path)
-        uri = resolved.toUri().toASCIIString().replace("s3a://", "s3://", 1)
+        uri = SharedPath(self.spark, self.root).uri().replace("s3a://", "s3://", 1)
         return pyarrow.fs.FileSystem.from_uri(uri)
 
     def _spread(self, rows: DataFrame, *columns: str) -> DataFrame:

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from snapflow.sources.paths import SharedPath
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer committed first. Open the store again and repeat the job."""
@@ -15,39 +17,29 @@ class Manifests:
     """The files `1.json`, `2.json` and so on in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
         self._folder = folder
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def latest(self) -> dict | None:
         """The content of the highest-numbered file, found by bisection instead of a listing."""
         limit = 1
-        while self._exists(limit):
+        while self._file(limit).exists():
             limit *= 2
         if limit == 1:
             return None
         first_absent = bisect.bisect_left(
-            range(limit), True, lo=limit // 2 + 1, key=lambda number: not self._exists(number)
+            range(limit), True, limit // 2 + 1, key=lambda number: not self._file(number).exists()
         )
-        stream = self._files.open(self._path(first_absent - 1))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self._file(first_absent - 1).read())
 
     def publish(self, number: int, content: dict) -> None:
         """Write a file under a hidden name, then rename it to its number."""
-        draft = self._hadoop_path(f"{self._folder}/_{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = SharedPath(self._spark, f"{self._folder}/_{uuid.uuid4().hex}")
+        draft.create(json.dumps(content).encode())
         try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        if self._exists(number) or not self._files.rename(draft, self._path(number)):
-            raise ConcurrentCommitError(f"Commit {number} already exists in {self._folder}.")
-
-    def _exists(self, number: int) -> bool:
-        return self._files.exists(self._path(number))
+            draft.rename(self._file(number))
+        except FileExistsError as error:
+            raise ConcurrentCommitError(f"Commit {number} exists in {self._folder}.") from error
 
-    def _path(self, number: int):
-        return self._hadoop_path(f"{self._folder}/{number}.json")
+    def _file(self, number: int) -> SharedPath:
+        return SharedPath(self._spark, f"{self._folder}/{number}.json")

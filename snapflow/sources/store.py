@@ -141,14 +141,22 @@ class Store:
         rows = self._visible(table, [load for load in loads if load.id >= last_append])
         return rows.where(IS_OPEN).drop(IS_OPEN)
 
+    def create_views(self) -> None:
+        """Offer every table to Spark SQL as a temporary view of the same name."""
+        for table in self.tables:
+            self.read(table).createOrReplaceTempView(table)
+
     def commit(self, *writes: Write) -> None:
         """Run the writes side by side, then make all of them and the notes visible at once."""
         if len({write.table for write in writes}) < len(writes):
             raise ValueError("A commit can write to each table only once.")
         self._publish({write.table: (self._table_after(write), write.rows) for write in writes})
 
-    def compact(self, table: str, newest: int = 0) -> None:
-        """Rewrite a table, or only its `newest` loads, as one load without superseded rows."""
+    def compact(self, table: str, newest: int = 0, sort_by: Sequence[str] = ()) -> None:
+        """Rewrite a table, or only its `newest` loads, as one load without superseded rows.
+
+        With `sort_by`, each file covers one range of those columns, so filters on them skip most.
+        """
         described = self._table(table)
         kept, merged = described.loads[:-newest], described.loads[-newest:]
         # Deletions must stay on record while there are older loads for them to apply to.
@@ -159,8 +167,9 @@ class Store:
             upserts=bool(kept) and any(load.upserts for load in merged),
             writes=sum(load.writes for load in merged),
         )
-        rebalanced = rows.hint("rebalance", *described.partition_by)
-        self._publish({table: (described._replace(loads=[*kept, load]), rebalanced)})
+        layout = described.partition_by
+        rows = rows.sort(*layout, *sort_by) if sort_by else rows.hint("rebalance", *layout)
+        self._publish({table: (described._replace(loads=[*kept, load]), rows)})
 
     def tidy(self, at_most: int = 32) -> None:
         """Compact a table's newest loads once more than `at_most` of the same size have piled up.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.operators.entities import alert_entities
-from snapflow.operators.rows import join_null_safe, keep_first
+from snapflow.operators.rows import join_null_safe, keep_first, never_broadcast
 from snapflow.sources.recordings import stream_rows
 from snapflow.sources.store import Store, append
 from snapflow.streaming.replay import replay
@@ -35,7 +35,7 @@ def append_notices(listings: DataFrame, store: Store) -> None:
     headlines = keep_first(listings, _HEADLINE_KEY, *_ARRIVAL_ORDER)
     debuts = keep_first(listings, _ALERT_KEY, *_ARRIVAL_ORDER)
     if NOTICES in store:
-        sent = store.read(NOTICES)
+        sent = never_broadcast(store.read(NOTICES))
         headlines = join_null_safe(headlines, sent, _HEADLINE_KEY, "left_anti")
         debuts = debuts.join(sent.where("notice = 'new'"), _ALERT_KEY, "left_anti")
     new = debuts.select(*_HEADLINE_KEY, F.lit("new").alias("notice"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from snapflow.session import scratch_folder
 from snapflow.sources.landing import LandingArchive, LandingFolder
+from snapflow.sources.paths import SharedPath
 from snapflow.sources.recordings import read_table
 from snapflow.sources.store import Store
 
@@ -33,12 +34,18 @@ def replay(
     """
     folder = scratch_folder(spark, "replay")
     recorded = {f"{folder}/{table}": read_table(spark, data_dir, table) for table in tables}
-    for arrived in arrival_ranges(list(recorded.values()), arrival, deliveries):
-        for inbox, rows in recorded.items():
-            writer = rows.where(arrived).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-            writer.parquet(inbox, mode="append")
-        job(spark, *recorded, f"{folder}/target", until_drained=True)
-    return Store(spark, f"{folder}/target")
+    delivery = _delivery_number(list(recorded.values()), arrival, deliveries)
+    for inbox, rows in recorded.items():
+        writer = rows.withColumn("held", delivery).write.partitionBy("held")
+        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(inbox)
+
+    sources, target = [f"{inbox}/arrived-*" for inbox in recorded], f"{folder}/target"
+    for number in range(deliveries):
+        for inbox in recorded:
+            if (held := SharedPath(spark, f"{inbox}/held={number}")).exists():
+                held.rename(SharedPath(spark, f"{inbox}/arrived-{number}"))
+        job(spark, *sources, target, until_drained=True)
+    return Store(spark, target)
 
 
 def replay_files(
@@ -47,18 +54,16 @@ def replay_files(
     """Let the recorded files land in a new folder, for a job called as `job(folder, ...)`."""
     archive = read_table(spark, data_dir, "snapshot_files")
     folder = LandingFolder.scratch(spark)
-    for landed in arrival_ranges([archive], "modified_at", deliveries):
-        LandingArchive(archive.where(landed)).unpack(folder)
+    delivery = _delivery_number([archive], "modified_at", deliveries)
+    for number in range(deliveries):
+        LandingArchive(archive.where(delivery == number)).unpack(folder)
         job(folder, until_drained=True)
 
 
-def arrival_ranges(tables: Sequence[DataFrame], arrival: str, deliveries: int) -> list[Column]:
-    """Conditions that cut tables into consecutive, about equal ranges of the `arrival` time."""
+def _delivery_number(tables: Sequence[DataFrame], arrival: str, deliveries: int) -> Column:
+    """A row's number, from 0, among about equally full ranges of the `arrival` time."""
     moment = F.unix_micros(arrival)
     moments = reduce(DataFrame.union, (table.select(moment.alias("moment")) for table in tables))
     shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = [int(cut) for cut in moments.approxQuantile("moment", shares, 0.01)]
-    return [
-        (moment > after) & (moment <= until)
-        for after, until in zip([-(2**63), *cuts], [*cuts, 2**63 - 1])
-    ]
+    cuts = moments.approxQuantile("moment", shares, relativeError=0.01)
+    return sum(((moment > int(cut)).cast("int") for cut in cuts), start=F.lit(0))

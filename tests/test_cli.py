@@ -1,4 +1,5 @@
 import re
+import shlex
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ SNAPSHOTS = [snapshot(version, [vehicle("v", latitude=version / 4)]) for version
 def snapflow(spark, tmp_path, monkeypatch):
     """A function that runs a command line, in which `@` stands for the test's folder."""
     monkeypatch.setattr("snapflow.cli.create_session", lambda settings: spark)
-    return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()])
+    return lambda line: main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)])
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
@@ -57,11 +58,18 @@ def test_from_polls_and_downloads_over_files_to_a_history(spark, snapflow, tmp_p
     snapflow("stream-polls --source @polls --target @bronze --until-drained")
     snapflow("export-bronze --store @bronze --landing @landing")
     snapflow("history-from-files --landing @landing --feeds @feeds --target @history")
-    snapflow("compact --store @history --table history")
+    snapflow("compact --store @history --table history --sort-by __START_AT")
     snapflow("read --store @history --table history --output @plain")
     assert history_values(spark.read.parquet(str(tmp_path / "plain"))) == history_by_hand(SNAPSHOTS)
 
 
+def test_sql_reaches_into_stored_payloads(snapflow, tmp_path, capsys):
+    write_table(tmp_path / "polls", "feed_polls", [poll(1, "A", document(5, [vehicle("bus 7")]))])
+    snapflow("load-polls --source @polls --target @bronze")
+    snapflow("sql --store @bronze --query 'SELECT payload:entity[0].vehicle.vehicle FROM bronze'")
+    assert '{"id":"bus 7"}' in capsys.readouterr().out
+
+
 def test_verification_fails_until_the_history_has_caught_up(spark, snapflow, tmp_path):
     options = "--source @snapshots --target @history --untracked entity_id"
     write_table(tmp_path / "snapshots/1.parquet", "vehicle_snapshots", SNAPSHOTS[:1])
