@@ -25,7 +25,7 @@ from snapflow.sources.store import Store
 from snapflow.streaming.alerts import send_notices
 from snapflow.streaming.files import load_snapshot_files
 from snapflow.streaming.fleet import count_fleet_windows, find_untracked_trips, track_sessions
-from snapflow.streaming.history import maintain_history
+from snapflow.streaming.history import LATE_SNAPSHOTS, maintain_history
 from snapflow.streaming.polls import collect_polls, watch_stalls
 from snapflow.streaming.replicas import replicate_changes, track_last_positions
 
@@ -99,6 +99,12 @@ def update_history(
                 raise SystemExit(f"The history differs from {wrong} of the snapshots.")
 
 
+def splice_late(spark: SparkSession, store: str, subject: str = "vehicles") -> None:
+    """Repair a history with the late snapshots that its stream has set aside."""
+    history = HistoryTable(Store(spark, store), SUBJECTS[subject][0])
+    history.repair(history.store.read(LATE_SNAPSHOTS)).groupBy("action").count().show()
+
+
 def history_from_files(spark: SparkSession, landing: str, target: str, feeds: DataFrame) -> None:
     """Bring the vehicle history up to date with a landing folder."""
     chains.apply_landed_files(LandingFolder(spark, landing), feeds, Store(spark, target))
@@ -164,6 +170,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "type-bronze": typed.type_new_envelopes,
     "export-bronze": export_bronze,
     "history": update_history,
+    "splice-late": splice_late,
     "history-from-files": history_from_files,
     "history-from-polls": chains.run_poll_chain,
     "stream-polls": collect_polls,

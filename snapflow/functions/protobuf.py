@@ -18,6 +18,7 @@ from snapflow.schemas import NUMBER_TYPES, Field, Message, spark_schema
 
 _VARINT, _FIXED_64, _DELIMITED, _GROUP_START, _GROUP_END, _FIXED_32 = range(6)
 _WIRE_TYPES = {"uint64": _VARINT, "uint32": _VARINT, "enum": _VARINT, "float": _FIXED_32}
+_FIXED_SIZES = {_VARINT: 0, _FIXED_64: 8, _GROUP_START: 0, _GROUP_END: 0, _FIXED_32: 4}
 # Reading takes several times the memory of the bytes, so only this many are read at a time.
 _MESSAGES_AT_A_TIME = 2_048
 
@@ -44,18 +45,32 @@ def decode_array(messages: pa.Array, layout: Message) -> pa.StructArray:
     bounds = np.cumsum([0, *map(len, contents)])
     reader = _Reader(b"".join(contents))
     rows = np.arange(len(messages))
-    members = reader.members(layout, _Spans(rows, bounds[:-1], bounds[1:]), len(rows))
+    whole = _Fields(rows, bounds[:-1], bounds[1:], tags=0 * rows, numbers=0 * rows)
+    members = reader.members(layout, whole, len(rows))
     unusable = messages.is_null().to_numpy(zero_copy_only=False, writable=True)
     unusable[np.searchsorted(bounds, reader.faults, side="right") - 1] = True
     return _struct(layout, members, unusable)
 
 
-class _Spans(NamedTuple):
-    """Ranges of bytes in ascending order, each with the row of the result that it belongs to."""
+class _Fields(NamedTuple):
+    """Fields of many messages as parallel arrays, in the order of their bytes.
+
+    Attributes:
+        rows: The row of the result that each field belongs to.
+        starts: Where its content begins.
+        ends: Where its content ends, and the next field begins.
+        tags: Its field number and wire type.
+        numbers: Its value, if it is a variable-length number.
+    """
 
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    tags: np.ndarray
+    numbers: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "_Fields":
+        return _Fields(*(part[chosen] for part in self))
 
 
 class _Reader:
@@ -65,48 +80,44 @@ class _Reader:
         self.data = np.frombuffer(data + b"\0", np.uint8)
         self.faults: list[int] = []
 
-    def members(self, layout: Message, messages: _Spans, length: int) -> list[pa.Array]:
+    def members(self, layout: Message, messages: _Fields, length: int) -> list[pa.Array]:
         """An array of `length` rows per declared field. Messages of one row are merged."""
-        rows, tags, numbers, starts, ends = self._fields(messages)
-        arrays = []
+        fields, arrays = self._fields_within(messages), []
         for field in layout:
             tag = field.number * 8 + _WIRE_TYPES.get(field.type, _DELIMITED)
-            found = np.flatnonzero(tags == tag)
-            if field.is_nested:
-                spans = _Spans(rows[found], starts[found], ends[found])
-                arrays.append(self._nested(field, spans, length))
-                continue
-            if field.symbols:
-                found = found[numbers[found] % 2**32 < len(field.symbols)]
-            last_of_row = found[np.diff(rows[found], append=-1) != 0]
-            values = self._scalars(field, *(part[last_of_row] for part in (numbers, starts, ends)))
-            place = np.full(length, -1)
-            place[rows[last_of_row]] = np.arange(len(values))
-            arrays.append(values.take(pa.array(place, mask=place < 0)))
+            read = self._nested if field.is_nested else self._last_values
+            arrays.append(read(field, fields.where(np.flatnonzero(fields.tags == tag)), length))
         return arrays
 
-    def _nested(self, field: Field, spans: _Spans, length: int) -> pa.Array:
-        counts = np.bincount(spans.rows, minlength=length)
+    def _nested(self, field: Field, found: _Fields, length: int) -> pa.Array:
+        counts = np.bincount(found.rows, minlength=length)
         if not field.repeated:
-            return _struct(field.type, self.members(field.type, spans, length), counts == 0)
-        elements = spans._replace(rows=np.arange(len(spans.rows)))
-        values = _struct(field.type, self.members(field.type, elements, len(spans.rows)))
+            return _struct(field.type, self.members(field.type, found, length), counts == 0)
+        elements = found._replace(rows=np.arange(len(found.rows)))
+        values = _struct(field.type, self.members(field.type, elements, len(found.rows)))
         offsets = np.append(0, counts.cumsum())
         return pa.ListArray.from_arrays(offsets, values, mask=pa.array(counts == 0))
 
-    def _scalars(
-        self, field: Field, numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray
-    ) -> pa.Array:
+    def _last_values(self, field: Field, found: _Fields, length: int) -> pa.Array:
+        """Each row's last value of a scalar field, or null."""
+        if field.symbols:
+            found = found.where(found.numbers % 2**32 < len(field.symbols))
+        last = found.where(np.diff(found.rows, append=-1) != 0)
+        place = np.full(length, -1)
+        place[last.rows] = np.arange(len(last.rows))
+        return self._values(field, last).take(pa.array(place, mask=place < 0))
+
+    def _values(self, field: Field, found: _Fields) -> pa.Array:
         match field.type:
             case "float":
-                return pa.array(self.data[starts[:, None] + np.arange(4)].view("<f4")[:, 0])
+                return pa.array(self.data[found.starts[:, None] + np.arange(4)].view("<f4")[:, 0])
             case "uint64":
-                return pa.array(numbers.view(np.uint64)).cast(pa.string())
+                return pa.array(found.numbers.view(np.uint64)).cast(pa.string())
             case "uint32":
-                return pa.array(numbers % 2**32)
+                return pa.array(found.numbers % 2**32)
             case "enum":
-                return pa.array(field.symbols).take(numbers % 2**32)
-        return self._texts(starts, ends)
+                return pa.array(field.symbols).take(found.numbers % 2**32)
+        return self._texts(found.starts, found.ends)
 
     def _texts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Cut the bytes at every start and end, and take every other piece."""
@@ -121,36 +132,34 @@ class _Reader:
             self.faults.extend(starts[is_changed])
             return mended
 
-    def _fields(self, messages: _Spans) -> np.ndarray:
-        """Row, tag, number, start and end of all fields of the messages, in the order of bytes."""
-        found = [np.empty((5, 0), np.int64)]
+    def _fields_within(self, messages: _Fields) -> _Fields:
+        """All fields of the messages, up to the first malformed one of each."""
+        found = [messages.where(np.arange(0))]
         open_groups = defaultdict(list)
         reading = np.flatnonzero(messages.starts < messages.ends)
         at = messages.starts[reading]
         while len(reading):
-            tags, numbers, starts, ends = self._next_fields(at)
-            nested = _follow_groups(open_groups, reading, tags)
-            # A group that is still open needs at least one more byte to end.
-            is_valid = ends + nested <= messages.ends[reading]
+            fields, limits = self._fields_at(at, messages.rows[reading]), messages.ends[reading]
+            in_group = _follow_groups(open_groups, reading, fields.tags)
+            goes_on = fields.ends < limits
+            is_valid = goes_on | ((fields.ends == limits) & ~in_group)
             self.faults.extend(at[~is_valid])
-            fields = np.stack([messages.rows[reading], tags, numbers, starts, ends])
-            found.append(fields[:, is_valid & ~nested])
-            goes_on = is_valid & (ends < messages.ends[reading])
-            reading, at = reading[goes_on], ends[goes_on]
-        fields = np.concatenate(found, axis=1)
-        return fields[:, np.argsort(fields[3], kind="stable")]
-
-    def _next_fields(self, at: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Tag, number, start and end of the fields at `at`. A malformed one ends past the data."""
+            found.append(fields.where(is_valid & ~in_group))
+            reading, at = reading[goes_on], fields.ends[goes_on]
+        fields = _Fields(*map(np.concatenate, zip(*found)))
+        return fields.where(np.argsort(fields.starts, kind="stable"))
+
+    def _fields_at(self, at: np.ndarray, rows: np.ndarray) -> _Fields:
+        """The fields that begin at `at`. A malformed one ends past the data."""
         tags, after_tag = self._varints(at)
         numbers, after_number = self._varints(after_tag)
         wire, too_long = tags & 7, len(self.data)
         starts = np.where((wire == _VARINT) | (wire == _DELIMITED), after_number, after_tag)
         stated_size = np.minimum(numbers.view(np.uint64), too_long).view(np.int64)
-        fixed_size = np.array([0, 8, 0, 0, 0, 4, too_long, too_long])[wire]
-        sizes = np.where(wire == _DELIMITED, stated_size, fixed_size)
+        fixed_size = np.array([_FIXED_SIZES.get(each, too_long) for each in range(8)])[wire]
+        ends = starts + np.where(wire == _DELIMITED, stated_size, fixed_size)
         has_field_number = (tags >= 8) & (tags < 2**32)
-        return tags, numbers, starts, np.where(has_field_number, starts + sizes, too_long)
+        return _Fields(rows, starts, np.where(has_field_number, ends, too_long), tags, numbers)
 
     def _varints(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers at `at` and the positions after them, which are past the data if endless."""

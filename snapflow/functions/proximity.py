@@ -1,5 +1,7 @@
 """Grouping the positions of one row that lie close to each other."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -47,28 +49,37 @@ def _spanning_links(rows: np.ndarray, points: np.ndarray, chord: float) -> np.nd
     without a test. Only cubes at most two steps apart can touch, and one link joins them.
     """
     cubes = np.column_stack([rows, np.floor(points * np.sqrt(3) / chord).astype(np.int64)])
-    order = np.lexsort(cubes.T[::-1])
-    opens = np.diff(cubes[order], axis=0, prepend=-1).any(axis=1)
-    bounds = np.append(np.flatnonzero(opens), len(order))
-    leaders = order[opens]
-    cubes, crowded = cubes[leaders], np.diff(bounds) > 1
+    by_cube = np.lexsort(cubes.T[::-1])
+    opens_cube = np.diff(cubes[by_cube], axis=0, prepend=-1).any(axis=1)
+    bounds = np.append(np.flatnonzero(opens_cube), len(by_cube))
+    leaders, is_crowded = by_cube[opens_cube], np.diff(bounds) > 1
 
     def near(these: np.ndarray, those: np.ndarray) -> np.ndarray:
         return np.linalg.norm(points[these] - points[those], axis=-1) <= chord
 
-    def touch(one: int, other: int) -> bool:
-        those = order[bounds[other] : bounds[other + 1]]
-        return any(near(this, those).any() for this in order[bounds[one] : bounds[one + 1]])
-
-    links = [np.stack([order, leaders[np.cumsum(opens) - 1]])]
-    active, step = np.arange(len(cubes)), 1
-    while len(active := active[active + step < len(cubes)]):
-        apart = np.abs(cubes[active + step] - cubes[active])
-        in_sweep = (apart[:, 0] == 0) & (apart[:, 1] <= 2)
-        ones = active[in_sweep & (apart[:, 2:] <= 2).all(axis=1)]
-        linked = near(leaders[ones], leaders[ones + step])
-        unsure = np.flatnonzero(~linked & (crowded[ones] | crowded[ones + step]))
-        linked[unsure] = [touch(one, one + step) for one in ones[unsure]]
-        links.append(np.stack([leaders[ones[linked]], leaders[ones[linked] + step]]))
-        active, step = active[in_sweep], step + 1
+    def any_near(one: int, other: int) -> bool:
+        those = by_cube[bounds[other] : bounds[other + 1]]
+        return any(near(this, those).any() for this in by_cube[bounds[one] : bounds[one + 1]])
+
+    links = [np.stack([by_cube, leaders[np.cumsum(opens_cube) - 1]])]
+    for pairs in _neighbouring_cubes(cubes[leaders]):
+        touch = near(*leaders[pairs])
+        # Most cubes hold one point. Only where they don't can other members be nearer.
+        unsure = np.flatnonzero(~touch & is_crowded[pairs].any(axis=0))
+        touch[unsure] = [any_near(*pair) for pair in pairs[:, unsure].T]
+        links.append(leaders[pairs[:, touch]])
     return np.concatenate(links, axis=1)
+
+
+def _neighbouring_cubes(cubes: np.ndarray) -> Iterator[np.ndarray]:
+    """Batches of index pairs of the sorted cubes that share a row and are two steps apart at most.
+
+    Each cube looks at its successors, one further each time, until they are too far on one axis.
+    """
+    looking, ahead = np.arange(len(cubes)), 1
+    while len(looking := looking[looking + ahead < len(cubes)]):
+        apart = np.abs(cubes[looking + ahead] - cubes[looking])
+        in_range = (apart[:, 0] == 0) & (apart[:, 1] <= 2)
+        found = looking[in_range & (apart[:, 2:] <= 2).all(axis=1)]
+        yield np.stack([found, found + ahead])
+        looking, ahead = looking[in_range], ahead + 1

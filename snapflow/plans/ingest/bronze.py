@@ -11,13 +11,28 @@ from pyspark.sql import functions as F
 
 from snapflow.functions.documents import payload_entity_count, to_payload
 from snapflow.functions.times import utc_day
-from snapflow.operators.rows import drop_copies, keep_first, never_broadcast, not_among, on_days_of
-from snapflow.plans.ingest.polls import POLL_ORDER, changed_polls, judge_polls, quarantine_polls
+from snapflow.operators.rows import (
+    drop_copies,
+    keep_first,
+    keep_last,
+    never_broadcast,
+    not_among,
+    on_days_of,
+)
+from snapflow.plans.ingest.polls import (
+    POLL_ORDER,
+    changed_polls,
+    deliveries,
+    judge_polls,
+    quarantine_polls,
+)
 from snapflow.session import cached, materialize, scratch_folder
 from snapflow.sources.recordings import read_rows, read_table, table_path
 from snapflow.sources.store import Store, Write, append, replace
 
 BRONZE = "bronze"
+LAST_DELIVERIES = "last_deliveries"
+
 BLOB_KEY = ("blob_id", "data_id")
 PUBLICATION_KEY = (*BLOB_KEY, "update_ts")
 
@@ -36,15 +51,23 @@ def load_changed_polls(polls: DataFrame, store: Store) -> None:
     """Append an envelope for every poll that saw its feed change, and quarantine faulty polls.
 
     Changes are found on the verdicts alone. Most polls fetch the same body again, so bodies are
-    joined back by their SHA-256, and each distinct one is shuffled once.
+    joined back by their SHA-256, and each distinct one is shuffled once. Each feed's last delivery
+    is remembered, so a log can be loaded piece by piece.
     """
     polls = polls.withColumn("digest", F.unhex(F.sha2("feed_body", 256)))
     verdicts = drop_copies(judge_polls(polls).drop("meta_body", "feed_body"), ["poll_id"])
     verdicts = materialize(verdicts, "verdicts")
-    changed = not_stored(changed_polls(verdicts), store, ["poll_id"], days_of=verdicts)
+    delivered = deliveries(verdicts)
+    if LAST_DELIVERIES in store:
+        predecessors = store.read(LAST_DELIVERIES).withColumn("is_good", F.lit(False))
+        delivered = delivered.unionByName(predecessors)
+    changed = not_stored(changed_polls(delivered), store, ["poll_id"], days_of=verdicts)
     bodies = drop_copies(polls.select("digest", "feed_body"), ["digest"])
-    kept = changed.join(never_broadcast(bodies), "digest")
-    store.commit(append_envelopes(kept, "feed_body"), quarantine_polls(verdicts))
+    store.commit(
+        append_envelopes(changed.join(never_broadcast(bodies), "digest"), "feed_body"),
+        quarantine_polls(verdicts),
+        replace(LAST_DELIVERIES, keep_last(delivered, ["data_id"], *POLL_ORDER)),
+    )
 
 
 def merge_polls(polls: DataFrame, store: Store, key: Sequence[str] = PUBLICATION_KEY) -> None:

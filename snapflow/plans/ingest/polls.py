@@ -67,22 +67,25 @@ def quarantine_polls(judged: DataFrame) -> Write:
     return upsert(REJECTED_POLLS, drop_copies(rejected, ["poll_id"]), ["poll_id"])
 
 
-def changed_polls(judged: DataFrame) -> DataFrame:
-    """The good polls whose blob differs from the last that the feed delivered.
+def deliveries(judged: DataFrame) -> DataFrame:
+    """The polls that delivered their blob, with `is_good` in place of reason and sample.
 
-    So blobs A A B A give A B A, and a repeated row is skipped like any unchanged poll. A document
-    without a header time counts as delivered although it is not kept, since fetching it again
-    would not help. Other failures leave the blob to be tried again by the next poll.
+    A document without a header time counts as delivered although it is not good, since fetching it
+    again would not help. Other failures leave the blob to be tried again by the next poll.
     """
-    delivered = fold_preceding(
-        judged.where("reason IS NULL OR reason = 'missing_header_ts'").drop("sample"),
-        ["data_id"],
-        POLL_ORDER,
-        poll_hour(),
-        previous=(F.max, F.struct(*POLL_ORDER, "blob_id")),
-    )
-    changed = delivered.where("reason IS NULL AND NOT blob_id <=> previous.blob_id")
-    return changed.drop("previous", "reason", SLICE)
+    delivered = judged.where("reason IS NULL OR reason = 'missing_header_ts'")
+    return delivered.withColumn("is_good", F.isnull("reason")).drop("reason", "sample")
+
+
+def changed_polls(delivered: DataFrame) -> DataFrame:
+    """Of `deliveries`, the good ones whose blob differs from that of the feed's one before.
+
+    So blobs A A B A give A B A, and a repeated row is skipped like any unchanged poll.
+    """
+    previous = (F.max, F.struct(*POLL_ORDER, "blob_id"))
+    compared = fold_preceding(delivered, ["data_id"], POLL_ORDER, poll_hour(), previous=previous)
+    changed = compared.where("is_good AND NOT blob_id <=> previous.blob_id")
+    return changed.drop("previous", SLICE)
 
 
 def poll_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """The fleet in service: how many vehicles run, on which trips and routes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,40 +23,36 @@ def fleet_listings(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumns(listing).drop("header", "entity")
 
 
-def count_fleet(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact counts per key over `fleet_listings`, in which repeated snapshots count once.
+def hourly_fleet(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Vehicles and trips per feed and local hour. The offset tells a repeated hour's two apart.
 
     Versions, vehicles and trips are made distinct together, in one pre-aggregated shuffle.
     """
+    version, kind = F.col("version"), F.col("kind")
+    local = local_seconds(version, zone)
+    hour = {
+        "local_hour": wall_clock(time_slice(local, HOUR) * HOUR, "UTC"),
+        "utc_offset_minutes": ((local - version) / 60).cast("int"),
+    }
     ids_by_kind = {
-        "snapshots": F.array(F.col("version").cast("string")),
+        "snapshots": F.array(version.cast("string")),
         "vehicles": F.col("vehicle_ids"),
         "trips": F.col("trip_ids"),
     }
     all_ids = F.map_from_arrays(F.lit(list(ids_by_kind)), F.array(*ids_by_kind.values()))
-    kind = F.col("kind")
-    sizes = {"entities": F.col("entities"), "vehicles": list_length("vehicle_ids")}
-    members = listings.select("*", F.explode(all_ids).alias("kind", "ids")).select(
-        *keys,
-        kind,
-        F.explode("ids").alias("id"),
-        *(F.when(kind == "snapshots", size).alias(name) for name, size in sizes.items()),
+    fleet_size = F.when(kind == "snapshots", list_length("vehicle_ids")).alias("fleet_size")
+    return (
+        fleet_listings(snapshots)
+        .withColumns(hour)
+        .select("*", F.explode(all_ids).alias("kind", "ids"))
+        .select("data_id", *hour, kind, F.explode("ids"), fleet_size)
+        .distinct()
+        .groupBy("data_id", *hour)
+        .agg(
+            *(F.count_if(kind == name).alias(name) for name in ids_by_kind),
+            F.max("fleet_size").alias("peak_vehicles"),
+        )
     )
-    snapshots, vehicles, trips = (F.count_if(kind == name).alias(name) for name in ids_by_kind)
-    entities, peak = F.sum("entities").alias("entities"), F.max("vehicles").alias("peak_vehicles")
-    return members.distinct().groupBy(*keys).agg(snapshots, entities, vehicles, trips, peak)
-
-
-def hourly_fleet(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Vehicles and trips per feed and local hour. The offset tells a repeated hour's two apart."""
-    version = F.col("version")
-    local = local_seconds(version, zone)
-    hour = {
-        "local_hour": wall_clock(time_slice(local, HOUR) * HOUR, "UTC"),
-        "utc_offset_minutes": ((local - version) / 60).cast("int"),
-    }
-    listings = fleet_listings(snapshots).withColumns(hour)
-    return count_fleet(listings, ["data_id", *hour]).drop("entities")
 
 
 def vehicle_swaps(snapshots: DataFrame, max_gap_s: int = 600) -> DataFrame:

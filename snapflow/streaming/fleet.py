@@ -1,7 +1,7 @@
 """Live views of the fleet: five-minute windows, spells in service and trips without a vehicle.
 
-Each job carries from batch to batch only what lies near the horizon, in a table that is committed
-with its results. Results behind the horizon are final and appended once. Those ahead of it are
+The last two carry from batch to batch only what lies near the horizon, in a table that is committed
+with their results. Results behind the horizon are final and appended once. Those ahead of it are
 provisional, so a table is complete whenever its stream stops.
 """
 
@@ -10,19 +10,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapflow.functions.documents import list_length, sum_over
 from snapflow.functions.times import epoch_seconds, time_slice
 from snapflow.operators.entities import vehicle_entities
 from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies
 from snapflow.operators.time_joins import band_join
-from snapflow.plans.transit.fleet import count_fleet, fleet_listings
+from snapflow.plans.transit.fleet import fleet_listings
 from snapflow.plans.transit.movements import VEHICLE_KEY
 from snapflow.session import cached
 from snapflow.sources.recordings import read_table, stream_rows
 from snapflow.sources.registry import with_agency
 from snapflow.sources.store import IS_OPEN, Store, append, replace
-from snapflow.streaming.horizon import CARRIED, admit, with_carried
+from snapflow.streaming.lateness import CARRIED, admit, with_carried, with_watermark
 from snapflow.streaming.replay import replay
-from snapflow.streaming.runner import run_into_store
+from snapflow.streaming.runner import keep_upserting, run_into_store
 
 WINDOWS = "fleet_windows"
 SESSIONS = "vehicle_sessions"
@@ -40,20 +41,26 @@ SEEN_WITHIN_S = 90
 def count_fleet_windows(
     spark: SparkSession, source: str, target: str, until_drained: bool = False
 ) -> None:
-    """Keep exact counts of snapshots, vehicles and trips per feed and window in `fleet_windows`."""
+    """Keep exact counts of snapshots, vehicles and trips per feed and window in `fleet_windows`.
+
+    The state of a window is the set of its versions and ids, until the watermark has passed it.
+    """
     listings = fleet_listings(stream_rows(spark, source, "vehicle_snapshots"))
-    run_into_store(listings, target, update_windows, until_drained)
-
-
-def update_windows(listings: DataFrame, store: Store) -> None:
-    """Count the windows that are still open or that this batch of `fleet_listings` touches."""
-    arrivals = admit(listings, store)
-    start = time_slice(F.col("version"), WINDOW_S) * WINDOW_S
-    is_open = start + WINDOW_S > arrivals.horizon
-    window = {"window_start": F.timestamp_seconds(start), IS_OPEN: is_open}
-    listings = with_carried(arrivals.snapshots, store)
-    counts = count_fleet(listings.withColumns(window), ["data_id", *window]).drop("peak_vehicles")
-    store.commit(append(WINDOWS, counts), replace(CARRIED, drop_copies(listings.where(is_open))))
+    sizes = F.collect_set(F.struct("version", "entities"))
+    windows = (
+        with_watermark(listings)
+        .withColumn("listed", F.explode_outer(F.arrays_zip("vehicle_ids", "trip_ids")))
+        .groupBy("data_id", F.window("published_at", f"{WINDOW_S} seconds"))
+        .agg(
+            list_length(sizes).alias("snapshots"),
+            sum_over(sizes, lambda snapshot: snapshot.entities).alias("entities"),
+            list_length(F.collect_set("listed.vehicle_ids")).alias("vehicles"),
+            list_length(F.collect_set("listed.trip_ids")).alias("trips"),
+        )
+        .withColumn("window", F.col("window.start"))
+        .withColumnRenamed("window", "window_start")
+    )
+    keep_upserting(windows, target, WINDOWS, ["window_start", "data_id"], until_drained)
 
 
 def track_sessions(

@@ -2,10 +2,11 @@
 
 Snapshots that land more than `MAX_LATENESS_S` after their version are left out. So once a stream,
 which arrives in order of `landed_at`, has reached some moment, no version more than that much older
-can still come. That version is the *horizon*.
+can still come.
 
-Spark's watermark would follow the versions themselves, and one feed with its clock set years ahead
-would make it drop the data of all others. The horizon follows the collector's clock instead.
+For windows that version is Spark's watermark. But Spark holds back sessions and the unmatched rows
+of a join until the watermark has passed them, so the newest would be missing from their tables.
+Jobs that need those get the version as a number, the *horizon*, and decide in each batch.
 """
 
 from dataclasses import dataclass
@@ -23,6 +24,20 @@ CARRIED = "carried"
 _BEFORE_ALL = -(2**62)
 
 
+def with_watermark(snapshots: DataFrame) -> DataFrame:
+    """A stream without overdue snapshots, and with its versions as the event time `published_at`.
+
+    Snapshots that are dated after their own landing count, but don't move the watermark. Otherwise
+    one feed with its clock set years ahead would make Spark drop the rows of all others.
+    """
+    in_time = snapshots.where(_is_in_time())
+    dated = in_time.withColumn("published_at", F.timestamp_seconds("version"))
+    believable = dated.where("published_at <= landed_at")
+    return believable.withWatermark("published_at", f"{MAX_LATENESS_S} seconds").union(
+        dated.where("published_at > landed_at")
+    )
+
+
 @dataclass(frozen=True)
 class Arrivals:
     """The snapshots of a batch that count, and the least version that may follow them."""
@@ -45,11 +60,14 @@ def admit(batch: DataFrame, store: Store, *streams: Column) -> Arrivals:
         for stream, least in zip(streams, before)
     )
     store.notes["horizons"] = list(batch.agg(*horizons).first())
-    version = F.col("version")
-    in_time = F.unix_micros("landed_at") <= (version + MAX_LATENESS_S) * MICROS
-    return Arrivals(batch.where(in_time & (version >= min(before))), min(store.notes["horizons"]))
+    counted = batch.where(_is_in_time() & (F.col("version") >= min(before)))
+    return Arrivals(counted, min(store.notes["horizons"]))
 
 
 def with_carried(rows: DataFrame, store: Store) -> DataFrame:
     """`rows` and those that the last batch left in `CARRIED`."""
     return rows.unionByName(store.read(CARRIED)) if CARRIED in store else rows
+
+
+def _is_in_time() -> Column:
+    return F.unix_micros("landed_at") <= (F.col("version") + MAX_LATENESS_S) * MICROS

@@ -5,8 +5,6 @@ before the shuffle and keeps one small row of state per key. A batch writes only
 touched.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +13,9 @@ from snapflow.operators.history import valid_changes
 from snapflow.plans.history.vehicles import VEHICLES
 from snapflow.plans.transit.movements import VEHICLE_KEY, located_vehicles
 from snapflow.sources.recordings import stream_rows
-from snapflow.sources.store import IS_DELETED, Store, upsert
+from snapflow.sources.store import IS_DELETED
 from snapflow.streaming.replay import replay
-from snapflow.streaming.runner import run_into_store
+from snapflow.streaming.runner import keep_upserting
 
 REPLICA = "vehicles"
 LAST_POSITIONS = "last_positions"
@@ -39,7 +37,7 @@ def replicate_changes(
         .select("*", "record.*")
         .select("data_id", "version", "change_id", *VEHICLE_COLUMNS, IS_DELETED)
     )
-    _keep_upserting(rows, target, REPLICA, VEHICLES.identity, until_drained)
+    keep_upserting(rows, target, REPLICA, VEHICLES.identity, until_drained)
 
 
 def track_last_positions(
@@ -55,16 +53,7 @@ def track_last_positions(
         .select("data_id", "vehicle_id", "first_version", "latest.*")
         .drop("entity_index")
     )
-    _keep_upserting(rows, target, LAST_POSITIONS, VEHICLE_KEY, until_drained)
-
-
-def _keep_upserting(
-    rows: DataFrame, target: str, table: str, key: Sequence[str], until_drained: bool
-) -> None:
-    def apply_batch(changed: DataFrame, store: Store) -> None:
-        store.commit(upsert(table, changed, key))
-
-    run_into_store(rows, target, apply_batch, until_drained, output_mode="update")
+    keep_upserting(rows, target, LAST_POSITIONS, VEHICLE_KEY, until_drained)
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Running a stream into a store, each batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from snapflow.session import compute
-from snapflow.sources.store import Store
+from snapflow.sources.store import Store, upsert
 
 CYCLE = "10 seconds"
 
@@ -53,3 +53,14 @@ def run_into_store(
         query.stop()
     if not (store := Store(spark, target)).tables:
         apply_batch(spark.createDataFrame([], stream.schema), store)
+
+
+def keep_upserting(
+    aggregated: DataFrame, target: str, table: str, key: Sequence[str], until_drained: bool
+) -> None:
+    """Keep a table equal to a streaming aggregate, writing only the rows that a batch changed."""
+
+    def apply_batch(changed: DataFrame, store: Store) -> None:
+        store.commit(upsert(table, changed, key))
+
+    run_into_store(aggregated, target, apply_batch, until_drained, output_mode="update")

@@ -18,11 +18,10 @@ from tests.builders import document, envelope, feed, frame, poll, values, vehicl
 from tests.failures import crash_at_commit
 
 
-def polls_of(blobs: str, **changes) -> list[dict]:
+def polls_of(blobs: str) -> list[dict]:
     """Good polls of blobs that are named by letters and published a day apart."""
     return [
-        poll(number, blob, document(ord(blob) * 86_400, None), **changes)
-        for number, blob in enumerate(blobs)
+        poll(number, blob, document(ord(blob) * 86_400, None)) for number, blob in enumerate(blobs)
     ]
 
 
@@ -35,6 +34,13 @@ def test_only_unchanged_neighbours_are_skipped_and_a_rerun_adds_nothing(spark, s
         assert values(store.read(REJECTED_POLLS), "reason", "sample") == [("bad_json", "<html>")]
 
 
+def test_a_log_loaded_in_pieces_skips_the_same_polls(spark, store):
+    polls = polls_of("AAABBA")
+    for piece in (polls[:2], polls[2:4], polls[4:]):
+        load_changed_polls(frame(spark, "feed_polls", piece), store)
+    assert values(store.read(BRONZE), "poll_id", "blob_id") == [(0, "A"), (3, "B"), (5, "A")]
+
+
 def test_a_failed_blob_is_tried_again_unless_it_only_lacked_a_header(spark, store):
     good = document(5, None)
     polls = [poll(1, "A", '{"head'), poll(2, "A", good), poll(3, "B", {}), poll(4, "B", good)]

@@ -9,6 +9,7 @@ from snapflow.plans.transit.arrivals import trip_legs
 from snapflow.plans.transit.models import (
     arrival_correction_model,
     classify_routes,
+    corrected_arrivals,
     fleet_size_anomalies,
     is_held_out,
     predicted_leg_times,
@@ -17,7 +18,7 @@ from snapflow.plans.transit.models import (
     trip_route_classifier,
 )
 from snapflow.sources.recordings import read_table
-from tests.builders import frame, snapshot, trip, values, vehicle
+from tests.builders import frame, snapshot, stop, trip, values, vehicle
 from tests.comparison import sql_values
 
 HELD_OUT = "trip_id[-1] IN ('0', '5')"
@@ -64,6 +65,30 @@ def test_a_model_predicts_exactly_its_untrained_rows(spark, awkward_feeds, model
     assert all(isinstance(row[-1], str) or np.isfinite(row[-1]) for row in rows)
 
 
+def test_a_known_bias_is_learned_despite_wild_and_broken_predictions(spark):
+    def listing(trip_id, arrival):
+        return trip(trip_id, [stop(1, "s", arrival), stop(None, None, "soon")])
+
+    trained = [f"{number}1" for number in range(30)]
+    announced = [listing(name, 1_200) for name in [*trained, "wild", None]] + [listing("5", 1_400)]
+    rows = [
+        snapshot(1_000, announced),
+        snapshot(1_300, [listing(name, 1_300) for name in trained]),
+        snapshot(9_000, [listing("wild", 9_000), listing("5", 9_000)]),
+    ]
+    (corrected,) = corrected_arrivals(frame(spark, "trip_snapshots", rows * 2)).collect()
+    assert (corrected.published_s, corrected.actual_s) == (400, 8_000)
+    assert corrected.predicted_s == pytest.approx(600, rel=0.01)
+
+
+def test_a_slow_leg_is_told_from_a_quick_one(spark):
+    calls = [stop(1, "a", 900), stop(2, "b", 920), stop(3, "c", 1_100), stop(4, None, 1_110)]
+    listed = [trip(str(number), calls) for number in range(1, 60)]
+    legs = trip_legs(frame(spark, "trip_snapshots", [snapshot(1_000, listed)] * 2))
+    predicted = dict(values(predicted_leg_times(legs), "from_stop_id", "predicted_s"))
+    assert predicted == pytest.approx({"a": 20, "b": 180}, rel=0.02)
+
+
 def test_corrected_arrivals_beat_the_published_ones(spark, data_dir):
     rows = arrival_correction_model(spark, data_dir).toArrow()
     published_error = mean_error(rows["published_s"], rows["actual_s"])

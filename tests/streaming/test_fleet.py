@@ -7,7 +7,7 @@ from snapflow.streaming.fleet import (
     find_untracked_trips,
     track_sessions,
 )
-from snapflow.streaming.horizon import CARRIED
+from snapflow.streaming.lateness import CARRIED
 from tests.builders import feed, frame, snapshot, stop, trip, values, vehicle
 
 
@@ -25,7 +25,8 @@ def test_windows_admit_lateness_up_to_the_limit_whatever_other_clocks_say(spark,
     assert windows_after(sighting(0, 1), years_ahead) == [(0, 1, 1)]
     assert windows_after(sighting(299, 899, "other"), sighting(298, 899, "overdue")) == [(0, 2, 2)]
     assert windows_after(sighting(5_100, 5_101), sighting(0, 1)) == [(0, 2, 2), (5_100, 1, 1)]
-    assert values(Store(spark, target).read(CARRIED), "version") == [(5_100,), (10**9,)]
+    state = spark.read.format("statestore").load(f"{target}/_progress")
+    assert values(state, "unix_seconds(key.window.start)") == [(5_100,), (10**9 - 100,)]
 
 
 def test_a_late_sighting_joins_two_sessions_and_a_long_one_stays_small(spark, deliver, target):

@@ -70,6 +70,15 @@ def test_sql_reaches_into_stored_payloads(snapflow, tmp_path, capsys):
     assert '{"id":"bus 7"}' in capsys.readouterr().out
 
 
+def test_late_snapshots_of_a_stream_can_be_spliced_in(spark, snapflow, tmp_path):
+    late = snapshot(0, [vehicle("early bird")], delay=99)
+    write_table(tmp_path / "snapshots/1.parquet", "vehicle_snapshots", [*SNAPSHOTS, late])
+    snapflow("stream-history --source @snapshots --target @history --until-drained")
+    snapflow("splice-late --store @history")
+    history = Store(spark, tmp_path / "history").read("history")
+    assert history_values(history) == history_by_hand([late, *SNAPSHOTS])
+
+
 def test_verification_fails_until_the_history_has_caught_up(spark, snapflow, tmp_path):
     options = "--source @snapshots --target @history --untracked entity_id"
     write_table(tmp_path / "snapshots/1.parquet", "vehicle_snapshots", SNAPSHOTS[:1])
