@@ -17,8 +17,8 @@ from snapflow.operators.rows import (
     SNAPSHOT_KEY,
     commented,
     drop_copies,
-    join_null_safe,
     keep_last,
+    narrow_to,
     never_broadcast,
 )
 from snapflow.operators.time_joins import interval_join
@@ -102,15 +102,11 @@ def snapshot_history(
 
 
 def current_rows(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The open rows of `snapshot_history`, found from the keys of each feed's last snapshot alone.
-
-    Those keys are written out first. Spark then knows their size, and while it is small the
-    listings of all other keys are dropped in the scan, before any shuffle.
-    """
+    """The open rows of `snapshot_history`, for which only the keys of last snapshots matter."""
     last_versions = snapshots.groupBy("data_id").agg(F.max("version").alias("version"))
     last = snapshots.join(materialize(last_versions, "last-versions"), SNAPSHOT_KEY, "left_semi")
     keys = materialize(spec.unnest(last).select(spec.identity).distinct(), "current-keys")
-    listed = join_null_safe(spec.unnest(snapshots), keys, spec.identity, "left_semi")
+    listed = narrow_to(spec.unnest(snapshots), keys, spec.identity)
     kept = keep_last(listed, [*SNAPSHOT_KEY, *spec.keys], *spec.preference)
     timeline = with_next_version(snapshots.select(SNAPSHOT_KEY).distinct(), ["data_id"])
     intervals = with_validity(kept.join(never_broadcast(timeline), SNAPSHOT_KEY, "left"))

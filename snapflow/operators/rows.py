@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # keys, the column with the most distinct values leads.
 SNAPSHOT_KEY = ["version", "data_id"]
 
+MAX_BROADCAST_HASHES = 1_000_000
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each key in the given order. Null is an ordinary key value.
@@ -72,6 +74,18 @@ def not_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(never_broadcast(stored), list(keys), "left_anti")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, before any shuffle, most rows whose keys `wanted` lacks. Wanted rows all stay.
+
+    What is broadcast is a 64-bit hash per wanted row, and only up to `MAX_BROADCAST_HASHES` of
+    them. Beyond that no row is dropped, so callers must be right without this step.
+    """
+    if wanted.count() > MAX_BROADCAST_HASHES:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def on_days_of(rows: DataFrame, days: DataFrame) -> DataFrame:
     """The rows whose date column is among `days`, a DataFrame with just that column.
 

@@ -17,29 +17,34 @@ from snapflow.operators.history import (
     with_validity,
 )
 from snapflow.operators.ordered import SLICE, fold_following
-from snapflow.operators.rows import SNAPSHOT_KEY
+from snapflow.operators.rows import SNAPSHOT_KEY, narrow_to, never_broadcast
 from snapflow.operators.time_joins import interval_join
 from snapflow.session import materialize
 
 
 def splice_changes(
-    history: DataFrame, applied: DataFrame, late: DataFrame, spec: HistorySpec
+    history: DataFrame,
+    applied: DataFrame,
+    missed: DataFrame,
+    snapshots: DataFrame,
+    spec: HistorySpec,
 ) -> DataFrame:
-    """The rows to remove from and add to a history so that it includes `late` snapshots too.
+    """The rows to remove from and add to a history so that it includes the `missed` versions too.
 
-    `applied` lists the versions that the history was built from. Every late snapshot is missing
-    from them and older than the last of its feed. The result has the history's columns and
-    `action`, which is 'removed' or 'added'.
+    `applied` lists the versions that the history was built from. Every missed version is absent
+    from them, older than the last of its feed, and among `snapshots`. The result has the history's
+    columns and `action`, which is 'removed' or 'added'.
     """
     if spec.untracked:
         raise ValueError("A history with untracked columns cannot be spliced; rebuild it instead.")
-    late_versions = materialize(_place_among(applied, late), "late-versions")
+    late_versions = materialize(_place_among(applied, missed), "late-versions")
     gaps = late_versions.groupBy("data_id", "gap_end").agg(F.min("version").alias("gap_start"))
     # A row that ends where a gap ends covers the gap, and one that starts there may grow into it.
     bounds = (F.col("gap_end"), F.unix_seconds(START), F.unix_seconds(END) + 1)
     touching = materialize(interval_join(gaps, history, ["data_id"], *bounds), "touched-rows")
 
-    filling = with_validity(kept_entities(late.join(late_versions, SNAPSHOT_KEY), spec))
+    late = kept_entities(narrow_to(snapshots, missed, SNAPSHOT_KEY), spec)
+    filling = with_validity(never_broadcast(late).join(late_versions, SNAPSHOT_KEY))
     pieces = _cut_out_gaps(touching, spec).select(spec.output).union(filling.select(spec.output))
     before = touching.select(*spec.output, F.lit(-1).alias("change"))
     after = merge_intervals(pieces, spec).withColumn("change", F.lit(1))
@@ -53,10 +58,10 @@ def splice_changes(
     )
 
 
-def _place_among(applied: DataFrame, late: DataFrame) -> DataFrame:
+def _place_among(applied: DataFrame, missed: DataFrame) -> DataFrame:
     """Each late version with its `next_version`, and the next applied one as `gap_end`."""
     versions = applied.select(*SNAPSHOT_KEY, F.lit(True).alias("is_applied")).union(
-        late.select(*SNAPSHOT_KEY, F.lit(False)).distinct()
+        missed.select(*SNAPSHOT_KEY, F.lit(False))
     )
     version = F.col("version")
     placed = fold_following(

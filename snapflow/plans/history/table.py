@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.operators.history import END, START, HistorySpec, snapshot_history
-from snapflow.operators.rows import SNAPSHOT_KEY, keep_first, not_among
+from snapflow.operators.rows import keep_first, not_among
 from snapflow.operators.splicing import splice_changes
 from snapflow.session import materialize
 from snapflow.sources.registry import after_cursors
@@ -47,14 +47,10 @@ class HistoryTable:
         return after_cursors(snapshots, self.cursors()) if CURSORS in self.store else snapshots
 
     def missed(self, snapshots: DataFrame) -> DataFrame:
-        """The snapshots that are behind their feed's cursor but were never applied.
-
-        They are found by their versions alone, so the entities of all others are not shuffled.
-        """
+        """The versions of snapshots that are behind their feed's cursor but were never applied."""
         offered = _versions(snapshots).distinct()
         behind = offered.join(self.cursors(), "data_id").where("version < latest_version")
-        versions = not_among(behind, self.store.read(VERSIONS), ["data_id", "version"])
-        return snapshots.join(materialize(versions, "missed-versions"), SNAPSHOT_KEY, "left_semi")
+        return _versions(not_among(behind, self.store.read(VERSIONS), ["data_id", "version"]))
 
     def rebuild(self, snapshots: DataFrame, *also: Write) -> None:
         """Replace whatever is stored by the history of `snapshots`."""
@@ -93,19 +89,20 @@ class HistoryTable:
         changed ones are written. Without missed snapshots nothing is committed.
         """
         self._check_tracking()
-        late = self.missed(snapshots)
-        (oldest,) = late.agg(F.min("version")).first()
+        missed = materialize(self.missed(snapshots), "missed-versions")
+        (oldest,) = missed.agg(F.min("version")).first()
         if oldest is None:
             return self.rows().limit(0).withColumn("action", F.lit(None).cast("string"))
         since = F.timestamp_seconds(F.lit(oldest))
         exposed = self.rows().where(F.isnull(END) | (F.col(END) > since))
         applied = self.store.read(VERSIONS).where(F.col("version") > oldest)
-        changes = materialize(splice_changes(exposed, applied, late, self.spec), "repairs")
+        changes = splice_changes(exposed, applied, missed, snapshots, self.spec)
+        changes = materialize(changes, "repairs")
         row_key = [START, *self.spec.identity]
         flagged = _flag_open(changes).withColumn(IS_DELETED, F.col("action") == "removed")
         self.store.commit(
             upsert(HISTORY, keep_first(flagged.drop("action"), row_key, IS_DELETED), row_key),
-            append(VERSIONS, _versions(late).distinct()),
+            append(VERSIONS, missed),
         )
         return changes
 

@@ -51,7 +51,7 @@ def catalogue(files: DataFrame) -> DataFrame:
 
 
 def is_snapshot_file() -> Column:
-    """Whether `file_path` is loaded as a snapshot. Unlike that status, it allows leading zeros."""
+    """Whether `file_path` ends in `/DATA_ID/VERSION.json`. The version may have leading zeros."""
     return F.col("file_path").rlike(r"/[^/]*/[0-9]{1,10}\.json\z")
 
 

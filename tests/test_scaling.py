@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from snapflow.catalog import recorded_jobs
 from snapflow.operators.history import snapshot_history, with_next_version
+from snapflow.plans.history import vehicles_sql
 from snapflow.plans.history.vehicles import VEHICLES
-from snapflow.plans.ingest.bronze import PUBLICATION_KEY, adopt_envelopes, not_stored
+from snapflow.plans.ingest.bronze import BRONZE, PUBLICATION_KEY, adopt_envelopes, not_stored
 from snapflow.plans.transit.movements import vehicle_steps
 from snapflow.session import session_settings
 from tests.builders import envelope, frame, snapshot, vehicle
+from tests.comparison import assert_same_table, run_sql
 
 
 @pytest.fixture
@@ -73,6 +75,14 @@ def test_copies_are_dropped_before_the_first_shuffle(plan_of, job):
     assert "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize("job", ["current_vehicle_positions", "history_late_repair"])
+def test_results_hold_when_nothing_can_be_broadcast(spark, awkward_feeds, monkeypatch, job):
+    monkeypatch.setattr("snapflow.operators.rows.MAX_BROADCAST_HASHES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = recorded_jobs()[job](spark, awkward_feeds).toArrow()
+    assert assert_same_table(result, run_sql(getattr(vehicles_sql, job.upper()), awkward_feeds)) > 0
+
+
 def test_a_batch_is_checked_only_against_the_days_that_it_touches(spark, store, plan_of):
     stored = [envelope(str(day), day * 86_400, {}) for day in range(3)]
     adopt_envelopes(frame(spark, "bronze_envelopes", stored), store)
@@ -82,6 +92,17 @@ def test_a_batch_is_checked_only_against_the_days_that_it_touches(spark, store,
     assert not re.search(r"ReadSchema: .*payload", plan)
 
 
+def test_a_busy_day_is_written_by_several_tasks(spark, store):
+    rows = [envelope(f"blob {number}", 5, {"number": number}) for number in range(5_000)]
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, small_tasks):
+        adopt_envelopes(frame(spark, "bronze_envelopes", rows), store)
+    assert len(store.read(BRONZE).inputFiles()) > 1
+
+
 @pytest.mark.parametrize(
     "operator",
     [
