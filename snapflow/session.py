@@ -38,8 +38,12 @@ def create_session(
     chosen = {**_STARTUP_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("snapflow").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for name, value in _DEFAULT_SETTINGS.items():
+    context, defaults = spark.sparkContext, dict(_DEFAULT_SETTINGS)
+    if context.master.startswith("local"):
+        # A stateful stream saves every shuffle partition in every batch, however empty it is.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    submitted = context.getConf()
+    for name, value in defaults.items():
         if name not in chosen and not submitted.contains(name):
             spark.conf.set(name, value)
     return spark
