@@ -12,13 +12,11 @@ import heapq
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapflow.functions.proximity import component_labels
-from snapflow.operators.rows import keep_first
+from snapflow.operators.rows import keep_first, splittable
 from snapflow.session import materialize
 
 TASK_EDGE_LIMIT = 250_000
@@ -26,52 +24,40 @@ TASK_EDGE_LIMIT = 250_000
 Solver = Callable[[DataFrame], DataFrame]
 
 
-def connected_components(
-    links: DataFrame, keys: Sequence[str], task_limit: int = TASK_EDGE_LIMIT
-) -> DataFrame:
+def connected_components(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The keys, `node` and `component` (the least node connected to it) of every linked node.
 
     `links` has the keys, `source` and `target`, none of them null. Direction doesn't matter, and a
     link to itself makes a lone node known.
-    """
-    schema = links.select(*keys, "source", "target").toDF(*keys, "node", "component").schema
-
-    def label(graph: pa.Table) -> pa.Table:
-        nodes, ends = np.unique([graph["source"], graph["target"]], return_inverse=True)
-        labels = component_labels(len(nodes), *ends)
-        return _with_keys(graph, keys, node=nodes, component=nodes[labels])
-
-    return _solve_by_size(
-        links,
-        keys,
-        task_limit,
-        in_one_task=lambda small: small.groupBy(*keys).applyInArrow(label, schema),
-        by_joins=lambda large: _contract_to_stars(large, keys),
-    )
-
 
-def _contract_to_stars(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Large-star and small-star steps (Kiveris et al., 2014), which settle in few passes."""
+    Large-star and small-star steps (Kiveris et al., 2014) turn each component into a star around
+    its least node. The number of passes grows with the logarithm of the longest chain.
+    """
 
     def pairs(rows: DataFrame, *ends: Column | str) -> DataFrame:
         return rows.select(*keys, *ends).toDF(*keys, "node", "other").where("node != other")
 
     def with_lowest(edges: DataFrame) -> DataFrame:
         lowest = edges.groupBy("node", *keys).agg(F.least("node", F.min("other")).alias("lowest"))
-        return edges.join(lowest, ["node", *keys])
+        return edges.join(splittable(lowest), ["node", *keys])
+
+    def both_ways(edges: DataFrame) -> DataFrame:
+        return edges.union(pairs(edges, "other", "node"))
+
+    def are_stars(edges: DataFrame) -> bool:
+        nodes = both_ways(edges).groupBy("node", *keys)
+        ends = nodes.agg(F.min("other").alias("lowest"), F.max("other").alias("highest"))
+        return ends.where("lowest < node AND lowest != highest").count() == 0
 
     edges = pairs(links, F.greatest("source", "target"), F.least("source", "target"))
-    while True:
-        neighbours = with_lowest(edges.union(pairs(edges, "other", "node")))
-        large_stars = pairs(neighbours.where("other > node"), "other", "lowest").distinct()
+    while not are_stars(edges):
+        neighbours = with_lowest(both_ways(edges))
+        large_stars = pairs(neighbours.where("other > node"), "other", "lowest")
         small_stars = pairs(with_lowest(large_stars), F.explode(F.array("node", "other")), "lowest")
-        before, edges = edges, materialize(small_stars.distinct(), "stars")
-        if edges.subtract(before).union(before.subtract(edges)).isEmpty():
-            break
-    nodes = links.select(*keys, F.explode(F.array("source", "target")).alias("node")).distinct()
-    return nodes.join(edges, ["node", *keys], "left").select(
-        *keys, "node", F.coalesce("other", "node").alias("component")
-    )
+        edges = materialize(small_stars.distinct(), "stars")
+    nodes = links.select(*keys, F.explode(F.array("source", "target")).alias("node"))
+    labelled = edges.union(nodes.withColumn("other", F.col("node")))
+    return labelled.groupBy(*keys, "node").agg(F.min("other").alias("component"))
 
 
 def shortest_paths(

@@ -69,6 +69,15 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """Let adaptive execution split the hot keys of a join with these aggregated rows.
+
+    It does so only where both sides come straight from a shuffle, so the rows forget that they are
+    already partitioned by their key. No partitions are merged.
+    """
+    return aggregated.coalesce(2**31 - 1)
+
+
 def not_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys a stored table lacks. That table grows, so it is never broadcast."""
     return rows.join(never_broadcast(stored), list(keys), "left_anti")

@@ -16,7 +16,7 @@ from snapflow.sources.recordings import read_trips
 _LEG_ENDS = {"from_stop_id": "source", "to_stop_id": "target"}
 
 
-def stop_components(snapshots: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def stop_components(snapshots: DataFrame) -> DataFrame:
     """Every stop with the least stop that trips connect it to, and the number of such stops.
 
     Linking a trip's stops to its least one connects them as well as linking every pair would.
@@ -28,7 +28,7 @@ def stop_components(snapshots: DataFrame, task_limit: int = TASK_EDGE_LIMIT) ->
         .where("target IS NOT NULL")
         .distinct()
     )
-    stops = connected_components(materialize(links, "stop-links"), ["data_id"], task_limit)
+    stops = connected_components(materialize(links, "stop-links"), ["data_id"])
     sizes = stops.groupBy("data_id", "component").agg(F.count("*").alias("component_size"))
     return (
         stops.join(sizes, ["data_id", "component"])

@@ -7,7 +7,7 @@ from snapflow.functions.geo import grid_cell, is_plausible
 from snapflow.functions.proximity import proximity_groups
 from snapflow.functions.times import LOCAL_ZONE
 from snapflow.operators.entities import POSITION, vehicle_entities
-from snapflow.operators.graphs import TASK_EDGE_LIMIT, connected_components
+from snapflow.operators.graphs import connected_components
 from snapflow.operators.quantiles import lower_medians
 from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies, keep_last
 from snapflow.operators.time_joins import band_join
@@ -60,7 +60,6 @@ def waiting_places(
     snapshots: DataFrame,
     cells_per_degree: int = 8_192,
     min_fixes: int = 3,
-    task_limit: int = TASK_EDGE_LIMIT,
 ) -> DataFrame:
     """Sites of touching grid cells in which vehicles often report the same position again.
 
@@ -84,8 +83,9 @@ def waiting_places(
     links = dense.select("data_id", node.alias("source"), touching.alias("target")).join(
         dense.select("data_id", node.alias("target")), ["data_id", "target"]
     )
+    sites = connected_components(materialize(links, "cell-links"), ["data_id"])
     return (
-        dense.join(connected_components(links, ["data_id"], task_limit), ["data_id", "node"])
+        dense.join(sites, ["data_id", "node"])
         .groupBy("data_id", "component")
         .agg(
             F.min_by("cell_y", node).alias("cell_y"),

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -52,18 +53,23 @@ def create_session(
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a session on a single machine may leave that setting out, and gets a temporary folder.
+    Only a session that runs in a single process may leave that setting out, and gets a temporary
+    folder. The session's own settings are never changed.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="snapflow-"))
-        root = context.getCheckpointDir()
+        root = _single_process_root()
     return f"{root.rstrip('/')}/snapflow/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_process_root() -> str:
+    return tempfile.mkdtemp(prefix="snapflow-")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut lineage by writing `rows` to shared scratch space, where they outlive any executor."""
     spark = rows.sparkSession

@@ -14,14 +14,13 @@ from tests.by_hand import least_connected
 LIMITS = pytest.mark.parametrize("task_limit", [5, 1_000])
 
 
-@LIMITS
-def test_components_of_chains_hubs_and_lone_nodes(spark, task_limit):
+def test_components_of_chains_hubs_and_lone_nodes(spark):
     chain = random.Random(1).sample(range(40), 40)
     hub = [(150, spoke) for spoke in range(100, 130)]
     graphs = {"large": [*pairwise(chain), *hub, (99, 99)], "small": [(3, 2), (7, 7), (2, 3)]}
     links = [(key, *link) for key, links in graphs.items() for link in links]
     rows = spark.createDataFrame(links, "key string, source bigint, target bigint")
-    assert values(connected_components(rows, ["key"], task_limit)) == in_order(
+    assert values(connected_components(rows, ["key"])) == in_order(
         (key, *labelled)
         for key, links in graphs.items()
         for labelled in least_connected({node for link in links for node in link}, links).items()
