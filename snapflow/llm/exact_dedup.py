@@ -34,16 +34,16 @@ def exact_duplicates(
     text that is alone with its length, or with its prefix among those of that length, is settled.
     A second scan digests the whole text of the others only. No text is ever shuffled.
     """
+    texts = keyed(docs, "text", *(F.col(name).alias(f"carried_{name}") for name in carry))
 
     def measured(rows: DataFrame) -> DataFrame:
-        chars = F.length(or_empty("text")).alias("chars")
-        carried = [F.col(name).alias(f"carried_{name}") for name in carry]
-        return keyed(rows, without_white_space("text").alias("content"), chars, *carried).withColumns(
-            {
-                "length": F.octet_length("content"),
-                "prefix": F.xxhash64(F.substring("content", 1, prefix_chars)),
-            }
-        )
+        measures = {
+            "chars": F.length(or_empty("text")),
+            "length": F.octet_length("content"),
+            "prefix": F.xxhash64(F.substring("content", 1, prefix_chars)),
+        }
+        contents = rows.withColumn("content", without_white_space("text"))
+        return contents.withColumns(measures).drop("text")
 
     def shared(rows: DataFrame, *keys: str) -> DataFrame:
         return splittable(rows.groupBy(*keys).count().where("count > 1").drop("count"))
@@ -53,12 +53,12 @@ def exact_duplicates(
         return rows.withColumns(verdict).select("doc_id", "text_hash", *verdict, *carried)
 
     outline = ["prefix", "length"]
-    outlines = materialize(measured(docs).drop("content"), "outlines")
+    outlines = materialize(measured(texts).drop("content"), "outlines")
     of_shared_length = outlines.join(shared(outlines, "length"), "length", "left_semi")
     contested = materialize(shared(of_shared_length, *outline), "contested")
     settled = outlines.join(contested, outline, "left_anti")
 
-    unsettled = sift(docs, outlines.join(contested, outline, "left_semi"), "doc_id")
+    unsettled = sift(texts, outlines.join(contested, outline, "left_semi"), "doc_id")
     digested = measured(unsettled).withColumn("digest", F.unhex(F.sha2("content", 256)))
     rivals = digested.drop("content").join(contested, outline, "left_semi")
     rank = F.struct(F.negative("chars").alias("brevity"), seniority().alias("row"))

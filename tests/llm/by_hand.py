@@ -11,6 +11,7 @@ import numpy as np
 import xxhash
 from tokenizers import Tokenizer
 
+from snapflow.llm.tokenizing import tokenizer_file
 from tests.by_hand import least_connected
 
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -122,9 +123,9 @@ def url_verdicts(pages: list[tuple], rules: list[tuple]) -> list[tuple]:
     return results
 
 
-def pieces(docs: list[tuple], tokenizer_path: str, capacity: int = 1024) -> list[tuple]:
+def pieces(docs: list[tuple], capacity: int = 1024) -> list[tuple]:
     """`doc_id`, `piece`, `start`, `length` and the CRC-32 of the ids."""
-    tokenizer, results = Tokenizer.from_file(tokenizer_path), []
+    tokenizer, results = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), []
     tokenizer.encode_special_tokens = True
     for doc_id, text in docs:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
