@@ -1,27 +1,26 @@
 """Connected components and shortest paths for many graphs at once, one graph per key.
 
-Most transit networks are small, and walking them edge by edge would cost a Spark job per step. So
-the edges of each graph are counted first. A graph within `task_limit` is solved in one task, side
-by side with the others. A larger one is solved by repeated joins, with the same result. Every pass
-is written to shared scratch space, so a lost executor costs one pass at most.
+Both work in passes, by the same method for graphs of any size. Every pass is written to shared
+scratch space, so a lost executor costs one pass at most.
 
 Edges are read several times, so callers should materialize costly ones.
 """
 
 import heapq
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapflow.operators.rows import keep_first, splittable
-from snapflow.session import materialize
+from snapflow.session import materialize, successive_tables
 
-TASK_EDGE_LIMIT = 250_000
+BLOCK_EDGES = 10_000
 
-Solver = Callable[[DataFrame], DataFrame]
+_EDGE = ("source", "target", "duration", "departs")
+_ARRIVAL = ("time", "hops", "node")
 
 
 def connected_components(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -50,18 +49,23 @@ def connected_components(links: DataFrame, keys: Sequence[str] = ()) -> DataFram
         return ends.where("lowest < node AND lowest != highest").count() == 0
 
     edges = pairs(links, F.greatest("source", "target"), F.least("source", "target"))
+    next_pass = successive_tables("stars")
     while not are_stars(edges):
         neighbours = with_lowest(both_ways(edges))
         large_stars = pairs(neighbours.where("other > node"), "other", "lowest")
         small_stars = pairs(with_lowest(large_stars), F.explode(F.array("node", "other")), "lowest")
-        edges = materialize(small_stars.distinct(), "stars")
+        edges = next_pass(small_stars.distinct())
     nodes = links.select(*keys, F.explode(F.array("source", "target")).alias("node"))
     labelled = edges.union(nodes.withColumn("other", F.col("node")))
     return labelled.groupBy(*keys, "node").agg(F.min("other").alias("component"))
 
 
 def shortest_paths(
-    edges: DataFrame, origins: DataFrame, keys: Sequence[str], task_limit: int = TASK_EDGE_LIMIT
+    edges: DataFrame,
+    origins: DataFrame,
+    keys: Sequence[str],
+    line: Column | None = None,
+    block_edges: int = BLOCK_EDGES,
 ) -> DataFrame:
     """The keys, `origin`, `node`, least `time` and `hops` of every node that can be reached.
 
@@ -69,79 +73,68 @@ def shortest_paths(
     null `departs` can be taken at any time; the others only by being at `source` by then. `origins`
     has one row per key, with `origin` and the time `start`. Where no edge has a departure time,
     `hops` is the fewest edges that achieve the least time. Times are BIGINT.
-    """
-
-    def search(graph: pa.Table) -> pa.Table:
-        reached = _dijkstra(graph, graph["origin"][0].as_py(), graph["start"][0].as_py())
-        times, hops = zip(*reached.values())
-        return _with_keys(graph, [*keys, "origin"], node=list(reached), time=times, hops=hops)
-
-    def in_one_task(small: DataFrame) -> DataFrame:
-        graphs = small.join(origins, list(keys)).groupBy(*keys)
-        return graphs.applyInArrow(search, _at_origins(origins, keys).schema)
-
-    def by_joins(large: DataFrame) -> DataFrame:
-        starts = _at_origins(origins.join(large.select(*keys).distinct(), list(keys)), keys)
-        return _relax_until_settled(large, starts, keys)
 
-    return _solve_by_size(edges, keys, task_limit, in_one_task, by_joins)
+    Edges are cut into blocks of about `block_edges`. In a pass, each block follows its own edges as
+    far as they lead, and only improved nodes on its border go on to other blocks. So a path costs
+    a pass per change of block, not per edge. `line` names edges that paths tend to take together,
+    such as a route or a minute; lines stay together, in their order, as far as they fit.
+    """
+    block = ["block", *keys]
+    blocks = materialize(_in_blocks(edges, keys, line, block_edges), "edge-blocks")
+    entrances = blocks.select(*block, F.col("source").alias("node")).distinct()
+    origins = materialize(origins.select(*keys, "origin", "start"), "origins")
+    no_hops, no_block = F.lit(0).cast("bigint"), F.lit(-1).cast("bigint")
+    reached = origins.select(no_block, *keys, "start", no_hops, "origin").toDF(*block, *_ARRIVAL)
+    schema = reached.schema
+
+    def relax(starts: pa.Table, own_edges: pa.Table) -> pa.Table:
+        arrivals = dict(zip(_ARRIVAL, zip(*_follow(starts, own_edges))))
+        named = {name: pa.repeat(starts[name][0], len(arrivals["node"])) for name in block}
+        return pa.table(named | arrivals)
+
+    next_pass, improved = successive_tables("paths"), reached
+    while True:
+        crossing = improved.withColumnRenamed("block", "found_in").join(entrances, ["node", *keys])
+        starts = crossing.where("block != found_in").select(*block, *_ARRIVAL)
+        if starts.isEmpty():
+            break
+        entered = blocks.join(starts, block, "left_semi").toDF(*blocks.columns)
+        offers = starts.groupBy(block).cogroup(entered.groupBy(block)).applyInArrow(relax, schema)
+        known = reached.withColumn("is_new", F.lit(False))
+        arrivals = known.union(offers.withColumn("is_new", F.lit(True)))
+        best = next_pass(keep_first(arrivals, ["node", *keys], "time", "hops", "is_new"))
+        reached, improved = best.drop("is_new"), best.where("is_new")
+    return reached.join(origins, list(keys)).select(*keys, "origin", "node", "time", "hops")
+
+
+def _in_blocks(edges: DataFrame, keys: Sequence[str], line: Column | None, size: int) -> DataFrame:
+    """Lay each graph's lines end to end, scatter a line's edges over its stretch, and cut evenly."""
+    lined = edges.select(*keys, *_EDGE, F.struct(F.lit(0) if line is None else line).alias("line"))
+    line_end = F.sum("count").over(Window.partitionBy(*keys).orderBy("line"))
+    lines = lined.groupBy(*keys, "line").count().withColumn("line_end", line_end)
+    place = F.col("line_end") - 1 - F.pmod(F.xxhash64(*_EDGE), F.col("count"))
+    return lined.join(lines, [*keys, "line"]).select(
+        F.floor(place / size).alias("block"), *keys, *_EDGE
+    )
 
 
-def _at_origins(origins: DataFrame, keys: Sequence[str]) -> DataFrame:
-    no_hops = F.lit(0).cast("bigint").alias("hops")
-    return origins.select(
-        *keys, "origin", F.col("origin").alias("node"), F.col("start").alias("time"), no_hops
-    )
+def _follow(starts: pa.Table, edges: pa.Table) -> list[tuple]:
+    """The best arrival at each node that one block's edges lead to from any of the starts."""
 
+    def rows(table: pa.Table, columns: Sequence[str]) -> zip:
+        return zip(*(table[name].to_pylist() for name in columns))
 
-def _dijkstra(graph: pa.Table, origin: object, start: int) -> dict[object, tuple[int, int]]:
     leaving = defaultdict(list)
-    columns = ("source", "target", "duration", "departs")
-    for source, *edge in zip(*(graph[name].to_pylist() for name in columns)):
+    for source, *edge in rows(edges, _EDGE):
         leaving[source].append(edge)
-    reached, queue = {}, [(start, 0, origin)]
+    reached, queue = {}, sorted(rows(starts, _ARRIVAL))
     while queue:
-        time, hops, node = heapq.heappop(queue)
+        time, hops, node = arrival = heapq.heappop(queue)
         if node in reached:
             continue
-        reached[node] = (time, hops)
+        reached[node] = arrival
         for target, duration, departs in leaving[node]:
             leaves = time if departs is None else departs
             if target not in reached and time <= leaves:
                 heapq.heappush(queue, (leaves + duration, hops + 1, target))
-    return reached
-
-
-def _relax_until_settled(edges: DataFrame, starts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bellman-Ford in which only the nodes improved by the last pass make new offers."""
-    leaving = edges.withColumnRenamed("source", "node")
-    one_edge_on = {
-        "node": F.col("target"),
-        "time": F.coalesce("departs", "time") + F.col("duration"),
-        "hops": F.col("hops") + 1,
-    }
-    reached = starts.withColumn("improved", F.lit(True))
-    while not (frontier := reached.where("improved")).isEmpty():
-        usable = frontier.join(leaving, ["node", *keys]).where("departs IS NULL OR time <= departs")
-        offers = usable.withColumns(one_edge_on).select(reached.columns)
-        known = reached.withColumn("improved", F.lit(False))
-        best = keep_first(known.union(offers), ["node", *keys], "time", "hops", "improved")
-        reached = materialize(best, "paths")
-    return reached.drop("improved")
-
-
-def _solve_by_size(
-    edges: DataFrame, keys: Sequence[str], task_limit: int, in_one_task: Solver, by_joins: Solver
-) -> DataFrame:
-    """Send each graph to the method that suits its number of edges."""
-    large = edges.groupBy(*keys).count().where(F.col("count") > task_limit)
-    if large.isEmpty():
-        return in_one_task(edges)
-    small_graphs = edges.join(large, list(keys), "left_anti")
-    large_graphs = materialize(edges.join(large, list(keys), "left_semi"), "large-graphs")
-    return in_one_task(small_graphs).unionByName(by_joins(large_graphs))
-
-
-def _with_keys(graph: pa.Table, keys: Sequence[str], node: Sequence, **more: Sequence) -> pa.Table:
-    repeated = {key: pa.repeat(graph[key][0], len(node)) for key in keys}
-    return pa.table({**repeated, "node": node, **more})
+    return list(reached.values())

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapflow.functions.times import time_slice
 from snapflow.operators.entities import trip_entities
-from snapflow.operators.graphs import TASK_EDGE_LIMIT, connected_components, shortest_paths
+from snapflow.operators.graphs import BLOCK_EDGES, connected_components, shortest_paths
 from snapflow.operators.quantiles import whole_quantile
 from snapflow.operators.rows import keep_first
 from snapflow.plans.transit.arrivals import CALL_FIELDS, trip_legs
@@ -37,27 +38,29 @@ def stop_components(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def riding_times(legs: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def riding_times(legs: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """The least sum of median leg times from each feed's hub to every stop that it leads to."""
     edges = legs.groupBy("data_id", *_LEG_ENDS).agg(
         F.count("*").alias("legs"),
         whole_quantile("duration", 0.5).alias("duration"),
         F.lit(None).cast("bigint").alias("departs"),
+        F.min("route_id").alias("route_id"),
     )
-    return _from_hubs(edges, ["data_id"], task_limit).withColumnRenamed("time", "travel_s")
+    reached = _from_hubs(edges, ["data_id"], F.col("route_id"), block_edges)
+    return reached.withColumnRenamed("time", "travel_s")
 
 
-def earliest_arrivals(legs: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def earliest_arrivals(legs: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """How early a rider who waits for a day's first leg from the hub can be at each stop."""
     day = ["data_id", "service_day"]
     edges = legs.groupBy(*day, *_LEG_ENDS, "departs").agg(
         F.count("*").alias("legs"), F.min("duration").alias("duration")
     )
-    reached = _from_hubs(edges, day, task_limit)
+    reached = _from_hubs(edges, day, time_slice(F.col("departs"), 60), block_edges)
     return reached.withColumn("earliest_ts", F.timestamp_seconds("time")).drop("time", "hops")
 
 
-def _from_hubs(edges: DataFrame, keys: Sequence[str], task_limit: int) -> DataFrame:
+def _from_hubs(edges: DataFrame, keys: Sequence[str], line: Column, block_edges: int) -> DataFrame:
     """Shortest paths from each graph's hub: the least of the stops that most legs leave."""
     edges = materialize(edges.withColumnsRenamed(_LEG_ENDS), "network")
     stops = edges.groupBy(*keys, F.col("source").alias("origin")).agg(
@@ -65,7 +68,7 @@ def _from_hubs(edges: DataFrame, keys: Sequence[str], task_limit: int) -> DataFr
     )
     hubs = keep_first(stops, keys, F.desc("leaving"), "origin")
     return (
-        shortest_paths(edges, hubs, keys, task_limit)
+        shortest_paths(edges, hubs, keys, line, block_edges)
         .withColumnsRenamed({"node": "stop_id", "origin": "hub_stop_id"})
         .select(*keys, "stop_id", "hub_stop_id", "time", "hops")
     )

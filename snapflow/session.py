@@ -10,6 +10,8 @@ from functools import cache
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from snapflow.sources.paths import SharedPath
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -72,10 +74,27 @@ def _single_process_root() -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut lineage by writing `rows` to shared scratch space, where they outlive any executor."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+def successive_tables(label: str) -> Callable[[DataFrame], DataFrame]:
+    """`materialize` for the passes of a loop: each table, once written, replaces the one before."""
+    own_folders = []
+
+    def next_table(rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, label)
+        table = _written(rows, folder)
+        if own_folders:
+            SharedPath(rows.sparkSession, own_folders.pop()).remove()
+        own_folders.append(folder)
+        return table
+
+    return next_table
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def compute(rows: DataFrame) -> None:
@@ -112,6 +131,15 @@ def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list
     return [future.result() for future in running]
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own, with the settings of `spark` and, where it has none, these."""
+    session = spark.newSession()
+    for name, value in {**settings, **spark.conf.getAll}.items():
+        if session.conf.isModifiable(name) or name in settings:
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

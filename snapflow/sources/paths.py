@@ -40,3 +40,7 @@ class SharedPath:
             raise FileExistsError(target.uri())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self.uri()} to {target.uri()}.")
+
+    def remove(self) -> None:
+        """Delete a scratch folder that the caller has written itself."""
+        self._files.delete(self._path, True)

@@ -1,17 +1,35 @@
-"""Graphs solved in one task and graphs solved by joins must both match a plain search."""
+"""Components and paths must match a plain search, however a graph is cut into blocks."""
 
 import math
 import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapflow.operators.graphs import connected_components, shortest_paths
+from snapflow.plans.transit import network, network_sql
+from snapflow.plans.transit.arrivals import CALL_FIELDS, trip_legs
+from snapflow.session import successive_tables
+from snapflow.sources.recordings import read_trips
 from tests.builders import in_order, values
 from tests.by_hand import least_connected
+from tests.comparison import assert_same_table, run_sql
 
-# With the lower limit, only the graph "small" is solved in one task.
-LIMITS = pytest.mark.parametrize("task_limit", [5, 1_000])
+BLOCK_SIZES = pytest.mark.parametrize("block_edges", [5, 1_000])
+
+
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """The tables that the passes of the graph operators have written so far."""
+    written = []
+
+    def recording(label):
+        next_table = successive_tables(label)
+        return lambda rows: written.append(next_table(rows)) or written[-1]
+
+    monkeypatch.setattr("snapflow.operators.graphs.successive_tables", recording)
+    return written
 
 
 def test_components_of_chains_hubs_and_lone_nodes(spark):
@@ -38,38 +56,68 @@ def relaxed(edges: list[tuple], start: int) -> dict:
     return best
 
 
-def paths(spark, graphs: dict, start: int, task_limit: int):
+def paths(spark, graphs: dict, start: int, block_edges: int):
     edges = spark.createDataFrame(
         [(key, *edge) for key, edges in graphs.items() for edge in edges],
         "key string, source bigint, target bigint, duration bigint, departs bigint",
     )
     origins = spark.createDataFrame([(key, 0, start) for key in graphs], ["key", "origin", "start"])
-    return shortest_paths(edges, origins, ["key"], task_limit)
+    return shortest_paths(edges, origins, ["key"], F.floor(F.col("source") / 4), block_edges)
 
 
-@LIMITS
-def test_the_least_time_with_the_fewest_hops(spark, task_limit):
+@BLOCK_SIZES
+def test_the_least_time_with_the_fewest_hops(spark, block_edges):
     pick = random.Random(2).randrange
     graphs = {
         "large": [(pick(12), pick(12), pick(1, 4), None) for _ in range(40)],
         "small": [(0, 1, 1, None), (1, 2, 1, None), (0, 2, 2, None), (3, 0, 1, None)],
     }
-    assert values(paths(spark, graphs, 0, task_limit), "key", "node", "time", "hops") == in_order(
+    assert values(paths(spark, graphs, 0, block_edges), "key", "node", "time", "hops") == in_order(
         (key, node, *best)
         for key, edges in graphs.items()
         for node, best in relaxed(edges, 0).items()
     )
 
 
-@LIMITS
-def test_timed_edges_can_be_missed(spark, task_limit):
+@BLOCK_SIZES
+def test_timed_edges_can_be_missed(spark, block_edges):
     pick = random.Random(3).randrange
     graphs = {
         "large": [(pick(10), pick(10), pick(1, 5), pick(30)) for _ in range(60)],
         "small": [(0, 1, 5, 10), (1, 2, 1, 14), (1, 3, 1, 15), (0, 4, 1, 9)],
     }
-    assert values(paths(spark, graphs, 10, task_limit), "key", "node", "time") == in_order(
+    assert values(paths(spark, graphs, 10, block_edges), "key", "node", "time") == in_order(
         (key, node, time)
         for key, edges in graphs.items()
         for node, (time, _) in relaxed(edges, 10).items()
     )
+
+
+def test_a_long_chain_is_one_component_after_few_passes(spark, passes):
+    chain = list(pairwise(random.Random(4).sample(range(501), 501)))
+    components = connected_components(spark.createDataFrame(chain, ["source", "target"]))
+    assert values(components) == [(node, 0) for node in range(501)]
+    assert len(passes) <= 10
+
+
+def test_a_long_path_costs_a_pass_per_block_and_leaves_one_table(spark, passes):
+    chain = [(*ends, 2, None) for node in range(500) for ends in [(node, node + 1), (node + 1, node)]]
+    reached = paths(spark, {"chain": chain}, 0, block_edges=200)
+    assert values(reached, "node", "time", "hops") == [(node, 2 * node, node) for node in range(501)]
+    assert 5 <= len(passes) <= 25
+    with pytest.raises(Exception, match="not exist"):
+        passes[-2].count()
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (network.riding_times, network_sql.FASTEST_TIMES_FROM_HUB),
+        (network.earliest_arrivals, network_sql.EARLIEST_ARRIVALS_FROM_HUB),
+    ],
+    ids=["riding times", "earliest arrivals"],
+)
+def test_networks_in_many_blocks_match_their_statements(spark, recorded_feeds, passes, job, statement):
+    reached = job(trip_legs(read_trips(spark, recorded_feeds, *CALL_FIELDS)), block_edges=20)
+    assert assert_same_table(reached.toArrow(), run_sql(statement, recorded_feeds)) > 0
+    assert len(passes) > 1
