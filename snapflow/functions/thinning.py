@@ -1,4 +1,6 @@
-"""Choosing few positions of a track that still describe all of it."""
+"""Choosing the fewest positions of a track that still describe all of it."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -7,16 +9,13 @@ from pyspark.sql import functions as F
 
 from snapflow.functions.geo import EARTH_RADIUS_M
 
-# The exact search is quadratic, so a longer track is searched in blocks of this many steps.
-_BLOCK = 128
-# Blocks of one length are searched together, up to this many pairs of positions at a time.
-_PAIRS_AT_A_TIME = 20_000
-# Below this angle, about a millimetre, two positions have no bearing to each other.
-_SAME_PLACE = 1e-10
+# These bound the memory of a step of the search, not how far it looks.
+_ORIGINS_AT_A_TIME = 4_096
+_PAIRS_AT_A_TIME = 32_768
 
 
 def kept_positions(latitudes: Column, longitudes: Column, tolerance_m: float) -> Column:
-    """For a track as two lists of coordinates, the indexes of the positions to keep.
+    """For a track as two lists of coordinates, the indexes of the fewest positions to keep.
 
     The first and last stay, and every dropped position is within `tolerance_m` of the great-circle
     segment between the kept ones around it.
@@ -24,77 +23,82 @@ def kept_positions(latitudes: Column, longitudes: Column, tolerance_m: float) ->
 
     @F.arrow_udf("array<int>")
     def kept(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
-        places = np.radians([latitude.flatten(), longitude.flatten()])
+        north, east = np.radians([latitude.flatten(), longitude.flatten()])
+        points = np.column_stack(
+            [np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
+        )
         lengths = latitude.value_lengths().to_numpy()
         bounds = np.append(0, lengths.cumsum())
-        indexes = np.arange(bounds[-1]) - bounds[:-1].repeat(lengths)
-        steps_left = lengths.repeat(lengths) - indexes - 1
-        chosen = np.flatnonzero(_thin(places, indexes, steps_left, tolerance_m / EARTH_RADIUS_M))
-        return pa.ListArray.from_arrays(chosen.searchsorted(bounds), indexes[chosen].astype("i4"))
+        chosen = _fewest(points, bounds, tolerance_m / EARTH_RADIUS_M)
+        indexes = chosen - bounds[:-1].repeat(lengths)[chosen]
+        return pa.ListArray.from_arrays(chosen.searchsorted(bounds), indexes.astype("i4"))
 
     return kept(latitudes, longitudes)
 
 
-def _thin(
-    places: np.ndarray, indexes: np.ndarray, steps_left: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """Whether to keep each position of many tracks: the fewest of each block, less its borders."""
-    starts = np.flatnonzero(indexes % _BLOCK == 0)
-    sizes = np.minimum(steps_left[starts], _BLOCK) + 1
-    keep = np.zeros(len(indexes), bool)
-    for size in np.unique(sizes):
-        alike = starts[sizes == size, None] + np.arange(size)
-        for blocks in np.array_split(alike, 1 + len(alike) * size**2 // _PAIRS_AT_A_TIME):
-            keep[blocks[_fewest(*places[:, blocks], tolerance)]] = True
-
-    kept, before = np.flatnonzero(keep), 0
-    for at in kept.searchsorted(starts[(indexes[starts] > 0) & (sizes > 1)]):
-        before = kept[at - 1] if keep[kept[at - 1]] else before
-        span = np.arange(before, kept[at + 1] + 1)
-        both_ways = _clear_rays(*places[:, [span, span[::-1]]], tolerance, origins=1)
-        keep[kept[at]] = not both_ways[:, 0, -1].all()
-    return keep
-
-
-def _fewest(north: np.ndarray, east: np.ndarray, tolerance: float) -> np.ndarray:
-    """Mark in each row the shortest path over all allowed shortcuts (Imai and Iri, 1988)."""
-    count, size = north.shape
-    forward = _clear_rays(north, east, tolerance, size)
-    backward = _clear_rays(north[:, ::-1], east[:, ::-1], tolerance, size)[:, ::-1, ::-1]
-    allowed = forward & backward.swapaxes(1, 2)
-    steps, came_from = np.zeros((2, count, size), int)
-    for last in range(1, size):
-        offers = np.where(allowed[:, :last, last], steps[:, :last] + 1, size)
-        steps[:, last], came_from[:, last] = offers.min(axis=1), offers.argmin(axis=1)
-    on_path, rows, at = np.zeros((count, size), bool), np.arange(count), size - 1
-    for _ in range(steps[:, -1].max() + 1):
-        on_path[rows, at] = True
-        at = came_from[rows, at]
-    return on_path
-
-
-def _clear_rays(north: np.ndarray, east: np.ndarray, tolerance: float, origins: int) -> np.ndarray:
-    """Per row, whether the ray from position i through a later j passes close to all between.
-
-    Each position between allows a cone of bearings from i, and the ray must lie in all of them
-    (Chan and Chin, 1996). Only the first `origins` positions are tried as i.
+def _fewest(points: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:
+    """A breadth-first search over the shortcuts of all tracks at once (Imai and Iri, 1988)."""
+    lasts = (bounds[1:] - 1).repeat(np.diff(bounds))
+    came_from, frontier = np.full(len(points), -1), bounds[:-1]
+    came_from[frontier] = frontier
+    while len(frontier := frontier[came_from[lasts[frontier]] < 0]):
+        reached = []
+        for some in np.array_split(frontier, 1 + len(frontier) // _ORIGINS_AT_A_TIME):
+            for origins, targets, is_farthest in _clear_rays(points, some, lasts, tolerance):
+                for ray in np.flatnonzero(came_from[targets] < 0):
+                    origin, target = origins[ray], targets[ray]
+                    if came_from[target] < 0 and (
+                        is_farthest[ray] or _ends_close(points[origin : target + 1], tolerance)
+                    ):
+                        came_from[target] = origin
+                        reached.append(target)
+        frontier = np.array(reached)
+    path = [bounds[1:] - 1]
+    while len(before := path[-1][came_from[path[-1]] != path[-1]]):
+        path.append(came_from[before])
+    return np.sort(np.concatenate(path))
+
+
+def _clear_rays(
+    points: np.ndarray, origins: np.ndarray, lasts: np.ndarray, tolerance: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The rays from origins through later points that pass close to all the points between.
+
+    Each point allows a cone of bearings, and a ray must lie in the cones of all points before it
+    (Chan and Chin, 1996). An origin looks outward until no bearing is left, however far that is.
     """
-    from_north, to_north = north[:, :origins, None], north[:, None, :]
-    turn = east[:, None, :] - east[:, :origins, None]
-    along, eastward = np.cos(to_north) * np.cos(turn), np.cos(to_north) * np.sin(turn)
-    northward = np.cos(from_north) * np.sin(to_north) - np.sin(from_north) * along
-    near_side = np.sin(from_north) * np.sin(to_north) + np.cos(from_north) * along > 0
-    reach = np.where(near_side, np.hypot(eastward, northward), 1)
-
-    later = np.triu(np.ones(turn.shape, bool), 1)
-    binding = later & (reach > tolerance)
-    bearing = np.arctan2(eastward, northward)
-    bearing -= np.take_along_axis(bearing, binding.argmax(axis=2, keepdims=True), axis=2)
-    bearing = (bearing + np.pi) % (2 * np.pi) - np.pi
-    spread = np.where(binding, np.arcsin(tolerance / np.maximum(reach, tolerance)), np.inf)
-    lowest = np.maximum.accumulate(bearing - spread, axis=2)[..., :-1]
-    highest = np.minimum.accumulate(bearing + spread, axis=2)[..., :-1]
-
-    in_cones = (lowest <= bearing[..., 1:]) & (bearing[..., 1:] <= highest)
-    later[..., 1:] &= np.isinf(highest) | (in_cones & (reach[..., 1:] > _SAME_PLACE))
-    return later
+    east = np.cross([0, 0, 1], points[origins])
+    east /= np.linalg.norm(east, axis=1, keepdims=True)
+    plane = east + 1j * np.cross(points[origins], east)
+    # Per origin: the first direction that binds, the cone around it, and the greatest distance.
+    heading = np.zeros((len(origins), 1), complex)
+    low, high, farthest = (np.full((len(origins), 1), start) for start in (-np.inf, np.inf, 0.0))
+    seen = 0
+    while len(origins):
+        steps = min(_PAIRS_AT_A_TIME // len(origins), 8 + seen)
+        ahead = origins[:, None] + np.arange(seen + 1, seen + steps + 1)
+        apart = points.take(ahead, axis=0, mode="clip") - points[origins, None]
+        offset, distance = np.einsum("opd,od->op", apart, plane), np.linalg.norm(apart, axis=2)
+        binds = distance > tolerance
+        first_binding = np.take_along_axis(offset * binds, binds.argmax(1, keepdims=True), 1)
+        heading = np.where(heading == 0, first_binding, heading)
+        bearing = np.angle(offset * heading.conj())
+        spread = np.where(binds, np.arcsin(tolerance / np.maximum(distance, tolerance)), np.inf)
+        low = np.maximum(low, np.maximum.accumulate(bearing - spread, axis=1))
+        high = np.minimum(high, np.minimum.accumulate(bearing + spread, axis=1))
+        farthest = np.maximum(farthest, np.maximum.accumulate(distance, axis=1))
+        is_clear = (low <= bearing) & (bearing <= high) & (farthest <= distance + tolerance)
+        clear = np.nonzero(is_clear & (ahead <= lasts[origins, None]))
+        yield origins[clear[0]], ahead[clear], (distance == farthest)[clear]
+
+        goes_on = (low[:, -1] <= high[:, -1]) & (ahead[:, -1] < lasts[origins])
+        origins, plane, heading = origins[goes_on], plane[goes_on], heading[goes_on]
+        low, high, farthest = (state[goes_on, -1:] for state in (low, high, farthest))
+        seen += steps
+
+
+def _ends_close(stretch: np.ndarray, tolerance: float) -> bool:
+    """Whether the points that lie beyond the end of a stretch's shortcut are close to that end."""
+    from_end = stretch - stretch[-1]
+    beyond = from_end[from_end @ from_end[0] <= 0]
+    return np.einsum("pd,pd->p", beyond, beyond).max() <= tolerance**2

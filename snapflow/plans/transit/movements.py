@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapflow.functions.geo import distance_m, grid_cell, is_plausible
 from snapflow.functions.thinning import kept_positions
-from snapflow.functions.times import DAY, LOCAL_ZONE, local_hour, time_slice
+from snapflow.functions.times import LOCAL_ZONE, local_hour
 from snapflow.operators.entities import POSITION, vehicle_entities
 from snapflow.operators.ordered import Fold, label_runs, summarize_runs, with_previous
 from snapflow.operators.rows import keep_first
@@ -112,18 +112,23 @@ def speeds_by_cell(
 
 
 def thin_tracks(snapshots: DataFrame, tolerance_m: float = 50) -> DataFrame:
-    """The fixes that it takes to draw each trip run within `tolerance_m` of all its fixes.
+    """The fewest fixes that it takes to draw each trip run within `tolerance_m` of all its fixes.
 
-    A run is thinned one day of its length at a time, which bounds a list at 86,400 fixes.
+    A run is searched as a whole. It has at most one fix per second, and those that only repeat the
+    position before are left out first, so a vehicle that is parked for months makes no long list.
     """
-    fixes = _steps_by_trip(snapshots).drop("previous", "elapsed_s", "distance_m", "speed_mps")
-    day_of_run = time_slice(F.col("report_time") - F.col("run_start"), DAY)
-    track = F.col("track")
+    stayed = F.struct(*POSITION) == F.struct(*(f"previous.{name}" for name in POSITION))
+    steps = _steps_by_trip(snapshots).withColumn("has_moved", F.col("opens_run") | ~stayed)
+    fixes = steps.drop("previous", "elapsed_s", "distance_m", "speed_mps")
+    fix, track = F.struct("report_time", *POSITION), F.col("track")
+    moves = F.sort_array(F.collect_list(F.when(F.col("has_moved"), fix)))
+    is_complete = F.element_at(moves, -1) == F.max(fix)
+    with_last = F.when(is_complete, moves).otherwise(F.array_append(moves, F.max(fix)))
     kept = kept_positions(track.vehicle_latitude, track.vehicle_longitude, tolerance_m)
     return (
         label_runs(fixes, VEHICLE_KEY, "report_time")
-        .groupBy("run_start", *VEHICLE_KEY, "trip_id", day_of_run)
-        .agg(F.sort_array(F.collect_list(F.struct("report_time", *POSITION))).alias("track"))
+        .groupBy("run_start", *VEHICLE_KEY, "trip_id")
+        .agg(with_last.alias("track"))
         .withColumn("kept", kept)
         .select("*", F.inline(F.transform("kept", lambda index: track[index])))
         .select(

@@ -47,6 +47,26 @@ def test_a_long_track_stays_within_the_tolerance(spark):
     assert len(kept) < len(track) / 4
 
 
+@pytest.mark.parametrize("seed", [7, 8])
+def test_long_noisy_tracks_keep_the_fewest_possible_places(spark, seed):
+    chance = random.Random(seed)
+    track = [(51 + step / 9_000, chance.gauss(-114, 0.0004)) for step in range(150)]
+    track += wander(chance, 100, *track[-1])
+    (kept,) = thinned(spark, [track])
+    assert_describes(track, kept)
+    assert len(kept) == fewest_places(track, tolerance_m=50)
+
+
+def test_noise_within_the_tolerance_adds_no_place_however_long_the_run(spark):
+    chance = random.Random(9)
+
+    def noisy(length):
+        sideways = [0.0, *(chance.uniform(-0.0004, 0.0004) for _ in range(length - 2)), 0.0]
+        return [(north, step / 1_000) for step, north in enumerate(sideways)]
+
+    assert thinned(spark, [noisy(400), noisy(5_000)]) == [[0, 399], [0, 4_999]]
+
+
 def test_a_long_wait_or_straight_run_needs_only_its_ends(spark):
     waiting = [(51.0, -114.0)] * 700
     straight = [(51 + step / 10_000, -114.0) for step in range(700)]

@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from snapflow.plans.common_sql import FIXES
-from snapflow.plans.transit.movements import simplified_tracks
+from snapflow.plans.transit.movements import simplified_tracks, thin_tracks
 from snapflow.plans.transit.shapes import infer_shapes, route_shape_inference
 from tests.builders import feed, frame, snapshot, stop, trip, values, vehicle
 from tests.by_hand import can_skip, fewest_places, metres_apart, metres_off_segment
@@ -47,6 +47,12 @@ def test_thinned_tracks_stay_close_with_the_fewest_fixes(spark, request, folder)
         assert len(positions) <= fewest_places(places, tolerance_m=49.999)
 
 
+def test_a_vehicle_parked_for_days_keeps_only_its_first_and_last_fix(spark):
+    rows = [snapshot(at, [vehicle("v", sent=at)]) for at in range(0, 3 * 86_400 + 1, 600)]
+    thinned = thin_tracks(frame(spark, "vehicle_snapshots", rows))
+    assert values(thinned, "unix_seconds(position_update_ts)") == [(0,), (3 * 86_400,)]
+
+
 def drive(chance, trip_id: str, stop_ids: str, start: int) -> tuple[list, list]:
     """The snapshots of one trip, whose tracker is noisy and now and then kilometres off."""
     calls = [stop(n, name, start + n * LEG_S) for n, name in enumerate(stop_ids)]
