@@ -6,7 +6,7 @@ therefore read inside a wrapper, and it is complete only if the wrapper's end ma
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,8 +30,13 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     JSON number, is null and spoils nothing else. Most texts fit the schema and take one pass. Only
     the others go through VARIANT, which can tell a misfit from a syntax error.
     """
-    shaped = F.try_variant_get(_whole_object(text), "$", _any_numbers(schema).simpleString())
-    return F.coalesce(_if_flawless(text, schema), F.from_json(F.to_json(shaped), schema, _STRICT))
+    return F.coalesce(_if_flawless(text, schema), from_payload(_whole_object(text), schema))
+
+
+def from_payload(payload: Column, schema: T.StructType) -> Column:
+    """A VARIANT read under `schema` by the rules of `parse_object`, without printing it as text."""
+    shaped = F.try_variant_get(payload, "$", _any_numbers(schema).simpleString())
+    return F.get(F.transform(F.array(shaped), lambda value: _with_numbers(value, schema)), 0)
 
 
 def parse_document(text: Column, *kinds: str) -> Column:
@@ -52,11 +57,22 @@ def is_object(text: Column) -> Column:
 def to_payload(text: Column) -> Column:
     """`text` as a VARIANT: an object if it is one, else a string, so that nothing is lost.
 
-    An object that repeats a key also stays a string, because a VARIANT cannot hold both values.
+    Where an object repeats a key, the last value counts, as it does in `parse_object`.
     """
     return F.coalesce(_whole_object(text), text.cast("variant"))
 
 
+def as_payload(rows: DataFrame, column: str) -> Column:
+    """A column that holds documents as text or as VARIANT, as VARIANT."""
+    return F.col(column) if (column, "variant") in rows.dtypes else to_payload(F.col(column))
+
+
+def as_document(rows: DataFrame, column: str, schema: T.StructType) -> Column:
+    """A column that holds documents as text or as VARIANT, read under `schema`."""
+    read = from_payload if (column, "variant") in rows.dtypes else parse_object
+    return read(F.col(column), schema)
+
+
 def list_length(array: Column | str) -> Column:
     """The length of a list as BIGINT. Documents omit empty lists, so a missing one has length 0."""
     return F.coalesce(F.array_size(array), F.lit(0)).cast("bigint")
@@ -101,7 +117,30 @@ def _whole_object(text: Column) -> Column:
         F.array(F.try_parse_json(F.concat(F.lit("["), opened, F.lit(f',"{_END}"]')))),
         lambda read: F.try_variant_get(read, "$[1]", "string") == _END,
     )
-    return F.try_variant_get(F.get(complete, 0), "$[0]", "variant")
+    # Spark takes repeated keys only under a session-wide setting. Gson, which comes with Spark,
+    # prints the rare object that has any without them.
+    is_valid = _if_flawless(opened, T.StructType().add(_END, T.StringType())).isNotNull()
+    reprinted = F.try_reflect(F.lit("com.google.gson.JsonParser"), F.lit("parseString"), text)
+    return F.coalesce(
+        F.try_variant_get(F.get(complete, 0), "$[0]", "variant"),
+        F.when(is_valid, F.try_parse_json(reprinted)),
+    )
+
+
+def _with_numbers(value: Column, data_type: T.DataType) -> Column:
+    """A value of the type `_any_numbers(data_type)` as `data_type`, where its numbers fit that."""
+    if _any_numbers(data_type) == data_type:
+        return value
+    match data_type:
+        case T.StructType():
+            fields = (_with_numbers(value[f.name], f.dataType).alias(f.name) for f in data_type)
+            return F.when(value.isNotNull(), F.struct(*fields))
+        case T.ArrayType():
+            return F.transform(value, lambda item: _with_numbers(item, data_type.elementType))
+        case T.IntegralType():
+            return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, value.try_cast(data_type))
 
 
 def _any_numbers(data_type: T.DataType) -> T.DataType:

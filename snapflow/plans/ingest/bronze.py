@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapflow.functions.documents import payload_entity_count, to_payload
+from snapflow.functions.documents import as_payload, payload_entity_count
 from snapflow.functions.times import utc_day
 from snapflow.operators.rows import (
     drop_copies,
@@ -138,8 +138,7 @@ def _with_source(rows: DataFrame) -> DataFrame:
 
 def _laid_out(rows: DataFrame, document: str, layout: Sequence[str]) -> DataFrame:
     """Envelopes, rebalanced so that a small folder gets one file and a large one many tasks."""
-    is_text = (document, "string") in rows.dtypes
-    payload = (to_payload(F.col(document)) if is_text else F.col(document)).alias("payload")
+    payload = as_payload(rows, document).alias("payload")
     return (
         rows.select("update_ts", "data_id", "blob_id", payload, *POLL_ORDER, update_day())
         .hint("rebalance", *layout)
