@@ -1,89 +1,86 @@
 """Schema drift: the fields that payloads really carry, set against the declared schemas."""
 
-import json
-from collections import defaultdict
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapflow.operators.rows import drop_copies
+from snapflow.functions.documents import as_payload
+from snapflow.operators.rows import drop_copies, evaluate_once
 from snapflow.plans.ingest.bronze import PUBLICATION_KEY
 from snapflow.schemas import FEED_KINDS, document_layout, json_leaves
-from snapflow.session import use_all_cores
+from snapflow.session import materialize
 from snapflow.sources.recordings import read_table
 
 # Keys that an earlier collector added to each payload. They aren't part of the feed.
 _COLLECTOR_KEYS = ("blob_id", "data_id")
-_JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean"}
-_LEAVES = pa.list_(
-    pa.struct([("json_path", pa.string()), ("json_type", pa.string()), ("leaves", pa.int64())])
-)
+_OBJECT, _LIST = "map<string,variant>", "array<variant>"
+# One pass opens enough containers for all declared fields. Deeper documents take further passes.
+_OPENED_PER_PASS = (_LIST, _OBJECT) * 5
 
 
 def field_inventory(envelopes: DataFrame) -> DataFrame:
-    """Per feed, JSON path and type: how often and when it occurred, and whether it is declared.
-
-    No SQL expression walks a document of unknown depth, so a small helper counts the leaves of
-    each payload, and Spark sums the counts.
-    """
-
-    @F.arrow_udf("array<struct<json_path:string,json_type:string,leaves:bigint>>")
-    def leaf_counts(payloads: pa.Array) -> pa.Array:
-        return pa.array([list(_count_leaves(payload.as_py())) for payload in payloads], _LEAVES)
-
-    counted = envelopes.select(
-        *PUBLICATION_KEY, leaf_counts(F.col("payload").cast("string")).alias("found")
+    """Per feed, JSON path and type: how often and when it occurred, and whether it is declared."""
+    distinct = drop_copies(envelopes.select(*PUBLICATION_KEY, "payload"), PUBLICATION_KEY)
+    members = F.explode(F.try_variant_get("document", "$", _OBJECT)).alias("json_path", "value")
+    unopened = (
+        evaluate_once(distinct, document=as_payload(distinct, "payload"))
+        .select(*PUBLICATION_KEY, members, F.lit(1).alias("leaves"))
+        .where(~F.col("json_path").isin(*_COLLECTOR_KEYS))
     )
+    passes = [_count_values(unopened)]
+    while not (deeper := passes[-1].where("container IS NOT NULL")).isEmpty():
+        passes.append(_count_values(deeper.withColumn("value", F.parse_json("container"))))
+
     declared = [" ".join(leaf) for leaf in json_leaves(document_layout(*FEED_KINDS))]
     return (
-        drop_copies(counted, PUBLICATION_KEY)
-        .select("data_id", "update_ts", F.inline("found"))
+        reduce(DataFrame.union, passes)
+        .where("container IS NULL")
         .groupBy("data_id", "json_path", "json_type")
         .agg(
             F.concat_ws(" ", "json_path", "json_type").isin(declared).alias("declared"),
             F.sum("leaves").alias("occurrences"),
-            F.count("*").alias("envelopes"),
+            F.count_distinct("blob_id", "update_ts").alias("envelopes"),
             F.min("update_ts").alias("first_seen"),
             F.max("update_ts").alias("last_seen"),
         )
     )
 
 
-def _count_leaves(payload: str) -> Iterator[tuple[str, str, int]]:
-    """Path, type and number of the scalars in a JSON object; nothing for any other text."""
-    try:
-        document = json.loads(payload, parse_constant=_refuse, parse_int=float)
-    except (ValueError, RecursionError):
-        return
-    if not isinstance(document, dict):
-        return
-    counts = defaultdict(int)
-    # All values at one path are taken together, so a path is spelled out once and not per entity.
-    waiting = [(key, [value]) for key, value in document.items() if key not in _COLLECTOR_KEYS]
-    while waiting:
-        path, values = waiting.pop()
-        members, elements = defaultdict(list), []
-        for value in values:
-            if type(value) is dict:
-                for key, member in value.items():
-                    members[key].append(member)
-            elif type(value) is list:
-                elements += value
-            elif value is not None:
-                counts[path, _JSON_TYPES[type(value)]] += 1
-        waiting += [(f"{path}.{key}", found) for key, found in members.items()]
-        if elements:
-            waiting.append((f"{path}[]", elements))
-    for (path, json_type), count in counts.items():
-        yield path.encode(errors="replace").decode(), json_type, count
+def _count_values(values: DataFrame) -> DataFrame:
+    """Open some levels, and count per envelope and path the scalars and the unopened containers."""
+    kind = F.col("kind")
+    json_type = F.when(kind.isin("STRING", "BOOLEAN"), F.lower(kind)).otherwise("number")
+    container = F.when(kind.endswith(">"), F.to_json("value"))
+    counted = (
+        evaluate_once(reduce(_open, _OPENED_PER_PASS, values), kind=F.schema_of_variant("value"))
+        .where(kind != "VOID")
+        .withColumns({"json_type": json_type, "container": container})
+        .groupBy(*PUBLICATION_KEY, "json_path", "json_type", "container")
+        .agg(F.sum("leaves").alias("leaves"))
+    )
+    return materialize(counted, "json-values")
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+def _open(values: DataFrame, container: str) -> DataFrame:
+    """Put their members in place of the values that are containers of this type."""
+    members = F.col("members")
+    if container == _OBJECT:
+        unnested, step = F.explode_outer(members), F.concat(F.lit("."), "name")
+    else:
+        unnested, step = F.posexplode_outer(members), F.lit("[]")
+    return (
+        values.withColumn("members", F.try_variant_get("value", "$", container))
+        .select("*", unnested.alias("name", "member"))
+        .select(
+            *PUBLICATION_KEY,
+            F.nvl2(members, F.concat("json_path", step), "json_path").alias("json_path"),
+            F.nvl2(members, "member", "value").alias("value"),
+            "leaves",
+        )
+    )
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields in the recorded payloads, showing what the declared schemas would lose."""
-    return field_inventory(use_all_cores(read_table(spark, data_dir, "bronze_envelopes")))
+    return field_inventory(read_table(spark, data_dir, "bronze_envelopes"))
