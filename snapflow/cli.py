@@ -13,17 +13,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from snapflow.catalog import recorded_jobs
-from snapflow.operators.history import HistorySpec
+from snapflow.operators.history import BOUND_COMMENTS, HistorySpec
 from snapflow.plans.history import audits, chains, trips_and_alerts, vehicles
 from snapflow.plans.history.table import HistoryTable
 from snapflow.plans.ingest import bronze, downloads, files, typed
+from snapflow.plans.ingest.flatten import POSITION_COMMENTS, SNAPSHOT_COMMENTS
 from snapflow.schemas import FEED_KINDS
 from snapflow.session import create_session
 from snapflow.sources.landing import LandingFolder
-from snapflow.sources.recordings import read_rows
+from snapflow.sources.recordings import BATCH_BYTES, read_rows
 from snapflow.sources.store import Store
 from snapflow.streaming.alerts import send_notices
-from snapflow.streaming.files import load_snapshot_files
+from snapflow.streaming.files import load_snapshot_files, serve_vehicle_files
 from snapflow.streaming.fleet import count_fleet_windows, find_untracked_trips, track_sessions
 from snapflow.streaming.history import LATE_SNAPSHOTS, maintain_history
 from snapflow.streaming.polls import collect_polls, watch_stalls
@@ -36,6 +37,7 @@ SUBJECTS = {
     "predictions": (trips_and_alerts.PREDICTIONS, "trip_snapshots"),
     "alerts": (trips_and_alerts.ALERTS, "alert_snapshots"),
 }
+LAYOUTS = {"declared": downloads.DECLARED_LAYOUT, "full": downloads.FULL_LAYOUT}
 
 
 def list_jobs() -> None:
@@ -60,9 +62,10 @@ def merge_polls(spark: SparkSession, source: str, target: str) -> None:
     bronze.merge_polls(polls, Store(spark, target), bronze.BLOB_KEY)
 
 
-def load_downloads(spark: SparkSession, source: str, target: str) -> None:
+def load_downloads(spark: SparkSession, source: str, target: str, layout: str = "declared") -> None:
     """Decode binary downloads into the bronze table."""
-    downloads.load_downloads(read_rows(spark, source, "feed_downloads"), Store(spark, target))
+    fetched = read_rows(spark, source, "feed_downloads")
+    downloads.load_downloads(fetched, Store(spark, target), LAYOUTS[layout])
 
 
 def compact_bronze(spark: SparkSession, store: str) -> None:
@@ -83,15 +86,22 @@ def update_history(
     target: str,
     subject: str = "vehicles",
     untracked: Sequence[str] = (),
+    source_table: str | None = None,
 ) -> None:
     """Rebuild, advance, repair or verify a history, given a table of snapshots."""
     spec, table = _subject(subject, untracked)
-    history, snapshots = HistoryTable(Store(spark, target), spec), read_rows(spark, source, table)
+    history = HistoryTable(Store(spark, target), spec)
+    if source_table:
+        snapshots = Store(spark, source).read(source_table)
+    else:
+        snapshots = read_rows(spark, source, table)
     match action:
         case "rebuild":
             history.rebuild(snapshots)
-        case "advance":
+        case "advance" if source_table:
             history.advance(snapshots)
+        case "advance":
+            history.catch_up(source, table)
         case "repair":
             history.repair(snapshots).groupBy("action").count().show()
         case "verify":
@@ -122,6 +132,21 @@ def stream_files(
     load_snapshot_files(LandingFolder(spark, landing), feeds, target, kinds, until_drained)
 
 
+def serve_files(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    feeds: DataFrame,
+    bronze_name: str = "vehicle_files",
+    flat_name: str = "vehicle_positions",
+    history_name: str = "vehicle_history",
+    until_drained: bool = False,
+) -> None:
+    """Stream landed vehicle files into a bronze table, a flat view and a history, all named."""
+    names = (bronze_name, flat_name, history_name)
+    serve_vehicle_files(LandingFolder(spark, landing), feeds, target, *names, until_drained)
+
+
 def stream_history(
     spark: SparkSession,
     source: str,
@@ -129,9 +154,11 @@ def stream_history(
     subject: str = "vehicles",
     untracked: Sequence[str] = (),
     until_drained: bool = False,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Keep a history current as snapshots arrive."""
-    maintain_history(spark, source, target, *_subject(subject, untracked), until_drained)
+    spec, table = _subject(subject, untracked)
+    maintain_history(spark, source, target, spec, table, until_drained, batch_bytes)
 
 
 def read_stored(spark: SparkSession, store: str, table: str, output: str | None = None) -> None:
@@ -145,6 +172,12 @@ def query_stored(spark: SparkSession, store: str, query: str, output: str | None
     _deliver(spark.sql(query), output)
 
 
+def name_stored(spark: SparkSession, store: str, table: str, name: str) -> None:
+    """Let plain SQL read a table of a store under a catalog name, always as last committed."""
+    comments = SNAPSHOT_COMMENTS | POSITION_COMMENTS | bronze.ENVELOPE_COMMENTS | BOUND_COMMENTS
+    Store(spark, store).name_table(table, name, f"The table {table} of the store {store}.", comments)
+
+
 def compact_stored(
     spark: SparkSession, store: str, table: str, sort_by: Sequence[str] = ()
 ) -> None:
@@ -175,6 +208,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "history-from-polls": chains.run_poll_chain,
     "stream-polls": collect_polls,
     "stream-files": stream_files,
+    "serve-files": serve_files,
     "stream-history": stream_history,
     "stream-changes": replicate_changes,
     "stream-last-positions": track_last_positions,
@@ -185,6 +219,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "stream-stalls": watch_stalls,
     "read": read_stored,
     "sql": query_stored,
+    "name": name_stored,
     "compact": compact_stored,
     "folders": list_folders,
 }
@@ -195,6 +230,7 @@ OPTIONS = {
     "data": {"help": "the folder of recorded tables, each named TABLE.parquet"},
     "output": {"help": "a new folder for the result; without it, the first rows are shown"},
     "source": {"help": "the Parquet input"},
+    "source_table": {"help": "read the source as a store, and this table of it"},
     "trip_source": {"help": "the folder in which trip snapshots arrive"},
     "vehicle_source": {"help": "the folder in which vehicle snapshots arrive"},
     "landing": {"help": "the landing folder, laid out as DATA_ID/VERSION.json"},
@@ -202,6 +238,11 @@ OPTIONS = {
     "target": {"help": "the store to write to; created if it is absent"},
     "store": {"help": "an existing store"},
     "table": {"help": "a table of the store"},
+    "name": {"help": "a name in Spark's catalog"},
+    "bronze_name": {"help": "the catalog name of the nested snapshots (default: %(default)s)"},
+    "flat_name": {"help": "the catalog name of the flat positions (default: %(default)s)"},
+    "history_name": {"help": "the catalog name of the history (default: %(default)s)"},
+    "layout": {"help": "`full` also keeps bearing, speed, delay and cause", "choices": LAYOUTS},
     "query": {"help": "a SELECT statement that names tables of the store"},
     "sort_by": {"help": "columns that readers filter on, such as __START_AT", "nargs": "+"},
     "action": {"help": "what to do", "choices": ("rebuild", "advance", "repair", "verify")},
@@ -209,6 +250,7 @@ OPTIONS = {
     "untracked": {"help": "attributes whose change opens no new row", "nargs": "+"},
     "kinds": {"help": "the kinds of feed to load", "nargs": "+", "choices": FEED_KINDS},
     "until_drained": {"help": "stop when no input is left", "action": "store_true"},
+    "batch_bytes": {"help": "how much of a backlog one batch takes", "type": int},
 }
 
 

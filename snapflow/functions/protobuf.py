@@ -17,7 +17,7 @@ from pyspark.sql.types import FloatType
 from snapflow.schemas import NUMBER_TYPES, Field, Message, spark_schema
 
 _VARINT, _FIXED_64, _DELIMITED, _GROUP_START, _GROUP_END, _FIXED_32 = range(6)
-_WIRE_TYPES = {"uint64": _VARINT, "uint32": _VARINT, "enum": _VARINT, "float": _FIXED_32}
+_WIRE_TYPES = dict.fromkeys(("uint64", "uint32", "int32", "enum"), _VARINT) | {"float": _FIXED_32}
 _FIXED_SIZES = {_VARINT: 0, _FIXED_64: 8, _GROUP_START: 0, _GROUP_END: 0, _FIXED_32: 4}
 # Reading takes several times the memory of the bytes, so only this many are read at a time.
 _MESSAGES_AT_A_TIME = 2_048
@@ -101,7 +101,8 @@ class _Reader:
     def _last_values(self, field: Field, found: _Fields, length: int) -> pa.Array:
         """Each row's last value of a scalar field, or null."""
         if field.symbols:
-            found = found.where(found.numbers % 2**32 < len(field.symbols))
+            named = [number for number, symbol in enumerate(field.symbols) if symbol]
+            found = found.where(np.isin(found.numbers % 2**32, named))
         last = found.where(np.diff(found.rows, append=-1) != 0)
         place = np.full(length, -1)
         place[last.rows] = np.arange(len(last.rows))
@@ -115,6 +116,8 @@ class _Reader:
                 return pa.array(found.numbers.view(np.uint64)).cast(pa.string())
             case "uint32":
                 return pa.array(found.numbers % 2**32)
+            case "int32":
+                return pa.array(found.numbers.astype(np.int32))
             case "enum":
                 return pa.array(field.symbols).take(found.numbers % 2**32)
         return self._texts(found.starts, found.ends)

@@ -41,6 +41,7 @@ _STOP_PATHS = {
     "stop_relationship": "scheduleRelationship",
     "arrival_ts": "arrival.time",
     "arrival": "arrival.time",
+    "delay": "arrival.delay",
     "departure_ts": "departure.time",
     "departure": "departure.time",
 }

@@ -26,13 +26,13 @@ from snapflow.session import materialize
 
 START = "__START_AT"
 END = "__END_AT"
-
-_HASH = "_hash"
-_BOUND_COMMENTS = {
+BOUND_COMMENTS = {
     START: "The first instant at which the row holds.",
     END: "The first instant at which the row no longer holds; null while it does.",
 }
 
+_HASH = "_hash"
+
 
 @dataclass(frozen=True)
 class HistorySpec:
@@ -103,12 +103,12 @@ def snapshot_history(
 
 def current_rows(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
     """The open rows of `snapshot_history`, for which only the keys of last snapshots matter."""
-    last_versions = snapshots.groupBy("data_id").agg(F.max("version").alias("version"))
-    last = snapshots.join(materialize(last_versions, "last-versions"), SNAPSHOT_KEY, "left_semi")
+    timeline = with_next_version(snapshots.select(SNAPSHOT_KEY).distinct(), ["data_id"])
+    timeline = materialize(timeline, "timeline")
+    last = narrow_to(snapshots, timeline.where("next_version IS NULL"), SNAPSHOT_KEY)
     keys = materialize(spec.unnest(last).select(spec.identity).distinct(), "current-keys")
     listed = narrow_to(spec.unnest(snapshots), keys, spec.identity)
     kept = keep_last(listed, [*SNAPSHOT_KEY, *spec.keys], *spec.preference)
-    timeline = with_next_version(snapshots.select(SNAPSHOT_KEY).distinct(), ["data_id"])
     intervals = with_validity(kept.join(never_broadcast(timeline), SNAPSHOT_KEY, "left"))
     return merge_intervals(intervals, spec).where(F.isnull(END))
 
@@ -204,7 +204,7 @@ def _merge(intervals: DataFrame, spec: HistorySpec, earlier: DataFrame | None =
     if earlier is not None:
         runs = runs.unionByName(earlier, allowMissingColumns=True)
     merged = _merge_in_slices(_hashed(runs, spec), spec)
-    return merged.select("data_id", *spec.columns, *commented(_BOUND_COMMENTS))
+    return merged.select("data_id", *spec.columns, *commented(BOUND_COMMENTS))
 
 
 def _merge_in_slices(intervals: DataFrame, spec: HistorySpec) -> DataFrame:

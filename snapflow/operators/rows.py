@@ -1,16 +1,21 @@
 """Small relational steps that most jobs share."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapflow.functions.times import DAY, HOUR, time_slice
+
 # Sorts settle most comparisons on the first bytes of their first column. So here, as in all other
 # keys, the column with the most distinct values leads.
 SNAPSHOT_KEY = ["version", "data_id"]
 
 MAX_BROADCAST_HASHES = 1_000_000
 
+_MAX_TIME_GAPS = 15
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each key in the given order. Null is an ordinary key value.
@@ -95,11 +100,23 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
-def on_days_of(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows whose date column is among `days`, a DataFrame with just that column.
+def at_times_of(stored: DataFrame, batch: DataFrame, reach_s: int = 0) -> DataFrame:
+    """Drop, in the scan, most stored rows whose `update_ts` is not within `reach_s` of the batch's.
 
-    The dates become a literal filter, so that a table partitioned by day is read only where it
-    matters. They are few: epochs of ten digits span under 116,000 days.
+    The hours that the batch touches become literal filters on the partition column `update_day` and
+    on a few ranges of `update_ts`. So the cost follows the batch and not the size of the table.
     """
-    (column,) = days.columns
-    return rows.where(F.col(column).isin([day for (day,) in days.distinct().collect() if day]))
+    second = F.unix_seconds("update_ts")
+    hours = batch.where(second.isNotNull()).groupBy(time_slice(second, HOUR))
+    ends = hours.agg(F.min(second) - reach_s, F.max(second) + reach_s)
+    if not (spans := sorted((low, high) for _, low, high in ends.collect())):
+        return stored.limit(0)
+    days = sorted({end // DAY for span in spans for end in span})
+    widest_gaps = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    ranges = (
+        f"update_ts >= timestamp_seconds({spans[first][0]})"
+        f" AND update_ts < timestamp_seconds({spans[after - 1][1] + 1})"
+        for first, after in pairwise([0, *sorted(widest_gaps[:_MAX_TIME_GAPS]), len(spans)])
+    )
+    dates = ", ".join(f"date_from_unix_date({day})" for day in days)
+    return stored.where(f"update_day IN ({dates})").where(" OR ".join(ranges))

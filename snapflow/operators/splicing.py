@@ -1,6 +1,6 @@
-"""Fitting late snapshots into an existing history, without rebuilding it.
+"""Fitting late or corrected snapshots into an existing history, without rebuilding it.
 
-Late snapshots fill *gaps*, each of which lasts until the next version that the history knows. Only
+Such snapshots fill *gaps*, each of which lasts until the next version that the history knows. Only
 rows that touch a gap can change: they are cut open there and merged with the late entities.
 """
 
@@ -16,35 +16,69 @@ from snapflow.operators.history import (
     merge_intervals,
     with_validity,
 )
-from snapflow.operators.ordered import SLICE, fold_following
-from snapflow.operators.rows import SNAPSHOT_KEY, narrow_to, never_broadcast
+from snapflow.operators.ordered import fold_following
+from snapflow.operators.rows import SNAPSHOT_KEY, narrow_to, never_broadcast, not_among
 from snapflow.operators.time_joins import interval_join
 from snapflow.session import materialize
 
+# The end of a gap that no known version follows.
+_NEVER = 2**62
+
+
+def refilled_versions(
+    applied: DataFrame, changed: DataFrame, snapshots: DataFrame, spec: HistorySpec
+) -> DataFrame:
+    """A table of the versions whose entities must be put into a history anew, and their places.
+
+    `applied` lists the versions that the history was built from, and `changed` the late and the
+    corrected ones. A row shows the untracked values of its last version. Where there are such
+    columns, the version before a changed one may become a row's last, so it is refilled as well.
+    """
+    if not spec.untracked:
+        applied = applied.where(F.col("version") >= changed.agg(F.min("version")).first()[0])
+    version, is_applied = F.col("version"), F.col("is_applied")
+    versions = (
+        applied.select(*SNAPSHOT_KEY, F.lit(True).alias("is_applied"))
+        .union(changed.select(*SNAPSHOT_KEY, F.lit(False)))
+        .groupBy(SNAPSHOT_KEY)
+        .agg(F.bool_or(is_applied).alias("was_applied"), F.bool_or(~is_applied).alias("is_changed"))
+    )
+    placed = fold_following(
+        versions,
+        ["data_id"],
+        ["version"],
+        time_slice(version, DAY),
+        next_version=(F.min, version),
+        next_change=(F.min, F.when(F.col("is_changed"), version)),
+        gap_end=(F.min, F.when(F.col("was_applied"), version)),
+    )
+    needed = "is_changed OR next_change = next_version" if spec.untracked else "is_changed"
+    columns = [*SNAPSHOT_KEY, "was_applied", "next_version", "gap_end"]
+    refilled = materialize(placed.where(needed).select(columns), "refilled-versions")
+    if spec.untracked and (absent := not_among(refilled, snapshots, SNAPSHOT_KEY).first()):
+        raise ValueError(
+            f"The history has untracked columns, so it needs version {absent.version} of feed "
+            f"{absent.data_id!r} too. Supply the snapshots before late ones, or rebuild it instead."
+        )
+    return refilled
+
 
 def splice_changes(
-    history: DataFrame,
-    applied: DataFrame,
-    missed: DataFrame,
-    snapshots: DataFrame,
-    spec: HistorySpec,
+    history: DataFrame, refilled: DataFrame, snapshots: DataFrame, spec: HistorySpec
 ) -> DataFrame:
-    """The rows to remove from and add to a history so that it includes the `missed` versions too.
+    """The rows to remove from and add to a history so that it agrees with the refilled versions.
 
-    `applied` lists the versions that the history was built from. Every missed version is absent
-    from them, older than the last of its feed, and among `snapshots`. The result has the history's
-    columns and `action`, which is 'removed' or 'added'.
+    The result has the history's columns and `action`, which is 'removed' or 'added'.
     """
-    if spec.untracked:
-        raise ValueError("A history with untracked columns cannot be spliced; rebuild it instead.")
-    late_versions = materialize(_place_among(applied, missed), "late-versions")
-    gaps = late_versions.groupBy("data_id", "gap_end").agg(F.min("version").alias("gap_start"))
-    # A row that ends where a gap ends covers the gap, and one that starts there may grow into it.
-    bounds = (F.col("gap_end"), F.unix_seconds(START), F.unix_seconds(END) + 1)
-    touching = materialize(interval_join(gaps, history, ["data_id"], *bounds), "touched-rows")
+    gaps = refilled.groupBy("data_id", "gap_end").agg(F.min("version").alias("gap_start"))
+    # No row starts or ends inside a gap. One that only meets a gap may still grow into it.
+    ends = gaps.withColumn("gap_bound", F.explode(F.array_compact(F.array("gap_start", "gap_end"))))
+    bounds = (F.col("gap_bound"), F.unix_seconds(START), F.unix_seconds(END) + 1)
+    touching = interval_join(ends, history, ["data_id"], *bounds).drop("gap_bound")
+    touching = materialize(touching.fillna(_NEVER, ["gap_end"]), "touched-rows")
 
-    late = kept_entities(narrow_to(snapshots, missed, SNAPSHOT_KEY), spec)
-    filling = with_validity(never_broadcast(late).join(late_versions, SNAPSHOT_KEY))
+    late = kept_entities(narrow_to(snapshots, refilled, SNAPSHOT_KEY), spec)
+    filling = with_validity(never_broadcast(late).join(refilled, SNAPSHOT_KEY))
     pieces = _cut_out_gaps(touching, spec).select(spec.output).union(filling.select(spec.output))
     before = touching.select(*spec.output, F.lit(-1).alias("change"))
     after = merge_intervals(pieces, spec).withColumn("change", F.lit(1))
@@ -58,23 +92,6 @@ def splice_changes(
     )
 
 
-def _place_among(applied: DataFrame, missed: DataFrame) -> DataFrame:
-    """Each late version with its `next_version`, and the next applied one as `gap_end`."""
-    versions = applied.select(*SNAPSHOT_KEY, F.lit(True).alias("is_applied")).union(
-        missed.select(*SNAPSHOT_KEY, F.lit(False))
-    )
-    version = F.col("version")
-    placed = fold_following(
-        versions,
-        ["data_id"],
-        ["version"],
-        time_slice(version, DAY),
-        next_version=(F.min, version),
-        gap_end=(F.min, F.when(F.col("is_applied"), version)),
-    )
-    return placed.where("NOT is_applied").drop(SLICE, "is_applied")
-
-
 def _cut_out_gaps(touching: DataFrame, spec: HistorySpec) -> DataFrame:
     """What is left of history rows, each paired with the gaps it touches, outside those gaps.
 
@@ -93,5 +110,5 @@ def _cut_out_gaps(touching: DataFrame, spec: HistorySpec) -> DataFrame:
         ["version"],
         time_slice(version, DAY),
         next_gap=(F.min, F.col("gap_start")),
-    ).where(~version.eqNullSafe(end))
-    return with_validity(pieces.withColumn("next_version", F.coalesce("next_gap", end)))
+    ).withColumn("next_version", F.coalesce("next_gap", end))
+    return with_validity(pieces.where(version < F.coalesce("next_version", F.lit(_NEVER))))

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from snapflow.functions.documents import diagnostic_sample, parse_document
 from snapflow.operators.entities import VEHICLE_COLUMNS
-from snapflow.operators.rows import SNAPSHOT_KEY, evaluate_once, keep_first, keep_last, not_among
+from snapflow.operators.rows import (
+    SNAPSHOT_KEY,
+    evaluate_once,
+    join_null_safe,
+    keep_first,
+    keep_last,
+    narrow_to,
+    never_broadcast,
+    not_among,
+)
 from snapflow.plans.history.table import HISTORY, HistoryTable
 from snapflow.plans.history.vehicles import VEHICLES, quarantine_duplicates
 from snapflow.plans.ingest.bronze import BRONZE, merge_polls
@@ -31,6 +40,7 @@ from snapflow.sources.registry import rows_of_kind
 from snapflow.sources.store import Store, append, upsert
 
 SEEN_FILES = "seen_files"
+APPLIED_FILES = "applied_files"
 REJECTED_FILES = "rejected_files"
 POSITIONS = "positions"
 FLATTENED_VERSIONS = "flattened_versions"
@@ -48,7 +58,9 @@ def apply_landed_files(landing: Landing, feeds: DataFrame, store: Store) -> None
     """Bring the stored history up to date with the files in the vehicle feeds' folders.
 
     Only files that are new or changed since the last run are opened, and a run without any commits
-    nothing. Stray names, unreadable files and duplicate keys are quarantined and close no rows.
+    nothing. Stray names, unreadable files and duplicate keys are quarantined and close no rows. Of
+    the readable files of a version the greatest path counts, with its newest content, even if an
+    earlier run has applied another.
     """
     files = rows_of_kind(catalogue(landing.files()), feeds, VEHICLE_POSITIONS)
     if SEEN_FILES in store:
@@ -69,12 +81,18 @@ def apply_landed_files(landing: Landing, feeds: DataFrame, store: Store) -> None
     )
 
     snapshots = keep_last(loaded.where("sample IS NULL"), SNAPSHOT_KEY, "file_path")
+    if APPLIED_FILES in store:
+        rivals = narrow_to(store.read(APPLIED_FILES), loaded, SNAPSHOT_KEY)
+        rivals = never_broadcast(rivals.withColumnRenamed("file_path", "rival"))
+        is_beaten = F.col("rival") > F.col("file_path")
+        snapshots = join_null_safe(snapshots, rivals, SNAPSHOT_KEY, "left_anti", is_beaten)
     history = HistoryTable(store, VEHICLES)
     if HISTORY in store:
-        history.repair(snapshots)
+        history.repair(snapshots, corrections=True)
     history.advance(
         snapshots,
         append(SEEN_FILES, files.select("file_path", "modified_at")),
+        append(APPLIED_FILES, snapshots.select(*SNAPSHOT_KEY, "file_path")),
         upsert(REJECTED_FILES, rejected, ["file_path"]),
         quarantine_duplicates(snapshots),
     )

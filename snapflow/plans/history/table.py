@@ -1,18 +1,22 @@
 """A stored type 2 history that can be rebuilt, advanced and repaired."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapflow.operators.history import END, START, HistorySpec, snapshot_history
-from snapflow.operators.rows import keep_first, not_among
-from snapflow.operators.splicing import splice_changes
+from snapflow.operators.history import BOUND_COMMENTS, END, START, HistorySpec, snapshot_history
+from snapflow.operators.rows import SNAPSHOT_KEY, keep_first, not_among
+from snapflow.operators.splicing import refilled_versions, splice_changes
 from snapflow.session import materialize
-from snapflow.sources.registry import after_cursors
+from snapflow.sources.recordings import list_files, read_files
+from snapflow.sources.registry import after_cursors, may_be_from
 from snapflow.sources.store import IS_DELETED, IS_OPEN, Store, Write, append, replace, upsert
 
 HISTORY = "history"
 VERSIONS = "applied_versions"
 CURSORS = "cursors"
+SOURCE_FILES = "source_files"
 
 _TRACKED = "tracked columns"
 
@@ -46,15 +50,15 @@ class HistoryTable:
         """The snapshots that are newer than their feed's cursor."""
         return after_cursors(snapshots, self.cursors()) if CURSORS in self.store else snapshots
 
-    def missed(self, snapshots: DataFrame) -> DataFrame:
-        """The versions of snapshots that are behind their feed's cursor but were never applied."""
-        offered = _versions(snapshots).distinct()
-        behind = offered.join(self.cursors(), "data_id").where("version < latest_version")
-        return _versions(not_among(behind, self.store.read(VERSIONS), ["data_id", "version"]))
+    def name(self, name: str, comment: str, columns: Mapping[str, str]) -> None:
+        """Let plain SQL read the history under a catalog name, with comments."""
+        self.store.name_table(HISTORY, name, comment, {**columns, **BOUND_COMMENTS})
 
     def rebuild(self, snapshots: DataFrame, *also: Write) -> None:
         """Replace whatever is stored by the history of `snapshots`."""
         self.store.notes[_TRACKED] = self.spec.tracked
+        if SOURCE_FILES in self.store:
+            also = (*also, replace(SOURCE_FILES, self.store.read(SOURCE_FILES).limit(0)))
         self.store.commit(
             replace(HISTORY, _flag_open(snapshot_history(snapshots, self.spec))),
             replace(VERSIONS, _versions(snapshots).distinct()),
@@ -65,44 +69,70 @@ class HistoryTable:
     def advance(self, snapshots: DataFrame, *also: Write) -> None:
         """Merge in, in one pass, all snapshots that are newer than their feed's cursor.
 
-        Older snapshots are ignored, so repeating a call doubles nothing.
+        Older snapshots are ignored, so repeating a call doubles nothing. A scan of just the feeds
+        and versions finds where each feed resumes, and entities are read only from there on. With
+        nothing new and no further writes, nothing is committed.
         """
         if HISTORY not in self.store:
             self.rebuild(snapshots, *also)
             return
         self._check_tracking()
-        cursors = self.cursors()
-        newer = after_cursors(snapshots, cursors)
-        resumed = newer.groupBy("data_id").agg(F.timestamp_seconds(F.min("version")).alias(END))
+        ends = F.min("version").alias("first"), F.max("version").alias("version")
+        backlog = self.pending(_versions(snapshots)).groupBy("data_id").agg(*ends).toArrow()
+        if not backlog:
+            if also:
+                self.store.commit(*also)
+            return
+        firsts = {feed["data_id"]: feed["first"] for feed in backlog.to_pylist()}
+        backlog, cursors = self.store.spark.createDataFrame(backlog), self.cursors()
+        newer = after_cursors(snapshots.where(may_be_from(firsts)), cursors)
+        resumed = backlog.select("data_id", F.timestamp_seconds("first").alias(END))
         until_resumed = self.current().drop(END).join(resumed, "data_id", "left")
         self.store.commit(
             append(HISTORY, _flag_open(snapshot_history(newer, self.spec, earlier=until_resumed))),
             append(VERSIONS, _versions(newer).distinct()),
-            replace(CURSORS, _latest(_versions(snapshots).union(cursors))),
+            replace(CURSORS, _latest(_versions(backlog).union(cursors))),
             *also,
         )
 
-    def repair(self, snapshots: DataFrame) -> DataFrame:
+    def catch_up(self, location: str, table: str) -> None:
+        """Advance by the Parquet files at `location`, opening none that an earlier call has read.
+
+        `table` names their schema. A file whose size or time has changed counts as new.
+        """
+        spark = self.store.spark
+        files = list_files(spark, location)
+        if SOURCE_FILES in self.store:
+            files = not_among(files, self.store.read(SOURCE_FILES), files.columns)
+        if new := files.toArrow():
+            snapshots = read_files(spark, location, table, new["file_path"].to_pylist())
+            self.advance(snapshots, append(SOURCE_FILES, spark.createDataFrame(new)))
+
+    def repair(self, snapshots: DataFrame, corrections: bool = False) -> DataFrame:
         """Splice in the missed snapshots, and return the rows removed and added, with `action`.
 
-        Rows that ended before the oldest missed snapshot are skipped in the scan, and only the
-        changed ones are written. Without missed snapshots nothing is committed.
+        With `corrections`, snapshots also take the place of applied ones of the same version. For a
+        history with untracked columns, `snapshots` must hold the one before each missed one too.
+        Rows that ended before the oldest of these are skipped in the scan, and only the changed
+        ones are written. Without missed snapshots nothing is committed.
         """
         self._check_tracking()
-        missed = materialize(self.missed(snapshots), "missed-versions")
-        (oldest,) = missed.agg(F.min("version")).first()
-        if oldest is None:
+        applied = self.store.read(VERSIONS)
+        offered = _versions(snapshots).distinct().join(self.cursors(), "data_id")
+        behind = _versions(offered.where("version <= latest_version"))
+        changed = behind if corrections else not_among(behind, applied, SNAPSHOT_KEY)
+        if (changed := materialize(changed, "changed-versions")).isEmpty():
             return self.rows().limit(0).withColumn("action", F.lit(None).cast("string"))
-        since = F.timestamp_seconds(F.lit(oldest))
-        exposed = self.rows().where(F.isnull(END) | (F.col(END) > since))
-        applied = self.store.read(VERSIONS).where(F.col("version") > oldest)
-        changes = splice_changes(exposed, applied, missed, snapshots, self.spec)
+        refilled = refilled_versions(applied, changed, snapshots, self.spec)
+        since = F.timestamp_seconds(F.lit(refilled.agg(F.min("version")).first()[0]))
+        exposed = self.rows().where(F.isnull(END) | (F.col(END) >= since))
+        changes = splice_changes(exposed, refilled, snapshots, self.spec)
         changes = materialize(changes, "repairs")
         row_key = [START, *self.spec.identity]
         flagged = _flag_open(changes).withColumn(IS_DELETED, F.col("action") == "removed")
         self.store.commit(
             upsert(HISTORY, keep_first(flagged.drop("action"), row_key, IS_DELETED), row_key),
-            append(VERSIONS, missed),
+            append(VERSIONS, _versions(refilled.where("NOT was_applied"))),
         )
         return changes
 

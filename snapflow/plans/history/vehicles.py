@@ -26,6 +26,7 @@ from snapflow.sources.store import Store, Write, replace, upsert
 
 DUPLICATE_ENTITIES = "duplicate_entities"
 CHANGES = "changes"
+ALL_BUT_POSITION = ("entity_id", "position_update_ts")
 
 # Where a snapshot lists a trip and vehicle several times, the newest report counts.
 VEHICLES = HistorySpec(
@@ -84,9 +85,7 @@ def vehicle_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_history_tracked(
-    spark: SparkSession,
-    data_dir: str,
-    untracked: Sequence[str] = ("entity_id", "position_update_ts"),
+    spark: SparkSession, data_dir: str, untracked: Sequence[str] = ALL_BUT_POSITION
 ) -> DataFrame:
     """A smaller vehicle history in which, by default, only movement opens a new row."""
     spec = dataclasses.replace(VEHICLES, untracked=tuple(untracked))
@@ -115,8 +114,16 @@ def vehicle_history_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history without its late snapshots, splice them in, and list what that changed."""
+    return tracked_history_late_repair(spark, data_dir, untracked=())
+
+
+def tracked_history_late_repair(
+    spark: SparkSession, data_dir: str, untracked: Sequence[str] = ALL_BUT_POSITION
+) -> DataFrame:
+    """Splice late snapshots into a stored history with untracked columns, and list what changed."""
     snapshots = _recorded(spark, data_dir)
-    table = HistoryTable(Store.scratch(spark, "history"), VEHICLES)
+    spec = dataclasses.replace(VEHICLES, untracked=tuple(untracked))
+    table = HistoryTable(Store.scratch(spark, "history"), spec)
     table.rebuild(without_late(snapshots))
     return table.repair(snapshots)
 

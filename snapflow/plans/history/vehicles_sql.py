@@ -30,13 +30,20 @@ SELECT h.*, if(epoch(__START_AT) <= latest_version, 'closed', 'inserted') AS act
 FROM {_HISTORY} h LEFT JOIN feed_cursors USING (data_id)
 WHERE action = 'inserted' OR epoch(__END_AT) > latest_version"""
 
-HISTORY_LATE_REPAIR = f"""
+
+def _repair(tracked: list[str]) -> str:
+    return f"""
 WITH {IN_ORDER},
-stored AS {vehicle_history(vehicles("in_order"), "in_order")},
-repaired AS {_HISTORY}
+stored AS {vehicle_history(vehicles("in_order"), "in_order", tracked)},
+repaired AS {vehicle_history(vehicles(), "vehicle_snapshots", tracked)}
 SELECT *, 'removed' AS action FROM (FROM stored EXCEPT FROM repaired)
 UNION ALL SELECT *, 'added' FROM (FROM repaired EXCEPT FROM stored)"""
 
+
+HISTORY_LATE_REPAIR = _repair(VEHICLE_ATTRIBUTES)
+
+TRACKED_HISTORY_LATE_REPAIR = _repair(VEHICLE_ATTRIBUTES[2:])
+
 POSITIONS_AS_OF = f"""
 SELECT lookup_id, __START_AT IS NOT NULL AS found, trip_id, position_update_ts, vehicle_latitude,
        vehicle_longitude, __START_AT, __END_AT

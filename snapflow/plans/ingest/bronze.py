@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from snapflow.functions.documents import as_payload, payload_entity_count
 from snapflow.functions.times import utc_day
 from snapflow.operators.rows import (
+    at_times_of,
     drop_copies,
     keep_first,
     keep_last,
+    narrow_to,
     never_broadcast,
     not_among,
-    on_days_of,
 )
 from snapflow.plans.ingest.polls import (
     POLL_ORDER,
@@ -36,6 +37,16 @@ LAST_DELIVERIES = "last_deliveries"
 BLOB_KEY = ("blob_id", "data_id")
 PUBLICATION_KEY = (*BLOB_KEY, "update_ts")
 
+ENVELOPE_COMMENTS = {
+    "update_ts": "The instant in the document's header.",
+    "data_id": "The feed that published the document.",
+    "blob_id": "The id under which the feed offered the document.",
+    "payload": "The whole document.",
+    "polled_at": "When the document was first fetched; null if it came from no poll.",
+    "poll_id": "The poll that first fetched the document; null if it came from none.",
+    "update_day": "The UTC date of update_ts. Filters on it skip whole folders.",
+}
+
 
 def update_day() -> Column:
     """`update_day`, the UTC date of `update_ts`, by which the bronze table is partitioned."""
@@ -50,19 +61,21 @@ def load_poll_log(spark: SparkSession, source: str, target: str) -> None:
 def load_changed_polls(polls: DataFrame, store: Store) -> None:
     """Append an envelope for every poll that saw its feed change, and quarantine faulty polls.
 
-    Changes are found on the verdicts alone. Most polls fetch the same body again, so bodies are
-    joined back by their SHA-256, and each distinct one is shuffled once. Each feed's last delivery
-    is remembered, so a log can be loaded piece by piece.
+    Changes are found on the verdicts alone. Most polls fetch the same body again, so the bodies of
+    changed polls are joined back by their SHA-256, and each distinct one is shuffled once. Each
+    feed's last delivery is remembered, so a log can be loaded piece by piece.
     """
-    polls = polls.withColumn("digest", F.unhex(F.sha2("feed_body", 256)))
-    verdicts = drop_copies(judge_polls(polls).drop("meta_body", "feed_body"), ["poll_id"])
-    verdicts = materialize(verdicts, "verdicts")
+    digest = F.unhex(F.sha2("feed_body", 256))
+    judged = judge_polls(polls).withColumn("digest", digest).drop("meta_body", "feed_body")
+    verdicts = materialize(drop_copies(judged, ["poll_id"]), "verdicts")
     delivered = deliveries(verdicts)
     if LAST_DELIVERIES in store:
         predecessors = store.read(LAST_DELIVERIES).withColumn("is_good", F.lit(False))
         delivered = delivered.unionByName(predecessors)
-    changed = not_stored(changed_polls(delivered), store, ["poll_id"], days_of=verdicts)
-    bodies = drop_copies(polls.select("digest", "feed_body"), ["digest"])
+    changed = not_stored(changed_polls(delivered), store, ["poll_id"], times_of=verdicts)
+    changed = materialize(changed, "changed-polls")
+    wanted = narrow_to(polls, changed, ["poll_id"]).select(digest.alias("digest"), "feed_body")
+    bodies = drop_copies(wanted, ["digest"])
     store.commit(
         append_envelopes(changed.join(never_broadcast(bodies), "digest"), "feed_body"),
         quarantine_polls(verdicts),
@@ -80,7 +93,7 @@ def merge_polls(polls: DataFrame, store: Store, key: Sequence[str] = PUBLICATION
     judged = judge_polls(polls).withColumn("fault", F.when(F.isnotnull("reason"), F.col("poll_id")))
     with cached(keep_first(judged, [*key, "fault"], *POLL_ORDER)) as firsts:
         good = firsts.where("reason IS NULL")
-        missing = not_stored(good, store, key, days_of=good if "update_ts" in key else None)
+        missing = not_stored(good, store, key, times_of=good if "update_ts" in key else None)
         store.commit(append_envelopes(missing, "feed_body"), quarantine_polls(firsts))
 
 
@@ -101,17 +114,17 @@ def compact_envelopes(envelopes: DataFrame, store: Store) -> None:
 
 
 def not_stored(
-    rows: DataFrame, store: Store, key: Sequence[str], days_of: DataFrame | None = None
+    rows: DataFrame, store: Store, key: Sequence[str], times_of: DataFrame | None = None
 ) -> DataFrame:
     """The rows whose key the bronze table lacks. Stored payloads are not read.
 
-    With `days_of`, only the days on which its `update_ts` values fall are searched.
+    With `times_of`, only the stretches of time with its `update_ts` values are searched.
     """
     if BRONZE not in store:
         return rows
     stored = store.read(BRONZE)
-    if days_of is not None:
-        stored = on_days_of(stored, days_of.select(update_day()))
+    if times_of is not None:
+        stored = at_times_of(stored, times_of)
     return not_among(rows, stored, key)
 
 
@@ -120,6 +133,12 @@ def append_envelopes(rows: DataFrame, document: str) -> Write:
     return append(BRONZE, _laid_out(_with_source(rows), document, ["update_day"]), ["update_day"])
 
 
+def name_bronze(store: Store, name: str) -> None:
+    """Let plain SQL read the store's bronze table under a catalog name."""
+    purpose = "Each publication of a feed once, as it was published."
+    store.name_table(BRONZE, name, purpose, ENVELOPE_COMMENTS)
+
+
 def list_envelopes(store: Store) -> DataFrame:
     """The bronze table with `entity_count` in place of each payload."""
     counted = store.read(BRONZE).withColumn("entity_count", payload_entity_count("payload"))

@@ -1,5 +1,7 @@
 """Binary downloads: decoding them into bronze envelopes, or straight into flat positions."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,15 @@ from snapflow.functions.protobuf import decode_message
 from snapflow.functions.times import epoch_instant
 from snapflow.operators.entities import POSITION, VEHICLE_COLUMNS, vehicle_entities
 from snapflow.operators.rows import evaluate_once, keep_first
-from snapflow.plans.ingest.bronze import BLOB_KEY, append_envelopes, not_stored
-from snapflow.schemas import FEED_KINDS, document_layout
+from snapflow.plans.ingest.bronze import BLOB_KEY, append_envelopes, name_bronze, not_stored
+from snapflow.schemas import (
+    FEED_KINDS,
+    FURTHER_FIELDS,
+    Message,
+    document_layout,
+    spark_schema,
+    with_fields,
+)
 from snapflow.session import cached, use_all_cores
 from snapflow.sources.recordings import read_table
 from snapflow.sources.store import Store, upsert
@@ -17,16 +26,19 @@ from snapflow.sources.store import Store, upsert
 DECODE_LOG = "decode_log"
 REJECTED_DOWNLOADS = "rejected_downloads"
 
+DECLARED_LAYOUT = document_layout(*FEED_KINDS)
+FULL_LAYOUT = with_fields(DECLARED_LAYOUT, FURTHER_FIELDS)
+
 _DOWNLOAD = ("download_id", "data_id", "blob_id")
+_MOTION = ("bearing", "speed")
 
 
-def decode_downloads(downloads: DataFrame) -> DataFrame:
+def decode_downloads(downloads: DataFrame, layout: Message = DECLARED_LAYOUT) -> DataFrame:
     """Add `document`, the header and entities in `feed_bytes`; null if these are malformed."""
-    layout = document_layout(*FEED_KINDS)
     return evaluate_once(downloads, document=decode_message(F.col("feed_bytes"), layout))
 
 
-def judge_downloads(downloads: DataFrame) -> DataFrame:
+def judge_downloads(downloads: DataFrame, layout: Message = DECLARED_LAYOUT) -> DataFrame:
     """Add the `outcome` of decoding and, where that is 'ok', `update_ts`, sizes and JSON `text`."""
     header_time, entities = F.col("document.header.timestamp"), F.col("document.entity")
     update_ts = epoch_instant(header_time)
@@ -45,7 +57,7 @@ def judge_downloads(downloads: DataFrame) -> DataFrame:
     }
     is_ok = F.col("outcome") == "ok"
     return (
-        decode_downloads(downloads)
+        decode_downloads(downloads, layout)
         .withColumn("outcome", outcome)
         .withColumns({name: F.when(is_ok, value) for name, value in content.items()})
         .drop("document")
@@ -57,9 +69,12 @@ def _alert_characters(entity: Column) -> Column:
     return headers + sum_over(entity.alert.descriptionText.translation.text, F.length)
 
 
-def load_downloads(downloads: DataFrame, store: Store) -> None:
-    """Store the first usable download of each new blob, quarantine the unusable and log all."""
-    with cached(judge_downloads(downloads)) as judged:
+def load_downloads(downloads: DataFrame, store: Store, layout: Message = DECLARED_LAYOUT) -> None:
+    """Store the first usable download of each new blob, quarantine the unusable and log all.
+
+    Payloads hold the fields of `layout`, which `with_fields` can make wider than the declared one.
+    """
+    with cached(judge_downloads(downloads, layout)) as judged:
         usable = keep_first(judged.where("outcome = 'ok'"), BLOB_KEY, "fetched_at", "download_id")
         rejected = judged.where("outcome != 'ok'").select(
             *_DOWNLOAD,
@@ -90,6 +105,28 @@ def downloaded_positions(downloads: DataFrame) -> DataFrame:
     )
 
 
+def entity_details(envelopes: DataFrame) -> DataFrame:
+    """One row per entity of payloads under `FULL_LAYOUT`, with what only that layout keeps."""
+    entities = F.variant_get("payload", "$", spark_schema(FULL_LAYOUT).simpleString()).entity
+    vehicle, trip = F.col("listed.vehicle"), F.col("listed.tripUpdate")
+    delays = F.concat(trip.stopTimeUpdate.arrival.delay, trip.stopTimeUpdate.departure.delay)
+    # JSON prints a 32-bit value in few digits, and reading those as 32 bits gives it back exactly.
+    motion = (vehicle.position[name].cast("float").cast("double").alias(name) for name in _MOTION)
+    return envelopes.select("*", F.posexplode(entities).alias("entity_index", "listed")).select(
+        "data_id",
+        "blob_id",
+        "entity_index",
+        F.col("listed.id").alias("entity_id"),
+        *motion,
+        vehicle.currentStopSequence.alias("current_stop_sequence"),
+        vehicle.vehicle.label.alias("vehicle_label"),
+        trip.trip.directionId.alias("direction_id"),
+        F.array_min(delays).cast("bigint").alias("min_delay_s"),
+        F.array_max(delays).cast("bigint").alias("max_delay_s"),
+        F.col("listed.alert.cause").alias("alert_cause"),
+    )
+
+
 def decode_downloads_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the recorded downloads into a bronze table, and tell what became of each."""
     store = Store.scratch(spark, "bronze")
@@ -100,3 +137,11 @@ def decode_downloads_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_vehicle_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat vehicle positions, read straight from the recorded binary downloads."""
     return downloaded_positions(use_all_cores(read_table(spark, data_dir, "feed_downloads")))
+
+
+def decode_full_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bearing, speed, delay and alert cause, from a named bronze table of fully decoded downloads."""
+    store, name = Store.scratch(spark, "bronze"), f"full_bronze_{uuid.uuid4().hex}"
+    load_downloads(use_all_cores(read_table(spark, data_dir, "feed_downloads")), store, FULL_LAYOUT)
+    name_bronze(store, name)
+    return entity_details(spark.read.table(name))

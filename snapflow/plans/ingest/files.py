@@ -1,6 +1,6 @@
 """Snapshot files: what has landed, what is still to be processed, and exports in that layout."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.functions.documents import is_object, list_length, parse_document
@@ -74,7 +74,7 @@ def export_envelopes(envelopes: DataFrame, folder: LandingFolder) -> DataFrame:
             (F.count("*") - 1).alias("superseded"),
             F.max_by("payload", "blob_id").alias("file_text"),
         )
-        .withColumns({"folder": F.col("data_id"), "file_name": F.concat("version", F.lit(".json"))})
+        .withColumns(_export_place())
     )
     relative_path = F.concat_ws("/", "folder", "file_name").alias("relative_path")
     with cached(winners):
@@ -83,6 +83,10 @@ def export_envelopes(envelopes: DataFrame, folder: LandingFolder) -> DataFrame:
         return materialize(written, "exported")
 
 
+def _export_place() -> dict[str, Column]:
+    return {"folder": F.col("data_id"), "file_name": F.concat("version", F.lit(".json"))}
+
+
 def _recorded_landing(spark: SparkSession, data_dir: str) -> LandingArchive:
     return LandingArchive(read_table(spark, data_dir, "snapshot_files"))
 
@@ -120,8 +124,6 @@ def export_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the recorded envelopes as snapshot files, and count the entities in each file."""
     folder = LandingFolder.scratch(spark)
     exported = export_envelopes(read_table(spark, data_dir, "bronze_envelopes"), folder)
-    read_back = folder.load(folder.files()).select(
-        F.col("file_path").alias("relative_path"),
-        list_length(parse_document(F.col("file_text")).entity).alias("entity_count"),
-    )
-    return exported.join(read_back, "relative_path").select(*exported.columns, "entity_count")
+    read_back = folder.load(folder.locate(exported.withColumns(_export_place())))
+    entity_count = list_length(parse_document(F.col("file_text")).entity)
+    return read_back.select(*exported.columns, entity_count.alias("entity_count"))

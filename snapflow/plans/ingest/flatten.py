@@ -7,7 +7,18 @@ from snapflow.functions.times import LOCAL_ZONE, epoch_instant, epoch_seconds, w
 from snapflow.operators.entities import alert_entities, stop_updates, vehicle_entities
 from snapflow.operators.rows import commented, drop_copies
 from snapflow.sources.recordings import read_table
-
+from snapflow.sources.views import create_view, sql_text
+
+SNAPSHOT_COMMENTS = {
+    "file_path": "The file in which the snapshot landed.",
+    "data_id": "The feed that published the snapshot.",
+    "version": "The snapshot's time in epoch seconds, which orders a feed's snapshots.",
+    "landed_at": "The instant at which the snapshot arrived.",
+    "commit_number": "The commit that stored the snapshot. Later ones have greater numbers.",
+    "header": "The document's header, as published.",
+    "entity": "All that the document lists, as published.",
+    "entity_index": "The entity's place in its snapshot, from 0.",
+}
 POSITION_COMMENTS = {
     "entity_id": "The feed's own id for the listed entity, usually the trip id.",
     "trip_id": "The trip that the vehicle serves. Trip ids recur from day to day.",
@@ -44,8 +55,35 @@ def flat_positions(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def create_positions_view(
     spark: SparkSession, table: str, view: str, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Offer the nested vehicle snapshots of the named table as a flat temporary view."""
-    flat_positions(spark.read.table(table), zone).createOrReplaceTempView(view)
+    """Offer the nested vehicle snapshots of the named table as a view of `flat_positions`.
+
+    It is defined by SQL text, so every read of it looks at the table anew. It is temporary only if
+    the table is.
+    """
+
+    def instant(text: str) -> str:
+        return rf"timestamp_seconds(if({text} RLIKE r'\A[0-9]{{1,10}}\z', bigint({text}), NULL))"
+
+    def local(moment: str) -> str:
+        seconds = f"unix_seconds(from_utc_timestamp({moment}, {sql_text(zone)}))"
+        return f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+
+    carried = [f"`{name}`" for name in spark.read.table(table).drop("header", "entity").columns]
+    query = f"""
+        SELECT {", ".join([*carried, "entity_index"])},
+               listed.id AS entity_id,
+               listed.vehicle.trip.tripId AS trip_id,
+               listed.vehicle.vehicle.id AS vehicle_id,
+               {instant("header.timestamp")} AS snapshot_ts,
+               {instant("listed.vehicle.timestamp")} AS position_update_ts,
+               {local("snapshot_ts")} AS snapshot_local,
+               {local("position_update_ts")} AS position_update_local,
+               listed.vehicle.position.latitude AS vehicle_latitude,
+               listed.vehicle.position.longitude AS vehicle_longitude
+        FROM {table} LATERAL VIEW posexplode(entity) AS entity_index, listed"""
+    temporary = spark.catalog.getTable(table).isTemporary
+    purpose = "One row per vehicle that a snapshot lists."
+    create_view(spark, view, query, purpose, SNAPSHOT_COMMENTS | POSITION_COMMENTS, temporary)
     return spark.read.table(view)
 
 

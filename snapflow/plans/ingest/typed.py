@@ -2,20 +2,21 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapflow.functions.documents import (
-    diagnostic_sample,
-    is_object,
-    list_length,
-    parse_document,
-    sum_over,
+from snapflow.functions.documents import as_document, diagnostic_sample, list_length, sum_over
+from snapflow.operators.rows import at_times_of, drop_copies, evaluate_once, not_among
+from snapflow.plans.ingest.bronze import BRONZE, PUBLICATION_KEY, update_day
+from snapflow.schemas import (
+    FEED_KINDS,
+    SERVICE_ALERTS,
+    TRIP_UPDATES,
+    VEHICLE_POSITIONS,
+    document_schema,
 )
-from snapflow.operators.rows import drop_copies, evaluate_once, not_among
-from snapflow.plans.ingest.bronze import BRONZE, PUBLICATION_KEY
-from snapflow.schemas import FEED_KINDS, SERVICE_ALERTS, TRIP_UPDATES, VEHICLE_POSITIONS
 from snapflow.session import cached
 from snapflow.sources.recordings import read_table
 from snapflow.sources.registry import feeds_of_kind
@@ -38,46 +39,56 @@ def parse_documents(rows: DataFrame, text: str, kind: str) -> DataFrame:
 
     Unreadable documents give no row.
     """
-    parsed = evaluate_once(rows, document=parse_document(F.col(text).cast("string"), kind))
+    parsed = evaluate_once(rows, document=as_document(rows, text, document_schema(kind)))
     return parsed.where("document IS NOT NULL").select("*", "document.*").drop(text, "document")
 
 
-def split_by_kind(
-    documents: DataFrame, text: str, kinds: Sequence[str] = FEED_KINDS
-) -> dict[str, DataFrame]:
-    """The rows for each kind's table and for the quarantine. Every document goes to exactly one.
+def append_by_kind(
+    documents: DataFrame,
+    text: str,
+    store: Store,
+    kinds: Sequence[str] = FEED_KINDS,
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Parse each document once, and append it to its kind's table or else to the quarantine.
 
     `documents` have the column `text` and a `feed_kind`, which is null for unknown feeds.
     """
     feed_kind = F.col("feed_kind")
-    tables = {
-        kind: parse_documents(documents.where(feed_kind == kind).drop("feed_kind"), text, kind)
+    typed = {
+        kind: F.when(feed_kind == kind, as_document(documents, text, document_schema(kind)))
         for kind in kinds
     }
-    unusable = documents.where(feed_kind.isNull() | ~is_object(F.col(text)))
-    return tables | {REJECTED_DOCUMENTS: as_rejected(unusable, text)}
-
-
-def as_rejected(documents: DataFrame, text: str) -> DataFrame:
-    """Unusable documents with a `reason` and a `sample` in place of their kind and text."""
-    reason = F.when(F.isnull("feed_kind"), "unknown_feed").otherwise("bad_json")
-    described = documents.withColumns({"reason": reason, "sample": diagnostic_sample(text)})
-    return described.drop(text, "feed_kind")
+    is_unreadable = reduce(and_, map(F.isnull, kinds))
+    reason = F.when(feed_kind.isNull(), "unknown_feed").when(is_unreadable, "bad_json")
+    sample = F.when(is_unreadable, diagnostic_sample(F.col(text).cast("string")))
+    carried = documents.drop(text, "feed_kind").columns
+    parsed = evaluate_once(documents, **typed).withColumns({"reason": reason, "sample": sample})
+    with cached(parsed.drop(text)) as judged:
+        tables = {kind: judged.dropna(subset=kind).select(*carried, f"{kind}.*") for kind in kinds}
+        rejected = judged.dropna(subset="reason").select(*carried, "reason", "sample")
+        store.commit(
+            *(
+                append(table, rows.hint("rebalance", *partition_by), partition_by)
+                for table, rows in (tables | {REJECTED_DOCUMENTS: rejected}).items()
+            )
+        )
 
 
 def load_typed_tables(envelopes: DataFrame, feeds: DataFrame, store: Store) -> None:
     """Route envelopes by the registry, and append those that no table of the store holds yet.
 
     The header time becomes the `version`, so the tables can serve wherever snapshots are needed.
+    They are laid out by day, and only the times of the new envelopes are searched for repeats.
     """
-    texts = envelopes.select(*PUBLICATION_KEY, F.col("payload").cast("string"))
-    new = drop_copies(texts, PUBLICATION_KEY).withColumn("version", F.unix_seconds("update_ts"))
+    new = drop_copies(envelopes.select(*PUBLICATION_KEY, "payload"), PUBLICATION_KEY)
     if REJECTED_DOCUMENTS in store:
-        keys = (store.read(table).select(*PUBLICATION_KEY) for table in _TABLES)
-        new = not_among(new, reduce(DataFrame.union, keys), PUBLICATION_KEY)
-    with cached(new.join(feeds_of_kind(feeds, *FEED_KINDS), "data_id", "left")) as routed:
-        tables = split_by_kind(routed, "payload")
-        store.commit(*(append(table, rows) for table, rows in tables.items()))
+        keys = (store.read(table).select(*PUBLICATION_KEY, "update_day") for table in _TABLES)
+        stored = at_times_of(reduce(DataFrame.union, keys), envelopes)
+        new = not_among(new, stored, PUBLICATION_KEY)
+    dated = new.select("*", F.unix_seconds("update_ts").alias("version"), update_day())
+    routed = dated.join(feeds_of_kind(feeds, *FEED_KINDS), "data_id", "left")
+    append_by_kind(routed, "payload", store, partition_by=["update_day"])
 
 
 def type_new_envelopes(spark: SparkSession, store: str, target: str, feeds: DataFrame) -> None:

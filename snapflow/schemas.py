@@ -11,13 +11,17 @@ from pyspark.sql import types as T
 
 
 class Field(NamedTuple):
-    """A field of a document. `type` is a scalar's name or the fields of a nested message."""
+    """A field of a document. `type` is a scalar's name or the fields of a nested message.
+
+    Scalars are string, float, int32, uint32, uint64 and enum. An enum's `symbols` are its names,
+    numbered from 0, with None for a number that has no name.
+    """
 
     name: str
     number: int
     type: "str | Message"
     repeated: bool = False
-    symbols: tuple[str, ...] = ()
+    symbols: tuple[str | None, ...] = ()
 
     @property
     def is_nested(self) -> bool:
@@ -72,6 +76,33 @@ ALERT = (
     Field("descriptionText", 11, TRANSLATED_TEXT),
 )
 
+ALERT_CAUSES = (
+    None,
+    "UNKNOWN_CAUSE",
+    "OTHER_CAUSE",
+    "TECHNICAL_PROBLEM",
+    "STRIKE",
+    "DEMONSTRATION",
+    "ACCIDENT",
+    "HOLIDAY",
+    "WEATHER",
+    "MAINTENANCE",
+    "CONSTRUCTION",
+    "POLICE_ACTIVITY",
+    "MEDICAL_EMERGENCY",
+)
+# Standard fields beyond the declared ones, by the path of the message that holds them.
+FURTHER_FIELDS = {
+    "entity.vehicle": (Field("currentStopSequence", 3, "uint32"),),
+    "entity.vehicle.position": (Field("bearing", 3, "float"), Field("speed", 5, "float")),
+    "entity.vehicle.trip": (Field("directionId", 6, "uint32"),),
+    "entity.vehicle.vehicle": (Field("label", 2, "string"),),
+    "entity.tripUpdate.trip": (Field("directionId", 6, "uint32"),),
+    "entity.tripUpdate.stopTimeUpdate.arrival": (Field("delay", 1, "int32"),),
+    "entity.tripUpdate.stopTimeUpdate.departure": (Field("delay", 1, "int32"),),
+    "entity.alert": (Field("cause", 6, "enum", symbols=ALERT_CAUSES),),
+}
+
 VEHICLE_POSITIONS = "vehicle_positions"
 TRIP_UPDATES = "trip_updates"
 SERVICE_ALERTS = "service_alerts"
@@ -84,7 +115,7 @@ _ENTITY_BODIES = {
 FEED_KINDS = tuple(_ENTITY_BODIES)
 
 # The scalars that JSON documents carry as numbers. All others, 64-bit integers too, are strings.
-NUMBER_TYPES = {"float": T.DoubleType(), "uint32": T.LongType()}
+NUMBER_TYPES = {"float": T.DoubleType(), "int32": T.IntegerType(), "uint32": T.LongType()}
 
 
 def check_kinds(kinds: Iterable[str]) -> None:
@@ -101,6 +132,23 @@ def document_layout(*kinds: str) -> Message:
     return (Field("header", 1, HEADER), Field("entity", 2, entity, repeated=True))
 
 
+def with_fields(layout: Message, additions: Mapping[str, Message]) -> Message:
+    """A layout with further fields in the messages at some paths, such as `entity.vehicle`."""
+    for path, fields in additions.items():
+        layout = _with_fields_at(layout, path.split("."), fields)
+    return layout
+
+
+def _with_fields_at(layout: Message, path: list[str], fields: Message) -> Message:
+    if not path:
+        return (*layout, *fields)
+    for place, field in enumerate(layout):
+        if field.is_nested and field.name == path[0]:
+            wider = field._replace(type=_with_fields_at(field.type, path[1:], fields))
+            return (*layout[:place], wider, *layout[place + 1 :])
+    raise ValueError(f"The layout has no message {path[0]!r} to add fields to.")
+
+
 def without_fields(layout: Message, unwanted: Collection[Field]) -> Message:
     """A layout from which some fields are left out, at whatever depth they lie."""
     return tuple(

@@ -131,15 +131,6 @@ def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list
     return [future.result() for future in running]
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session of its own, with the settings of `spark` and, where it has none, these."""
-    session = spark.newSession()
-    for name, value in {**settings, **spark.conf.getAll}.items():
-        if session.conf.isModifiable(name) or name in settings:
-            session.conf.set(name, value)
-    return session
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -8,8 +8,10 @@ file source.
 Folder and file names are percent-encoded on disk, so that no feed id can point outside the root.
 """
 
+import os
 import uuid
 from collections.abc import Iterator
+from itertools import batched
 from typing import Protocol, Self
 from urllib.parse import quote, unquote
 
@@ -21,9 +23,14 @@ from pyspark.sql import functions as F
 from snapflow.functions.times import epoch_seconds
 from snapflow.session import compute, materialize, scratch_folder
 from snapflow.sources.paths import SharedPath
+from snapflow.sources.recordings import ANY_FILE_AGE
+from snapflow.sources.views import sql_text
+
+FILES_PER_BATCH = 100_000
 
 _LISTING = "file_path STRING, modified_at TIMESTAMP, size BIGINT, location STRING"
 _EMPTY_NAME = "%00"
+_MAX_PUSHED_PATHS = 2_000
 
 
 def catalogue(files: DataFrame) -> DataFrame:
@@ -84,9 +91,16 @@ class LandingArchive:
         return self._archive.drop("file_text")
 
     def load(self, chosen: DataFrame) -> DataFrame:
-        """Add `file_text` to rows that came from `files`."""
+        """Add `file_text` to rows that came from `files`.
+
+        A short list of paths is pushed into the scan, which then skips the parts without any.
+        """
         # With its true size known, `chosen` is the side that Spark broadcasts, if any.
-        return materialize(chosen, "chosen").join(self._archive.drop("modified_at"), "file_path")
+        chosen, texts = materialize(chosen, "chosen"), self._archive.drop("modified_at")
+        paths = [path for (path,) in chosen.select("file_path").head(_MAX_PUSHED_PATHS + 1)]
+        if len(paths) <= _MAX_PUSHED_PATHS:
+            texts = texts.where(f"file_path IN ({', '.join(map(sql_text, paths)) or 'NULL'})")
+        return chosen.join(texts, "file_path")
 
     def unpack(self, folder: "LandingFolder") -> None:
         """Write the files into a folder. With an empty `prefix`, it reports the archived paths."""
@@ -118,34 +132,23 @@ class LandingFolder:
 
         The listing is taken once, so files that land later don't slip into half of a job.
         """
-        filesystem, root = self._open()
-        prefix = self.prefix
+        return materialize(self._listing(), "listing")
 
-        def entries(folder: str) -> list[pyarrow.fs.FileInfo]:
-            return filesystem.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True))
+    def empty_files(self) -> DataFrame:
+        """The files that `stream` passes over because they have no content, with its columns."""
+        empty = self._listing().where("size = 0")
+        return empty.select("file_path", "modified_at", F.lit("").alias("file_text"))
 
-        def list_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _ in batches:
-                names = [entry.base_name for entry in entries(root) if not entry.is_file]
-                yield pa.record_batch({"folder": pa.array(names, pa.string())})
+    def locate(self, written: DataFrame) -> DataFrame:
+        """Add the `location` that `load` needs to rows of `folder` and `file_name`."""
+        _, root = self._open()
 
-        def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for folder in batch["folder"].to_pylist():
-                    found = [entry for entry in entries(f"{root}/{folder}") if entry.is_file]
-                    parent = f"{prefix}{_decode(folder)}/"
-                    listed = {
-                        "file_path": [parent + _decode(entry.base_name) for entry in found],
-                        "modified_at": [entry.mtime for entry in found],
-                        "size": [entry.size for entry in found],
-                        "location": [entry.path for entry in found],
-                    }
-                    if found:
-                        yield from pa.table(listed).to_batches(max_chunksize=10_000)
+        @F.arrow_udf("string")
+        def location(folders: pa.Array, names: pa.Array) -> pa.Array:
+            places = zip(folders.to_pylist(), names.to_pylist())
+            return pa.array([f"{root}/{_encode(folder)}/{_encode(name)}" for folder, name in places])
 
-        feeds = self.spark.range(1, numPartitions=1).mapInArrow(list_feeds, "folder STRING")
-        listing = self._spread(feeds, "folder").mapInArrow(list_files, _LISTING)
-        return materialize(listing, "listing")
+        return written.withColumn("location", location("folder", "file_name"))
 
     def load(self, chosen: DataFrame) -> DataFrame:
         """Add `file_text` to rows that came from `files`. Only those files are opened."""
@@ -183,8 +186,8 @@ class LandingFolder:
         rows = self._spread(files.select("folder", "file_name", "file_text"), "folder", "file_name")
         compute(rows.mapInArrow(write_files, "files BIGINT"))
 
-    def stream(self, files_per_batch: int = 100_000) -> DataFrame:
-        """`file_path` and `file_text` of the JSON files as they land, apart from empty ones."""
+    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """`file_path`, `modified_at` and `file_text` of JSON files as they land, unless empty."""
         files = self.spark.readStream.load(
             f"{self.root}/*",
             format="binaryFile",
@@ -192,17 +195,42 @@ class LandingFolder:
             pathGlobFilter="*.json",
             recursiveFileLookup=True,
             maxFilesPerTrigger=files_per_batch,
-            # By default Spark skips files whose time is a week behind that of the newest.
-            maxFileAge="36500d",
+            maxFileAge=ANY_FILE_AGE,
         )
         folder, name = (
             _decoded(F.element_at(F.split("path", "/"), position)) for position in (-2, -1)
         )
         return files.select(
             F.concat(F.lit(self.prefix), folder, F.lit("/"), name).alias("file_path"),
+            F.col("modificationTime").alias("modified_at"),
             F.col("content").cast("string").alias("file_text"),
         )
 
+    def _listing(self) -> DataFrame:
+        filesystem, root = self._open()
+        prefix = self.prefix
+
+        def list_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _ in batches:
+                names = [each.base_name for each in _entries(filesystem, root) if not each.is_file]
+                yield pa.record_batch({"folder": pa.array(names, pa.string())})
+
+        def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+                parent = f"{prefix}{_decode(folder)}/"
+                files = (each for each in _entries(filesystem, f"{root}/{folder}") if each.is_file)
+                for found in batched(files, 10_000):
+                    listed = {
+                        "file_path": [parent + _decode(entry.base_name) for entry in found],
+                        "modified_at": [entry.mtime for entry in found],
+                        "size": [entry.size for entry in found],
+                        "location": [entry.path for entry in found],
+                    }
+                    yield pa.record_batch(listed)
+
+        feeds = self.spark.range(1, numPartitions=1).mapInArrow(list_feeds, "folder STRING")
+        return self._spread(feeds, "folder").mapInArrow(list_files, _LISTING)
+
     def _open(self) -> tuple[pyarrow.fs.FileSystem, str]:
         """The file system and path of the root, which is resolved as Spark would resolve it."""
         uri = SharedPath(self.spark, self.root).uri().replace("s3a://", "s3://", 1)
@@ -215,6 +243,15 @@ class LandingFolder:
         return rows.repartition(min(partitions, 4 * cores), *columns)
 
 
+def _entries(filesystem: pyarrow.fs.FileSystem, folder: str) -> Iterator[pyarrow.fs.FileInfo]:
+    """What a folder holds. A mounted one is read entry by entry; Arrow lists others all at once."""
+    if isinstance(filesystem, pyarrow.fs.LocalFileSystem) and os.path.isdir(folder):
+        with os.scandir(folder) as found:
+            yield from (filesystem.get_file_info(entry.path) for entry in found)
+    else:
+        yield from filesystem.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True))
+
+
 def _encode(name: str) -> str:
     if not name.strip("."):
         return name.replace(".", "%2E") or _EMPTY_NAME

@@ -18,6 +18,10 @@ class SharedPath:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read(self) -> bytes:
         """The content of a small file."""
         stream = self._files.open(self._path)

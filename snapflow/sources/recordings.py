@@ -1,5 +1,7 @@
 """The recorded tables, read under declared schemas from a folder of Parquet tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapflow.schemas import (
@@ -12,6 +14,11 @@ from snapflow.schemas import (
     spark_schema,
     without_fields,
 )
+from snapflow.sources.views import sql_text
+
+BATCH_BYTES = 1 << 30
+# By default a stream skips files whose modification time is a week behind that of the newest.
+ANY_FILE_AGE = "3650000d"
 
 SNAPSHOT_TABLES = {
     VEHICLE_POSITIONS: "vehicle_snapshots",
@@ -57,6 +64,18 @@ def read_rows(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(location)
 
 
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """`file_path`, `file_size` and `file_modification_time` of the files at `location`, unopened."""
+    fields = ("file_path", "file_size", "file_modification_time")
+    return spark.read.load(location, "binaryFile").select([f"_metadata.{name}" for name in fields])
+
+
+def read_files(spark: SparkSession, location: str, table: str, paths: Iterable[str]) -> DataFrame:
+    """`read_rows` for only some of the paths that `list_files` gave."""
+    listed = ", ".join(map(sql_text, paths))
+    return read_rows(spark, location, table).where(f"_metadata.file_path IN ({listed})").select("*")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table from a folder of recordings."""
     return read_rows(spark, table_path(data_dir, table), table)
@@ -72,6 +91,14 @@ def read_trips(spark: SparkSession, data_dir: str, *stop_fields: str) -> DataFra
     return spark.read.schema(schema).parquet(table_path(data_dir, "trip_snapshots"))
 
 
-def stream_rows(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Parquet files as they arrive at `location`, under the declared schema of `table`."""
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(location)
+def stream_rows(
+    spark: SparkSession, location: str, table: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """Parquet files as they arrive at `location`, under the declared schema of `table`.
+
+    No file is too old. A backlog is taken in batches of about `batch_bytes`, oldest files first.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", ANY_FILE_AGE)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(location)

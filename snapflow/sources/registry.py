@@ -4,10 +4,16 @@ The joins carry no hint: Spark broadcasts such a table while its size is under t
 threshold and shuffles beyond it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.schemas import check_kinds
+from snapflow.sources.views import sql_text
+
+_MAX_PUSHED_VERSIONS = 32
 
 
 def feeds_of_kind(feeds: DataFrame, *kinds: str) -> DataFrame:
@@ -36,3 +42,16 @@ def after_cursors(rows: DataFrame, cursors: DataFrame) -> DataFrame:
         .where("version > latest_version OR (latest_version IS NULL AND version IS NOT NULL)")
         .drop("latest_version")
     )
+
+
+def may_be_from(first_versions: Mapping[str, int]) -> Column:
+    """A literal filter by which a scan skips other feeds, and what is before each feed's version.
+
+    With many feeds, those with similar versions share the least of them, so older rows may pass.
+    """
+    feeds = sorted(first_versions, key=first_versions.get)
+    terms = (
+        f"data_id IN ({', '.join(map(sql_text, group))}) AND version >= {first_versions[group[0]]}"
+        for group in batched(feeds, len(feeds) // _MAX_PUSHED_VERSIONS + 1)
+    )
+    return F.expr(" OR ".join(terms))

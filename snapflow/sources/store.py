@@ -9,7 +9,7 @@ store has one writer at a time.
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple, Self
@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructType
 from snapflow.operators.rows import join_null_safe
 from snapflow.session import scratch_folder, side_by_side
 from snapflow.sources.manifests import Manifests
+from snapflow.sources.views import create_view, point_view, select_folders
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +31,8 @@ IS_OPEN = "is_open"
 IS_DELETED = "is_deleted"
 
 _LOAD = "load_id"
+# The note that holds, by table, the catalog view that follows its commits.
+_VIEWS = "views"
 # A day of ten-second batches. Tidying leaves such loads alone, so it never stalls a stream long.
 _WRITES_IN_FULL_LOAD = 8_640
 # Payloads are read whole, and splitting them into columns makes writing them many times slower.
@@ -82,6 +85,10 @@ class _Table(NamedTuple):
     key: list[str]
     loads: list[_Load]
 
+    def stored_schema(self) -> StructType:
+        """The table's columns, and those that tell which rows are still visible."""
+        return StructType.fromJson(self.schema).add(IS_DELETED, "boolean").add(_LOAD, "string")
+
     def piled_up(self) -> int:
         """How many of the newest loads are still small and hold the same number of writes."""
         writes, alike = next(groupby(load.writes for load in reversed(self.loads)))
@@ -146,6 +153,20 @@ class Store:
         for table in self.tables:
             self.read(table).createOrReplaceTempView(table)
 
+    def name_table(
+        self, table: str, name: str, comment: str, columns: Mapping[str, str] | None = None
+    ) -> None:
+        """Let all sessions of the catalog read a table as `name`, always as of its last commit.
+
+        `columns` holds comments. The helper view `NAME_committed` appears in the catalog too.
+        """
+        committed, known = f"{name}_committed", self.notes.get(_VIEWS, {})
+        point_view(self.spark, committed, self._visible_sql(table))
+        create_view(self.spark, name, f"SELECT * FROM {committed}", comment, columns or {})
+        if known.get(table) != committed:
+            self.notes[_VIEWS] = known | {table: committed}
+            self.commit()
+
     def commit(self, *writes: Write) -> None:
         """Run the writes side by side, then make all of them and the notes visible at once."""
         if len({write.table for write in writes}) < len(writes):
@@ -213,6 +234,30 @@ class Store:
         self._manifests.publish(number, {"commits": number, "tables": listed, "notes": self.notes})
         self.commits, self._tables = number, tables
         logger.info("Commit %d of %s wrote %s.", number, self.root, ", ".join(changes))
+        for table, view in self.notes.get(_VIEWS, {}).items():
+            if table in changes:
+                point_view(self.spark, view, self._visible_sql(table))
+
+    def _visible_sql(self, name: str) -> str:
+        """What `read` returns, as SQL text."""
+        table = self._table(name)
+        columns = [f"`{column}`" for column in StructType.fromJson(table.schema).names]
+
+        def scan(upserts: bool) -> str:
+            folders = [f"{_LOAD}={load.id}" for load in table.loads if load.upserts == upserts]
+            layout = table.stored_schema(), table.partition_by
+            return select_folders(self.spark, f"{self.root}/{name}", folders, *layout, upserts)
+
+        rows, hidden = f"({scan(False)})", f"{IS_DELETED} IS TRUE"
+        if any(load.upserts for load in table.loads):
+            same_key = " AND ".join(f"own.`{key}` <=> later.`{key}`" for key in table.key)
+            rows = f"""({scan(False)} UNION ALL {scan(True)}) own ANTI JOIN ({scan(True)}) later
+                ON {same_key} AND own.{_LOAD} < later.{_LOAD}"""
+        if IS_OPEN in table.partition_by:
+            last_append = max((load.id for load in table.loads if load.appends), default="")
+            hidden += f" OR {IS_OPEN} AND {_LOAD} < '{last_append}'"
+            columns.remove(f"`{IS_OPEN}`")
+        return f"SELECT {', '.join(columns)} FROM {rows} WHERE NOT ({hidden})"
 
     def _visible(self, name: str, loads: Sequence[_Load]) -> DataFrame:
         rows = self._newest_rows(name, loads)
@@ -236,7 +281,7 @@ class Store:
 
     def _scan(self, name: str, loads: Sequence[_Load]) -> DataFrame:
         table = self._table(name)
-        schema = StructType.fromJson(table.schema).add(IS_DELETED, "boolean").add(_LOAD, "string")
+        schema = table.stored_schema()
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         rows = reader.parquet(*(self._folder(name, load.id) for load in loads)).select(schema.names)
         # Spark reads an empty text back from a folder name as null.

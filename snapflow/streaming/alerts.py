@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.operators.entities import alert_entities
-from snapflow.operators.rows import join_null_safe, keep_first, never_broadcast
-from snapflow.sources.recordings import stream_rows
+from snapflow.operators.rows import join_null_safe, keep_first, narrow_to, never_broadcast
+from snapflow.sources.recordings import BATCH_BYTES, stream_rows
 from snapflow.sources.store import Store, append
 from snapflow.streaming.replay import replay
 from snapflow.streaming.runner import run_into_store
@@ -18,10 +18,15 @@ _ARRIVAL_ORDER = ["landed_at", "version", "entity_index"]
 
 
 def send_notices(
-    spark: SparkSession, source: str, target: str, until_drained: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    until_drained: bool = False,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Append a row to `notices` when an alert first appears and when it gets a new headline."""
-    alerts = alert_entities(stream_rows(spark, source, "alert_snapshots"), "alert_id", "headers")
+    snapshots = stream_rows(spark, source, "alert_snapshots", batch_bytes)
+    alerts = alert_entities(snapshots, "alert_id", "headers")
     headline = F.get("headers", 0).text
     listings = alerts.where("alert_id IS NOT NULL").withColumn("headline", headline).drop("headers")
     run_into_store(listings, target, append_notices, until_drained)
@@ -30,12 +35,13 @@ def send_notices(
 def append_notices(listings: DataFrame, store: Store) -> None:
     """Append the first listing of each headline that the table lacks: it is its own memory.
 
-    Spark's streaming deduplication would keep any listing of a batch, not the first to land.
+    Spark's streaming deduplication would keep any listing of a batch, not the first to land. Of
+    the notices sent so far, only those of the batch's alerts are shuffled.
     """
     headlines = keep_first(listings, _HEADLINE_KEY, *_ARRIVAL_ORDER)
     debuts = keep_first(listings, _ALERT_KEY, *_ARRIVAL_ORDER)
     if NOTICES in store:
-        sent = never_broadcast(store.read(NOTICES))
+        sent = never_broadcast(narrow_to(store.read(NOTICES), debuts, _ALERT_KEY))
         headlines = join_null_safe(headlines, sent, _HEADLINE_KEY, "left_anti")
         debuts = debuts.join(sent.where("notice = 'new'"), _ALERT_KEY, "left_anti")
     new = debuts.select(*_HEADLINE_KEY, F.lit("new").alias("notice"))

@@ -1,36 +1,43 @@
-"""Live jobs on the landing folder: snapshot files into nested, typed bronze tables."""
+"""Live jobs on the landing folder: snapshot files into typed tables, a flat view and a history."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapflow.plans.ingest.flatten import POSITION_COMMENTS, create_positions_view
-from snapflow.plans.ingest.typed import (
-    REJECTED_DOCUMENTS,
-    as_rejected,
-    describe_documents,
-    parse_documents,
-    split_by_kind,
+from snapflow.operators.history import flag_late
+from snapflow.operators.rows import SNAPSHOT_KEY, not_among
+from snapflow.plans.history.table import HistoryTable
+from snapflow.plans.history.vehicles import VEHICLES, quarantine_duplicates
+from snapflow.plans.ingest.flatten import (
+    POSITION_COMMENTS,
+    SNAPSHOT_COMMENTS,
+    create_positions_view,
 )
+from snapflow.plans.ingest.typed import REJECTED_DOCUMENTS, append_by_kind, describe_documents
 from snapflow.schemas import FEED_KINDS, VEHICLE_POSITIONS, check_kinds
 from snapflow.session import cached, scratch_folder, session_settings
 from snapflow.sources.landing import LandingFolder, catalogue, is_snapshot_file
 from snapflow.sources.recordings import read_table
 from snapflow.sources.registry import feeds_of_kind
-from snapflow.sources.store import Store, append, upsert
+from snapflow.sources.store import Store, append
+from snapflow.streaming.history import LATE_SNAPSHOTS
 from snapflow.streaming.replay import replay_files
-from snapflow.streaming.runner import run_into_store, triggered
+from snapflow.streaming.runner import run_into_store
+
+# The note that holds the last commit whose snapshots the history has judged.
+_VERSIONED_UP_TO = "versioned up to commit"
 
 
 def snapshot_files(files: DataFrame, feeds: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Of files with their text, the snapshots of the registered feeds of these kinds."""
     wanted = feeds_of_kind(feeds, *kinds)
     snapshots = catalogue(files.where(is_snapshot_file())).join(wanted, "data_id")
-    return snapshots.select("file_path", "data_id", "feed_kind", "version", "file_text")
+    landed_at = F.col("modified_at").alias("landed_at")
+    return snapshots.select("file_path", "data_id", "feed_kind", "version", landed_at, "file_text")
 
 
 def load_snapshot_files(
@@ -39,24 +46,24 @@ def load_snapshot_files(
     target: str,
     kinds: Sequence[str] = FEED_KINDS,
     until_drained: bool = False,
+    next_stage: Callable[[Store], None] | None = None,
 ) -> None:
     """Append each new file to the table of its feed's kind at `target`, or to the quarantine.
 
-    Spark's file source passes over empty files. They are quarantined when the stream ends.
+    An empty file starts a batch but gives it no row, so each batch looks for those itself.
     """
     check_kinds(kinds)
 
     def append_documents(files: DataFrame, store: Store) -> None:
-        with cached(files):
-            tables = split_by_kind(files, "file_text", kinds)
-            store.commit(*(append(table, rows.hint("rebalance")) for table, rows in tables.items()))
+        empty = snapshot_files(folder.empty_files(), feeds, kinds)
+        if REJECTED_DOCUMENTS in store:
+            filed = store.read(REJECTED_DOCUMENTS).where("sample = ''")
+            empty = not_among(empty, filed, ["file_path"])
+        _append_files(files.unionByName(empty), store, kinds)
 
     with _many_small_files(folder.spark):
         files = snapshot_files(folder.stream(), feeds, kinds)
-        run_into_store(files, target, append_documents, until_drained)
-    empty = folder.files().where("size = 0").withColumn("file_text", F.lit(""))
-    rejected = as_rejected(snapshot_files(empty, feeds, kinds), "file_text")
-    Store(folder.spark, target).commit(upsert(REJECTED_DOCUMENTS, rejected, ["file_path"]))
+        run_into_store(files, target, append_documents, until_drained, next_stage=next_stage)
 
 
 def serve_vehicle_files(
@@ -65,26 +72,53 @@ def serve_vehicle_files(
     target: str,
     table: str,
     view: str,
+    history: str | None = None,
     until_drained: bool = False,
 ) -> None:
-    """Append new vehicle files to the catalog table `table`, and offer them flat as `view`.
+    """Keep landed vehicle files readable by name: nested as `table`, flat as `view`, and versioned.
 
-    The table lies under `target`. Spark's file sink logs what each batch wrote, so readers see
-    every file's snapshot exactly once.
+    The rows lie in the store at `target`. The names exist from the start, and show every session of
+    the catalog what has been committed. Without the name `history`, no history is kept.
     """
-    with _many_small_files(folder.spark):
-        files = snapshot_files(folder.stream(), feeds, [VEHICLE_POSITIONS]).drop("feed_kind")
-        writer = parse_documents(files, "file_text", VEHICLE_POSITIONS).writeStream
-        query = triggered(writer, target, until_drained).toTable(
-            table, format="parquet", path=f"{target}/{VEHICLE_POSITIONS}"
-        )
-        try:
-            create_positions_view(folder.spark, table, view)
-            query.awaitTermination()
-        finally:
-            query.stop()
-    folder.spark.catalog.refreshTable(table)
+    store, kinds = Store(folder.spark, target), [VEHICLE_POSITIONS]
+    if VEHICLE_POSITIONS not in store:
+        _append_files(snapshot_files(folder.empty_files(), feeds, kinds).limit(0), store, kinds)
+    purpose = "Every readable vehicle snapshot that has landed, late ones too, nested as published."
+    store.name_table(VEHICLE_POSITIONS, table, purpose, SNAPSHOT_COMMENTS)
     create_positions_view(folder.spark, table, view)
+    if history:
+        version_snapshots(store)
+        purpose = "Current and past vehicle positions: one row per state of a trip and vehicle."
+        HistoryTable(store, VEHICLES).name(history, purpose, SNAPSHOT_COMMENTS | POSITION_COMMENTS)
+    next_stage = version_snapshots if history else None
+    load_snapshot_files(folder, feeds, target, kinds, until_drained, next_stage)
+
+
+def version_snapshots(store: Store) -> None:
+    """Advance the history by the vehicle snapshots that the store has gained since the last call.
+
+    A snapshot is accepted if its version exceeds all that landed before it in its feed, where the
+    lesser path is first among equal times. The others go to `late_snapshots`.
+    """
+    history, done = HistoryTable(store, VEHICLES), store.notes.get(_VERSIONED_UP_TO, 0)
+    new = store.read(VEHICLE_POSITIONS, after=done).where(F.col("commit_number") > done)
+    arrival = F.min(F.struct("landed_at", "file_path")).alias("landed_at")
+    in_order = flag_late(history.pending(new.groupBy(SNAPSHOT_KEY).agg(arrival)))
+    verdicts = in_order.select("landed_at.file_path", "is_late")
+    store.notes[_VERSIONED_UP_TO] = store.commits
+    with cached(new.join(verdicts, "file_path", "left")) as judged:
+        accepted = judged.where("NOT is_late")
+        late = judged.where("is_late IS NOT FALSE").drop("is_late")
+        history.advance(
+            accepted,
+            append(LATE_SNAPSHOTS, late.withColumn("reason", F.lit("late_snapshot"))),
+            quarantine_duplicates(accepted),
+        )
+
+
+def _append_files(files: DataFrame, store: Store, kinds: Sequence[str]) -> None:
+    numbered = files.withColumn("commit_number", F.lit(store.commits + 1).cast("bigint"))
+    append_by_kind(numbered, "file_text", store, kinds)
 
 
 def _many_small_files(spark: SparkSession) -> AbstractContextManager:
@@ -118,13 +152,21 @@ def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_files_to_flat_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat view of positions after the recorded vehicle files have been streamed in."""
-    view = "streamed_vehicle_positions"
-    job = partial(
-        serve_vehicle_files,
-        feeds=read_table(spark, data_dir, "feeds"),
-        target=scratch_folder(spark, "vehicles"),
-        table=f"bronze_vehicle_files_{uuid.uuid4().hex}",
-        view=view,
-    )
-    replay_files(spark, data_dir, job)
-    return spark.read.table(view).select("file_path", "entity_index", "data_id", *POSITION_COMMENTS)
+    names = _replay_vehicle_files(spark, data_dir, table="vehicle_files", view="vehicle_positions")
+    flat = spark.read.table(names["view"])
+    return flat.select("file_path", "entity_index", "data_id", *POSITION_COMMENTS)
+
+
+def stream_files_to_vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history, read by its name, after the recorded vehicle files have passed the live chain."""
+    stems = {"table": "vehicle_files", "view": "vehicle_positions", "history": "vehicle_history"}
+    return spark.read.table(_replay_vehicle_files(spark, data_dir, **stems)["history"])
+
+
+def _replay_vehicle_files(spark: SparkSession, data_dir: str, **stems: str) -> dict[str, str]:
+    """Serve the recorded files under new catalog names that begin so, and return the names."""
+    run = uuid.uuid4().hex
+    names = {role: f"{stem}_{run}" for role, stem in stems.items()}
+    feeds, target = read_table(spark, data_dir, "feeds"), scratch_folder(spark, "vehicles")
+    replay_files(spark, data_dir, partial(serve_vehicle_files, feeds=feeds, target=target, **names))
+    return names

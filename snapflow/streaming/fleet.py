@@ -1,8 +1,7 @@
 """Live views of the fleet: five-minute windows, spells in service and trips without a vehicle.
 
-The last two carry from batch to batch only what lies near the horizon, in a table that is committed
-with their results. Results behind the horizon are final and appended once. Those ahead of it are
-provisional, so a table is complete whenever its stream stops.
+Each table is complete whenever its stream stops, and a batch costs the same however long the stream
+has run. The newest results are provisional: later batches may extend or withdraw them.
 """
 
 from functools import partial
@@ -13,21 +12,23 @@ from pyspark.sql import functions as F
 from snapflow.functions.documents import list_length, sum_over
 from snapflow.functions.times import epoch_seconds, time_slice
 from snapflow.operators.entities import vehicle_entities
-from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies
+from snapflow.operators.rows import SNAPSHOT_KEY, at_times_of, drop_copies, narrow_to
 from snapflow.operators.time_joins import band_join
+from snapflow.plans.ingest.bronze import update_day
 from snapflow.plans.transit.fleet import fleet_listings
 from snapflow.plans.transit.movements import VEHICLE_KEY
 from snapflow.session import cached
-from snapflow.sources.recordings import read_table, stream_rows
+from snapflow.sources.recordings import BATCH_BYTES, read_table, stream_rows
 from snapflow.sources.registry import with_agency
-from snapflow.sources.store import IS_OPEN, Store, append, replace
-from snapflow.streaming.lateness import CARRIED, admit, with_carried, with_watermark
+from snapflow.sources.store import IS_DELETED, IS_OPEN, Store, append, replace, upsert
+from snapflow.streaming.lateness import CARRIED, admit, is_in_time, with_carried, with_watermark
 from snapflow.streaming.replay import replay
 from snapflow.streaming.runner import keep_upserting, run_into_store
 
 WINDOWS = "fleet_windows"
 SESSIONS = "vehicle_sessions"
 UNTRACKED_TRIPS = "untracked_trips"
+TRIP_MENTIONS = "trip_mentions"
 
 WINDOW_S = 300
 # A vehicle that is unseen for longer has ended its session.
@@ -39,13 +40,17 @@ SEEN_WITHIN_S = 90
 
 
 def count_fleet_windows(
-    spark: SparkSession, source: str, target: str, until_drained: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    until_drained: bool = False,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Keep exact counts of snapshots, vehicles and trips per feed and window in `fleet_windows`.
 
     The state of a window is the set of its versions and ids, until the watermark has passed it.
     """
-    listings = fleet_listings(stream_rows(spark, source, "vehicle_snapshots"))
+    listings = fleet_listings(stream_rows(spark, source, "vehicle_snapshots", batch_bytes))
     sizes = F.collect_set(F.struct("version", "entities"))
     windows = (
         with_watermark(listings)
@@ -64,10 +69,14 @@ def count_fleet_windows(
 
 
 def track_sessions(
-    spark: SparkSession, source: str, target: str, until_drained: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    until_drained: bool = False,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Keep each vehicle's spells in service in `vehicle_sessions`."""
-    snapshots = stream_rows(spark, source, "vehicle_snapshots")
+    snapshots = stream_rows(spark, source, "vehicle_snapshots", batch_bytes)
     listed = vehicle_entities(snapshots, "vehicle_id", "trip_id")
     run_into_store(listed.where("vehicle_id IS NOT NULL"), target, update_sessions, until_drained)
 
@@ -85,15 +94,16 @@ def update_sessions(listed: DataFrame, store: Store) -> None:
         F.sort_array(F.collect_set("trip_id")).alias("trip_ids"),
     )
     starts, ends = F.col("starts"), F.col("ends")
-    unsettled = F.when(ends >= arrivals.horizon, starts)
-    is_open = ends + SESSION_GAP_S >= arrivals.horizon
+    unsettled = F.when(ends >= F.col("horizon"), starts)
+    is_open = ends + SESSION_GAP_S >= F.col("horizon")
     # The half second lets a piece reach one that starts exactly the allowed gap after its end.
     reach = F.make_interval(secs=ends - starts + SESSION_GAP_S + 0.5)
     session = F.session_window(F.timestamp_seconds(starts), reach)
     # Pieces that start in one gap-long cell are of one session. Joining them first leaves a busy
     # vehicle one row per cell for the session window, which sorts all rows of a vehicle.
     cell = time_slice(starts, SESSION_GAP_S)
-    with cached(_join_pieces(with_carried(sightings, store).distinct(), cell, unsettled)) as cells:
+    pieces = with_carried(sightings, store).distinct().join(arrivals.horizons, "data_id")
+    with cached(_join_pieces(pieces, cell, unsettled)) as cells:
         sessions = _join_pieces(cells, session).select(
             "data_id",
             "vehicle_id",
@@ -103,8 +113,8 @@ def update_sessions(listed: DataFrame, store: Store) -> None:
             F.size("trip_ids").cast("bigint").alias("trips"),
             is_open.alias(IS_OPEN),
         )
-        carried = _join_pieces(cells, unsettled, session).where(is_open)
-        store.commit(append(SESSIONS, sessions), replace(CARRIED, carried))
+        carried = _join_pieces(cells, unsettled, session).where(is_open).drop("horizon")
+        store.commit(append(SESSIONS, sessions), replace(CARRIED, carried), *arrivals.writes)
 
 
 def _join_pieces(pieces: DataFrame, *groups: Column) -> DataFrame:
@@ -112,6 +122,7 @@ def _join_pieces(pieces: DataFrame, *groups: Column) -> DataFrame:
     totals = {
         "starts": F.min("starts"),
         "ends": F.max("ends"),
+        "horizon": F.max("horizon"),
         "sightings": F.sum("sightings"),
         "trip_ids": F.sort_array(F.array_distinct(F.flatten(F.collect_set("trip_ids")))),
     }
@@ -129,6 +140,7 @@ def find_untracked_trips(
     target: str,
     feeds: DataFrame,
     until_drained: bool = False,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Append to `untracked_trips` the trips that are due at a stop but that no vehicle reports."""
 
@@ -139,27 +151,31 @@ def find_untracked_trips(
         is_canceled = update.trip.scheduleRelationship.eqNullSafe("CANCELED")
         return ~is_canceled & F.exists(update.stopTimeUpdate, is_near)
 
-    due = stream_rows(spark, trip_source, "trip_snapshots").withColumns(
+    due = stream_rows(spark, trip_source, "trip_snapshots", batch_bytes).withColumns(
         {"is_due": F.lit(True), "trip_ids": F.filter("entity.tripUpdate", is_due).trip.tripId}
     )
-    seen = stream_rows(spark, vehicle_source, "vehicle_snapshots").withColumns(
+    seen = stream_rows(spark, vehicle_source, "vehicle_snapshots", batch_bytes).withColumns(
         {"is_due": F.lit(False), "trip_ids": F.col("entity.vehicle.trip.tripId")}
     )
     mentions = due.drop("header", "entity").union(seen.drop("header", "entity"))
-    run_into_store(with_agency(mentions, feeds), target, update_untracked, until_drained)
+    counted = with_agency(mentions.where(is_in_time()), feeds)
+    run_into_store(counted, target, update_untracked, until_drained)
 
 
 def update_untracked(batch: DataFrame, store: Store) -> None:
-    """Decide the due trips. A finding is final once both streams have passed it by."""
-    is_due, version = F.col("is_due"), F.col("version")
-    mention_key = [*SNAPSHOT_KEY, "is_due"]
-    with cached(drop_copies(batch, mention_key)) as distinct:
-        arrivals = admit(distinct, store, is_due, ~is_due)
-        mentions = with_carried(arrivals.snapshots, store)
+    """Log which trips a batch has as due or as seen, and add or withdraw the findings that follow.
+
+    Only what the log holds within minutes of the batch is read, and nothing is rewritten. So either
+    stream may lag or fall silent for any time without losing a row or making batches dearer.
+    """
+    is_due, mention_key = F.col("is_due"), [*SNAPSHOT_KEY, "is_due"]
+    new = drop_copies(batch, mention_key).withColumn("update_ts", F.timestamp_seconds("version"))
+
+    def untracked(mentions: DataFrame) -> DataFrame:
         trips = mentions.withColumn("trip_id", F.explode(F.array_compact("trip_ids")))
-        due = trips.where(is_due).select("data_id", version, "trip_id", "agency_id")
-        seen = trips.where(~is_due).select(version.alias("seen_at"), "trip_id", "agency_id")
-        untracked = band_join(
+        due = trips.where(is_due).select("data_id", "version", "trip_id", "agency_id")
+        seen = trips.where(~is_due).select(F.col("version").alias("seen_at"), "trip_id", "agency_id")
+        return band_join(
             due.distinct(),
             seen.distinct(),
             ["trip_id", "agency_id"],
@@ -168,13 +184,25 @@ def update_untracked(batch: DataFrame, store: Store) -> None:
             band=(-SEEN_WITHIN_S, SEEN_WITHIN_S),
             how="left_anti",
         )
-        undecided_from = arrivals.horizon - SEEN_WITHIN_S
-        # A sighting is needed for as long as it is in reach of a trip that is not decided.
-        needed_from = F.when(is_due, undecided_from).otherwise(undecided_from - SEEN_WITHIN_S)
-        needed = mentions.where(version >= needed_from)
+
+    with cached(new.select("*", update_day())) as new:
+        earlier = new.limit(0)
+        if TRIP_MENTIONS in store:
+            # A new sighting reaches due trips, and those reach the sightings before it.
+            nearby = at_times_of(store.read(TRIP_MENTIONS), new, 2 * SEEN_WITHIN_S)
+            earlier = narrow_to(nearby, new.select("agency_id").distinct(), ["agency_id"])
+        before = untracked(earlier).withColumn(IS_DELETED, F.lit(True))
+        after = untracked(earlier.unionByName(new)).withColumn(IS_DELETED, F.lit(False))
+        changes = (
+            before.union(after)
+            .groupBy("data_id", "version", "trip_id", "agency_id")
+            .agg(F.count("*").alias("sides"), F.bool_and(IS_DELETED).alias(IS_DELETED))
+            .where("sides = 1")
+            .drop("sides")
+        )
         store.commit(
-            append(UNTRACKED_TRIPS, untracked.withColumn(IS_OPEN, version >= undecided_from)),
-            replace(CARRIED, drop_copies(needed, mention_key)),
+            upsert(UNTRACKED_TRIPS, changes, ["version", "trip_id", "data_id"]),
+            append(TRIP_MENTIONS, new.hint("rebalance", "update_day"), ["update_day"]),
         )
 
 

@@ -10,7 +10,7 @@ from snapflow.operators.rows import SNAPSHOT_KEY, drop_copies
 from snapflow.plans.history.table import HISTORY, HistoryTable
 from snapflow.plans.history.vehicles import VEHICLES
 from snapflow.session import cached
-from snapflow.sources.recordings import stream_rows
+from snapflow.sources.recordings import BATCH_BYTES, stream_rows
 from snapflow.sources.store import Store, append
 from snapflow.streaming.replay import replay
 from snapflow.streaming.runner import run_into_store
@@ -25,10 +25,11 @@ def maintain_history(
     spec: HistorySpec = VEHICLES,
     table: str = "vehicle_snapshots",
     until_drained: bool = False,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Apply the snapshots at `source`, which have the schema of `table`, as they arrive."""
-    apply_batch = partial(apply_snapshots, spec=spec)
-    run_into_store(stream_rows(spark, source, table), target, apply_batch, until_drained)
+    snapshots = stream_rows(spark, source, table, batch_bytes)
+    run_into_store(snapshots, target, partial(apply_snapshots, spec=spec), until_drained)
 
 
 def apply_snapshots(snapshots: DataFrame, store: Store, spec: HistorySpec = VEHICLES) -> None:

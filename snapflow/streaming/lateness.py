@@ -4,9 +4,9 @@ Snapshots that land more than `MAX_LATENESS_S` after their version are left out.
 which arrives in order of `landed_at`, has reached some moment, no version more than that much older
 can still come.
 
-For windows that version is Spark's watermark. But Spark holds back sessions and the unmatched rows
-of a join until the watermark has passed them, so the newest would be missing from their tables.
-Jobs that need those get the version as a number, the *horizon*, and decide in each batch.
+For windows that version is Spark's watermark. But Spark holds back sessions until the watermark has
+passed them, so the newest would be missing from their table. Sessions get that version as a number
+per feed, its *horizon*, and are decided in each batch.
 """
 
 from dataclasses import dataclass
@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.functions.times import MICROS
-from snapflow.sources.store import Store
+from snapflow.sources.store import Store, Write, append, replace
 
 MAX_LATENESS_S = 600
 # The table in which a batch leaves what the next one needs.
 CARRIED = "carried"
-
-_BEFORE_ALL = -(2**62)
+HORIZONS = "horizons"
+LEFT_OUT = "left_out_snapshots"
 
 
 def with_watermark(snapshots: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def with_watermark(snapshots: DataFrame) -> DataFrame:
     Snapshots that are dated after their own landing count, but don't move the watermark. Otherwise
     one feed with its clock set years ahead would make Spark drop the rows of all others.
     """
-    in_time = snapshots.where(_is_in_time())
+    in_time = snapshots.where(is_in_time())
     dated = in_time.withColumn("published_at", F.timestamp_seconds("version"))
     believable = dated.where("published_at <= landed_at")
     return believable.withWatermark("published_at", f"{MAX_LATENESS_S} seconds").union(
@@ -40,28 +40,31 @@ def with_watermark(snapshots: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The snapshots of a batch that count, and the least version that may follow them."""
+    """The rows of a batch that count, each feed's `horizon` after them, and the writes to commit."""
 
     snapshots: DataFrame
-    horizon: int
+    horizons: DataFrame
+    writes: tuple[Write, ...]
 
 
-def admit(batch: DataFrame, store: Store, *streams: Column) -> Arrivals:
-    """Leave out a batch's overdue snapshots, and note in the store how far the stream has come.
+def admit(batch: DataFrame, store: Store) -> Arrivals:
+    """Judge a batch against the horizons of its feeds, and move those on.
 
-    Where a batch mixes several streams, `streams` holds a condition for each, and the slowest sets
-    the horizon.
+    Only its own counted snapshots move a feed's horizon, so a slow uploader or a wrong `landed_at`
+    costs no other row. Snapshots that don't count are listed in `left_out_snapshots`: as 'overdue',
+    or as 'out_of_order' if they landed in time but were delivered after much later ones.
     """
-    streams = streams or (F.lit(True),)
-    before = store.notes.get("horizons", [_BEFORE_ALL] * len(streams))
-    oldest_allowed = F.unix_seconds("landed_at") - MAX_LATENESS_S
-    horizons = (
-        F.greatest(F.max(F.when(stream, oldest_allowed)), F.lit(least))
-        for stream, least in zip(streams, before)
-    )
-    store.notes["horizons"] = list(batch.agg(*horizons).first())
-    counted = batch.where(_is_in_time() & (F.col("version") >= min(before)))
-    return Arrivals(counted, min(store.notes["horizons"]))
+    reached = F.unix_seconds("landed_at") - MAX_LATENESS_S
+    none_yet = batch.select("data_id", reached.alias("horizon")).limit(0)
+    before = store.read(HORIZONS) if HORIZONS in store else none_yet
+    reason = F.when(~is_in_time(), "overdue").when(F.expr("version < horizon"), "out_of_order")
+    judged = batch.join(before, "data_id", "left").withColumn("reason", reason)
+    counted = judged.where("reason IS NULL").drop("horizon", "reason")
+    left_out = judged.dropna(subset="reason").select("data_id", "version", "landed_at", "reason")
+    moments = before.union(counted.select("data_id", reached))
+    horizons = moments.groupBy("data_id").agg(F.max("horizon").alias("horizon"))
+    writes = replace(HORIZONS, horizons), append(LEFT_OUT, left_out.distinct())
+    return Arrivals(counted, horizons, writes)
 
 
 def with_carried(rows: DataFrame, store: Store) -> DataFrame:
@@ -69,5 +72,6 @@ def with_carried(rows: DataFrame, store: Store) -> DataFrame:
     return rows.unionByName(store.read(CARRIED)) if CARRIED in store else rows
 
 
-def _is_in_time() -> Column:
+def is_in_time() -> Column:
+    """Whether a snapshot landed soon enough after its version to count."""
     return F.unix_micros("landed_at") <= (F.col("version") + MAX_LATENESS_S) * MICROS

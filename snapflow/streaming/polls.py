@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.functions.times import seconds_between
-from snapflow.operators.rows import on_days_of
+from snapflow.operators.rows import at_times_of
 from snapflow.plans.ingest.bronze import list_envelopes, merge_polls, update_day
 from snapflow.plans.ingest.polls import judge_polls
 from snapflow.session import cached
-from snapflow.sources.recordings import stream_rows
+from snapflow.sources.recordings import BATCH_BYTES, stream_rows
 from snapflow.sources.store import Store, append, upsert
 from snapflow.streaming.replay import replay
 from snapflow.streaming.runner import run_into_store
@@ -20,21 +20,31 @@ STALL_AFTER_S = 60
 
 
 def collect_polls(
-    spark: SparkSession, source: str, target: str, until_drained: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    until_drained: bool = False,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Stream the polls at `source` into the bronze table at `target`, each publication once.
 
     The table itself is the memory of what was seen. So a publication is remembered exactly when it
     is durable, no state grows in memory, and no watermark can drop an old header time.
     """
-    run_into_store(stream_rows(spark, source, "feed_polls"), target, merge_polls, until_drained)
+    polls = stream_rows(spark, source, "feed_polls", batch_bytes)
+    run_into_store(polls, target, merge_polls, until_drained)
 
 
 def watch_stalls(
-    spark: SparkSession, source: str, target: str, until_drained: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    until_drained: bool = False,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Keep the table `stalls` current: header times that a feed served for too long."""
-    good = judge_polls(stream_rows(spark, source, "feed_polls")).where("reason IS NULL")
+    judged = judge_polls(stream_rows(spark, source, "feed_polls", batch_bytes))
+    good = judged.where("reason IS NULL")
     polls = good.select("poll_id", "data_id", "polled_at", "blob_id", "update_ts", update_day())
     run_into_store(polls, target, update_stalls, until_drained)
 
@@ -49,7 +59,7 @@ def update_stalls(good_polls: DataFrame, store: Store) -> None:
     with cached(good_polls.distinct()) as new:
         polls = new
         if GOOD_POLLS in store:
-            earlier = on_days_of(store.read(GOOD_POLLS), new.select("update_day"))
+            earlier = at_times_of(store.read(GOOD_POLLS), new)
             polls = new.unionByName(earlier.join(new.select(group).distinct(), group, "left_semi"))
         served = polls.groupBy(group).agg(
             F.min("polled_at").alias("first_polled_at"),

@@ -1,7 +1,8 @@
 """Replaying recorded tables through a live job, to rebuild its tables or to try out a change.
 
 Every recorded row is delivered once, unchanged and in its order of arrival. The job is stopped
-after each delivery, so it resumes from its saved progress every time.
+after each delivery, so it resumes from its saved progress every time. A delivery is one batch,
+since its files are in no order among themselves, and there are enough for each to be of usual size.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.session import scratch_folder
-from snapflow.sources.landing import LandingArchive, LandingFolder
+from snapflow.sources.landing import FILES_PER_BATCH, LandingArchive, LandingFolder
 from snapflow.sources.paths import SharedPath
-from snapflow.sources.recordings import read_table
+from snapflow.sources.recordings import BATCH_BYTES, read_table, table_path
 from snapflow.sources.store import Store
 
 # A row holds a whole document, and a file of this many makes a good task for the stream.
@@ -30,10 +31,12 @@ def replay(
 ) -> Store:
     """Feed recorded tables to a job, and return the store that it wrote.
 
-    The job is called as `job(spark, *sources, target, until_drained=True)`.
+    The job is called as `job(spark, *sources, target, until_drained=True, batch_bytes=None)`.
     """
     folder = scratch_folder(spark, "replay")
     recorded = {f"{folder}/{table}": read_table(spark, data_dir, table) for table in tables}
+    size = sum(SharedPath(spark, table_path(data_dir, table)).size() for table in tables)
+    deliveries = max(deliveries, size // BATCH_BYTES + 1)
     delivery = _delivery_number(list(recorded.values()), arrival, deliveries)
     for inbox, rows in recorded.items():
         writer = rows.withColumn("held", delivery).write.partitionBy("held")
@@ -44,7 +47,7 @@ def replay(
         for inbox in recorded:
             if (held := SharedPath(spark, f"{inbox}/held={number}")).exists():
                 held.rename(SharedPath(spark, f"{inbox}/arrived-{number}"))
-        job(spark, *sources, target, until_drained=True)
+        job(spark, *sources, target, until_drained=True, batch_bytes=None)
     return Store(spark, target)
 
 
@@ -53,17 +56,30 @@ def replay_files(
 ) -> None:
     """Let the recorded files land in a new folder, for a job called as `job(folder, ...)`."""
     archive = read_table(spark, data_dir, "snapshot_files")
-    folder = LandingFolder.scratch(spark)
+    folder = _ReplayedFolder(archive)
+    deliveries = max(deliveries, archive.count() // FILES_PER_BATCH + 1)
     delivery = _delivery_number([archive], "modified_at", deliveries)
     for number in range(deliveries):
         LandingArchive(archive.where(delivery == number)).unpack(folder)
         job(folder, until_drained=True)
 
 
+class _ReplayedFolder(LandingFolder):
+    """A new landing folder whose stream tells when files once landed, not when they were copied."""
+
+    def __init__(self, archive: DataFrame) -> None:
+        spark = archive.sparkSession
+        super().__init__(spark, scratch_folder(spark, "landing"), prefix="")
+        self._landings = archive.select("file_path", "modified_at")
+
+    def stream(self, files_per_batch: int = 2**31 - 1) -> DataFrame:
+        return super().stream(files_per_batch).drop("modified_at").join(self._landings, "file_path")
+
+
 def _delivery_number(tables: Sequence[DataFrame], arrival: str, deliveries: int) -> Column:
     """A row's number, from 0, among about equally full ranges of the `arrival` time."""
     moment = F.unix_micros(arrival)
     moments = reduce(DataFrame.union, (table.select(moment.alias("moment")) for table in tables))
     shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = moments.approxQuantile("moment", shares, relativeError=0.01)
+    cuts = moments.approxQuantile("moment", shares, relativeError=0.03 / deliveries)
     return sum(((moment > int(cut)).cast("int") for cut in cuts), start=F.lit(0))

@@ -1,8 +1,8 @@
 """Live tables with one row per key, kept by streaming aggregation and upserts.
 
 Records may come in any order, so each aggregate is a minimum or maximum. Spark pre-aggregates them
-before the shuffle and keeps one small row of state per key. A batch writes only the keys that it
-touched.
+before the shuffle and keeps one small row of state per key. Keys are never forgotten, so the state
+is kept on disk. A batch writes only the keys that it touched.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from snapflow.operators.entities import POSITION, VEHICLE_COLUMNS
 from snapflow.operators.history import valid_changes
 from snapflow.plans.history.vehicles import VEHICLES
 from snapflow.plans.transit.movements import VEHICLE_KEY, located_vehicles
-from snapflow.sources.recordings import stream_rows
+from snapflow.sources.recordings import BATCH_BYTES, stream_rows
 from snapflow.sources.store import IS_DELETED
 from snapflow.streaming.replay import replay
 from snapflow.streaming.runner import keep_upserting
@@ -20,9 +20,20 @@ from snapflow.streaming.runner import keep_upserting
 REPLICA = "vehicles"
 LAST_POSITIONS = "last_positions"
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def replicate_changes(
-    spark: SparkSession, source: str, target: str, until_drained: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    until_drained: bool = False,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Apply the change records at `source` to the table `vehicles`.
 
@@ -31,29 +42,33 @@ def replicate_changes(
     """
     is_deleted = (F.col("change_type") == "delete").alias(IS_DELETED)
     rows = (
-        valid_changes(stream_rows(spark, source, "vehicle_changes"))
+        valid_changes(stream_rows(spark, source, "vehicle_changes", batch_bytes))
         .groupBy(VEHICLES.identity)
         .agg(F.max(F.struct("version", "change_id", is_deleted, *VEHICLES.tracked)).alias("record"))
         .select("*", "record.*")
         .select("data_id", "version", "change_id", *VEHICLE_COLUMNS, IS_DELETED)
     )
-    keep_upserting(rows, target, REPLICA, VEHICLES.identity, until_drained)
+    keep_upserting(rows, target, REPLICA, VEHICLES.identity, until_drained, _STATE_ON_DISK)
 
 
 def track_last_positions(
-    spark: SparkSession, source: str, target: str, until_drained: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    until_drained: bool = False,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Keep each vehicle's last plausible position in `last_positions`, also after it has left."""
     fields = ("trip_id", "position_update_ts")
     listing = F.struct(F.col("version").alias("last_version"), "entity_index", *fields, *POSITION)
     rows = (
-        located_vehicles(stream_rows(spark, source, "vehicle_snapshots"), *fields)
+        located_vehicles(stream_rows(spark, source, "vehicle_snapshots", batch_bytes), *fields)
         .groupBy(*VEHICLE_KEY)
         .agg(F.min("version").alias("first_version"), F.max(listing).alias("latest"))
         .select("data_id", "vehicle_id", "first_version", "latest.*")
         .drop("entity_index")
     )
-    keep_upserting(rows, target, LAST_POSITIONS, VEHICLE_KEY, until_drained)
+    keep_upserting(rows, target, LAST_POSITIONS, VEHICLE_KEY, until_drained, _STATE_ON_DISK)
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,21 @@
 """Running a stream into a store, each batch exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from snapflow.session import compute
+from snapflow.session import compute, session_settings
 from snapflow.sources.store import Store, upsert
 
 CYCLE = "10 seconds"
 
+# A stream copies the session's settings as it starts, so streams take turns at that.
+_STARTING = Lock()
 
-def triggered(writer: DataStreamWriter, target: str, until_drained: bool) -> DataStreamWriter:
+
+def _triggered(writer: DataStreamWriter, target: str, until_drained: bool) -> DataStreamWriter:
     """Keep the stream's progress under `target`, and run every `CYCLE` or until nothing is left."""
     writer = writer.option("checkpointLocation", f"{target}/_progress")
     if until_drained:
@@ -25,12 +29,16 @@ def run_into_store(
     apply_batch: Callable[[DataFrame, Store], None],
     until_drained: bool,
     output_mode: str = "append",
+    next_stage: Callable[[Store], None] | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Apply each batch to the store at `target`, and return when the stream ends.
 
     `apply_batch` makes one commit, which also records the batch's number. After a crash between
     that commit and Spark's own, Spark delivers the batch again, and it is not applied twice. A
-    stream that ends without any input leaves empty tables.
+    stream that ends without any input leaves empty tables. `next_stage` follows every batch, also
+    one that is delivered again, and must keep track of its own progress. `settings` hold for this
+    stream only.
     """
     spark = stream.sparkSession
 
@@ -40,13 +48,16 @@ def run_into_store(
         if number <= store.notes.get(marker, -1):
             # Stateful operators save their state only when the batch is computed.
             compute(batch)
-            return
-        store.notes[marker] = number
-        apply_batch(batch, store)
+        else:
+            store.notes[marker] = number
+            apply_batch(batch, store)
+        if next_stage:
+            next_stage(store)
         store.tidy()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
-    query = triggered(writer, target, until_drained).start()
+    with _STARTING, session_settings(spark, settings or {}):
+        query = _triggered(writer, target, until_drained).start()
     try:
         query.awaitTermination()
     finally:
@@ -56,11 +67,16 @@ def run_into_store(
 
 
 def keep_upserting(
-    aggregated: DataFrame, target: str, table: str, key: Sequence[str], until_drained: bool
+    aggregated: DataFrame,
+    target: str,
+    table: str,
+    key: Sequence[str],
+    until_drained: bool,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Keep a table equal to a streaming aggregate, writing only the rows that a batch changed."""
 
     def apply_batch(changed: DataFrame, store: Store) -> None:
         store.commit(upsert(table, changed, key))
 
-    run_into_store(aggregated, target, apply_batch, until_drained, output_mode="update")
+    run_into_store(aggregated, target, apply_batch, until_drained, "update", settings=settings)

@@ -156,9 +156,9 @@ def encode(message: dict, layout: Message = document_layout(*FEED_KINDS)) -> byt
         for item in [] if value is None else value if field.repeated else [value]:
             if field.type == "float":
                 parts += [varint(field.number * 8 + 5), struct.pack("<f", item)]
-            elif field.type in ("uint32", "uint64", "enum"):
+            elif field.type in ("int32", "uint32", "uint64", "enum"):
                 number = field.symbols.index(item) if field.symbols else int(item)
-                parts += [varint(field.number * 8), varint(number)]
+                parts += [varint(field.number * 8), varint(number % 2**64)]
             else:
                 content = item.encode() if field.type == "string" else encode(item, field.type)
                 parts += [varint(field.number * 8 + 2), varint(len(content)), content]

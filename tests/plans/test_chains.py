@@ -69,6 +69,19 @@ def test_landed_files_are_applied_once_even_if_mended_later(spark, store, tmp_pa
     assert history_values(store.read(HISTORY)) == history_of(*STATES)
 
 
+def test_the_greatest_path_and_the_newest_content_win_across_runs(spark, store, tmp_path):
+    def history_after(*files):
+        for name, state in files:
+            land(tmp_path, f"landing/f/{name}.json", document(0, STATES[state]))
+        folder = LandingFolder(spark, tmp_path / "landing")
+        apply_landed_files(folder, frame(spark, "feeds", [feed()]), store)
+        return history_values(store.read(HISTORY))
+
+    history_after(("30", 30), ("060", 30), ("130", 100))
+    assert history_after(("60", 60), ("130", 130)) == history_of(30, 60, 130)
+    assert history_after(("0060", 100), ("030", 100)) == history_of(30, 60, 130)
+
+
 @pytest.mark.parametrize("stage", [2, 3], ids=["before flat", "before history"])
 def test_the_poll_chain_gives_the_same_tables_after_a_stop(run_chain, stage):
     with crash_at_commit(stage):

@@ -5,16 +5,18 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from snapflow.plans.ingest.bronze import BRONZE
+from snapflow.plans.ingest.bronze import BRONZE, name_bronze
 from snapflow.plans.ingest.downloads import (
     DECODE_LOG,
+    FULL_LAYOUT,
     REJECTED_DOWNLOADS,
     decode_downloads_to_bronze,
+    decode_full_payloads,
     decode_vehicle_downloads,
     downloaded_positions,
     load_downloads,
 )
-from snapflow.schemas import FEED_KINDS, document_layout
+from snapflow.schemas import FEED_KINDS, Field, document_layout, with_fields
 from snapflow.sources.recordings import table_path
 from tests.builders import (
     document,
@@ -126,3 +128,43 @@ def test_recorded_positions_match_the_standard_runtime(spark, recorded_feeds, re
         for index, entity in enumerate(found_at(content, "entity"))
         for report in found_at(entity, "vehicle")
     )
+
+
+def test_a_callers_layout_reaches_the_named_table(spark, store):
+    layout = with_fields(FULL_LAYOUT, {"entity.vehicle": (Field("stopId", 7, "string"),)})
+    early = {"arrival": {"delay": -(2**31)}, "departure": {"delay": 0}}
+    entities = [
+        {"vehicle": {"stopId": "s", "position": {"speed": 12.3}}},
+        {"tripUpdate": {"stopTimeUpdate": [early]}},
+        {"alert": {"cause": "STRIKE"}},
+    ]
+    rows = [download(1, encode(document(5, entities), layout))]
+    load_downloads(frame(spark, "feed_downloads", rows), store, layout)
+    name_bronze(store, "wide_bronze")
+    load_downloads(frame(spark, "feed_downloads", rows), store, layout)
+    ((payload,),) = values(spark.newSession().sql("SELECT string(payload) FROM wide_bronze"))
+    assert json.loads(payload) == document(5, entities)
+
+
+def test_recorded_details_match_the_standard_runtime(spark, recorded_feeds):
+    decode = pytest.importorskip("tests.functions.protobuf_runtime").runtime_decoder(FULL_LAYOUT)
+    rows = pq.read_table(table_path(recorded_feeds, "feed_downloads")).drop_null()
+    stored = {}
+    for row in rows.sort_by([("fetched_at", "ascending"), ("download_id", "ascending")]).to_pylist():
+        content = decode(row["feed_bytes"])
+        if any(len(time) <= 10 for time in found_at(content, "header.timestamp")):
+            stored.setdefault((row["data_id"], row["blob_id"]), content)
+
+    def details(entity: dict) -> list:
+        of_vehicle = ["position.bearing", "position.speed", "currentStopSequence", "vehicle.label"]
+        paths = ["id", *(f"vehicle.{path}" for path in of_vehicle), "tripUpdate.trip.directionId"]
+        stops = found_at(entity, "tripUpdate.stopTimeUpdate")
+        delays = sorted(found_at(stops, "arrival.delay") + found_at(stops, "departure.delay"))
+        found = [*(found_at(entity, path) for path in paths), delays[:1], delays[-1:]]
+        return [min(each, default=None) for each in [*found, found_at(entity, "alert.cause")]]
+
+    assert values(decode_full_payloads(spark, recorded_feeds)) == in_order(
+        (*blob, index, *details(entity))
+        for blob, content in stored.items()
+        for index, entity in enumerate(found_at(content, "entity"))
+    )

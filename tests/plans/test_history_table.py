@@ -72,6 +72,38 @@ def test_snapshots_in_any_order_give_the_same_history(store, snapshots, seed):
     assert store.commits == commits
 
 
+@pytest.mark.parametrize("seed", [8, 9])
+def test_late_snapshots_are_spliced_in_where_columns_are_untracked(store, snapshots, seed):
+    rows = random_snapshots(seed)
+    random.Random(seed).shuffle(rows)
+    table = HistoryTable(store, MOVEMENTS)
+    table.rebuild(snapshots(rows[:30]))
+    table.repair(snapshots(rows))
+    table.advance(snapshots(rows))
+    assert history_values(table.rows()) == history_by_hand(rows, track_time=False)
+    assert table.repair(snapshots(rows)).isEmpty()
+
+
+def test_corrections_replace_any_applied_versions(store, snapshots):
+    rows, chance = random_snapshots(seed=10), random.Random(10)
+    rows = list({(row["data_id"], row["version"]): row for row in rows}.values())
+    table = HistoryTable(store, VEHICLES)
+    table.rebuild(snapshots(rows))
+    corrected = [*chance.sample(rows, 20), max(rows, key=lambda row: row["version"])]
+    for row in corrected:
+        row["entity"] = chance.choice(rows)["entity"]
+    table.repair(snapshots(corrected), corrections=True)
+    assert history_values(table.rows()) == (expected := history_by_hand(rows))
+    assert history_values(table.current()) == [row for row in expected if row[-1] is None]
+
+
+def test_advancing_by_nothing_commits_nothing(store, snapshots):
+    table, rows = HistoryTable(store, VEHICLES), snapshots(at_latitudes({1: 1.0, 2: 2.0}))
+    table.rebuild(rows)
+    table.advance(rows)
+    assert store.commits == 1
+
+
 def test_a_repair_reports_only_the_rows_that_change(store, snapshots):
     table = HistoryTable(store, VEHICLES)
     table.rebuild(snapshots(at_latitudes({10: 1.0, 20: 1.0, 30: 2.0, 40: 2.0})))
@@ -85,7 +117,7 @@ def test_a_repair_reports_only_the_rows_that_change(store, snapshots):
 
 
 def test_a_history_is_only_continued_as_it_was_tracked(store, snapshots):
-    HistoryTable(store, MOVEMENTS).rebuild(snapshots(at_latitudes({2: 1.0})))
+    HistoryTable(store, MOVEMENTS).rebuild(snapshots(at_latitudes({0: 1.0, 2: 1.0})))
     with pytest.raises(ValueError, match="stored history tracks"):
         HistoryTable(store, VEHICLES).advance(snapshots(at_latitudes({3: 1.0})))
     with pytest.raises(ValueError, match="rebuild it instead"):

@@ -45,7 +45,7 @@ def test_any_feed_id_stays_inside_the_root_and_is_read_back(spark, tmp_path):
     expected = sorted((f"{feed}/1.json", f"of {feed}") for feed in ODD_FEEDS)
     assert values(folder.load(folder.files()), "file_path", "file_text") == expected
     run_into_store(folder.stream(), target, lambda rows, to: to.commit(append("t", rows)), True)
-    assert values(Store(spark, target).read("t")) == expected
+    assert values(Store(spark, target).read("t"), "file_path", "file_text") == expected
 
 
 def test_writing_again_touches_only_files_that_differ(spark, tmp_path):

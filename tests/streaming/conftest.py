@@ -1,7 +1,11 @@
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
 
+from snapflow.streaming import runner
 from tests.builders import write_table
 
 
@@ -10,9 +14,11 @@ def deliver(spark, tmp_path):
     """A function that adds a file of rows to the inbox of their table, and returns the inbox."""
     numbers = count()
 
-    def add_file(table: str, rows: list[dict]) -> str:
+    def add_file(table: str, rows: list[dict], modified_at: int | None = None) -> str:
         draft = tmp_path / table / ".draft"
         write_table(draft, table, rows)
+        if modified_at:
+            os.utime(draft, (modified_at, modified_at))
         draft.rename(draft.with_name(f"{next(numbers)}.parquet"))
         return str(draft.parent)
 
@@ -22,3 +28,27 @@ def deliver(spark, tmp_path):
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def start_live(spark, monkeypatch):
+    """A function that starts an endless job, and returns one that waits for a condition."""
+    monkeypatch.setattr(runner, "CYCLE", "200 milliseconds")
+
+    def start(job, *arguments):
+        running = pool.submit(job, *arguments)
+
+        def wait_until(condition):
+            deadline = time.monotonic() + 90
+            while not condition():
+                assert time.monotonic() < deadline
+                assert not running.done(), running.result()
+                time.sleep(0.3)
+
+        wait_until(lambda: spark.streams.active)
+        return wait_until
+
+    with ThreadPoolExecutor() as pool:
+        yield start
+        for query in spark.streams.active:
+            query.stop()

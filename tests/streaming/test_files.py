@@ -4,12 +4,17 @@ import os
 
 import pytest
 
+from snapflow.plans.history.table import HistoryTable
+from snapflow.plans.history.vehicles import DUPLICATE_ENTITIES, VEHICLES
 from snapflow.plans.ingest.typed import REJECTED_DOCUMENTS
 from snapflow.schemas import TRIP_UPDATES, VEHICLE_POSITIONS
 from snapflow.sources.landing import LandingFolder
 from snapflow.sources.store import Store
 from snapflow.streaming.files import load_snapshot_files, serve_vehicle_files
-from tests.builders import document, feed, frame, land, trip, values, vehicle
+from snapflow.streaming.history import LATE_SNAPSHOTS
+from tests.builders import document, feed, frame, land, snapshot, trip, values, vehicle
+from tests.by_hand import history_by_hand, history_values
+from tests.failures import crash_at_commit
 
 
 @pytest.fixture
@@ -48,3 +53,63 @@ def test_the_flat_view_follows_the_named_table(spark, tmp_path, target, feeds):
         serve_vehicle_files(folder, feeds, target, "landed", "landed_flat", until_drained=True)
         assert spark.table("landed").count() == version
         assert spark.table("landed_flat").count() == 2 * version
+
+
+def state(version: int) -> list[dict]:
+    return [vehicle("a", latitude=float(version))] * 2
+
+
+def history_of(*versions: int) -> list[tuple]:
+    return history_by_hand([snapshot(version, state(version), "v") for version in versions])
+
+
+def land_at(root, version: int, landed: int) -> None:
+    land(root, ".draft", document(version, state(version)))
+    os.utime(root / ".draft", (landed, landed))
+    (root / "v").mkdir(exist_ok=True)
+    (root / ".draft").rename(root / f"v/{version}.json")
+
+
+def test_all_names_and_the_quarantine_are_current_while_the_stream_runs(
+    spark, tmp_path, target, feeds, start_live
+):
+    root, other = tmp_path / "landing", spark.newSession()
+    names = ("live_files", "live_flat", "live_history")
+    wait_until = start_live(serve_vehicle_files, LandingFolder(spark, root), feeds, target, *names)
+    assert [other.table(name).count() for name in names] == [0, 0, 0]
+    for count, version in enumerate((30, 60), 1):
+        land_at(root, version, landed=version)
+        wait_until(lambda: other.table("live_history").count() == count)
+        assert [other.table(name).count() for name in names] == [count, 2 * count, count]
+    land(root, "v/90.json", "")
+    wait_until(lambda: Store(spark, target).read(REJECTED_DOCUMENTS).count() == 1)
+
+    assert history_values(other.sql("SELECT * FROM live_history")) == history_of(30, 60)
+    for name in names:
+        assert other.catalog.getTable(name).description
+        assert all(column.description for column in other.catalog.listColumns(name))
+
+
+@pytest.mark.parametrize("stage", [1, 2], ids=["bronze", "history"])
+@pytest.mark.parametrize("once_published", [False, True], ids=["before", "after"])
+def test_the_chain_resumes_after_a_crash_at_any_stage(
+    spark, tmp_path, target, feeds, stage, once_published
+):
+    def serve():
+        folder = LandingFolder(spark, tmp_path / "landing")
+        serve_vehicle_files(folder, feeds, target, "kept_files", "kept_flat", "kept_history", True)
+
+    serve()
+    for landed, version in enumerate((30, 90, 60), 10**9):
+        land_at(tmp_path / "landing", version, landed)
+    with crash_at_commit(Store(spark, target).commits + stage, once_published):
+        serve()
+    serve()
+
+    store = Store(spark, target)
+    assert values(spark.table("kept_files"), "version") == [(30,), (60,), (90,)]
+    assert history_values(spark.table("kept_history")) == history_of(30, 90)
+    assert values(store.read(LATE_SNAPSHOTS), "version") == [(60,)]
+    assert values(store.read(DUPLICATE_ENTITIES), "version") == [(30,), (90,)]
+    HistoryTable(store, VEHICLES).repair(store.read(LATE_SNAPSHOTS))
+    assert history_values(spark.table("kept_history")) == history_of(30, 60, 90)

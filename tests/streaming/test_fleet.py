@@ -7,7 +7,7 @@ from snapflow.streaming.fleet import (
     find_untracked_trips,
     track_sessions,
 )
-from snapflow.streaming.lateness import CARRIED
+from snapflow.streaming.lateness import CARRIED, LEFT_OUT
 from tests.builders import feed, frame, snapshot, stop, trip, values, vehicle
 
 
@@ -43,7 +43,30 @@ def test_a_late_sighting_joins_two_sessions_and_a_long_one_stays_small(spark, de
     assert sessions_after(sighting(90_301, 90_302)) == [(0, 90_000, 301, 2), (90_301, 90_301, 1, 1)]
 
 
-def test_a_finding_is_withdrawn_while_the_vehicle_stream_may_still_answer(spark, deliver, target):
+def test_a_slow_feed_counts_and_what_is_left_out_is_listed(spark, deliver, target):
+    def run(*rows):
+        track_sessions(spark, deliver("vehicle_snapshots", rows), target, until_drained=True)
+
+    run(sighting(5_000, 5_001), sighting(10, landed=10**9, data_id="slow"))
+    run(sighting(4_000, 4_000, data_id="slow"), sighting(4_000, 4_000))
+    store = Store(spark, target)
+    sessions = values(store.read(SESSIONS), "data_id", "unix_seconds(start_ts)")
+    assert sessions == [("f", 5_000), ("slow", 4_000)]
+    left_out = values(store.read(LEFT_OUT), "data_id", "version", "reason")
+    assert left_out == [("f", 4_000, "out_of_order"), ("slow", 10, "overdue")]
+
+
+def test_a_backlog_drains_in_bounded_batches_in_the_order_of_its_files(spark, deliver, target):
+    for start in (2_400, 0, 3_600, 1_200):
+        rows = [sighting(version, version) for version in range(start, start + 1_200, 300)]
+        source = deliver("vehicle_snapshots", rows, modified_at=10**9 + start)
+    track_sessions(spark, source, target, until_drained=True, batch_bytes=1)
+    store = Store(spark, target)
+    assert store.commits == 4 and store.read(LEFT_OUT).isEmpty()
+    assert values(store.read(SESSIONS), "unix_seconds(end_ts)", "sightings") == [(4_500, 16)]
+
+
+def test_a_finding_is_withdrawn_whenever_the_vehicle_stream_answers(spark, deliver, target):
     feeds = frame(spark, "feeds", [feed("f"), feed("t", "trip_updates")])
 
     def run(trip_rows, vehicle_rows):
@@ -54,8 +77,12 @@ def test_a_finding_is_withdrawn_while_the_vehicle_stream_may_still_answer(spark,
     due = [trip(name, [stop(1, "s", 1_060)]) for name in ("ghost", "slow")]
     too_early = sighting(909, 910, "ghost")
     store = run([snapshot(1_000, due, "t"), snapshot(9_000, [], "t")], [too_early])
-    assert values(store.read_open(UNTRACKED_TRIPS), "trip_id") == [("ghost",), ("slow",)]
+    assert values(store.read(UNTRACKED_TRIPS), "trip_id") == [("ghost",), ("slow",)]
 
     store = run([], [sighting(1_090, 1_690, "slow"), sighting(9_000, 9_001)])
     assert values(store.read(UNTRACKED_TRIPS), "trip_id") == [("ghost",)]
-    assert store.read_open(UNTRACKED_TRIPS).isEmpty()
+    assert store.read(UNTRACKED_TRIPS, after=1).isEmpty()
+
+    store = run([snapshot(1_000, due, "t")], [])
+    assert values(store.read(UNTRACKED_TRIPS), "trip_id") == [("ghost",)]
+    assert run([], [sighting(910, 911, "ghost")]).read(UNTRACKED_TRIPS).isEmpty()

@@ -1,5 +1,4 @@
-import time
-from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -51,25 +50,31 @@ def test_a_stream_without_input_leaves_empty_tables(spark, tmp_path, target):
     assert Store(spark, target).read(BRONZE).isEmpty()
 
 
-def test_the_collector_keeps_running_on_its_cycle(spark, deliver, target, monkeypatch):
-    def wait_for_commit(number):
-        deadline = time.monotonic() + 60
-        while Store(spark, target).commits < number:
-            assert time.monotonic() < deadline and not running.done()
-            time.sleep(0.2)
+def test_a_file_of_any_age_is_loaded_exactly_once(spark, deliver, target):
+    def copy(source):
+        rows = stream_rows(spark, source, "feeds")
+        runner.run_into_store(rows, target, lambda batch, to: to.commit(append("t", batch)), True)
+
+    copy(deliver("feeds", [feed("a")]))
+    copy(deliver("feeds", [feed("backfilled")], modified_at=10**9))
+    copy(deliver("feeds", [feed("c")]))
+    assert values(Store(spark, target).read("t"), "data_id") == [("a",), ("backfilled",), ("c",)]
+
+
+def test_replicas_keep_their_state_on_disk_and_the_session_as_it_was(spark, deliver, target):
+    before = spark.conf.getAll
+    replicate_changes(spark, deliver("vehicle_changes", [change(1, "insert", "v")]), target, True)
+    assert "RocksDB" in Path(target, "_progress/offsets/0").read_text()
+    assert spark.conf.getAll == before
+
 
-    monkeypatch.setattr(runner, "CYCLE", "200 milliseconds")
+def test_the_collector_keeps_running_on_its_cycle(spark, deliver, target, start_live):
     source = deliver("feed_polls", [poll(1, "A", document(10**9, [])), poll(2, "B", None, "g")])
-    with ThreadPoolExecutor() as pool:
-        running = pool.submit(collect_polls, spark, source, target)
-        try:
-            wait_for_commit(1)
-            again, long_ago = document(10**9, []), document(0, [])
-            deliver("feed_polls", [poll(3, "A", again), poll(4, "B", long_ago, "g")])
-            wait_for_commit(2)
-        finally:
-            for query in spark.streams.active:
-                query.stop()
+    wait_until = start_live(collect_polls, spark, source, target)
+    wait_until(lambda: Store(spark, target).commits == 1)
+    again, long_ago = document(10**9, []), document(0, [])
+    deliver("feed_polls", [poll(3, "A", again), poll(4, "B", long_ago, "g")])
+    wait_until(lambda: Store(spark, target).commits == 2)
     store = Store(spark, target)
     assert values(store.read(BRONZE), "poll_id") == [(1,), (4,)]
     assert values(store.read(REJECTED_POLLS), "poll_id") == [(2,)]

@@ -7,7 +7,17 @@ import pytest
 from snapflow.catalog import recorded_jobs
 from snapflow.cli import COMMANDS, main
 from snapflow.sources.store import Store
-from tests.builders import document, download, feed, poll, snapshot, values, vehicle, write_table
+from tests.builders import (
+    document,
+    download,
+    feed,
+    land,
+    poll,
+    snapshot,
+    values,
+    vehicle,
+    write_table,
+)
 from tests.by_hand import history_by_hand, history_values
 
 SNAPSHOTS = [snapshot(version, [vehicle("v", latitude=version / 4)]) for version in (1, 2, 3)]
@@ -89,3 +99,18 @@ def test_verification_fails_until_the_history_has_caught_up(spark, snapflow, tmp
     snapflow(f"history --action advance {options}")
     snapflow(f"history --action verify {options}")
     assert values(Store(spark, tmp_path / "history").read("cursors")) == [("f", 3)]
+
+
+def test_from_landed_files_over_typed_tables_to_a_history_by_name(spark, snapflow, tmp_path):
+    write_table(tmp_path / "feeds", "feeds", [feed()])
+    advance = "history --action advance --source @typed --source-table vehicle_positions --target @h"
+    for count, row in enumerate(SNAPSHOTS[:2], 1):
+        land(tmp_path, f"landing/f/{row['version']}.json", document(row["version"], row["entity"]))
+        snapflow("stream-files --landing @landing --feeds @feeds --target @typed --until-drained")
+        snapflow(advance)
+        if count == 1:
+            snapflow("name --store @h --table history --name moves")
+        assert history_values(spark.sql("FROM moves")) == history_by_hand(SNAPSHOTS[:count])
+
+    snapflow("serve-files --landing @landing --feeds @feeds --target @served --until-drained")
+    assert history_values(spark.sql("FROM vehicle_history")) == history_by_hand(SNAPSHOTS[:2])

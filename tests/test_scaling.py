@@ -87,7 +87,7 @@ def test_a_batch_is_checked_only_against_the_days_that_it_touches(spark, store,
     stored = [envelope(str(day), day * 86_400, {}) for day in range(3)]
     adopt_envelopes(frame(spark, "bronze_envelopes", stored), store)
     batch = frame(spark, "bronze_envelopes", stored[1:2])
-    plan = plan_of(not_stored(batch, store, PUBLICATION_KEY, days_of=batch))
+    plan = plan_of(not_stored(batch, store, PUBLICATION_KEY, times_of=batch))
     assert re.search(r"PartitionFilters: .*update_day#\d+ = 1970-01-02", plan)
     assert not re.search(r"ReadSchema: .*payload", plan)
 
