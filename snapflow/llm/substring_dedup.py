@@ -15,14 +15,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapflow.llm.documents import DOCUMENT_KEY, having_notes, keyed_texts, with_notes
 from snapflow.llm.sieve import sift
 from snapflow.llm.text import WHITE_SPACE, matches_of, window_hashes
 from snapflow.llm.winnowing import extend, maximal, winnow, word_hashes
-from snapflow.operators.rows import never_broadcast, splittable
+from snapflow.operators.rows import evaluate_once, never_broadcast, splittable
 from snapflow.session import materialize
 
 _SEED_FIELDS = ["anchor", "context", "start", "at", "end"]
@@ -104,11 +104,9 @@ def _with_words(seeds: DataFrame, texts: DataFrame) -> DataFrame:
         context = F.slice("words", seed["start"] + 1, seed["end"] - seed["start"])
         return seed.withField("words", F.array_join(context, " "))
 
-    return (
-        having_notes(texts, materialize(requests, "requests"))
-        .withColumn("words", F.explode(F.array(matches_of("text", f"[^{WHITE_SPACE}]+"))))
-        .select(*DOCUMENT_KEY, F.inline(F.transform("requests", answered)))
-    )
+    asked = having_notes(texts, materialize(requests, "requests"))
+    split = evaluate_once(asked, words=matches_of("text", f"[^{WHITE_SPACE}]+"))
+    return split.select(*DOCUMENT_KEY, F.inline(F.transform("requests", answered)))
 
 
 def _extend_by_comparing(contexts: DataFrame, window: int) -> DataFrame:
@@ -128,26 +126,22 @@ def _extend_by_comparing(contexts: DataFrame, window: int) -> DataFrame:
 
 def _extend_to_windows(contexts: DataFrame, window: int) -> DataFrame:
     """Each window goes back only to its first document, so a common one is never a hot join key."""
-    hashed = contexts.withColumn("words", F.split("words", " ")).select(
-        *DOCUMENT_KEY, "anchor", "start", window_hashes(F.col("words"), window).alias("hashes")
-    )
+    seed = [*DOCUMENT_KEY, "start"]
+    hashes = F.posexplode(window_hashes(F.col("words"), window)).alias("skipped", "hash")
     own_windows = (
-        hashed.select("anchor", "doc_id", F.explode_outer("hashes").alias("hash"))
-        .groupBy("hash", "anchor")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id", "anchor")
-        .agg(F.collect_list("hash").alias("own"))
+        contexts.withColumn("words", F.split("words", " "))
+        .select(*seed, "anchor", hashes)
+        .withColumn("rank", F.rank().over(Window.partitionBy("hash", "anchor").orderBy("doc_id")))
+        .where("rank = 1")
+        .groupBy(*seed)
+        .agg(F.collect_list(F.col("start") + F.col("skipped")).alias("own"))
     )
-
-    def if_repeated(hashed_window: Column, skipped: Column) -> Column:
-        is_own = F.coalesce(F.array_contains("own", hashed_window), F.lit(False))
-        return F.when(~is_own, F.col("start") + skipped)
-
+    starts = F.sequence("start", F.col("end") - window)
+    repeated = F.array_except(starts, F.coalesce("own", F.array()))
     # All windows of a seed overlap in its anchor, so the repeated ones form a single stretch.
     return (
-        hashed.join(never_broadcast(own_windows), ["doc_id", "anchor"], "left")
-        .withColumn("starts", F.transform("hashes", if_repeated))
-        .select(*DOCUMENT_KEY, F.array_min("starts"), F.array_max("starts") + window)
+        contexts.join(never_broadcast(own_windows), seed, "left")
+        .select(*DOCUMENT_KEY, F.array_min(repeated), F.array_max(repeated) + window)
         .toDF(*_SPAN_FIELDS)
         .where("start IS NOT NULL")
     )

@@ -9,6 +9,7 @@ import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_WINDOWS_AT_ONCE = 16_384
 
 Span = tuple[int, int]
 
@@ -36,8 +37,11 @@ def winnow(hashes: np.ndarray, window: int, anchor_words: int) -> np.ndarray:
         return np.empty((5, 0), np.int64)
     factors = np.full(anchor_words, _MULTIPLIER).cumprod()
     grams = (sliding_window_view(hashes, anchor_words) @ factors).view(np.int64)
-    chosen = sliding_window_view(grams, window - anchor_words + 1).argmin(axis=1)
-    chosen += np.arange(len(chosen))
+    choices = sliding_window_view(grams, window - anchor_words + 1)
+    chosen = np.arange(len(choices))
+    for first in range(0, len(choices), _WINDOWS_AT_ONCE):
+        some = slice(first, first + _WINDOWS_AT_ONCE)
+        chosen[some] += choices[some].argmin(axis=1)
     starts = np.flatnonzero(np.diff(chosen, prepend=-1))
     ends, at = np.append(starts[1:], len(chosen)) + window - 1, chosen[starts]
     return np.stack([grams[at], span_digests(hashes, starts, ends), starts, at, ends])
