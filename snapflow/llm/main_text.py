@@ -3,12 +3,13 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from snapflow.llm.markup import Page, plain
+from snapflow.llm.markup import HEADING_TAGS, Page, plain
 from snapflow.llm.wrappers import TEXT, Node, align
 
 _MAX_LINK_SHARE = 0.6
 _LANDMARK_BONUS = 4.0
-# Boxes that repeat are records, such as comments and teasers, more often than parts of an article.
+_HEADLINE_BONUS = 2.0
+# Lists and repeated boxes hold comments and teasers more often than they hold an article.
 _RECORD_DISCOUNT = 0.25
 
 
@@ -32,35 +33,40 @@ def main_text(page: Page, wrapper: Node | None) -> str:
     part, chosen = _weigh(page.tree, wrapper), []
     while part and part.node.tag != "article":
         place, heaviest = max(enumerate(part.parts), key=lambda entry: entry[1].weight)
-        if heaviest.node.label.startswith("#"):
+        if heaviest.node.is_group or not heaviest.parts:
             break
-        stands_out = heaviest.weight > part.weight / 2 and not heaviest.repeated
+        others = sum(inner.weight for inner in part.parts) - heaviest.weight
+        stands_out = heaviest.weight > others and not heaviest.repeated
         if not (stands_out or heaviest.has_headline or part.node is page.tree):
             break
         chosen += [before for before in part.parts[:place] if before.has_headline]
-        part = heaviest._replace(weight=sum(inner.weight for inner in heaviest.parts))
+        part = heaviest
     numbers = sorted(number for each in [*chosen, part] if each for number in _blocks(each))
     return "\n\n".join(plain(page.blocks[number]) for number in numbers)
 
 
-def _weigh(node: Node, known: Node | None, in_headline: bool = False) -> _Part | None:
+def _weigh(node: Node, known: Node | None, parent_tag: str = "") -> _Part | None:
     if node.furniture:
         return None
     seen = known or node
     if node.label == TEXT:
-        is_links = seen.link_chars > _MAX_LINK_SHARE * seen.chars and not in_headline
-        if is_links or seen.is_template:
+        is_headline = parent_tag == "h1"
+        is_links = seen.link_chars > _MAX_LINK_SHARE * seen.chars and not is_headline
+        # Articles may well draw their headings from a short list.
+        if is_links or seen.is_template and (seen.is_fixed or parent_tag not in HEADING_TAGS):
             return None
-        return _Part(node, seen.chars / seen.pages, False, in_headline, [])
+        return _Part(node, seen.chars / seen.pages, False, is_headline, [])
     pairs = align(known, node) if known else ((None, child) for child in node.children)
-    in_headline |= node.tag == "h1"
-    parts = [part for match, child in pairs if child and (part := _weigh(child, match, in_headline))]
+    tag = parent_tag if node.is_group else node.tag
+    parts = [part for match, child in pairs if child and (part := _weigh(child, match, tag))]
     if not parts:
         return None
     weight = sum(part.weight for part in parts)
     if node.tag in ("article", "main"):
         weight *= _LANDMARK_BONUS
-    if seen.repeated and not node.label.startswith("#"):
+    elif any(part.has_headline and part.node.is_group for part in parts):
+        weight *= _HEADLINE_BONUS
+    if node.tag in ("ul", "ol") or seen.repeated and not node.is_group:
         weight *= _RECORD_DISCOUNT
     return _Part(node, weight, seen.repeated, any(part.has_headline for part in parts), parts)
 

@@ -4,9 +4,8 @@ import re
 from html import unescape
 from itertools import groupby
 from typing import NamedTuple
-from zlib import crc32
 
-from snapflow.llm.wrappers import PROSE, TEXT, Node, fold_repeats, generalise
+from snapflow.llm.wrappers import PROSE, TEXT, Node, fold_repeats, generalise, sketch_bit
 
 # A comment, a declaration, an element whose content is no text, or a tag with its attributes.
 _MARKUP = re.compile(
@@ -18,10 +17,12 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LETTERS = re.compile("[a-z]+")
+_NAME_WORD = re.compile("(?<![a-z0-9])([a-z]+)[0-9]{0,3}(?![a-z0-9])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 
 # HTML elements, by the part that they play in a page.
-PROSE_TAGS = {*"p h1 h2 h3 h4 h5 h6 ul ol dl li dt dd blockquote pre".split(), TEXT}
+HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = {*HEADING_TAGS, *"p ul ol dl li dt dd blockquote pre".split(), TEXT}
 _FURNITURE_TAGS = set("nav aside header footer form menu dialog".split())
 _BOX_TAGS = set(
     """article main section div center table thead tbody tfoot tr td th caption figure figcaption
@@ -39,7 +40,7 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"tr", "td", "th"},
 }
-_ENDED_BY_ANY = set("p h1 h2 h3 h4 h5 h6".split())
+_ENDED_BY_ANY = {"p", *HEADING_TAGS}
 # Words in a class, id or role that mark what surrounds an article.
 _FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement banner promo sponsor sponsored nav navbar navigation menu
@@ -83,7 +84,7 @@ class _Reader:
 
     def __init__(self) -> None:
         self._open, self._tags = [Node("#page")], ["#page"]
-        self._blocks, self._pieces = [], []
+        self._blocks, self._own_blocks, self._pieces = [], [], []
         self._link_chars, self._in_link = 0, False
         self._muted_by, self._muted_depth = None, 0
 
@@ -126,10 +127,10 @@ class _Reader:
         root = self._open[0]
         while self._open:
             self._close()
-        # Copies of an article must count as one witness, whatever else differs between them.
-        witnesses = (crc32(max(self._blocks, key=len, default="").encode()),)
+        # Copies of an article count as one witness, even if their menus and adverts differ.
+        witness = sketch_bit("".join(self._own_blocks))
         for node in root.walk():
-            node.pages, node.witnesses = 1, witnesses if node.literal is not None else ()
+            node.pages, node.witnesses = 1, witness if node.label == TEXT else 0
         return Page(root, self._blocks)
 
     def _start_block(self, tag: str, name: str, is_furniture: bool) -> None:
@@ -153,9 +154,11 @@ class _Reader:
             return
         if block := "".join(self._pieces).strip():
             text = Node(TEXT, chars=len(block), link_chars=min(self._link_chars, len(block)))
-            text.literal, text.blocks = crc32(block.encode()), [len(self._blocks)]
+            text.texts, text.blocks = sketch_bit(block), [len(self._blocks)]
             self._open[-1].children.append(text)
             self._blocks.append(block)
+            if 2 * text.link_chars < text.chars and not any(node.furniture for node in self._open):
+                self._own_blocks.append(block)
         self._pieces, self._link_chars = [], 0
 
     def _close(self) -> str:
@@ -173,7 +176,7 @@ def _describe(attributes: str) -> tuple[str, bool]:
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     name = "-".join(_LETTERS.findall(next(iter(names.split()), "")))[:_MAX_LABEL_CHARS]
-    return name, is_hidden or not _FURNITURE_WORDS.isdisjoint(_LETTERS.findall(names))
+    return name, is_hidden or not _FURNITURE_WORDS.isdisjoint(_NAME_WORD.findall(names))
 
 
 def _fold_prose(siblings: list[Node]) -> list[Node]:

@@ -6,9 +6,11 @@ has several times becomes a repeated group. Tags nest, so the expression is kept
 """
 
 import json
+import math
 from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from zlib import crc32
 
 TEXT = "#text"
 # Running text: paragraphs, headings and lists in any order and number, as in `(h2? p? ul?)+`.
@@ -16,14 +18,19 @@ PROSE = "#prose"
 # Several siblings that repeat together, as in `(div.question div.answer)+`.
 SQUARE = "#square"
 
-# A text is part of the site's template once this many different pages agree on it.
-_WITNESSES = 3
+# A slot is part of the site's template if this many different pages share each of its texts.
+_PAGES_PER_TEXT = 3
+_SKETCH_BITS = 512
 _MAX_SQUARE = 4
 
 
 @dataclass(slots=True)
 class Node:
-    """An element, group or text of a wrapper, with what the pages that had it have shown."""
+    """An element, group or text of a wrapper, with what the pages that had it have shown.
+
+    `texts` and `witnesses` sketch the distinct texts of a slot and the distinct pages that had it,
+    with one `sketch_bit` each. Only the nodes of a single page have `blocks`.
+    """
 
     label: str
     furniture: bool = False
@@ -32,8 +39,8 @@ class Node:
     pages: int = 0
     chars: int = 0
     link_chars: int = 0
-    literal: int | None = None
-    witnesses: tuple[int, ...] = ()
+    texts: int = 0
+    witnesses: int = 0
     children: list["Node"] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
 
@@ -42,10 +49,20 @@ class Node:
         """The label without its class."""
         return self.label.partition(".")[0]
 
+    @property
+    def is_group(self) -> bool:
+        """Whether this node only holds siblings together, and is no element itself."""
+        return self.label in (PROSE, SQUARE)
+
+    @property
+    def is_fixed(self) -> bool:
+        """Whether this text has always been the same."""
+        return self.texts.bit_count() == 1
+
     @property
     def is_template(self) -> bool:
-        """Whether this text has been the same on enough different pages."""
-        return self.literal is not None and len(self.witnesses) == _WITNESSES
+        """Whether different pages keep showing the same few texts here, as adverts rotate."""
+        return _distinct(self.witnesses) >= _PAGES_PER_TEXT * _distinct(self.texts)
 
     def walk(self) -> list["Node"]:
         """This node and all below it, parents first."""
@@ -57,19 +74,24 @@ class Node:
     def __str__(self) -> str:
         inner = "".join(map(str, self.children))
         if self.label == TEXT:
-            inner = "{slot}" if self.literal is None else "{fixed}"
+            inner = "{fixed}" if self.is_fixed else "{slot}"
         elif not self.label.startswith("#"):
             inner = f"<{self.label}>{inner}</{self.tag}>"
         count = ["", "?", "+", "*"][self.optional + 2 * self.repeated]
         return f"({inner}){count}" if count else inner
 
 
+def sketch_bit(text: str) -> int:
+    """The bit that stands for a text where distinct ones are counted."""
+    return 1 << crc32(text.encode()) % _SKETCH_BITS
+
+
 def dumps(wrapper: Node) -> str:
     """A wrapper as JSON. It holds counts and hashes, but no text of any page."""
 
     def fields(node: Node) -> list:
         flags = [node.furniture, node.optional, node.repeated]
-        evidence = [node.pages, node.chars, node.link_chars, node.literal, node.witnesses]
+        evidence = [node.pages, node.chars, node.link_chars, node.texts, node.witnesses]
         return [node.label, *map(int, flags), *evidence, node.children]
 
     return json.dumps(wrapper, default=fields, separators=(",", ":"))
@@ -94,10 +116,8 @@ def generalise(wrapper: Node, other: Node) -> Node:
         wrapper.chars += other.chars
         wrapper.link_chars += other.link_chars
         wrapper.blocks += other.blocks
-        if wrapper.literal != other.literal:
-            wrapper.literal, wrapper.witnesses = None, ()
-        elif wrapper.literal is not None:
-            wrapper.witnesses = tuple(sorted({*wrapper.witnesses, *other.witnesses})[:_WITNESSES])
+        wrapper.texts |= other.texts
+        wrapper.witnesses |= other.witnesses
         return wrapper
     children = []
     for mine, theirs in align(wrapper, other):
@@ -144,6 +164,11 @@ def prune(wrapper: Node, max_nodes: int) -> Node:
     return wrapper
 
 
+def _distinct(sketch: int) -> float:
+    """About how many values have set these bits (Whang et al., 1990)."""
+    return -_SKETCH_BITS * math.log1p(-sketch.bit_count() / (_SKETCH_BITS + 1))
+
+
 def _labels(nodes: list[Node]) -> list[str]:
     return [node.label for node in nodes]
 

@@ -86,7 +86,17 @@ def test_only_a_wrapper_knows_the_template_inside_an_article():
 
 def test_copies_of_a_page_dont_make_its_article_a_template():
     html, article = made_page("semantic", 4)
-    assert main_text(parse_page(html), wrapper_of(*[html] * 9)) == article
+    copies = [f"{html}<footer>{prose(number, 90)}</footer>" for number in range(9)]
+    assert main_text(parse_page(html), wrapper_of(*copies)) == article
+
+
+def test_adverts_that_rotate_are_template_but_recurring_headings_are_not():
+    def page(number: int) -> str:
+        heading, advert = f"Part {number % 2}", f"Buy thing {number % 5}"
+        return f'<h2>{heading}</h2><p>{prose(number, 9)}<div class="q">{advert}</div>'
+
+    wrapper = wrapper_of(*map(page, range(40)))
+    assert main_text(parse_page(page(3)), wrapper) == f"Part 1\n\n{prose(3, 9)}"
 
 
 def test_what_a_pruned_wrapper_lacks_is_still_extracted():
