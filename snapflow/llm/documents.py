@@ -7,7 +7,7 @@ its text. Rows that agree in both are repeats of one document and share its find
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapflow.llm.sieve import sift
+from snapflow.llm.sieve import USEFUL_KEYS, sift
 from snapflow.llm.text import or_empty
 from snapflow.operators.rows import join_null_safe, keep_first, never_broadcast
 from snapflow.session import materialize
@@ -45,6 +45,8 @@ def having_notes(rows: DataFrame, notes: DataFrame) -> DataFrame:
 
 def with_notes(rows: DataFrame, notes: DataFrame) -> DataFrame:
     """All keyed rows with the columns of their note, or nulls. Most without one stay in place."""
+    if notes.count() > USEFUL_KEYS:
+        return join_null_safe(rows, never_broadcast(notes), DOCUMENT_KEY, "left")
     suspects = sift(rows, notes, *DOCUMENT_KEY)
     others = sift(rows, notes, *DOCUMENT_KEY, how="left_anti")
     noted = join_null_safe(suspects, never_broadcast(notes), DOCUMENT_KEY, "left")

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CELL_BITS = 20
+# With more keys than this, most rows pass.
+USEFUL_KEYS = 64 << _CELL_BITS
 
 
 def sift(rows: DataFrame, wanted: DataFrame, *keys: str, how: str = "left_semi") -> DataFrame:
@@ -11,7 +13,7 @@ def sift(rows: DataFrame, wanted: DataFrame, *keys: str, how: str = "left_semi")
 
     Each wanted key sets one of 2**26 bits, which are broadcast as at most 2**20 pairs of numbers
     however many keys there are. A wanted row always passes. Of the others, the same share passes
-    as bits are set, so an exact join must follow, and beyond some 100 million keys little is saved.
+    as bits are set, so an exact join must follow.
     """
     hashed = F.xxhash64(*keys)
     cell = F.shiftrightunsigned(hashed, 64 - _CELL_BITS)

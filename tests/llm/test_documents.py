@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from snapflow.llm.documents import apply_verdicts, keyed
@@ -14,7 +15,9 @@ def test_the_sieve_passes_all_wanted_rows_and_few_others(spark):
     assert sift(rows, wanted, "id", how="left_anti").count() == 50_000 - len(passed)
 
 
-def test_verdicts_reach_the_right_rows_whatever_their_ids(spark):
+@pytest.mark.parametrize("useful_keys", [0, 100], ids=["plain join", "sifted"])
+def test_verdicts_reach_the_right_rows_whatever_their_ids(spark, monkeypatch, useful_keys):
+    monkeypatch.setattr("snapflow.llm.documents.USEFUL_KEYS", useful_keys)
     rows = [(1, "a", True), (1, "b", False), (None, "c", True), (None, "d", False)]
     rows += [(2, "all", True)] * 2 + [(3, "none", False)] * 2
     rows += [(4, "one", False), (4, "one", True), (4, "one", False)]
