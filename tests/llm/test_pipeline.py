@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from snapflow.llm.tables import read_corpus
@@ -11,14 +12,28 @@ FILTERS = dict(corpus_pipeline.STAGES[:-1])
 PIECE = ("doc_id", "piece", "start", "length", "ids_crc32")
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, corpus_texts):
+@pytest.fixture
+def with_near_copies(spark, corpus, tmp_path) -> str:
+    """The corpus, in which long documents come again with one more word."""
+    docs = read_corpus(spark, corpus, "documents")
+    changes = {"doc_id": F.col("doc_id") + 10**6, "text": F.concat("text", F.lit(" again"))}
+    copies = docs.where("n_chars > 10000").withColumns(changes)
+    docs.union(copies).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        read_corpus(spark, corpus, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+def test_each_stage_acts_on_what_the_last_one_kept(spark, with_near_copies):
+    corpus = with_near_copies
     docs, kept = read_corpus(spark, corpus, "documents"), []
     for name, stage in FILTERS.items():
         columns, docs = docs.dtypes, materialize(stage(spark, docs, corpus), name)
         assert docs.dtypes == columns
         kept.append(values(docs, "doc_id", "text"))
+    given = stored(corpus, "documents", "doc_id", "text")
     civil, distinct, dissimilar, clean = kept
-    assert set(corpus_texts) > set(civil) > set(distinct) > set(dissimilar) > set(clean)
+    assert set(given) > set(civil) > set(distinct) > set(dissimilar) > set(clean)
 
     marks, stayed = stored(corpus, "labels", "doc_id", "toxic"), dict(civil)
     assert sum(toxic == (doc_id in stayed) for doc_id, toxic in marks) <= 0.04 * len(marks)
