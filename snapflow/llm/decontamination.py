@@ -45,7 +45,7 @@ def benchmark_matches(
     min_tokens: int = 13,
     min_consistency: float = 0.85,
 ) -> DataFrame:
-    """The document key, `item_id`, `item_tokens`, `matched_tokens` and `changed_slots` of each leak.
+    """Per leak: the document key, `item_id`, `item_tokens`, `matched_tokens`, `changed_slots`.
 
     Every run of `window` template tokens of a document is hash-joined with those of the benchmark.
     Windows at the same offset form one passage. It counts if it fills the item's slots

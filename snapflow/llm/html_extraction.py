@@ -42,10 +42,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """`page_id`, `url` and the main `text` of each row of `pages`, whatever its id.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left
-    out. References are decoded, white space in a block becomes one space, and blocks are joined by
-    an empty line. Null or empty `html`, or a page without an article, gives the empty text. A page
-    whose host is missing or has no wrapper is judged by its own markup.
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are
+    left out. References are decoded, white space in a block becomes one space, and blocks are
+    joined by an empty line. Null or empty `html`, or a page without an article, gives the empty
+    text. A page whose host is missing or has no wrapper is judged by its own markup.
 
     Wrappers are broadcast up to `MAX_BROADCAST_BYTES`; beyond that, pages are shuffled to them.
     """

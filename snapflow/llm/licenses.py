@@ -52,17 +52,15 @@ def scan_licenses(
         .groupBy("row")
         .agg(F.collect_list(F.struct(word, "template", "label", "containment")).alias("matches"))
     )
-    return (
-        blocks.where("start = 0")
-        .join(never_broadcast(matches), "row", "left")
-        .select("doc_id", "n_words", F.sort_array(F.coalesce("matches", F.array())).alias("matches"))
-    )
+    in_order = F.sort_array(F.coalesce("matches", F.array())).alias("matches")
+    matched = blocks.where("start = 0").join(never_broadcast(matches), "row", "left")
+    return matched.select("doc_id", "n_words", in_order)
 
 
 def _blocks(
     docs: DataFrame, wordings: Sequence[list[str]], phrases: Sequence[list[str] | None], stride: int
 ) -> DataFrame:
-    """Each block's distinct `tokens` that some template has, and in order those that a phrase has."""
+    """Each block's distinct `tokens` that a template has, and in order those of phrases."""
     vocabulary = sorted({word for words in wordings for word in words})
     in_phrases = sorted({word for words in phrases for word in words or []})
     phrase_ends = F.lit(sorted({words[-1] for words in phrases if words})).cast("array<string>")
@@ -77,13 +75,12 @@ def _blocks(
     words = only(vocabulary, matches_of(lower_ascii(or_empty("text")), _WORD)).alias("words")
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(stride))
     tokens = F.array_compact(F.array_distinct("words"))
+    may_have_phrase = F.arrays_overlap("tokens", phrase_ends)
     return (
         docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words)
         .withColumn("n_words", F.size("words").cast("bigint"))
         .select("row", "doc_id", "n_words", F.inline(F.transform(starts, block)))
         .withColumn("tokens", tokens)
-        .withColumn(
-            "phrase_words", F.when(F.arrays_overlap("tokens", phrase_ends), only(in_phrases, "words"))
-        )
+        .withColumn("phrase_words", F.when(may_have_phrase, only(in_phrases, "words")))
         .drop("words")
     )

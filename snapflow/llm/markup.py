@@ -30,7 +30,9 @@ _BOX_TAGS = set(
 )
 _BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _BOX_TAGS
 _CONTROL_TAGS = set("button select svg template object video audio canvas".split())
-_IGNORED_TAGS = set("html head body area base col embed img input link meta source track wbr".split())
+_IGNORED_TAGS = set(
+    "html head body area base col embed img input link meta source track wbr".split()
+)
 # The open elements that the start of another one ends. Any block also ends a paragraph or heading.
 _ENDED_BY = {
     "li": {"li"},
@@ -181,8 +183,8 @@ def _describe(attributes: str) -> tuple[str, bool]:
 
 def _fold_prose(siblings: list[Node]) -> list[Node]:
     """Make each run of prose one repeated group, which has each label once."""
-    folded = []
-    for is_prose, run in groupby(siblings, lambda node: node.tag in PROSE_TAGS and not node.furniture):
+    folded, runs = [], groupby(siblings, lambda node: node.tag in PROSE_TAGS and not node.furniture)
+    for is_prose, run in runs:
         if not is_prose:
             folded += run
             continue

@@ -20,8 +20,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_size: int = 25_000) -> D
     several equally long pieces goes where is arbitrary. An empty table gives no rows.
     """
     length = F.col("length")
-    unfit = F.raise_error(f"The length of a piece must be from 1 to {capacity}.")
-    checked = pieces.withColumn("length", F.when(length.between(1, capacity), length).otherwise(unfit))
+    refusal = F.raise_error(f"The length of a piece must be from 1 to {capacity}.")
+    fitting = F.when(length.between(1, capacity), length).otherwise(refusal)
+    checked = pieces.withColumn("length", fitting)
     alone = {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")}
     numbered = materialize(checked.sortWithinPartitions("length").withColumns(alone), "pieces")
     short = numbered.where(length < capacity)
@@ -44,7 +45,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_size: int = 25_000) -> D
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids` joined in order, and the `doc_ids` and `offsets` of pieces."""
+    """Per sequence: its `ids` in order, and the `doc_ids` and `offsets` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (

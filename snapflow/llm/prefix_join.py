@@ -20,8 +20,8 @@ _END_OF_KEY, _END_OF_INTERVAL = b"\xfe", b"\xff"
 def join_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The rows of `points` with a `stack`: the values of their key's prefixes, shortest first.
 
-    `points` has a text `key` and a `row` that tells equal keys apart. `prefixes` has a distinct text
-    `key` and a `value`. No key or value may be null.
+    `points` has a text `key` and a `row` that tells equal keys apart. `prefixes` has a distinct
+    text `key` and a `value`. No key or value may be null.
 
     Neither side is broadcast. Both are cut into key ranges of even size, which are swept side by
     side; an interval takes part in every range that it touches. Equal keys are salted by their

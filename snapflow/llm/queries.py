@@ -108,7 +108,7 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document goes in the training sequences, with a checksum of its ids."""
+    """Where each piece of a document goes in the training sequences, and its ids' checksum."""
     pieces = training_pieces(read_corpus(spark, data_dir, "documents"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 

@@ -47,7 +47,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Returns a row for each row of `docs`: `doc_id`, `text_hash`, `fingerprint`, `component_id` (the
     smallest id in its group) and `kept`, which is true for exactly one row of a group. Rows are
     linked by their texts alone, so a repeated id may turn up in two groups. A null id is a group's
-    id only where it has no other. Null and blank texts form one group; an empty table gives no rows.
+    id only where it has no other. Null and blank texts form one group.
+    An empty table gives no rows.
 
     Equal fingerprints are merged before the search, so copies add no links however many they are.
     """

@@ -63,7 +63,9 @@ def remove_repeats(
     )
 
 
-def _repeated_spans(texts: DataFrame, window: int, anchor_words: int, max_compared: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, window: int, anchor_words: int, max_compared: int
+) -> DataFrame:
     """The document key, `start` and `end` of stretches that together cover all repeats."""
     contents = texts.where("doc_id IS NOT NULL").withColumn("text", F.col("text").cast("binary"))
     sow = partial(_seeds, window=window, anchor_words=anchor_words)

@@ -56,10 +56,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     under = join_prefixes(urls.select("row", "path", _domain("host").alias("key")), domains)
     # No host has a question mark, so it marks where the path begins.
     place = F.concat_ws("?", "domain", "path").alias("key")
-    places = materialize(under.withColumn("domain", F.explode("stack")).select("row", place), "places")
+    per_domain = under.withColumn("domain", F.explode("stack"))
+    places = materialize(per_domain.select("row", place), "places")
 
     rule = F.concat("host", "path").alias("rule")
-    ranked = F.struct(F.length(rule).alias("size"), F.length("host").alias("depth"), rule, "verdict")
+    lengths = F.length(rule).alias("rule_chars"), F.length("host").alias("host_chars")
+    ranked = F.struct(*lengths, rule, "verdict")
     fitting = join_prefixes(places, rules.select(place, ranked.alias("value")))
     best = fitting.groupBy("row").agg(F.max(F.array_max("stack")).alias("best"))
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")

@@ -74,7 +74,7 @@ def pairs_within(points: np.ndarray, radius: int, spanning: bool = False) -> np.
 
 
 def _split(points: np.ndarray, radius: int) -> tuple[int, int] | None:
-    """A vantage point and a limit whose branches hold fewer pairs than the node, if one is found."""
+    """A vantage point and a limit whose branches hold fewer pairs than the node, or None."""
     for vantage in points[:: -(-len(points) // _VANTAGE_TRIES)]:
         within = np.bincount(np.bitwise_count(points ^ vantage), minlength=65 + radius).cumsum()
         inner, outer = within[radius:] / len(points), 1 - within[:65] / len(points)

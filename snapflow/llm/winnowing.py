@@ -48,7 +48,7 @@ def winnow(hashes: np.ndarray, window: int, anchor_words: int) -> np.ndarray:
 
 
 def extend(seeds: Sequence[dict], window: int) -> Iterator[tuple[dict, Span]]:
-    """For seeds of one anchor, the stretches of `window` words or more that an earlier document has.
+    """For one anchor's seeds, the stretches of `window` words or more that an earlier one has.
 
     The `words` of two contexts are compared outwards from the anchor, until they differ.
     """

@@ -10,8 +10,8 @@ from snapflow.llm.tables import settings_table
 
 # Names that the operators use for their own columns.
 CLASHING = """
-    row text_hash score label kept fingerprint words tokens template hash start length content prefix
-    digest count host path key verdict wrapper features statistics spans ids sequence_id offset
+    row text_hash score label kept fingerprint words tokens template hash start length content
+    prefix digest count host path key verdict wrapper features statistics spans ids sequence_id offset
     contaminated one_stays _cell _bits _rank
 """.split()
 
@@ -59,4 +59,5 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def stored(folder: str, name: str, *columns: str) -> list[tuple]:
     """Columns of a corpus table, read without Spark."""
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet").select(columns).to_pydict().values()))
+    rows = pq.read_table(f"{folder}/{name}.parquet").select(columns)
+    return list(zip(*rows.to_pydict().values()))

@@ -45,7 +45,8 @@ def test_held_out_labels_are_predicted_but_never_seen(
     flipped = F.when(in_fold(fold, folds), 1 - F.col(label)).otherwise(F.col(label))
     changes = {"labels": {label: flipped}, "documents": {"lang": F.lit("x"), "source": F.lit("y")}}
     for name, columns in changes.items():
-        read_corpus(spark, corpus, name).withColumns(columns).write.parquet(f"{tmp_path}/{name}.parquet")
+        changed = read_corpus(spark, corpus, name).withColumns(columns)
+        changed.write.parquet(f"{tmp_path}/{name}.parquet")
     again = values(query(spark, str(tmp_path)))
     assert [row[2] for row in again] == pytest.approx([row[2] for row in scores], abs=1e-3)
 

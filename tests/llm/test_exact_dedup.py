@@ -16,7 +16,8 @@ def test_the_corpus_matches_brute_force(spark, corpus, corpus_texts):
 
 def test_odd_rows_match_brute_force(spark):
     groups = exact_duplicates(documents(spark, ODD_DOCUMENTS))
-    assert values(groups, *VERDICT) == in_order(row[:4] for row in by_hand.exact_groups(ODD_DOCUMENTS))
+    expected = in_order(row[:4] for row in by_hand.exact_groups(ODD_DOCUMENTS))
+    assert values(groups, *VERDICT) == expected
 
 
 def test_the_longest_spelling_stays_then_the_smallest_id(spark):
@@ -30,10 +31,11 @@ def test_the_longest_spelling_stays_then_the_smallest_id(spark):
 
 
 def test_only_texts_that_share_length_and_prefix_are_digested(spark, monkeypatch):
+    def remembered(rows, name):
+        return tables.setdefault(name, materialize(rows, name))
+
     tables = {}
-    monkeypatch.setattr(
-        exact_dedup, "materialize", lambda rows, name: tables.setdefault(name, materialize(rows, name))
-    )
+    monkeypatch.setattr(exact_dedup, "materialize", remembered)
     rows = list(enumerate(["abcx", "abcy", "abcy", "xbcy", "abcyz"]))
     groups = exact_duplicates(documents(spark, rows), prefix_chars=3, carry=["digest"])
     assert values(groups, "doc_id", "keep_id") == [(0, 0), (1, 1), (2, 1), (3, 3), (4, 4)]

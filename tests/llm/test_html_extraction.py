@@ -35,14 +35,15 @@ LAYOUTS = {
 
 def made_page(layout: str, number: int) -> tuple[str, str]:
     """The HTML of a page and its article."""
-    blocks = [prose(100 * number + place, 5 if place == 0 else 40) for place in range(2 + number % 4)]
+    blocks = [prose(100 * number + place, 40 if place else 5) for place in range(2 + number % 4)]
     comment = '<div class="x9"><div class="y8">{}</div><p>{}</p></div>'
+    replies = [prose(7_000 + number + place, 50) for place in range(2)]
     html = LAYOUTS[layout].format(
         title=f"<h1>{blocks[0]}</h1>",
         paragraphs="".join(f"<p>{block}</p>" for block in blocks[1:]),
         links="".join(f'<a href="/{word}">{word}</a> ' for word in prose(-number, 6).split()),
         noise=prose(5_000 + number, 12),
-        comments="".join(comment.format(n, prose(7_000 + number + n, 50)) for n in range(number % 3)),
+        comments="".join(map(comment.format, range(number % 3), replies)),
     )
     return html, "\n\n".join(blocks)
 
@@ -121,7 +122,7 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert main_text(parse_page(html), None) == text
 
 
-SOUP = "<div> </div> <p> </p> <li> <td> <h1> <nav> <article> </article> <div\tid=a> <div\tid=b> x y <"
+SOUP = "<div> </div> <p> </p> <li> <td> <h1> <nav> <article> </article> <div\tid=a> <div\tid=b> x <"
 
 
 @settings(max_examples=300, deadline=None)

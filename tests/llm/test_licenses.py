@@ -6,17 +6,19 @@ from snapflow.llm.queries import license_mentions
 from snapflow.llm.set_join import containment_join
 from tests.builders import in_order, values
 from tests.llm import by_hand
-from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, table
+from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 
 BASE = ("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
 
 
 def test_the_filters_lose_no_pair(spark):
     pick, letters = random.Random(1), list("abcdefghijklmnop")
-    templates = [(set(pick.sample(letters, pick.randint(3, 10))), share) for share in [0.5, 0.7, 1] * 6]
+    shares = [0.5, 0.7, 1] * 6
+    templates = [(set(pick.sample(letters, pick.randint(3, 10))), share) for share in shares]
     known = sorted(set().union(*(tokens for tokens, _ in templates)))
     sets = [(number, pick.sample(known, pick.randint(0, 12))) for number in range(300)]
-    joined = containment_join(table(spark, sets, "id INT, tokens ARRAY<STRING>")["id", "tokens"], templates)
+    rows = spark.createDataFrame(sets, "id INT, tokens ARRAY<STRING>")
+    joined = containment_join(rows, templates)
     assert values(joined, "id", "template", "containment") == [
         (number, template, share)
         for number, tokens in sets
@@ -44,7 +46,8 @@ def test_phrases_are_found_once_wherever_blocks_end(spark):
 
 
 def test_notices_are_found_despite_small_changes(spark):
-    rows = [(n, f"{prose(n, 35 + n)} {each.wording} {prose(9, 60)}") for n, each in enumerate(NOTICES)]
+    after = prose(9, 60)
+    rows = [(n, f"{prose(n, 35 + n)} {each.wording} {after}") for n, each in enumerate(NOTICES)]
     wording = NOTICES[0].wording
     rows += [(20, wording.replace("hereby", "now").replace("any person", "anybody"))]
     rows += [(21, wording[: len(wording) // 2]), (22, f" {prose(1, 9)} ".join(wording.split()))]

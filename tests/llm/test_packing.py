@@ -58,7 +58,8 @@ def test_local_search_keeps_every_item_and_never_needs_more_bins(sizes):
 
 
 def test_swaps_empty_bins_that_best_fit_needs():
-    assert (len(best_fit([4, 4, 3, 3, 3, 3], 10)), len(pack_sizes([4, 4, 3, 3, 3, 3], 10))) == (3, 2)
+    sizes = [4, 4, 3, 3, 3, 3]
+    assert (len(best_fit(sizes, 10)), len(pack_sizes(sizes, 10))) == (3, 2)
     sizes = random.Random(1).choices(range(250, 450), k=3_000)
     assert len(pack_sizes(sizes, 1024)) < len(best_fit(sizes, 1024))
 

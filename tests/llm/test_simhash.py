@@ -24,7 +24,8 @@ def clustered_points() -> list[int]:
     scattered = [pick.getrandbits(64) for _ in range(2_000)]
     ball = [near(scattered[0], pick.randint(1, 4)) for _ in range(1_500)]
     chain = [(1 << bits) - 1 for bits in range(0, 65, 2)]
-    return list({*scattered, *(near(point, pick.randint(1, 4)) for point in scattered), *ball, *chain})
+    neighbours = [near(point, pick.randint(1, 4)) for point in scattered]
+    return list({*scattered, *neighbours, *ball, *chain})
 
 
 @pytest.mark.parametrize("radius", [0, 2, 3])

@@ -25,7 +25,8 @@ def test_odd_rows_match_brute_force(spark):
 @pytest.mark.parametrize("max_compared", [0, 6, 10_000])
 def test_texts_of_few_letters_match_brute_force_however_seeds_are_extended(spark, max_compared):
     pick = random.Random(3)
-    rows = [(pick.randrange(70), " ".join(pick.choices("abc", k=pick.randrange(90)))) for _ in range(80)]
+    texts = [" ".join(pick.choices("abc", k=pick.randrange(90))) for _ in range(80)]
+    rows = [(pick.randrange(70), text) for text in texts]
     cut = remove_repeats(documents(spark, rows), 9, 4, max_compared)
     assert values(cut, *CUT) == in_order(by_hand.without_repeats(rows, 9))
 

@@ -43,7 +43,8 @@ def test_each_key_gets_the_stack_of_all_its_prefixes(spark):
         spark.createDataFrame(list(enumerate(keys)), "row INT, key STRING"),
         spark.createDataFrame(list(zip(prefixes, prefixes)), "key STRING, value STRING"),
     )
-    assert values(joined) == [(n, sorted(filter(key.startswith, prefixes))) for n, key in enumerate(keys)]
+    stacks = [sorted(filter(key.startswith, prefixes)) for key in keys]
+    assert values(joined) == list(enumerate(stacks))
 
 
 def test_the_corpus_matches_brute_force(spark, corpus):
@@ -64,7 +65,8 @@ def test_many_nested_rules_match_brute_force(spark):
         labels, steps = (pick.choices(["a", "b", "ab"], k=pick.randint(1, 4)) for _ in range(2))
         return ".".join(labels), "/" + "/".join(steps[1:])
 
-    rules = [Rule(pick.choice(["allow", "block"]), *at) for at in sorted({place() for _ in range(150)})]
+    places = sorted({place() for _ in range(150)})
+    rules = [Rule(pick.choice(["allow", "block"]), host, path) for host, path in places]
     rows = [(number, "https://" + "".join(place())) for number in range(600)]
     judged = judge_urls(pages(spark, rows), rule_table(spark, rules))
     assert values(judged) == by_hand.url_verdicts(rows, rules)
@@ -80,5 +82,5 @@ def test_conflicting_and_incomplete_rules(spark):
 
 def test_empty_tables(spark):
     assert judge_urls(pages(spark, []), rule_table(spark, URL_RULES)).isEmpty()
-    judged = judge_urls(pages(spark, [(1, "http://a.net/")]), rule_table(spark, []), default="block")
+    judged = judge_urls(pages(spark, [(1, "http://a.net/")]), rule_table(spark, []), "block")
     assert values(judged, "rule", "verdict") == [(None, "block")]
