@@ -175,7 +175,7 @@ def query_stored(spark: SparkSession, store: str, query: str, output: str | None
 def name_stored(spark: SparkSession, store: str, table: str, name: str) -> None:
     """Let plain SQL read a table of a store under a catalog name, always as last committed."""
     comments = SNAPSHOT_COMMENTS | POSITION_COMMENTS | bronze.ENVELOPE_COMMENTS | BOUND_COMMENTS
-    Store(spark, store).name_table(table, name, f"The table {table} of the store {store}.", comments)
+    Store(spark, store).name_table(table, name, f"The table {table} of {store}.", comments)
 
 
 def compact_stored(

@@ -108,7 +108,7 @@ def shortest_paths(
 
 
 def _in_blocks(edges: DataFrame, keys: Sequence[str], line: Column | None, size: int) -> DataFrame:
-    """Lay each graph's lines end to end, scatter a line's edges over its stretch, and cut evenly."""
+    """Lay a graph's lines end to end, scatter each one's edges over its stretch, and cut evenly."""
     lined = edges.select(*keys, *_EDGE, F.struct(F.lit(0) if line is None else line).alias("line"))
     line_end = F.sum("count").over(Window.partitionBy(*keys).orderBy("line"))
     lines = lined.groupBy(*keys, "line").count().withColumn("line_end", line_end)

@@ -140,7 +140,7 @@ def decode_vehicle_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_full_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bearing, speed, delay and alert cause, from a named bronze table of fully decoded downloads."""
+    """Bearing, speed, delay and alert cause, from a named table of fully decoded downloads."""
     store, name = Store.scratch(spark, "bronze"), f"full_bronze_{uuid.uuid4().hex}"
     load_downloads(use_all_cores(read_table(spark, data_dir, "feed_downloads")), store, FULL_LAYOUT)
     name_bronze(store, name)

@@ -42,8 +42,9 @@ def punctuality(
     """
     layout = with_fields(document_layout(TRIP_UPDATES), {_ARRIVAL: FURTHER_FIELDS[_ARRIVAL]})
     document = as_document(envelopes, "payload", spark_schema(layout))
+    version = F.unix_seconds("update_ts").alias("version")
     snapshots = evaluate_once(envelopes, document=document).select(
-        "data_id", "blob_id", "update_ts", F.unix_seconds("update_ts").alias("version"), "document.*"
+        "data_id", "blob_id", "update_ts", version, "document.*"
     )
     required = ["trip_id", "stop_sequence", "arrival"]
     stops = stop_updates(with_service_day(snapshots, zone), *required, "route_id", "delay")

@@ -146,7 +146,7 @@ class LandingFolder:
         @F.arrow_udf("string")
         def location(folders: pa.Array, names: pa.Array) -> pa.Array:
             places = zip(folders.to_pylist(), names.to_pylist())
-            return pa.array([f"{root}/{_encode(folder)}/{_encode(name)}" for folder, name in places])
+            return pa.array([f"{root}/{_encode(feed)}/{_encode(name)}" for feed, name in places])
 
         return written.withColumn("location", location("folder", "file_name"))
 

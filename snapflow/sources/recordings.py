@@ -65,7 +65,7 @@ def read_rows(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """`file_path`, `file_size` and `file_modification_time` of the files at `location`, unopened."""
+    """`file_path`, `file_size` and `file_modification_time` of the files at `location`."""
     fields = ("file_path", "file_size", "file_modification_time")
     return spark.read.load(location, "binaryFile").select([f"_metadata.{name}" for name in fields])
 

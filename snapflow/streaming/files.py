@@ -158,7 +158,7 @@ def stream_files_to_flat_positions(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_files_to_vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history, read by its name, after the recorded vehicle files have passed the live chain."""
+    """The history, read by its name, after the recorded files have passed the live chain."""
     stems = {"table": "vehicle_files", "view": "vehicle_positions", "history": "vehicle_history"}
     return spark.read.table(_replay_vehicle_files(spark, data_dir, **stems)["history"])
 

@@ -174,7 +174,7 @@ def update_untracked(batch: DataFrame, store: Store) -> None:
     def untracked(mentions: DataFrame) -> DataFrame:
         trips = mentions.withColumn("trip_id", F.explode(F.array_compact("trip_ids")))
         due = trips.where(is_due).select("data_id", "version", "trip_id", "agency_id")
-        seen = trips.where(~is_due).select(F.col("version").alias("seen_at"), "trip_id", "agency_id")
+        seen = trips.where(~is_due).selectExpr("version AS seen_at", "trip_id", "agency_id")
         return band_join(
             due.distinct(),
             seen.distinct(),

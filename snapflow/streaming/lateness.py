@@ -40,7 +40,7 @@ def with_watermark(snapshots: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The rows of a batch that count, each feed's `horizon` after them, and the writes to commit."""
+    """A batch's rows that count, each feed's `horizon` after them, and the writes to commit."""
 
     snapshots: DataFrame
     horizons: DataFrame

@@ -36,7 +36,8 @@ def _describe(layout: Message, message: descriptor_pb2.DescriptorProto) -> None:
             _describe(field.type, message.nested_type.add(name=described.type_name))
         elif field.symbols:
             described.type, described.type_name = _Described.TYPE_ENUM, f"Of_{field.name}"
-            symbols = [{"name": name, "number": at} for at, name in enumerate(field.symbols) if name]
+            numbered = enumerate(field.symbols)
+            symbols = [{"name": name, "number": at} for at, name in numbered if name]
             message.enum_type.add(name=described.type_name, value=symbols)
         else:
             described.type = _Described.Type.Value(f"TYPE_{field.type.upper()}")

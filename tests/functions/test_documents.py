@@ -63,7 +63,8 @@ def test_entities_are_counted_only_in_a_readable_list(spark):
 
 def test_the_last_value_of_a_repeated_key_counts_for_verdict_and_payload_alike(spark):
     text = """{"header": {"timestamp": "1", "timestamp": "2"}, "entity": [],
-        "entity": [{"id": "<a>", "vehicle": {"position": {"latitude": "n/a"}}}, {"x": 1, "x": 2}]}"""
+        "entity": [{"id": "<a>", "vehicle": {"position": {"latitude": "n/a"}}},
+                   {"x": 1, "x": 2}]}"""
     assert applied(spark, lambda text: payload_entity_count(to_payload(text)), [text]) == [2]
     (payload,) = applied(spark, lambda text: to_payload(text).cast("string"), [text])
     assert json.loads(payload) == json.loads(text)

@@ -101,9 +101,9 @@ def test_a_long_chain_is_one_component_after_few_passes(spark, passes):
 
 
 def test_a_long_path_costs_a_pass_per_block_and_leaves_one_table(spark, passes):
-    chain = [(*ends, 2, None) for node in range(500) for ends in [(node, node + 1), (node + 1, node)]]
+    chain = [(*ends, 2, None) for link in pairwise(range(501)) for ends in (link, link[::-1])]
     reached = paths(spark, {"chain": chain}, 0, block_edges=200)
-    assert values(reached, "node", "time", "hops") == [(node, 2 * node, node) for node in range(501)]
+    assert values(reached, "node", "time", "hops") == [(at, 2 * at, at) for at in range(501)]
     assert 5 <= len(passes) <= 25
     with pytest.raises(Exception, match="not exist"):
         passes[-2].count()
@@ -117,7 +117,7 @@ def test_a_long_path_costs_a_pass_per_block_and_leaves_one_table(spark, passes):
     ],
     ids=["riding times", "earliest arrivals"],
 )
-def test_networks_in_many_blocks_match_their_statements(spark, recorded_feeds, passes, job, statement):
+def test_networks_in_many_blocks_match_their_sql(spark, recorded_feeds, passes, job, statement):
     reached = job(trip_legs(read_trips(spark, recorded_feeds, *CALL_FIELDS)), block_edges=20)
     assert assert_same_table(reached.toArrow(), run_sql(statement, recorded_feeds)) > 0
     assert len(passes) > 1

@@ -150,7 +150,7 @@ def test_recorded_details_match_the_standard_runtime(spark, recorded_feeds):
     decode = pytest.importorskip("tests.functions.protobuf_runtime").runtime_decoder(FULL_LAYOUT)
     rows = pq.read_table(table_path(recorded_feeds, "feed_downloads")).drop_null()
     stored = {}
-    for row in rows.sort_by([("fetched_at", "ascending"), ("download_id", "ascending")]).to_pylist():
+    for row in sorted(rows.to_pylist(), key=lambda row: (row["fetched_at"], row["download_id"])):
         content = decode(row["feed_bytes"])
         if any(len(time) <= 10 for time in found_at(content, "header.timestamp")):
             stored.setdefault((row["data_id"], row["blob_id"]), content)

@@ -103,11 +103,11 @@ def test_verification_fails_until_the_history_has_caught_up(spark, snapflow, tmp
 
 def test_from_landed_files_over_typed_tables_to_a_history_by_name(spark, snapflow, tmp_path):
     write_table(tmp_path / "feeds", "feeds", [feed()])
-    advance = "history --action advance --source @typed --source-table vehicle_positions --target @h"
+    tables = "--source @typed --source-table vehicle_positions --target @h"
     for count, row in enumerate(SNAPSHOTS[:2], 1):
         land(tmp_path, f"landing/f/{row['version']}.json", document(row["version"], row["entity"]))
         snapflow("stream-files --landing @landing --feeds @feeds --target @typed --until-drained")
-        snapflow(advance)
+        snapflow(f"history --action advance {tables}")
         if count == 1:
             snapflow("name --store @h --table history --name moves")
         assert history_values(spark.sql("FROM moves")) == history_by_hand(SNAPSHOTS[:count])
