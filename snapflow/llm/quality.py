@@ -75,10 +75,10 @@ def fit_quality(
     can't be told apart, or there are none, all texts get the smoothed share of good ones.
     """
     sample = training_sample(docs, labels, "quality", max_examples)
-    examples = materialize(text_statistics(sample, "doc_id", "label"), "quality-examples")
+    examples = materialize(text_statistics(sample, "example", "label"), "quality-examples")
     good, bad = examples.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
-    laid_out = examples.repartition(_TRAINING_PARTITIONS, "doc_id").coalesce(_TRAINING_PARTITIONS)
-    with cached(laid_out.sortWithinPartitions("doc_id")) as examples:
+    laid_out = examples.repartition(_TRAINING_PARTITIONS, "example").coalesce(_TRAINING_PARTITIONS)
+    with cached(laid_out.sortWithinPartitions("example")) as examples:
         if not (good and bad and (rules := _tree_paths(examples, trees, depth))):
             return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
         lasso = LogisticRegression(regParam=l1, elasticNetParam=1.0, maxIter=60, tol=1e-4)
@@ -99,8 +99,8 @@ def _tree_paths(examples: DataFrame, trees: int, depth: int) -> list[Rule]:
         paths.add(tuple(sorted(path.values())))
     longest_first = sorted(paths, key=lambda rule: (len(rule), rule), reverse=True)
     holding = F.posexplode(F.array(*map(_holds, longest_first))).alias("number", "holds")
-    sides = [F.bit_xor(F.when(F.col("holds") == side, F.xxhash64("doc_id"))) for side in (0, 1)]
-    divisions = examples.select("doc_id", holding).groupBy("number").agg(F.least(*sides)).collect()
+    sides = [F.bit_xor(F.when(F.col("holds") == side, F.xxhash64("example"))) for side in (0, 1)]
+    divisions = examples.select("example", holding).groupBy("number").agg(F.least(*sides)).collect()
     return sorted({side: longest_first[number] for number, side in sorted(divisions)}.values())
 
 

@@ -68,15 +68,9 @@ def fit_toxicity(
     sample = training_sample(docs, labels, "toxic", max_examples)
     toxic, clean = sample.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
 
-    @F.arrow_udf("array<bigint>")
-    def distinct_features(texts: pa.Array) -> pa.Array:
-        ordered = map(np.sort, _features(texts))
-        distinct = [each[np.append(True, each[1:] != each[:-1])] for each in ordered]
-        return pa.array(distinct, pa.list_(pa.int64()))
-
     def occurrences(examples: DataFrame) -> DataFrame:
-        features = F.explode_outer(distinct_features(_word_hashes("text")))
-        return examples.select("doc_id", "label", features.alias("feature"))
+        hashed = examples.select("example", "label", _word_hashes("text").alias("words"))
+        return hashed.mapInArrow(_distinct_features, "example BIGINT, label INT, feature BIGINT")
 
     def among(features: DataFrame, examples: DataFrame) -> DataFrame:
         return occurrences(examples).join(F.broadcast(features), "feature", "left_semi")
@@ -91,10 +85,10 @@ def fit_toxicity(
 
     examples = (
         among(admitted, sample)
-        .groupBy(F.xxhash64("doc_id").alias("turn"), "label")
+        .groupBy("example", "label")
         .agg(F.sort_array(F.collect_list("feature")).alias("features"))
         .toArrow()
-        .sort_by("turn")
+        .sort_by("example")
     )
     prior = math.log((toxic + 1) / (clean + 2))
     weights = learner.fit(examples["features"].to_pylist(), examples["label"].to_pylist(), prior)
@@ -106,6 +100,16 @@ def _word_hashes(text: Column | str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(F.lower(word)))
 
 
+def _distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each example and feature. They are many, so few examples are taken at a time."""
+    for batch in batches:
+        for few in pa.table(batch).to_batches(max_chunksize=64):
+            ordered = map(np.sort, _features(few["words"]))
+            distinct = [each[np.append(True, each[1:] != each[:-1])] for each in ordered]
+            rows = few.drop_columns("words").take(np.arange(len(few)).repeat([*map(len, distinct)]))
+            yield rows.append_column("feature", pa.array(np.concatenate(distinct)))
+
+
 def _features(texts: pa.ListArray) -> Iterator[np.ndarray]:
     """For each list of word hashes: the bias, the words, and the pairs of nearby words."""
     hashes = texts.values.to_numpy()

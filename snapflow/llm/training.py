@@ -14,11 +14,11 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
-    """`doc_id`, `label` and `text` of at most `max_examples` labelled documents, as a table.
+    """A table of at most `max_examples` distinct texts, with their `label` and hash, `example`.
 
     Labelled ids are chosen by their hash, so the sample doesn't depend on the layout of the input.
-    Rows with a null id or a label other than 0 or 1 teach nothing. A repeated id counts once, with
-    one of its texts and the greatest of its labels. A null text counts as empty.
+    Rows with a null id or a label other than 0 or 1 teach nothing. A repeated id stands for one of
+    its texts, a null text counts as empty, and where labels of an id or a text conflict, 1 wins.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
@@ -28,5 +28,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
         .limit(max_examples)
     )
     labelled = keyed_texts(docs).join(F.broadcast(chosen), "doc_id")
-    examples = keep_first(labelled, ["doc_id"], "text_hash").select("doc_id", "label", "text")
+    one_per_text = keep_first(labelled, ["text_hash"], F.desc("label"), "doc_id")
+    one_per_id = keep_first(one_per_text, ["doc_id"], "text_hash")
+    examples = one_per_id.select(F.col("text_hash").alias("example"), "label", "text")
     return materialize(examples, "training-sample")

@@ -27,14 +27,16 @@ def test_verdicts_reach_the_right_rows_whatever_their_ids(spark, monkeypatch, us
     assert values(kept, "doc_id", "text") == [(None, "c"), (1, "a"), *[(2, "all")] * 2, (4, "one")]
 
 
-def test_the_training_sample_has_each_labelled_id_once(spark):
+def test_the_training_sample_has_each_labelled_id_and_text_once(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, None), (3, "c"), (None, "d"), (5, "e")])
-    marks = [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (5, 7), (6, 1)]
+    docs = docs.union(documents(spark, [(7, "a")]))
+    marks = [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (5, 7), (6, 1), (7, 0)]
     labels = table(spark, marks, "doc_id BIGINT, toxic INT")
-    assert values(training_sample(docs, labels, "toxic", 10)) == [(1, 1, "a"), (2, 0, "")]
+    sample = training_sample(docs, labels, "toxic", 10)
+    assert values(sample, "label", "text") == [(0, ""), (1, "a")]
 
 
 def test_the_training_sample_is_bounded_and_independent_of_layout(spark):
-    docs = spark.range(500).selectExpr("id AS doc_id", "'text' AS text", "1 AS toxic")
+    docs = spark.range(500).selectExpr("id AS doc_id", "string(id) AS text", "1 AS toxic")
     samples = [values(training_sample(docs, docs.repartition(n), "toxic", 40)) for n in (1, 7)]
     assert samples[0] == samples[1] and len(samples[0]) == 40
