@@ -46,7 +46,7 @@ def exact_duplicates(
         return contents.withColumns(measures).drop("text")
 
     def shared(rows: DataFrame, *keys: str) -> DataFrame:
-        return splittable(rows.groupBy(*keys).count().where("count > 1").drop("count"))
+        return rows.groupBy(*keys).count().where("count > 1").drop("count")
 
     def result(rows: DataFrame, **verdict: Column) -> DataFrame:
         carried = [F.col(f"carried_{name}").alias(name) for name in carry]
@@ -54,7 +54,7 @@ def exact_duplicates(
 
     outline = ["prefix", "length"]
     outlines = materialize(measured(texts).drop("content"), "outlines")
-    of_shared_length = outlines.join(shared(outlines, "length"), "length", "left_semi")
+    of_shared_length = sift(outlines, shared(outlines, "length"), "length")
     contested = materialize(shared(of_shared_length, *outline), "contested")
     settled = outlines.join(contested, outline, "left_anti")
 
