@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.llm.documents import keyed, seniority
+from snapflow.llm.tables import spare_memory
 from snapflow.llm.text import or_empty
 from snapflow.llm.vantage_trees import close_pairs
 from snapflow.operators.graphs import connected_components
@@ -52,6 +53,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Equal fingerprints are merged before the search, so copies add no links however many they are.
     """
+    spare_memory(docs.sparkSession)
     rows = keyed(docs, simhash("text", shingle_words).alias("fingerprint"))
     rows = materialize(rows.select("fingerprint", seniority().alias("row")), "fingerprints")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("row").alias("first")), "distinct")

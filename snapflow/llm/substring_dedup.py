@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from snapflow.llm.documents import DOCUMENT_KEY, having_notes, keyed_texts, with_notes
 from snapflow.llm.sieve import sift
+from snapflow.llm.tables import spare_memory
 from snapflow.llm.text import WHITE_SPACE, matches_of, window_hashes
 from snapflow.llm.winnowing import extend, maximal, winnow, word_hashes
 from snapflow.operators.rows import evaluate_once, never_broadcast, splittable
@@ -30,7 +31,6 @@ _SPAN_FIELDS = [*DOCUMENT_KEY, "start", "end"]
 _SPANS = pa.schema(dict.fromkeys(_SPAN_FIELDS, pa.int64()))
 _REPEATS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.schema({"text": pa.string(), "n_words": pa.int64(), "repeats": _REPEATS})
-_ROWS_AT_ONCE = 1_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -48,6 +48,7 @@ def remove_repeats(
     null text has no words, and an empty table gives no rows. `anchor_words` and `max_compared`, the
     most seeds that are compared with each other, change the cost but not the result.
     """
+    spare_memory(docs.sparkSession)
     texts = keyed_texts(docs.select(F.col("doc_id").cast("bigint"), "text"))
     spans = _repeated_spans(texts, window, min(anchor_words, window), max_compared)
     cuts = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
@@ -113,7 +114,7 @@ def _with_words(seeds: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _extend_by_comparing(contexts: DataFrame, window: int) -> DataFrame:
     def compare(batches: Batches) -> Batches:
-        for batch in _in_slices(batches):
+        for batch in batches:
             spans = [
                 seed | {"start": start, "end": end}
                 for seeds in batch["seeds"].to_pylist()
@@ -150,7 +151,7 @@ def _extend_to_windows(contexts: DataFrame, window: int) -> DataFrame:
 
 
 def _seeds(batches: Batches, window: int, anchor_words: int) -> Batches:
-    for batch in _in_slices(batches):
+    for batch in batches:
         found = [winnow(word_hashes(text.as_py()), window, anchor_words) for text in batch["text"]]
         rows = np.repeat(np.arange(len(batch)), [seeds.shape[1] for seeds in found])
         keys = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
@@ -165,17 +166,10 @@ def _cut(batches: Batches) -> Batches:
             del words[start:end]
         return {"text": b" ".join(words), "n_words": count, "repeats": repeats}
 
-    for batch in _in_slices(batches):
+    for batch in batches:
         rows = pa.RecordBatch.from_pylist(list(map(without, batch["text"], batch["spans"])), _CUT)
         yield rows.add_column(0, "doc_id", batch["doc_id"])
 
 
-def _in_slices(batches: Batches) -> Batches:
-    """Smaller batches, so that few rows are Python objects at a time."""
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield batch.slice(start, _ROWS_AT_ONCE)
-
-
 def _bigints(*names: str) -> str:
     return ", ".join(f"`{name}` BIGINT" for name in names)

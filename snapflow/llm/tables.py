@@ -1,4 +1,4 @@
-"""The corpus tables, read under declared schemas, and small tables of settings."""
+"""Getting rows in: the corpus tables, small tables of settings, and the memory that it takes."""
 
 from collections.abc import Iterable, Sequence
 
@@ -16,6 +16,14 @@ CORPUS_SCHEMAS = {
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
+_SPARING_SETTINGS = {
+    # Every task holds a batch for Python several times over, and by default it is of 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # Each thread that fetches a column keeps a buffer of its size. Texts are one column, so
+    # fetching columns side by side gains nothing.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table from a corpus folder."""
@@ -27,3 +35,10 @@ def settings_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
     columns = StructType.fromDDL(schema)
     named = [dict(zip(columns.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
+
+
+def spare_memory(spark: SparkSession) -> None:
+    """Leave room beside the heap for Python workers. What the session has set itself stays."""
+    for name, value in _SPARING_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

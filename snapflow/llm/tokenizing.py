@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from snapflow.llm.tables import spare_memory
 from snapflow.llm.text import or_empty
 
 _PIECE_SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 _ID = np.dtype("<u4")
-_CHUNK_BYTES = 16 << 20
+_ID_LISTS = pa.large_list(pa.uint32())
+_REMEMBERED_BYTES = 3 << 20
 _WORDS_PER_CALL = 256
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 # The bytes that can begin a white-space character in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -41,12 +44,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value)
         for batch in batches:
-            texts = batch["text"].cast(pa.large_string())
-            chunk_starts = np.unique(_offsets(texts)[:-1] // _CHUNK_BYTES, return_index=True)[1]
-            for start, end in pairwise([*chunk_starts, len(texts)]):
-                encoded = encode(texts[start:end])
-                yield _pieces(batch["doc_id"][start:end], encoded, capacity, end_id)
+            encoded = encode(batch["text"].cast(pa.large_string()))
+            yield _pieces(batch["doc_id"], encoded, capacity, end_id)
+            pa.default_memory_pool().release_unused()
 
+    spare_memory(docs.sparkSession)
     texts = docs.select(docs["doc_id"].cast("bigint"), or_empty("text").alias("text"))
     return texts.mapInArrow(cut, _PIECE_SCHEMA)
 
@@ -55,9 +57,10 @@ def encoder(definition: str) -> Encoder:
     """A function from texts to their ids under a `tokenizers` definition.
 
     A plain byte-level tokenizer never merges across the space that begins a word. With one of
-    those, each distinct word is encoded only once, which gives the same ids three times as fast.
+    those, words are remembered and not encoded again, which gives the same ids much faster.
     """
-    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
+    token_bytes = _bytes_per_token(json.loads(definition))
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -66,39 +69,50 @@ def encoder(definition: str) -> Encoder:
         for text in texts:
             yield tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0].ids
 
-    if not _splits_at_words(settings):
-        return lambda texts: pa.array(whole(texts), pa.large_list(pa.uint32()))
-    token_bytes = np.zeros(max(settings["model"]["vocab"].values()) + 1, np.int64)
-    for token, number in settings["model"]["vocab"].items():
-        token_bytes[number] = len(token)
+    if token_bytes is None:
+        return lambda texts: pa.array(whole(texts), _ID_LISTS)
+
+    def spell(words: pa.LargeStringArray) -> pa.LargeListArray:
+        """Encode many words in each call, and divide the ids by the bytes that they stand for."""
+        bounds = _offsets(words)
+        begins_call = ~_begins_word(words)[bounds]
+        begins_call[::_WORDS_PER_CALL] = True
+        ids = np.fromiter(chain.from_iterable(whole(_recut(words, bounds[begins_call]))), np.uint32)
+        first_ids = np.searchsorted(token_bytes[ids].cumsum(), bounds, side="right")
+        return pa.LargeListArray.from_arrays(first_ids, ids)
+
+    known, spellings = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
 
     def by_distinct_words(texts: pa.LargeStringArray) -> pa.LargeListArray:
+        nonlocal known, spellings
         is_cut = _begins_word(texts)
         is_cut[_offsets(texts)] = True
         cuts = np.flatnonzero(is_cut)
-        words = _recut(texts, cuts).dictionary_encode()
-        bounds = _offsets(words.dictionary)
-        begins_call = ~_begins_word(words.dictionary)[bounds]
-        begins_call[::_WORDS_PER_CALL] = True
-        calls = whole(_recut(words.dictionary, bounds[begins_call]))
-        ids = np.fromiter(chain.from_iterable(calls), np.uint32)
-        first_ids = np.searchsorted(token_bytes[ids].cumsum(), bounds, side="right")
-        spelled = pa.LargeListArray.from_arrays(first_ids, ids).take(words.indices)
+        # Words are numbered as they first appear, so the known ones keep their numbers.
+        words = pa.concat_arrays([known, _recut(texts, cuts)]).dictionary_encode()
+        new = pa.concat_arrays([words.dictionary[len(known) :]])
+        spellings = pa.concat_arrays([spellings, spell(new)])
+        spelled = spellings.take(words.indices[len(known) :])
+        remembered = np.searchsorted(_offsets(words.dictionary)[1:], _REMEMBERED_BYTES)
+        known, spellings = words.dictionary[:remembered], spellings[:remembered]
         first_words = np.searchsorted(cuts, _offsets(texts))
         return pa.LargeListArray.from_arrays(spelled.offsets.take(first_words), spelled.values)
 
     return by_distinct_words
 
 
-def _splits_at_words(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
-    return (
+def _bytes_per_token(settings: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for; None unless the tokenizer is plain byte-level."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    is_plain = (
         settings["normalizer"] is None
-        and settings["model"].get("type") == "BPE"
+        and model.get("type") == "BPE"
         and all(token["special"] for token in settings["added_tokens"])
-        and {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
-        <= splitter.items()
+        and _BYTE_LEVEL.items() <= splitter.items()
     )
+    if not is_plain:
+        return None
+    return np.bincount([*model["vocab"].values()], [*map(len, model["vocab"])]).astype(np.int32)
 
 
 def _offsets(texts: pa.LargeStringArray) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.llm.ftrl import Ftrl
+from snapflow.llm.tables import spare_memory
 from snapflow.llm.text import matches_of, or_empty
 from snapflow.llm.training import training_sample
 from snapflow.session import materialize
@@ -65,6 +66,7 @@ def fit_toxicity(
 
     Without any toxic example, no text scores 0.5 or more.
     """
+    spare_memory(docs.sparkSession)
     sample = training_sample(docs, labels, "toxic", max_examples)
     toxic, clean = sample.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
 
