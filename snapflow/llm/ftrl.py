@@ -4,6 +4,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -27,21 +29,18 @@ class Ftrl:
 
         The log odds of label 1 are `offset` plus the weights of an example's features.
         """
-        linear = {feature: 0.0 for example in examples for feature in example}
-        roots = dict(linear)
-
-        def weight(feature: int) -> float:
-            if (excess := abs(linear[feature]) - self.l1) <= 0:
-                return 0.0
-            curvature = (self.beta + roots[feature]) / self.alpha + self.l2
-            return -math.copysign(excess, linear[feature]) / curvature
-
+        features = np.unique(np.concatenate([np.empty(0, np.int64), *examples]))
+        places = [np.searchsorted(features, example) for example in examples]
+        linear, roots = np.zeros((2, len(features)))
         for _ in range(self.epochs):
-            for example, label in zip(examples, labels):
-                weights = [weight(feature) for feature in example]
-                gradient = 0.5 + 0.5 * math.tanh(0.5 * sum(weights, offset)) - label
-                for feature, current in zip(example, weights):
-                    grown = math.hypot(roots[feature], gradient)
-                    linear[feature] += gradient - (grown - roots[feature]) / self.alpha * current
-                    roots[feature] = grown
-        return {feature: value for feature in linear if (value := weight(feature))}
+            for own, label in zip(places, labels):
+                weights = self._weights(linear[own], before := roots[own])
+                gradient = 0.5 + 0.5 * math.tanh(0.5 * (offset + weights.sum())) - label
+                roots[own] = after = np.hypot(before, gradient)
+                linear[own] += gradient - (after - before) / self.alpha * weights
+        weights = self._weights(linear, roots)
+        return dict(zip(features[weights != 0].tolist(), weights[weights != 0].tolist()))
+
+    def _weights(self, linear: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        excess = np.copysign(np.maximum(np.abs(linear) - self.l1, 0), linear)
+        return -excess / ((self.beta + roots) / self.alpha + self.l2)

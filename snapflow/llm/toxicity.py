@@ -93,7 +93,7 @@ def fit_toxicity(
         .sort_by("example")
     )
     prior = math.log((toxic + 1) / (clean + 2))
-    weights = learner.fit(examples["features"].to_pylist(), examples["label"].to_pylist(), prior)
+    weights = learner.fit(examples["features"].to_numpy(), examples["label"].to_pylist(), prior)
     return ToxicityModel(prior + weights.pop(_BIAS, 0.0), weights)
 
 

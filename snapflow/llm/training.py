@@ -20,8 +20,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     Rows with a null id or a label other than 0 or 1 teach nothing. A repeated id stands for one of
     its texts, a null text counts as empty, and where labels of an id or a text conflict, 1 wins.
     """
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+    (ids,) = usable.agg(F.approx_count_distinct("doc_id")).first()
+    # Thinning first leaves the limit, which runs in one task, a few times the sample at most.
     chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+        usable.where(F.pmod(F.xxhash64("doc_id"), ids // (4 * max_examples) + 1) == 0)
         .groupBy("doc_id")
         .agg(F.max(label).cast("int").alias("label"))
         .orderBy(F.xxhash64("doc_id"))
