@@ -6,12 +6,13 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.llm.main_text import main_text
 from snapflow.llm.markup import parse_page
-from snapflow.llm.text import or_empty, url_host
+from snapflow.llm.tables import spare_memory
+from snapflow.llm.text import decodable, url_host
 from snapflow.llm.wrappers import Node, dumps, generalise, loads, prune
 from snapflow.operators.rows import never_broadcast
 from snapflow.session import materialize
@@ -31,7 +32,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Each task aligns the pages that it reads, and only the wrappers are shuffled. They are merged in
     two steps, so that even a host with most of the pages has no task to itself for long.
     """
-    hosted = pages.select(url_host("url").alias("host"), or_empty("html").alias("html"))
+    spare_memory(pages.sparkSession)
+    hosted = pages.select(_host().alias("host"), decodable("html").alias("html"))
     wrappers = hosted.where("host != ''").mapInArrow(_from_pages, _WRAPPER_SCHEMA)
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), _SALTS)], ["host"]):
         in_order = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
@@ -49,6 +51,7 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     Wrappers are broadcast up to `MAX_BROADCAST_BYTES`; beyond that, pages are shuffled to them.
     """
+    spare_memory(pages.sparkSession)
     (size,) = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()
     spread = F.broadcast if (size or 0) <= MAX_BROADCAST_BYTES else never_broadcast
 
@@ -61,11 +64,15 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
             ]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, "string"))
 
-    rows = pages.select("page_id", "url", or_empty("html").alias("html"))
-    matched = rows.withColumn("host", url_host("url")).join(spread(wrappers), "host", "left")
+    rows = pages.select("page_id", "url", decodable("html").alias("html"))
+    matched = rows.withColumn("host", _host()).join(spread(wrappers), "host", "left")
     return matched.mapInArrow(extract, rows.withColumnRenamed("html", "text").schema)
 
 
+def _host() -> Column:
+    return url_host(decodable("url"))
+
+
 def _from_pages(batches: Batches) -> Batches:
     for batch in batches:
         pages = _values([batch.sort_by("host")], "host", "html")

@@ -30,7 +30,7 @@ _SEED_FIELDS = ["anchor", "context", "start", "at", "end"]
 _SPAN_FIELDS = [*DOCUMENT_KEY, "start", "end"]
 _SPANS = pa.schema(dict.fromkeys(_SPAN_FIELDS, pa.int64()))
 _REPEATS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_CUT = pa.schema({"text": pa.string(), "n_words": pa.int64(), "repeats": _REPEATS})
+_CUT = pa.schema({"text": pa.binary(), "n_words": pa.int64(), "repeats": _REPEATS})
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -53,14 +53,14 @@ def remove_repeats(
     spans = _repeated_spans(texts, window, min(anchor_words, window), max_compared)
     cuts = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
     noted = with_notes(texts, materialize(cuts, "cuts"))
-    schema = "text STRING, n_words BIGINT, repeats ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
+    schema = "text BINARY, n_words BIGINT, repeats ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
     removed = F.aggregate(
         "repeats", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"]
     )
     return (
         noted.select("doc_id", F.col("text").cast("binary"), "spans")
         .mapInArrow(_cut, f"doc_id BIGINT, {schema}")
-        .withColumn("n_removed", removed)
+        .withColumns({"text": F.col("text").cast("string"), "n_removed": removed})
     )
 
 

@@ -14,6 +14,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """`or_empty` for Python's strings: bytes that are no UTF-8 become the replacement character."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def lower_ascii(text: Column | str) -> Column:
     """The text with A to Z in lower case and every other character unchanged."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
@@ -24,7 +29,7 @@ def matches_of(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def window_hashes(items: Column, length: int) -> Column:
+def window_hashes(items: Column, length: Column | int) -> Column:
     """A 64-bit hash of every run of `length` items of a list, in order of their starts."""
     starts = F.sequence(F.lit(1), F.size(items) - length + 1)
     hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(items, start, length)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from snapflow.llm.tables import spare_memory
-from snapflow.llm.text import or_empty
+from snapflow.llm.text import decodable
 
 _PIECE_SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 _ID = np.dtype("<u4")
@@ -49,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
             pa.default_memory_pool().release_unused()
 
     spare_memory(docs.sparkSession)
-    texts = docs.select(docs["doc_id"].cast("bigint"), or_empty("text").alias("text"))
+    texts = docs.select(docs["doc_id"].cast("bigint"), decodable("text").alias("text"))
     return texts.mapInArrow(cut, _PIECE_SCHEMA)
 
 
