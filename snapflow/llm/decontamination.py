@@ -44,6 +44,7 @@ def benchmark_matches(
     window: int = 8,
     min_tokens: int = 13,
     min_consistency: float = 0.85,
+    shortest_item: int = 4,
 ) -> DataFrame:
     """Per leak: the document key, `item_id`, `item_tokens`, `matched_tokens`, `changed_slots`.
 
@@ -52,14 +53,20 @@ def benchmark_matches(
     consistently: one value for one value throughout, for at least the share `min_consistency` of
     its replacements. An item has leaked if such passages cover `min_tokens` of it, or all of it.
 
-    Items shorter than a window can't be told from chance and match nothing. Items with the same
-    text are reported under their smallest id.
+    An item shorter than a window must be quoted token for token. One of fewer than `shortest_item`
+    tokens can't be told from chance and matches nothing. Items with the same text are reported
+    under their smallest id.
     """
-    wanted = materialize(_item_windows(benchmark, window), "benchmark-windows")
-    suspects = _cut_to_window(sift(_windows(keyed_texts(docs), window), wanted, "hash"), window)
+    wanted = _item_windows(benchmark, window).where(F.col("item_tokens") >= shortest_item)
+    wanted = materialize(wanted, "benchmark-windows")
+    widths = sorted(width for (width,) in wanted.select("width").distinct().collect())
+    templates = with_template(keyed_texts(docs))
+    windows = _windows(templates.withColumn("width", F.explode(F.lit(widths or [window]))))
+    suspects = _cut_to_window(sift(windows, wanted, "hash"))
     # A window of mostly placeholders fits any table of figures, so it must be quoted exactly.
-    is_distinctive = 2 * F.size(F.filter("template", is_placeholder)) <= window
-    hits = suspects.join(wanted.hint("shuffle_hash"), ["hash", "template"]).where(
+    slots = F.size(F.filter("template", is_placeholder))
+    is_distinctive = (F.col("width") == window) & (2 * slots <= window)
+    hits = suspects.join(wanted.hint("shuffle_hash"), ["hash", "width", "template"]).where(
         is_distinctive | (F.col("tokens") == F.col("item.tokens"))
     )
 
@@ -97,20 +104,22 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = items.select(
         "item_id", F.xxhash64("text").alias("item_hash"), spellings.alias("spelling", "text")
     )
-    windows = _windows(items, window).withColumn("item_tokens", F.size("tokens"))
+    sizes = {"item_tokens": F.size("tokens"), "width": F.least(F.size("tokens"), F.lit(window))}
+    windows = _windows(with_template(items).withColumns(sizes))
     item = F.struct("spelling", "start", "tokens").alias("item")
-    return _cut_to_window(windows, window).select(
-        "hash", "template", "item_hash", "item_id", "item_tokens", item
+    return _cut_to_window(windows).select(
+        "hash", "width", "template", "item_hash", "item_id", "item_tokens", item
     )
 
 
-def _windows(texts: DataFrame, window: int) -> DataFrame:
-    hashes = F.posexplode_outer("hashes").alias("start", "hash")
-    hashed = with_template(texts).withColumn("hashes", window_hashes(F.col("template"), window))
+def _windows(templates: DataFrame) -> DataFrame:
+    """A row for each run of `width` template tokens, with its `start` and `hash`."""
+    hashed = templates.withColumn("hashes", window_hashes(F.col("template"), F.col("width")))
     # An inner explode would make Spark hash every text once more, to filter out the short ones.
+    hashes = F.posexplode_outer("hashes").alias("start", "hash")
     return hashed.select("*", hashes).drop("hashes").where("hash IS NOT NULL")
 
 
-def _cut_to_window(windows: DataFrame, window: int) -> DataFrame:
-    cut = {name: F.slice(name, F.col("start") + 1, window) for name in ("tokens", "template")}
+def _cut_to_window(windows: DataFrame) -> DataFrame:
+    cut = {name: F.slice(name, F.col("start") + 1, "width") for name in ("tokens", "template")}
     return windows.withColumns(cut)

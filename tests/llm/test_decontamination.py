@@ -23,6 +23,8 @@ CASES = {
     "other parameters": (QUESTION.format("Zoë", "Kwame", "1,500.5", "km", "three"), True),
     "one word changed": (ITEM.replace("harbour", "station"), True),
     "a short item in full": (SHORT_ITEM, True),
+    "an item shorter than a window": ("So, who first climbed Mount Wobble?", True),
+    "such an item with another name": ("So, who first climbed Mount Other?", False),
     "figures quoted exactly": (FIGURES, True),
     "slots filled inconsistently": (
         "Carl walks 3 km to the market and Dora walks 4 feet to the harbour. "
@@ -42,7 +44,7 @@ def benchmark(spark, rows):
 @pytest.fixture(scope="module")
 def findings(spark):
     items = [(7, ITEM), (7, ITEM), (9, ITEM), (1, None), (2, ""), (3, "to the market")]
-    items += [(None, SHORT_ITEM), (4, FIGURES)]
+    items += [(None, SHORT_ITEM), (4, FIGURES), (5, "Who first climbed Mount Wobble?")]
     docs = documents(spark, [(number, text) for number, (text, _) in enumerate(CASES.values())])
     return dict(zip(CASES, contamination(docs, benchmark(spark, items)).sort("doc_id").collect()))
 
