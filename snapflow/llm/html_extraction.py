@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapflow.llm.main_text import main_text
 from snapflow.llm.markup import parse_page
-from snapflow.llm.tables import spare_memory
+from snapflow.llm.memory import spare_memory
 from snapflow.llm.text import decodable, url_host
 from snapflow.llm.wrappers import Node, dumps, generalise, loads, prune
 from snapflow.operators.rows import never_broadcast

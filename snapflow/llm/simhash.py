@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.llm.documents import keyed, seniority
-from snapflow.llm.tables import spare_memory
+from snapflow.llm.memory import spare_memory
 from snapflow.llm.text import or_empty
 from snapflow.llm.vantage_trees import close_pairs
 from snapflow.operators.graphs import connected_components

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapflow.llm.documents import DOCUMENT_KEY, having_notes, keyed_texts, with_notes
+from snapflow.llm.memory import spare_memory
 from snapflow.llm.sieve import sift
-from snapflow.llm.tables import spare_memory
 from snapflow.llm.text import WHITE_SPACE, matches_of, window_hashes
 from snapflow.llm.winnowing import extend, maximal, winnow, word_hashes
 from snapflow.operators.rows import evaluate_once, never_broadcast, splittable

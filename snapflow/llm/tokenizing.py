@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from snapflow.llm.tables import spare_memory
+from snapflow.llm.memory import spare_memory
 from snapflow.llm.text import decodable
 
 _PIECE_SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.llm.ftrl import Ftrl
-from snapflow.llm.tables import spare_memory
+from snapflow.llm.memory import spare_memory
 from snapflow.llm.text import matches_of, or_empty
 from snapflow.llm.training import training_sample
 from snapflow.session import materialize
