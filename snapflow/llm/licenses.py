@@ -14,7 +14,7 @@ from snapflow.operators.rows import never_broadcast
 from snapflow.session import materialize
 
 # A run of digits, small letters and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = "[0-9a-z\x80-\U0010ffff]+"
 
 
 def scan_licenses(
