@@ -22,6 +22,9 @@ _SAMPLE_PER_SHARD = 64
 _MAX_SAMPLE = 250_000
 _LEAF_POINTS = 256
 _VANTAGE_TRIES = 8
+# The share of a node's pairs that its branches may still hold. In a dense group they overlap so
+# much that splitting saves no work, but it is still worth spreading that work over tasks.
+_WORTH_SPLITTING, _WORTH_SHARDING = 0.85, 0.97
 _NODE = np.dtype([("vantage", np.uint64), ("limit", np.int16), ("inner", np.int32)])
 
 
@@ -61,7 +64,7 @@ def pairs_within(points: np.ndarray, radius: int, spanning: bool = False) -> np.
     found, branches = [np.empty((2, 0), np.uint64)], [np.sort(points)]
     while branches:
         members = branches.pop()
-        if len(members) > _LEAF_POINTS and (split := _split(members, radius)):
+        if len(members) > _LEAF_POINTS and (split := _split(members, radius, _WORTH_SPLITTING)):
             branches += _branches(members, *split, radius)
             continue
         for start in range(0, len(members), _LEAF_POINTS):
@@ -73,13 +76,13 @@ def pairs_within(points: np.ndarray, radius: int, spanning: bool = False) -> np.
     return reduced(np.concatenate(found, axis=1))
 
 
-def _split(points: np.ndarray, radius: int) -> tuple[int, int] | None:
-    """A vantage point and a limit whose branches hold fewer pairs than the node, or None."""
+def _split(points: np.ndarray, radius: int, max_share: float) -> tuple[int, int] | None:
+    """A vantage point and a limit whose branches hold under `max_share` of the pairs, or None."""
     for vantage in points[:: -(-len(points) // _VANTAGE_TRIES)]:
         within = np.bincount(np.bitwise_count(points ^ vantage), minlength=65 + radius).cumsum()
         inner, outer = within[radius:] / len(points), 1 - within[:65] / len(points)
         pairs_left = inner**2 + outer**2
-        if pairs_left.min() < 0.97:
+        if pairs_left.min() < max_share:
             return vantage, int(pairs_left.argmin())
     return None
 
@@ -95,7 +98,7 @@ def _grow(sample: np.ndarray, radius: int) -> np.ndarray:
     size = 1
     while waiting:
         number, members = waiting.pop()
-        if len(members) > _SAMPLE_PER_SHARD and (split := _split(members, radius)):
+        if len(members) > _SAMPLE_PER_SHARD and (split := _split(members, radius, _WORTH_SHARDING)):
             nodes[number] = (*split, size)
             waiting += enumerate(_branches(members, *split, radius), size)
             size += 2
