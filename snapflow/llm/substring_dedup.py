@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from snapflow.llm.documents import DOCUMENT_KEY, having_notes, keyed_texts, with_notes
 from snapflow.llm.memory import spare_memory
 from snapflow.llm.sieve import sift
-from snapflow.llm.text import WHITE_SPACE, matches_of, window_hashes
+from snapflow.llm.text import WHITE_SPACE, matches_of
 from snapflow.llm.winnowing import extend, maximal, winnow, word_hashes
 from snapflow.operators.rows import evaluate_once, never_broadcast, splittable
 from snapflow.session import materialize
@@ -130,16 +130,17 @@ def _extend_by_comparing(contexts: DataFrame, window: int) -> DataFrame:
 def _extend_to_windows(contexts: DataFrame, window: int) -> DataFrame:
     """Each window goes back only to its first document, so a common one is never a hot join key."""
     seed = [*DOCUMENT_KEY, "start"]
-    hashes = F.posexplode(window_hashes(F.col("words"), window)).alias("skipped", "hash")
+    starts = F.sequence("start", F.col("end") - window)
+    words = F.slice("words", F.col("own") - F.col("start") + 1, window)
     own_windows = (
         contexts.withColumn("words", F.split("words", " "))
-        .select(*seed, "anchor", hashes)
+        .withColumn("own", F.explode(starts))
+        .withColumn("hash", F.xxhash64(words))
         .withColumn("rank", F.rank().over(Window.partitionBy("hash", "anchor").orderBy("doc_id")))
         .where("rank = 1")
         .groupBy(*seed)
-        .agg(F.collect_list(F.col("start") + F.col("skipped")).alias("own"))
+        .agg(F.collect_list("own").alias("own"))
     )
-    starts = F.sequence("start", F.col("end") - window)
     repeated = F.array_except(starts, F.coalesce("own", F.array()))
     # All windows of a seed overlap in its anchor, so the repeated ones form a single stretch.
     return (
