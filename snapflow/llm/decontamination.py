@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from snapflow.llm.documents import DOCUMENT_KEY, keyed, keyed_texts
 from snapflow.llm.sieve import sift
 from snapflow.llm.templates import is_placeholder, with_template
-from snapflow.llm.text import or_empty, window_hashes
+from snapflow.llm.text import or_empty
 from snapflow.operators.rows import join_null_safe, never_broadcast
 from snapflow.session import materialize
 
@@ -114,10 +114,11 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _windows(templates: DataFrame) -> DataFrame:
     """A row for each run of `width` template tokens, with its `start` and `hash`."""
-    hashed = templates.withColumn("hashes", window_hashes(F.col("template"), F.col("width")))
-    # An inner explode would make Spark hash every text once more, to filter out the short ones.
-    hashes = F.posexplode_outer("hashes").alias("start", "hash")
-    return hashed.select("*", hashes).drop("hashes").where("hash IS NOT NULL")
+    start, width = F.col("start"), F.col("width")
+    # An inner explode would make Spark build every template twice, once to filter out empty ones.
+    starts = templates.select("*", F.posexplode_outer("template").alias("start", "token"))
+    whole = starts.drop("token").where(start + width <= F.size("template"))
+    return whole.withColumn("hash", F.xxhash64(F.slice("template", start + 1, width)))
 
 
 def _cut_to_window(windows: DataFrame) -> DataFrame:

@@ -29,13 +29,6 @@ def matches_of(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def window_hashes(items: Column, length: Column | int) -> Column:
-    """A 64-bit hash of every run of `length` items of a list, in order of their starts."""
-    starts = F.sequence(F.lit(1), F.size(items) - length + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(items, start, length)))
-    return F.when(F.size(items) >= length, hashes).otherwise(F.array())
-
-
 def url_host(url: Column | str) -> Column:
     """What stands between the first `://` and the next `/`, `?` or `#`, in lower case."""
     return lower_ascii(F.regexp_extract(or_empty(url), "://([^/?#]*)", 1))
