@@ -7,6 +7,9 @@ from snapflow.llm.documents import keyed_texts
 from snapflow.operators.rows import keep_first
 from snapflow.session import materialize
 
+# The sample is small in bytes but costly to read, so it is spread over enough files to share.
+_SAMPLE_FILES = 32
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of a row's `doc_id`, as text, puts it in this fold. Null is in none."""
@@ -18,7 +21,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
 
     Labelled ids are chosen by their hash, so the sample doesn't depend on the layout of the input.
     Rows with a null id or a label other than 0 or 1 teach nothing. A repeated id stands for one of
-    its texts, a null text counts as empty, and where labels of an id or a text conflict, 1 wins.
+    its texts and the greatest of its labels. Copies of a text take the label that most of them
+    have, or 1 on a tie. A null text counts as empty.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
     (ids,) = usable.agg(F.approx_count_distinct("doc_id")).first()
@@ -31,7 +35,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
         .limit(max_examples)
     )
     labelled = keyed_texts(docs).join(F.broadcast(chosen), "doc_id")
-    one_per_text = keep_first(labelled, ["text_hash"], F.desc("label"), "doc_id")
-    one_per_id = keep_first(one_per_text, ["doc_id"], "text_hash")
-    examples = one_per_id.select(F.col("text_hash").alias("example"), "label", "text")
+    majority = (F.avg("label") >= 0.5).cast("int").alias("label")
+    examples = (
+        keep_first(labelled, ["doc_id"], "text_hash")
+        .withColumnRenamed("text_hash", "example")
+        .repartition(_SAMPLE_FILES, "example")
+        .groupBy("example")
+        .agg(majority, F.first("text").alias("text"))
+    )
     return materialize(examples, "training-sample")
