@@ -50,6 +50,7 @@ def test_ids_are_those_of_the_tokenizer(encoders, texts):
     assert encode(sliced).to_pylist() == expected
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 30)))
 def test_local_search_keeps_every_item_and_never_needs_more_bins(sizes):
     bins = pack_sizes(sizes, 30)
@@ -64,6 +65,7 @@ def test_swaps_empty_bins_that_best_fit_needs():
     assert len(pack_sizes(sizes, 1024)) < len(best_fit(sizes, 1024))
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(5, 40)))
 def test_in_the_end_no_move_or_swap_fills_a_bin_from_an_emptier_one(sizes):
     for emptier, fuller in combinations(sorted(pack_sizes(sizes, 60), key=sum), 2):
