@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from itertools import combinations
+from itertools import combinations, groupby
 
 Bin = list[int]
 Lot = tuple[int, ...]
@@ -32,7 +32,7 @@ def best_fit(sizes: Iterable[int], capacity: int) -> list[Bin]:
 
 
 def swap_pass(bins: list[Bin], capacity: int) -> bool:
-    """Let each underfull bin, fullest first, trade with emptier ones. Return whether any did.
+    """Let each underfull bin, fullest first, trade with those no fuller. Tell if any did.
 
     A trade moves one item, or swaps one for one or two for one in either direction. It is made only
     if it raises the sum of squared fills, so free room gathers in few bins until they are empty.
@@ -59,18 +59,31 @@ def swap_pass(bins: list[Bin], capacity: int) -> bool:
                         trades.append((gain, partner, given, taken))
         return max(trades, default=None)
 
-    for number in range(len(underfull)):
-        post(number)
-    traded = False
-    for number, taker in enumerate(underfull):
-        withdraw(number)
+    def fill_up(taker: Bin) -> bool:
+        before = sum(taker)
         while trade := best_trade(taker):
             _, partner, given, taken = trade
             withdraw(partner)
             _hand_over(given, taker, underfull[partner])
             _hand_over(taken, underfull[partner], taker)
             post(partner)
-            traded = True
+        return sum(taker) > before
+
+    fills, traded = list(map(sum, underfull)), False
+    for number in range(len(underfull)):
+        post(number)
+    for _, equally_full in groupby(range(len(underfull)), fills.__getitem__):
+        # A bin that can take nothing may still give to one that is just as full.
+        unchanged = []
+        for number in equally_full:
+            withdraw(number)
+            if fill_up(underfull[number]):
+                traded = True
+            else:
+                post(number)
+                unchanged.append(number)
+        for number in unchanged:
+            withdraw(number)
     return traded
 
 

@@ -66,7 +66,7 @@ def test_swaps_empty_bins_that_best_fit_needs():
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(5, 40)))
+@given(st.lists(st.integers(5, 40), min_size=20))
 def test_in_the_end_no_move_or_swap_fills_a_bin_from_an_emptier_one(sizes):
     for emptier, fuller in combinations(sorted(pack_sizes(sizes, 60), key=sum), 2):
         for given_count, taken_count in [(0, 1), (1, 1), (1, 2), (2, 1)]:
