@@ -36,8 +36,12 @@ def main_text(page: Page, wrapper: Node | None) -> str:
         if heaviest.node.is_group or not heaviest.parts:
             break
         others = sum(inner.weight for inner in part.parts) - heaviest.weight
-        stands_out = heaviest.weight > others and not heaviest.repeated
-        if not (stands_out or heaviest.has_headline or part.node is page.tree):
+        if part.node is page.tree:
+            # A page is seldom all article, so here a third of the weight is enough.
+            stands_out = 2 * heaviest.weight > others
+        else:
+            stands_out = heaviest.weight > others and not heaviest.repeated
+        if not (stands_out or heaviest.has_headline):
             break
         chosen += [before for before in part.parts[:place] if before.has_headline]
         part = heaviest

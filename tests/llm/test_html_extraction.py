@@ -115,6 +115,7 @@ def test_what_a_pruned_wrapper_lacks_is_still_extracted():
         ("<h2>a</h2><ul><li>b<li>c<ol><li>d</ol></ul><p>e<h2>f", "a\n\nb\n\nc\n\nd\n\ne\n\nf"),
         ('<p>a <span class="ad">b <span>c</span></span>d</p><p hidden>e', "a d"),
         ("<div>" * 5_000 + "deep", "deep"),
+        ("<div id=a>a</div><div id=b>b</div><div id=c>c</div>", "a\n\nb\n\nc"),
         ("<nav>only a menu</nav>", ""),
     ],
 )
