@@ -79,7 +79,8 @@ def fit_toxicity(
 
     in_toxic = occurrences(sample.where("label = 1")).groupBy("feature").count()
     frequent = in_toxic.where(F.col("count") >= min_documents).toDF("feature", "toxic")
-    frequent = materialize(frequent.orderBy(F.desc("toxic"), "feature").limit(max_features), "grams")
+    commonest_first = frequent.orderBy(F.desc("toxic"), "feature")
+    frequent = materialize(commonest_first.limit(max_features), "frequent-features")
     in_clean = among(frequent, sample.where("label = 0")).groupBy("feature").count()
     is_telling = F.col("toxic") * clean >= min_lift * toxic * (F.zeroifnull("count") + 1)
     admitted = frequent.join(in_clean, "feature", "left").where(is_telling).select("feature")

@@ -11,8 +11,8 @@ from snapflow.llm.tables import settings_table
 # Names that the operators use for their own columns.
 CLASHING = """
     row text_hash score label kept fingerprint words tokens template hash start length content
-    prefix digest count host path key verdict wrapper features statistics spans ids sequence_id offset
-    contaminated one_stays _cell _bits _rank
+    prefix digest count host path key verdict wrapper features statistics spans ids sequence_id
+    offset contaminated one_stays _cell _bits _rank
 """.split()
 
 
