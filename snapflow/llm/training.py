@@ -38,9 +38,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     majority = (F.avg("label") >= 0.5).cast("int").alias("label")
     examples = (
         keep_first(labelled, ["doc_id"], "text_hash")
-        .withColumnRenamed("text_hash", "example")
-        .repartition(_SAMPLE_FILES, "example")
-        .groupBy("example")
+        .groupBy(F.col("text_hash").alias("example"))
         .agg(majority, F.first("text").alias("text"))
+        .repartition(_SAMPLE_FILES, "example")
     )
     return materialize(examples, "training-sample")
