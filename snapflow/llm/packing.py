@@ -31,14 +31,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_size: int = 25_000) -> D
     shard = (F.col("sequence_id") % 2**33 + F.shiftright("sequence_id", 33)) % shards
 
     def pack(members: pa.Table) -> pa.Table:
-        members = members.sort_by([("length", "ascending"), ("sequence_id", "ascending")])
-        bins = pack_sizes(members["length"].to_pylist(), capacity)
-        by_length = np.argsort(np.fromiter(chain.from_iterable(bins), np.int64), kind="stable")
-        placed = members.take(np.argsort(by_length))
+        lengths, numbers = (members[name].to_numpy() for name in ("length", "sequence_id"))
+        bins = pack_sizes(lengths.tolist(), capacity)
+        # The members stay where they are, since their ids make them large.
+        slot_ranks = np.argsort(np.argsort(list(chain.from_iterable(bins)), kind="stable"))
+        occupants = np.lexsort((numbers, lengths))[slot_ranks]
         offsets = np.array([at for sizes in bins for at in accumulate(sizes[:-1], initial=0)])
-        first_ids = placed["sequence_id"].to_numpy()[offsets == 0]
-        places = {"sequence_id": first_ids.repeat(list(map(len, bins))), "offset": offsets}
-        return pa.table(dict(zip(placed.column_names, placed.columns)) | places)
+        sequences = numbers[occupants[offsets == 0]].repeat(list(map(len, bins)))
+        slots = np.argsort(occupants)
+        places = {"sequence_id": sequences[slots], "offset": offsets[slots]}
+        return pa.table(dict(zip(members.column_names, members.columns)) | places)
 
     packed = short.groupBy(shard).applyInArrow(pack, numbered.schema)
     return packed.union(numbered.where(length == capacity))
