@@ -51,7 +51,9 @@ def benchmark_matches(
     Every run of `window` template tokens of a document is hash-joined with those of the benchmark.
     Windows at the same offset form one passage. It counts if it fills the item's slots
     consistently: one value for one value throughout, for at least the share `min_consistency` of
-    its replacements. An item has leaked if such passages cover `min_tokens` of it, or all of it.
+    its replacements. A passage with less than half a window of literal words fits any table of
+    figures, so only its windows that are quoted token for token count. An item has leaked if what
+    counts covers `min_tokens` of it, or all of it.
 
     An item shorter than a window must be quoted token for token. One of fewer than `shortest_item`
     tokens can't be told from chance and matches nothing. Items with the same text are reported
@@ -63,11 +65,10 @@ def benchmark_matches(
     templates = with_template(keyed_texts(docs))
     windows = _windows(templates.withColumn("width", F.explode(F.lit(widths or [window]))))
     suspects = _cut_to_window(sift(windows, wanted, "hash"))
-    # A window of mostly placeholders fits any table of figures, so it must be quoted exactly.
-    slots = F.size(F.filter("template", is_placeholder))
-    is_distinctive = (F.col("width") == window) & (2 * slots <= window)
-    hits = suspects.join(wanted.hint("shuffle_hash"), ["hash", "width", "template"]).where(
-        is_distinctive | (F.col("tokens") == F.col("item.tokens"))
+    hits = (
+        suspects.join(wanted.hint("shuffle_hash"), ["hash", "width", "template"])
+        .withColumn("is_quoted", F.col("tokens") == F.col("item.tokens"))
+        .where(F.col("is_quoted") | (F.col("width") == window))
     )
 
     def cell(token: Column, place: Column) -> Column:
@@ -77,20 +78,31 @@ def benchmark_matches(
             F.when(is_placeholder(F.get("template", place)), filling).alias("slot"),
         )
 
+    def places_where(condition: Column) -> Column:
+        return F.collect_set(F.when(condition, F.col("cell.place")))
+
     pair = [*DOCUMENT_KEY, "item_hash", "item_id", "item_tokens"]
     passages = (
         hits.withColumn("cell", F.explode(F.transform("tokens", cell)))
         .groupBy(*pair, "item.spelling", F.col("start") - F.col("item.start"))
-        .agg(F.collect_set("cell.place").alias("places"), F.collect_set("cell.slot").alias("slots"))
+        .agg(
+            F.collect_set("cell.place").alias("places"),
+            F.collect_set("cell.slot").alias("slots"),
+            places_where(F.col("is_quoted")).alias("quoted_places"),
+            F.size(places_where(F.isnull("cell.slot"))).alias("literal_words"),
+        )
     )
     one_to_one = F.least(*(F.size(F.array_distinct(f"slots.{side}")) for side in ("old", "new")))
     changed = F.size(F.filter("slots", lambda slot: slot["old"] != slot["new"]))
+    is_consistent = one_to_one >= min_consistency * F.size("slots")
+    is_distinctive = 2 * F.col("literal_words") >= window
+    counted = F.when(is_distinctive, F.col("places")).otherwise(F.col("quoted_places"))
     return (
-        passages.where(one_to_one >= min_consistency * F.size("slots"))
+        passages.where(is_consistent | ~is_distinctive)
         .groupBy(*pair)
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("matched_tokens"),
-            F.max(changed).alias("changed_slots"),
+            F.size(F.array_distinct(F.flatten(F.collect_set(counted)))).alias("matched_tokens"),
+            F.max(F.when(is_distinctive, changed).otherwise(0)).alias("changed_slots"),
         )
         .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_tokens)))
         .drop("item_hash")

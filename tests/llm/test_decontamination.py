@@ -61,6 +61,17 @@ def test_findings_name_the_item_and_count_the_changes(findings):
     assert (verbatim.changed_slots, changed.changed_slots) == (0, 5)
 
 
+def test_a_problem_full_of_slots_is_found_but_a_table_of_figures_is_not(spark):
+    # These problems and figures are made up for the test.
+    problem = "{} buys {} kg for ${} and {} buys {} kg for ${}. Who pays less per kg?"
+    items = [(1, problem.format("Tom", 3, 12, "Ann", 5, 18)), (2, f"Find the sum of {FIGURES}")]
+    figures = " ".join(map(str, range(100, 130)))
+    docs = [(1, problem.format("Sam", 4, 10, "Eve", 6, 21)), (2, f"counts of {figures}")]
+    judged = contamination(documents(spark, docs), benchmark(spark, items))
+    found = values(judged, "doc_id", "contaminated", "matched_tokens", "changed_slots")
+    assert found == [(1, True, 20, 6), (2, False, 0, 0)]
+
+
 def test_the_corpus_matches_a_search_for_thirteen_words(spark, corpus, corpus_texts):
     def runs(text: str) -> set[tuple]:
         words = re.findall(r"\w+", text.lower())
