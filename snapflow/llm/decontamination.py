@@ -51,9 +51,9 @@ def benchmark_matches(
     Every run of `window` template tokens of a document is hash-joined with those of the benchmark.
     Windows at the same offset form one passage. It counts if it fills the item's slots
     consistently: one value for one value throughout, for at least the share `min_consistency` of
-    its replacements. A passage with less than half a window of literal words fits any table of
-    figures, so only its windows that are quoted token for token count. An item has leaked if what
-    counts covers `min_tokens` of it, or all of it.
+    its replacements. It also needs half a window of literal words, or any table of figures would
+    fit. Windows that are quoted token for token count whatever the rest of their passage is like.
+    An item has leaked if what counts covers `min_tokens` of it, or all of it.
 
     An item shorter than a window must be quoted token for token. One of fewer than `shortest_item`
     tokens can't be told from chance and matches nothing. Items with the same text are reported
@@ -95,14 +95,13 @@ def benchmark_matches(
     one_to_one = F.least(*(F.size(F.array_distinct(f"slots.{side}")) for side in ("old", "new")))
     changed = F.size(F.filter("slots", lambda slot: slot["old"] != slot["new"]))
     is_consistent = one_to_one >= min_consistency * F.size("slots")
-    is_distinctive = 2 * F.col("literal_words") >= window
-    counted = F.when(is_distinctive, F.col("places")).otherwise(F.col("quoted_places"))
+    is_copy = is_consistent & (2 * F.col("literal_words") >= window)
+    counted = F.when(is_copy, F.col("places")).otherwise(F.col("quoted_places"))
     return (
-        passages.where(is_consistent | ~is_distinctive)
-        .groupBy(*pair)
+        passages.groupBy(*pair)
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_set(counted)))).alias("matched_tokens"),
-            F.max(F.when(is_distinctive, changed).otherwise(0)).alias("changed_slots"),
+            F.max(F.when(is_copy, changed).otherwise(0)).alias("changed_slots"),
         )
         .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_tokens)))
         .drop("item_hash")

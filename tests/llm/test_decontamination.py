@@ -72,6 +72,18 @@ def test_a_problem_full_of_slots_is_found_but_a_table_of_figures_is_not(spark):
     assert found == [(1, True, 20, 6), (2, False, 0, 0)]
 
 
+def test_quoted_words_count_beside_a_slot_that_conflicts(spark):
+    # This problem is made up for the test.
+    problem = (
+        "A shop sells 2 kinds of bread and bakes them fresh every morning before the doors open, "
+        "and each customer who comes in before noon may take {} loaves home. "
+        "How many loaves do 9 customers take?"
+    )
+    item, copy = problem.format(2), problem.format(3)
+    judged = contamination(documents(spark, [(1, copy)]), benchmark(spark, [(1, item)]))
+    assert values(judged, "contaminated", "matched_tokens") == [(True, len(item.split()) - 1)]
+
+
 def test_the_corpus_matches_a_search_for_thirteen_words(spark, corpus, corpus_texts):
     def runs(text: str) -> set[tuple]:
         words = re.findall(r"\w+", text.lower())
