@@ -1,7 +1,7 @@
 """Extracting the articles of web pages with wrappers that are inferred for each host."""
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -13,14 +13,13 @@ from snapflow.llm.main_text import main_text
 from snapflow.llm.markup import parse_page
 from snapflow.llm.memory import spare_memory
 from snapflow.llm.text import decodable, url_host
-from snapflow.llm.wrappers import Node, dumps, generalise, loads, prune
+from snapflow.llm.wrappers import Node, dumps, generalise, loads
 from snapflow.operators.rows import never_broadcast
 from snapflow.session import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 
 _WRAPPER_SCHEMA = "host STRING, wrapper STRING"
-_MAX_NODES = 1_000
 _SALTS = 64
 
 Batches = Iterator[pa.RecordBatch]
@@ -30,7 +29,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A table with a `wrapper` for each `host`, generalised from all of that host's pages.
 
     Each task aligns the pages that it reads, and only the wrappers are shuffled. They are merged in
-    two steps, so that even a host with most of the pages has no task to itself for long.
+    two steps, so that even a host with most of the pages has no task to itself for long. No part of
+    any page is forgotten, so a wrapper grows with the number of different parts that its host has.
     """
     spare_memory(pages.sparkSession)
     hosted = pages.select(_host().alias("host"), decodable("html").alias("html"))
@@ -50,25 +50,42 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     text. A page whose host is missing or has no wrapper is judged by its own markup.
 
     Wrappers are broadcast up to `MAX_BROADCAST_BYTES`; beyond that, pages are shuffled to them.
+    A wrapper can be far larger than a page, so neither way copies it into each page's row.
     """
     spare_memory(pages.sparkSession)
     (size,) = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()
-    spread = F.broadcast if (size or 0) <= MAX_BROADCAST_BYTES else never_broadcast
+    fits = (size or 0) <= MAX_BROADCAST_BYTES
+    by_host = dict(wrappers.select("host", "wrapper").collect()) if fits else {}
+    shared = pages.sparkSession.sparkContext.broadcast(by_host)
 
     def extract(batches: Batches) -> Batches:
-        known = lru_cache(maxsize=256)(lambda wrapper: wrapper and loads(wrapper))
+        parsed = lru_cache(maxsize=256 if fits else 1)(lambda wrapper: wrapper and loads(wrapper))
+        current_host = known = None
         for batch in batches:
-            texts = [
-                main_text(parse_page(html), known(wrapper))
-                for html, wrapper in _values([batch], "html", "wrapper")
-            ]
-            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, "string"))
+            texts = []
+            for host, wrapper, html in _values([batch], "host", "wrapper", "html"):
+                if host != current_host:
+                    current_host, known = host, parsed(wrapper or shared.value.get(host))
+                if wrapper is None:
+                    texts.append(main_text(parse_page(html), known))
+            names = batch.select(["page_id", "url"]).filter(batch["wrapper"].is_null())
+            yield names.append_column("text", pa.array(texts, "string"))
 
     rows = pages.select("page_id", "url", decodable("html").alias("html"))
-    matched = rows.withColumn("host", _host()).join(spread(wrappers), "host", "left")
+    hosted = rows.withColumns({"host": _host(), "wrapper": F.lit(None).cast("string")})
+    matched = hosted if fits else _behind_wrappers(hosted, wrappers)
     return matched.mapInArrow(extract, rows.withColumnRenamed("html", "text").schema)
 
 
+def _behind_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Spread each host's pages over several tasks, in which a row with its wrapper comes first."""
+    salted = pages.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), _SALTS))
+    shares = salted.select("host", "salt").distinct()
+    leaders = shares.join(never_broadcast(wrappers.select("host", "wrapper")), "host")
+    together = salted.unionByName(leaders, allowMissingColumns=True).repartition("host", "salt")
+    return together.sortWithinPartitions("host", F.isnull("wrapper"))
+
+
 def _host() -> Column:
     return url_host(decodable("url"))
 
@@ -85,12 +102,7 @@ def _from_wrappers(batches: Batches) -> Batches:
 
 def _by_host(sorted_trees: Iterable[tuple[str, Node]]) -> Batches:
     def merged(trees: Iterator[Node]) -> str:
-        wrapper = next(trees)
-        for count, tree in enumerate(trees, 1):
-            generalise(wrapper, tree)
-            if count % 16 == 0:
-                prune(wrapper, _MAX_NODES)
-        return dumps(prune(wrapper, _MAX_NODES))
+        return dumps(reduce(generalise, trees))
 
     hosts = groupby(sorted_trees, itemgetter(0))
     wrappers = ({"host": host, "wrapper": merged(map(itemgetter(1), rows))} for host, rows in hosts)

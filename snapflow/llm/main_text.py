@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from snapflow.llm.markup import HEADING_TAGS, Page, plain
-from snapflow.llm.wrappers import TEXT, Node, align
+from snapflow.llm.wrappers import TEXT, Node, match_page
 
 _MAX_LINK_SHARE = 0.6
 _LANDMARK_BONUS = 4.0
@@ -60,7 +60,7 @@ def _weigh(node: Node, known: Node | None, parent_tag: str = "") -> _Part | None
         if is_links or seen.is_template and (seen.is_fixed or parent_tag not in HEADING_TAGS):
             return None
         return _Part(node, seen.chars / seen.pages, False, is_headline, [])
-    pairs = align(known, node) if known else ((None, child) for child in node.children)
+    pairs = match_page(known, node) if known else ((None, child) for child in node.children)
     tag = parent_tag if node.is_group else node.tag
     parts = [part for match, child in pairs if child and (part := _weigh(child, match, tag))]
     if not parts:

@@ -7,6 +7,7 @@ has several times becomes a repeated group. Tags nest, so the expression is kept
 
 import json
 import math
+from collections import defaultdict, deque
 from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
@@ -29,7 +30,8 @@ class Node:
     """An element, group or text of a wrapper, with what the pages that had it have shown.
 
     `texts` and `witnesses` sketch the distinct texts of a slot and the distinct pages that had it,
-    with one `sketch_bit` each. Only the nodes of a single page have `blocks`.
+    with one `sketch_bit` each. Only the nodes of a single page have `blocks`. `places` is the index
+    of children by label that `match_page` keeps.
     """
 
     label: str
@@ -43,6 +45,7 @@ class Node:
     witnesses: int = 0
     children: list["Node"] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
+    places: dict[str, list[int]] | None = field(default=None, compare=False, repr=False)
 
     @property
     def tag(self) -> str:
@@ -123,7 +126,7 @@ def generalise(wrapper: Node, other: Node) -> Node:
     for mine, theirs in align(wrapper, other):
         children.append(generalise(mine, theirs) if mine and theirs else mine or theirs)
         children[-1].optional |= not (mine and theirs)
-    wrapper.children = children
+    wrapper.children, wrapper.places = children, None
     return wrapper
 
 
@@ -132,7 +135,23 @@ def align(one: Node, other: Node) -> Iterator[tuple[Node | None, Node | None]]:
     if _labels(one.children) == _labels(other.children):
         return zip(one.children, other.children)
     these, those = _regrouped(one.children, other), _regrouped(other.children, one)
-    return _aligned(these, those, [_outline, lambda node: node.label])
+    return _with_moved(list(_aligned(these, those, [_outline, lambda node: node.label])))
+
+
+def match_page(wrapper: Node, page: Node) -> Iterator[tuple[Node | None, Node | None]]:
+    """`align`, without visiting the wrapper's children whose labels the page lacks."""
+    if len(wrapper.children) <= len(page.children):
+        return align(wrapper, page)
+    if wrapper.places is None:
+        wrapper.places = defaultdict(list)
+        for place, child in enumerate(wrapper.children):
+            wrapper.places[child.label].append(place)
+    members = [each for child in page.children if child.label == SQUARE for each in child.children]
+    labels = {SQUARE, *_labels(page.children), *_labels(members)}
+    places = [place for label in labels for place in wrapper.places.get(label, ())]
+    # The child after each of these stays too, so that those that stood apart are no neighbours.
+    spaced = sorted({*places, *(place + 1 for place in places)} - {len(wrapper.children)})
+    return align(Node(wrapper.label, children=[wrapper.children[place] for place in spaced]), page)
 
 
 def fold_repeats(siblings: list[Node]) -> list[Node]:
@@ -198,6 +217,27 @@ def _regrouped(siblings: list[Node], like: Node) -> list[Node]:
     return siblings
 
 
+def _with_moved(
+    pairs: list[tuple[Node | None, Node | None]],
+) -> Iterator[tuple[Node | None, Node | None]]:
+    """Also pair the leftover elements of one class, in the order of the second side.
+
+    Two wrappers list a site's layouts in the order in which each has met them. Without this, the
+    evidence for a layout would be split between several nodes.
+    """
+    unmatched, moved = defaultdict(deque), {}
+    for place, (mine, theirs) in enumerate(pairs):
+        if not theirs and "." in mine.label:
+            unmatched[mine.label].append(place)
+    for place, (mine, theirs) in enumerate(pairs):
+        if not mine and unmatched.get(theirs.label):
+            moved[place] = unmatched[theirs.label].popleft()
+    vacated = set(moved.values())
+    for place, (_, theirs) in enumerate(pairs):
+        if place not in vacated:
+            yield pairs[moved.get(place, place)][0], theirs
+
+
 def _aligned(
     these: list[Node], those: list[Node], keys: list[Callable[[Node], Hashable]]
 ) -> Iterator[tuple[Node | None, Node | None]]:

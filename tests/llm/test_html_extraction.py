@@ -1,6 +1,8 @@
 """All pages here are made up for the test."""
 
+import random
 from functools import reduce
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -160,5 +162,23 @@ def test_hosts_and_odd_rows(spark, monkeypatch, broadcast_bytes):
     assert values(articles) == in_order((page_id, url, text) for page_id, url, _, text in rows)
 
 
+@pytest.mark.parametrize("broadcast_bytes, partitions", [(0, 5), (1 << 24, 1)])
+def test_a_host_with_many_layouts_keeps_the_template_of_each(
+    spark, monkeypatch, broadcast_bytes, partitions
+):
+    monkeypatch.setattr(html_extraction, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    layouts = [*map("".join, product("bcfghjk", repeat=3))] * 8
+    random.Random(1).shuffle(layouts)
+    page = '<div class="{}"><p>{}</p><div class="e">Tell a friend</div></div>'
+    rows = [
+        (number, f"http://site.example/{number}", page.format(layout, prose(number, 30)))
+        for number, layout in enumerate(layouts)
+    ]
+    given = pages(spark, rows).repartition(partitions)
+    articles = values(extract_articles(given, infer_wrappers(given)), "page_id", "text")
+    right = sum(text == prose(number, 30) for number, text in articles)
+    assert right == len(articles) == len(rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_articles(pages(spark, []), infer_wrappers(pages(spark, []))).isEmpty()
