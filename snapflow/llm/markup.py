@@ -1,6 +1,7 @@
 """Reading HTML, however broken, as a stream of block tags and texts that wrappers can align."""
 
 import re
+from collections import Counter
 from html import unescape
 from itertools import groupby
 from typing import NamedTuple
@@ -62,7 +63,11 @@ class Page(NamedTuple):
 
 
 def parse_page(html: str) -> Page:
-    """Read a page. Inline tags vanish, and elements nested too deeply only separate blocks."""
+    """Read a page. Inline tags vanish.
+
+    Elements nested too deeply are laid flat in the tree, but still end where they should and mark
+    their texts as furniture.
+    """
     reader, parts = _Reader(), _MARKUP.split(html)
     reader.text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -86,6 +91,10 @@ class _Reader:
 
     def __init__(self) -> None:
         self._open, self._tags = [Node("#page")], ["#page"]
+        self._open_count, self._open_furniture = Counter(), []
+        # Below the deepest node of the tree: the places of the texts that are no furniture so far,
+        # and how many of them came before each open element.
+        self._deep_texts, self._deep_starts = [], []
         self._blocks, self._own_blocks, self._pieces = [], [], []
         self._link_chars, self._in_link = 0, False
         self._muted_by, self._muted_depth = None, 0
@@ -109,14 +118,14 @@ class _Reader:
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif (tag in _CONTROL_TAGS or _describe(attributes)[1]) and not attributes.endswith("/"):
-            if "pre" not in self._tags:
+            if not self._open_count["pre"]:
                 self._muted_by, self._muted_depth = tag, 1
 
     def end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_text()
             self._in_link, self._muted_depth = False, 0
-            if tag in self._tags:
+            if self._open_count[tag]:
                 while self._close() != tag:
                     pass
         elif self._muted_depth:
@@ -141,15 +150,21 @@ class _Reader:
             self._close()
         if tag in ("main", "h1"):
             # What holds the article is no furniture, even if it is called `with-sidebar`.
-            for holder, holder_tag in zip(self._open, self._tags):
-                holder.furniture &= tag == "h1" and holder_tag in _FURNITURE_TAGS - {"form"}
+            for holder in self._open_furniture:
+                holder.furniture = tag == "h1" and holder.tag in _FURNITURE_TAGS - {"form"}
+            self._open_furniture = [holder for holder in self._open_furniture if holder.furniture]
+        heads_article = tag == "header" and self._open_count["article"]
+        is_furniture |= tag in _FURNITURE_TAGS and not heads_article
+        node = Node(f"{tag}.{name}" if name else tag, is_furniture)
         if len(self._open) < _MAX_DEPTH:
-            heads_article = tag == "header" and "article" in self._tags
-            is_furniture |= tag in _FURNITURE_TAGS and not heads_article
-            node = Node(f"{tag}.{name}" if name else tag, is_furniture)
             self._open[-1].children.append(node)
-            self._open.append(node)
-            self._tags.append(tag)
+        else:
+            self._deep_starts.append(len(self._deep_texts))
+        if is_furniture:
+            self._open_furniture.append(node)
+        self._open.append(node)
+        self._tags.append(tag)
+        self._open_count[tag] += 1
 
     def _end_text(self) -> None:
         if not self._pieces:
@@ -157,17 +172,28 @@ class _Reader:
         if block := "".join(self._pieces).strip():
             text = Node(TEXT, chars=len(block), link_chars=min(self._link_chars, len(block)))
             text.texts, text.blocks = sketch_bit(block), [len(self._blocks)]
-            self._open[-1].children.append(text)
+            siblings = self._open[-1 - len(self._deep_starts)].children
+            if self._deep_starts:
+                self._deep_texts.append(len(siblings))
+            siblings.append(text)
             self._blocks.append(block)
-            if 2 * text.link_chars < text.chars and not any(node.furniture for node in self._open):
+            if 2 * text.link_chars < text.chars and not self._open_furniture:
                 self._own_blocks.append(block)
         self._pieces, self._link_chars = [], 0
 
     def _close(self) -> str:
-        node = self._open.pop()
-        if len(node.children) != 1 or node.children[0].label != TEXT:
+        node, tag = self._open.pop(), self._tags.pop()
+        self._open_count[tag] -= 1
+        if node.furniture:
+            self._open_furniture.pop()
+        if self._deep_starts:
+            start, siblings = self._deep_starts.pop(), self._open[_MAX_DEPTH - 1].children
+            while node.furniture and len(self._deep_texts) > start:
+                place = self._deep_texts.pop()
+                siblings[place] = Node(node.label, furniture=True, children=[siblings[place]])
+        elif len(node.children) != 1 or node.children[0].label != TEXT:
             node.children = fold_repeats(_fold_prose(node.children))
-        return self._tags.pop()
+        return tag
 
 
 def _describe(attributes: str) -> tuple[str, bool]:

@@ -125,6 +125,18 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert main_text(parse_page(html), None) == text
 
 
+@pytest.mark.parametrize("depth", [3, 62, 63, 70, 5_000])
+def test_furniture_is_left_out_at_any_depth(depth):
+    inner = '<p>a</p><nav><p>b</p>c</nav><div class="ad"><div>d</div>e</div><p>f'
+    assert main_text(parse_page("<div>" * depth + inner), None) == "a\n\nf"
+
+
+@pytest.mark.parametrize("depth", [3, 70, 5_000])
+def test_deep_end_tags_close_no_outer_element(depth):
+    html = f"<div><article><p>a</p>{'<div>' * depth}b{'</div>' * depth}<p>c</p></article></div>"
+    assert main_text(parse_page(html), None) == "a\n\nb\n\nc"
+
+
 SOUP = "<div> </div> <p> </p> <li> <td> <h1> <nav> <article> </article> <div\tid=a> <div\tid=b> x <"
 
 
