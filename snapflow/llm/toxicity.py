@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from snapflow.llm.ftrl import Ftrl
 from snapflow.llm.memory import spare_memory
+from snapflow.llm.sieve import sift
 from snapflow.llm.text import matches_of, or_empty
 from snapflow.llm.training import training_sample
+from snapflow.operators.rows import never_broadcast
 from snapflow.session import materialize
 
 # The feature that every text has.
@@ -55,14 +57,13 @@ def fit_toxicity(
     max_examples: int = 40_000,
     min_documents: int = 3,
     min_lift: float = 10.0,
-    max_features: int = 500_000,
 ) -> ToxicityModel:
     """Learn `labels.toxic` from a `training_sample` of at most `max_examples` documents.
 
     Features are 64-bit hashes, so that harmless words never share a weight with insults. Spark
-    decides which are admitted to the learner: among the `max_features` that most toxic examples
-    have, `min_documents` at least, those that are `min_lift` times as common in toxic examples as
-    in clean ones. What is left of an example is a few numbers, which FTRL then takes in sequence.
+    decides which are admitted to the learner: all that at least `min_documents` toxic examples
+    have and that are `min_lift` times as common in toxic examples as in clean ones. What is left
+    of an example is a few numbers, which FTRL then takes in sequence.
 
     Without any toxic example, no text scores 0.5 or more.
     """
@@ -74,20 +75,19 @@ def fit_toxicity(
         hashed = examples.select("example", "label", _word_hashes("text").alias("words"))
         return hashed.mapInArrow(_distinct_features, "example BIGINT, label INT, feature BIGINT")
 
-    def among(features: DataFrame, examples: DataFrame) -> DataFrame:
-        return occurrences(examples).join(F.broadcast(features), "feature", "left_semi")
-
     in_toxic = occurrences(sample.where("label = 1")).groupBy("feature").count()
     frequent = in_toxic.where(F.col("count") >= min_documents).toDF("feature", "toxic")
-    commonest_first = frequent.orderBy(F.desc("toxic"), "feature")
-    frequent = materialize(commonest_first.limit(max_features), "frequent-features")
-    in_clean = among(frequent, sample.where("label = 0")).groupBy("feature").count()
+    frequent = materialize(frequent, "frequent-features")
+    of_clean = sift(occurrences(sample.where("label = 0")), frequent, "feature")
+    in_clean = never_broadcast(of_clean.groupBy("feature").count())
     is_telling = F.col("toxic") * clean >= min_lift * toxic * (F.zeroifnull("count") + 1)
     admitted = frequent.join(in_clean, "feature", "left").where(is_telling).select("feature")
     admitted = admitted.union(docs.sparkSession.range(_BIAS, _BIAS + 1))
+    admitted = materialize(admitted, "admitted-features")
 
     examples = (
-        among(admitted, sample)
+        sift(occurrences(sample), admitted, "feature")
+        .join(never_broadcast(admitted), "feature", "left_semi")
         .groupBy("example", "label")
         .agg(F.sort_array(F.collect_list("feature")).alias("features"))
         .toArrow()

@@ -93,6 +93,15 @@ def test_skip_grams_catch_words_that_are_toxic_only_together(spark):
     assert values(flagged, "doc_id") == list(zip(range(0, 400, 5)))
 
 
+def test_a_rare_insult_is_learned_beside_very_many_common_features(spark):
+    # "blorp" is an insult made up for the test. The quotation has over half a million features.
+    quotation = prose(-1, 140_000)
+    starts = ["blorp"] * 5 + [quotation] * 12 + [""] * 54
+    docs = documents(spark, [(n, f"{start} {prose(n, 5)}") for n, start in enumerate(starts)])
+    model = fit_toxicity(docs, labels(spark, [(n, int(n < 11)) for n in range(len(starts))]))
+    assert values(docs.where(model.score("text") >= 0.5), "doc_id") == list(zip(range(5)))
+
+
 def test_few_rules_tell_several_kinds_of_junk_and_need_no_python(spark):
     spoilers = [str.upper, lambda text: text.replace(" ", " $$ "), lambda text: text[:6] * 40]
 
