@@ -2,8 +2,8 @@
 
 Spark's file sources pass over hidden and empty files and gather the whole listing in one process.
 A catalogue has to show such strays, and a catch-up should open only the files that it needs. So
-batch listing, loading and writing happen in tasks, through `pyarrow.fs`. Streaming uses Spark's
-file source.
+listing, loading and writing happen in tasks, through `pyarrow.fs`. That holds for a stream too, if
+it has an `ArrivalLog` in which to keep the names of its files.
 
 Folder and file names are percent-encoded on disk, so that no feed id can point outside the root.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from snapflow.functions.times import epoch_seconds
 from snapflow.session import compute, materialize, scratch_folder
+from snapflow.sources.arrivals import ArrivalLog
 from snapflow.sources.paths import SharedPath
 from snapflow.sources.recordings import ANY_FILE_AGE
 from snapflow.sources.views import sql_text
@@ -134,8 +135,12 @@ class LandingFolder:
         """
         return materialize(self._listing(), "listing")
 
+    def json_files(self) -> DataFrame:
+        """The JSON files at any depth, with the columns of `files`. Every action lists anew."""
+        return self._listing(any_depth=True).where(F.col("location").endswith(".json"))
+
     def empty_files(self) -> DataFrame:
-        """The files that `stream` passes over because they have no content, with its columns."""
+        """The files without content, which Spark's file source skips, with `stream`'s columns."""
         empty = self._listing().where("size = 0")
         return empty.select("file_path", "modified_at", F.lit("").alias("file_text"))
 
@@ -150,13 +155,21 @@ class LandingFolder:
 
         return written.withColumn("location", location("folder", "file_name"))
 
-    def load(self, chosen: DataFrame) -> DataFrame:
-        """Add `file_text` to rows that came from `files`. Only those files are opened."""
+    def load(self, chosen: DataFrame, missing_ok: bool = False) -> DataFrame:
+        """Add `file_text` to rows that came from `files`. Only those files are opened.
+
+        With `missing_ok`, the text of a file that has gone since it was listed is null.
+        """
         filesystem, _ = self._open()
 
-        def read(location: str) -> str:
-            with filesystem.open_input_stream(location, compression=None) as stream:
-                return stream.read().decode(errors="replace")
+        def read(location: str) -> str | None:
+            try:
+                with filesystem.open_input_stream(location, compression=None) as stream:
+                    return stream.read().decode(errors="replace")
+            except FileNotFoundError:
+                if missing_ok:
+                    return None
+                raise
 
         def add_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -186,8 +199,23 @@ class LandingFolder:
         rows = self._spread(files.select("folder", "file_name", "file_text"), "folder", "file_name")
         compute(rows.mapInArrow(write_files, "files BIGINT"))
 
-    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """`file_path`, `modified_at` and `file_text` of JSON files as they land, unless empty."""
+    def announce(self, arrivals: ArrivalLog, files_per_batch: int = FILES_PER_BATCH) -> None:
+        """Hand the JSON files that `arrivals` doesn't know yet to its stream, oldest first."""
+        arrivals.record(self.json_files(), files_per_batch)
+
+    def stream(
+        self, files_per_batch: int = FILES_PER_BATCH, arrivals: ArrivalLog | None = None
+    ) -> DataFrame:
+        """`file_path`, `modified_at` and `file_text` of JSON files as they land.
+
+        With `arrivals`, tasks find and open the files: those that are there now, and those that
+        `announce` finds later. Without, the driver lists and remembers them all, which suits only
+        small folders, and empty files give no row.
+        """
+        if arrivals:
+            self.announce(arrivals, files_per_batch)
+            loaded = self.load(arrivals.stream(), missing_ok=True)
+            return loaded.where("file_text IS NOT NULL").drop("location")
         files = self.spark.readStream.load(
             f"{self.root}/*",
             format="binaryFile",
@@ -206,25 +234,33 @@ class LandingFolder:
             F.col("content").cast("string").alias("file_text"),
         )
 
-    def _listing(self) -> DataFrame:
+    def _listing(self, any_depth: bool = False) -> DataFrame:
+        """The files in the feeds' folders; with `any_depth` also those above and below them."""
         filesystem, root = self._open()
         prefix = self.prefix
 
         def list_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _ in batches:
-                names = [each.base_name for each in _entries(filesystem, root) if not each.is_file]
-                yield pa.record_batch({"folder": pa.array(names, pa.string())})
+                folders = [root] if any_depth else []
+                folders += (each.path for each in _entries(filesystem, root) if not each.is_file)
+                yield pa.record_batch({"folder": pa.array(folders, pa.string())})
+
+        def files_in(folder: str) -> Iterator[tuple[str, pyarrow.fs.FileInfo]]:
+            parent = f"{prefix}{_decode(folder.rpartition('/')[2])}/"
+            for entry in _entries(filesystem, folder):
+                if entry.is_file:
+                    yield parent + _decode(entry.base_name), entry
+                elif any_depth and folder != root and not _is_hidden(entry.base_name):
+                    yield from files_in(entry.path)
 
         def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
-                parent = f"{prefix}{_decode(folder)}/"
-                files = (each for each in _entries(filesystem, f"{root}/{folder}") if each.is_file)
-                for found in batched(files, 10_000):
+                for found in batched(files_in(folder), 10_000):
                     listed = {
-                        "file_path": [parent + _decode(entry.base_name) for entry in found],
-                        "modified_at": [entry.mtime for entry in found],
-                        "size": [entry.size for entry in found],
-                        "location": [entry.path for entry in found],
+                        "file_path": [file_path for file_path, _ in found],
+                        "modified_at": [entry.mtime for _, entry in found],
+                        "size": [entry.size for _, entry in found],
+                        "location": [entry.path for _, entry in found],
                     }
                     yield pa.record_batch(listed)
 
@@ -252,6 +288,11 @@ def _entries(filesystem: pyarrow.fs.FileSystem, folder: str) -> Iterator[pyarrow
         yield from filesystem.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True))
 
 
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's file sources would skip a folder of this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 def _encode(name: str) -> str:
     if not name.strip("."):
         return name.replace(".", "%2E") or _EMPTY_NAME

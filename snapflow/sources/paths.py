@@ -38,6 +38,19 @@ class SharedPath:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        """Make a folder here, unless there is one."""
+        self._files.mkdirs(self._path)
+
+    def date_after(self, other: "SharedPath") -> None:
+        """Make the file at least a second younger than another, where times can be set.
+
+        Object stores that ignore this date a file anew when it is renamed.
+        """
+        own = self._files.getFileStatus(self._path).getModificationTime()
+        earliest = self._files.getFileStatus(other._path).getModificationTime() + 1_000
+        self._files.setTimes(self._path, max(own, earliest), -1)
+
     def rename(self, target: "SharedPath") -> None:
         """Give the file or folder a name that is not taken."""
         if target.exists():

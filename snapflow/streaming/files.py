@@ -2,14 +2,13 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.operators.history import flag_late
-from snapflow.operators.rows import SNAPSHOT_KEY, not_among
+from snapflow.operators.rows import SNAPSHOT_KEY, never_broadcast
 from snapflow.plans.history.table import HistoryTable
 from snapflow.plans.history.vehicles import VEHICLES, quarantine_duplicates
 from snapflow.plans.ingest.flatten import (
@@ -19,7 +18,8 @@ from snapflow.plans.ingest.flatten import (
 )
 from snapflow.plans.ingest.typed import REJECTED_DOCUMENTS, append_by_kind, describe_documents
 from snapflow.schemas import FEED_KINDS, VEHICLE_POSITIONS, check_kinds
-from snapflow.session import cached, scratch_folder, session_settings
+from snapflow.session import cached, scratch_folder
+from snapflow.sources.arrivals import ArrivalLog
 from snapflow.sources.landing import LandingFolder, catalogue, is_snapshot_file
 from snapflow.sources.recordings import read_table
 from snapflow.sources.registry import feeds_of_kind
@@ -50,20 +50,22 @@ def load_snapshot_files(
 ) -> None:
     """Append each new file to the table of its feed's kind at `target`, or to the quarantine.
 
-    An empty file starts a batch but gives it no row, so each batch looks for those itself.
+    The names of the files seen so far lie in `_arrivals` under `target`, not on the driver.
     """
     check_kinds(kinds)
 
     def append_documents(files: DataFrame, store: Store) -> None:
-        empty = snapshot_files(folder.empty_files(), feeds, kinds)
-        if REJECTED_DOCUMENTS in store:
-            filed = store.read(REJECTED_DOCUMENTS).where("sample = ''")
-            empty = not_among(empty, filed, ["file_path"])
-        _append_files(files.unionByName(empty), store, kinds)
-
-    with _many_small_files(folder.spark):
-        files = snapshot_files(folder.stream(), feeds, kinds)
-        run_into_store(files, target, append_documents, until_drained, next_stage=next_stage)
+        _append_files(files, store, kinds)
+
+    arrivals = _arrival_log(folder, Store(folder.spark, target))
+    run_into_store(
+        snapshot_files(folder.stream(arrivals=arrivals), feeds, kinds),
+        target,
+        append_documents,
+        until_drained,
+        next_stage=next_stage,
+        refill=partial(folder.announce, arrivals),
+    )
 
 
 def serve_vehicle_files(
@@ -121,17 +123,15 @@ def _append_files(files: DataFrame, store: Store, kinds: Sequence[str]) -> None:
     append_by_kind(numbered, "file_text", store, kinds)
 
 
-def _many_small_files(spark: SparkSession) -> AbstractContextManager:
-    """By default Spark spends a task on listing each new file and one on reading every 32."""
-    return session_settings(
-        spark,
-        {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-                spark.sparkContext.defaultParallelism
-            ),
-            "spark.sql.files.openCostInBytes": "128k",
-        },
-    )
+def _arrival_log(folder: LandingFolder, store: Store) -> ArrivalLog:
+    """The store's log of files. A new one passes over those that the store already holds."""
+    arrivals = ArrivalLog(store.spark, f"{store.root}/_arrivals")
+    tables = [table for table in (*FEED_KINDS, REJECTED_DOCUMENTS) if table in store]
+    if tables and arrivals.is_empty():
+        held = reduce(DataFrame.union, (store.read(table).select("file_path") for table in tables))
+        if not held.isEmpty():
+            arrivals.pass_over(folder.json_files().join(never_broadcast(held), "file_path", "semi"))
+    return arrivals
 
 
 def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

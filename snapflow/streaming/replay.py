@@ -3,6 +3,7 @@
 Every recorded row is delivered once, unchanged and in its order of arrival. The job is stopped
 after each delivery, so it resumes from its saved progress every time. A delivery is one batch,
 since its files are in no order among themselves, and there are enough for each to be of usual size.
+Snapshot files keep their recorded order, so their stream cuts a delivery into batches itself.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapflow.operators.rows import never_broadcast
 from snapflow.session import scratch_folder
-from snapflow.sources.landing import FILES_PER_BATCH, LandingArchive, LandingFolder
+from snapflow.sources.landing import LandingArchive, LandingFolder
 from snapflow.sources.paths import SharedPath
 from snapflow.sources.recordings import BATCH_BYTES, read_table, table_path
 from snapflow.sources.store import Store
@@ -57,7 +59,6 @@ def replay_files(
     """Let the recorded files land in a new folder, for a job called as `job(folder, ...)`."""
     archive = read_table(spark, data_dir, "snapshot_files")
     folder = _ReplayedFolder(archive)
-    deliveries = max(deliveries, archive.count() // FILES_PER_BATCH + 1)
     delivery = _delivery_number([archive], "modified_at", deliveries)
     for number in range(deliveries):
         LandingArchive(archive.where(delivery == number)).unpack(folder)
@@ -65,15 +66,15 @@ def replay_files(
 
 
 class _ReplayedFolder(LandingFolder):
-    """A new landing folder whose stream tells when files once landed, not when they were copied."""
+    """A new landing folder that tells when files once landed, not when they were copied."""
 
     def __init__(self, archive: DataFrame) -> None:
         spark = archive.sparkSession
         super().__init__(spark, scratch_folder(spark, "landing"), prefix="")
-        self._landings = archive.select("file_path", "modified_at")
+        self._landings = never_broadcast(archive.select("file_path", "modified_at"))
 
-    def stream(self, files_per_batch: int = 2**31 - 1) -> DataFrame:
-        return super().stream(files_per_batch).drop("modified_at").join(self._landings, "file_path")
+    def _listing(self, any_depth: bool = False) -> DataFrame:
+        return super()._listing(any_depth).drop("modified_at").join(self._landings, "file_path")
 
 
 def _delivery_number(tables: Sequence[DataFrame], arrival: str, deliveries: int) -> Column:

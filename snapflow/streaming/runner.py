@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from threading import Lock
 
+from pandas import Timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -31,6 +32,7 @@ def run_into_store(
     output_mode: str = "append",
     next_stage: Callable[[Store], None] | None = None,
     settings: Mapping[str, str] | None = None,
+    refill: Callable[[], None] | None = None,
 ) -> None:
     """Apply each batch to the store at `target`, and return when the stream ends.
 
@@ -38,7 +40,7 @@ def run_into_store(
     that commit and Spark's own, Spark delivers the batch again, and it is not applied twice. A
     stream that ends without any input leaves empty tables. `next_stage` follows every batch, also
     one that is delivered again, and must keep track of its own progress. `settings` hold for this
-    stream only.
+    stream only. An endless stream calls `refill` every `CYCLE`, to put new input into its source.
     """
     spark = stream.sparkSession
 
@@ -59,6 +61,9 @@ def run_into_store(
     with _STARTING, session_settings(spark, settings or {}):
         query = _triggered(writer, target, until_drained).start()
     try:
+        if refill and not until_drained:
+            while not query.awaitTermination(Timedelta(CYCLE).total_seconds()):
+                refill()
         query.awaitTermination()
     finally:
         query.stop()

@@ -1,6 +1,7 @@
 """The files here, the damaged ones too, are made up for the tests."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -41,6 +42,36 @@ def test_a_restart_loads_only_new_files_however_old_their_time(spark, tmp_path,
     assert rejected == [(2, "bad_json", '{"header": {'), (3, "bad_json", "")]
 
 
+def remembered_by_driver(target: str) -> int:
+    """How many file names the stream's source loads into the driver when it starts."""
+    logs = Path(target, "_progress/sources/0").glob("[0-9]*")
+    return sum(log.read_text().count('"path"') for log in logs)
+
+
+def test_the_driver_remembers_batches_and_not_files(spark, tmp_path, target, feeds):
+    for version in range(50):
+        land(tmp_path, f"landing/v/{version}.json", document(version, []))
+    folder = LandingFolder(spark, tmp_path / "landing")
+    load_snapshot_files(folder, feeds, target, until_drained=True)
+    assert Store(spark, target).read(VEHICLE_POSITIONS).count() == 50
+    assert remembered_by_driver(target) == 1
+
+
+def test_a_store_filled_by_sparks_file_source_gains_only_new_files(spark, tmp_path, target, feeds):
+    folder, stream = LandingFolder(spark, tmp_path / "landing"), LandingFolder.stream
+    land(tmp_path, "landing/v/1.json", document(1, []))
+    land(tmp_path, "landing/v/2.json", "{")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(LandingFolder, "stream", lambda self, arrivals: stream(self))
+        load_snapshot_files(folder, feeds, target, until_drained=True)
+    land(tmp_path, "landing/v/3.json", document(3, []))
+    load_snapshot_files(folder, feeds, target, until_drained=True)
+
+    store = Store(spark, target)
+    assert values(store.read(VEHICLE_POSITIONS), "version") == [(1,), (3,)]
+    assert values(store.read(REJECTED_DOCUMENTS), "version") == [(2,)]
+
+
 def test_an_unknown_kind_is_refused_with_the_valid_ones(spark, tmp_path, target, feeds):
     with pytest.raises(ValueError, match="'weather'.*vehicle_positions, trip_updates, service_al"):
         load_snapshot_files(LandingFolder(spark, tmp_path), feeds, target, kinds=["weather"])
