@@ -86,6 +86,17 @@ def test_the_flat_view_follows_the_named_table(spark, tmp_path, target, feeds):
         assert spark.table("landed_flat").count() == 2 * version
 
 
+def test_the_flat_view_is_served_without_file_names_on_the_driver(spark, tmp_path, target, feeds):
+    folder = LandingFolder(spark, tmp_path / "landing")
+    for versions in (range(20), range(20, 50)):
+        for version in versions:
+            land(tmp_path, f"landing/v/{version}.json", document(version, [vehicle("a")]))
+        serve_vehicle_files(folder, feeds, target, "many", "many_flat", until_drained=True)
+    seconds = values(spark.table("many_flat"), "unix_seconds(snapshot_ts)")
+    assert seconds == [(version,) for version in range(50)]
+    assert remembered_by_driver(target) == 2
+
+
 def state(version: int) -> list[dict]:
     return [vehicle("a", latitude=float(version))] * 2
 
