@@ -1,6 +1,7 @@
 """The files here, the damaged ones too, are made up for the tests."""
 
 import os
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
@@ -155,3 +156,18 @@ def test_the_chain_resumes_after_a_crash_at_any_stage(
     assert values(store.read(DUPLICATE_ENTITIES), "version") == [(30,), (90,)]
     HistoryTable(store, VEHICLES).repair(store.read(LATE_SNAPSHOTS))
     assert history_values(spark.table("kept_history")) == history_of(30, 60, 90)
+
+
+def test_a_backlog_of_several_batches_is_versioned_in_order(
+    spark, tmp_path, target, feeds, monkeypatch
+):
+    monkeypatch.setattr(LandingFolder, "stream", partialmethod(LandingFolder.stream, 2))
+    for landed, version in ((1, 20), (2, 30), (2, 40), (3, 70), (4, 60), (5, 80)):
+        land_at(tmp_path / "landing", version, landed)
+    folder = LandingFolder(spark, tmp_path / "landing")
+    serve_vehicle_files(folder, feeds, target, "cut_files", "cut_flat", "cut_history", True)
+
+    assert len(set(values(spark.table("cut_files"), "commit_number"))) == 3
+    assert history_values(spark.table("cut_history")) == history_of(20, 30, 40, 70, 80)
+    assert values(Store(spark, target).read(LATE_SNAPSHOTS), "version") == [(60,)]
+    assert remembered_by_driver(target) == 3
