@@ -197,3 +197,12 @@ def test_large_downloads_are_stored_whole_but_decoded_a_few_at_a_time(spark, sto
     assert values(details, "blob_id", "entity_index", "trim(entity_id)") == [
         (f"b{number}", at, str(at)) for number, size in enumerate(sizes) for at in range(size)
     ]
+
+
+def test_positions_stay_with_their_download_when_decoded_a_few_at_a_time(spark, small_decoder):
+    sizes = [400, 0, 40, 40, 0, 40, 400, 0]
+    rows = [download(number, bulky(size) if size else None) for number, size in enumerate(sizes)]
+    positions = downloaded_positions(frame(spark, "feed_downloads", rows).coalesce(1))
+    assert values(positions, "download_id", "entity_index", "trim(entity_id)") == [
+        (number, at, str(at)) for number, size in enumerate(sizes) for at in range(size)
+    ]
