@@ -35,7 +35,9 @@ _VERSIONED_UP_TO = "versioned up to commit"
 def snapshot_files(files: DataFrame, feeds: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Of files with their text, the snapshots of the registered feeds of these kinds."""
     wanted = feeds_of_kind(feeds, *kinds)
-    snapshots = catalogue(files.where(is_snapshot_file())).join(wanted, "data_id")
+    # Spark sizes loaded files by their names alone, so an inner join could broadcast the texts.
+    registered = catalogue(files.where(is_snapshot_file())).join(wanted, "data_id", "left_semi")
+    snapshots = registered.join(wanted, "data_id", "left")
     landed_at = F.col("modified_at").alias("landed_at")
     return snapshots.select("file_path", "data_id", "feed_kind", "version", landed_at, "file_text")
 

@@ -16,6 +16,15 @@ class Cost(NamedTuple):
 
 def cost_of(spark: SparkSession, folder: Path, work: Callable[[], object]) -> Cost:
     """The rows that the tasks of `work` read and wrote to shuffles. The log goes to `folder`."""
+    tasks = logged(spark, folder, "Task Metrics", work)
+    return Cost(
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+    )
+
+
+def logged(spark: SparkSession, folder: Path, field: str, work: Callable[[], object]) -> list:
+    """The values of `field` in the events of `work` that have it. The log goes to `folder`."""
     context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -32,8 +41,4 @@ def cost_of(spark: SparkSession, folder: Path, work: Callable[[], object]) -> Co
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / name).read_text().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    return Cost(
-        sum(task["Input Metrics"]["Records Read"] for task in tasks),
-        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
-    )
+    return [event[field] for event in events if field in event]

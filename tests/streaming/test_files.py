@@ -1,8 +1,9 @@
 """The files here, the damaged ones too, are made up for the tests."""
 
 import os
-from functools import partialmethod
+from functools import partial, partialmethod
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -16,6 +17,7 @@ from snapflow.streaming.files import load_snapshot_files, serve_vehicle_files
 from snapflow.streaming.history import LATE_SNAPSHOTS
 from tests.builders import document, feed, frame, land, snapshot, trip, values, vehicle
 from tests.by_hand import history_by_hand, history_values
+from tests.costs import logged
 from tests.failures import crash_at_commit
 
 
@@ -98,6 +100,21 @@ def test_the_flat_view_is_served_without_file_names_on_the_driver(spark, tmp_pat
     assert remembered_by_driver(target) == 2
 
 
+def test_no_text_passes_the_driver_under_a_registry_of_unknown_size(spark, tmp_path, target):
+    feeds = spark.createDataFrame([feed("v"), feed("t", TRIP_UPDATES)])
+    for seed, path in enumerate(("v/1", "v/2", "t/1", "unregistered/1")):
+        padding = {"undeclared": Random(seed).randbytes(500_000).hex()}
+        land(tmp_path, f"landing/{path}.json", document(seed, [vehicle("a")]) | padding)
+    folder = LandingFolder(spark, tmp_path / "landing")
+    names = ("long_files", "long_flat")
+    serve = partial(serve_vehicle_files, folder, feeds, target, *names, until_drained=True)
+    tasks = logged(spark, tmp_path, "Task Metrics", serve)
+
+    assert values(spark.table("long_flat"), "data_id", "version") == [("v", 1), ("v", 2)]
+    assert Store(spark, target).read(REJECTED_DOCUMENTS).isEmpty()
+    assert max(task["Result Size"] for task in tasks) < 100_000
+
+
 def state(version: int) -> list[dict]:
     return [vehicle("a", latitude=float(version))] * 2
 
