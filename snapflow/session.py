@@ -115,6 +115,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def staged(rows: DataFrame, root: str) -> Iterator[DataFrame]:
+    """Keep `rows` in a new folder under the shared `root` while several writes read them.
+
+    Every scan of a cache repeats the plan behind it, and the driver holds on to the plans of past
+    queries. That adds up in a stream, whereas a scan of this folder has no plan behind it.
+    """
+    own_folder = f"{root}/_staged/{uuid.uuid4().hex}"
+    try:
+        yield _written(rows, own_folder)
+    finally:
+        SharedPath(rows.sparkSession, own_folder).remove()
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a file scan that would leave most cores idle; leave a larger one alone.
 

@@ -13,7 +13,7 @@ from snapflow.plans.ingest.typed import REJECTED_DOCUMENTS
 from snapflow.schemas import TRIP_UPDATES, VEHICLE_POSITIONS
 from snapflow.sources.landing import LandingFolder
 from snapflow.sources.store import Store
-from snapflow.streaming.files import load_snapshot_files, serve_vehicle_files
+from snapflow.streaming.files import load_snapshot_files, serve_vehicle_files, version_snapshots
 from snapflow.streaming.history import LATE_SNAPSHOTS
 from tests.builders import document, feed, frame, land, snapshot, trip, values, vehicle
 from tests.by_hand import history_by_hand, history_values
@@ -188,3 +188,20 @@ def test_a_backlog_of_several_batches_is_versioned_in_order(
     assert history_values(spark.table("cut_history")) == history_of(20, 30, 40, 70, 80)
     assert values(Store(spark, target).read(LATE_SNAPSHOTS), "version") == [(60,)]
     assert remembered_by_driver(target) == 3
+
+
+def test_versioning_a_batch_leaves_the_driver_short_plans_and_no_copy_on_disk(
+    spark, tmp_path, target, feeds
+):
+    folder = LandingFolder(spark, tmp_path / "landing")
+    for batch in ([(1, 20), (2, 40)], [(3, 30), (4, 60), (5, 50)]):
+        for landed, version in batch:
+            land_at(tmp_path / "landing", version, landed)
+        load_snapshot_files(folder, feeds, target, [VEHICLE_POSITIONS], until_drained=True)
+        store = Store(spark, target)
+        plans = logged(spark, tmp_path, "physicalPlanDescription", lambda: version_snapshots(store))
+
+    assert history_values(HistoryTable(store, VEHICLES).rows()) == history_of(20, 40, 60)
+    assert values(store.read(LATE_SNAPSHOTS), "version") == [(30,), (50,)]
+    assert max(map(len, plans)) < 80_000
+    assert not list(Path(target).glob("_staged/*"))
